@@ -31,9 +31,3 @@ def peak_at(value: ColumnOrName, at: ColumnOrName) -> Column:
 def sorted_list(label: ColumnOrName) -> Column:
     """The distinct non-null labels, sorted and joined by commas. Meant for small vocabularies."""
     return F.array_join(F.sort_array(F.collect_set(label)), ", ")
-
-
-def reversed_order(text: ColumnOrName) -> Column:
-    """A sort key that orders text backwards, for "lowest wins" within the ranking of a `max_by`."""
-    # The closing letter sorts after every hex digit, which puts a prefix behind its extensions.
-    return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))

@@ -51,11 +51,11 @@ def band(value: ColumnOrName, up_to: Mapping[float, str], above: str, missing: s
     return classify([(value.isNull(), missing), *ranges], above)
 
 
-def points(rules: Iterable[tuple[Column, int]]) -> Column:
-    """The summed weights of the rules that hold."""
-    return reduce(operator.add, (F.when(condition, weight).otherwise(0) for condition, weight in rules))
+def points(weights: Mapping[str, int]) -> Column:
+    """The summed weights of those SQL conditions that hold."""
+    return F.expr(" + ".join(f"if({condition}, {weight}, 0)" for condition, weight in weights.items()))
 
 
-def quality_score(penalties: Iterable[tuple[Column, int]]) -> Column:
-    """100 less the penalty of each defect that a row has."""
+def quality_score(penalties: Mapping[str, int]) -> Column:
+    """100 less the penalty of each defect that a row has, from a mapping of SQL condition to penalty."""
     return 100 - points(penalties)

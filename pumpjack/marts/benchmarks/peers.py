@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.identifiers import api_10_of, leading_number
-from pumpjack.functions.nulls import holds, present
+from pumpjack.functions.nulls import present
 from pumpjack.functions.ratios import per, positive_ratio
 from pumpjack.functions.rules import band, first_mentioned, quality_score
 from pumpjack.functions.units import POUNDS_PER_SHORT_TON
 from pumpjack.marts.wells.sources import THIRD_PARTY_WELLS
+from pumpjack.operators.joins import lookup
+from pumpjack.operators.ranking import best_per_key
 from pumpjack.plans.model import model
 from pumpjack.sources.tables import OUTSIDE_RECORDS
 
@@ -22,28 +24,40 @@ PEER_MATERIALS = OUTSIDE_RECORDS.staged("peer_material")
 # Upper ends of the size classes.
 LATERAL_CLASSES_FT = {0: "Vertical", 3000: "Short Lateral", 7500: "Medium Lateral", 12000: "Long Lateral"}
 DEPTH_CLASSES_FT = {500: "Shallow", 2000: "Medium", 5000: "Deep"}
+MASS_CLASSES_LB = {0: "Zero Mass", 100: "Low Mass", 1000: "Medium Mass", 10000: "High Mass"}
+FIRST_YEAR_CLASSES_BBL = {
+    0: "No First Year Oil", 25_000: "Low First Year", 75_000: "Medium First Year", 150_000: "High First Year"
+}
 
 CASING_TYPES = ["Surface", "Intermediate", "Production", "Liner", "Conductor"]
-
-
-def drilling_days() -> Column:
-    """Days from spud to completion of a well record."""
-    return F.datediff("completion_date", "spud_date")
-
-
-def well_quality_score() -> Column:
-    """How far a third-party well record can be trusted, from 0 to 100."""
-    return quality_score(
-        [
-            (~present("api_14"), 15),
-            (~present("latitude", "longitude"), 10),
-            (~present("operator_name"), 10),
-            (~present("completion_date"), 15),
-            (F.col("lateral_ft") < 0, 20),
-            (~drilling_days().between(0, 1000), 10),
-            (F.col("cumulative_boe") < 0, 20),
-        ]
-    )
+# Words in a consumable's name that tell what it is pumped for.
+CONSUMABLE_PURPOSES = {
+    "Friction Reduction": ["friction"],
+    "Viscosity Control": ["viscosit"],
+    "Biocide": ["biocide"],
+    "Scale Control": ["scale"],
+    "Corrosion Control": ["corrosion"],
+    "Proppant": ["proppant", "sand"],
+    "Flowback Aid": ["flowback"],
+}
+
+# What each defect of a record takes off its quality score.
+WELL_PENALTIES = {
+    "api_14 is null": 15,
+    "latitude is null or longitude is null": 10,
+    "operator_name is null": 10,
+    "completion_date is null": 15,
+    "lateral_ft < 0": 20,
+    "completion_date < spud_date or datediff(completion_date, spud_date) > 1000": 10,
+    "cumulative_boe < 0": 20,
+}
+MONTH_PENALTIES = {
+    "api_14 is null": 15,
+    "month is null": 20,
+    "producing_days is null or producing_days <= 0": 15,
+    "producing_days > 31": 10,
+    "gas_mcf < 0 or liquids_bbl < 0": 15,
+}
 
 
 def _size_class(column: str, up_to: dict[int, str], above: str) -> Column:
@@ -55,12 +69,12 @@ def benchmark_wells(wells: DataFrame, *, as_of: date) -> DataFrame:
     """Drilling time, vintage, completion intensity and size class of each third-party well."""
     return wells.select(
         "record_id",
-        drilling_days().alias("drilling_days"),
+        F.datediff("completion_date", "spud_date").alias("drilling_days"),
         (as_of.year - F.year("completion_date")).alias("vintage_years"),
         positive_ratio("lateral_ft", "stages").alias("ft_per_stage"),
         positive_ratio("first_year_oil_bbl", "lateral_ft").alias("oil_per_ft"),
         _size_class("lateral_ft", LATERAL_CLASSES_FT, "Extended Lateral").alias("lateral_class"),
-        well_quality_score().alias("quality_score"),
+        quality_score(WELL_PENALTIES).alias("quality_score"),
     )
 
 
@@ -68,13 +82,6 @@ def benchmark_wells(wells: DataFrame, *, as_of: date) -> DataFrame:
 def benchmark_production(months: DataFrame) -> DataFrame:
     """Rates per producing day and fluid ratios of each reported month."""
     liquids, water, days = F.col("liquids_bbl"), F.col("water_bbl"), F.col("producing_days")
-    penalties = [
-        (~present("api_14"), 15),
-        (~present("month"), 20),
-        (~holds(days > 0), 15),
-        (days > 31, 10),
-        ((F.col("gas_mcf") < 0) | (liquids < 0), 15),
-    ]
     return months.select(
         "record_id",
         api_10_of("api_14").alias("api_10"),
@@ -84,7 +91,7 @@ def benchmark_production(months: DataFrame) -> DataFrame:
         positive_ratio("gas_mcf", liquids).alias("gas_mcf_per_bbl"),
         F.when(liquids > 0, positive_ratio(water, liquids + water)).alias("water_cut"),
         positive_ratio("flared_mcf", "gas_mcf").alias("flared_share"),
-        quality_score(penalties).alias("quality_score"),
+        quality_score(MONTH_PENALTIES).alias("quality_score"),
     )
 
 
@@ -101,3 +108,22 @@ def benchmark_materials(materials: DataFrame) -> DataFrame:
         F.when(present("type_name"), casing_type).otherwise("Unknown").alias("type_class"),
         band("depth_ft", DEPTH_CLASSES_FT, "Very Deep", missing="Unknown").alias("depth_class"),
     )
+
+
+@model(PEER_MATERIALS, THIRD_PARTY_WELLS, key=["api_14", "purpose"])
+def benchmark_consumables(materials: DataFrame, wells: DataFrame) -> DataFrame:
+    """What was pumped into each third-party well, by purpose and per foot, beside how its first year went."""
+    purpose = F.when(present("type_name"), first_mentioned("type_name", CONSUMABLE_PURPOSES, "Other")).otherwise("Unknown")
+    pumped = (
+        materials.where(present("api_14", "mass_lb"))
+        .groupBy("api_14", purpose.alias("purpose"))
+        .agg(F.count("*").alias("line_items"), F.sum("mass_lb").alias("mass_lb"))
+    )
+    scored = wells.withColumn("quality_score", quality_score(WELL_PENALTIES))
+    best = best_per_key(scored, ["api_14"], "quality_score desc, record_id desc")
+    return lookup(pumped, best, "api_14", ["lateral_ft", "first_year_oil_bbl"]).select(
+        *pumped.columns,
+        _size_class("mass_lb", MASS_CLASSES_LB, "Very High Mass").alias("mass_class"),
+        positive_ratio("mass_lb", "lateral_ft").alias("lb_per_ft"),
+        _size_class("first_year_oil_bbl", FIRST_YEAR_CLASSES_BBL, "Very High First Year").alias("first_year_class"),
+    )

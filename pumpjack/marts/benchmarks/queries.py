@@ -24,3 +24,8 @@ def benchmark_production(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_materials(spark: SparkSession, source_dir: str) -> DataFrame:
     """Other operators' casing, cement and consumables in comparable terms."""
     return evaluate(spark, source_dir, peers.benchmark_materials)
+
+
+def benchmark_consumables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much sand and chemistry other operators pump per foot, and what their wells then make."""
+    return evaluate(spark, source_dir, peers.benchmark_consumables)

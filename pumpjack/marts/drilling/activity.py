@@ -149,7 +149,7 @@ def daily_drilling(reports: DataFrame, costs: DataFrame, logs: DataFrame, events
     entries = union_all([costs, plausible_logs, events]).withColumns(
         {"report_id": F.col("parent_id"), "report_date": day_of("started_at")}
     )
-    last_of_day = best_per_key(reports, ["job_id", "report_date"], [F.desc("report_number"), F.desc("report_id")])
+    last_of_day = best_per_key(reports, ["job_id", "report_date"], "report_number desc, report_id desc")
     tiers = {
         "id": Tier((kind == "cost") | ((kind == "time_log") & present("report_id")), ["report_id"], reports),
         "number": Tier(present("report_number"), ["job_id", "report_number"], reports),

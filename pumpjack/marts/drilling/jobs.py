@@ -22,7 +22,7 @@ JOB_EXISTS = ForeignKey("job_id", JOBS)
 @model(JOBS, DRILLING_RECORDS.staged("rig"), key=["job_id"], shared=True)
 def job_profiles(jobs: DataFrame, rigs: DataFrame) -> DataFrame:
     """Each job with the rig that worked it last."""
-    last_rigs = best_per_key(rigs, ["job_id"], [F.desc("ended_at"), F.desc("started_at"), F.desc("idrec")])
+    last_rigs = best_per_key(rigs, ["job_id"], "ended_at desc, started_at desc, idrec desc")
     profiles = jobs.select(
         F.col("idrec").alias("job_id"),
         "well_id", "category", "started_at", "ended_at",

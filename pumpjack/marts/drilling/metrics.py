@@ -63,8 +63,12 @@ class MetricRequest:
         return {*self.by, *self.where}
 
     def _totals_by_fact(self) -> dict[Fact, list[str]]:
+        names = [part for metric in self.metrics for part in RATIOS.get(metric, [metric])]
+        if any(FACT_OF[name].has_job for name in names) and self._dimensions() <= {*JOB_DIMENSIONS, *WELL_DIMENSIONS}:
+            # Counting the jobs too gives a row to each group of them that has none of the requested facts.
+            names.append("jobs")
         totals: dict[Fact, list[str]] = {}
-        for name in dict.fromkeys(part for metric in self.metrics for part in RATIOS.get(metric, [metric])):
+        for name in dict.fromkeys(names):
             totals.setdefault(FACT_OF[name], []).append(name)
         return totals
 

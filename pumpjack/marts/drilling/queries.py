@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpjack.marts.drilling import activity, completions, jobs, metrics, spend_model, wellbores
+from pumpjack.marts.drilling import activity, completions, jobs, metrics, reports, spend_model, wellbores
 from pumpjack.plans.run import catch_up, evaluate, publish
+from pumpjack.settings import DEFAULT_AS_OF
 
 
 def drilling_jobs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,3 +101,10 @@ def metrics_on_request(
 def spend_category_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn from the coded cost lines and give every line its most likely spend category."""
     return evaluate(spark, source_dir, spend_model.spend_category_model)
+
+
+def recent_jobs(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store the engineers' list of recent jobs with budget, cost and hours."""
+    return publish(spark, source_dir, output_dir, reports.recent_jobs, as_of=as_of)

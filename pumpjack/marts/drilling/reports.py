@@ -1,0 +1,32 @@
+"""Jobs as engineers review them."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pumpjack.functions.dates import day_of, in_reporting_window
+from pumpjack.functions.ratios import per
+from pumpjack.functions.units import UNIT_SIZES, to_minutes_per_foot
+from pumpjack.marts.drilling.jobs import drilling_jobs
+from pumpjack.marts.drilling.metrics import MetricRequest
+from pumpjack.plans.model import model
+
+JOB_TOTALS = ["total_budget", "total_cost", "logged_hours", "countable_npt_hours"]
+
+job_totals = MetricRequest(JOB_TOTALS, by=["job_id"]).as_model("job_totals")
+
+
+@model(drilling_jobs, job_totals, key=["job_id"])
+def recent_jobs(jobs: DataFrame, totals: DataFrame, *, as_of: date) -> DataFrame:
+    """Jobs that started in the reporting window, with their budget, cost, hours and overall drilling pace."""
+    metres_per_day = per(F.col("drilled_ft") * UNIT_SIZES["ft"], "duration_days")
+    return jobs.where(in_reporting_window(day_of("started_at"), as_of)).join(totals, "job_id", "left").select(
+        "job_id", "eid", "category", "rig_name",
+        day_of("started_at").alias("start_date"),
+        day_of("ended_at").alias("end_date"),
+        "duration_days", *JOB_TOTALS,
+        to_minutes_per_foot(metres_per_day).alias("minutes_per_ft"),
+    )

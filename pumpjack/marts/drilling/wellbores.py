@@ -54,7 +54,7 @@ def wellbore_zones(holes: DataFrame, zones: DataFrame, wells: DataFrame) -> Data
 @model(DRILLING_RECORDS.staged("station"), DRILLING_RECORDS.staged("survey"), wellbores, drilling_eids, key=["idrec"])
 def survey_stations(stations: DataFrame, surveys: DataFrame, holes: DataFrame, wells: DataFrame) -> DataFrame:
     """Directional survey stations, with the deepest of each survey flagged."""
-    deepest = best_per_key(stations, ["parent_id"], [F.desc("depth_m"), F.desc("idrec")])
+    deepest = best_per_key(stations, ["parent_id"], "depth_m desc, idrec desc")
     surveys = lookup(surveys, holes, {"parent_id": "wellbore_id"}, {"wellbore_name": "name"})
     inherited = {"wellbore_id": "parent_id", "wellbore_name": "wellbore_name", "surveyed_at": "started_at"}
     return walk_parents(
@@ -85,11 +85,11 @@ def well_status_intervals(changes: DataFrame) -> DataFrame:
 @model(DRILLING_WELLS, wellbores, STATUS_CHANGES, key=["well_id"])
 def canonical_wells(headers: DataFrame, holes: DataFrame, changes: DataFrame) -> DataFrame:
     """Each drilling well with its latest wellbore and its current and prior status."""
-    latest_holes = best_per_key(holes, ["well_id"], [F.desc("started_at"), F.desc("wellbore_id")])
+    latest_holes = best_per_key(holes, ["well_id"], "started_at desc, wellbore_id desc")
     statuses = current_and_prior(
         changes.withColumnRenamed("started_at", "status_at"),
         ["well_id"],
-        [F.desc("status_at"), F.desc("idrec")],
+        "status_at desc, idrec desc",
         ["status", "status_at"],
     )
     return (

@@ -39,7 +39,7 @@ ASSET_KEY = ("object_type", "object_id")
 def field_assets(records: DataFrame) -> DataFrame:
     """Every asset once, with the completion it serves and that completion's route."""
     object_type = F.col("object_type")
-    assets = best_per_key(records.where(present(*ASSET_KEY)), ASSET_KEY, [F.asc("record_id")])
+    assets = best_per_key(records.where(present(*ASSET_KEY)), ASSET_KEY, "record_id")
     completions = lookup(
         assets.where(object_type == COMPLETION),
         assets.where(object_type == ROUTE),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pumpjack.functions.identifiers import account_part
 from pumpjack.functions.nulls import holds, present
-from pumpjack.functions.rules import decode, first_mentioned, group_of
+from pumpjack.functions.rules import classify, decode, first_mentioned, group_of
 from pumpjack.marts.ledger.sources import ACCOUNTS
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.sequences import fill_down
@@ -36,6 +36,20 @@ CATEGORIES = {
     CAPITAL: ["DEV CAPEX", "MIDSTREAM CAPEX"],
 }
 
+# Each type of interest with the patterns of its accounts' names and sub-accounts. An overriding royalty
+# is a royalty too, so it is tried first.
+INTEREST_TYPES = {
+    "Overriding Royalty": (r"\borri\b|overriding", "3"),
+    "Working Interest": (r"\bwi\b|working", "1"),
+    "Royalty Interest": (r"\bri\b|royalty", "2"),
+    "Hedging": ("hedge", "2.+"),
+    "Accruals": ("accrued", "5"),
+}
+SALES_ACCOUNTS = {"701": "OIL", "702": "GAS", "703": "NGL"}
+CAPITAL_ACCOUNTS = ["301", "310", "328"]
+# Sort keys of the statement that stand for a class of expense.
+EXPENSE_SORT_KEYS = {"WORKOVER": ["WORKOVER", "CAP PROD/WKOVR"], "ABANDONMENT": ["P&A"], "DERIVATIVE": ["HEDGES"]}
+
 
 @model(STATEMENT_SHEET.staged(), key=["sheet_row"])
 def statement_map(sheet: DataFrame) -> DataFrame:
@@ -80,3 +94,35 @@ def chart_of_accounts(accounts: DataFrame, layout: DataFrame) -> DataFrame:
         "report_header",
         group_of("report_header", CATEGORIES).alias("category"),
     )
+
+
+@model(ACCOUNTS, statement_map, key=["account_id"])
+def account_classes(accounts: DataFrame, layout: DataFrame) -> DataFrame:
+    """What analysts slice accounts by: statement order, type of interest, commodity and class of expense."""
+    placements = layout.groupBy("account").agg(
+        F.max_by(F.struct("report_header", "line_number", "key_sort"), F.struct("report_header", "sheet_row")).alias("row"),
+        F.max(F.nullif("product", F.lit("OTHER"))).alias("product"),
+        F.bool_or(F.col("value_type") == "NET QTY AMT").alias("has_volume_line"),
+    )
+    name, type_code = F.lower("name"), F.col("type_code")
+    interest_types = [
+        (name.rlike(words) | F.col("sub_account").rlike(f"^{sub_accounts}$"), label)
+        for label, (words, sub_accounts) in INTEREST_TYPES.items()
+    ]
+    by_account = [
+        (F.col("main_account").isin(CAPITAL_ACCOUNTS), "CAPITAL"),
+        (type_code == "R", "REVENUE"),
+        (type_code == "X", F.when(present("row"), "LOE").otherwise("OPERATING")),
+    ]
+    return lookup(accounts, placements, {"code": "account"}).select(
+        F.col("master_id").alias("account_id"),
+        "code",
+        "name",
+        holds(type_code.isin("R", "X")).alias("is_income_statement_account"),
+        group_of("row.report_header", dict(enumerate(CATEGORIES.values(), start=1))).alias("category_order"),
+        "row.line_number",
+        holds("has_volume_line").alias("has_volume_line"),
+        classify([*interest_types, (name.contains("deduct"), "Deductions")], "Base").alias("interest_type"),
+        F.coalesce("product", decode("main_account", SALES_ACCOUNTS, "OTHER")).alias("commodity"),
+        group_of("row.key_sort", EXPENSE_SORT_KEYS, classify(by_account, "OTHER")).alias("expense_class"),
+    )

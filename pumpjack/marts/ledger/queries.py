@@ -66,3 +66,8 @@ def fiscal_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 def ledger_allocation_roots(spark: SparkSession, source_dir: str) -> DataFrame:
     """The original entry behind each allocated ledger line, or why there is none."""
     return evaluate(spark, source_dir, lineage.ledger_allocation_roots)
+
+
+def account_classes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each account's statement order, type of interest, commodity and class of expense."""
+    return publish(spark, source_dir, output_dir, accounts.account_classes)

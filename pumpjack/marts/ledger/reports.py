@@ -61,7 +61,7 @@ def ledger_measure_rows(
     )
     rules = {
         "volume": (main.isin(VOLUME_ACCOUNTS) & sub.isin(VOLUME_SUB_ACCOUNTS), "-Vol"),
-        "value": (main.isin(VALUE_ACCOUNTS) & present(company) & ~company.isin(list(unreported_companies)), ""),
+        "value": (main.isin(VALUE_ACCOUNTS) & company.isNotNull() & ~company.isin(list(unreported_companies)), ""),
     }
     measures = {
         measure: {

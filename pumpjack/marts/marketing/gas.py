@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.aggregates import weighted_mean
-from pumpjack.functions.dates import month_of
+from pumpjack.functions.dates import in_force, month_of
 from pumpjack.functions.nulls import or_zero, present, total
 from pumpjack.functions.ratios import per
 from pumpjack.functions.units import GALLONS_PER_BBL
@@ -23,6 +25,10 @@ COMPONENTS = ("c2", "c3", "ic4", "nc4", "c5_plus", "condensate")
 STATEMENT_CONTEXT = ["contract_id", "meter_number", "production_date", "inlet_mcf"]
 
 
+def _net_proceeds() -> Column:
+    return or_zero("net_value") - or_zero("fees") - or_zero("taxes")
+
+
 @model(STATEMENTS, CONTRACTS, key=["record_id", "basis"], shared=True)
 def statement_yields(statements: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each statement with inlet gas, once for what the plant allocated and once for what it settled."""
@@ -38,7 +44,7 @@ def statement_yields(statements: DataFrame, contracts: DataFrame) -> DataFrame:
         ngl.alias("ngl_bbl"),
         per(ngl, "inlet_mcf").alias("total_yield"),
         (1000 * per(ngl, "inlet_mcf")).alias("total_yield_per_mmcf"),
-        (or_zero("net_value") - or_zero("fees") - or_zero("taxes")).alias("net_proceeds"),
+        _net_proceeds().alias("net_proceeds"),
     )
 
 
@@ -65,3 +71,21 @@ def shrink_yield_monthly(yields: DataFrame) -> DataFrame:
             F.avg("total_yield").alias("mean_yield"),
         )
     )
+
+
+@model(CONTRACTS, STATEMENTS, key=["contract_id"])
+def gas_contracts(contracts: DataFrame, statements: DataFrame, *, as_of: date) -> DataFrame:
+    """Each contract with its term, whether it still runs, and what has been settled under it."""
+    settled = statements.groupBy("contract_id").agg(
+        F.count("*").alias("statements"),
+        F.max("production_date").alias("last_production_date"),
+        F.sum("inlet_mcf").alias("inlet_mcf"),
+        F.sum(_net_proceeds()).alias("net_proceeds"),
+    )
+    terms = contracts.select(
+        F.col("record_id").alias("contract_id"),
+        "business_unit", "start_date", "end_date",
+        F.datediff("end_date", "start_date").alias("term_days"),
+        in_force("start_date", "end_date", as_of).alias("is_in_force"),
+    )
+    return terms.join(settled, "contract_id", "left").fillna({"statements": 0})

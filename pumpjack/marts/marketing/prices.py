@@ -23,7 +23,7 @@ NGL_WEIGHTS = {"Ethane": 0.314, "Propane": 0.324, "IsoButane": 0.044, "Normal Bu
 def price_curve(quotes: DataFrame, *, as_of: date) -> DataFrame:
     """The latest quote for each index, product and delivery date in the reporting window."""
     recent = quotes.where(in_reporting_window("delivery_date", as_of))
-    return best_per_key(recent, CURVE_POINT, [F.desc("quoted_at"), F.desc("record_id")]).select(
+    return best_per_key(recent, CURVE_POINT, "quoted_at desc, record_id desc").select(
         *CURVE_POINT,
         "quoted_at",
         "price",

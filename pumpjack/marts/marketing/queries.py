@@ -26,3 +26,10 @@ def price_curve(
 ) -> DataFrame:
     """Store the latest price for each product and delivery date."""
     return publish(spark, source_dir, output_dir, prices.price_curve, as_of=as_of)
+
+
+def gas_contracts(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store the gas contracts with their terms and their settled totals."""
+    return publish(spark, source_dir, output_dir, gas.gas_contracts, as_of=as_of)

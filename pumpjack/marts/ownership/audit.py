@@ -42,7 +42,7 @@ def decks_in_force(sales: DataFrame, decks: DataFrame) -> DataFrame:
 @model(REVENUE_LINES, deck_headers, REVISIONS, interests, key=["line_id"])
 def revenue_interest_audit(lines: DataFrame, decks: DataFrame, revisions: DataFrame, held: DataFrame) -> DataFrame:
     """Each revenue line's interest beside the owner's on the last revision of the deck in force."""
-    last_revisions = best_per_key(revisions, ["parent_id"], [F.desc("revision_number"), F.desc("node_id")])
+    last_revisions = best_per_key(revisions, ["parent_id"], "revision_number desc, node_id desc")
     sales = decks_in_force(lines.where(present("well_id", "entry_date")).select(*SALE).distinct(), decks)
     sales = lookup(sales, last_revisions, {"deck_id": "parent_id"}, {"revision_id": "node_id"})
     shares = (

@@ -86,7 +86,7 @@ def well_owners(held: DataFrame, revisions: DataFrame) -> DataFrame:
     owned = held.where(present("owner_id") & ~F.col("is_memo"))
     placed = lookup(owned, revisions.where(present("well_id")), "revision_id", required=True)
     key = ["well_id", "owner_id", "deck_type", "interest_type"]
-    latest_first = [F.desc("effective_date"), F.desc("revision_number"), F.desc("participant_id")]
+    latest_first = "effective_date desc, revision_number desc, participant_id desc"
     return best_per_key(placed, key, latest_first).select(
         *key, "participant_id", "effective_date", "revision_number", "decimal_interest"
     )

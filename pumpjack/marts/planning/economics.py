@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.functions.dates import date_literal
+from pumpjack.functions.dates import date_literal, in_reporting_window
 from pumpjack.functions.nulls import holds, or_zero, present, total
 from pumpjack.functions.ratios import per, percent_change
 from pumpjack.operators.checks import not_null
@@ -135,3 +135,20 @@ def economics_long(months: DataFrame) -> DataFrame:
     """Monthly economics with one row per figure, as reporting tools prefer them."""
     long = unpivot_metrics(months, ["doc_id", "econ_month"], METRIC_CATEGORIES)
     return long.select("doc_id", "metric", "category", "econ_month", "value")
+
+
+@model(run_months, ONE_LINERS, key=["project_id", "run_id", "econ_month"])
+def economics_history(months: DataFrame, runs: DataFrame, *, as_of: date) -> DataFrame:
+    """What each run expected, over all its wells, for the months of the reporting window that have begun."""
+    past = months.where(in_reporting_window("econ_month", as_of) & (F.col("econ_month") < date_literal(as_of)))
+    return (
+        lookup(past, runs, {"parent_id": "doc_id"}, ["project_id", "run_id", "run_name", "well_id"], required=True)
+        .groupBy("project_id", "run_id", "econ_month")
+        .agg(
+            F.max("run_name").alias("run_name"),
+            F.count_distinct("well_id").alias("wells"),
+            F.sum("gross_boe").alias("gross_boe"),
+            F.sum(total(*METRIC_CATEGORIES["revenue"])).alias("total_revenue"),
+            F.sum("capex").alias("capex"),
+        )
+    )

@@ -147,7 +147,7 @@ def forecast_summary(forecasts: DataFrame, documents: DataFrame) -> DataFrame:
         F.upper("status").alias("status"),
         json_number("rate_curve.first_segment.QSTART").alias("initial_rate"),
     )
-    latest = best_per_key(figures, ["well_id", "phase"], [F.desc("run_at"), F.desc("doc_id")]).groupBy("well_id").agg(
+    latest = best_per_key(figures, ["well_id", "phase"], "run_at desc, doc_id desc").groupBy("well_id").agg(
         *(sum_where(phase == name.upper(), eur).alias(f"{name}_eur") for name in PHASES),
         or_zero(F.sum(eur)).alias("total_eur"),
         max_where(phase == "OIL", "initial_rate").alias("oil_initial_rate"),

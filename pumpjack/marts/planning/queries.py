@@ -71,3 +71,28 @@ def reserves_wells(
     """Store the wells, monthly economics and forecasts of the approved scenarios, and return the wells."""
     tables = [reserves.reserves_wells, reserves.reserves_economics, reserves.reserves_forecasts]
     return publish(spark, source_dir, output_dir, *tables, approved_scenarios=approved_scenarios)
+
+
+def economics_history(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What each run expected of the months that have since begun, for looking back on plans."""
+    return evaluate(spark, source_dir, economics.economics_history, as_of=as_of)
+
+
+def planning_wells(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the planning system's wells with their depth and lateral class."""
+    return publish(spark, source_dir, output_dir, reserves.planning_wells)
+
+
+def planning_runs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the catalogue of projects and their runs, marking the approved ones."""
+    return publish(spark, source_dir, output_dir, reserves.planning_runs)
+
+
+def reserves_economics(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the monthly economics that make up the corporate reserves."""
+    return publish(spark, source_dir, output_dir, reserves.reserves_economics)
+
+
+def reserves_forecasts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the forecasts of the projects behind the corporate reserves."""
+    return publish(spark, source_dir, output_dir, reserves.reserves_forecasts)

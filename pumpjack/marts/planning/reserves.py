@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.identifiers import api_10_of, county_without_state
+from pumpjack.functions.nulls import holds, present
 from pumpjack.functions.rules import classify
 from pumpjack.marts.planning.economics import ONE_LINERS, economics_monthly, run_months, run_results
-from pumpjack.marts.planning.forecasts import FORECASTS
+from pumpjack.marts.planning.forecasts import FORECASTS, forecast_parameters
 from pumpjack.marts.wells.sources import PLANNING_WELLS
 from pumpjack.operators.joins import keep_matching, lookup
 from pumpjack.plans.model import model
+from pumpjack.sources.tables import PLANNING_DOCS
 
 LONG_LATERAL_FT = 10_000
 MEDIUM_LATERAL_FT = 5_000
 
+DOCUMENT_COUNTS = {"forecasts": "forecast", "series": "series", "one_liners": "one_liner"}
+
 
 def _approved(runs: DataFrame, scenarios: Sequence[str]) -> DataFrame:
     return runs.where(F.col("run_name").isin(list(scenarios)))
@@ -45,7 +49,19 @@ def planning_wells(wells: DataFrame) -> DataFrame:
     )
 
 
-@model(ONE_LINERS, run_months, planning_wells, key=["well_id", "project_id"])
+@model(PLANNING_DOCS.staged(*DOCUMENT_COUNTS.values()), key=["project_id", "run_id"])
+def planning_runs(documents: DataFrame, *, approved_scenarios: Sequence[str]) -> DataFrame:
+    """The catalogue of each project's forecast sets and scenarios, under the name they last ran with."""
+    runs = documents.where(present("run_id")).groupBy("project_id", "run_id").agg(
+        F.max_by("run_name", F.when(present("run_name"), F.struct("run_at", "doc_id"))).alias("run_name"),
+        F.max("run_at").alias("last_run_at"),
+        F.count_distinct("well_id").alias("wells"),
+        *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in DOCUMENT_COUNTS.items()),
+    )
+    return runs.withColumn("is_approved", holds(F.col("run_name").isin(list(approved_scenarios))))
+
+
+@model(ONE_LINERS, run_months, PLANNING_WELLS, key=["well_id", "project_id"])
 def reserves_wells(runs: DataFrame, months: DataFrame, wells: DataFrame, *, approved_scenarios: Sequence[str]) -> DataFrame:
     """The wells of each project that have monthly economics under an approved scenario."""
     month_counts = months.groupBy("parent_id").agg(F.count("*").alias("months"))
@@ -54,7 +70,7 @@ def reserves_wells(runs: DataFrame, months: DataFrame, wells: DataFrame, *, appr
         .groupBy("well_id", "project_id")
         .agg(F.count_distinct("run_id").alias("runs"), F.sum("months").alias("months"))
     )
-    return lookup(booked, wells, "well_id", required=True).select(
+    return lookup(booked, planning_wells(wells), "well_id", required=True).select(
         "well_id", "project_id", "well_name", "runs", "months", "total_depth_ft", "well_class"
     )
 
@@ -65,8 +81,12 @@ def reserves_economics(months: DataFrame, runs: DataFrame, *, approved_scenarios
     return economics_monthly(months, _approved(runs, approved_scenarios))
 
 
-@model(FORECASTS, ONE_LINERS, key=["doc_id"])
-def reserves_forecasts(forecasts: DataFrame, runs: DataFrame, *, approved_scenarios: Sequence[str]) -> DataFrame:
-    """The forecast documents of every project that has an approved scenario."""
+@model(FORECASTS, forecast_parameters, ONE_LINERS, key=["doc_id"])
+def reserves_forecasts(
+    forecasts: DataFrame, parameters: DataFrame, runs: DataFrame, *, approved_scenarios: Sequence[str]
+) -> DataFrame:
+    """The forecasts, with their parameters, of every project that has an approved scenario."""
     projects = _approved(runs, approved_scenarios).select("project_id").distinct()
-    return keep_matching(forecasts, projects, "project_id").drop("kind", "parent_id", "econ")
+    in_scope = keep_matching(forecasts, projects, "project_id")
+    headers = in_scope.select("doc_id", "well_id", "project_id", "run_id", "run_name", "run_at", "phase", "status")
+    return headers.join(parameters, "doc_id")

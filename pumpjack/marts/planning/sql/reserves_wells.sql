@@ -1,8 +1,5 @@
--- uses: run_months, live_wells
-SELECT well_id, project_id, well_name, count(DISTINCT run_id) AS runs, count(*) AS months,
-    if(vertical_ft > 0 AND lateral_ft > 0, vertical_ft + lateral_ft, measured_ft) AS total_depth_ft,
-    if(lateral_ft >= 10000, 'Long Lateral', if(lateral_ft >= 5000, 'Medium Lateral',
-        if(lateral_ft > 0, 'Short Lateral', 'Vertical'))) AS well_class
-FROM run_months JOIN live_wells ON kind = 'planning' AND record_id = well_id
+-- uses: run_months, planning_wells
+SELECT well_id, project_id, well_name, count(DISTINCT run_id) AS runs, count(*) AS months, total_depth_ft, well_class
+FROM run_months JOIN planning_wells USING (well_id)
 WHERE run_name IN ('Mid Year Reserves', 'Year End Reserves')
 GROUP BY ALL

@@ -94,3 +94,10 @@ def completion_measurements(spark: SparkSession, source_dir: str, output_dir: st
 def facility_monthly(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each facility's monthly volumes and stock movement."""
     return publish(spark, source_dir, output_dir, readings.facility_monthly)
+
+
+def completion_status(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store each completion's current status in standard terms."""
+    return publish(spark, source_dir, output_dir, readings.completion_status, as_of=as_of)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.functions.dates import day_of, month_of
+from pumpjack.functions.dates import age_in_days, day_of, month_of
 from pumpjack.functions.nulls import holds
 from pumpjack.functions.units import HOURS_PER_DAY, boe, to_fahrenheit, to_unit
+from pumpjack.functions.vocabulary import standard_status
 from pumpjack.marts.production.equipment import completions, lifts, meters, tanks, targets
 from pumpjack.marts.wells.golden import unit_eids
 from pumpjack.operators.checks import not_null
 from pumpjack.operators.columns import convert_units
 from pumpjack.operators.joins import lookup
+from pumpjack.operators.ranking import best_per_key
 from pumpjack.operators.reshape import union_all
 from pumpjack.plans.model import Incremental, model
 from pumpjack.sources.tables import UNIT_ENTRIES
@@ -20,6 +24,7 @@ from pumpjack.storage.layout import Layout
 
 METER_ENTRIES = UNIT_ENTRIES.staged("liquid", "gas", "gas_pd")
 DISPOSITIONS = UNIT_ENTRIES.staged("disposition")
+STATUS_ENTRIES = UNIT_ENTRIES.staged("status")
 
 MEASURES = {
     "oil_bbl": ("oil", "bbl"),
@@ -137,7 +142,7 @@ def completion_parameters(entries: DataFrame, headers: DataFrame) -> DataFrame:
     return _measurements(entries, headers).drop("boe_per_day")
 
 
-@model(UNIT_ENTRIES.staged("status"), completions, key=["idrec"])
+@model(STATUS_ENTRIES, completions, key=["idrec"])
 def completion_status_history(entries: DataFrame, headers: DataFrame) -> DataFrame:
     """Every status change of a completion."""
     return _measurements(entries, headers).drop("boe_per_day")
@@ -149,6 +154,20 @@ def completion_measurements(tests: DataFrame, parameters: DataFrame, statuses: D
     return union_all([tests, parameters, statuses])
 
 
+@model(completions, STATUS_ENTRIES, key=["completion_id"])
+def completion_status(headers: DataFrame, entries: DataFrame, *, as_of: date) -> DataFrame:
+    """Each completion's status on the as-of date, as typed and in standard terms, and for how long it has held."""
+    begun = entries.withColumn("days_in_status", age_in_days("dttm", as_of)).where("days_in_status >= 0")
+    current = best_per_key(begun, ["idrecparent"], "dttm desc, idrec desc")
+    status = {
+        "typed_status": "entry_type",
+        "status": standard_status("entry_type"),
+        "status_date": day_of("dttm"),
+        "days_in_status": "days_in_status",
+    }
+    return lookup(headers, current, {"completion_id": "idrecparent"}, status)
+
+
 @model(UNIT_ENTRIES.staged("facility_month"), UNIT_ENTRIES.staged("facility"), key=["idrec"])
 def facility_monthly(entries: DataFrame, facilities: DataFrame) -> DataFrame:
     """Each facility's monthly balance. Facility ids are a space of their own and never name a well."""

@@ -37,7 +37,7 @@ VOLUMES = ["oil_bbl", "gas_mcf", "water_bbl", "ngl_bbl"]
 def production_daily(allocations: DataFrame, units: DataFrame) -> DataFrame:
     """One row per completion unit and day. The source re-issues a day under new ids, and the latest counts."""
     dated = allocations.where(present("unit_id", "allocated_at")).withColumn("production_date", day_of("allocated_at"))
-    days = best_per_key(dated, ["unit_id", "production_date"], [F.desc("synced_at"), F.asc("idrec")])
+    days = best_per_key(dated, ["unit_id", "production_date"], "synced_at desc, idrec")
     completions = units.where(F.col("record_type") == COMPLETION_UNIT)
     return lookup(days, completions, "unit_id", ["eid"], required=True).select(
         "unit_id",

@@ -53,3 +53,8 @@ def revenue_distribution(spark: SparkSession, source_dir: str, output_dir: str |
 def owner_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each owner's monthly revenue against their billed costs, with the balance to date."""
     return evaluate(spark, source_dir, partners.owner_statements)
+
+
+def receivable_register(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the list of all receivable invoices with their codes spelled out."""
+    return publish(spark, source_dir, output_dir, receivables.receivable_register)

@@ -15,6 +15,7 @@ from pumpjack.marts.ledger.details import cost_centres
 from pumpjack.marts.ledger.sources import COMPANIES, OWNERS
 from pumpjack.marts.subledger.money import money
 from pumpjack.operators.checks import not_null
+from pumpjack.operators.columns import conform
 from pumpjack.operators.joins import Hop, keep_matching, lookup, walk_parents
 from pumpjack.operators.reshape import union_all, union_keys
 from pumpjack.plans.model import model
@@ -35,12 +36,33 @@ STATEMENT_STATUSES = dict(enumerate(["OPEN", "CLOSED", "NEVER"]))
 AGE_BUCKETS = {0: "due_current", 30: "due_1_30", 60: "due_31_60", 90: "due_61_90"}
 OLDEST_BUCKET = "due_over_90"
 
+REGISTER_COLUMNS = {
+    "invoice_id": ("line_id", "bigint"),
+    "company_code": ("company_code", "string"),
+    "owner_code": ("owner.code", "string"),
+    "owner_name": ("owner.name", "string"),
+    "is_billing_held": ("owner.is_held", "boolean"),
+    "well_code": ("well_code", "string"),
+    "voucher_id": ("voucher_id", "bigint"),
+    "invoice_date": ("entry_date", "date"),
+    "invoice_amount": ("amount", "decimal(18,2)"),
+    "is_posted": ("is_posted", "boolean"),
+    "invoice_type": ("invoice_type", "string"),
+    "statement_status": ("statement_status", "string"),
+}
+
 
 def _signed_amount() -> Column:
     """What a line adds to the balance. Netting alone is stored with the opposite sign."""
     return F.when(F.col("kind") == "ar_netting", -or_zero("amount")).otherwise(or_zero("amount"))
 
 
+def _with_labels(invoices: DataFrame) -> DataFrame:
+    return invoices.withColumns(
+        {"invoice_type": decode("type_code", INVOICE_TYPES), "statement_status": decode("status_code", STATEMENT_STATUSES)}
+    )
+
+
 def _paired_vouchers(invoices: DataFrame, closeouts: DataFrame) -> DataFrame:
     """(type_code, voucher_id) of each closeout and of the advance that it settles."""
     invoiced = invoices.where(F.col("type_code") == CLOSEOUT).select("voucher_id").distinct()
@@ -106,10 +128,8 @@ def receivable_aging(positions: DataFrame, *, as_of: date) -> DataFrame:
         money(F.when(F.col("bucket") == name, F.col("remaining"))).alias(name)
         for name in [*AGE_BUCKETS.values(), OLDEST_BUCKET]
     ]
-    return positions.withColumn("bucket", band(age, AGE_BUCKETS, OLDEST_BUCKET)).select(
-        "invoice_id", "company_code", "owner_name",
-        decode("type_code", INVOICE_TYPES).alias("invoice_type"),
-        decode("status_code", STATEMENT_STATUSES).alias("statement_status"),
+    return _with_labels(positions).withColumn("bucket", band(age, AGE_BUCKETS, OLDEST_BUCKET)).select(
+        "invoice_id", "company_code", "owner_name", "invoice_type", "statement_status",
         age.alias("age_days"),
         "remaining", *buckets, "is_open",
     )
@@ -136,3 +156,15 @@ def receivable_detail(positions: DataFrame, movements: DataFrame, wells: DataFra
         _signed_amount().alias("amount"),
         "remaining", "is_open",
     )
+
+
+@model(INVOICES, COMPANIES, OWNERS, cost_centres, key=["invoice_id"])
+def receivable_register(invoices: DataFrame, companies: DataFrame, owners: DataFrame, wells: DataFrame) -> DataFrame:
+    """Every invoice as it was issued, including those that aging leaves out for want of a company or owner."""
+    described = walk_parents(
+        _with_labels(invoices),
+        Hop(wells, {"well_id": "id"}, {"well_code": "code"}),
+        Hop(companies, {"company_id": "master_id"}, {"company_code": "code"}),
+        Hop(owners, {"party_id": "master_id"}, {"owner": F.struct("code", "name", "is_held")}),
+    )
+    return conform(described, REGISTER_COLUMNS)

@@ -2,74 +2,99 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.functions.aggregates import reversed_order
-from pumpjack.functions.identifiers import EID_LENGTH, api_10_of, code_tail
-from pumpjack.functions.nulls import holds, present
-from pumpjack.functions.rules import decode, mentions, points
-from pumpjack.marts.benchmarks.peers import well_quality_score
+from pumpjack.functions.identifiers import EID_LENGTH
+from pumpjack.functions.nulls import present
+from pumpjack.functions.rules import points, quality_score
+from pumpjack.marts.benchmarks.peers import WELL_PENALTIES
 from pumpjack.marts.wells.sources import ALL_RECORDS, INTERNAL_RECORDS, INTERNAL_SYSTEMS, THIRD_PARTY_WELLS
 from pumpjack.plans.model import model
 
-MIN_THIRD_PARTY_QUALITY = 50
-# Cost centres of undeveloped leases are typed as wells but are not.
-LEASE_CODE_PREFIX = "ULG"
-
-COMMON_FIELDS = ["record_id", "well_name", "api_10", "state", "county", "status"]
-LOCATED = ["latitude", "longitude"]
-# What the golden record may take from each system.
-CANDIDATE_FIELDS = {
-    "accounting": [*COMMON_FIELDS, "is_operated", "well_code"],
-    "planning": [*COMMON_FIELDS, *LOCATED, "is_operated", "api_14", "lateral_ft"],
-    "drilling": [
-        *COMMON_FIELDS, *LOCATED, "is_operated", "well_code", "operator_name", "spud_date", "first_production_date"
-    ],
-    "production": [*COMMON_FIELDS, *LOCATED, "is_operated", "well_code", "operator_name"],
-    "third_party": [
-        *COMMON_FIELDS, *LOCATED, "api_14", "operator_name", "lateral_ft", "stages", "spud_date",
-        "first_production_date",
-    ],
+
+class System(NamedTuple):
+    """How one system's records compete for a well, in Spark SQL.
+
+    Attributes:
+        is_well: Which of its records describe a well.
+        match_key: What identifies that well.
+        preference: What ranks records for the same well, greatest first.
+        fields: What the golden record may take from the winner, beside the fields all systems have.
+    """
+
+    is_well: str
+    match_key: str
+    preference: str
+    fields: str
+
+
+# Inverting each hex digit reverses the order of text; the closing letter puts a prefix behind its extensions.
+LOWEST_WELL_CODE = "translate(hex(well_code), '0123456789ABCDEF', 'FEDCBA9876543210') || 'G'"
+
+COMMON_FIELDS = "record_id, well_name, state, county, status"
+SYSTEMS = {
+    "accounting": System(
+        is_well="record_type = 'W' and not startswith(well_code, 'ULG')",
+        match_key=f"right(well_code, {EID_LENGTH})",
+        preference=f"is_operated is true, {LOWEST_WELL_CODE}, record_id",
+        fields="api_10, well_code, is_operated",
+    ),
+    "planning": System(
+        is_well="record_type = 'company' and eid is not null",
+        match_key="eid",
+        preference="api_14 is not null, well_name is not null, record_id",
+        fields="api_10, api_14, is_operated, latitude, longitude, lateral_ft",
+    ),
+    "drilling": System(
+        is_well=f"length(eid) = {EID_LENGTH}",
+        match_key="eid",
+        preference="spud_date is not null, api_10 is not null, record_id",
+        fields="api_10, well_code, is_operated, operator_name, latitude, longitude, spud_date, first_production_date",
+    ),
+    "production": System(
+        is_well="sub_type ilike '%well%' and status != 'INACTIVE' and eid is not null",
+        match_key="eid",
+        preference="record_id",
+        fields="api_10, well_code, is_operated, operator_name, latitude, longitude",
+    ),
+    "third_party": System(
+        is_well="api_14 is not null and quality_score >= 50",
+        match_key="left(api_14, 10)",
+        preference="quality_score, completion_date, record_id",
+        fields="match_key as api_10, api_14, operator_name, latitude, longitude, lateral_ft, stages, spud_date,"
+        " first_production_date",
+    ),
 }
 
 
-def contenders(records: DataFrame) -> DataFrame:
-    """The records that describe a well, with its `match_key`: the eid, or for third parties the API-10."""
-    eid, record_type = F.col("eid"), F.col("record_type")
-    is_accounting_well = (record_type == "W") & ~F.col("well_code").startswith(LEASE_CODE_PREFIX)
-    match_keys = {
-        "accounting": F.when(is_accounting_well, code_tail("well_code")),
-        "planning": F.when(record_type == "company", eid),
-        "drilling": F.when(F.length(eid) == EID_LENGTH, eid),
-        "production": F.when(mentions("sub_type", "well") & (F.col("status") != "INACTIVE"), eid),
-        "third_party": F.when(well_quality_score() >= MIN_THIRD_PARTY_QUALITY, api_10_of("api_14")),
-    }
-    return records.withColumn("match_key", decode("kind", match_keys)).where(present("match_key"))
-
-
-def winner(system: str, value: Column | str) -> Column:
-    """Aggregate: a value of the system's preferred contender. Remaining ties go to the greatest id."""
-    preferences = {
-        "accounting": [holds("is_operated"), reversed_order("well_code")],
-        "planning": [present("api_14"), present("well_name")],
-        "drilling": [present("spud_date"), present("api_10")],
-        "production": [],
-        "third_party": [well_quality_score(), F.col("completion_date")],
-    }
-    return F.max_by(value, F.when(F.col("kind") == system, F.struct(*preferences[system], "record_id")))
+def _contenders(records: DataFrame, systems: Sequence[str]) -> DataFrame:
+    """The records of these systems that describe a well, with its `match_key`."""
+    if "third_party" in systems:
+        records = records.withColumn("quality_score", quality_score(WELL_PENALTIES))
+    is_well = " or ".join(f"(kind = '{system}' and {SYSTEMS[system].is_well})" for system in systems)
+    keys = " ".join(f"when '{system}' then {SYSTEMS[system].match_key}" for system in systems)
+    return records.where(is_well).withColumn("match_key", F.expr(f"case kind {keys} end"))
+
+
+def _of_winner(system: str, value: str) -> str:
+    """An aggregate for a value of the system's preferred record. It combines map-side, unlike a ranking."""
+    return f"max_by({value}, struct({SYSTEMS[system].preference})) filter (where kind = '{system}')"
 
 
 def _best_record(system: str) -> Column:
-    return winner(system, F.struct(*CANDIDATE_FIELDS[system])).alias(system)
+    return F.expr(_of_winner(system, f"struct({COMMON_FIELDS}, {SYSTEMS[system].fields})") + f" as {system}")
 
 
 @model(ALL_RECORDS, key=["kind", "match_key"])
 def well_candidates(records: DataFrame) -> DataFrame:
     """The record that won for each system and well, and how many competed."""
-    record_id = F.coalesce(*(winner(system, "record_id") for system in CANDIDATE_FIELDS))
+    record_id = F.coalesce(*(F.expr(_of_winner(system, "record_id")) for system in SYSTEMS))
     return (
-        contenders(records)
+        _contenders(records, list(SYSTEMS))
         .groupBy("kind", "match_key")
         .agg(record_id.alias("record_id"), F.count("*").alias("contenders"))
     )
@@ -79,7 +104,7 @@ def well_candidates(records: DataFrame) -> DataFrame:
 def internal_candidates(records: DataFrame) -> DataFrame:
     """One row per well with each internal system's best record as a struct: one aggregation, no joins."""
     return (
-        contenders(records)
+        _contenders(records, INTERNAL_SYSTEMS)
         .groupBy(F.col("match_key").alias("eid"))
         .agg(F.max("api_10").alias("match_api_10"), *map(_best_record, INTERNAL_SYSTEMS))
     )
@@ -89,16 +114,21 @@ def internal_candidates(records: DataFrame) -> DataFrame:
 def third_party_candidates(records: DataFrame) -> DataFrame:
     """The best third-party record for each API-10, as a struct."""
     return (
-        contenders(records)
-        .withColumn("api_10", F.col("match_key"))
+        _contenders(records, ["third_party"])
         .groupBy(F.col("match_key").alias("match_api_10"))
         .agg(_best_record("third_party"))
     )
 
 
+def winning_ids(records: DataFrame, system: str, record_id: str) -> DataFrame:
+    """(eid, `record_id`): the one record of an internal system that each golden record is made from."""
+    wells = _contenders(records, [system]).groupBy(F.col("match_key").alias("eid"))
+    return wells.agg(F.expr(_of_winner(system, "record_id")).alias(record_id))
+
+
 def source_count() -> Column:
     """In how many internal systems a well with candidate structs is known."""
-    return points((present(system), 1) for system in INTERNAL_SYSTEMS)
+    return points({f"{system} is not null": 1 for system in INTERNAL_SYSTEMS})
 
 
 @model(internal_candidates, key=["eid"])

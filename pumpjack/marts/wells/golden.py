@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.identifiers import api_14_of, county_without_state
-from pumpjack.functions.nulls import holds, present
+from pumpjack.functions.nulls import to_column
 from pumpjack.functions.rules import mentions
 from pumpjack.functions.vocabulary import standard_state, standard_status
 from pumpjack.marts.production.allocations import first_production
-from pumpjack.marts.wells.candidates import internal_candidates, third_party_candidates, well_spine
-from pumpjack.marts.wells.sources import UNITS
+from pumpjack.marts.wells.candidates import internal_candidates, third_party_candidates, well_spine, winning_ids
+from pumpjack.marts.wells.sources import ACCOUNTING_WELLS, DRILLING_WELLS, UNITS
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.matching import first_present, resolve_entity
 from pumpjack.plans.model import model
@@ -47,7 +47,7 @@ def offered(system: str, field: str) -> Column:
     """A system's value for a field, freed of that system's quirks."""
     if field == "api_14" and system not in ("planning", "third_party"):
         return api_14_of(f"{system}.api_10")
-    value = F.col(f"{system}.{field}")
+    value = to_column(f"{system}.{field}")
     if (system, field) == ("planning", "county"):
         return county_without_state(value)
     if (system, field) == ("production", "county"):
@@ -77,7 +77,7 @@ def merged_wells(wells: DataFrame, third_party: DataFrame, *, own_operator: str)
         ),
         "first_production_date": F.least("drilling.first_production_date", "third_party.first_production_date"),
     }
-    ids = {name: F.col(f"{system}.record_id") for name, system in RECORD_IDS.items()}
+    ids = {name: to_column(f"{system}.record_id") for name, system in RECORD_IDS.items()}
     return lookup(wells, third_party, "match_api_10").withColumns(ids | best | refined)
 
 
@@ -97,26 +97,22 @@ def golden_wells(wells: DataFrame, first_days: DataFrame) -> DataFrame:
     )
 
 
-def _eids_by_record(wells: DataFrame, system: str, record_id: str) -> DataFrame:
-    return wells.where(present(system)).select(F.col(f"{system}.record_id").alias(record_id), "eid")
-
-
-@model(internal_candidates, key=["well_id"], shared=True, after=[golden_wells])
+@model(ACCOUNTING_WELLS, key=["well_id"], shared=True, after=[golden_wells])
 def accounting_eids(wells: DataFrame) -> DataFrame:
     """The eid of each accounting record that is part of a golden record."""
-    return _eids_by_record(wells, "accounting", "well_id")
+    return winning_ids(wells, "accounting", "well_id")
 
 
-@model(internal_candidates, key=["well_id"], shared=True, after=[golden_wells])
+@model(DRILLING_WELLS, key=["well_id"], shared=True, after=[golden_wells])
 def drilling_eids(wells: DataFrame) -> DataFrame:
     """The eid of each drilling record that is part of a golden record."""
-    return _eids_by_record(wells, "drilling", "well_id")
+    return winning_ids(wells, "drilling", "well_id")
 
 
-@model(internal_candidates, key=["unit_id"], shared=True, after=[golden_wells])
-def unit_eids(wells: DataFrame) -> DataFrame:
+@model(UNITS, key=["unit_id"], shared=True, after=[golden_wells])
+def unit_eids(units: DataFrame) -> DataFrame:
     """The eid of each unit that is part of a golden record."""
-    return _eids_by_record(wells, "production", "unit_id")
+    return winning_ids(units, "production", "unit_id")
 
 
 @model(UNITS, merged_wells, key=["unit_id"], shared=True, after=[golden_wells])
@@ -127,7 +123,7 @@ def resolved_units(units: DataFrame, wells: DataFrame) -> DataFrame:
         wells,
         entity="eid",
         routes={"unit": "unit_id", "api": "api_10"},
-        prefer=[holds("is_operated").desc(), F.asc("eid")],
+        prefer="is_operated is true desc, eid",
     )
     return resolved.select("unit_id", "record_type", "eid", "matched_by")
 

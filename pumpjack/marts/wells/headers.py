@@ -56,7 +56,7 @@ def well_header(units: DataFrame, accounting: DataFrame, drilling: DataFrame) ->
     booked = accounting.select(
         "well_code", F.struct("record_id", "well_name", "is_operated", "synced_at").alias("booked")
     )
-    latest = best_per_key(booked, ["well_code"], [F.desc("booked.synced_at"), F.desc("booked.record_id")])
+    latest = best_per_key(booked, ["well_code"], "booked.synced_at desc, booked.record_id desc")
     linked = walk_parents(
         units.where(~holds(F.col("record_type") == "external out")),
         Hop(latest, "well_code"),

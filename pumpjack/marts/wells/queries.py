@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpjack.marts.wells import candidates, golden, headers, identity, stewardship
+from pumpjack.marts.wells import candidates, finance, golden, headers, identity, stewardship
 from pumpjack.plans.run import evaluate, publish
 
 
@@ -66,3 +66,8 @@ def asset_companies(spark: SparkSession, source_dir: str, output_dir: str | None
 def well_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group records that are linked by any identifier, to find wells filed under more than one eid."""
     return evaluate(spark, source_dir, identity.well_identity_clusters)
+
+
+def finance_wells(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the well dimension of the finance marts, keyed by accounting's id."""
+    return publish(spark, source_dir, output_dir, finance.finance_wells)

@@ -24,14 +24,20 @@ HORIZONTAL_FROM_STAGES = 10
 HORIZONTAL_NAME = r"[0-9]+[MW]?X?H(-[A-Z0-9]+)?\z|H-LL|H-SL"
 
 # Points, out of 100, for having a field and for taking it from a third party.
-BASE_COMPLETENESS = 5
-STATUS_COMPLETENESS = 10
-COMPLETENESS = {
+FIELD_COMPLETENESS = {
     "well_code": 25, "api_10": 10, "well_name": 10, "is_operated": 10, "latitude": 10, "spud_date": 10,
     "state": 5, "county": 5,
 }
-STAGES_RELIANCE = 20
-RELIANCE = {"latitude": 20, "api_10": 15, "well_name": 15, "spud_date": 15, "lateral_ft": 15}
+COMPLETENESS = {
+    "true": 5,
+    **{f"{field} is not null": weight for field, weight in FIELD_COMPLETENESS.items()},
+    "accounting.status is not null or production.status is not null": 10,
+}
+FIELD_RELIANCE = {"latitude": 20, "api_10": 15, "well_name": 15, "spud_date": 15, "lateral_ft": 15}
+RELIANCE = {
+    **{f"{field}_source = 'third_party'": weight for field, weight in FIELD_RELIANCE.items()},
+    "third_party.stages is not null and planning_id is null": 20,
+}
 
 CONFLICT_DESCRIPTIONS = {
     "name_conflict": "Well name mismatch",
@@ -60,16 +66,12 @@ def well_classes(wells: DataFrame, *, county_basins: Mapping[str, Mapping[str, s
         (F.upper("well_name").rlike(HORIZONTAL_NAME), "Horizontal"),
         (present("accounting_id"), "Vertical/Conventional"),
     ]
-    completeness = [(present(field), weight) for field, weight in COMPLETENESS.items()]
-    completeness.append((present("accounting.status") | present("production.status"), STATUS_COMPLETENESS))
-    reliance = [(source_of(field) == "third_party", weight) for field, weight in RELIANCE.items()]
-    reliance.append((present("third_party.stages") & ~present("planning_id"), STAGES_RELIANCE))
-    return wells.select(
+    return wells.withColumns({f"{field}_source": source_of(field) for field in FIELD_RELIANCE}).select(
         "eid",
         classify(by_county, decode("state", STATE_BASINS, "Other")).alias("basin"),
         classify(well_types, "Other").alias("well_type"),
-        (BASE_COMPLETENESS + points(completeness)).alias("completeness"),
-        points(reliance).alias("reliance"),
+        points(COMPLETENESS).alias("completeness"),
+        points(RELIANCE).alias("reliance"),
     )
 
 
@@ -111,7 +113,7 @@ def well_master_quality(wells: DataFrame) -> DataFrame:
         **{f"in_{system}": present(system) for system in INTERNAL_SYSTEMS},
         **{f"sources_{count}": source_count() == count for count in range(1, len(INTERNAL_SYSTEMS) + 1)},
         **{flag: F.col(flag) for flag in ["any_conflict", *SERIOUS_CONFLICTS]},
-        **{f"has_{field}": present(field) for field in COMPLETENESS},
+        **{f"has_{field}": present(field) for field in FIELD_COMPLETENESS},
     }
     counts = {metric: {"wells": F.count_if(met), "total": F.count("*")} for metric, met in conditions.items()}
     share = F.try_divide(F.col("wells").cast("decimal(16,0)") * 100, F.col("total").cast("decimal(16,0)"))

@@ -8,10 +8,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.functions.dates import timestamp_literal
+from pumpjack.functions.dates import date_literal, timestamp_literal
+from pumpjack.functions.rules import decode
 from pumpjack.operators.joins import drop_matching, lookup
 
 SYNCED_AT = "synced_at"
+NEWEST_FIRST = f"{SYNCED_AT} desc"
+# A feed may be landed in one folder per day of arrival, named `synced_on=2025-06-30`.
+SYNCED_ON = "synced_on"
 
 
 class SchemaChangeError(ValueError):
@@ -24,15 +28,16 @@ def high_water_marks(rows: DataFrame, stream: Column) -> DataFrame:
     return arrivals.groupBy("stream").agg(F.max(SYNCED_AT).alias("mark"), F.max_by("count", SYNCED_AT).alias("rows"))
 
 
-def changed_since(rows: DataFrame, stream: Column, marks: Mapping[str, datetime]) -> DataFrame:
-    """Rows that arrived at or after their stream's mark, and all rows of a stream that has none.
+def changed_since(rows: DataFrame, stream: Column, marks: Mapping[str, datetime | None]) -> DataFrame:
+    """Rows that arrived at or after their stream's mark, and all rows of a stream whose mark is None.
 
     The mark itself is included because more rows with that time may have landed since it was taken.
+    Of a feed that is landed by day, the folders before the earliest mark are not read.
     """
-    wanted = ~stream.isin(list(marks))
-    for name, mark in marks.items():
-        wanted |= (stream == name) & (F.col(SYNCED_AT) >= timestamp_literal(mark))
-    return rows.where(wanted)
+    starts = {name: mark or datetime.min for name, mark in marks.items()}
+    if SYNCED_ON in rows.columns:
+        rows = rows.where(F.col(SYNCED_ON) >= date_literal(min(starts.values()).date()))
+    return rows.where(F.col(SYNCED_AT) >= decode(stream, {name: timestamp_literal(at) for name, at in starts.items()}))
 
 
 def upsert(

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from pumpjack.functions.dates import month_of
 from pumpjack.functions.masks import Mask
-from pumpjack.functions.nulls import clean_text, holds
+from pumpjack.functions.nulls import holds
 from pumpjack.functions.units import to_unit
 
 WHOLE_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -30,20 +30,17 @@ def tidy_text(rows: DataFrame, verbatim: Callable[[str], bool]) -> DataFrame:
             return has_text(name, kind.elementType)
         return isinstance(kind, StringType) and not verbatim(name)
 
-    def tidied(value: Column, kind: DataType) -> Column:
+    def tidied(value: str, name: str, kind: DataType) -> str:
+        if not has_text(name, kind):
+            return value
         if isinstance(kind, ArrayType):
-            return F.transform(value, lambda element: tidied(element, kind.elementType))
-        if not isinstance(kind, StructType):
-            return clean_text(value)
-        result = value
-        for field in kind:
-            if has_text(field.name, field.dataType):
-                result = result.withField(field.name, tidied(value[field.name], field.dataType))
-        return result
-
-    return rows.withColumns(
-        {f.name: tidied(F.col(f.name), f.dataType) for f in rows.schema if has_text(f.name, f.dataType)}
-    )
+            return f"transform({value}, element -> {tidied('element', name, kind.elementType)})"
+        if isinstance(kind, StructType):
+            fields = ", ".join(tidied(f"{value}.`{f.name}`", f.name, f.dataType) + f" as `{f.name}`" for f in kind)
+            return f"if({value} is null, null, struct({fields}))"
+        return f"if(trim({value}) = '', null, trim({value}))"
+
+    return rows.selectExpr(*(tidied(f"`{f.name}`", f.name, f.dataType) + f" as `{f.name}`" for f in rows.schema))
 
 
 def conform(rows: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -56,6 +56,6 @@ def explode_series(documents: DataFrame, column: str, keep: Sequence[str]) -> Da
     series = phases.select(*keep, clean_text("phase").alias("phase"), F.inline_outer("series"))
     dated = series.withColumn("start_date", parse_iso_date("startDate")).where(present("start_date"))
     days = dated.select(*keep, "phase", "start_date", F.posexplode("volumes").alias("position", "volume"))
-    return days.where(present(finite("volume"))).select(
+    return days.where(finite("volume").isNotNull()).select(
         *keep, "phase", "start_date", F.date_add("start_date", "position").alias("volume_date"), "volume"
     )

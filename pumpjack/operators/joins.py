@@ -88,9 +88,7 @@ def _join(
         if how in ("inner", "left_semi"):
             rows = rows.where(present(*keys))
     aliases = {own: f"_matched_{own}" for own in keys}
-    table = table.select(
-        *(F.col(theirs).alias(aliases[own]) for own, theirs in keys.items()),
-        *(to_column(value).alias(name) for name, value in taken.items()),
-    )
-    joined = rows.join(table, [F.col(own).eqNullSafe(F.col(alias)) for own, alias in aliases.items()], how)
-    return joined.drop(*aliases.values())
+    brought = {aliases[own]: theirs for own, theirs in keys.items()} | dict(taken)
+    table = table.select(*map(to_column, brought.values())).toDF(*brought)
+    condition = F.expr(" and ".join(f"{own} <=> {alias}" for own, alias in aliases.items()))
+    return rows.join(table, condition, how).drop(*aliases.values())

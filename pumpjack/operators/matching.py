@@ -25,7 +25,7 @@ class Tier(NamedTuple):
 
 def first_present(columns: Mapping[str, Column | str], default: str | None = None) -> Column:
     """The label of the first column that is not null, from a mapping of label to column."""
-    return classify(((present(column), label) for label, column in columns.items()), default)
+    return classify(((F.isnotnull(column), label) for label, column in columns.items()), default)
 
 
 def resolve_polymorphic(
@@ -45,13 +45,11 @@ def resolve_polymorphic(
     return rows.select(*columns, first_present(keys).alias(f"{prefix}_type"), *found)
 
 
-def resolve_entity(
-    rows: DataFrame, master: DataFrame, entity: str, routes: Mapping[str, str], prefer: Sequence[Column]
-) -> DataFrame:
+def resolve_entity(rows: DataFrame, master: DataFrame, entity: str, routes: Mapping[str, str], prefer: str) -> DataFrame:
     """Add the master's `entity` column by the first route that finds one, and `matched_by`.
 
     `routes` maps a label to a text column that both sides have. Master rows that share a value are
-    cut to one by `prefer`, so no row is multiplied. Misses stay, with `matched_by` of `none`.
+    cut to one by the SQL order `prefer`, so no row is multiplied. Misses stay, matched by `none`.
     """
     keys = {route: F.concat(F.lit(f"{route}:"), column) for route, column in routes.items()}
     # One index serves all routes, so Spark computes the master once and reuses the exchange.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpjack.functions.aggregates import sum_where
-from pumpjack.operators.joins import lookup
+from pumpjack.functions.nulls import or_zero
 from pumpjack.storage.scratch import Scratch
 
 # A feature that every row has. It carries each label's prior, and the terms of the features that the
@@ -52,5 +52,5 @@ def predict(rows: DataFrame, keys: Sequence[str], features: str, weights: DataFr
     gap = F.max("score").over(Window.partitionBy(*keys)) - F.col("score")
     return scores.withColumn("gap", gap).groupBy(*keys).agg(
         F.min(F.when(F.col("gap") == 0, F.col("label"))).alias("label"),
-        F.try_divide(F.lit(1.0), F.sum(F.exp(-F.col("gap")))).alias("confidence"),
+        or_zero(F.try_divide(F.lit(1.0), F.sum(F.exp(-F.col("gap"))))).alias("confidence"),
     )

@@ -45,7 +45,7 @@ def top_values(rows: DataFrame, columns: Sequence[str], top: int) -> DataFrame:
     values = {name: {"value": F.col(name).cast("string")} for name in columns}
     stacked = rows.select(labelled_rows("column_name", values))
     counts = stacked.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
-    order = [F.desc("row_count"), F.asc_nulls_last("value")]
+    order = "row_count desc, value nulls last"
     return top_per_key(share_of_total(counts, "column_name", "row_count"), ["column_name"], order, top, "value_rank")
 
 

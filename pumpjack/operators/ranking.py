@@ -8,32 +8,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.aggregates import max_where
+from pumpjack.functions.nulls import present
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
-    """The first `count` rows of each key, numbered from 1 in the column `rank`."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
+    """The first `count` rows of each key in an SQL sort order, numbered from 1 in the column `rank`."""
+    position = F.expr(f"row_number() over (partition by {', '.join(keys)} order by {order})")
+    return rows.withColumn(rank, position).where(f"{rank} <= {count}")
 
 
-def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key; null keys form a group. End `order` with a tie-breaker."""
+def best_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The first row of each key; null keys form a group. End `order` with a tie-breaker.
+
+    As always in Spark SQL, `desc` puts nulls last, so an undated row is never the latest.
+    """
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
 def latest_group(rows: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
     """All rows at each key's latest date. Aggregate first: tied rows meet in one task."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(date)))
-    return rows.where(F.col(date).isNotNull()).withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    rank = F.expr(f"rank() over (partition by {', '.join(keys)} order by {date} desc)")
+    return rows.where(present(date)).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def current_and_prior(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str]
-) -> DataFrame:
+def current_and_prior(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """One row per key, with `latest_<column>` from its first row and `prior_<column>` from its second."""
     sides = {"latest": 1, "prior": 2}
     values = [

@@ -2,6 +2,7 @@
 
 from pumpjack.marts.crm import owners
 from pumpjack.marts.drilling import activity, completions, jobs, wellbores
+from pumpjack.marts.drilling.reports import recent_jobs
 from pumpjack.marts.field import operations
 from pumpjack.marts.ledger import accounts, details, dimensions, reports, statement
 from pumpjack.marts.marketing import gas, prices
@@ -10,7 +11,7 @@ from pumpjack.marts.performance import scorecard
 from pumpjack.marts.planning import economics, forecasts, reserves, series
 from pumpjack.marts.production import allocations, downtime, readings, volumes
 from pumpjack.marts.subledger import partners, payables, receivables
-from pumpjack.marts.wells import candidates, golden, headers, stewardship
+from pumpjack.marts.wells import candidates, finance, golden, headers, stewardship
 from pumpjack.plans.extracts import EXTRACTS
 
 JOBS = {
@@ -98,6 +99,23 @@ JOBS = {
         decks.interest_history,
         decks.well_owners,
     ],
+    "reserves": [
+        reserves.planning_wells,
+        reserves.planning_runs,
+        reserves.reserves_economics,
+        reserves.reserves_forecasts,
+    ],
+    "reporting": [
+        finance.finance_wells,
+        headers.company_labels,
+        accounts.account_classes,
+        reports.ledger_operations_labelled,
+        receivables.receivable_register,
+        readings.completion_status,
+        recent_jobs,
+        gas.gas_contracts,
+        owners.masked_contacts,
+    ],
 }
 
 NIGHTLY_JOBS = (

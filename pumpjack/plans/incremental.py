@@ -73,7 +73,7 @@ class IncrementalLoader:
         lookback = timedelta(hours=self.warehouse.settings.lookback_hours)
         again_from = datetime.combine(load.since or date.max, time.min)
         starts = {kind: min(_time_of(mark) - lookback, again_from) for kind, mark in base.notes["marks"].items()}
-        arrived = changed_since(history, self._stream(), starts)
+        arrived = changed_since(history, self._stream(), dict.fromkeys(self.facts.kinds or [self.facts.name]) | starts)
         marks = base.notes["marks"] | self._marks(arrived)
         outdated = self._ids_with_changed_lookups(base, history)
         if marks == base.notes["marks"] and outdated is None and not (lookback or load.since):

@@ -6,9 +6,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pumpjack.functions.nulls import holds
-from pumpjack.operators.changes import SYNCED_AT
+from pumpjack.operators.changes import NEWEST_FIRST, SYNCED_ON
 from pumpjack.operators.columns import tidy_text
 from pumpjack.operators.ranking import best_per_key
 
@@ -38,7 +38,7 @@ class Feed:
 
     def is_delete(self) -> Column:
         """Whether a raw row removes its record. A change without an operation cannot be trusted and does."""
-        return ~holds(F.col("op") != "d") if self.marker == "op" else holds(self.marker)
+        return F.expr("op is null or op = 'd'" if self.marker == "op" else f"{self.marker} is true")
 
     def staged(self, *kinds: str) -> Staged:
         """The live records of some kinds, or of all, as an input for models."""
@@ -65,18 +65,20 @@ class Staged:
     def history(self, raw: DataFrame) -> DataFrame:
         """The raw rows of these kinds. A record keeps its kind, so this filter can reach the scan.
 
-        A single kind that keeps its fields in a struct of its own name has them lifted to columns.
+        A kind that keeps its fields in a struct of its own name has them lifted to columns.
         """
-        rows = raw.where(F.col("kind").isin(*self.kinds)) if self.kinds else raw
-        if len(self.kinds) == 1 and dict(raw.dtypes).get(self.kinds[0], "").startswith("struct"):
-            return rows.select(self.feed.id, "kind", f"{self.kinds[0]}.*", self.feed.marker, SYNCED_AT)
-        return rows
+        if not self.kinds:
+            return raw
+        rows = raw.where(f"kind in ({', '.join(map(repr, self.kinds))})")
+        structs = {column.name for column in raw.schema if isinstance(column.dataType, StructType)}
+        lifted = [f"{kind}.*" for kind in self.kinds if kind in structs]
+        return rows.selectExpr("*", *lifted).drop(*structs) if lifted else rows
 
     def stage(self, history: DataFrame) -> DataFrame:
         """Reduce raw rows to live records. Deletes go after versions, or an older version would return."""
         if self.feed.marker:
-            newest = best_per_key(history, self.key, [F.desc(SYNCED_AT)])
-            history = newest.where(~self.feed.is_delete()).drop(self.feed.marker)
+            newest = best_per_key(history, self.key, NEWEST_FIRST)
+            history = newest.where(~self.feed.is_delete()).drop(self.feed.marker, SYNCED_ON)
         return tidy_text(history, verbatim=is_identifier)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -71,8 +72,12 @@ class NumberedFiles:
 
     def latest(self) -> dict[str, Any] | None:
         """The entry in force, if there is any."""
-        names = [name for name in self.folder.names() if name.endswith(".json")]
-        return (self.folder / max(names)).read_json() if names else None
+        return next(self.newest_first(), None)
+
+    def newest_first(self) -> Iterator[dict[str, Any]]:
+        """All entries, each read only when it is asked for."""
+        for name in sorted((name for name in self.folder.names() if name.endswith(".json")), reverse=True):
+            yield (self.folder / name).read_json()
 
     def add(self, entry: dict[str, Any]) -> None:
         """Put an entry in force under its `number`, which must not be taken."""

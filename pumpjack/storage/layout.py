@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.functions.dates import day_of
-
+PARTITION = "part"
 WHOLE_TABLE = "all"
 NO_VALUE = "__none__"
 
-# Source sizes from which periods are cut finer. Each step keeps typical partitions above a few
-# megabytes, and keeps down the share of the table that one load has to rewrite.
-MONTHLY_FROM_BYTES = 2**29
-DAILY_FROM_BYTES = 2**38
+# Source sizes from which periods are cut finer. Each step keeps typical files above a few megabytes,
+# and keeps down the share of the table that one load has to rewrite.
+MONTHLY_FROM_BYTES = 2**31
+DAILY_FROM_BYTES = 2**39
+
+# A partition is written by at least this many tasks; adaptive execution adds more as it grows.
+SALTS = 8
 
 
 @dataclass(frozen=True)
@@ -25,8 +27,8 @@ class Layout:
 
     Attributes:
         period_of: Date column; each of its periods is a partition with a folder of its own.
-        partition_by: Alternatively, a column each of whose values is a partition.
-        cluster_by: Columns by which files are ranged and sorted, so that their statistics skip data.
+        partition_by: Alternatively, a text column each of whose values is a partition.
+        cluster_by: Columns by which files are sorted, so that their statistics let readers skip data.
         point_lookups: Columns that get Parquet bloom filters.
     """
 
@@ -40,15 +42,30 @@ class Layout:
         """Whether the table has more than one folder."""
         return bool(self.period_of or self.partition_by)
 
-    def partition(self, grain: str) -> Column:
-        """The label of each row's partition. A period is labelled by its first day."""
+    def labelled(self, rows: DataFrame, grain: str) -> DataFrame:
+        """Add the label of each row's partition. A period is labelled by its first day."""
         if self.partition_by:
-            value = F.col(self.partition_by)
+            label = f"nullif({self.partition_by}, '')"
         elif self.period_of:
-            value = day_of(self.period_of) if grain == "day" else F.trunc(day_of(self.period_of), grain)
+            day = f"date({self.period_of})"
+            label = f"string({day})" if grain == "day" else f"string(trunc({day}, '{grain}'))"
         else:
-            return F.lit(WHOLE_TABLE)
-        return F.coalesce(F.nullif(value.cast("string"), F.lit("")), F.lit(NO_VALUE))
+            label = f"'{WHOLE_TABLE}'"
+        return rows.withColumn(PARTITION, F.expr(f"coalesce({label}, '{NO_VALUE}')"))
+
+    def distributed(self, labelled: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Bring rows that belong in the same files to the same tasks. The key spreads a hot period or well."""
+        if self.period_of:
+            salted = labelled.withColumn("_salt", F.pmod(F.xxhash64(*key), F.lit(SALTS)))
+            return salted.hint("rebalance", PARTITION, "_salt").drop("_salt")
+        if self.cluster_by:
+            return labelled.repartitionByRange(*dict.fromkeys([*self.cluster_by, *key]))
+        return labelled
+
+    def in_file_order(self, labelled: DataFrame) -> DataFrame:
+        """Sort each task's rows as its files should have them."""
+        order = [PARTITION, *self.cluster_by] if self.is_partitioned else self.cluster_by
+        return labelled.sortWithinPartitions(*order) if order else labelled
 
 
 def grain_for(source_bytes: int) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.nulls import holds
-from pumpjack.operators.changes import SYNCED_AT, align_schema
+from pumpjack.operators.changes import NEWEST_FIRST, SYNCED_AT, align_schema
 from pumpjack.operators.ranking import best_per_key
 from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable
@@ -20,7 +20,7 @@ def apply_changes(table: StoredTable, changes: DataFrame, on_schema_change: str
     Deletes are stored like any other version, marked by `is_deleted`. Were they forgotten, an older
     version that arrives late would bring the record back.
     """
-    newest = best_per_key(changes, table.key, [F.desc(SYNCED_AT)])
+    newest = best_per_key(changes, table.key, NEWEST_FIRST)
     base = table.current()
     if base is None:
         table.publish(table.write(newest))

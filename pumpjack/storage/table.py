@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import quote, unquote
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pumpjack.operators.changes import align_schema, same_columns, upsert
-from pumpjack.operators.joins import keep_matching
+from pumpjack.operators.joins import drop_matching, keep_matching
+from pumpjack.operators.reshape import union_tagged
 from pumpjack.storage.files import Location, NumberedFiles
-from pumpjack.storage.layout import WHOLE_TABLE, Layout
+from pumpjack.storage.layout import PARTITION, WHOLE_TABLE, Layout
 
-PARTITION = "partition"
+# Keys are ids and dates, so this many take some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -77,16 +79,12 @@ class StoredTable:
     def write(self, rows: DataFrame, always: Collection[str] = ()) -> Version:
         """Draft a version that holds exactly these rows. Partitions in `always` get a folder even if empty."""
         current = self.current()
-        folders = self._write_folders(rows, self.grain, always)
+        folders = self._write_folders(self._distributed(rows, self.grain), always)
         return Version(current.number + 1 if current else 1, rows.schema.jsonValue(), self.grain, folders)
 
     def rewrite(self, base: Version, partitions: Collection[str], rows: DataFrame) -> Version:
         """Draft a version in which `rows` take the place of some of `base`'s partitions."""
-        kept = {label: folder for label, folder in base.folders.items() if label not in partitions}
-        written = self._write_folders(rows, base.grain) if partitions else {}
-        if strays := written.keys() - set(partitions):
-            raise ValueError(f"rows fall outside the partitions being rewritten: {sorted(strays)}")
-        return replace(base, number=base.number + 1, schema=rows.schema.jsonValue(), folders=kept | written)
+        return self._with_partitions(base, partitions, self._distributed(rows, base.grain))
 
     def merge(self, base: Version, rows: DataFrame, replaced: DataFrame, on_schema_change: str = "sync") -> Version:
         """Draft a version without the rows that match `replaced`, and with `rows` added.
@@ -95,48 +93,62 @@ class StoredTable:
         Both frames are read more than once, so pass stored ones if they are costly.
         """
         stored = self.read(base)
-        aligned = align_schema(stored, rows, on_schema_change)
-        leaving = keep_matching(aligned, replaced, replaced.columns, nulls_match=True)
-        label = self.layout.partition(base.grain).alias(PARTITION)
-        touched = {row[0] for row in leaving.select(label).union(rows.select(label)).distinct().collect()}
-        if not same_columns(stored, rows):
-            touched |= base.folders.keys()
+        leaving = keep_matching(align_schema(stored, rows, on_schema_change), replaced, replaced.columns, True)
+        movements = self.layout.labelled(union_tagged({"out": leaving, "in": rows}, "_way"), base.grain)
+        losses = dict(movements.groupBy(PARTITION).agg(F.expr("count_if(_way = 'out')")).collect())
+        touched = set(losses) if same_columns(stored, rows) else {*losses, *base.folders}
         affected = align_schema(self.read(base, touched), rows, on_schema_change)
-        return self.rewrite(base, touched, upsert(affected, rows, self.key, replaced=replaced))
+        if sum(losses.values()) > MAX_BROADCAST_KEYS:
+            return self.rewrite(base, touched, upsert(affected, rows, self.key, replaced=replaced))
+
+        # So few rows leave that the rest can go from old files to new ones without a shuffle.
+        if any(losses.values()):
+            gone = F.broadcast(leaving.select(*replaced.columns).distinct())
+            affected = drop_matching(affected, gone, replaced.columns, nulls_match=True)
+        placed = self.layout.labelled(affected, base.grain).unionByName(self._distributed(rows, base.grain))
+        return self._with_partitions(base, touched, placed)
 
     def publish(self, draft: Version) -> None:
         """Make a draft the version that readers get. Fails if another was published since it was begun."""
         self._versions.add(asdict(draft))
 
-    def _write_folders(self, rows: DataFrame, grain: str, always: Collection[str] = ()) -> Mapping[str, str]:
+    def expired_folders(self, keep: int) -> list[str]:
+        """Data folders that none of the latest `keep` versions uses, for a retention job to remove."""
+        if keep < 1:
+            raise ValueError("the published version must be kept")
+        used = [set(entry["folders"].values()) for entry in self._versions.newest_first()]
+        expired = set().union(*used[keep:]).difference(*used[:keep])
+        return sorted(f"{self.location.path}/{folder}" for folder in expired)
+
+    def _distributed(self, rows: DataFrame, grain: str) -> DataFrame:
+        return self.layout.distributed(self.layout.labelled(rows, grain), self.key)
+
+    def _with_partitions(self, base: Version, partitions: Collection[str], labelled: DataFrame) -> Version:
+        kept = {label: folder for label, folder in base.folders.items() if label not in partitions}
+        written = self._write_folders(labelled) if partitions else {}
+        if strays := written.keys() - set(partitions):
+            raise ValueError(f"rows fall outside the partitions being rewritten: {sorted(strays)}")
+        schema = labelled.drop(PARTITION).schema.jsonValue()
+        return replace(base, number=base.number + 1, schema=schema, folders=kept | written)
+
+    def _write_folders(self, labelled: DataFrame, always: Collection[str] = ()) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         target = self.location / folder
-        bloom_filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.layout.point_lookups}
-        writer = self._arranged(rows, grain).write.options(**bloom_filters)
-        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+        rows = self.layout.in_file_order(labelled)
+        options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.layout.point_lookups}
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
         if not self.layout.is_partitioned:
-            writer.parquet(target.path)
+            rows.drop(PARTITION).write.options(**options).parquet(target.path)
             return {WHOLE_TABLE: folder}
 
-        writer.partitionBy(PARTITION).parquet(target.path)
+        rows.write.options(**options).partitionBy(PARTITION).parquet(target.path)
         prefix = f"{PARTITION}="
         names = {unquote(name.removeprefix(prefix)): name for name in target.names() if name.startswith(prefix)}
         for label in set(always) - names.keys():
             names[label] = prefix + quote(label, safe="")
-            rows.limit(0).write.parquet(f"{target.path}/{names[label]}")
+            rows.drop(PARTITION).limit(0).write.parquet(f"{target.path}/{names[label]}")
         return {label: f"{folder}/{name}" for label, name in names.items()}
 
-    def _arranged(self, rows: DataFrame, grain: str) -> DataFrame:
-        order = list(self.layout.cluster_by)
-        if self.layout.is_partitioned:
-            rows = rows.withColumn(PARTITION, self.layout.partition(grain))
-            order.insert(0, PARTITION)
-        if not self.layout.cluster_by:
-            return rows
-        # Ending the ranges with the key lets a hot well or company span many tasks.
-        order += [name for name in self.key if name not in order]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The published rows of the table at `path`."""
