@@ -15,7 +15,6 @@ from pumpjack.plans.validation import refresh_validation
 from pumpjack.session import start_session
 from pumpjack.settings import Settings
 from pumpjack.storage.table import StoredTable
-from pumpjack.streaming.batches import read_arrivals
 from pumpjack.streaming.ledger import LiveLedger, LoadMonitor
 from pumpjack.streaming.production import UnitMonths
 
@@ -32,8 +31,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = Settings.from_toml(arguments.settings) if arguments.settings else Settings()
-    jobs = arguments.jobs or NIGHTLY_JOBS
-    _show(nightly_build(spark, arguments.source, arguments.output, jobs, arguments.as_of, arguments.full_refresh, settings))
+    summary = nightly_build(
+        spark,
+        arguments.source,
+        arguments.output,
+        jobs=arguments.jobs or NIGHTLY_JOBS,
+        as_of=arguments.as_of,
+        full_refresh=arguments.full_refresh,
+        settings=settings,
+    )
+    _show(summary)
 
 
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -44,9 +51,8 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = STREAMS[arguments.stream](spark, arguments.output)
-    changes = read_arrivals(spark, job.feed, job.feed.path(arguments.source))
-    job.start(changes, arguments.interval).awaitTermination()
+    job = STREAMS[arguments.stream](spark, arguments.output, arguments.grain)
+    job.start(job.arrivals(job.feed.path(arguments.source)), arguments.interval).awaitTermination()
 
 
 def _expired(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -79,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", parents=[folders], help="follow a feed's landing folder")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--interval", help="keep running, such as '5 minutes'; default: stop when caught up")
+    stream.add_argument("--grain", choices=["year", "month", "day"], default="month", help="period of a partition")
     stream.set_defaults(run=_stream)
 
     expired = commands.add_parser("expired", help="list a table's folders that only old versions use")

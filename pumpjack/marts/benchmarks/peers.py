@@ -64,6 +64,10 @@ def _size_class(column: str, up_to: dict[int, str], above: str) -> Column:
     return F.when(F.col(column) < 0, "Other").otherwise(band(column, up_to, above, missing="Unknown"))
 
 
+def _name_class(words: dict[str, list[str]]) -> Column:
+    return F.when(present("type_name"), first_mentioned("type_name", words, "Other")).otherwise("Unknown")
+
+
 @model(THIRD_PARTY_WELLS, key=["record_id"])
 def benchmark_wells(wells: DataFrame, *, as_of: date) -> DataFrame:
     """Drilling time, vintage, completion intensity and size class of each third-party well."""
@@ -98,14 +102,13 @@ def benchmark_production(months: DataFrame) -> DataFrame:
 @model(PEER_MATERIALS, key=["record_id"])
 def benchmark_materials(materials: DataFrame) -> DataFrame:
     """Size, cement use, mass and classes of each casing string or consumable."""
-    casing_type = first_mentioned("type_name", {name: [name] for name in CASING_TYPES}, "Other")
     return materials.select(
         "record_id",
         leading_number("size_text").alias("size_in"),
         (F.col("depth_ft") - F.col("cement_top_ft")).alias("cement_column_ft"),
         per("sacks", "depth_ft").alias("sacks_per_ft"),
         positive_ratio("mass_lb", F.lit(POUNDS_PER_SHORT_TON)).alias("short_tons"),
-        F.when(present("type_name"), casing_type).otherwise("Unknown").alias("type_class"),
+        _name_class({name: [name] for name in CASING_TYPES}).alias("type_class"),
         band("depth_ft", DEPTH_CLASSES_FT, "Very Deep", missing="Unknown").alias("depth_class"),
     )
 
@@ -113,10 +116,9 @@ def benchmark_materials(materials: DataFrame) -> DataFrame:
 @model(PEER_MATERIALS, THIRD_PARTY_WELLS, key=["api_14", "purpose"])
 def benchmark_consumables(materials: DataFrame, wells: DataFrame) -> DataFrame:
     """What was pumped into each third-party well, by purpose and per foot, beside how its first year went."""
-    purpose = F.when(present("type_name"), first_mentioned("type_name", CONSUMABLE_PURPOSES, "Other")).otherwise("Unknown")
     pumped = (
         materials.where(present("api_14", "mass_lb"))
-        .groupBy("api_14", purpose.alias("purpose"))
+        .groupBy("api_14", _name_class(CONSUMABLE_PURPOSES).alias("purpose"))
         .agg(F.count("*").alias("line_items"), F.sum("mass_lb").alias("mass_lb"))
     )
     scored = wells.withColumn("quality_score", quality_score(WELL_PENALTIES))

@@ -165,11 +165,13 @@ def daily_drilling(reports: DataFrame, costs: DataFrame, logs: DataFrame, events
         "safety_checks": F.count_if(kind == "safety_check"),
         "safety_incidents": F.count_if(kind == "safety_incident"),
     }
-    fallbacks = {f"used_{tier}_fallback": tier for tier in ("number", "date")}
+    fallbacks = {
+        f"used_{tier}_fallback": (F.col("tier") == tier) & (F.col("time_logs") > 0) for tier in ("number", "date")
+    }
     attached = attach_by_tiers(entries, tiers, "report_id", [value.alias(name) for name, value in measures.items()])
     totals = attached.groupBy("report_id").agg(
         *(F.sum(name).alias(name) for name in measures),
-        *(F.bool_or((F.col("tier") == tier) & (F.col("time_logs") > 0)).alias(name) for name, tier in fallbacks.items()),
+        *(F.bool_or(used).alias(name) for name, used in fallbacks.items()),
     )
     return reports.join(totals, "report_id", "left").select(
         "report_id", "job_id", "report_date",
@@ -184,14 +186,13 @@ def daily_drilling(reports: DataFrame, costs: DataFrame, logs: DataFrame, events
     active_time_logs,
     JOBS,
     job_events,
-    drilling_eids,
-    key=["eid"],
+    key=["well_id"],
     after=[drilling_costs, drilling_time, npt_and_safety_events],
 )
-def drilling_summary(
-    costs: DataFrame, reports: DataFrame, logs: DataFrame, jobs: DataFrame, events: DataFrame, wells: DataFrame
+def drilling_totals(
+    costs: DataFrame, reports: DataFrame, logs: DataFrame, jobs: DataFrame, events: DataFrame
 ) -> DataFrame:
-    """Each well's cost, hours on drilling jobs and share of NPT. Every fact is summed before it is joined.
+    """Each drilling well's cost, hours on drilling jobs and share of NPT. Facts are summed before any join.
 
     NPT is counted on jobs of all kinds, so it can exceed the drilling hours; the share is then capped and flagged.
     """
@@ -207,8 +208,14 @@ def drilling_summary(
         F.count_distinct("costed_job").alias("job_count"), *(or_zero(F.sum(name)).alias(name) for name in sums)
     )
     hours, npt = F.col("drilling_hours"), F.col("npt_hours")
-    return lookup(totals, wells, "well_id", required=True).select(
-        "eid", "job_count", *sums,
+    return totals.select(
+        "*",
         F.when(F.abs(hours) > HOURS_TOLERANCE, F.least(F.try_divide(npt, hours), F.lit(1.0))).alias("npt_share"),
         (npt - hours > HOURS_TOLERANCE).alias("is_npt_anomaly"),
     )
+
+
+@model(drilling_eids, drilling_totals, key=["eid"])
+def drilling_summary(wells: DataFrame, totals: DataFrame) -> DataFrame:
+    """The drilling totals of each golden well that has any."""
+    return wells.join(totals, "well_id").drop("well_id")

@@ -17,7 +17,9 @@ from pumpjack.operators.matching import first_present
 from pumpjack.plans.model import model
 from pumpjack.sources.tables import DRILLING_RECORDS
 
-TREATMENT_MEASURES = {"proppant_lb": ("mass_kg", "lb"), "fluid_bbl": ("volume_m3", "bbl"), "treated_ft": ("depth_m", "ft")}
+TREATMENT_MEASURES = {
+    "proppant_lb": ("mass_kg", "lb"), "fluid_bbl": ("volume_m3", "bbl"), "treated_ft": ("depth_m", "ft")
+}
 
 STRING_COUNTS = {"tubing_in_hole": "tubing", "rods_in_hole": "rod", "casing_in_hole": "casing"}
 
@@ -26,7 +28,11 @@ LIFT_BY_METHOD = {
     "Rod Pump": ["rodpump"], "ESP": ["esp"], "Gas Lift": ["gaslift"], "Plunger": ["plunger"], "Flowing": ["flow"]
 }
 LIFT_BY_OBJECTIVE = {
-    "ESP": ["esp"], "Gas Lift": ["gas lift", "gaslift"], "Plunger": ["plunger"], "Rod Pump": ["rod"], "Flowing": ["flow"]
+    "ESP": ["esp"],
+    "Gas Lift": ["gas lift", "gaslift"],
+    "Plunger": ["plunger"],
+    "Rod Pump": ["rod"],
+    "Flowing": ["flow"],
 }
 
 
@@ -57,14 +63,20 @@ def stimulations(treatments: DataFrame, wells: DataFrame) -> DataFrame:
     )
 
 
-@model(stimulations, key=["eid"])
-def completion_summary(treatments: DataFrame) -> DataFrame:
-    """Each well's treatments added up."""
+@model(pumped_treatments, key=["well_id"], after=[stimulations])
+def treatment_totals(treatments: DataFrame) -> DataFrame:
+    """Each drilling well's treatments added up."""
     sums = [F.sum(name).alias(name) for name in ["stages", *TREATMENT_MEASURES]]
-    totals = treatments.where(present("eid")).groupBy("eid").agg(F.count_distinct("job_id").alias("job_count"), *sums)
+    totals = treatments.groupBy("well_id").agg(F.count_distinct("job_id").alias("job_count"), *sums)
     return totals.withColumn("proppant_per_ft", F.try_divide("proppant_lb", "treated_ft"))
 
 
+@model(drilling_eids, treatment_totals, key=["eid"])
+def completion_summary(wells: DataFrame, totals: DataFrame) -> DataFrame:
+    """The treatment totals of each golden well that has any."""
+    return wells.join(totals, "well_id").drop("well_id")
+
+
 @model(drilling_eids, DRILLING_RECORDS.staged(*STRING_COUNTS.values(), "perforation", "setting"), key=["eid"])
 def well_equipment(wells: DataFrame, records: DataFrame) -> DataFrame:
     """What is in each hole, and its lift: as declared, else from the equipment, else from the stated objective."""

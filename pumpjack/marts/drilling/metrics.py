@@ -117,7 +117,15 @@ cost_time_metrics = MetricRequest(
 ).as_model("cost_time_metrics")
 
 completion_safety_metrics = MetricRequest(
-    ["over_budget_rate", "stages", "proppant_tons", "cost_per_stage", "safety_events", "incident_rate", "lost_time_rate"],
+    [
+        "over_budget_rate",
+        "stages",
+        "proppant_tons",
+        "cost_per_stage",
+        "safety_events",
+        "incident_rate",
+        "lost_time_rate",
+    ],
     by=["job_category", "start_year"],
 ).as_model("completion_safety_metrics")
 

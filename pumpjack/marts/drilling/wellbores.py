@@ -47,7 +47,14 @@ def wellbore_zones(holes: DataFrame, zones: DataFrame, wells: DataFrame) -> Data
         "zone": lookup(zones, holes, "wellbore_id", ["profile", "depth_ft"]),
     }
     return lookup(union_tagged(parts, "kind"), wells, "well_id").select(
-        "idrec", "kind", "name", "eid", "wellbore_id", "profile", "depth_ft", holds("is_abandoned").alias("is_abandoned")
+        "idrec",
+        "kind",
+        "name",
+        "eid",
+        "wellbore_id",
+        "profile",
+        "depth_ft",
+        holds("is_abandoned").alias("is_abandoned"),
     )
 
 
@@ -85,7 +92,9 @@ def well_status_intervals(changes: DataFrame) -> DataFrame:
 @model(DRILLING_WELLS, wellbores, STATUS_CHANGES, key=["well_id"])
 def canonical_wells(headers: DataFrame, holes: DataFrame, changes: DataFrame) -> DataFrame:
     """Each drilling well with its latest wellbore and its current and prior status."""
-    latest_holes = best_per_key(holes, ["well_id"], "started_at desc, wellbore_id desc")
+    latest_holes = best_per_key(holes, ["well_id"], "started_at desc, wellbore_id desc").select(
+        "well_id", "wellbore_id", F.col("depth_ft").alias("wellbore_depth_ft")
+    )
     statuses = current_and_prior(
         changes.withColumnRenamed("started_at", "status_at"),
         ["well_id"],
@@ -94,6 +103,6 @@ def canonical_wells(headers: DataFrame, holes: DataFrame, changes: DataFrame) ->
     )
     return (
         headers.select(F.col("record_id").alias("well_id"), "well_name")
-        .join(latest_holes.select("well_id", "wellbore_id", F.col("depth_ft").alias("wellbore_depth_ft")), "well_id", "left")
+        .join(latest_holes, "well_id", "left")
         .join(statuses, "well_id", "left")
     )

@@ -100,7 +100,7 @@ def chart_of_accounts(accounts: DataFrame, layout: DataFrame) -> DataFrame:
 def account_classes(accounts: DataFrame, layout: DataFrame) -> DataFrame:
     """What analysts slice accounts by: statement order, type of interest, commodity and class of expense."""
     placements = layout.groupBy("account").agg(
-        F.max_by(F.struct("report_header", "line_number", "key_sort"), F.struct("report_header", "sheet_row")).alias("row"),
+        F.max(F.struct("report_header", "sheet_row", "line_number", "key_sort")).alias("row"),
         F.max(F.nullif("product", F.lit("OTHER"))).alias("product"),
         F.bool_or(F.col("value_type") == "NET QTY AMT").alias("has_volume_line"),
     )

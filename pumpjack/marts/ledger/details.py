@@ -38,7 +38,9 @@ ENTITY_KEYS = {
 @model(ACCOUNTING_WELLS, key=["id"], shared=True)
 def cost_centres(wells: DataFrame) -> DataFrame:
     """Accounting's wells as (id, code, name), like the other places that a ledger line can name."""
-    return wells.select(F.col("record_id").alias("id"), F.col("well_code").alias("code"), F.col("well_name").alias("name"))
+    return wells.select(
+        F.col("record_id").alias("id"), F.col("well_code").alias("code"), F.col("well_name").alias("name")
+    )
 
 
 @model(REVISIONS, DECKS, key=["deck_revision_id"], shared=True)

@@ -45,7 +45,8 @@ def ledger_operations_report(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store the engineers' view of recent statement lines, and a copy of it under report headings."""
-    return publish(spark, source_dir, output_dir, reports.ledger_operations_report, reports.ledger_operations_labelled, as_of=as_of)
+    tables = [reports.ledger_operations_report, reports.ledger_operations_labelled]
+    return publish(spark, source_dir, output_dir, *tables, as_of=as_of)
 
 
 def afe_spend(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

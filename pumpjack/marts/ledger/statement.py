@@ -61,11 +61,13 @@ def operating_statement_lines(postings: DataFrame) -> DataFrame:
 @model(operating_statement_lines, key=["eid", "journal_month"], shared=True)
 def operating_statement_monthly(lines: DataFrame) -> DataFrame:
     """Gross amounts per well and month, over the lines that are located at a well."""
-    amounts = {name: sum_where(F.col("category") == category, "signed_gross_value") for name, category in SUBTOTALS.items()}
-    amounts["net_income"] = F.sum("signed_gross_value")
+    value = F.col("signed_gross_value")
+    amounts = {name: sum_where(F.col("category") == category, value) for name, category in SUBTOTALS.items()}
+    amounts["net_income"] = F.sum(value)
+    totals = [amount.cast(LEDGER_TOTAL).alias(name) for name, amount in amounts.items()]
     return (
         lines.withColumn("eid", eid_of("well_code"))
         .where(present("eid") & (F.col("location_type") == "Well"))
         .groupBy("eid", "journal_month")
-        .agg(*(amount.cast(LEDGER_TOTAL).alias(name) for name, amount in amounts.items()), F.count("*").alias("line_count"))
+        .agg(*totals, F.count("*").alias("line_count"))
     )

@@ -33,7 +33,7 @@ def _net_proceeds() -> Column:
 def statement_yields(statements: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each statement with inlet gas, once for what the plant allocated and once for what it settled."""
     bases = {basis: {"residue_mcf": f"{basis}_residue_mcf", "gallons": f"{basis}_gallons"} for basis in BASES}
-    processed = lookup(statements.where(F.col("inlet_mcf") > 0), contracts, {"contract_id": "record_id"}, ["business_unit"])
+    processed = lookup(statements.where("inlet_mcf > 0"), contracts, {"contract_id": "record_id"}, ["business_unit"])
     shrink = per("residue_mcf", "inlet_mcf")
     ngl = total(*(f"gallons.{component}" for component in COMPONENTS)) / GALLONS_PER_BBL
     return processed.select("*", labelled_rows("basis", bases)).select(

@@ -9,6 +9,8 @@ from __future__ import annotations
 import numpy as np
 
 MAX_B_FACTOR = 2.0
+# Below this the curve is exponential in all but name, and its hyperbolic formula loses precision.
+MIN_B_FACTOR = 1e-8
 # The first candidates for c, per day: from no curvature at all to a pure power law.
 CURVATURES = np.concatenate([[0.0], np.geomspace(1e-6, 1e2, 33), np.geomspace(1e3, 1e30, 10)])
 REFINEMENTS = 9
@@ -37,5 +39,5 @@ def fit_arps(days: np.ndarray, rates: np.ndarray) -> tuple[float, float, float,
         curvatures = low * (high / low) ** steps if low > 0 else high * steps
 
     initial_rate = np.exp(log_rates.mean() + decline * mean_stretch[best])
-    b_factor = curvature / decline if decline > 0 else 0.0
+    b_factor = curvature / decline if curvature > MIN_B_FACTOR * decline else 0.0
     return float(initial_rate), float(decline), float(b_factor), float(np.sqrt(squared_errors[best] / len(days)))

@@ -58,7 +58,9 @@ def forecast_versus_actual(forecast: DataFrame, wells: DataFrame, produced: Data
         lookup(days, actual, {"eid": "eid", "volume_date": "production_date"}, required=True)
         .groupBy(*FORECAST_SET, month_of("volume_date").alias("production_month"), "eid")
         .agg(
-            F.count("*").alias("compared_days"), F.sum("boe").alias("forecast_boe"), F.sum("actual_boe").alias("actual_boe")
+            F.count("*").alias("compared_days"),
+            F.sum("boe").alias("forecast_boe"),
+            F.sum("actual_boe").alias("actual_boe"),
         )
         .withColumn("attainment", per("actual_boe", "forecast_boe"))
     )

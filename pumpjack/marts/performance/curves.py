@@ -45,7 +45,8 @@ def approx_type_curve(days: DataFrame) -> DataFrame:
             F.percentile_approx("gross_boe", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
         )
     )
-    return curve.withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}).drop("quantiles")
+    quantiles = {name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}
+    return curve.withColumns(quantiles).drop("quantiles")
 
 
 def _fitted(days: str, rates: str) -> Column:

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.aggregates import peak_at
-from pumpjack.functions.dates import age_in_days, date_literal
+from pumpjack.functions.dates import age_in_days, date_literal, month_of
 from pumpjack.functions.nulls import holds, present
-from pumpjack.marts.drilling.activity import drilling_summary
-from pumpjack.marts.drilling.completions import completion_summary
+from pumpjack.functions.units import boe
+from pumpjack.marts.drilling.activity import drilling_totals
+from pumpjack.marts.drilling.completions import treatment_totals
 from pumpjack.marts.ledger.sources import LEDGER_TOTAL
 from pumpjack.marts.ledger.statement import operating_statement_monthly
 from pumpjack.marts.production.downtime import downtime_events
-from pumpjack.marts.production.volumes import production_daily, production_monthly, well_months
+from pumpjack.marts.production.volumes import production_daily, production_monthly
 from pumpjack.marts.wells.golden import golden_wells, merged_wells
+from pumpjack.operators.joins import Hop, walk_parents
 from pumpjack.plans.model import model
 from pumpjack.storage.layout import Layout
 
@@ -24,68 +26,73 @@ RECENT_DAYS = 30
 RECENT_MONTHS = 12
 
 
-def _per_well(facts: DataFrame, **aggregates: Column) -> DataFrame:
-    return facts.where(present("eid")).groupBy("eid").agg(*(value.alias(name) for name, value in aggregates.items()))
+def _production(days: DataFrame, as_of: date) -> DataFrame:
+    """Lifetime and recent production, from one pass over the daily fact by way of its months."""
+    recent_oil = F.when(age_in_days("production_date", as_of) <= RECENT_DAYS, F.col("oil_bbl"))
+    months = days.groupBy("eid", month_of("production_date").alias("month")).agg(
+        boe(F.sum("oil_bbl"), F.sum("gas_mcf")).alias("boe"),
+        F.sum(recent_oil).alias("recent_oil"),
+        F.count(recent_oil).alias("recent_days"),
+        F.max("production_date").alias("last_date"),
+    )
+    return months.groupBy("eid").agg(
+        F.sum("boe").alias("cumulative_boe"),
+        F.max("boe").alias("peak_boe"),
+        peak_at("boe", "month").alias("peak_month"),
+        F.count_if(F.col("boe") > 0).alias("producing_months"),
+        F.try_divide(F.sum("recent_oil"), F.sum("recent_days")).alias("oil_bbl_30d"),
+        age_in_days(F.max("last_date"), as_of).alias("days_since_record"),
+    )
+
+
+def _financials(statements: DataFrame) -> DataFrame:
+    totals = [F.sum(name).cast(LEDGER_TOTAL).alias(name) for name in ("revenue", "net_income")]
+    return statements.groupBy("eid").agg(*totals)
+
+
+def _downtime(outages: DataFrame, as_of: date) -> DataFrame:
+    is_recent = F.col("event_start") >= F.add_months(date_literal(as_of), -RECENT_MONTHS)
+    return outages.groupBy("eid").agg(
+        F.sum("event_hours").alias("downtime_hours"), F.count_if(is_recent).alias("events_12m")
+    )
 
 
 @model(
     merged_wells,
-    well_months,
+    production_daily,
     operating_statement_monthly,
-    drilling_summary,
-    completion_summary,
+    drilling_totals,
+    treatment_totals,
     downtime_events,
-    production_daily,
     key=["eid"],
     layout=Layout(cluster_by=["eid"], point_lookups=["eid"]),
     after=[golden_wells, production_monthly],
 )
 def well_scorecard(
     wells: DataFrame,
-    months: DataFrame,
+    days: DataFrame,
     statements: DataFrame,
     drilling: DataFrame,
-    completions: DataFrame,
+    treatments: DataFrame,
     outages: DataFrame,
-    days: DataFrame,
     *,
     as_of: date,
 ) -> DataFrame:
     """Each golden well with a summary of every domain. Each is reduced to one row per well before it is joined."""
-    boe = F.col("gross_boe")
-    is_recent_outage = F.col("event_start") >= F.add_months(date_literal(as_of), -RECENT_MONTHS)
-    is_recent_day = age_in_days("production_date", as_of) <= RECENT_DAYS
-    summaries = [
-        _per_well(
-            months,
-            cumulative_boe=F.sum(boe),
-            peak_boe=F.max(boe),
-            peak_month=peak_at(boe, "production_month"),
-            producing_months=F.count_if(boe > 0),
-        ),
-        _per_well(
-            statements,
-            revenue=F.sum("revenue").cast(LEDGER_TOTAL),
-            net_income=F.sum("net_income").cast(LEDGER_TOTAL),
-            has_statement=F.lit(True),
-        ),
-        drilling.select("eid", "drilling_cost", "npt_share", F.lit(True).alias("has_drilling")),
-        completions.select("eid", "proppant_per_ft", F.lit(True).alias("has_completion")),
-        _per_well(
-            outages, downtime_hours=F.sum("event_hours"), events_12m=F.count_if(is_recent_outage), has_downtime=F.lit(True)
-        ),
-        _per_well(
-            days,
-            oil_bbl_30d=F.avg(F.when(is_recent_day, F.col("oil_bbl"))),
-            days_since_record=age_in_days(F.max("production_date"), as_of),
-        ),
-    ]
-    cards = wells.select("eid", "well_name", "status")
-    for summary in summaries:
+    cards = walk_parents(
+        wells.select("eid", "well_name", "status", "drilling_id"),
+        Hop(drilling, {"drilling_id": "well_id"}, ["drilling_cost", "npt_share"]),
+        Hop(treatments, {"drilling_id": "well_id"}, {"proppant_per_ft": "proppant_per_ft", "is_treated": F.lit(True)}),
+    )
+    for summary in (_production(days, as_of), _financials(statements), _downtime(outages, as_of)):
         cards = cards.join(summary, "eid", "left")
-    flags = ["has_statement", "has_drilling", "has_completion", "has_downtime"]
     return cards.select(
-        *(name for name in cards.columns if name not in flags),
+        "eid", "well_name", "status", "cumulative_boe", "peak_boe", "peak_month", "producing_months",
+        "revenue", "net_income", "drilling_cost", "npt_share", "proppant_per_ft", "downtime_hours", "events_12m",
+        "oil_bbl_30d", "days_since_record",
         holds(F.col("cumulative_boe") > 0).alias("has_production"),
-        *(holds(flag).alias(flag) for flag in flags),
+        present("revenue").alias("has_statement"),
+        present("drilling_cost").alias("has_drilling"),
+        present("is_treated").alias("has_completion"),
+        present("events_12m").alias("has_downtime"),
     )

@@ -92,6 +92,10 @@ def economics_monthly(months: DataFrame, runs: DataFrame) -> DataFrame:
         "net_ngl_revenue": _net(["ngl_revenue"], ["ngl_expense"]),
         "itemised_fixed": or_zero(F.aggregate("fixed_items", F.lit(0.0), lambda so_far, item: so_far + or_zero(item))),
     }
+    income = _net(["net_oil_revenue", "gas_revenue", "net_ngl_revenue"], [*COMMON_COSTS, "itemised_fixed"])
+    cash_flow = _net(
+        ["oil_revenue", "gas_revenue", "ngl_revenue"], [*COMMON_COSTS, "fixed_total", "condensate_severance", "capex"]
+    )
     joined = lookup(months, runs, {"parent_id": "doc_id"}, ["well_id", "run_id", "gas_btu"], required=True)
     return joined.withColumns(subtotals).select(
         "doc_id", "well_id", "run_id", "econ_month",
@@ -100,12 +104,8 @@ def economics_monthly(months: DataFrame, runs: DataFrame) -> DataFrame:
         (F.col("net_gas_mcf") * F.col("gas_btu") / 1000).alias("net_gas_mmbtu"),
         "net_oil_revenue",
         "net_ngl_revenue",
-        _net(["net_oil_revenue", "gas_revenue", "net_ngl_revenue"], [*COMMON_COSTS, "itemised_fixed"]).alias(
-            "operating_income"
-        ),
-        _net(
-            ["oil_revenue", "gas_revenue", "ngl_revenue"], [*COMMON_COSTS, "fixed_total", "condensate_severance", "capex"]
-        ).alias("cash_flow"),
+        income.alias("operating_income"),
+        cash_flow.alias("cash_flow"),
     )
 
 

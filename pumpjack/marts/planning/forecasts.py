@@ -164,9 +164,13 @@ def forecast_summary(forecasts: DataFrame, documents: DataFrame) -> DataFrame:
 @model(parsed_forecasts, PLANNING_WELLS, key=["well_id", "project_id", "run_id"])
 def forecast_by_phase(forecasts: DataFrame, wells: DataFrame) -> DataFrame:
     """Each forecast set's EUR and run date per phase, as columns, for wells that planning still has."""
-    figures = forecasts.withColumns({"phase": F.lower("phase"), "eur": json_number("body.EUR"), "date": day_of("run_at")})
+    figures = forecasts.withColumns(
+        {"phase": F.lower("phase"), "eur": json_number("body.EUR"), "date": day_of("run_at")}
+    )
     columns = {
-        f"{phase}_{figure}": max_where(F.col("phase") == phase, figure) for figure in ("eur", "date") for phase in PHASES
+        f"{phase}_{figure}": max_where(F.col("phase") == phase, figure)
+        for figure in ("eur", "date")
+        for phase in PHASES
     }
     key = ["well_id", "project_id", "run_id"]
     sets = figures.groupBy(*key).agg(*(value.alias(name) for name, value in columns.items()))

@@ -44,7 +44,7 @@ def planning_wells(wells: DataFrame) -> DataFrame:
         api_10_of("api_14").alias("api_10"),
         "state",
         county_without_state("county").alias("county"),
-        F.when((vertical > 0) & (lateral > 0), vertical + lateral).otherwise(F.col("measured_ft")).alias("total_depth_ft"),
+        F.coalesce(F.when((vertical > 0) & (lateral > 0), vertical + lateral), "measured_ft").alias("total_depth_ft"),
         classify(classes, "Vertical").alias("well_class"),
     )
 
@@ -62,7 +62,9 @@ def planning_runs(documents: DataFrame, *, approved_scenarios: Sequence[str]) ->
 
 
 @model(ONE_LINERS, run_months, PLANNING_WELLS, key=["well_id", "project_id"])
-def reserves_wells(runs: DataFrame, months: DataFrame, wells: DataFrame, *, approved_scenarios: Sequence[str]) -> DataFrame:
+def reserves_wells(
+    runs: DataFrame, months: DataFrame, wells: DataFrame, *, approved_scenarios: Sequence[str]
+) -> DataFrame:
     """The wells of each project that have monthly economics under an approved scenario."""
     month_counts = months.groupBy("parent_id").agg(F.count("*").alias("months"))
     booked = (

@@ -117,7 +117,12 @@ def lift_readings(entries: DataFrame, headers: DataFrame) -> DataFrame:
     real = _in_field_units(entries).where(~holds(F.lower("remark") == PLACEHOLDER_REMARK))
     context = ["completion_id", "unit_id", "eid"]
     return lookup(real, headers, {"idrecparent": "lift_id"}, context, required=True).select(
-        "idrec", F.col("kind").alias("lift_type"), *context, day_of("dttm").alias("reading_date"), "pressure_psi", "cycles"
+        "idrec",
+        F.col("kind").alias("lift_type"),
+        *context,
+        day_of("dttm").alias("reading_date"),
+        "pressure_psi",
+        "cycles",
     )
 
 

@@ -51,11 +51,11 @@ def production_daily(allocations: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-@model(production_daily, key=["well_key", "production_month"], shared=True)
+@model(production_daily, key=["well_key", "production_month"])
 def well_months(days: DataFrame) -> DataFrame:
     """Volumes per well and month. An unresolved unit stands for itself, under a key no eid can collide with."""
-    unresolved_unit = F.when(F.col("eid").isNull(), F.col("unit_id"))
-    months = days.groupBy("eid", unresolved_unit.alias("unit_id"), month_of("production_date").alias("production_month"))
+    unresolved_unit = F.when(F.col("eid").isNull(), F.col("unit_id")).alias("unit_id")
+    months = days.groupBy("eid", unresolved_unit, month_of("production_date").alias("production_month"))
     return months.agg(*(or_zero(F.sum(volume)).alias(volume) for volume in VOLUMES)).select(
         F.coalesce(F.concat(F.lit("eid:"), "eid"), F.concat(F.lit("unit:"), "unit_id")).alias("well_key"),
         "production_month",

@@ -34,7 +34,9 @@ BALANCE_TOLERANCE = Decimal("0.01")
 DAILY_SENSITIVITIES = {"line_count": 4, "net_sum": 3, "zero_count": 3}
 GAP_SENSITIVITY = 3
 
-PROFILED_COLUMNS = ["journal_date", "accrual_date", "cash_date", "source_module", "currency_id", "well_id", "voucher_id"]
+PROFILED_COLUMNS = [
+    "journal_date", "accrual_date", "cash_date", "source_module", "currency_id", "well_id", "voucher_id"
+]
 RANKED_COLUMNS = ["source_module", "currency_id", "well_id", "description"]
 TOP_VALUES = 5
 

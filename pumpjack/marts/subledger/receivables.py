@@ -59,7 +59,10 @@ def _signed_amount() -> Column:
 
 def _with_labels(invoices: DataFrame) -> DataFrame:
     return invoices.withColumns(
-        {"invoice_type": decode("type_code", INVOICE_TYPES), "statement_status": decode("status_code", STATEMENT_STATUSES)}
+        {
+            "invoice_type": decode("type_code", INVOICE_TYPES),
+            "statement_status": decode("status_code", STATEMENT_STATUSES),
+        }
     )
 
 

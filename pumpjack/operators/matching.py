@@ -45,7 +45,9 @@ def resolve_polymorphic(
     return rows.select(*columns, first_present(keys).alias(f"{prefix}_type"), *found)
 
 
-def resolve_entity(rows: DataFrame, master: DataFrame, entity: str, routes: Mapping[str, str], prefer: str) -> DataFrame:
+def resolve_entity(
+    rows: DataFrame, master: DataFrame, entity: str, routes: Mapping[str, str], prefer: str
+) -> DataFrame:
     """Add the master's `entity` column by the first route that finds one, and `matched_by`.
 
     `routes` maps a label to a text column that both sides have. Master rows that share a value are

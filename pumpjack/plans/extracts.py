@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pumpjack.functions.nulls import or_zero
@@ -44,20 +46,19 @@ def app_extracts_publish(spark: SparkSession, source_dir: str, output_dir: str |
     warehouse = Warehouse(spark, source_dir, output_dir)
     Build(warehouse, list(EXTRACTS.values())).run()
 
-    def per_kind(frames: dict[Feed, DataFrame], *aggregates: Column) -> DataFrame:
-        rows = union_tagged(
-            {
-                feed.name: frame.select("kind" if "kind" in frame.columns else F.lit(feed.name).alias("kind"), "synced_at")
-                for feed, frame in frames.items()
-            },
-            "table_name",
-        )
-        return rows.groupBy("table_name", "kind").agg(*aggregates)
-
-    raw = per_kind({feed: warehouse.frame(feed) for feed in EXTRACTS}, F.count("*").alias("raw_rows"))
-    published = per_kind(
-        {feed: warehouse.frame(extracts) for feed, extracts in EXTRACTS.items()},
-        F.count("*").alias("row_count"),
-        F.max("synced_at").alias("last_synced_at"),
-    )
-    return outer_combine([raw, published], ["table_name", "kind"]).withColumn("row_count", or_zero("row_count"))
+    raw = _per_extract({feed: warehouse.frame(feed) for feed in EXTRACTS})
+    published = _per_extract({feed: warehouse.frame(extracts) for feed, extracts in EXTRACTS.items()})
+    counts = [
+        raw.agg(F.count("*").alias("raw_rows")),
+        published.agg(F.count("*").alias("row_count"), F.max("synced_at").alias("last_synced_at")),
+    ]
+    return outer_combine(counts, ["table_name", "kind"]).withColumn("row_count", or_zero("row_count"))
+
+
+def _per_extract(frames: Mapping[Feed, DataFrame]) -> GroupedData:
+    """Rows grouped by table and kind; a table without kinds is its own kind."""
+    kinds = {
+        feed.name: rows.select("kind" if "kind" in rows.columns else F.lit(feed.name).alias("kind"), "synced_at")
+        for feed, rows in frames.items()
+    }
+    return union_tagged(kinds, "table_name").groupBy("table_name", "kind")

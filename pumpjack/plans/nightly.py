@@ -85,8 +85,8 @@ def tables_of(jobs: Sequence[str]) -> list[Model]:
 def _fingerprint(warehouse: Warehouse, tables: Sequence[Model], full_refresh: bool) -> str:
     """Changes whenever tables finished by an earlier attempt could differ from what this one would build."""
     feeds = [node for node in lineage(tables) if isinstance(node, Feed)]
-    sources = [Location(warehouse.spark, feed.path(warehouse.source_dir)) for feed in feeds]
-    state = [(source.path, source.size(), source.modified_at()) for source in sources]
+    sources = {feed: Location(warehouse.spark, feed.path(warehouse.source_dir)) for feed in feeds}
+    state = [(source.path, source.modified_at(), warehouse.source_bytes(feed)) for feed, source in sources.items()]
     return hashlib.sha256(repr((state, tables, warehouse.settings, full_refresh)).encode()).hexdigest()
 
 

@@ -27,6 +27,7 @@ class Warehouse:
         self.settings = settings or Settings()
         self._output_dir = output_dir
         self._frames: dict[Node, DataFrame] = {}
+        self._sizes: dict[Feed, int] = {}
 
     @cached_property
     def output_dir(self) -> str:
@@ -61,10 +62,15 @@ class Warehouse:
 
     def table(self, model: Model) -> StoredTable:
         """The place where a model is stored."""
-        grain = "month"
-        if model.incremental:
-            grain = grain_for(Location(self.spark, model.incremental.facts.feed.path(self.source_dir)).size())
-        return StoredTable(self.spark, f"{self.output_dir}/{model.name}", model.key, model.layout, grain)
+        largest_source = max(self.source_bytes(node) for node in lineage([model]) if isinstance(node, Feed))
+        path = f"{self.output_dir}/{model.name}"
+        return StoredTable(self.spark, path, model.key, model.layout, grain_for(largest_source))
+
+    def source_bytes(self, feed: Feed) -> int:
+        """A raw table's size on disk."""
+        if feed not in self._sizes:
+            self._sizes[feed] = Location(self.spark, feed.path(self.source_dir)).size()
+        return self._sizes[feed]
 
     def _apply(self, node: Node, inputs: list[DataFrame]) -> DataFrame:
         if isinstance(node, Feed):

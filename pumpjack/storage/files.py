@@ -37,12 +37,12 @@ class Location:
         return [status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path)]
 
     def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+        """Bytes in the file, or in all files below the folder; 0 if there is neither."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength() if self.exists() else 0
 
     def modified_at(self) -> int:
-        """Milliseconds from the epoch to the last change."""
-        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+        """Milliseconds from the epoch to the last change; 0 if nothing is there."""
+        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime() if self.exists() else 0
 
     def read_json(self) -> Any:
         """The content of a small JSON file."""

@@ -17,8 +17,8 @@ NO_VALUE = "__none__"
 MONTHLY_FROM_BYTES = 2**31
 DAILY_FROM_BYTES = 2**39
 
-# A partition is written by at least this many tasks; adaptive execution adds more as it grows.
-SALTS = 8
+# Into how many slices a partition is cut for writing. Adaptive execution joins small ones and splits large ones.
+SALTS = {"year": 64, "month": 8, "day": 2}
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,11 @@ class Layout:
             label = f"'{WHOLE_TABLE}'"
         return rows.withColumn(PARTITION, F.expr(f"coalesce({label}, '{NO_VALUE}')"))
 
-    def distributed(self, labelled: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Bring rows that belong in the same files to the same tasks. The key spreads a hot period or well."""
-        if self.period_of:
-            salted = labelled.withColumn("_salt", F.pmod(F.xxhash64(*key), F.lit(SALTS)))
+    def distributed(self, rows: DataFrame, grain: str, key: Sequence[str]) -> DataFrame:
+        """Label rows and bring those of one file to one task. The key spreads a hot partition or well."""
+        labelled = self.labelled(rows, grain)
+        if self.is_partitioned:
+            salted = labelled.withColumn("_salt", F.pmod(F.xxhash64(*key), F.lit(SALTS[grain])))
             return salted.hint("rebalance", PARTITION, "_salt").drop("_salt")
         if self.cluster_by:
             return labelled.repartitionByRange(*dict.fromkeys([*self.cluster_by, *key]))

@@ -26,7 +26,7 @@ def apply_changes(table: StoredTable, changes: DataFrame, on_schema_change: str
         table.publish(table.write(newest))
         return
 
-    stored = align_schema(table.read(base), changes, on_schema_change)
+    stored = align_schema(table.read_around(base, changes.select(*table.key)), changes, on_schema_change)
     with Scratch(table.spark) as scratch:
         known = stored.join(newest.select(*table.key), table.key, "left_semi")
         compared = newest.join(known.select(*table.key, F.col(SYNCED_AT).alias("_stored_at")), table.key, "left")

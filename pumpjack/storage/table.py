@@ -76,6 +76,13 @@ class StoredTable:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_around(self, version: Version, keys: DataFrame) -> DataFrame:
+        """The partitions that can hold these keys: their own if a key includes its period, else all."""
+        if self.layout.period_of not in keys.columns:
+            return self.read(version)
+        labels = self.layout.labelled(keys, version.grain).select(PARTITION).distinct()
+        return self.read(version, {label for (label,) in labels.collect()})
+
     def write(self, rows: DataFrame, always: Collection[str] = ()) -> Version:
         """Draft a version that holds exactly these rows. Partitions in `always` get a folder even if empty."""
         current = self.current()
@@ -92,8 +99,9 @@ class StoredTable:
         Only the partitions that rows enter or leave are rewritten, unless the columns change.
         Both frames are read more than once, so pass stored ones if they are costly.
         """
-        stored = self.read(base)
-        leaving = keep_matching(align_schema(stored, rows, on_schema_change), replaced, replaced.columns, True)
+        stored = self.read_around(base, replaced)
+        candidates = align_schema(stored, rows, on_schema_change)
+        leaving = keep_matching(candidates, replaced, replaced.columns, nulls_match=True)
         movements = self.layout.labelled(union_tagged({"out": leaving, "in": rows}, "_way"), base.grain)
         losses = dict(movements.groupBy(PARTITION).agg(F.expr("count_if(_way = 'out')")).collect())
         touched = set(losses) if same_columns(stored, rows) else {*losses, *base.folders}
@@ -121,7 +129,7 @@ class StoredTable:
         return sorted(f"{self.location.path}/{folder}" for folder in expired)
 
     def _distributed(self, rows: DataFrame, grain: str) -> DataFrame:
-        return self.layout.distributed(self.layout.labelled(rows, grain), self.key)
+        return self.layout.distributed(rows, grain, self.key)
 
     def _with_partitions(self, base: Version, partitions: Collection[str], labelled: DataFrame) -> Version:
         kept = {label: folder for label, folder in base.folders.items() if label not in partitions}

@@ -8,42 +8,62 @@ delivery into exactly-once results.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pumpjack.sources.feed import Feed
-from pumpjack.storage.table import StoredTable
+from pumpjack.storage.layout import Layout
+from pumpjack.storage.table import StoredTable, Version
 
 
-def read_arrivals(spark: SparkSession, feed: Feed, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the feed's declared schema."""
-    return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+class StreamingJob(ABC):
+    """Keeps tables under `output_dir` up to date with a stream of one feed's raw rows."""
 
+    feed: ClassVar[Feed]
 
-def for_each_batch(
-    changes: DataFrame, apply: Callable[[DataFrame], None], checkpoint_dir: str, interval: str | None
-) -> StreamingQuery:
-    """Start applying batches, every `interval` or, without one, until all that has landed is done."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = changes.writeStream.foreachBatch(lambda batch, _: apply(batch))
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    def __init__(self, spark: SparkSession, output_dir: str, grain: str = "month") -> None:
+        self.spark = spark
+        self.output_dir = output_dir
+        self.grain = grain
+
+    @abstractmethod
+    def apply(self, batch: DataFrame) -> None:
+        """Take one batch into the tables. Taking it a second time must change nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result as of its last batch."""
+
+    def arrivals(self, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
+        """The Parquet files that land in or below a folder, as a stream with the feed's declared schema."""
+        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+        return self.spark.readStream.schema(self.feed.schema).options(**options).parquet(landing_dir)
+
+    def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Go on from the checkpoint: every `interval` or, without one, until all that has landed is done."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = changes.writeStream.foreachBatch(lambda batch, _: self.apply(batch)).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
+
+    def table(self, name: str, key: Sequence[str], layout: Layout) -> StoredTable:
+        """One of the job's tables."""
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", key, layout, self.grain)
 
 
 def refresh_rollup(rollup: StoredTable, detail: StoredTable, summarize: Callable[[DataFrame], DataFrame]) -> None:
     """Recompute a summary for the periods in which its detail table has changed.
 
-    Both tables must be partitioned by the same periods. The summary notes which of the detail's
-    folders it was computed from, so it also catches up after a stop between the two writes.
+    A summary row must lie in the period of its detail rows. The summary notes which of the
+    detail's folders it was computed from, so it also catches up after a stop between the two writes.
     """
-    source, base = detail.current(), rollup.current()
-    if base is None:
-        draft = rollup.write(summarize(detail.read(source)))
-    else:
-        seen = base.notes["computed_from"]
-        stale = {period for period in {*seen, *source.folders} if seen.get(period) != source.folders.get(period)}
-        if not stale:
-            return
+    source = detail.current()
+    base = rollup.current() or Version(number=0, schema={}, grain=source.grain, folders={})
+    seen = base.notes.get("computed_from", {})
+    stale = {period for period in {*seen, *source.folders} if seen.get(period) != source.folders.get(period)}
+    if stale or base.number == 0:
         draft = rollup.rewrite(base, stale, summarize(detail.read(source, stale)))
-    rollup.publish(draft.noting(computed_from=source.folders))
+        rollup.publish(draft.noting(computed_from=source.folders))

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from pumpjack.functions.dates import day_of
 from pumpjack.functions.nulls import holds
@@ -13,7 +12,7 @@ from pumpjack.sources.tables import LEDGER_LINES
 from pumpjack.storage.layout import Layout
 from pumpjack.storage.replica import IS_DELETED, apply_changes, without_deletes
 from pumpjack.storage.table import StoredTable
-from pumpjack.streaming.batches import for_each_batch, refresh_rollup
+from pumpjack.streaming.batches import StreamingJob, refresh_rollup
 
 COPIED_COLUMNS = ["gl_id", "company_id", "account_id", "well_id", "journal_date", "net_value", "is_posted", SYNCED_AT]
 
@@ -21,53 +20,37 @@ OPERATION_COUNTS = {"inserts": "c", "updates": "u", "deletes": "d"}
 LATE_AFTER_DAYS = 30
 
 
-class LiveLedger:
-    """Keeps the newest version of every ledger line under `output_dir`."""
+class LiveLedger(StreamingJob):
+    """Keeps the newest version of every ledger line."""
 
     feed = LEDGER_LINES
 
-    def __init__(self, spark: SparkSession, output_dir: str, grain: str = "month") -> None:
-        self._checkpoint_dir = f"{output_dir}/checkpoint"
-        layout = Layout(period_of="journal_date", cluster_by=["gl_id"])
-        self._lines = StoredTable(spark, f"{output_dir}/lines", ["gl_id"], layout, grain)
-
-    def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of raw ledger rows from where the last run stopped."""
-        return for_each_batch(changes, self.apply, self._checkpoint_dir, interval)
-
     def apply(self, batch: DataFrame) -> None:
-        """Merge one batch of raw rows."""
-        apply_changes(self._lines, batch.select(*COPIED_COLUMNS, self.feed.is_delete().alias(IS_DELETED)))
+        apply_changes(self._lines(), batch.select(*COPIED_COLUMNS, self.feed.is_delete().alias(IS_DELETED)))
 
     def read(self) -> DataFrame:
-        """The live lines."""
-        return without_deletes(self._lines.read())
-
+        return without_deletes(self._lines().read())
 
-class LoadMonitor:
-    """Counts the ledger feed's changes per day of arrival under `output_dir`."""
+    def _lines(self) -> StoredTable:
+        return self.table("lines", ["gl_id"], Layout(period_of="journal_date", cluster_by=["gl_id"]))
 
-    feed = LEDGER_LINES
 
-    def __init__(self, spark: SparkSession, output_dir: str, grain: str = "month") -> None:
-        self._checkpoint_dir = f"{output_dir}/checkpoint"
-        by_arrival = Layout(period_of=SYNCED_AT, cluster_by=[SYNCED_AT])
-        self._seen = StoredTable(spark, f"{output_dir}/changes", ["gl_id", SYNCED_AT], by_arrival, grain)
-        self._days = StoredTable(spark, f"{output_dir}/days", ["load_date"], Layout(period_of="load_date"), grain)
+class LoadMonitor(StreamingJob):
+    """Counts the ledger feed's changes per day of arrival. It remembers each change, to know its repeats."""
 
-    def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of raw ledger rows from where the last run stopped."""
-        return for_each_batch(changes, self.apply, self._checkpoint_dir, interval)
+    feed = LEDGER_LINES
 
     def apply(self, batch: DataFrame) -> None:
-        """Count one batch of raw rows. A change that an earlier batch brought is not counted again."""
+        seen = self.table("changes", ["gl_id", SYNCED_AT], Layout(period_of=SYNCED_AT))
         is_late = holds(F.datediff(day_of(SYNCED_AT), "journal_date") > LATE_AFTER_DAYS)
-        apply_changes(self._seen, batch.select("gl_id", SYNCED_AT, "op", is_late.alias("is_late")))
-        refresh_rollup(self._days, self._seen, _daily_counts)
+        apply_changes(seen, batch.select("gl_id", SYNCED_AT, "op", is_late.alias("is_late")))
+        refresh_rollup(self._days(), seen, _daily_counts)
 
     def read(self) -> DataFrame:
-        """The counts per day."""
-        return self._days.read()
+        return self._days().read()
+
+    def _days(self) -> StoredTable:
+        return self.table("days", ["load_date"], Layout(period_of="load_date"))
 
 
 def _daily_counts(changes: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from pumpjack.functions.dates import month_of
 from pumpjack.functions.nulls import or_zero, present
@@ -14,13 +13,14 @@ from pumpjack.sources.tables import ALLOCATIONS
 from pumpjack.storage.layout import Layout
 from pumpjack.storage.replica import IS_DELETED, apply_changes, without_deletes
 from pumpjack.storage.table import StoredTable
-from pumpjack.streaming.batches import for_each_batch, refresh_rollup
+from pumpjack.streaming.batches import StreamingJob, refresh_rollup
 
 UNIT_MONTH = ["unit_id", "production_month"]
+BY_MONTH = Layout(period_of="production_month", cluster_by=["unit_id"])
 
 
-class UnitMonths:
-    """Keeps each unit's monthly oil and gas under `output_dir`.
+class UnitMonths(StreamingJob):
+    """Keeps each unit's monthly oil and gas.
 
     A touched month is summed afresh from its records' newest versions. Adding and subtracting
     corrections instead would let rounding errors pile up.
@@ -28,18 +28,7 @@ class UnitMonths:
 
     feed = ALLOCATIONS
 
-    def __init__(self, spark: SparkSession, output_dir: str, grain: str = "month") -> None:
-        self._checkpoint_dir = f"{output_dir}/checkpoint"
-        layout = Layout(period_of="production_month", cluster_by=["unit_id"])
-        self._records = StoredTable(spark, f"{output_dir}/records", ["idrec"], layout, grain)
-        self._totals = StoredTable(spark, f"{output_dir}/totals", UNIT_MONTH, layout, grain)
-
-    def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of raw allocations from where the last run stopped."""
-        return for_each_batch(changes, self.apply, self._checkpoint_dir, interval)
-
     def apply(self, batch: DataFrame) -> None:
-        """Merge one batch of raw rows and update the totals."""
         records = batch.select(
             "idrec",
             F.col("idrecunit").alias("unit_id"),
@@ -49,12 +38,15 @@ class UnitMonths:
             self.feed.is_delete().alias(IS_DELETED),
             SYNCED_AT,
         )
-        apply_changes(self._records, records)
-        refresh_rollup(self._totals, self._records, _monthly_totals)
+        newest = self.table("records", ["idrec"], BY_MONTH)
+        apply_changes(newest, records)
+        refresh_rollup(self._totals(), newest, _monthly_totals)
 
     def read(self) -> DataFrame:
-        """The totals per unit and month."""
-        return self._totals.read()
+        return self._totals().read()
+
+    def _totals(self) -> StoredTable:
+        return self.table("totals", UNIT_MONTH, BY_MONTH)
 
 
 def _monthly_totals(records: DataFrame) -> DataFrame:

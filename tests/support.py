@@ -78,7 +78,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
-def applied(spark: SparkSession, function: Callable[[str], Column], values: Sequence[Any], kind: str = "string") -> list:
+def applied(
+    spark: SparkSession, function: Callable[[str], Column], values: Sequence[Any], kind: str = "string"
+) -> list:
     """A column function's result for each value."""
     inputs = frame(spark, f"position int, value {kind}", *enumerate(values))
     return [result for _, result in tuples(inputs.select("position", function("value")))]
@@ -148,7 +150,9 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def run_selected_cases(request: pytest.FixtureRequest, parameter: str, check: Callable[[str], Any]) -> dict[str, Future]:
+def run_selected_cases(
+    request: pytest.FixtureRequest, parameter: str, check: Callable[[str], Any]
+) -> dict[str, Future]:
     """Run a check for all selected cases of the requesting module side by side: small jobs mostly wait."""
     selected = [
         item.callspec.params[parameter]

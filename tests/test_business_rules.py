@@ -49,7 +49,9 @@ def test_units_of_one_well_add_up_and_unresolved_units_stay_apart(spark):
         ("u1", "1", "2024-01-01", 10.0, 60.0), ("u2", "1", "2024-01-31", 5.0, None),
         ("1", None, "2024-01-01", None, None), ("2", None, "2024-01-01", 1.0, None),
     ).selectExpr("*", "0.0d as water_bbl", "0.0d as ngl_bbl")
-    assert tuples(well_months(days), "well_key", "oil_bbl", "gross_boe") == [("eid:1", 15, 25), ("unit:1", 0, 0), ("unit:2", 1, 1)]
+    assert tuples(well_months(days), "well_key", "oil_bbl", "gross_boe") == [
+        ("eid:1", 15, 25), ("unit:1", 0, 0), ("unit:2", 1, 1)
+    ]
 
 
 def test_consecutive_downtime_days_are_one_event(sources):
@@ -58,13 +60,18 @@ def test_consecutive_downtime_days_are_one_event(sources):
         for day, hours in [(1, 24), (2, 6), (4, 3)]
     ]
     sources.land(UNIT_ENTRIES, *entries, kind="downtime", idrecparent="c", entry_type="Single Day")
-    assert tuples(sources.evaluate(downtime_events), "event_id", "event_hours", "days_down") == [("d1", 30, 1), ("d4", 3, 0)]
+    assert tuples(sources.evaluate(downtime_events), "event_id", "event_hours", "days_down") == [
+        ("d1", 30, 1), ("d4", 3, 0)
+    ]
 
 
 def test_receivables_are_netted_aged_and_paired(sources):
     sources.land(LEDGER_MASTERS, dict(master_id=1, kind="company"), dict(master_id=2, kind="owner"))
     ages = [-1, 0, 1, 30, 31, 90, 91]
-    invoices = [dict(line_id=n, voucher_id=n, type_code=n, entry_date=DEFAULT_AS_OF - timedelta(age)) for n, age in enumerate(ages)]
+    invoices = [
+        dict(line_id=n, voucher_id=n, type_code=n, entry_date=DEFAULT_AS_OF - timedelta(age))
+        for n, age in enumerate(ages)
+    ]
     sources.land(SUBLEDGER_LINES, *invoices, kind="ar_invoice", company_id=1, party_id=2, amount=1000)
     sources.land(
         SUBLEDGER_LINES,
@@ -79,13 +86,20 @@ def test_receivables_are_netted_aged_and_paired(sources):
     ]
     assert found == [
         ("due_current 1000.00", False), ("due_current 1000.00", False), ("due_1_30 1000.00", True),
-        ("due_1_30 1000.00", True), ("due_31_60 1000.00", True), ("due_61_90 1000.00", True), ("due_over_90 450.00", True),
+        ("due_1_30 1000.00", True),
+        ("due_31_60 1000.00", True),
+        ("due_61_90 1000.00", True),
+        ("due_over_90 450.00", True),
     ]
 
 
 def test_lease_nri_is_capped_and_assumed(spark):
     cases = {"a": (40, 50), "b": (45, 50), "c": (40, None), "d": (None, 50), "e": (40, 0)}
-    rows = [(eid, 1, measure, "All Products", pct) for eid, pair in cases.items() for measure, pct in zip(["NRI", "WI"], pair)]
+    rows = [
+        (eid, 1, measure, "All Products", pct)
+        for eid, pair in cases.items()
+        for measure, pct in zip(["NRI", "WI"], pair)
+    ]
     held = frame(spark, "eid string, company_id int, measure string, product string, interest_pct decimal(12,8)", *rows)
     assert dict(tuples(lease_nri(held), "eid", "oil_lease_nri")) == {"a": 80, "b": 85, "c": 75, "d": None, "e": None}
 
@@ -96,7 +110,9 @@ def test_a_products_own_deck_beats_a_newer_general_one(spark):
         "deck_id int, product string, effective_date date",
         (1, "OIL", "2024-02-01"), (2, None, "2024-01-01"), (3, None, "2024-03-01"), (4, None, "2024-03-01"),
     ).selectExpr("*", "'w' as well_id", "'revenue' as deck_type", "'1' as set_code")
-    expected = [("GAS", "2023-12-31", None), ("GAS", "2024-03-01", 4), ("OIL", "2024-01-15", 2), ("OIL", "2024-06-01", 1)]
+    expected = [
+        ("GAS", "2023-12-31", None), ("GAS", "2024-03-01", 4), ("OIL", "2024-01-15", 2), ("OIL", "2024-06-01", 1)
+    ]
     sales = frame(spark, "well_id string, product string, entry_date date", *(("w", *sale[:2]) for sale in expected))
     assert tuples(decks_in_force(sales, decks), "product", "entry_date", "deck_id") == expected
 
@@ -128,7 +144,9 @@ def test_npt_share_is_capped_and_unknown_without_hours(sources):
             well_id=eid,
             job_id="j",
         )
-    assert tuples(sources.evaluate(drilling_summary), "npt_share", "is_npt_anomaly") == [(0.25, False), (1, True), (None, True)]
+    assert tuples(sources.evaluate(drilling_summary), "npt_share", "is_npt_anomaly") == [
+        (0.25, False), (1, True), (None, True)
+    ]
 
 
 def test_forecast_spread(sources):
@@ -147,6 +165,9 @@ def test_shrink_and_yield(sources):
 
 def test_an_imbalance_of_one_cent_passes(sources):
     sources.land(
-        LEDGER_LINES, dict(gl_id=1, company_id=1, net_value="0.01"), dict(gl_id=2, company_id=2, net_value="-0.02"), is_posted=True
+        LEDGER_LINES,
+        dict(gl_id=1, company_id=1, net_value="0.01"),
+        dict(gl_id=2, company_id=2, net_value="-0.02"),
+        is_posted=True,
     )
     assert tuples(sources.evaluate(ledger_balance_check), "company_id", "imbalance") == [(2, "0.0200")]

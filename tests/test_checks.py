@@ -45,7 +45,9 @@ def test_differing_rows_forgive_only_rounding(spark):
 
 def test_profile_orders_values_by_their_own_type(spark):
     rows = frame(spark, "n int, empty string", (9, None), (10, None), (10, None), (None, None))
-    assert tuples(profiling.profile(rows, ["n", "empty"])) == [("empty", 4, 4, 0, None, None), ("n", 4, 1, 2, "9", "10")]
+    assert tuples(profiling.profile(rows, ["n", "empty"])) == [
+        ("empty", 4, 4, 0, None, None), ("n", 4, 1, 2, "9", "10")
+    ]
 
 
 def test_top_values_share_all_rows(spark):

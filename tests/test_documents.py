@@ -29,12 +29,16 @@ def test_malformed_documents_are_null_and_misfits_spare_their_neighbours(spark):
 
 def test_a_document_is_parsed_once_however_often_it_is_used(spark):
     documents = spark.range(1).select(F.col("id").cast("string").alias("body"))
-    used = parse_json(documents, "body", "struct<A string, B string>").where("body.A > body.B").select("body.A", "body.B")
+    used = parse_json(documents, "body", "struct<A string, B string>").where("body.A > body.B").select(
+        "body.A", "body.B"
+    )
     assert used._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
 def test_numbers_may_be_text(spark):
-    cases = {"12": 12, " -1.5e2 ": -150, "n/a": None, "": None, "NaN": None, "Infinity": None, "30d": None, "true": None}
+    cases = {
+        "12": 12, " -1.5e2 ": -150, "n/a": None, "": None, "NaN": None, "Infinity": None, "30d": None, "true": None
+    }
     assert applied(spark, json_number, list(cases)) == list(cases.values())
 
 

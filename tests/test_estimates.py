@@ -60,7 +60,9 @@ def test_small_cardinalities_are_exact(spark, sources):
         dict(gl_id=3, company_id=1, journal_date="2024-12-31", well_id="b", op="d"),
         dict(gl_id=4),
     )
-    assert tuples(quality.approx_ledger_cardinality(spark, sources.path)) == [(1, 2024, 2, 1, 2, 0), (None, None, 1, 0, 0, 0)]
+    assert tuples(quality.approx_ledger_cardinality(spark, sources.path)) == [
+        (1, 2024, 2, 1, 2, 0), (None, None, 1, 0, 0, 0)
+    ]
 
 
 def test_large_cardinalities_are_close(spark):
@@ -105,13 +107,17 @@ def test_no_grid_point_beats_the_fit(shape):
     }[shape]
     initial_rate, decline, b_factor, error = fit_arps(days, rates)
     assert initial_rate > 0 and decline >= 0 and 0 <= b_factor <= 2
-    assert error == pytest.approx(np.sqrt(np.mean((np.log(rates) - log_rate(days, initial_rate, decline, b_factor)) ** 2)))
+    assert error == pytest.approx(
+        np.sqrt(np.mean((np.log(rates) - log_rate(days, initial_rate, decline, b_factor)) ** 2))
+    )
     assert error <= best_error_on_a_grid(days, rates) + 1e-9
 
 
 def test_only_units_with_thirty_full_days_are_fitted(spark):
     def days(unit, count):
-        return [(unit, date(2024, 1, 2) + timedelta(n), 100 * math.exp(-0.01 * n), (None, 0.0)[n % 2]) for n in range(count)]
+        return [
+            (unit, date(2024, 1, 2) + timedelta(n), 100 * math.exp(-0.01 * n), (None, 0.0)[n % 2]) for n in range(count)
+        ]
 
     unusable = [
         (unit, day, oil, down)
@@ -135,7 +141,11 @@ def test_curves_on_the_sample_tables(spark, data_dir):
     counts = Counter(row["unit_id"] for row in usable)
     assert {fit.unit_id: fit.fit_days for fit in fits} == {unit: count for unit, count in counts.items() if count >= 30}
     for fit in fits:
-        own = [((row["production_date"] - fit.start_date).days, row["oil_bbl"]) for row in usable if row["unit_id"] == fit.unit_id]
+        own = [
+            ((row["production_date"] - fit.start_date).days, row["oil_bbl"])
+            for row in usable
+            if row["unit_id"] == fit.unit_id
+        ]
         assert fit.log_rmse <= best_error_on_a_grid(*np.array(own).T) + 1e-9
 
 
@@ -148,7 +158,9 @@ def test_naive_bayes_matches_the_textbook_formula(spark):
         joint = {}
         for label, examples in Counter(label for _, label in training).items():
             seen = Counter(feature for found, own in training if own == label for feature in found)
-            joint[label] = examples * math.prod((seen[feature] + 1) / (seen.total() + vocabulary) for feature in features)
+            joint[label] = examples * math.prod(
+                (seen[feature] + 1) / (seen.total() + vocabulary) for feature in features
+            )
         best = max(sorted(joint), key=joint.get)
         return best, pytest.approx(joint[best] / sum(joint.values()))
 
@@ -174,7 +186,9 @@ def test_held_out_categories_never_reach_the_model(spark):
         for wanted in (True, False)
     )
     unlearned = [(held_out, "Secret", "Acme", "secret sauce", -5.0), ("blank", None, None, None, None)]
-    assert tuples(spend_category_model(frame(spark, COST_LINES, *unlearned)), "role", "predicted_category", "confidence") == [
+    assert tuples(
+        spend_category_model(frame(spark, COST_LINES, *unlearned)), "role", "predicted_category", "confidence"
+    ) == [
         ("test", None, 0), ("uncoded", None, 0)
     ]
     with_example = frame(spark, COST_LINES, *unlearned, (trained, "Rig", None, "crew", 0.0))

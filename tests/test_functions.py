@@ -36,7 +36,9 @@ def test_typed_dates(spark):
 def test_times_are_strict_and_ignore_daylight_saving(spark):
     # In the test session's zone, 02:30 does not exist on this day.
     day = dates.date_literal(date(2024, 9, 29))
-    found = applied(spark, lambda v: dates.at_time(day, v), ["02:30:00", None, "24:00:00", "23:59:60", "7:00:00", "noon"])
+    found = applied(
+        spark, lambda v: dates.at_time(day, v), ["02:30:00", None, "24:00:00", "23:59:60", "7:00:00", "noon"]
+    )
     assert found == ["2024-09-29 02:30:00", "2024-09-29 00:00:00", None, None, None, None]
 
 
@@ -61,14 +63,20 @@ def test_terms_include_both_ends(spark):
 
 
 def test_reporting_window_opens_with_a_year(spark):
-    found = applied(spark, lambda v: dates.in_reporting_window(v, date(2025, 7, 1)), ["2022-12-31", "2023-01-01"], "date")
+    found = applied(
+        spark, lambda v: dates.in_reporting_window(v, date(2025, 7, 1)), ["2022-12-31", "2023-01-01"], "date"
+    )
     assert found == [False, True]
 
 
 def test_vocabularies(spark):
     assert len(set(vocabulary.STATE_CODES.values())) == 50
-    assert applied(spark, vocabulary.standard_state, [" texas ", "tx", "Alberta", None]) == ["TX", "TX", "ALBERTA", None]
-    assert applied(spark, vocabulary.standard_status, ["waiting on rig", "si", None]) == ["WAITING_ON_RIG", "SHUT_IN", None]
+    assert applied(spark, vocabulary.standard_state, [" texas ", "tx", "Alberta", None]) == [
+        "TX", "TX", "ALBERTA", None
+    ]
+    assert applied(spark, vocabulary.standard_status, ["waiting on rig", "si", None]) == [
+        "WAITING_ON_RIG", "SHUT_IN", None
+    ]
     assert applied(spark, vocabulary.standard_configuration, ["dr", None]) == ["DIRECTIONAL", "UNKNOWN"]
     assert applied(spark, vocabulary.standard_lift_method, ["Shut In", "pumping", "swab"]) == [None, "ROD_PUMP", "SWAB"]
 

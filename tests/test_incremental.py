@@ -74,7 +74,9 @@ def test_rows_behind_the_mark_need_a_lookback(spark, sources, output_dir):
     publish(spark, sources.path, output_dir, descriptions)
     sources.land(LEDGER_LINES, dict(gl_id=1, description="old"), dict(gl_id=2, description="late"), synced_at=day(8))
     assert tuples(publish(spark, sources.path, output_dir, descriptions)) == [(1, "new")]
-    assert tuples(publish(spark, sources.path, output_dir, descriptions, lookback_hours=24)) == [(1, "new"), (2, "late")]
+    assert tuples(publish(spark, sources.path, output_dir, descriptions, lookback_hours=24)) == [
+        (1, "new"), (2, "late")
+    ]
 
 
 def test_a_feed_landed_by_day_is_read_from_its_mark_only(spark, tmp_path, output_dir):
@@ -101,7 +103,9 @@ def test_each_meter_type_has_its_own_mark(spark, sources, output_dir):
         idrecparent="m",
     )
     publish(spark, sources.path, output_dir, meter_readings)
-    sources.land(UNIT_ENTRIES, dict(idrec="c", kind="liquid"), dict(idrec="d", kind="gas_pd"), idrecparent="m", synced_at=day(3))
+    sources.land(
+        UNIT_ENTRIES, dict(idrec="c", kind="liquid"), dict(idrec="d", kind="gas_pd"), idrecparent="m", synced_at=day(3)
+    )
     assert publish(spark, sources.path, output_dir, meter_readings).count() == 4
 
 
@@ -118,7 +122,10 @@ def test_the_runner_up_takes_over_a_deleted_or_moved_day(spark, sources, output_
     )
     publish(spark, sources.path, output_dir, production_daily)
     sources.land(
-        ALLOCATIONS, dict(idrec="deleted", is_deleted=True), dict(idrec="moved", idrecunit="u", dttm=day(3)), synced_at=day(9)
+        ALLOCATIONS,
+        dict(idrec="deleted", is_deleted=True),
+        dict(idrec="moved", idrecunit="u", dttm=day(3)),
+        synced_at=day(9),
     )
     assert tuples(publish(spark, sources.path, output_dir, production_daily), "production_date", "idrec") == [
         ("2025-01-01", "second"), ("2025-01-03", "moved"), ("2025-01-07", "left")
@@ -154,10 +161,15 @@ def test_daily_forecast_refuses_new_columns_and_rebuilds_for_new_settings(spark,
     publish(spark, sources.path, output_dir, daily_forecast)
     sources.land(PLANNING_DOCS, dict(doc_id="b", well_id="w2", run_name="Budget"), **document)
 
-    narrower = replace(daily_forecast, transform=lambda rows, *, reserves_case: daily_forecast(rows, reserves_case=reserves_case).drop("boe"))
+    def without_boe(documents, *, reserves_case):
+        return daily_forecast(documents, reserves_case=reserves_case).drop("boe")
+
+    narrower = replace(daily_forecast, transform=without_boe)
     with pytest.raises(BuildError, match="columns differ"):
         publish(spark, sources.path, output_dir, narrower)
-    assert tuples(publish(spark, sources.path, output_dir, daily_forecast, reserves_case="Budget"), "well_id") == [("w2",)] * 2
+    assert tuples(
+        publish(spark, sources.path, output_dir, daily_forecast, reserves_case="Budget"), "well_id"
+    ) == [("w2",)] * 2
 
 
 def test_an_incremental_model_must_follow_all_its_inputs():

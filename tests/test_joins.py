@@ -41,7 +41,9 @@ def test_polymorphic_type_follows_the_key_and_name_the_first_hit(spark):
         "Vendor": frame(spark, "id int, code string, name string", (1, "V", "vendor")),
     }
     resolved = resolve_polymorphic(lines, "party", {"Company": "company", "Vendor": "vendor"}, tables)
-    assert tuples(resolved, "id", "party_type", "party_code") == [(1, "Company", "V"), (2, "Vendor", "V"), (3, None, None)]
+    assert tuples(resolved, "id", "party_type", "party_code") == [
+        (1, "Company", "V"), (2, "Vendor", "V"), (3, None, None)
+    ]
 
 
 def test_entity_falls_back_without_multiplying(spark):

@@ -28,7 +28,9 @@ def plan_of(rows):
 def test_a_hot_key_is_split_even_between_a_deduplication_and_a_grouping(spark, join, hot_key):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).when(F.col("id") > 1, F.col("id") % 1000)
     facts = spark.range(0, 90_000, numPartitions=8).withColumn("key", key)
-    parents = best_per_key(spark.range(2000).selectExpr("nullif(id % 1000, 1) as key", "id as version"), ["key"], "version")
+    parents = best_per_key(
+        spark.range(2000).selectExpr("nullif(id % 1000, 1) as key", "id as version"), ["key"], "version"
+    )
     with configured(spark, AS_IF_HUGE):
         joined = join(facts, parents, "key")
         totals = joined.groupBy("key").agg(*map(F.sum, joined.columns))
@@ -37,7 +39,10 @@ def test_a_hot_key_is_split_even_between_a_deduplication_and_a_grouping(spark, j
 
 
 def test_staging_thins_out_copies_before_the_shuffle(sources):
-    assert re.search(r"Exchange hashpartitioning\(gl_id.*\n.*WindowGroupLimit .*Partial", plan_of(sources.evaluate(ledger_balance_check)))
+    assert re.search(
+        r"Exchange hashpartitioning\(gl_id.*\n.*WindowGroupLimit .*Partial",
+        plan_of(sources.evaluate(ledger_balance_check)),
+    )
 
 
 def test_scans_read_only_the_kinds_and_columns_in_use(spark, sources):

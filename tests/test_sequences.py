@@ -43,7 +43,10 @@ def test_fill_down(spark):
 def test_islands_match_a_sequential_scan(spark):
     rng = random.Random(1)
     days = [None, *(START + timedelta(n) for n in range(60))]
-    records = [(n, rng.choice("ab") if n % 3 else None, rng.choice(days), rng.choice([True] * 6 + [False, None])) for n in range(300)]
+    records = [
+        (n, rng.choice("ab") if n % 3 else None, rng.choice(days), rng.choice([True] * 6 + [False, None]))
+        for n in range(300)
+    ]
 
     expected = {}
     for key in ("a", "b", None):
@@ -62,7 +65,11 @@ def test_islands_match_a_sequential_scan(spark):
 def test_validity_intervals_stitch_a_key_that_spans_ranges(spark):
     rng = random.Random(2)
     changes = [
-        (n, rng.choice(["hot"] * 5 + ["a", "z"]), datetime(2024, 1, 1) + timedelta(hours=rng.choice([0, rng.randrange(900)])))
+        (
+            n,
+            rng.choice(["hot"] * 5 + ["a", "z"]),
+            datetime(2024, 1, 1) + timedelta(hours=rng.choice([0, rng.randrange(900)])),
+        )
         for n in range(400)
     ]
     expected = []
@@ -97,7 +104,9 @@ def test_roots_of_long_chains_stars_and_loops(spark):
 def test_connected_components_match_union_find(spark, shape):
     rng = random.Random(3)
     nodes = rng.sample(range(1000), 60)
-    edges = list(zip(nodes, nodes[1:])) if shape == "shuffled path" else [tuple(rng.choices(nodes, k=2)) for _ in range(45)]
+    edges = list(zip(nodes, nodes[1:])) if shape == "shuffled path" else [
+        tuple(rng.choices(nodes, k=2)) for _ in range(45)
+    ]
 
     groups = {node: {node} for node in nodes}
     for a, b in edges:

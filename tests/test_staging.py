@@ -38,9 +38,12 @@ def test_a_change_without_an_operation_deletes(sources):
 
 def test_text_is_tidied_at_any_depth_but_ids_are_not(sources):
     fields = [{"name": " key ", "value": "  "}, None]
-    sources.land(WELL_RECORDS, dict(record_id=" w ", kind="accounting", well_name=" \tA 1 ", county=" ", user_fields=fields))
     sources.land(
-        OUTSIDE_RECORDS, dict(record_id="s", kind="gas_statement", gas_statement={"contract_id": " c", "meter_number": " 7 "})
+        WELL_RECORDS, dict(record_id=" w ", kind="accounting", well_name=" \tA 1 ", county=" ", user_fields=fields)
+    )
+    sources.land(
+        OUTSIDE_RECORDS,
+        dict(record_id="s", kind="gas_statement", gas_statement={"contract_id": " c", "meter_number": " 7 "}),
     )
     wells = sources.evaluate(WELL_RECORDS.staged("accounting"))
     assert tuples(wells, "record_id", "well_name", "county", "user_fields") == [

@@ -72,9 +72,8 @@ def test_partitions_are_sorted_and_can_be_read_alone(table, output_dir):
 def test_point_lookup_columns_get_bloom_filters(spark, output_dir):
     stored = StoredTable(spark, output_dir, ["id"], Layout(cluster_by=["id"], point_lookups=["code"]))
     stored.publish(stored.write(spark.range(5000).selectExpr("id", "md5(string(id)) as code")))
-    filtered = duckdb.sql(
-        f"SELECT DISTINCT path_in_schema FROM parquet_metadata('{output_dir}/data/*/*.parquet') WHERE bloom_filter_offset > 0"
-    )
+    columns = f"parquet_metadata('{output_dir}/data/*/*.parquet')"
+    filtered = duckdb.sql(f"SELECT DISTINCT path_in_schema FROM {columns} WHERE bloom_filter_offset > 0")
     assert filtered.fetchall() == [("code",)]
 
 
@@ -85,7 +84,9 @@ def test_periods_shorten_as_sources_grow():
 def test_replica_follows_new_columns_or_refuses_them(spark, output_dir):
     replica = StoredTable(spark, output_dir, ["id"], Layout(period_of="day"))
     common = "id int, day date, is_deleted boolean, synced_at int"
-    apply_changes(replica, frame(spark, f"{common}, old int", (1, "2024-01-01", None, 1, 7), (2, "2024-02-01", None, 1, 7)))
+    apply_changes(
+        replica, frame(spark, f"{common}, old int", (1, "2024-01-01", None, 1, 7), (2, "2024-02-01", None, 1, 7))
+    )
     load = frame(spark, f"{common}, new int", (2, "2024-02-01", False, 2, 8))
 
     before = replica.current()

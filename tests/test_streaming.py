@@ -5,7 +5,6 @@ from pyspark.errors import StreamingQueryException
 
 from pumpjack.sources.tables import ALLOCATIONS, LEDGER_LINES
 from pumpjack.streaming import production
-from pumpjack.streaming.batches import read_arrivals
 from pumpjack.streaming.ledger import LiveLedger, LoadMonitor
 from tests.support import tuples
 
@@ -18,7 +17,7 @@ def drain(spark, sources, output_dir):
 
     def run(job_type):
         job = job_type(spark, output_dir)
-        job.start(read_arrivals(spark, job.feed, job.feed.path(sources.path))).awaitTermination()
+        job.start(job.arrivals(job.feed.path(sources.path))).awaitTermination()
         return job.read()
 
     return run
@@ -45,7 +44,9 @@ def test_deletes_stick_until_a_newer_version(sources, drain):
 
 def test_repeats_count_once_across_batches(sources, drain):
     change = dict(gl_id=1, synced_at="2025-03-01 10:00:00", journal_date="2025-01-29")
-    sources.land(LEDGER_LINES, change, change, dict(gl_id=2, synced_at="2025-03-01 09:00:00", journal_date="2025-01-30"))
+    sources.land(
+        LEDGER_LINES, change, change, dict(gl_id=2, synced_at="2025-03-01 09:00:00", journal_date="2025-01-30")
+    )
     drain(LoadMonitor)
     sources.land(LEDGER_LINES, change, dict(gl_id=1, op="d", synced_at="2023-01-01 00:00:00"))
     assert tuples(drain(LoadMonitor)) == [
