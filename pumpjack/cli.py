@@ -9,6 +9,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpjack.marts.drilling.metrics import MetricRequest
+from pumpjack.marts.drilling.queries import metrics_on_request
 from pumpjack.plans.catalog import JOBS, NIGHTLY_JOBS
 from pumpjack.plans.nightly import nightly_build
 from pumpjack.plans.validation import refresh_validation
@@ -55,6 +57,14 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job.start(job.arrivals(job.feed.path(arguments.source)), arguments.interval).awaitTermination()
 
 
+def _metrics(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    where = {dimension: values for dimension, *values in arguments.where}
+    answer = metrics_on_request(spark, arguments.source, MetricRequest(arguments.metrics, arguments.by, where))
+    table = StoredTable(spark, arguments.output)
+    table.publish(table.write(answer))
+    table.read().show(truncate=False)
+
+
 def _expired(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for folder in StoredTable(spark, arguments.table).expired_folders(arguments.keep):
         print(folder)
@@ -88,6 +98,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--grain", choices=["year", "month", "day"], default="month", help="period of a partition")
     stream.set_defaults(run=_stream)
 
+    metrics = commands.add_parser("metrics", parents=[folders], help="store named drilling metrics as a table")
+    metrics.add_argument("metrics", nargs="+", help="such as total_cost or npt_share")
+    metrics.add_argument("--by", nargs="+", default=[], help="dimensions, such as state or rig_name")
+    metrics.add_argument("--where", nargs="+", action="append", default=[], help="a dimension and the values to keep")
+    metrics.set_defaults(run=_metrics)
+
     expired = commands.add_parser("expired", help="list a table's folders that only old versions use")
     expired.add_argument("table", help="folder of the table")
     expired.add_argument("--keep", type=int, default=3, help="how many of the latest versions stay readable")

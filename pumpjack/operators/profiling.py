@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pumpjack.functions.aggregates import sum_where
 from pumpjack.functions.dates import day_of, seconds_between
 from pumpjack.functions.nulls import holds, present
+from pumpjack.operators.joins import lookup
 from pumpjack.operators.ranking import top_per_key
 from pumpjack.operators.reshape import labelled_rows
 
@@ -31,22 +32,22 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_value.select(labelled_rows("column_name", findings))
 
 
-def share_of_total(counts: DataFrame, within: str, count: str) -> DataFrame:
-    """Add `share_pct`: each count as a percentage of its group's. Totals are joined, as groups can be huge."""
+def share_of_total(shown: DataFrame, counts: DataFrame, within: str, count: str) -> DataFrame:
+    """Add `share_pct` to some rows of `counts`: their count as a percentage of their whole group's."""
     totals = counts.groupBy(within).agg(F.sum(count).alias("_total"))
-    return counts.join(totals, within).withColumn("share_pct", 100.0 * F.col(count) / F.col("_total")).drop("_total")
+    return lookup(shown, totals, within).withColumn("share_pct", 100.0 * F.col(count) / F.col("_total")).drop("_total")
 
 
 def top_values(rows: DataFrame, columns: Sequence[str], top: int) -> DataFrame:
-    """Each column's most frequent values as (column_name, value, row_count, share_pct, value_rank).
+    """Each column's most frequent values as (column_name, value, row_count, value_rank, share_pct).
 
     Null is a value like any other. Equally frequent values rank in their own order.
     """
     values = {name: {"value": F.col(name).cast("string")} for name in columns}
     stacked = rows.select(labelled_rows("column_name", values))
     counts = stacked.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
-    order = "row_count desc, value nulls last"
-    return top_per_key(share_of_total(counts, "column_name", "row_count"), ["column_name"], order, top, "value_rank")
+    commonest = top_per_key(counts, ["column_name"], "row_count desc, value nulls last", top, "value_rank")
+    return share_of_total(commonest, counts, "column_name", "row_count")
 
 
 def longest_daily_gap(rows: DataFrame, moment: str) -> DataFrame:

@@ -28,9 +28,10 @@ def union_keys(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame], column: str = "row_count") -> DataFrame:
     """One row per table, empty ones included, with its `table_name` and its number of rows."""
-    counts = {name: {column: F.count_if(F.col("table_name") == name)} for name in tables}
-    stacked = union_tagged({name: rows.select() for name, rows in tables.items()}, "table_name")
-    return stacked.select(labelled_rows("table_name", counts))
+    spark = next(iter(tables.values())).sparkSession
+    zeros = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    ones = union_tagged({name: rows.selectExpr("1 as _row") for name, rows in tables.items()}, "table_name")
+    return union_all([ones, zeros]).groupBy("table_name").agg(F.count("_row").alias(column))
 
 
 def outer_combine(summaries: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

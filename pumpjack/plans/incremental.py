@@ -6,8 +6,7 @@ visible together, and a load that is stopped or repeated can neither lose nor do
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -66,8 +65,7 @@ class IncrementalLoader:
                 return self._merge_changes(base, history, load, scratch)
 
         staged = self.facts.stage(history) if load.until else self.warehouse.frame(self.facts)
-        draft = self.table.write(self._rows(staged))
-        return draft.noting(marks=self._marks(history), lookups=self._save_digest(), settings=self._settings())
+        return self._with_progress(self.table.write(self._rows(staged)), self._marks(history))
 
     def _merge_changes(self, base: Version, history: DataFrame, load: Load, scratch: Scratch) -> Version | None:
         lookback = timedelta(hours=self.warehouse.settings.lookback_hours)
@@ -92,7 +90,10 @@ class IncrementalLoader:
         else:
             replaced, rows = ids, self._rows(self.facts.stage(versions))
         draft = self.table.merge(base, scratch.keep(rows), replaced, self.spec.on_schema_change)
-        return draft.noting(marks=marks, lookups=self._save_digest())
+        return self._with_progress(draft, marks)
+
+    def _with_progress(self, draft: Version, marks: Marks) -> Version:
+        return replace(draft, side_folder=self._save_digest()).noting(marks=marks, settings=self._settings())
 
     def _recompute_groups(self, history: DataFrame, ids: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The groups that any version of the changed records belongs to, and those groups' new rows."""
@@ -105,11 +106,11 @@ class IncrementalLoader:
 
     def _ids_with_changed_lookups(self, base: Version, history: DataFrame) -> DataFrame | None:
         """Facts that refer to a lookup row which is not what it was at the last load; None if no row differs."""
-        if base.notes["lookups"] == self._digest_folder:
+        if base.side_folder == self._digest_folder:
             return None
-        before = self._read_digest(base.notes["lookups"])
+        before = self._read_digest(base.side_folder)
         if _changed_keys(before, self._digest()).isEmpty():
-            self._digest_folder = base.notes["lookups"]
+            self._digest_folder = base.side_folder
             return None
         references = [
             _key_hash(node.name, [columns] if isinstance(columns, str) else list(columns))
@@ -132,7 +133,7 @@ class IncrementalLoader:
 
     def _save_digest(self) -> str | None:
         if self.spec.lookups and self._digest_folder is None:
-            folder = f"lookups/{uuid.uuid4().hex}"
+            folder = self.table.new_folder()
             self._digest().write.parquet(f"{self.table.location.path}/{folder}")
             self._digest_folder = folder
         return self._digest_folder

@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import islice
 from typing import Any
 from urllib.parse import quote, unquote
 
@@ -24,19 +25,29 @@ from pumpjack.operators.reshape import union_tagged
 from pumpjack.storage.files import Location, NumberedFiles
 from pumpjack.storage.layout import PARTITION, WHOLE_TABLE, Layout
 
+PARTITION_PREFIX = f"{PARTITION}="
+
 # Keys are ids and dates, so this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its columns, each partition's folder, and whatever its writer noted."""
+    """One state of a table.
+
+    Attributes:
+        grain: The length of its periods.
+        folders: Each partition's folder, relative to the table.
+        notes: What its writer wants to remember.
+        side_folder: Where its writer keeps what is too large for a note.
+    """
 
     number: int
     schema: dict[str, Any]
     grain: str
     folders: dict[str, str]
     notes: dict[str, Any] = field(default_factory=dict)
+    side_folder: str | None = None
 
     def noting(self, **notes: Any) -> Version:
         """The same version with more notes. They become visible together with the rows."""
@@ -85,9 +96,9 @@ class StoredTable:
 
     def write(self, rows: DataFrame, always: Collection[str] = ()) -> Version:
         """Draft a version that holds exactly these rows. Partitions in `always` get a folder even if empty."""
-        current = self.current()
+        number = self._next_number()
         folders = self._write_folders(self._distributed(rows, self.grain), always)
-        return Version(current.number + 1 if current else 1, rows.schema.jsonValue(), self.grain, folders)
+        return Version(number, rows.schema.jsonValue(), self.grain, folders)
 
     def rewrite(self, base: Version, partitions: Collection[str], rows: DataFrame) -> Version:
         """Draft a version in which `rows` take the place of some of `base`'s partitions."""
@@ -103,6 +114,7 @@ class StoredTable:
         candidates = align_schema(stored, rows, on_schema_change)
         leaving = keep_matching(candidates, replaced, replaced.columns, nulls_match=True)
         movements = self.layout.labelled(union_tagged({"out": leaving, "in": rows}, "_way"), base.grain)
+        # One row per touched partition, with the number of rows that leave it.
         losses = dict(movements.groupBy(PARTITION).agg(F.expr("count_if(_way = 'out')")).collect())
         touched = set(losses) if same_columns(stored, rows) else {*losses, *base.folders}
         affected = align_schema(self.read(base, touched), rows, on_schema_change)
@@ -120,14 +132,31 @@ class StoredTable:
         """Make a draft the version that readers get. Fails if another was published since it was begun."""
         self._versions.add(asdict(draft))
 
+    def new_folder(self) -> str:
+        """An unused folder for the next version's files, relative to the table."""
+        return f"data/{self._next_number():010d}-{uuid.uuid4().hex}"
+
     def expired_folders(self, keep: int) -> list[str]:
-        """Data folders that none of the latest `keep` versions uses, for a retention job to remove."""
+        """What a retention job may remove: all that the latest `keep` versions and a draft in progress do not use."""
         if keep < 1:
             raise ValueError("the published version must be kept")
-        used = [set(entry["folders"].values()) for entry in self._versions.newest_first()]
-        expired = set().union(*used[keep:]).difference(*used[:keep])
+        kept = [Version(**entry) for entry in islice(self._versions.newest_first(), keep)]
+        used = {folder for version in kept for folder in [*version.folders.values(), version.side_folder]}
+        expired = []
+        for name in (self.location / "data").names():
+            folder = f"data/{name}"
+            if kept and int(name.partition("-")[0]) <= kept[0].number and folder not in used:
+                parts = {f"{folder}/{part}" for part in self._partition_names(folder)}
+                expired += parts - used if parts & used else [folder]
         return sorted(f"{self.location.path}/{folder}" for folder in expired)
 
+    def _next_number(self) -> int:
+        current = self.current()
+        return current.number + 1 if current else 1
+
+    def _partition_names(self, folder: str) -> list[str]:
+        return [name for name in (self.location / folder).names() if name.startswith(PARTITION_PREFIX)]
+
     def _distributed(self, rows: DataFrame, grain: str) -> DataFrame:
         return self.layout.distributed(rows, grain, self.key)
 
@@ -140,7 +169,7 @@ class StoredTable:
         return replace(base, number=base.number + 1, schema=schema, folders=kept | written)
 
     def _write_folders(self, labelled: DataFrame, always: Collection[str] = ()) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = self.new_folder()
         target = self.location / folder
         rows = self.layout.in_file_order(labelled)
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.layout.point_lookups}
@@ -150,10 +179,9 @@ class StoredTable:
             return {WHOLE_TABLE: folder}
 
         rows.write.options(**options).partitionBy(PARTITION).parquet(target.path)
-        prefix = f"{PARTITION}="
-        names = {unquote(name.removeprefix(prefix)): name for name in target.names() if name.startswith(prefix)}
+        names = {unquote(name.removeprefix(PARTITION_PREFIX)): name for name in self._partition_names(folder)}
         for label in set(always) - names.keys():
-            names[label] = prefix + quote(label, safe="")
+            names[label] = PARTITION_PREFIX + quote(label, safe="")
             rows.drop(PARTITION).limit(0).write.parquet(f"{target.path}/{names[label]}")
         return {label: f"{folder}/{name}" for label, name in names.items()}
 

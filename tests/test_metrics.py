@@ -4,10 +4,12 @@ from datetime import date
 
 import pytest
 
+from pumpjack.cli import main
 from pumpjack.marts.drilling.metric_catalog import RATIOS
 from pumpjack.marts.drilling.metrics import FACT_OF, Between, MetricRequest
 from pumpjack.marts.drilling.queries import metrics_on_request
 from pumpjack.sources.tables import DRILLING_RECORDS, WELL_RECORDS
+from pumpjack.storage.table import read_table
 from tests.support import tuples
 
 
@@ -47,6 +49,12 @@ def test_a_facts_own_dimensions(ask):
     assert tuples(ask(["total_cost"], by=["spend_category"], where=february)) == [("Fluids", 3000)]
 
 
+def test_a_request_from_the_command_line(spark, ask, sources, output_dir):
+    request = "metrics total_cost --by eid --where month 2024-01-01 --where state TX OK"
+    main([*request.split(), "--source", sources.path, "--output", output_dir])
+    assert tuples(read_table(spark, output_dir)) == [("100001", 1000)]
+
+
 def test_requests_that_would_double_count_are_refused():
     with pytest.raises(ValueError, match="drilled_ft.* cannot be cut by .*vendor_name"):
         MetricRequest(["cost_per_ft"], by=["vendor_name"])

@@ -58,9 +58,14 @@ def test_merge_rewrites_only_what_rows_enter_or_leave(spark, table, monkeypatch,
     assert merged.folders.keys() == {"2024-02-01", "2024-03-01"}
     assert merged.folders["2024-02-01"] == base.folders["2024-02-01"]
 
-    table.publish(merged)
-    assert table.expired_folders(keep=2) == []
-    assert len(table.expired_folders(keep=1)) == 3
+
+def test_replaced_partitions_and_abandoned_drafts_expire_but_a_draft_in_progress_does_not(spark, table, output_dir):
+    base, rows = table.current(), frame(spark, SCHEMA, (1, "2024-01-09", "b"))
+    [abandoned] = table.write(rows).folders.values()
+    table.publish(table.merge(base, rows, rows.select("id")))
+    table.write(rows)
+    assert table.expired_folders(keep=2) == [str(Path(output_dir, abandoned).parent)]
+    assert table.expired_folders(keep=1) == [f"{output_dir}/{base.folders['2024-01-01']}", *table.expired_folders(2)]
 
 
 def test_partitions_are_sorted_and_can_be_read_alone(table, output_dir):
