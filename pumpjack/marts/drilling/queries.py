@@ -23,7 +23,7 @@ def job_plan_variance(spark: SparkSession, source_dir: str, output_dir: str | No
 
 def drilling_costs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load new cost lines, and reload those whose report, job or well has changed."""
-    return catch_up(spark, source_dir, output_dir, activity.drilling_costs)
+    return catch_up(spark, source_dir, output_dir, activity.drilling_costs, with_parents=True)
 
 
 def drilling_time(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pumpjack.functions.nulls import or_zero
 from pumpjack.marts.performance import arps
-from pumpjack.marts.production.volumes import production_daily
+from pumpjack.marts.production.volumes import completion_days
 from pumpjack.plans.model import model
 
 DAYS_PER_MONTH = 30
@@ -25,7 +25,7 @@ FIT_FIELDS = ["initial_rate", "decline", "b_factor", "log_rmse"]
 cloudpickle.register_pickle_by_value(arps)
 
 
-@model(production_daily, key=["month_on_production"])
+@model(completion_days, key=["month_on_production"])
 def approx_type_curve(days: DataFrame) -> DataFrame:
     """Low, median and high daily rate by 30-day month since each unit first produced.
 
@@ -63,7 +63,7 @@ def _fitted(days: str, rates: str) -> Column:
     return fit_batch(days, rates)
 
 
-@model(production_daily, key=["unit_id"])
+@model(completion_days, key=["unit_id"])
 def decline_curve_fit(days: DataFrame) -> DataFrame:
     """An Arps curve through each unit's full days of oil. A unit's series has at most one value per day."""
     full_days = days.where((F.col("oil_bbl") > 0) & (or_zero("downtime_hours") == 0))

@@ -44,7 +44,7 @@ def daily_forecast(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def economics_monthly(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load new months of economic runs, and reload those of runs that have changed."""
-    return catch_up(spark, source_dir, output_dir, economics.economics_monthly)
+    return catch_up(spark, source_dir, output_dir, economics.economics_monthly, with_parents=True)
 
 
 def economics_variance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

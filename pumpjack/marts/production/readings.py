@@ -54,7 +54,10 @@ def _in_field_units(entries: DataFrame) -> DataFrame:
     incremental=Incremental(METER_ENTRIES, lookups={meters: ["idrecparent"]}),
 )
 def meter_readings(entries: DataFrame, headers: DataFrame) -> DataFrame:
-    """Readings of all three meter types. One whose meter is unknown waits until the meter arrives."""
+    """Readings of all three meter types. One whose meter is unknown waits until the meter arrives.
+
+    A record never changes its type, so merging by its id is merging by record and meter type.
+    """
     return lookup(_in_field_units(entries), headers, {"idrecparent": "meter_id"}, required=True).select(
         "idrec",
         F.col("kind").alias("meter_type"),

@@ -11,16 +11,31 @@ from pumpjack.functions.units import boe
 from pumpjack.marts.ledger.statement import STATEMENT_AMOUNTS, operating_statement_monthly
 from pumpjack.marts.production.allocations import LIVE_ALLOCATIONS, allocations_staged
 from pumpjack.marts.wells.golden import resolved_units
+from pumpjack.marts.wells.sources import UNITS
 from pumpjack.operators.checks import not_null
-from pumpjack.operators.joins import lookup
+from pumpjack.operators.joins import keep_matching, lookup
 from pumpjack.operators.ranking import best_per_key
 from pumpjack.plans.model import Incremental, model
 from pumpjack.storage.layout import Layout
 
-COMPLETION_UNIT = "pvunitcomp"
+# Other units, such as tank batteries, report the same volumes a second time.
+IS_COMPLETION = "record_type = 'pvunitcomp'"
 VOLUMES = ["oil_bbl", "gas_mcf", "water_bbl", "ngl_bbl"]
 
 
+def _one_record_per_day(allocations: DataFrame) -> DataFrame:
+    """The source re-issues a unit's day under new ids, and the latest issue counts."""
+    dated = allocations.where(present("unit_id", "allocated_at")).withColumn("production_date", day_of("allocated_at"))
+    return best_per_key(dated, ["unit_id", "production_date"], "synced_at desc, idrec")
+
+
+@model(allocations_staged, UNITS, key=["unit_id", "production_date"], shared=True)
+def completion_days(allocations: DataFrame, units: DataFrame) -> DataFrame:
+    """The days of `production_daily` without their wells, for analyses that need no well master."""
+    days = keep_matching(_one_record_per_day(allocations), units.where(IS_COMPLETION), {"unit_id": "record_id"})
+    return days.withColumn("gross_boe", boe("oil_bbl", "gas_mcf"))
+
+
 @model(
     allocations_staged,
     resolved_units,
@@ -35,11 +50,9 @@ VOLUMES = ["oil_bbl", "gas_mcf", "water_bbl", "ngl_bbl"]
     shared=True,
 )
 def production_daily(allocations: DataFrame, units: DataFrame) -> DataFrame:
-    """One row per completion unit and day. The source re-issues a day under new ids, and the latest counts."""
-    dated = allocations.where(present("unit_id", "allocated_at")).withColumn("production_date", day_of("allocated_at"))
-    days = best_per_key(dated, ["unit_id", "production_date"], "synced_at desc, idrec")
-    completions = units.where(F.col("record_type") == COMPLETION_UNIT)
-    return lookup(days, completions, "unit_id", ["eid"], required=True).select(
+    """One row per completion unit and day, with its well. Units whose well is unknown stay, and are flagged."""
+    days = _one_record_per_day(allocations)
+    return lookup(days, units.where(IS_COMPLETION), "unit_id", ["eid"], required=True).select(
         "unit_id",
         "production_date",
         "idrec",

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 
 from pumpjack.plans.audit import CheckResult, DataTestError, audit, key_check
-from pumpjack.plans.incremental import IncrementalLoader, Load
+from pumpjack.plans.incremental import IncrementalLoad, Load
 from pumpjack.plans.model import ForeignKey, Model, Node, inputs_of, lineage
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.feed import Staged
@@ -136,11 +136,12 @@ class Build:
             always = [row[0] for row in self.warehouse.frame(model.partitions).collect()] if model.partitions else []
             self._publish(model, table, table.write(self.warehouse.compute(model), always), self.run_id)
             return
-        loader = IncrementalLoader(self.warehouse, model, table)
+        digest_folder = None
         for number, load in enumerate(self.loads, start=1):
-            base = None if self.full_refresh and number == 1 else table.current()
-            if draft := loader.draft(base, load):
+            step = IncrementalLoad(self.warehouse, model, table, load, None if load.with_parents else digest_folder)
+            if draft := step.draft(None if self.full_refresh and number == 1 else table.current()):
                 self._publish(model, table, draft, self.run_id if number == len(self.loads) else None)
+            digest_folder = None if load.with_parents else step.digest_folder
 
     def _publish(self, model: Model, table: StoredTable, draft: Version, run_id: str | None) -> None:
         checks = audit(self.warehouse, model, table.read(draft))

@@ -1,17 +1,19 @@
 """The jobs that can be scheduled, and the tables that each one stores."""
 
+from pumpjack.marts.benchmarks import peers
 from pumpjack.marts.crm import owners
-from pumpjack.marts.drilling import activity, completions, jobs, wellbores
+from pumpjack.marts.drilling import activity, completions, jobs, spend_model, wellbores
 from pumpjack.marts.drilling.reports import recent_jobs
 from pumpjack.marts.field import operations
-from pumpjack.marts.ledger import accounts, details, dimensions, reports, statement
+from pumpjack.marts.ledger import accounts, details, dimensions, lineage, reports, statement
 from pumpjack.marts.marketing import gas, prices
-from pumpjack.marts.ownership import company, decks
-from pumpjack.marts.performance import scorecard
+from pumpjack.marts.ownership import audit, company, decks
+from pumpjack.marts.performance import comparisons, curves, scorecard
 from pumpjack.marts.planning import economics, forecasts, reserves, series
 from pumpjack.marts.production import allocations, downtime, readings, volumes
+from pumpjack.marts.quality import feeds, ledger
 from pumpjack.marts.subledger import partners, payables, receivables
-from pumpjack.marts.wells import candidates, finance, golden, headers, stewardship
+from pumpjack.marts.wells import candidates, finance, golden, headers, identity, stewardship
 from pumpjack.plans.extracts import EXTRACTS
 
 JOBS = {
@@ -96,6 +98,7 @@ JOBS = {
         payables.payable_activity,
         partners.partner_billing,
         partners.revenue_distribution,
+        partners.owner_statements,
         decks.interest_history,
         decks.well_owners,
     ],
@@ -116,6 +119,32 @@ JOBS = {
         gas.gas_contracts,
         owners.masked_contacts,
     ],
+    "benchmarks": [
+        peers.benchmark_wells,
+        peers.benchmark_production,
+        peers.benchmark_materials,
+        peers.benchmark_consumables,
+    ],
+    "reviews": [
+        comparisons.capital_reconciliation,
+        comparisons.forecast_versus_actual,
+        curves.approx_type_curve,
+        curves.decline_curve_fit,
+        audit.revenue_interest_audit,
+        identity.well_identity_clusters,
+        lineage.ledger_allocation_roots,
+        spend_model.spend_category_model,
+    ],
+    "monitors": [
+        feeds.source_freshness,
+        feeds.orphan_references,
+        feeds.duplicate_unit_days,
+        ledger.ledger_rule_checks(),
+        ledger.ledger_balance_check,
+        ledger.ledger_daily_anomalies,
+        ledger.load_gap_anomalies,
+        ledger.ledger_profile,
+    ],
 }
 
 NIGHTLY_JOBS = (

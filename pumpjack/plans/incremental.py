@@ -33,48 +33,61 @@ class Load:
     """Which arrivals a load takes; by default, all since the table's high-water marks.
 
     Attributes:
-        until: Leave rows that arrived on or after this day to a later load.
-        since: Also take again the rows that arrived from this day on.
+        until: Leave facts that arrived on or after this day to a later load.
+        with_parents: Apply `until` to the whole feed, so that headers and parents are as they were then.
+        since: Also take again the facts that arrived from this day on.
     """
 
     until: date | None = None
+    with_parents: bool = False
     since: date | None = None
 
 
-class IncrementalLoader:
-    """Drafts the successive versions of one incremental table within one run."""
+class IncrementalLoad:
+    """One load of one table.
 
-    def __init__(self, warehouse: Warehouse, model: Model, table: StoredTable) -> None:
-        self.warehouse = warehouse
+    `digest_folder` holds the digest of the lookups as this load sees them, once that is known. Handing
+    it from load to load saves comparing lookups that cannot have changed within a run.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, model: Model, table: StoredTable, load: Load, digest_folder: str | None = None
+    ) -> None:
         self.model = model
         self.table = table
+        self.load = load
+        self.digest_folder = digest_folder
         self.spec = model.incremental
         self.facts = model.incremental.facts
-        # The folder whose digest describes the lookups as this run sees them, once that is known.
-        self._digest_folder: str | None = None
 
-    def draft(self, base: Version | None, load: Load) -> Version | None:
-        """The version that follows `base`, or None if the load brings nothing new."""
-        history = self.facts.history(self.warehouse.frame(self.facts.feed))
+        raw = warehouse.frame(self.facts.feed)
         if load.until:
-            history = history.where(F.col(SYNCED_AT) < timestamp_literal(load.until))
-            if base and any(_time_of(mark).date() >= load.until for mark in base.notes.get("marks", {}).values()):
-                return None
-        if base and base.notes["row_count"] and base.notes.get("settings") == self._settings():
+            raw = raw.where(F.col(SYNCED_AT) < timestamp_literal(load.until))
+        self.history = self.facts.history(raw)
+        self.warehouse = warehouse.replacing(self.facts.feed, raw) if load.with_parents else warehouse
+        self.lookups = {node: self.warehouse.frame(node) for node in self.spec.lookups}
+
+    def draft(self, base: Version | None) -> Version | None:
+        """The version that follows `base`, or None if the load brings nothing new."""
+        notes = base.notes if base else {}
+        if self.load.until and self.load.until.isoformat() <= notes.get("loaded_until", ""):
+            return None
+        if notes.get("row_count") and notes.get("settings") == self._settings():
             with Scratch(self.warehouse.spark) as scratch:
-                return self._merge_changes(base, history, load, scratch)
+                return self._merge_changes(base, scratch)
 
-        staged = self.facts.stage(history) if load.until else self.warehouse.frame(self.facts)
-        return self._with_progress(self.table.write(self._rows(staged)), self._marks(history))
+        staged = self.facts.stage(self.history) if self.load.until else self.warehouse.frame(self.facts)
+        return self._with_progress(self.table.write(self._rows(staged)), self._marks(self.history))
 
-    def _merge_changes(self, base: Version, history: DataFrame, load: Load, scratch: Scratch) -> Version | None:
+    def _merge_changes(self, base: Version, scratch: Scratch) -> Version | None:
         lookback = timedelta(hours=self.warehouse.settings.lookback_hours)
-        again_from = datetime.combine(load.since or date.max, time.min)
-        starts = {kind: min(_time_of(mark) - lookback, again_from) for kind, mark in base.notes["marks"].items()}
-        arrived = changed_since(history, self._stream(), dict.fromkeys(self.facts.kinds or [self.facts.name]) | starts)
+        again_from = datetime.combine(self.load.since or date.max, time.min)
+        starts = dict.fromkeys(self.facts.kinds or [self.facts.name])
+        starts |= {kind: min(_time_of(mark) - lookback, again_from) for kind, mark in base.notes["marks"].items()}
+        arrived = changed_since(self.history, self._stream(), starts)
         marks = base.notes["marks"] | self._marks(arrived)
-        outdated = self._ids_with_changed_lookups(base, history)
-        if marks == base.notes["marks"] and outdated is None and not (lookback or load.since):
+        outdated = self._ids_with_changed_lookups(base)
+        if marks == base.notes["marks"] and outdated is None and not (lookback or self.load.since):
             return None
 
         ids = arrived.select(*self.facts.key)
@@ -83,41 +96,43 @@ class IncrementalLoader:
             ids, versions = ids.distinct(), arrived
         else:
             ids = scratch.keep(ids.union(outdated).distinct())
-            versions = keep_matching(history, ids, self.facts.key)
+            versions = keep_matching(self.history, ids, self.facts.key)
 
         if self.spec.scope:
-            replaced, rows = self._recompute_groups(history, ids, scratch)
+            replaced, rows = self._recompute_groups(ids, scratch)
         else:
             replaced, rows = ids, self._rows(self.facts.stage(versions))
         draft = self.table.merge(base, scratch.keep(rows), replaced, self.spec.on_schema_change)
         return self._with_progress(draft, marks)
 
     def _with_progress(self, draft: Version, marks: Marks) -> Version:
-        return replace(draft, side_folder=self._save_digest()).noting(marks=marks, settings=self._settings())
+        return replace(draft, side_folder=self._save_digest()).noting(
+            marks=marks, loaded_until=(self.load.until or date.max).isoformat(), settings=self._settings()
+        )
 
-    def _recompute_groups(self, history: DataFrame, ids: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    def _recompute_groups(self, ids: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The groups that any version of the changed records belongs to, and those groups' new rows."""
         key, scope = self.facts.key, list(self.spec.scope)
-        membership = history.select(*key, *(F.expr(sql).alias(name) for name, sql in self.spec.scope.items()))
+        membership = self.history.select(*key, *(F.expr(sql).alias(name) for name, sql in self.spec.scope.items()))
         groups = scratch.keep(keep_matching(membership, ids, key).select(*scope).distinct())
         members = keep_matching(membership, groups, scope, nulls_match=True).select(*key).distinct()
-        rows = self._rows(self.facts.stage(keep_matching(history, members, key)))
+        rows = self._rows(self.facts.stage(keep_matching(self.history, members, key)))
         return groups, keep_matching(rows, groups, scope, nulls_match=True)
 
-    def _ids_with_changed_lookups(self, base: Version, history: DataFrame) -> DataFrame | None:
+    def _ids_with_changed_lookups(self, base: Version) -> DataFrame | None:
         """Facts that refer to a lookup row which is not what it was at the last load; None if no row differs."""
-        if base.side_folder == self._digest_folder:
+        if base.side_folder == self.digest_folder:
             return None
         before = self._read_digest(base.side_folder)
         if _changed_keys(before, self._digest()).isEmpty():
-            self._digest_folder = base.side_folder
+            self.digest_folder = base.side_folder
             return None
         references = [
             _key_hash(node.name, [columns] if isinstance(columns, str) else list(columns))
             for node, referring in self.spec.lookups.items()
             for columns in referring
         ]
-        used = history.select(*self.facts.key, F.explode(F.array(*references)).alias("key_hash"))
+        used = self.history.select(*self.facts.key, F.explode(F.array(*references)).alias("key_hash"))
         changed = _changed_keys(before, self._read_digest(self._save_digest()))
         return keep_matching(used, changed, "key_hash").select(*self.facts.key)
 
@@ -125,24 +140,22 @@ class IncrementalLoader:
         """Sixteen bytes for each lookup row, enough to tell later whether it has changed."""
         row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
         return union_all(
-            self.warehouse.frame(node).select(
-                _key_hash(node.name, list(node.key)).alias("key_hash"), row_hash.alias("row_hash")
-            )
-            for node in self.spec.lookups
+            rows.select(_key_hash(node.name, list(node.key)).alias("key_hash"), row_hash.alias("row_hash"))
+            for node, rows in self.lookups.items()
         )
 
     def _save_digest(self) -> str | None:
-        if self.spec.lookups and self._digest_folder is None:
+        if self.spec.lookups and self.digest_folder is None:
             folder = self.table.new_folder()
             self._digest().write.parquet(f"{self.table.location.path}/{folder}")
-            self._digest_folder = folder
-        return self._digest_folder
+            self.digest_folder = folder
+        return self.digest_folder
 
     def _read_digest(self, folder: str) -> DataFrame:
         return self.warehouse.spark.read.schema(DIGEST_SCHEMA).parquet(f"{self.table.location.path}/{folder}")
 
     def _rows(self, staged: DataFrame) -> DataFrame:
-        return self.warehouse.compute_from(self.model, self.facts, staged)
+        return self.warehouse.replacing(self.facts, staged).compute(self.model)
 
     def _stream(self) -> Column:
         """Each kind is replicated on its own and may run behind the others, so each has its own mark."""

@@ -48,15 +48,23 @@ def publish(
     return store(spark, source_dir, output_dir, [table, *companions], **settings).frame(table)
 
 
-def catch_up(spark: SparkSession, source_dir: str, output_dir: str | None, table: Model, **settings: Any) -> DataFrame:
+def catch_up(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None,
+    table: Model,
+    with_parents: bool = False,
+    **settings: Any,
+) -> DataFrame:
     """Bring an incremental table up to date load by load, and return its published rows.
 
     The settled history is one load and each of the last two months another, so a long backfill is
     safely published before the recent arrivals are touched. Loads that the table has had are passed over.
+    `with_parents` lets the facts' parents in the same feed arrive load by load too.
     """
     warehouse = Warehouse(spark, source_dir, output_dir, Settings(**settings))
     last_month = _month_before(warehouse.settings.as_of)
-    loads = [Load(until=_month_before(last_month)), Load(until=last_month), Load()]
+    loads = [Load(_month_before(last_month), with_parents), Load(last_month, with_parents), Load()]
     Build(warehouse, [table], loads).run()
     return warehouse.frame(table)
 

@@ -48,17 +48,21 @@ class Warehouse:
         """Forget all rows but those of raw tables and of `keep`, as they may lean on expired scratch data."""
         self._frames = {node: rows for node, rows in self._frames.items() if isinstance(node, Feed) or node in keep}
 
+    def replacing(self, source: Node, rows: DataFrame) -> Warehouse:
+        """The same warehouse, except that `rows` stand in for a source in all that is computed from it."""
+        other = Warehouse(self.spark, self.source_dir, self.output_dir, self.settings)
+        other._frames = {node: known for node, known in self._frames.copy().items() if source not in lineage([node])}
+        other.provide(source, rows)
+        return other
+
     def compute(self, node: Node) -> DataFrame:
         """A lazy plan for a node over its inputs' rows."""
-        return self._apply(node, [self.frame(parent) for parent in inputs_of(node)])
-
-    def compute_from(self, node: Node, source: Node, rows: DataFrame) -> DataFrame:
-        """A lazy plan for a node, with `rows` standing in for one of its sources."""
-        if node == source:
-            return rows
-        if source not in lineage([node]):
-            return self.frame(node)
-        return self._apply(node, [self.compute_from(parent, source, rows) for parent in inputs_of(node)])
+        inputs = [self.frame(parent) for parent in inputs_of(node)]
+        if isinstance(node, Feed):
+            return node.read(self.spark, self.source_dir)
+        if isinstance(node, Staged):
+            return node.stage(node.history(*inputs))
+        return node(*inputs, **{name: getattr(self.settings, name) for name in node.setting_names})
 
     def table(self, model: Model) -> StoredTable:
         """The place where a model is stored."""
@@ -71,10 +75,3 @@ class Warehouse:
         if feed not in self._sizes:
             self._sizes[feed] = Location(self.spark, feed.path(self.source_dir)).size()
         return self._sizes[feed]
-
-    def _apply(self, node: Node, inputs: list[DataFrame]) -> DataFrame:
-        if isinstance(node, Feed):
-            return node.read(self.spark, self.source_dir)
-        if isinstance(node, Staged):
-            return node.stage(node.history(*inputs))
-        return node(*inputs, **{name: getattr(self.settings, name) for name in node.setting_names})

@@ -142,7 +142,7 @@ def test_cost_lines_follow_their_report_and_job(spark, sources, output_dir):
         dict(idrec="c2", kind="cost", parent_id="r2"),
         dict(idrec="c3", kind="cost", synced_at=day(2)),
     )
-    publish(spark, sources.path, output_dir, drilling_costs)
+    catch_up(spark, sources.path, output_dir, drilling_costs, with_parents=True)
     sources.land(
         DRILLING_RECORDS,
         dict(idrec="j", kind="job", category="Workover"),
