@@ -28,7 +28,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pumpjack").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or start_session(arguments.master), arguments)
+    if arguments.command == "list":
+        _list_jobs()
+    else:
+        arguments.run(SparkSession.getActiveSession() or start_session(arguments.master), arguments)
+
+
+def _list_jobs() -> None:
+    for job, tables in JOBS.items():
+        print(f"{job} (nightly)" if job in NIGHTLY_JOBS else job)
+        for table in tables:
+            refresh = "merged" if table.incremental else "replaced"
+            print(f"  {table.name} [{refresh}; key: {', '.join(table.key)}]\n      {table.purpose}")
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -77,7 +88,8 @@ def _show(summary: DataFrame) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pumpjack", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="describe all jobs and their tables")
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("--source", required=True, help="folder of the raw tables")
     folders.add_argument("--output", required=True, help="folder for the results")

@@ -51,13 +51,13 @@ class MetricRequest:
             if foreign := self._dimensions() - available:
                 raise ValueError(f"{totals} cannot be cut by {sorted(foreign)}, only by {sorted(available)}")
 
-    def as_model(self, name: str) -> Model:
+    def as_model(self, name: str, purpose: str = "") -> Model:
         """A model that answers the request and reads only the tables it needs."""
         facts = self._totals_by_fact()
         inputs = [fact.rows for fact in facts]
         inputs += [job_profiles] if any(fact.has_job for fact in facts) else []
         inputs += [merged_wells] if self._dimensions() & WELL_DIMENSIONS.keys() else []
-        return Model(name, lambda *frames: self._answer(dict(zip(inputs, frames))), inputs, key=self.by)
+        return Model(name, lambda *frames: self._answer(dict(zip(inputs, frames))), inputs, self.by, purpose)
 
     def _dimensions(self) -> set[str]:
         return {*self.by, *self.where}
@@ -109,28 +109,3 @@ def _metric(name: str) -> Column:
     if name in RATIOS:
         return F.try_divide(*RATIOS[name])
     return or_zero(name) if name in FACT_OF[name].counts else F.col(name)
-
-
-cost_time_metrics = MetricRequest(
-    ["jobs", "drilled_ft", "total_cost", "vendor_count", "cost_per_day", "cost_per_ft", "npt_share", "phases_on_plan"],
-    by=["job_category", "rig_name"],
-).as_model("cost_time_metrics")
-
-completion_safety_metrics = MetricRequest(
-    [
-        "over_budget_rate",
-        "stages",
-        "proppant_tons",
-        "cost_per_stage",
-        "safety_events",
-        "incident_rate",
-        "lost_time_rate",
-    ],
-    by=["job_category", "start_year"],
-).as_model("completion_safety_metrics")
-
-STATE_REVIEW = MetricRequest(
-    ["jobs", "total_cost", "cost_per_ft", "npt_share", "npt_cost", "proppant_tons", "incident_rate"],
-    by=["state", "job_category"],
-    where={"job_category": ["Drilling", "Completion", "Workover"]},
-)

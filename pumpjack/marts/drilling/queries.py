@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpjack.marts.drilling import activity, completions, jobs, metrics, reports, spend_model, wellbores
+from pumpjack.marts.drilling import activity, completions, jobs, reviews, spend_model, wellbores
+from pumpjack.marts.drilling.metrics import MetricRequest
 from pumpjack.plans.run import catch_up, evaluate, publish
 from pumpjack.settings import DEFAULT_AS_OF
 
@@ -83,16 +84,16 @@ def canonical_wells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cost_time_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost, schedule and lost time for each kind of job and rig."""
-    return evaluate(spark, source_dir, metrics.cost_time_metrics)
+    return evaluate(spark, source_dir, reviews.cost_time_metrics)
 
 
 def completion_safety_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Budget, stimulation and safety figures for each kind of job and year."""
-    return evaluate(spark, source_dir, metrics.completion_safety_metrics)
+    return evaluate(spark, source_dir, reviews.completion_safety_metrics)
 
 
 def metrics_on_request(
-    spark: SparkSession, source_dir: str, request: metrics.MetricRequest = metrics.STATE_REVIEW
+    spark: SparkSession, source_dir: str, request: MetricRequest = reviews.STATE_REVIEW
 ) -> DataFrame:
     """Any named metrics by any dimensions and filters; by default, cost, time and safety by state and job type."""
     return evaluate(spark, source_dir, request.as_model("metrics_on_request"))
@@ -107,4 +108,24 @@ def recent_jobs(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store the engineers' list of recent jobs with budget, cost and hours."""
-    return publish(spark, source_dir, output_dir, reports.recent_jobs, as_of=as_of)
+    return publish(spark, source_dir, output_dir, reviews.recent_jobs, as_of=as_of)
+
+
+def drilling_spend_by_well(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each well's job costs by category of spend, with the number of vendors involved."""
+    return evaluate(spark, source_dir, reviews.drilling_spend_by_well)
+
+
+def rig_time_by_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logged and productive rig hours for each kind of job and activity."""
+    return evaluate(spark, source_dir, reviews.rig_time_by_activity)
+
+
+def event_losses_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours and money lost to each category of problem or incident, per year."""
+    return evaluate(spark, source_dir, reviews.event_losses_by_category)
+
+
+def stimulation_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average size and cost of each type of treatment, per year."""
+    return evaluate(spark, source_dir, reviews.stimulation_by_type)

@@ -46,8 +46,10 @@ def _annual_decline_pct(decline: Column, periods: Column | int) -> Column:
 
 @model(FORECASTS, key=["doc_id"], shared=True)
 def parsed_forecasts(documents: DataFrame) -> DataFrame:
-    """Forecast documents with their body parsed. Only a rate forecast has a `rate_curve`: a ratio
-    forecast's figures are relative to another phase."""
+    """Forecast documents with their body parsed.
+
+    Only a rate forecast has a `rate_curve`: a ratio forecast's figures are relative to another phase.
+    """
     curve = F.struct(json_number("body.EUR").alias("eur"), F.get("body.SEGMENTS", 0).alias("first_segment"))
     parsed = parse_json(documents.drop("econ"), "body", FORECAST_SCHEMA)
     return parsed.withColumn("rate_curve", F.when(F.col("forecast_type") == "rate", curve))

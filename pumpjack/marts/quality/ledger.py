@@ -47,7 +47,13 @@ SKETCH_LOG2_BUCKETS = 15
 
 def ledger_rule_checks(rules: Sequence[Rule] = LEDGER_RULES) -> Model:
     """A model with the findings of these rules over all ledger lines."""
-    return Model("ledger_rule_checks", lambda lines: check_rows(lines, rules, "gl_id"), [LEDGER], key=["rule"])
+    return Model(
+        "ledger_rule_checks",
+        lambda lines: check_rows(lines, rules, "gl_id"),
+        [LEDGER],
+        key=["rule"],
+        purpose="How many ledger lines fail each row test.",
+    )
 
 
 @model(LEDGER, key=["company_id", "journal_date"])

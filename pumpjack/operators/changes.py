@@ -50,7 +50,7 @@ def upsert(
     """The target with new keys inserted and known ones replaced.
 
     `update_columns` limits what a match overwrites. `replaced` lists, by all key columns or by some,
-    everything that leaves the target; it must cover the changes, and whatever else it lists is deleted.
+    everything that leaves the target: the rows that changes replace, and those that are deleted.
     """
     if update_columns is not None:
         preserved = [name for name in target.columns if name not in {*keys, *update_columns}]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.dates import parse_iso_date
-from pumpjack.functions.nulls import ColumnOrName, clean_text, present, to_column
+from pumpjack.functions.nulls import ColumnOrName, clean_text, present
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
+# A bare cast would also take `NaN`, `Infinity` and `30d`.
+PLAIN_NUMBER = r"^ *[-+]?(\d+\.?\d*|\.\d+)([eE](-\d+|\+?[12]?\d?\d))? *\z"
 
 SERIES_SCHEMA = "array<struct<phase string, series array<struct<startDate string, volumes array<double>>>>>"
 
@@ -35,16 +38,9 @@ def parse_json(rows: DataFrame, column: str, schema: str) -> DataFrame:
     )
 
 
-def finite(number: ColumnOrName) -> Column:
-    """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), to_column(number))
-
-
 def json_number(text: ColumnOrName) -> Column:
     """A value declared as `string` that holds a JSON number or numeric text; anything else is null."""
-    # Java would also read a trailing type letter, as in `30d`.
-    is_plain = ~F.right(F.rtrim(text), F.lit(1)).isin("d", "D", "f", "F")
-    return F.when(is_plain, finite(to_column(text).try_cast("double")))
+    return F.regexp_extract(text, PLAIN_NUMBER, 0).try_cast("double")
 
 
 def explode_series(documents: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
@@ -56,6 +52,6 @@ def explode_series(documents: DataFrame, column: str, keep: Sequence[str]) -> Da
     series = phases.select(*keep, clean_text("phase").alias("phase"), F.inline_outer("series"))
     dated = series.withColumn("start_date", parse_iso_date("startDate")).where(present("start_date"))
     days = dated.select(*keep, "phase", "start_date", F.posexplode("volumes").alias("position", "volume"))
-    return days.where(finite("volume").isNotNull()).select(
+    return days.where(F.abs("volume") < math.inf).select(
         *keep, "phase", "start_date", F.date_add("start_date", "position").alias("volume_date"), "volume"
     )

@@ -133,8 +133,8 @@ class Build:
 
     def _store(self, model: Model, table: StoredTable) -> None:
         if not model.incremental:
-            always = [row[0] for row in self.warehouse.frame(model.partitions).collect()] if model.partitions else []
-            self._publish(model, table, table.write(self.warehouse.compute(model), always), self.run_id)
+            partitions_of = self.warehouse.frame(model.partitions_of) if model.partitions_of else None
+            self._publish(model, table, table.write(self.warehouse.compute(model), partitions_of), self.run_id)
             return
         digest_folder = None
         for number, load in enumerate(self.loads, start=1):

@@ -2,8 +2,7 @@
 
 from pumpjack.marts.benchmarks import peers
 from pumpjack.marts.crm import owners
-from pumpjack.marts.drilling import activity, completions, jobs, spend_model, wellbores
-from pumpjack.marts.drilling.reports import recent_jobs
+from pumpjack.marts.drilling import activity, completions, jobs, reviews, spend_model, wellbores
 from pumpjack.marts.field import operations
 from pumpjack.marts.ledger import accounts, details, dimensions, lineage, reports, statement
 from pumpjack.marts.marketing import gas, prices
@@ -115,17 +114,25 @@ JOBS = {
         reports.ledger_operations_labelled,
         receivables.receivable_register,
         readings.completion_status,
-        recent_jobs,
         gas.gas_contracts,
         owners.masked_contacts,
     ],
+    "drilling_reports": [
+        reviews.recent_jobs,
+        reviews.cost_time_metrics,
+        reviews.completion_safety_metrics,
+        reviews.drilling_spend_by_well,
+        reviews.rig_time_by_activity,
+        reviews.event_losses_by_category,
+        reviews.stimulation_by_type,
+    ],
     "benchmarks": [
         peers.benchmark_wells,
         peers.benchmark_production,
         peers.benchmark_materials,
         peers.benchmark_consumables,
     ],
-    "reviews": [
+    "analyses": [
         comparisons.capital_reconciliation,
         comparisons.forecast_versus_actual,
         curves.approx_type_curve,

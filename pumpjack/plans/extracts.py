@@ -20,15 +20,15 @@ from pumpjack.storage.layout import Layout
 
 def _extracts_of(feed: Feed, by_kind: bool = True) -> Model:
     """A feed's staged rows with a folder per kind. One pass writes them all, and they appear together."""
-    kinds = Model(f"{feed.name}_kinds", lambda raw: raw.select("kind").distinct(), [feed])
     return Model(
         f"extracts/{feed.name}",
         lambda staged: staged,
         [feed.staged()],
         key=[feed.id],
+        purpose=f"The live records of {feed.name}, for an outside application.",
         checks=[not_null(feed.id)],
         layout=Layout(partition_by="kind") if by_kind else Layout(),
-        partitions=kinds if by_kind else None,
+        partitions_of=feed if by_kind else None,
     )
 
 

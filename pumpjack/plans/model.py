@@ -53,8 +53,9 @@ class Model:
     Attributes:
         inputs: Where the positional arguments come from. Keyword-only arguments come from the settings.
         key: The columns that identify a row. Their uniqueness is tested whenever the model is stored.
+        purpose: What the result is, in a sentence.
         checks: Further tests of the stored table.
-        partitions: A model whose first column lists partitions that get a folder even when empty.
+        partitions_of: A raw table each of whose partitions gets a folder, even if no row of it is left.
         shared: Whether a build that needs this view more than once should compute it only once.
         after: Tables that must pass their tests first, when they are part of the same build.
     """
@@ -63,10 +64,11 @@ class Model:
     transform: Callable[..., DataFrame]
     inputs: Sequence[Node]
     key: Sequence[str] = ()
+    purpose: str = ""
     layout: Layout = Layout()
     checks: Sequence[Rule | ForeignKey] = ()
     incremental: Incremental | None = None
-    partitions: Model | None = None
+    partitions_of: Feed | None = None
     shared: bool = False
     after: Sequence[Model] = ()
 
@@ -93,7 +95,12 @@ Node = Feed | Staged | Model
 
 def model(*inputs: Node, **properties: Any) -> Callable[[Callable[..., DataFrame]], Model]:
     """Declare a function as a model over these inputs; `properties` are those of `Model`."""
-    return lambda transform: Model(transform.__name__, transform, inputs, **properties)
+
+    def declare(transform: Callable[..., DataFrame]) -> Model:
+        purpose = (transform.__doc__ or "").partition("\n")[0]
+        return Model(transform.__name__, transform, inputs, purpose=purpose, **properties)
+
+    return declare
 
 
 def inputs_of(node: Node) -> Sequence[Node]:

@@ -8,9 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpjack.functions.dates import day_of
+
 PARTITION = "part"
 WHOLE_TABLE = "all"
-NO_VALUE = "__none__"
+# What Spark names the folder of null and empty values.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Source sizes from which periods are cut finer. Each step keeps typical files above a few megabytes,
 # and keeps down the share of the table that one load has to rewrite.
@@ -44,14 +47,15 @@ class Layout:
 
     def labelled(self, rows: DataFrame, grain: str) -> DataFrame:
         """Add the label of each row's partition. A period is labelled by its first day."""
-        if self.partition_by:
-            label = f"nullif({self.partition_by}, '')"
-        elif self.period_of:
-            day = f"date({self.period_of})"
-            label = f"string({day})" if grain == "day" else f"string(trunc({day}, '{grain}'))"
-        else:
-            label = f"'{WHOLE_TABLE}'"
-        return rows.withColumn(PARTITION, F.expr(f"coalesce({label}, '{NO_VALUE}')"))
+        if self.period_of:
+            day = day_of(self.period_of)
+            return rows.withColumn(PARTITION, day if grain == "day" else F.trunc(day, grain))
+        return rows.withColumn(PARTITION, F.col(self.partition_by) if self.partition_by else F.lit(WHOLE_TABLE))
+
+    def partition_sizes(self, rows: DataFrame, grain: str) -> dict[str, int]:
+        """How many of the rows fall in each partition. Only these counts are collected."""
+        counts = self.labelled(rows, grain).groupBy(PARTITION).count()
+        return {label or NO_VALUE: size for label, size in counts.selectExpr(f"string({PARTITION})", "count").collect()}
 
     def distributed(self, rows: DataFrame, grain: str, key: Sequence[str]) -> DataFrame:
         """Label rows and bring those of one file to one task. The key spreads a hot partition or well."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.functions.nulls import holds
+from pumpjack.functions.nulls import holds, present
 from pumpjack.operators.changes import NEWEST_FIRST, SYNCED_AT, align_schema
 from pumpjack.operators.ranking import best_per_key
 from pumpjack.storage.scratch import Scratch
@@ -27,11 +27,16 @@ def apply_changes(table: StoredTable, changes: DataFrame, on_schema_change: str
         return
 
     stored = align_schema(table.read_around(base, changes.select(*table.key)), changes, on_schema_change)
+    # With its period in the address of an outdated row, the merge need not search the whole table again.
+    address = list(dict.fromkeys(filter(None, [*table.key, table.layout.period_of])))
+    known = stored.join(newest.select(*table.key), table.key, "left_semi").select(
+        *table.key, F.col(SYNCED_AT).alias("_stored_at"), F.struct(*address).alias("_address")
+    )
+    winners = newest.join(known, table.key, "left").where(~holds(F.col("_stored_at") >= F.col(SYNCED_AT)))
     with Scratch(table.spark) as scratch:
-        known = stored.join(newest.select(*table.key), table.key, "left_semi")
-        compared = newest.join(known.select(*table.key, F.col(SYNCED_AT).alias("_stored_at")), table.key, "left")
-        winners = scratch.keep(compared.where(~holds(F.col("_stored_at") >= F.col(SYNCED_AT))).select(changes.columns))
-        table.publish(table.merge(base, winners, winners.select(*table.key), on_schema_change))
+        winners = scratch.keep(winners)
+        outdated = winners.where(present("_address")).select("_address.*")
+        table.publish(table.merge(base, winners.select(changes.columns), outdated, on_schema_change))
 
 
 def without_deletes(stored: DataFrame) -> DataFrame:

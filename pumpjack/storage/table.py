@@ -2,7 +2,7 @@
 
 Every write goes to a new folder and yields a draft `Version`, which can be read and tested. Publishing
 it adds one small file that lists the table's folders. Nothing is overwritten, so a run can stop at any
-point, and a merge keeps the folders of the partitions it does not touch.
+point, and a merge keeps the folders of the partitions that lose no rows.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 
 from pumpjack.operators.changes import align_schema, same_columns, upsert
 from pumpjack.operators.joins import drop_matching, keep_matching
-from pumpjack.operators.reshape import union_tagged
 from pumpjack.storage.files import Location, NumberedFiles
 from pumpjack.storage.layout import PARTITION, WHOLE_TABLE, Layout
 
@@ -29,6 +28,7 @@ PARTITION_PREFIX = f"{PARTITION}="
 
 # Keys are ids and dates, so this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
+MAX_FOLDERS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Version:
 
     Attributes:
         grain: The length of its periods.
-        folders: Each partition's folder, relative to the table.
+        folders: Each partition's folders, relative to the table.
         notes: What its writer wants to remember.
         side_folder: Where its writer keeps what is too large for a note.
     """
@@ -45,10 +45,15 @@ class Version:
     number: int
     schema: dict[str, Any]
     grain: str
-    folders: dict[str, str]
+    folders: dict[str, list[str]]
     notes: dict[str, Any] = field(default_factory=dict)
     side_folder: str | None = None
 
+    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of some partitions, or of all."""
+        labels = self.folders if partitions is None else partitions
+        return [folder for label in labels for folder in self.folders.get(label, [])]
+
     def noting(self, **notes: Any) -> Version:
         """The same version with more notes. They become visible together with the rows."""
         return replace(self, notes={**self.notes, **json.loads(json.dumps(notes))})
@@ -77,11 +82,7 @@ class StoredTable:
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"no table has been published at {self.location.path}")
-        paths = [
-            f"{self.location.path}/{folder}"
-            for label, folder in version.folders.items()
-            if partitions is None or label in partitions
-        ]
+        paths = [f"{self.location.path}/{folder}" for folder in version.folders_of(partitions)]
         schema = StructType.fromJson(version.schema)
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
@@ -91,42 +92,43 @@ class StoredTable:
         """The partitions that can hold these keys: their own if a key includes its period, else all."""
         if self.layout.period_of not in keys.columns:
             return self.read(version)
-        labels = self.layout.labelled(keys, version.grain).select(PARTITION).distinct()
-        return self.read(version, {label for (label,) in labels.collect()})
+        return self.read(version, self.layout.partition_sizes(keys, version.grain))
 
-    def write(self, rows: DataFrame, always: Collection[str] = ()) -> Version:
-        """Draft a version that holds exactly these rows. Partitions in `always` get a folder even if empty."""
+    def write(self, rows: DataFrame, partitions_of: DataFrame | None = None) -> Version:
+        """Draft a version that holds exactly these rows, and an empty folder for any other of `partitions_of`."""
         number = self._next_number()
+        always = () if partitions_of is None else self.layout.partition_sizes(partitions_of, self.grain)
         folders = self._write_folders(self._distributed(rows, self.grain), always)
         return Version(number, rows.schema.jsonValue(), self.grain, folders)
 
     def rewrite(self, base: Version, partitions: Collection[str], rows: DataFrame) -> Version:
-        """Draft a version in which `rows` take the place of some of `base`'s partitions."""
-        return self._with_partitions(base, partitions, self._distributed(rows, base.grain))
+        """Draft a version without some of `base`'s partitions, and with `rows` added."""
+        return self._successor(base, partitions, self._distributed(rows, base.grain))
 
     def merge(self, base: Version, rows: DataFrame, replaced: DataFrame, on_schema_change: str = "sync") -> Version:
         """Draft a version without the rows that match `replaced`, and with `rows` added.
 
-        Only the partitions that rows enter or leave are rewritten, unless the columns change.
-        Both frames are read more than once, so pass stored ones if they are costly.
+        A partition is rewritten if rows leave it, if it has gathered too many folders, or if the columns
+        change. Both frames are read more than once, so pass stored ones if they are costly.
         """
+
+        def leaving(stored: DataFrame) -> DataFrame:
+            return keep_matching(stored, replaced, replaced.columns, nulls_match=True)
+
         stored = self.read_around(base, replaced)
-        candidates = align_schema(stored, rows, on_schema_change)
-        leaving = keep_matching(candidates, replaced, replaced.columns, nulls_match=True)
-        movements = self.layout.labelled(union_tagged({"out": leaving, "in": rows}, "_way"), base.grain)
-        # One row per touched partition, with the number of rows that leave it.
-        losses = dict(movements.groupBy(PARTITION).agg(F.expr("count_if(_way = 'out')")).collect())
-        touched = set(losses) if same_columns(stored, rows) else {*losses, *base.folders}
-        affected = align_schema(self.read(base, touched), rows, on_schema_change)
+        losses = self.layout.partition_sizes(leaving(align_schema(stored, rows, on_schema_change)), base.grain)
+        fragmented = [label for label, folders in base.folders.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION]
+        rewritten = {*losses, *fragmented} if same_columns(stored, rows) else set(base.folders)
+        affected = align_schema(self.read(base, rewritten), rows, on_schema_change)
         if sum(losses.values()) > MAX_BROADCAST_KEYS:
-            return self.rewrite(base, touched, upsert(affected, rows, self.key, replaced=replaced))
+            return self.rewrite(base, rewritten, upsert(affected, rows, self.key, replaced=replaced))
 
         # So few rows leave that the rest can go from old files to new ones without a shuffle.
-        if any(losses.values()):
-            gone = F.broadcast(leaving.select(*replaced.columns).distinct())
+        if losses:
+            gone = F.broadcast(leaving(affected).select(*replaced.columns).distinct())
             affected = drop_matching(affected, gone, replaced.columns, nulls_match=True)
         placed = self.layout.labelled(affected, base.grain).unionByName(self._distributed(rows, base.grain))
-        return self._with_partitions(base, touched, placed)
+        return self._successor(base, rewritten, placed)
 
     def publish(self, draft: Version) -> None:
         """Make a draft the version that readers get. Fails if another was published since it was begun."""
@@ -141,7 +143,7 @@ class StoredTable:
         if keep < 1:
             raise ValueError("the published version must be kept")
         kept = [Version(**entry) for entry in islice(self._versions.newest_first(), keep)]
-        used = {folder for version in kept for folder in [*version.folders.values(), version.side_folder]}
+        used = {folder for version in kept for folder in [*version.folders_of(), version.side_folder]}
         expired = []
         for name in (self.location / "data").names():
             folder = f"data/{name}"
@@ -160,15 +162,15 @@ class StoredTable:
     def _distributed(self, rows: DataFrame, grain: str) -> DataFrame:
         return self.layout.distributed(rows, grain, self.key)
 
-    def _with_partitions(self, base: Version, partitions: Collection[str], labelled: DataFrame) -> Version:
-        kept = {label: folder for label, folder in base.folders.items() if label not in partitions}
-        written = self._write_folders(labelled) if partitions else {}
-        if strays := written.keys() - set(partitions):
-            raise ValueError(f"rows fall outside the partitions being rewritten: {sorted(strays)}")
-        schema = labelled.drop(PARTITION).schema.jsonValue()
-        return replace(base, number=base.number + 1, schema=schema, folders=kept | written)
+    def _successor(self, base: Version, dropped: Collection[str], labelled: DataFrame) -> Version:
+        folders = {label: kept for label, kept in base.folders.items() if label not in dropped}
+        for label, written in self._write_folders(labelled).items():
+            folders[label] = [*folders.get(label, []), *written]
+        return replace(
+            base, number=base.number + 1, schema=labelled.drop(PARTITION).schema.jsonValue(), folders=folders
+        )
 
-    def _write_folders(self, labelled: DataFrame, always: Collection[str] = ()) -> dict[str, str]:
+    def _write_folders(self, labelled: DataFrame, always: Collection[str] = ()) -> dict[str, list[str]]:
         folder = self.new_folder()
         target = self.location / folder
         rows = self.layout.in_file_order(labelled)
@@ -176,14 +178,14 @@ class StoredTable:
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
         if not self.layout.is_partitioned:
             rows.drop(PARTITION).write.options(**options).parquet(target.path)
-            return {WHOLE_TABLE: folder}
+            return {WHOLE_TABLE: [folder]}
 
         rows.write.options(**options).partitionBy(PARTITION).parquet(target.path)
         names = {unquote(name.removeprefix(PARTITION_PREFIX)): name for name in self._partition_names(folder)}
         for label in set(always) - names.keys():
             names[label] = PARTITION_PREFIX + quote(label, safe="")
             rows.drop(PARTITION).limit(0).write.parquet(f"{target.path}/{names[label]}")
-        return {label: f"{folder}/{name}" for label, name in names.items()}
+        return {label: [f"{folder}/{name}"] for label, name in names.items()}
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -175,3 +175,9 @@ def test_command_line_build_with_settings_and_full_refresh(spark, sources, outpu
     main([*command, "--full-refresh"])
     assert tuples(read_table(spark, f"{output_dir}/stamped")) == [(1, "ACME 2026-02-03"), (2, "ACME 2026-02-03")]
     assert "stamped" in capsys.readouterr().out
+
+
+def test_every_stored_table_has_a_key_and_is_described(capsys):
+    assert all(table.key and table.purpose for tables in JOBS.values() for table in tables)
+    main(["list"])
+    assert "ledger_details [merged; key: gl_id]" in capsys.readouterr().out

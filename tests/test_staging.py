@@ -2,14 +2,16 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pumpjack.functions.masks import mask_name
 from pumpjack.operators.columns import clean_nulls, conform, mask_columns, relabel
+from pumpjack.plans.run import evaluate
 from pumpjack.sources.seeds import read_seed, write_seed
 from pumpjack.sources.tables import ALLOCATIONS, LEDGER_LINES, OUTSIDE_RECORDS, WELL_RECORDS
-from tests.support import ALL_FEEDS, frame, tuples
+from tests.support import ALL_FEEDS, arrow_table, frame, tuples
 
 
 @pytest.mark.parametrize("feed", ALL_FEEDS, ids=lambda feed: feed.name)
@@ -53,6 +55,12 @@ def test_text_is_tidied_at_any_depth_but_ids_are_not(sources):
     assert tuples(statements, "contract_id", "meter_number") == [(" c", "7")]
 
 
+def test_a_feed_may_be_landed_in_folders_per_kind(spark, tmp_path):
+    rows = [dict(record_id=kind, kind=kind, synced_at="2025-01-01") for kind in ("planning", "drilling")]
+    pq.write_to_dataset(arrow_table(WELL_RECORDS.schema, rows), WELL_RECORDS.path(str(tmp_path)), ["kind"])
+    assert tuples(evaluate(spark, str(tmp_path), WELL_RECORDS.staged("drilling")), "record_id") == [("drilling",)]
+
+
 def test_conform_is_lenient(spark):
     raw = frame(spark, "n string, flag int", ("1.6", 1), ("many", None))
     assert tuples(conform(raw, {"count": ("n", "int"), "is_set": ("flag", "boolean")})) == [(2, True), (None, False)]

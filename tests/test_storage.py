@@ -47,7 +47,7 @@ def test_the_slower_of_two_writers_fails(spark, table):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_merge_rewrites_only_what_rows_enter_or_leave(spark, table, monkeypatch, broadcast_limit):
+def test_merge_rewrites_only_what_rows_leave(spark, table, monkeypatch, broadcast_limit):
     monkeypatch.setattr(table_module, "MAX_BROADCAST_KEYS", broadcast_limit)
     base = table.current()
     moved = frame(spark, SCHEMA, (1, "2024-03-09", "b"))
@@ -57,20 +57,30 @@ def test_merge_rewrites_only_what_rows_enter_or_leave(spark, table, monkeypatch,
     ]
     assert merged.folders.keys() == {"2024-02-01", "2024-03-01"}
     assert merged.folders["2024-02-01"] == base.folders["2024-02-01"]
+    assert merged.folders["2024-03-01"][:-1] == base.folders["2024-03-01"]
+
+
+def test_a_partition_that_only_gains_rows_is_compacted_now_and_then(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PARTITION", 2)
+    for new_id, folder_count in [(6, 2), (7, 1)]:
+        rows = frame(spark, SCHEMA, (new_id, "2024-01-09", "b"))
+        table.publish(table.merge(table.current(), rows, rows.select("id")))
+        assert len(table.current().folders["2024-01-01"]) == folder_count
+    assert tuples(table.read(partitions=["2024-01-01"]), "id") == [(1,), (6,), (7,)]
 
 
 def test_replaced_partitions_and_abandoned_drafts_expire_but_a_draft_in_progress_does_not(spark, table, output_dir):
     base, rows = table.current(), frame(spark, SCHEMA, (1, "2024-01-09", "b"))
-    [abandoned] = table.write(rows).folders.values()
+    [abandoned] = table.write(rows).folders_of()
     table.publish(table.merge(base, rows, rows.select("id")))
     table.write(rows)
     assert table.expired_folders(keep=2) == [str(Path(output_dir, abandoned).parent)]
-    assert table.expired_folders(keep=1) == [f"{output_dir}/{base.folders['2024-01-01']}", *table.expired_folders(2)]
+    assert table.expired_folders(keep=1) == [f"{output_dir}/{base.folders['2024-01-01'][0]}", *table.expired_folders(2)]
 
 
 def test_partitions_are_sorted_and_can_be_read_alone(table, output_dir):
     assert tuples(table.read(partitions=["2024-03-01"]), "id") == [(3,), (4,)]
-    [file] = Path(output_dir, table.current().folders["2024-03-01"]).glob("*.parquet")
+    [file] = Path(output_dir, *table.current().folders["2024-03-01"]).glob("*.parquet")
     assert pq.ParquetFile(file).read()["well"].to_pylist() == ["a", "c"]
 
 
