@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
+from types import MappingProxyType
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pumpjack.functions.nulls import ColumnOrName
-from pumpjack.functions.rules import group_of
+from pumpjack.functions.rules import decode, group_of
+
+# A company's further spellings, as vocabulary -> spelling -> standard term. They win over those below.
+OwnTerms = Mapping[str, Mapping[str, str]]
+NO_TERMS: OwnTerms = MappingProxyType({})
 
 # The 50 US states and their postal codes.
 STATE_CODES = {
@@ -53,19 +59,24 @@ def standard_state(state: ColumnOrName) -> Column:
     return F.coalesce(F.try_element_at(codes, text), text)
 
 
-def standard_status(status: ColumnOrName) -> Column:
+def standard_status(status: ColumnOrName, own_terms: OwnTerms = NO_TERMS) -> Column:
     """A well status as a standard term; an unlisted one is upper-cased with underscores for spaces."""
     text = F.upper(F.trim(status))
-    return group_of(text, STATUS_SYNONYMS, default=F.translate(text, " ", "_"))
+    return _standard(text, own_terms.get("status"), STATUS_SYNONYMS, F.translate(text, " ", "_"))
 
 
-def standard_configuration(configuration: ColumnOrName) -> Column:
+def standard_configuration(configuration: ColumnOrName, own_terms: OwnTerms = NO_TERMS) -> Column:
     """A hole configuration as a standard term; a missing one is UNKNOWN."""
     text = F.upper(F.trim(configuration))
-    return group_of(text, CONFIGURATION_SYNONYMS, default=F.coalesce(text, F.lit("UNKNOWN")))
+    return _standard(text, own_terms.get("configuration"), CONFIGURATION_SYNONYMS, F.coalesce(text, F.lit("UNKNOWN")))
 
 
-def standard_lift_method(method: ColumnOrName) -> Column:
+def standard_lift_method(method: ColumnOrName, own_terms: OwnTerms = NO_TERMS) -> Column:
     """A lift method as a standard term; a status typed into this field by mistake is null."""
     text = F.upper(F.trim(method))
-    return group_of(text, LIFT_METHOD_SYNONYMS, default=text)
+    return _standard(text, own_terms.get("lift_method"), LIFT_METHOD_SYNONYMS, text)
+
+
+def _standard(text: Column, own: Mapping[str, str] | None, synonyms: Mapping, unlisted: Column) -> Column:
+    spellings = {spelling.upper(): term for spelling, term in (own or {}).items()}
+    return decode(text, spellings, group_of(text, synonyms, unlisted))

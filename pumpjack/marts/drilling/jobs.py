@@ -9,6 +9,7 @@ from pumpjack.functions.dates import days_between
 from pumpjack.functions.nulls import ColumnOrName, holds, present, to_column
 from pumpjack.functions.units import to_unit
 from pumpjack.marts.wells.golden import drilling_eids
+from pumpjack.operators.checks import WARN, in_range
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.ranking import best_per_key
 from pumpjack.plans.model import ForeignKey, model
@@ -34,7 +35,7 @@ def job_profiles(jobs: DataFrame, rigs: DataFrame) -> DataFrame:
     return profiles.join(last_rigs.select("job_id", F.col("name").alias("rig_name")), "job_id", "left")
 
 
-@model(job_profiles, drilling_eids, key=["job_id"])
+@model(job_profiles, drilling_eids, key=["job_id"], checks=[in_range("duration_days", low=0, severity=WARN)])
 def drilling_jobs(jobs: DataFrame, wells: DataFrame) -> DataFrame:
     """The job dimension."""
     return lookup(jobs, wells, "well_id").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from pumpjack.functions.identifiers import account_part
 from pumpjack.functions.nulls import holds, present
 from pumpjack.functions.rules import classify, decode, first_mentioned, group_of
 from pumpjack.marts.ledger.sources import ACCOUNTS
+from pumpjack.operators.checks import WARN, expression
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.sequences import fill_down
 from pumpjack.plans.model import model
@@ -78,8 +81,14 @@ def statement_map(sheet: DataFrame) -> DataFrame:
     )
 
 
-@model(ACCOUNTS, statement_map, key=["account_id"], shared=True)
-def chart_of_accounts(accounts: DataFrame, layout: DataFrame) -> DataFrame:
+@model(
+    ACCOUNTS,
+    statement_map,
+    key=["account_id"],
+    checks=[expression("statement_account_has_category", "category is not null or not is_statement_account", WARN)],
+    shared=True,
+)
+def chart_of_accounts(accounts: DataFrame, layout: DataFrame, *, own_categories: Mapping[str, str]) -> DataFrame:
     """Every account with its class and statement category. An account on several statement rows stays one row."""
     placements = layout.groupBy("account").agg(
         F.bool_or("is_subtraction").alias("subtracts"), F.max("report_header").alias("report_header")
@@ -92,7 +101,7 @@ def chart_of_accounts(accounts: DataFrame, layout: DataFrame) -> DataFrame:
         present("subtracts").alias("is_statement_account"),
         holds("subtracts").alias("is_subtraction"),
         "report_header",
-        group_of("report_header", CATEGORIES).alias("category"),
+        decode("report_header", own_categories, group_of("report_header", CATEGORIES)).alias("category"),
     )
 
 

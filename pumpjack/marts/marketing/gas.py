@@ -12,6 +12,7 @@ from pumpjack.functions.dates import in_force, month_of
 from pumpjack.functions.nulls import or_zero, present, total
 from pumpjack.functions.ratios import per
 from pumpjack.functions.units import GALLONS_PER_BBL
+from pumpjack.operators.checks import WARN, in_range
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.reshape import labelled_rows
 from pumpjack.plans.model import model
@@ -54,7 +55,11 @@ def shrink_and_yield(yields: DataFrame) -> DataFrame:
     return yields.drop(*STATEMENT_CONTEXT)
 
 
-@model(statement_yields, key=["business_unit", "production_month", "basis"])
+@model(
+    statement_yields,
+    key=["business_unit", "production_month", "basis"],
+    checks=[in_range("weighted_shrink", 0, 1, WARN)],
+)
 def shrink_yield_monthly(yields: DataFrame) -> DataFrame:
     """Shrink and yield per business unit and month, weighted by inlet gas and as plain means."""
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pumpjack.functions.dates import in_reporting_window
 from pumpjack.functions.rules import decode
+from pumpjack.operators.checks import WARN, not_null
 from pumpjack.operators.ranking import best_per_key
 from pumpjack.plans.model import model
 from pumpjack.sources.tables import OUTSIDE_RECORDS
@@ -19,7 +20,7 @@ CURVE_POINT = ["index_code", "product_type", "delivery_date"]
 NGL_WEIGHTS = {"Ethane": 0.314, "Propane": 0.324, "IsoButane": 0.044, "Normal Butane": 0.142, "Natural Gasoline": 0.175}
 
 
-@model(OUTSIDE_RECORDS.staged("price_quote"), key=CURVE_POINT)
+@model(OUTSIDE_RECORDS.staged("price_quote"), key=CURVE_POINT, checks=[not_null("price", WARN)])
 def price_curve(quotes: DataFrame, *, as_of: date) -> DataFrame:
     """The latest quote for each index, product and delivery date in the reporting window."""
     recent = quotes.where(in_reporting_window("delivery_date", as_of))

@@ -12,6 +12,7 @@ from pumpjack.functions.rules import decode
 from pumpjack.marts.ledger.details import cost_centres
 from pumpjack.marts.ownership.decks import PRIMARY_SET, interests, revision_headers
 from pumpjack.marts.wells.candidates import well_spine
+from pumpjack.operators.checks import WARN, in_range
 from pumpjack.operators.joins import keep_matching, lookup
 from pumpjack.operators.ranking import latest_group
 from pumpjack.plans.model import model
@@ -55,7 +56,7 @@ def _lease_nri(nri: str) -> Column:
     return F.when(F.col("wi").isNull(), ASSUMED_LEASE_NRI).when(share > MAX_LEASE_NRI, MAX_LEASE_NRI).otherwise(share)
 
 
-@model(company_interest, key=["eid", "company_id"])
+@model(company_interest, key=["eid", "company_id"], checks=[in_range("working_interest", 0, 100, WARN)])
 def lease_nri(held: DataFrame) -> DataFrame:
     """Revenue interest per unit of working interest, by product. A set without a product counts for all."""
     measure = F.col("measure")

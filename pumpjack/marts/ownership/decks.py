@@ -11,6 +11,7 @@ from pumpjack.functions.dates import in_force, repair_date
 from pumpjack.functions.nulls import holds, present
 from pumpjack.marts.ledger.sources import OWNERS
 from pumpjack.marts.wells.golden import accounting_eids
+from pumpjack.operators.checks import WARN, in_range, not_null
 from pumpjack.operators.joins import Hop, lookup, walk_parents
 from pumpjack.operators.ranking import best_per_key
 from pumpjack.plans.model import model
@@ -66,6 +67,7 @@ def interests(participants: DataFrame) -> DataFrame:
     accounting_eids,
     OWNERS,
     key=["participant_id"],
+    checks=[not_null("set_id", WARN), in_range("decimal_interest", 0, 1, WARN)],
     layout=Layout(cluster_by=["eid", "owner_id", "deck_type"]),
 )
 def interest_history(held: DataFrame, revisions: DataFrame, wells: DataFrame, owners: DataFrame) -> DataFrame:

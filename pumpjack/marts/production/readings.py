@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pumpjack.functions.dates import age_in_days, day_of, month_of
 from pumpjack.functions.nulls import holds
 from pumpjack.functions.units import HOURS_PER_DAY, boe, to_fahrenheit, to_unit
-from pumpjack.functions.vocabulary import standard_status
+from pumpjack.functions.vocabulary import OwnTerms, standard_status
 from pumpjack.marts.production.equipment import completions, lifts, meters, tanks, targets
 from pumpjack.marts.wells.golden import unit_eids
 from pumpjack.operators.checks import not_null
@@ -163,13 +163,13 @@ def completion_measurements(tests: DataFrame, parameters: DataFrame, statuses: D
 
 
 @model(completions, STATUS_ENTRIES, key=["completion_id"])
-def completion_status(headers: DataFrame, entries: DataFrame, *, as_of: date) -> DataFrame:
+def completion_status(headers: DataFrame, entries: DataFrame, *, as_of: date, own_terms: OwnTerms) -> DataFrame:
     """Each completion's status on the as-of date, as typed and in standard terms, and for how long it has held."""
     begun = entries.withColumn("days_in_status", age_in_days("dttm", as_of)).where("days_in_status >= 0")
     current = best_per_key(begun, ["idrecparent"], "dttm desc, idrec desc")
     status = {
         "typed_status": "entry_type",
-        "status": standard_status("entry_type"),
+        "status": standard_status("entry_type", own_terms),
         "status_date": day_of("dttm"),
         "days_in_status": "days_in_status",
     }

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.functions.identifiers import api_14_of, county_without_state
+from pumpjack.functions.identifiers import EID_LENGTH, api_14_of, county_without_state
 from pumpjack.functions.nulls import to_column
 from pumpjack.functions.rules import mentions
-from pumpjack.functions.vocabulary import standard_state, standard_status
+from pumpjack.functions.vocabulary import OwnTerms, standard_state, standard_status
 from pumpjack.marts.production.allocations import first_production
 from pumpjack.marts.wells.candidates import internal_candidates, third_party_candidates, well_spine, winning_ids
 from pumpjack.marts.wells.sources import ACCOUNTING_WELLS, DRILLING_WELLS, UNITS
+from pumpjack.operators.checks import WARN, expression, not_null
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.matching import first_present, resolve_entity
 from pumpjack.plans.model import model
@@ -61,7 +62,7 @@ def source_of(field: str) -> Column:
 
 
 @model(internal_candidates, third_party_candidates, key=["eid"], shared=True)
-def merged_wells(wells: DataFrame, third_party: DataFrame, *, own_operator: str) -> DataFrame:
+def merged_wells(wells: DataFrame, third_party: DataFrame, *, own_operator: str, own_terms: OwnTerms) -> DataFrame:
     """The golden fields that well records alone decide, beside the candidates they were chosen from."""
     best = {
         field: F.coalesce(*(offered(system, field) for system in systems)) for field, systems in PRIORITIES.items()
@@ -70,7 +71,7 @@ def merged_wells(wells: DataFrame, third_party: DataFrame, *, own_operator: str)
         "name_source": source_of("well_name"),
         "state": standard_state(best["state"]),
         "county": F.initcap(best["county"]),
-        "status": F.coalesce(standard_status(best["status"]), F.lit("UNKNOWN")),
+        "status": F.coalesce(standard_status(best["status"], own_terms), F.lit("UNKNOWN")),
         # Accounting's flag is the least reliable, so the operator's name is tried before it.
         "is_operated": F.coalesce(
             best["is_operated"], mentions(best["operator_name"], own_operator), "accounting.is_operated"
@@ -85,6 +86,7 @@ def merged_wells(wells: DataFrame, third_party: DataFrame, *, own_operator: str)
     merged_wells,
     first_production,
     key=["eid"],
+    checks=[not_null("eid"), not_null("status"), expression("eid_is_whole", f"length(eid) = {EID_LENGTH}", WARN)],
     layout=Layout(cluster_by=["eid"], point_lookups=["eid", "api_10", "api_14", "well_code"]),
     after=[well_spine],
 )

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from pumpjack.functions.attributes import latest_attribute
 from pumpjack.functions.identifiers import company_code_of
 from pumpjack.functions.nulls import holds, present
-from pumpjack.functions.vocabulary import standard_configuration, standard_lift_method, standard_state, standard_status
+from pumpjack.functions.vocabulary import (
+    OwnTerms,
+    standard_configuration,
+    standard_lift_method,
+    standard_state,
+    standard_status,
+)
 from pumpjack.marts.ledger.sources import COMPANIES
 from pumpjack.marts.wells.sources import ACCOUNTING_WELLS, ALL_RECORDS, DRILLING_WELLS, UNITS
 from pumpjack.operators.columns import with_change_time
@@ -28,14 +34,14 @@ ALIAS_ENDINGS = ("", " pet.")
 
 
 @model(ALL_RECORDS, key=["record_id"])
-def well_vocabularies(records: DataFrame) -> DataFrame:
+def well_vocabularies(records: DataFrame, *, own_terms: OwnTerms) -> DataFrame:
     """Every well record's state, status, configuration and lift method in standard terms."""
     return records.select(
         "record_id",
         standard_state("state").alias("state"),
-        standard_status("status").alias("status"),
-        standard_configuration("configuration").alias("configuration"),
-        standard_lift_method("lift_method").alias("lift_method"),
+        standard_status("status", own_terms).alias("status"),
+        standard_configuration("configuration", own_terms).alias("configuration"),
+        standard_lift_method("lift_method", own_terms).alias("lift_method"),
     )
 
 

@@ -12,6 +12,7 @@ from pumpjack.functions.rules import classify, decode, mentions, points
 from pumpjack.marts.wells.candidates import internal_candidates, source_count
 from pumpjack.marts.wells.golden import golden_wells, merged_wells, offered, source_of
 from pumpjack.marts.wells.sources import INTERNAL_SYSTEMS
+from pumpjack.operators.checks import in_range
 from pumpjack.operators.reshape import labelled_rows
 from pumpjack.plans.model import model
 
@@ -49,7 +50,12 @@ CONFLICT_DESCRIPTIONS = {
 SERIOUS_CONFLICTS = ["name_conflict", "api_conflict", "operated_conflict"]
 
 
-@model(merged_wells, key=["eid"], after=[golden_wells])
+@model(
+    merged_wells,
+    key=["eid"],
+    checks=[in_range("completeness", 0, 100), in_range("reliance", 0, 100)],
+    after=[golden_wells],
+)
 def well_classes(wells: DataFrame, *, county_basins: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Each well's basin and type, how complete its record is, and how much of it is third-party data."""
     by_county = [

@@ -6,6 +6,8 @@ most part of one pass.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,9 @@ def trace_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     The root is the first ancestor that has no link of its own. Root and depth are null for a node
     whose walk enters a loop. Each pass doubles how far the unfinished nodes have walked.
     """
-    walked = links.select(
-        "node", F.col("parent").alias("reached"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done")
-    )
-    walked = scratch.keep(walked)
+    walked = links.selectExpr("node", "parent as reached", "1L as depth", "false as done")
     finished: list[DataFrame] = []
-    open_count, open_before = walked.count(), None
+    open_count, open_before = math.inf, None
     # A pass finishes at least the open node nearest to a root, so one that finishes none leaves only loops.
     while open_count not in (0, open_before):
         known = union_all([*finished, walked])

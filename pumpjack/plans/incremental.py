@@ -2,6 +2,9 @@
 
 A load's progress is noted in the table version that it produces. Rows and progress therefore become
 visible together, and a load that is stopped or repeated can neither lose nor double a change.
+
+Progress has two parts: a high-water mark for the facts, and a digest of the lookups (a hash of each of
+their rows), by which the next load finds the facts whose well, account or parent has changed.
 """
 
 from __future__ import annotations
@@ -69,16 +72,20 @@ class IncrementalLoad:
 
     def draft(self, base: Version | None) -> Version | None:
         """The version that follows `base`, or None if the load brings nothing new."""
-        notes = base.notes if base else {}
-        if self.load.until and self.load.until.isoformat() <= notes.get("loaded_until", ""):
+        if base and self.load.until and self.load.until.isoformat() <= base.notes.get("loaded_until", ""):
             return None
-        if notes.get("row_count") and notes.get("settings") == self._settings():
+        if base and self._can_build_on(base):
             with Scratch(self.warehouse.spark) as scratch:
                 return self._merge_changes(base, scratch)
 
         staged = self.facts.stage(self.history) if self.load.until else self.warehouse.frame(self.facts)
         return self._with_progress(self.table.write(self._rows(staged)), self._marks(self.history))
 
+    def _can_build_on(self, base: Version) -> bool:
+        """A table is rebuilt if it is empty, was built under other settings, or has outgrown its periods."""
+        is_comparable = base.notes.get("settings") == self._settings() and base.grain == self.table.grain
+        return is_comparable and base.notes["row_count"] > 0
+
     def _merge_changes(self, base: Version, scratch: Scratch) -> Version | None:
         lookback = timedelta(hours=self.warehouse.settings.lookback_hours)
         again_from = datetime.combine(self.load.since or date.max, time.min)
@@ -166,7 +173,7 @@ class IncrementalLoad:
         return {row["stream"]: {"at": row["mark"], "rows": row["rows"]} for row in marks.collect()}
 
     def _settings(self) -> dict[str, str]:
-        """The settings that shape the table's rows. When one changes, the table is rebuilt."""
+        """The settings that shape the table's rows."""
         names = {name for node in lineage([self.model]) if isinstance(node, Model) for name in node.setting_names}
         return {name: repr(getattr(self.warehouse.settings, name)) for name in names}
 

@@ -26,6 +26,8 @@ class Settings:
         as_of: Stands in for "today" everywhere, so that any run can be reproduced.
         own_operator: Text that marks an operator name as the company's own.
         local_time_zone: Zone in which accountants read posting times.
+        own_terms: Further spellings of a `status`, `configuration` or `lift_method`, each with its standard term.
+        own_categories: Further report headers of the operating statement, each with its category.
         county_basins: Basins that cover only part of a state, as state -> county -> basin.
         unreported_companies: Codes of companies whose ledger values stay out of engineering reports.
         approved_scenarios: Planning runs that count as corporate reserves.
@@ -39,6 +41,8 @@ class Settings:
     as_of: date = DEFAULT_AS_OF
     own_operator: str = "OSTREVANE"
     local_time_zone: str = "America/Chicago"
+    own_terms: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    own_categories: Mapping[str, str] = field(default_factory=dict)
     county_basins: Mapping[str, Mapping[str, str]] = field(
         default_factory=lambda: {"TX": {"Ashvane": "Permian Basin", "Brimlock": "Permian Basin"}}
     )

@@ -30,9 +30,13 @@ class StreamingJob(ABC):
         self.output_dir = output_dir
         self.grain = grain
 
+    @abstractmethod
+    def project(self, changes: DataFrame) -> DataFrame:
+        """The columns that the job needs. Spark cannot prune a scan from inside a batch, so this runs before."""
+
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Take one batch into the tables. Taking it a second time must change nothing."""
+        """Take one projected batch into the tables. Taking it a second time must change nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -46,7 +50,7 @@ class StreamingJob(ABC):
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: every `interval` or, without one, until all that has landed is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = changes.writeStream.foreachBatch(lambda batch, _: self.apply(batch)).trigger(**trigger)
+        writer = self.project(changes).writeStream.foreachBatch(lambda batch, _: self.apply(batch)).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
     def table(self, name: str, key: Sequence[str], layout: Layout) -> StoredTable:

@@ -25,8 +25,11 @@ class LiveLedger(StreamingJob):
 
     feed = LEDGER_LINES
 
+    def project(self, changes: DataFrame) -> DataFrame:
+        return changes.select(*COPIED_COLUMNS, self.feed.is_delete().alias(IS_DELETED))
+
     def apply(self, batch: DataFrame) -> None:
-        apply_changes(self._lines(), batch.select(*COPIED_COLUMNS, self.feed.is_delete().alias(IS_DELETED)))
+        apply_changes(self._lines(), batch)
 
     def read(self) -> DataFrame:
         return without_deletes(self._lines().read())
@@ -40,10 +43,13 @@ class LoadMonitor(StreamingJob):
 
     feed = LEDGER_LINES
 
+    def project(self, changes: DataFrame) -> DataFrame:
+        is_late = holds(F.datediff(day_of(SYNCED_AT), "journal_date") > LATE_AFTER_DAYS)
+        return changes.select("gl_id", SYNCED_AT, "op", is_late.alias("is_late"))
+
     def apply(self, batch: DataFrame) -> None:
         seen = self.table("changes", ["gl_id", SYNCED_AT], Layout(period_of=SYNCED_AT))
-        is_late = holds(F.datediff(day_of(SYNCED_AT), "journal_date") > LATE_AFTER_DAYS)
-        apply_changes(seen, batch.select("gl_id", SYNCED_AT, "op", is_late.alias("is_late")))
+        apply_changes(seen, batch)
         refresh_rollup(self._days(), seen, _daily_counts)
 
     def read(self) -> DataFrame:

@@ -28,8 +28,8 @@ class UnitMonths(StreamingJob):
 
     feed = ALLOCATIONS
 
-    def apply(self, batch: DataFrame) -> None:
-        records = batch.select(
+    def project(self, changes: DataFrame) -> DataFrame:
+        return changes.select(
             "idrec",
             F.col("idrecunit").alias("unit_id"),
             month_of("dttm").alias("production_month"),
@@ -38,8 +38,10 @@ class UnitMonths(StreamingJob):
             self.feed.is_delete().alias(IS_DELETED),
             SYNCED_AT,
         )
+
+    def apply(self, batch: DataFrame) -> None:
         newest = self.table("records", ["idrec"], BY_MONTH)
-        apply_changes(newest, records)
+        apply_changes(newest, batch)
         refresh_rollup(self._totals(), newest, _monthly_totals)
 
     def read(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pumpjack.marts.drilling.activity import daily_drilling, drilling_summary
+from pumpjack.marts.ledger.accounts import chart_of_accounts
 from pumpjack.marts.marketing.gas import shrink_and_yield
 from pumpjack.marts.ownership.audit import decks_in_force
 from pumpjack.marts.ownership.company import lease_nri
@@ -12,6 +13,7 @@ from pumpjack.marts.production.volumes import well_months
 from pumpjack.marts.quality.ledger import ledger_balance_check
 from pumpjack.marts.subledger.receivables import receivable_aging
 from pumpjack.marts.wells.golden import golden_wells
+from pumpjack.marts.wells.headers import well_vocabularies
 from pumpjack.settings import DEFAULT_AS_OF
 from pumpjack.sources.tables import (
     DRILLING_RECORDS,
@@ -19,6 +21,7 @@ from pumpjack.sources.tables import (
     LEDGER_MASTERS,
     OUTSIDE_RECORDS,
     PLANNING_DOCS,
+    STATEMENT_SHEET,
     SUBLEDGER_LINES,
     UNIT_ENTRIES,
     WELL_RECORDS,
@@ -85,7 +88,9 @@ def test_receivables_are_netted_aged_and_paired(sources):
         for row in sorted(sources.evaluate(receivable_aging).collect())
     ]
     assert found == [
-        ("due_current 1000.00", False), ("due_current 1000.00", False), ("due_1_30 1000.00", True),
+        ("due_current 1000.00", False),
+        ("due_current 1000.00", False),
+        ("due_1_30 1000.00", True),
         ("due_1_30 1000.00", True),
         ("due_31_60 1000.00", True),
         ("due_61_90 1000.00", True),
@@ -171,3 +176,18 @@ def test_an_imbalance_of_one_cent_passes(sources):
         is_posted=True,
     )
     assert tuples(sources.evaluate(ledger_balance_check), "company_id", "imbalance") == [(2, "0.0200")]
+
+
+def test_a_company_can_add_its_own_terms_and_categories(sources):
+    sources.land(WELL_RECORDS, dict(record_id="w", kind="drilling", status="COMPLETING", lift_method="completing"))
+    terms = sources.evaluate(well_vocabularies, own_terms={"status": {"Completing": "PRODUCING"}})
+    assert tuples(terms, "status", "lift_method") == [("PRODUCING", "COMPLETING")]
+
+    sources.land(LEDGER_MASTERS, dict(master_id=1, kind="account", code="900 / 1"))
+    sources.land(
+        STATEMENT_SHEET,
+        dict(sheet_row=2, account="900 / 1"),
+        dict(sheet_row=1, report_header="AUDIT", logic="TITLE ONLY"),
+    )
+    assert tuples(sources.evaluate(chart_of_accounts), "category") == [(None,)]
+    assert tuples(sources.evaluate(chart_of_accounts, own_categories={"AUDIT": "G&A"}), "category") == [("G&A",)]
