@@ -34,10 +34,11 @@ def changed_since(rows: DataFrame, stream: Column, marks: Mapping[str, datetime
     The mark itself is included because more rows with that time may have landed since it was taken.
     Of a feed that is landed by day, the folders before the earliest mark are not read.
     """
-    starts = {name: mark or datetime.min for name, mark in marks.items()}
+    earliest = min(mark or datetime.min for mark in marks.values())
+    later = {name: timestamp_literal(mark) for name, mark in marks.items() if mark and mark > earliest}
     if SYNCED_ON in rows.columns:
-        rows = rows.where(F.col(SYNCED_ON) >= date_literal(min(starts.values()).date()))
-    return rows.where(F.col(SYNCED_AT) >= decode(stream, {name: timestamp_literal(at) for name, at in starts.items()}))
+        rows = rows.where(F.col(SYNCED_ON) >= date_literal(earliest.date()))
+    return rows.where(F.col(SYNCED_AT) >= decode(stream, later, timestamp_literal(earliest)))
 
 
 def upsert(

@@ -34,7 +34,11 @@ class Location:
         """The names of a folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path)]
+        # Joined inside the JVM, as a long-running stream leaves far too many versions to fetch one by one.
+        statuses = self.file_system.listStatus(self.hadoop_path)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self.spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        return [path.rpartition("/")[2] for path in joined.split("\n") if path]
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder; 0 if there is neither."""

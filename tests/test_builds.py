@@ -1,5 +1,6 @@
 """Multi-table jobs: order, tests, failure and resumption."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -71,7 +72,8 @@ def test_nightly_build_stores_every_table_right(spark, data_dir, output_dir):
     source_dir = str(data_dir / "sf0.001")
     summary = {row.table_name: row for row in nightly_build(spark, source_dir, output_dir).collect()}
     assert len(summary) == 53
-    for table in tables_of(NIGHTLY_JOBS):
+
+    def check(table):
         stored = read_table(spark, f"{output_dir}/{table.name}").toArrow()
         if table.name in summary:
             assert_same_rows(stored, run_sql(source_dir, table.name))
@@ -79,6 +81,9 @@ def test_nightly_build_stores_every_table_right(spark, data_dir, output_dir):
             parents = [summary[node.name] for node in lineage(table.inputs) if node.name in summary]
             assert all(parent.build_order < summary[table.name].build_order for parent in parents)
 
+    with ThreadPoolExecutor(8) as threads:
+        list(threads.map(check, tables_of(NIGHTLY_JOBS)))
+
 
 def test_a_chosen_job_brings_its_ancestors():
     names = [table.name for table in tables_of(["scorecard"])]
