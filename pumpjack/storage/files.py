@@ -37,7 +37,7 @@ class Location:
         # Joined inside the JVM, as a long-running stream leaves far too many versions to fetch one by one.
         statuses = self.file_system.listStatus(self.hadoop_path)
         paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        joined = getattr(self.spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in joined.split("\n") if path]
 
     def size(self) -> int:
