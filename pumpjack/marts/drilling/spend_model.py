@@ -27,7 +27,9 @@ def _features() -> Column:
 def spend_category_model(lines: DataFrame) -> DataFrame:
     """Every cost line with its role in training, its most likely category and that category's probability."""
     roles = [(F.col("category").isNull(), "uncoded"), (F.left(F.md5("idrec"), F.lit(1)).isin(*HELD_OUT_DIGITS), "test")]
-    examples = lines.select("idrec", "category", classify(roles, "train").alias("role"), _features().alias("features"))
-    weights = fit_weights(examples.where(F.col("role") == "train"), "features", "category", Scratch(lines.sparkSession))
-    predicted = predict(examples, ["idrec", "category", "role"], "features", weights)
-    return predicted.withColumnRenamed("label", "predicted_category")
+    scratch = Scratch(lines.sparkSession)
+    examples = scratch.keep(
+        lines.select("idrec", "category", classify(roles, "train").alias("role"), _features().alias("features"))
+    )
+    weights = fit_weights(examples.where(F.col("role") == "train"), "features", "category", scratch)
+    return predict(examples, "features", weights).drop("features").withColumnRenamed("label", "predicted_category")

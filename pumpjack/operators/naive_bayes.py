@@ -5,13 +5,13 @@ The model is a table, so neither the vocabulary nor the list of labels has to fi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpjack.functions.aggregates import sum_where
 from pumpjack.functions.nulls import or_zero
+from pumpjack.operators.joins import lookup
+from pumpjack.operators.ranking import best_per_key
 from pumpjack.storage.scratch import Scratch
 
 # A feature that every row has. It carries each label's prior, and the terms of the features that the
@@ -39,18 +39,25 @@ def fit_weights(examples: DataFrame, features: str, label: str, scratch: Scratch
     return priors.unionByName(evidence)
 
 
-def predict(rows: DataFrame, keys: Sequence[str], features: str, weights: DataFrame) -> DataFrame:
-    """(keys, label, confidence): each row's most probable label; null if the model knows none."""
-    occurrences = rows.select(
-        *keys, F.array_size(features).alias("feature_count"), F.explode(F.array_append(features, ALWAYS)).alias("seen")
+def predict(rows: DataFrame, features: str, weights: DataFrame) -> DataFrame:
+    """Add each row's most probable `label` and its `confidence`; null and 0 if the model knows no label.
+
+    Scoring costs a row per feature and label, so each distinct set of features is scored only once.
+    """
+    rows = rows.withColumn("_case", F.unhex(F.md5(F.to_json(F.sort_array(features)))))
+    occurrences = best_per_key(rows.select("_case", features), ["_case"], "_case").select(
+        "_case",
+        F.array_size(features).alias("feature_count"),
+        F.explode(F.array_append(features, ALWAYS)).alias("seen"),
     )
     # Null-safe equality keeps common features splittable, as in `pumpjack.operators.joins`.
     matched = occurrences.join(weights, F.col("seen").eqNullSafe(F.col("feature")), "left")
     # Rounding makes ties between labels independent of the order in which terms were added.
     score = F.floor(F.sum(F.col("weight") + F.col("feature_count") * F.col("per_feature")) * 1e9 + 0.5) / 1e9
-    scores = matched.groupBy(*keys, "label").agg(score.alias("score"))
-    gap = F.max("score").over(Window.partitionBy(*keys)) - F.col("score")
-    return scores.withColumn("gap", gap).groupBy(*keys).agg(
+    scores = matched.groupBy("_case", "label").agg(score.alias("score"))
+    gap = F.max("score").over(Window.partitionBy("_case")) - F.col("score")
+    verdicts = scores.withColumn("gap", gap).groupBy("_case").agg(
         F.min(F.when(F.col("gap") == 0, F.col("label"))).alias("label"),
         or_zero(F.try_divide(F.lit(1.0), F.sum(F.exp(-F.col("gap"))))).alias("confidence"),
     )
+    return lookup(rows, verdicts, "_case").drop("_case")

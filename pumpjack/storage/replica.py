@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.nulls import holds, present
-from pumpjack.operators.changes import NEWEST_FIRST, SYNCED_AT, align_schema
+from pumpjack.operators.changes import NEWEST_FIRST, SYNCED_AT, align_schema, same_columns
 from pumpjack.operators.ranking import best_per_key
 from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable
@@ -26,15 +26,18 @@ def apply_changes(table: StoredTable, changes: DataFrame, on_schema_change: str
         table.publish(table.write(newest))
         return
 
-    stored = align_schema(table.read_around(base, changes.select(*table.key)), changes, on_schema_change)
+    stored = table.read_around(base, changes.select(*table.key))
+    aligned = align_schema(stored, changes, on_schema_change)
     # With its period in the address of an outdated row, the merge need not search the whole table again.
     address = list(dict.fromkeys(filter(None, [*table.key, table.layout.period_of])))
-    known = stored.join(newest.select(*table.key), table.key, "left_semi").select(
+    known = aligned.join(newest.select(*table.key), table.key, "left_semi").select(
         *table.key, F.col(SYNCED_AT).alias("_stored_at"), F.struct(*address).alias("_address")
     )
     winners = newest.join(known, table.key, "left").where(~holds(F.col("_stored_at") >= F.col(SYNCED_AT)))
     with Scratch(table.spark) as scratch:
         winners = scratch.keep(winners)
+        if same_columns(stored, changes) and winners.isEmpty():
+            return
         outdated = winners.where(present("_address")).select("_address.*")
         table.publish(table.merge(base, winners.select(changes.columns), outdated, on_schema_change))
 

@@ -166,8 +166,8 @@ def test_naive_bayes_matches_the_textbook_formula(spark):
 
     with Scratch(spark) as scratch:
         weights = fit_weights(frame(spark, "words array<string>, kind string", *training), "words", "kind", scratch)
-        found = predict(frame(spark, "id int, words array<string>", *enumerate(cases)), ["id"], "words", weights)
-        assert tuples(found) == [(number, *posterior(features)) for number, features in enumerate(cases)]
+        found = predict(frame(spark, "id int, words array<string>", *enumerate(cases)), "words", weights)
+        assert tuples(found.drop("words")) == [(number, *posterior(features)) for number, features in enumerate(cases)]
 
 
 def test_spend_model_beats_guessing_on_held_out_lines(spark, data_dir):

@@ -24,6 +24,7 @@ from pumpjack.sources.tables import (
     UNIT_ENTRIES,
     WELL_RECORDS,
 )
+from pumpjack.storage import layout
 from pumpjack.storage.table import StoredTable
 from tests.support import ALL_FEEDS, MODELS, arrow_table, assert_same_rows, run_sql, tuples
 
@@ -94,6 +95,16 @@ def test_a_feed_landed_by_day_is_read_from_its_mark_only(spark, tmp_path, output
     assert publish(spark, str(tmp_path), output_dir, descriptions).count() == 3
 
 
+def test_a_table_that_outgrows_its_periods_is_rebuilt(spark, sources, output_dir, monkeypatch):
+    dated = replace(descriptions, transform=lambda lines: lines, layout=layout.Layout(period_of="journal_date"))
+    sources.land(LEDGER_LINES, dict(gl_id=1, journal_date="2024-03-09"))
+    table = store(spark, sources.path, output_dir, [dated]).table(dated)
+    assert list(table.current().folders) == ["2024-01-01"]
+    monkeypatch.setattr(layout, "MONTHLY_FROM_BYTES", 1)
+    store(spark, sources.path, output_dir, [dated])
+    assert list(table.current().folders) == ["2024-03-01"]
+
+
 def test_each_meter_type_has_its_own_mark(spark, sources, output_dir):
     sources.land(UNIT_ENTRIES, dict(idrec="m", kind="meter"))
     sources.land(

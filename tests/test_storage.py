@@ -110,6 +110,9 @@ def test_replica_follows_new_columns_or_refuses_them(spark, output_dir):
     assert replica.current() == before
 
     apply_changes(replica, load)
+    merged = replica.current()
+    apply_changes(replica, load)
+    assert replica.current() == merged
     assert tuples(without_deletes(replica.read()), "id", "new") == [(1, None), (2, 8)]
     # A dropped column that comes back does not bring its old values with it.
     apply_changes(replica, frame(spark, f"{common}, old int", (2, "2024-02-01", False, 3, 9)))
