@@ -23,7 +23,7 @@ from pumpjack.operators.reshape import union_all
 from pumpjack.plans.model import Model, lineage
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.storage.scratch import Scratch
-from pumpjack.storage.table import StoredTable, Version
+from pumpjack.storage.table import MAX_BROADCAST_KEYS, StoredTable, Version
 
 DIGEST_SCHEMA = "key_hash bigint, row_hash bigint"
 
@@ -98,13 +98,9 @@ class IncrementalLoad:
             return None
 
         ids = arrived.select(*self.facts.key)
-        if outdated is None:
-            # The newest version of a changed record is among the arrivals, so no history is read.
-            ids, versions = ids.distinct(), arrived
-        else:
-            ids = scratch.keep(ids.union(outdated).distinct())
-            versions = keep_matching(self.history, ids, self.facts.key)
-
+        ids = _key_set(ids if outdated is None else ids.union(outdated), scratch)
+        # The newest version of a changed record is among the arrivals, so only outdated facts need history.
+        versions = arrived if outdated is None else keep_matching(self.history, ids, self.facts.key)
         if self.spec.scope:
             replaced, rows = self._recompute_groups(ids, scratch)
         else:
@@ -121,8 +117,8 @@ class IncrementalLoad:
         """The groups that any version of the changed records belongs to, and those groups' new rows."""
         key, scope = self.facts.key, list(self.spec.scope)
         membership = self.history.select(*key, *(F.expr(sql).alias(name) for name, sql in self.spec.scope.items()))
-        groups = scratch.keep(keep_matching(membership, ids, key).select(*scope).distinct())
-        members = keep_matching(membership, groups, scope, nulls_match=True).select(*key).distinct()
+        groups = _key_set(keep_matching(membership, ids, key).select(*scope), scratch)
+        members = _key_set(keep_matching(membership, groups, scope, nulls_match=True).select(*key), scratch)
         rows = self._rows(self.facts.stage(keep_matching(self.history, members, key)))
         return groups, keep_matching(rows, groups, scope, nulls_match=True)
 
@@ -178,6 +174,12 @@ class IncrementalLoad:
         return {name: repr(getattr(self.warehouse.settings, name)) for name in names}
 
 
+def _key_set(keys: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct keys, stored and counted. If few, they are broadcast and spare the history a shuffle."""
+    keys = scratch.keep(keys.distinct())
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def _time_of(mark: dict[str, str | int]) -> datetime:
     return datetime.fromisoformat(mark["at"])
 

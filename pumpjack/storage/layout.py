@@ -23,6 +23,9 @@ DAILY_FROM_BYTES = 2**39
 # Into how many slices a partition is cut for writing. Adaptive execution joins small ones and splits large ones.
 SALTS = {"year": 64, "month": 8, "day": 2}
 
+# Small row groups let statistics skip more of a sorted file, and let several tasks share one.
+ROWS_PER_ROW_GROUP = 2**17
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -72,6 +75,14 @@ class Layout:
         order = [PARTITION, *self.cluster_by] if self.is_partitioned else self.cluster_by
         return labelled.sortWithinPartitions(*order) if order else labelled
 
+    def parquet_options(self) -> dict[str, bool | int]:
+        """The writer's options for these files."""
+        return {
+            "parquet.block.row.count.limit": ROWS_PER_ROW_GROUP,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            **{f"parquet.bloom.filter.enabled#{name}": True for name in self.point_lookups},
+        }
+
 
 def grain_for(source_bytes: int) -> str:
     """The length of period that suits a table built from a source of this size."""

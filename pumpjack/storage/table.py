@@ -174,8 +174,7 @@ class StoredTable:
         folder = self.new_folder()
         target = self.location / folder
         rows = self.layout.in_file_order(labelled)
-        options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.layout.point_lookups}
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        options = self.layout.parquet_options()
         if not self.layout.is_partitioned:
             rows.drop(PARTITION).write.options(**options).parquet(target.path)
             return {WHOLE_TABLE: [folder]}

@@ -12,6 +12,7 @@ from pumpjack.marts.drilling.activity import drilling_costs
 from pumpjack.marts.planning.series import daily_forecast
 from pumpjack.marts.production.readings import meter_readings
 from pumpjack.marts.production.volumes import production_daily
+from pumpjack.plans import incremental
 from pumpjack.plans.build import BuildError
 from pumpjack.plans.model import Incremental, model
 from pumpjack.plans.run import catch_up, publish, store
@@ -120,7 +121,8 @@ def test_each_meter_type_has_its_own_mark(spark, sources, output_dir):
     assert publish(spark, sources.path, output_dir, meter_readings).count() == 4
 
 
-def test_the_runner_up_takes_over_a_deleted_or_moved_day(spark, sources, output_dir):
+def test_the_runner_up_takes_over_a_deleted_or_moved_day(spark, sources, output_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", 0)
     sources.land(WELL_RECORDS, dict(record_id="u", kind="production", record_type="pvunitcomp"))
     sources.land(
         ALLOCATIONS,
