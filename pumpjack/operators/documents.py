@@ -13,9 +13,9 @@ from pumpjack.functions.nulls import ColumnOrName, clean_text, present
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
 # A bare cast would also take `NaN`, `Infinity` and `30d`.
-PLAIN_NUMBER = r"^ *[-+]?(\d+\.?\d*|\.\d+)([eE](-\d+|\+?[12]?\d?\d))? *\z"
+PLAIN_NUMBER = r"^ *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *\z"
 
-SERIES_SCHEMA = "array<struct<phase string, series array<struct<startDate string, volumes array<double>>>>>"
+SERIES_SCHEMA = "array<struct<phase string, series array<struct<startDate string, volumes array<string>>>>>"
 
 
 def parse_json(rows: DataFrame, column: str, schema: str) -> DataFrame:
@@ -30,17 +30,20 @@ def parse_json(rows: DataFrame, column: str, schema: str) -> DataFrame:
     # The slower variant parser sees only the documents that the streaming one stumbled over.
     salvaged = F.try_variant_get(F.try_parse_json("_misfit"), "$._document", schema)
     document = F.when(present("_misfit"), salvaged).when(F.col("_complete"), F.col("_document"))
+    # Trailing text may pass for more of that object, or for more of an array, but never for both.
+    ends_with_text = F.json_array_length(F.concat(F.lit("["), column, F.lit("]"))) == 1
     # As a generator the parse runs once; as a projection it would be copied into every later filter.
     return (
-        rows.select("*", F.inline_outer(F.array(parsed)))
+        rows.select("*", F.inline_outer(F.array(F.when(ends_with_text, parsed))))
         .withColumn(column, document)
         .drop("_document", "_complete", "_misfit")
     )
 
 
 def json_number(text: ColumnOrName) -> Column:
-    """A value declared as `string` that holds a JSON number or numeric text; anything else is null."""
-    return F.regexp_extract(text, PLAIN_NUMBER, 0).try_cast("double")
+    """A value declared as `string` that holds a finite JSON number or numeric text; anything else is null."""
+    number = F.regexp_extract(text, PLAIN_NUMBER, 0).try_cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def explode_series(documents: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
@@ -52,6 +55,6 @@ def explode_series(documents: DataFrame, column: str, keep: Sequence[str]) -> Da
     series = phases.select(*keep, clean_text("phase").alias("phase"), F.inline_outer("series"))
     dated = series.withColumn("start_date", parse_iso_date("startDate")).where(present("start_date"))
     days = dated.select(*keep, "phase", "start_date", F.posexplode("volumes").alias("position", "volume"))
-    return days.where(F.abs("volume") < math.inf).select(
+    return days.withColumn("volume", json_number("volume")).where(present("volume")).select(
         *keep, "phase", "start_date", F.date_add("start_date", "position").alias("volume_date"), "volume"
     )

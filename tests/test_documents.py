@@ -16,6 +16,11 @@ def test_malformed_documents_are_null_and_misfits_spare_their_neighbours(spark):
         '{"A": 1': (None, None),
         '{"A": 1}}': (None, None),
         '{"A": 1} trailing': (None, None),
+        '{"A": 9}, "x": 1': (None, None),
+        '{"A": 9, "L": 5}} junk': (None, None),
+        '{"A": 9}, {"A": 8}': (None, None),
+        '{"A": 9}] junk': (None, None),
+        '{"A": 9}, "_complete": true}': (None, None),
         "{'A': 1}": (None, None),
         '[{"A": 1}]': (None, None),
         "null": (None, None),
@@ -37,17 +42,19 @@ def test_a_document_is_parsed_once_however_often_it_is_used(spark):
 
 def test_numbers_may_be_text(spark):
     cases = {
-        "12": 12, " -1.5e2 ": -150, "n/a": None, "": None, "NaN": None, "Infinity": None, "30d": None, "true": None
+        "12": 12, " -1.5e2 ": -150, "n/a": None, "": None, "NaN": None, "Infinity": None, "30d": None, "true": None,
+        "1e300": 1e300, "1e999": None,
     }
     assert applied(spark, json_number, list(cases)) == list(cases.values())
 
 
 def test_missing_volumes_do_not_shift_dates(spark):
     body = """[{"phase": " oil ", "series": [
-        {"startDate": "2024-01-01", "volumes": [10, null, "8", "n/a", 6]},
+        {"startDate": "2024-01-01", "volumes": [10, null, "8", "n/a", 6, true, "30d", false, [1], 2.5e1]},
         {"startDate": "soon", "volumes": [1]},
         {"startDate": "2024-01-01", "volumes": []}]}, {"phase": "gas"}]"""
     days = explode_series(frame(spark, "id int, body string", (1, body), (2, body[:90])), "body", ["id"])
     assert tuples(days, "id", "phase", "volume_date", "volume") == [
-        (1, "oil", "2024-01-01", 10), (1, "oil", "2024-01-03", 8), (1, "oil", "2024-01-05", 6)
+        (1, "oil", "2024-01-01", 10), (1, "oil", "2024-01-03", 8), (1, "oil", "2024-01-05", 6),
+        (1, "oil", "2024-01-10", 25),
     ]
