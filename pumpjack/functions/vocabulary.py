@@ -32,23 +32,33 @@ STATE_CODES = {
 
 # Each standard term and the other ways in which source systems write it.
 STATUS_SYNONYMS = {
-    "PRODUCING": ["PRODUCER", "ACTIVE", "ESP", "FLOWING", "GAS LIFT"],
-    "SHUT_IN": ["SHUT-IN", "SI", "INACTIVE", "SUSPENDED"],
+    "PRODUCING": [
+        "PRODUCER", "ACTIVE", "ACT", "COMPLETING", "ESP", "ESP - OWNED", "FLOWING", "FLOWING - CASING",
+        "FLOWING - TUBING", "GAS LIFT",
+    ],
+    "SHUT_IN": [
+        "SHUT-IN", "SI", "INA", "SUSPENDED", "INACTIVE", "INACTIVE COMPLETED", "INACTIVE INJECTOR", "INACTIVE PRODUCER"
+    ],
     "INJECTING": ["INJECTOR", "INJ"],
     "TEMP_ABANDONED": ["TA", "T&A"],
-    "PLUGGED_ABANDONED": ["P & A", "ABANDONED"],
+    "PLUGGED_ABANDONED": ["P & A", "ABANDONED", "PLUGGED & ABANDONED", "PLUGGED AND ABANDONED"],
 }
 CONFIGURATION_SYNONYMS = {
-    "HORIZONTAL": ["MULTI-LATERAL", "HORIZONTAL RE-ENTRY"],
+    "HORIZONTAL": [
+        "MULTI-LATERAL", "MULTIPLE LATERALS", "HORIZONTAL RE-ENTRY", "PILOT & LATERAL", "PILOT & HORIZONTAL",
+        "PILOT HOLE AND LATERAL",
+    ],
     "DIRECTIONAL": ["DEVIATED", "DR"],
-    "UNKNOWN": ["UNDETERMINED"],
+    "UNKNOWN": ["UNDETERMINED", "SOUTH"],
 }
 LIFT_METHOD_SYNONYMS = {
     "ROD_PUMP": ["ROD PUMP", "PUMPING"],
     "GAS_LIFT": ["GAS LIFT"],
     "JET_PUMP": ["JET PUMP"],
+    "PLUNGER_GAS_LIFT": ["PLUNGER ASSISTED GAS LIFT"],
+    "PLUNGER_LIFT": ["PLUNGER LIFT - CONV"],
     "NON_OPERATED": ["NON-OP"],
-    None: ["SHUT IN", "TEMP ABANDONED", "UNKNOWN"],
+    None: ["SHUT IN", "TEMP ABANDONED", "PLUGGED & ABANDONED", "UNKNOWN"],
 }
 
 

@@ -179,15 +179,15 @@ def test_an_imbalance_of_one_cent_passes(sources):
 
 
 def test_a_company_can_add_its_own_terms_and_categories(sources):
-    sources.land(WELL_RECORDS, dict(record_id="w", kind="drilling", status="COMPLETING", lift_method="completing"))
-    terms = sources.evaluate(well_vocabularies, own_terms={"status": {"Completing": "PRODUCING"}})
-    assert tuples(terms, "status", "lift_method") == [("PRODUCING", "COMPLETING")]
+    sources.land(WELL_RECORDS, dict(record_id="w", kind="drilling", status="TESTING", lift_method="testing"))
+    terms = sources.evaluate(well_vocabularies, own_terms={"status": {"Testing": "PRODUCING"}})
+    assert tuples(terms, "status", "lift_method") == [("PRODUCING", "TESTING")]
 
     sources.land(LEDGER_MASTERS, dict(master_id=1, kind="account", code="900 / 1"))
     sources.land(
         STATEMENT_SHEET,
         dict(sheet_row=2, account="900 / 1"),
-        dict(sheet_row=1, report_header="AUDIT", logic="TITLE ONLY"),
+        dict(sheet_row=1, report_header="TRAINING", logic="TITLE ONLY"),
     )
     assert tuples(sources.evaluate(chart_of_accounts), "category") == [(None,)]
-    assert tuples(sources.evaluate(chart_of_accounts, own_categories={"AUDIT": "G&A"}), "category") == [("G&A",)]
+    assert tuples(sources.evaluate(chart_of_accounts, own_categories={"TRAINING": "G&A"}), "category") == [("G&A",)]
