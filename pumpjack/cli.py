@@ -16,6 +16,7 @@ from pumpjack.plans.nightly import nightly_build
 from pumpjack.plans.validation import refresh_validation
 from pumpjack.session import start_session
 from pumpjack.settings import Settings
+from pumpjack.storage.layout import GRAINS
 from pumpjack.storage.table import StoredTable
 from pumpjack.streaming.ledger import LiveLedger, LoadMonitor
 from pumpjack.streaming.production import UnitMonths
@@ -76,6 +77,11 @@ def _metrics(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table.read().show(truncate=False)
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for path in arguments.tables:
+        StoredTable(spark, path).compact(arguments.min_loads)
+
+
 def _expired(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for folder in StoredTable(spark, arguments.table).expired_folders(arguments.keep):
         print(folder)
@@ -107,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", parents=[folders], help="follow a feed's landing folder")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--interval", help="keep running, such as '5 minutes'; default: stop when caught up")
-    stream.add_argument("--grain", choices=["year", "month", "day"], default="month", help="period of a partition")
+    stream.add_argument("--grain", choices=GRAINS, default="month", help="period of a new table's partitions")
     stream.set_defaults(run=_stream)
 
     metrics = commands.add_parser("metrics", parents=[folders], help="store named drilling metrics as a table")
@@ -116,6 +122,11 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--where", nargs="+", action="append", default=[], help="a dimension and the values to keep")
     metrics.set_defaults(run=_metrics)
 
+    compact = commands.add_parser("compact", help="move the changes of past loads into the tables' partitions")
+    compact.add_argument("tables", nargs="+", help="folders of the tables")
+    compact.add_argument("--min-loads", type=int, default=1, help="leave tables that have had fewer loads since")
+    compact.set_defaults(run=_compact)
+
     expired = commands.add_parser("expired", help="list a table's folders that only old versions use")
     expired.add_argument("table", help="folder of the table")
     expired.add_argument("--keep", type=int, default=3, help="how many of the latest versions stay readable")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,17 @@ def month_of(moment: ColumnOrName) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def month_before(day: date) -> date:
+    """The first day of the last month that began before a day."""
+    return (day - timedelta(days=1)).replace(day=1)
+
+
+def month_range(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The array of months from one first day of a month to a later one, both included."""
+    count = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    return F.transform(F.sequence(F.lit(0), count), lambda step: F.add_months(first, step))
+
+
 def local_time(utc: ColumnOrName, zone: str) -> Column:
     """A UTC timestamp as the wall-clock time of a zone."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpjack.marts.field import operations
 from pumpjack.plans.run import catch_up, publish
+from pumpjack.settings import DEFAULT_AS_OF
 
 
 def field_assets(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -13,21 +16,29 @@ def field_assets(spark: SparkSession, source_dir: str, output_dir: str | None =
     return publish(spark, source_dir, output_dir, operations.field_assets)
 
 
-def field_production(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def field_production(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new production and disposition records, with uptime and oil equivalents."""
-    return catch_up(spark, source_dir, output_dir, operations.field_production)
+    return catch_up(spark, source_dir, output_dir, operations.field_production, as_of=as_of)
 
 
-def field_downtime(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def field_downtime(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new downtime events, making what can be made of their hand-typed dates and times."""
-    return catch_up(spark, source_dir, output_dir, operations.field_downtime)
+    return catch_up(spark, source_dir, output_dir, operations.field_downtime, as_of=as_of)
 
 
-def run_tickets(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_tickets(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new haul tickets, each with the tank or meter that it was written for."""
-    return catch_up(spark, source_dir, output_dir, operations.run_tickets)
+    return catch_up(spark, source_dir, output_dir, operations.run_tickets, as_of=as_of)
 
 
-def field_asset_readings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def field_asset_readings(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new tank, meter and equipment readings."""
-    return catch_up(spark, source_dir, output_dir, operations.field_asset_readings)
+    return catch_up(spark, source_dir, output_dir, operations.field_asset_readings, as_of=as_of)

@@ -59,7 +59,7 @@ def deck_dates(revisions: DataFrame, decks: DataFrame) -> DataFrame:
     deck_dates,
     key=["gl_id"],
     checks=[not_null("gl_id")],
-    layout=Layout(period_of="journal_date", cluster_by=["company_code", "journal_date", "main_account"]),
+    layout=Layout(period_of="journal_date", grain="month", cluster_by=["company_code", "journal_date", "main_account"]),
     incremental=Incremental(
         LEDGER,
         lookups={

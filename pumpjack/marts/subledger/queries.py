@@ -45,9 +45,11 @@ def partner_billing(spark: SparkSession, source_dir: str, output_dir: str | None
     return publish(spark, source_dir, output_dir, partners.partner_billing)
 
 
-def revenue_distribution(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def revenue_distribution(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new revenue lines into the fact of what each owner was paid."""
-    return catch_up(spark, source_dir, output_dir, partners.revenue_distribution)
+    return catch_up(spark, source_dir, output_dir, partners.revenue_distribution, as_of=as_of)
 
 
 def owner_statements(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pumpjack.functions.dates import date_literal, timestamp_literal
 from pumpjack.functions.rules import decode
@@ -29,16 +30,16 @@ def high_water_marks(rows: DataFrame, stream: Column) -> DataFrame:
 
 
 def changed_since(rows: DataFrame, stream: Column, marks: Mapping[str, datetime | None]) -> DataFrame:
-    """Rows that arrived at or after their stream's mark, and all rows of a stream whose mark is None.
+    """Rows that arrived at or after their stream's mark, and all rows of a stream that has none.
 
     The mark itself is included because more rows with that time may have landed since it was taken.
-    Of a feed that is landed by day, the folders before the earliest mark are not read.
+    Of a feed that is landed by day, the folders before the earliest of `marks` are not read.
     """
-    earliest = min(mark or datetime.min for mark in marks.values())
-    later = {name: timestamp_literal(mark) for name, mark in marks.items() if mark and mark > earliest}
+    earliest = min((mark or datetime.min for mark in marks.values()), default=datetime.min)
     if SYNCED_ON in rows.columns:
         rows = rows.where(F.col(SYNCED_ON) >= date_literal(earliest.date()))
-    return rows.where(F.col(SYNCED_AT) >= decode(stream, later, timestamp_literal(earliest)))
+    starts = {name: timestamp_literal(mark) for name, mark in marks.items() if mark}
+    return rows.where(F.col(SYNCED_AT) >= decode(stream, starts, timestamp_literal(datetime.min)))
 
 
 def upsert(
@@ -64,9 +65,14 @@ def upsert(
     return drop_matching(target, replaced, replaced.columns, nulls_match=True).unionByName(changes)
 
 
-def same_columns(target: DataFrame, load: DataFrame) -> bool:
-    """Whether both have the same column names and types, in any order."""
-    return dict(target.dtypes) == dict(load.dtypes)
+def columns_change(stored: StructType, load: StructType, on_change: str) -> bool:
+    """Whether a load's column names or types differ from a table's. With `fail` rather than `sync`, that raises."""
+    if on_change not in ("sync", "fail"):
+        raise ValueError(f"on_change must be 'sync' or 'fail', not {on_change!r}")
+    differing = sorted({field.simpleString() for field in stored} ^ {field.simpleString() for field in load})
+    if differing and on_change == "fail":
+        raise SchemaChangeError(f"columns differ from the stored table's: {differing}")
+    return bool(differing)
 
 
 def align_schema(target: DataFrame, load: DataFrame, on_change: str) -> DataFrame:
@@ -74,12 +80,8 @@ def align_schema(target: DataFrame, load: DataFrame, on_change: str) -> DataFram
 
     With `sync`, new columns are null and removed ones are dropped. With `fail`, any difference raises.
     """
-    if on_change not in ("sync", "fail"):
-        raise ValueError(f"on_change must be 'sync' or 'fail', not {on_change!r}")
-    if same_columns(target, load):
+    if not columns_change(target.schema, load.schema, on_change):
         return target.select(load.columns)
-    if on_change == "fail":
-        raise SchemaChangeError(f"columns differ from the stored table's: {sorted({*target.dtypes} ^ {*load.dtypes})}")
     stored = set(target.columns)
     return target.select(
         *((F.col(f.name) if f.name in stored else F.lit(None)).cast(f.dataType).alias(f.name) for f in load.schema)

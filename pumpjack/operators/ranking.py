@@ -29,10 +29,15 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def tied_for_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """All rows of each key that come first in an SQL sort order. Tied rows meet in one task."""
+    rank = F.expr(f"rank() over (partition by {', '.join(keys)} order by {order})")
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def latest_group(rows: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
     """All rows at each key's latest date. Aggregate first: tied rows meet in one task."""
-    rank = F.expr(f"rank() over (partition by {', '.join(keys)} order by {date} desc)")
-    return rows.where(present(date)).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return tied_for_first(rows.where(present(date)), keys, f"{date} desc")
 
 
 def current_and_prior(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:

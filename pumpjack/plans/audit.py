@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from pumpjack.operators.checks import ERROR, UNIQUE_KEY, Rule, check_references, check_table
-from pumpjack.plans.model import ForeignKey, Model
+from pumpjack.plans.model import Model
 from pumpjack.plans.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,17 +33,16 @@ class DataTestError(RuntimeError):
         self.results = results
 
 
-def audit(warehouse: Warehouse, model: Model, rows: DataFrame) -> list[CheckResult]:
+def audit(warehouse: Warehouse, model: Model, rows: DataFrame, stored: Collection[Model] = ()) -> list[CheckResult]:
     """Run a model's tests on its rows. Failed warnings are logged; a failed error raises `DataTestError`."""
     rules = [check for check in model.checks if isinstance(check, Rule)]
     results = [CheckResult(*row) for row in check_table(rows, model.key, rules).collect()]
 
-    for check in model.checks:
-        if isinstance(check, ForeignKey):
-            children = warehouse.frame(check.child) if check.child else rows
-            parents = warehouse.frame(check.parent).select(*check.parent.key)
-            [found] = check_references(children, {check.column: parents}).collect()
-            results.append(CheckResult(f"{check.column}_exists", check.severity, found.checked_rows, found.orphan_rows))
+    for check in model.references(stored):
+        children = warehouse.frame(check.child) if check.child else rows
+        parents = warehouse.frame(check.parent).select(*check.parent.key)
+        [found] = check_references(children, {check.column: parents}).collect()
+        results.append(CheckResult(f"{check.column}_exists", check.severity, found.checked_rows, found.orphan_rows))
 
     failed = [result for result in results if result.failures]
     if any(result.severity == ERROR for result in failed):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 
 from pumpjack.plans.audit import CheckResult, DataTestError, audit, key_check
 from pumpjack.plans.incremental import IncrementalLoad, Load
-from pumpjack.plans.model import ForeignKey, Model, Node, inputs_of, lineage
+from pumpjack.plans.model import Model, Node, lineage
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.feed import Staged
 from pumpjack.storage.scratch import Scratch
@@ -58,6 +58,7 @@ class Build:
         loads: The loads that each incremental table takes in turn.
         full_refresh: Rebuild incremental tables instead of merging into them.
         run_id: Names the run. Tables that a run of this name has finished are not built again.
+        only_if_missing: Those of the tables that are left as they are if they have ever been published.
         parallelism: How many steps may have Spark jobs running at once.
     """
 
@@ -66,6 +67,7 @@ class Build:
     loads: Sequence[Load] = (Load(),)
     full_refresh: bool = False
     run_id: str | None = None
+    only_if_missing: Sequence[Model] = ()
     parallelism: int = 8
 
     def run(self) -> dict[str, Outcome]:
@@ -76,9 +78,9 @@ class Build:
 
     def attempt(self) -> dict[str, Outcome]:
         """Build what can be built, and tell how each step ended, parents first."""
-        stored = {model: self.warehouse.table(model) for model in self.tables}
-        finished = {model for model, table in stored.items() if self._is_finished(table)}
-        steps = self._steps(finished)
+        stored = {model: self.warehouse.table(model) for model in [*self.warehouse.staging.values(), *self.tables]}
+        finished = {model for model, table in stored.items() if self._is_finished(model, table)}
+        steps = self._steps(stored, finished)
         slots = threading.Semaphore(self.parallelism)
 
         def run_step(node: Node, parents: list[Future[Outcome]]) -> Outcome:
@@ -101,33 +103,43 @@ class Build:
             for node, parents in steps.items():
                 in_callers_job_group = inheritable_thread_target(self.warehouse.spark)(run_step)
                 futures[node] = threads.submit(in_callers_job_group, node, [futures[parent] for parent in parents])
-        self.warehouse.forget_views(keep=[model for model in stored if futures[model].result().error is None])
+        self.warehouse.forget_views(keep=[node for node in stored.keys() & futures if not futures[node].result().error])
         return {node.name: future.result() for node, future in futures.items()}
 
-    def _steps(self, finished: set[Model]) -> dict[Node, list[Node]]:
+    def _steps(self, stored: Mapping[Model, StoredTable], finished: set[Model]) -> dict[Node, list[Node]]:
         """The tables and the inputs worth computing once, each with the steps that it has to wait for."""
+        in_parts = {
+            model
+            for model, table in stored.items()
+            if model.incremental and (self.loads[0].until or (not self.full_refresh and table.current()))
+        }
 
-        def reads(node: Node) -> list[Node]:
-            if node in finished:
-                return []
-            checks = node.checks if node in self.tables else ()
-            return [*inputs_of(node), *(check.parent for check in checks if isinstance(check, ForeignKey))]
+        def tested_against(node: Node) -> list[Node]:
+            return [check.parent for check in node.references(self.tables)] if node in stored else []
+
+        def reads_whole(node: Node) -> list[Node]:
+            """A load reads its lookups a second time, to notice changes, but may need only some of its facts."""
+            lookups = list(node.incremental.lookups) if node in stored and node.incremental else []
+            inputs = lookups if node in in_parts else self.warehouse.inputs_of(node)
+            return [] if node in finished else [*inputs, *lookups, *tested_against(node)]
 
         def waits_for(node: Node) -> list[Node]:
-            after = node.after if isinstance(node, Model) else ()
-            return [*reads(node), *(table for table in after if table in self.tables)]
-
-        nodes = lineage(self.tables, waits_for)
-        readers = Counter(parent for node in nodes for parent in reads(node))
-        for table in self.tables:
-            if table.incremental and table not in finished:
-                # A load reads its lookups a second time, to notice changes, but stages its own facts.
-                readers.update(table.incremental.lookups.keys())
-                readers[table.incremental.facts] -= 1
-        steps = [node for node in nodes if node in self.tables or (readers[node] > 1 and _is_costly(node))]
+            after = [table for table in node.after if table in stored] if isinstance(node, Model) else []
+            return after if node in finished else [*self.warehouse.inputs_of(node), *tested_against(node), *after]
+
+        readers = Counter(parent for node in lineage(self.tables, reads_whole) for parent in reads_whole(node))
+        shared = {node for node, count in readers.items() if count > 1 and self._is_costly(node)}
+        steps = [node for node in lineage(self.tables, waits_for) if node in stored or node in shared]
         return {step: [node for node in lineage([step], waits_for)[:-1] if node in steps] for step in steps}
 
-    def _is_finished(self, table: StoredTable) -> bool:
+    def _is_costly(self, node: Node) -> bool:
+        if isinstance(node, Staged):
+            return node.feed.marker is not None and not self.warehouse.is_stored(node)
+        return isinstance(node, Model) and node.shared
+
+    def _is_finished(self, model: Model, table: StoredTable) -> bool:
+        if model in self.only_if_missing:
+            return table.current() is not None
         version = table.current() if self.run_id else None
         return version is not None and version.notes["run_id"] == self.run_id
 
@@ -136,15 +148,15 @@ class Build:
             partitions_of = self.warehouse.frame(model.partitions_of) if model.partitions_of else None
             self._publish(model, table, table.write(self.warehouse.compute(model), partitions_of), self.run_id)
             return
-        digest_folder = None
-        for number, load in enumerate(self.loads, start=1):
+        digest_folder, loads = None, self.loads if model in self.tables else [Load()]
+        for number, load in enumerate(loads, start=1):
             step = IncrementalLoad(self.warehouse, model, table, load, None if load.with_parents else digest_folder)
             if draft := step.draft(None if self.full_refresh and number == 1 else table.current()):
-                self._publish(model, table, draft, self.run_id if number == len(self.loads) else None)
+                self._publish(model, table, draft, self.run_id if number == len(loads) else None)
             digest_folder = None if load.with_parents else step.digest_folder
 
     def _publish(self, model: Model, table: StoredTable, draft: Version, run_id: str | None) -> None:
-        checks = audit(self.warehouse, model, table.read(draft))
+        checks = audit(self.warehouse, model, table.read(draft), self.tables)
         row_count = key_check(checks).checked_rows
         table.publish(draft.noting(run_id=run_id, row_count=row_count, checks=[c._asdict() for c in checks]))
         log.info("published %s version %d with %d rows", model.name, draft.number, row_count)
@@ -154,9 +166,3 @@ class Build:
         version = table.current()
         self.warehouse.provide(model, table.read(version))
         return [CheckResult(**check) for check in version.notes["checks"]]
-
-
-def _is_costly(node: Node) -> bool:
-    if isinstance(node, Staged):
-        return node.feed.marker is not None
-    return isinstance(node, Model) and node.shared

@@ -4,11 +4,13 @@ A load's progress is noted in the table version that it produces. Rows and progr
 visible together, and a load that is stopped or repeated can neither lose nor double a change.
 
 Progress has two parts: a high-water mark for the facts, and a digest of the lookups (a hash of each of
-their rows), by which the next load finds the facts whose well, account or parent has changed.
+their rows), by which the next load finds the facts whose well, account or parent has changed. Those facts
+are looked for in the feed's staged table. Only a backfill, or a run without one, reads the raw history for them.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
@@ -17,15 +19,18 @@ from pyspark.sql import functions as F
 
 from pumpjack.functions.dates import timestamp_literal
 from pumpjack.functions.nulls import present
-from pumpjack.operators.changes import SYNCED_AT, changed_since, high_water_marks
-from pumpjack.operators.joins import keep_matching
+from pumpjack.operators.changes import NEWEST_FIRST, SYNCED_AT, changed_since, columns_change, high_water_marks
+from pumpjack.operators.joins import drop_matching, keep_matching
+from pumpjack.operators.ranking import best_per_key
 from pumpjack.operators.reshape import union_all
 from pumpjack.plans.model import Model, lineage
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.storage.scratch import Scratch
-from pumpjack.storage.table import MAX_BROADCAST_KEYS, StoredTable, Version
+from pumpjack.storage.table import StoredTable, Version
 
 DIGEST_SCHEMA = "key_hash bigint, row_hash bigint"
+# Keys are ids and dates, so this many take some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
 
 # For each kind of fact: its latest arrival time, and the number of raw rows that carry it.
 Marks = dict[str, dict[str, str | int]]
@@ -68,58 +73,90 @@ class IncrementalLoad:
             raw = raw.where(F.col(SYNCED_AT) < timestamp_literal(load.until))
         self.history = self.facts.history(raw)
         self.warehouse = warehouse.replacing(self.facts.feed, raw) if load.with_parents else warehouse
-        self.lookups = {node: self.warehouse.frame(node) for node in self.spec.lookups}
+        self.lookups = {node: self.warehouse.frame(node) for node, referring in self.spec.lookups.items() if referring}
+        uses_staged = warehouse.is_stored(self.facts) and not load.until
+        self.staged_table = warehouse.table(warehouse.staging[self.facts.feed]) if uses_staged else None
+        self.searched = warehouse.frame(self.facts) if uses_staged else self.history
 
     def draft(self, base: Version | None) -> Version | None:
-        """The version that follows `base`, or None if the load brings nothing new."""
-        if base and self.load.until and self.load.until.isoformat() <= base.notes.get("loaded_until", ""):
-            return None
-        if base and self._can_build_on(base):
-            with Scratch(self.warehouse.spark) as scratch:
-                return self._merge_changes(base, scratch)
-
-        staged = self.facts.stage(self.history) if self.load.until else self.warehouse.frame(self.facts)
-        return self._with_progress(self.table.write(self._rows(staged)), self._marks(self.history))
+        """The version that follows `base`, or None if the load brings nothing new.
 
-    def _can_build_on(self, base: Version) -> bool:
-        """A table is rebuilt if it is empty, was built under other settings, or has outgrown its periods."""
-        is_comparable = base.notes.get("settings") == self._settings() and base.grain == self.table.grain
-        return is_comparable and base.notes["row_count"] > 0
-
-    def _merge_changes(self, base: Version, scratch: Scratch) -> Version | None:
+        A table that is empty, or whose columns, logic or settings have changed, is backfilled in its own layout.
+        """
+        if base is None:
+            return self._rebuild(base)
+        if self.load.until and self.load.until.isoformat() <= base.notes["loaded_until"]:
+            return None
+        arrived = self._arrivals(base)
+        rows = self._rows(self.facts.stage(arrived))
+        is_altered = columns_change(base.columns, rows.schema, self.spec.on_schema_change)
+        is_altered |= base.notes["definition"] != self._definition()
+        if is_altered and self.spec.update_columns is not None:
+            raise ValueError(f"{self.model.name} has changed, and only a full refresh may drop what it first loaded")
+        if is_altered or base.notes["row_count"] == 0:
+            return self._rebuild(base)
+        with Scratch(self.warehouse.spark) as scratch:
+            return self._merge_changes(base, arrived, rows, scratch)
+
+    def _rebuild(self, base: Version | None) -> Version:
+        rows = self._rows(self.facts.stage(self.history)) if self.load.until else self.warehouse.compute(self.model)
+        return self._with_progress(self.table.write(rows, layout=base and base.layout), self._marks(self.history))
+
+    def _arrivals(self, base: Version) -> DataFrame:
         lookback = timedelta(hours=self.warehouse.settings.lookback_hours)
         again_from = datetime.combine(self.load.since or date.max, time.min)
-        starts = dict.fromkeys(self.facts.kinds or [self.facts.name])
-        starts |= {kind: min(_time_of(mark) - lookback, again_from) for kind, mark in base.notes["marks"].items()}
-        arrived = changed_since(self.history, self._stream(), starts)
+        starts = {kind: min(_time_of(mark) - lookback, again_from) for kind, mark in base.notes["marks"].items()}
+        return changed_since(self.history, self._stream(), dict.fromkeys(self.facts.kinds) | starts)
+
+    def _merge_changes(self, base: Version, arrived: DataFrame, rows: DataFrame, scratch: Scratch) -> Version | None:
+        """`rows` are those of the arrivals alone, which hold the newest version of every record that has changed."""
         marks = base.notes["marks"] | self._marks(arrived)
         outdated = self._ids_with_changed_lookups(base)
-        if marks == base.notes["marks"] and outdated is None and not (lookback or self.load.since):
-            return None
-
-        ids = arrived.select(*self.facts.key)
-        ids = _key_set(ids if outdated is None else ids.union(outdated), scratch)
-        # The newest version of a changed record is among the arrivals, so only outdated facts need history.
-        versions = arrived if outdated is None else keep_matching(self.history, ids, self.facts.key)
+        takes_again = self.warehouse.settings.lookback_hours or self.load.since
+        if marks == base.notes["marks"] and not takes_again:
+            if outdated is None:
+                return None
+            arrived = arrived.limit(0)
+
+        key = self.facts.key
+        replaced = arrived.select(*key)
         if self.spec.scope:
-            replaced, rows = self._recompute_groups(ids, scratch)
-        else:
-            replaced, rows = ids, self._rows(self.facts.stage(versions))
-        draft = self.table.merge(base, scratch.keep(rows), replaced, self.spec.on_schema_change)
-        return self._with_progress(draft, marks)
+            ids = replaced if outdated is None else replaced.union(outdated)
+            replaced, rows = self._recompute_groups(base, _key_set(ids, scratch), scratch)
+        elif outdated is not None:
+            outdated = _key_set(drop_matching(outdated, replaced, key), scratch)
+            rows = self._rows(self.facts.stage(arrived).unionByName(self._live(outdated)))
+            replaced = replaced.union(outdated)
+        elif self.spec.update_columns is not None:
+            # A version that is read again must not overwrite anything a second time.
+            unseen = drop_matching(best_per_key(arrived, key, NEWEST_FIRST), self.table.read(base), [*key, SYNCED_AT])
+            unseen = scratch.keep(unseen)
+            replaced, rows = unseen.select(*key), self._rows(self.facts.stage(unseen))
+        return self._with_progress(self.table.merge(base, rows, replaced, self.spec.update_columns), marks)
 
     def _with_progress(self, draft: Version, marks: Marks) -> Version:
         return replace(draft, side_folder=self._save_digest()).noting(
-            marks=marks, loaded_until=(self.load.until or date.max).isoformat(), settings=self._settings()
+            marks=marks,
+            loaded_until=(self.load.until or date.max).isoformat(),
+            definition=self._definition(),
+            staged_version=self.staged_table.published().number if self.staged_table else 0,
         )
 
-    def _recompute_groups(self, ids: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """The groups that any version of the changed records belongs to, and those groups' new rows."""
+    def _live(self, ids: DataFrame) -> DataFrame:
+        """The staged facts with some ids."""
+        found = keep_matching(self.searched, ids, self.facts.key)
+        return found if self.staged_table else self.facts.stage(found)
+
+    def _recompute_groups(self, base: Version, ids: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The groups that the changed records belong or belonged to, and those groups' new rows."""
         key, scope = self.facts.key, list(self.spec.scope)
-        membership = self.history.select(*key, *(F.expr(sql).alias(name) for name, sql in self.spec.scope.items()))
-        groups = _key_set(keep_matching(membership, ids, key).select(*scope), scratch)
-        members = _key_set(keep_matching(membership, groups, scope, nulls_match=True).select(*key), scratch)
-        rows = self._rows(self.facts.stage(keep_matching(self.history, members, key)))
+        membership = [*key, *(F.expr(sql).alias(name) for name, sql in self.spec.scope.items())]
+        versions = self.history
+        if self.staged_table and (staged := self.staged_table.published()).compacted_at <= base.notes["staged_version"]:
+            versions = self.facts.history(self.staged_table.read_history(staged))
+        groups = _key_set(keep_matching(versions.select(*membership), ids, key).select(*scope), scratch)
+        members = keep_matching(self.searched.select(*membership), groups, scope, nulls_match=True)
+        rows = self._rows(self._live(_key_set(members.select(*key), scratch)))
         return groups, keep_matching(rows, groups, scope, nulls_match=True)
 
     def _ids_with_changed_lookups(self, base: Version) -> DataFrame | None:
@@ -135,7 +172,7 @@ class IncrementalLoad:
             for node, referring in self.spec.lookups.items()
             for columns in referring
         ]
-        used = self.history.select(*self.facts.key, F.explode(F.array(*references)).alias("key_hash"))
+        used = self.searched.select(*self.facts.key, F.explode(F.array(*references)).alias("key_hash"))
         changed = _changed_keys(before, self._read_digest(self._save_digest()))
         return keep_matching(used, changed, "key_hash").select(*self.facts.key)
 
@@ -148,7 +185,7 @@ class IncrementalLoad:
         )
 
     def _save_digest(self) -> str | None:
-        if self.spec.lookups and self.digest_folder is None:
+        if self.lookups and self.digest_folder is None:
             folder = self.table.new_folder()
             self._digest().write.parquet(f"{self.table.location.path}/{folder}")
             self.digest_folder = folder
@@ -162,22 +199,26 @@ class IncrementalLoad:
 
     def _stream(self) -> Column:
         """Each kind is replicated on its own and may run behind the others, so each has its own mark."""
-        return F.col("kind") if self.facts.kinds else F.lit(self.facts.name)
+        return F.col("kind") if "kind" in self.history.columns else F.lit(self.facts.name)
 
     def _marks(self, rows: DataFrame) -> Marks:
         marks = high_water_marks(rows, self._stream()).withColumn("mark", F.col("mark").cast("string"))
         return {row["stream"]: {"at": row["mark"], "rows": row["rows"]} for row in marks.collect()}
 
-    def _settings(self) -> dict[str, str]:
-        """The settings that shape the table's rows."""
-        names = {name for node in lineage([self.model]) if isinstance(node, Model) for name in node.setting_names}
-        return {name: repr(getattr(self.warehouse.settings, name)) for name in names}
+    def _definition(self) -> str:
+        """A digest of what turns a fact into its rows. A change in what makes the lookups shows in their rows."""
+        path = [node for node in lineage([self.model]) if isinstance(node, Model) and self.facts in lineage([node])]
+        settings = [getattr(self.warehouse.settings, name) for node in path for name in node.setting_names]
+        parts = self.spec.revision, [node.logic for node in path], settings, sorted(node.name for node in self.lookups)
+        return hashlib.sha256(repr(parts).encode()).hexdigest()
 
 
 def _key_set(keys: DataFrame, scratch: Scratch) -> DataFrame:
-    """The distinct keys, stored and counted. If few, they are broadcast and spare the history a shuffle."""
+    """The distinct keys, stored and counted. Few are broadcast and spare the facts a shuffle; none spare the scan."""
     keys = scratch.keep(keys.distinct())
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    if not (count := keys.count()):
+        return keys.limit(0)
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
 def _time_of(mark: dict[str, str | int]) -> datetime:

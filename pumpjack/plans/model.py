@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ast
 import inspect
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import textwrap
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -19,12 +21,14 @@ class ForeignKey:
     """A test that a column's values are keys of another model or source.
 
     The column is the table's own, or that of `child`: an input whose reference the table does not show.
+    With `if_stored`, the test runs only in builds that store the parent, which is too costly to compute for it.
     """
 
     column: str
     parent: Staged | Model
     severity: str = WARN
     child: Model | None = None
+    if_stored: bool = False
 
 
 @dataclass(frozen=True)
@@ -34,16 +38,22 @@ class Incremental:
     Attributes:
         facts: The input whose changes drive the loads.
         lookups: For every other input, the raw fact columns that refer to its key (a tuple for a
-            composite key). Facts are reloaded when a row they refer to appears, changes or goes.
+            composite key). Facts are reloaded when a row they refer to appears, changes or goes;
+            an input without such columns never causes that.
         scope: For a table whose rows each draw on several facts: the table's columns that name such a
             group, with the SQL that gives them for a raw fact. Touched groups are recomputed whole.
-        on_schema_change: `sync` follows a load's columns and `fail` refuses the load.
+        on_schema_change: `sync` backfills the table when the model's columns change, and `fail` refuses the load.
+        revision: Raise it to backfill after changing a helper or constant. Edits of the models themselves are noticed.
+        update_columns: For a table that keeps rows as they were first loaded, and so is no rebuild's equal: the
+            columns that a newer version of a fact overwrites. The table must have the fact's `synced_at`.
     """
 
     facts: Staged
     lookups: Mapping[Staged | Model, Sequence[str | tuple[str, ...]]] = field(default_factory=dict)
     scope: Mapping[str, str] | None = None
     on_schema_change: str = "sync"
+    revision: int = 1
+    update_columns: Sequence[str] | None = None
 
 
 @dataclass(frozen=True, eq=False, repr=False)
@@ -89,6 +99,20 @@ class Model:
         """The settings that the transformation takes."""
         return inspect.getfullargspec(self.transform).kwonlyargs
 
+    @property
+    def logic(self) -> str:
+        """The transformation's statements without comments or layout; its name if it has no source of its own."""
+        try:
+            [function] = ast.parse(textwrap.dedent(inspect.getsource(self.transform))).body
+            return ast.unparse(function.body[1:] if ast.get_docstring(function) else function.body)
+        except (OSError, SyntaxError, TypeError):
+            return self.name
+
+    def references(self, stored: Collection[Model] = ()) -> list[ForeignKey]:
+        """The foreign keys to test in a run that stores these tables."""
+        keys = [check for check in self.checks if isinstance(check, ForeignKey)]
+        return [key for key in keys if key.parent in stored or not key.if_stored]
+
 
 Node = Feed | Staged | Model
 

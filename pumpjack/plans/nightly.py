@@ -17,6 +17,7 @@ from pumpjack.plans.build import Build, Outcome, raise_for_failures
 from pumpjack.plans.catalog import JOBS, NIGHTLY_JOBS
 from pumpjack.plans.extracts import EXTRACTS
 from pumpjack.plans.model import Model, Node, inputs_of, lineage
+from pumpjack.plans.staging import change_feeds_of
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.settings import Settings
 from pumpjack.sources.feed import Feed
@@ -51,8 +52,8 @@ def nightly_build(
     then `BuildError` is raised. If the previous run did not succeed and neither the sources nor the
     arguments have changed since, this one takes over the tables that it finished.
     """
-    warehouse = Warehouse(spark, source_dir, output_dir, replace(settings, as_of=as_of or settings.as_of))
-    tables = tables_of(jobs)
+    tables, settings = tables_of(jobs), replace(settings, as_of=as_of or settings.as_of)
+    warehouse = Warehouse(spark, source_dir, output_dir, settings, change_feeds_of(tables))
     runs = NumberedFiles(Location(spark, f"{warehouse.output_dir}/runs"))
     run = _begin_run(runs, _fingerprint(warehouse, tables, full_refresh))
 
@@ -85,8 +86,8 @@ def tables_of(jobs: Sequence[str]) -> list[Model]:
 def _fingerprint(warehouse: Warehouse, tables: Sequence[Model], full_refresh: bool) -> str:
     """Changes whenever tables finished by an earlier attempt could differ from what this one would build."""
     feeds = [node for node in lineage(tables) if isinstance(node, Feed)]
-    sources = {feed: Location(warehouse.spark, feed.path(warehouse.source_dir)) for feed in feeds}
-    state = [(source.path, source.modified_at(), warehouse.source_bytes(feed)) for feed, source in sources.items()]
+    sources = [Location(warehouse.spark, feed.path(warehouse.source_dir)) for feed in feeds]
+    state = [(source.path, source.modified_at(), source.size()) for source in sources]
     return hashlib.sha256(repr((state, tables, warehouse.settings, full_refresh)).encode()).hexdigest()
 
 

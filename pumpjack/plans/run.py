@@ -7,17 +7,19 @@ Keyword arguments override `Settings`. Without an `output_dir`, tables go to a n
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpjack.functions.dates import month_before
 from pumpjack.plans.audit import audit
 from pumpjack.plans.build import Build
 from pumpjack.plans.incremental import Load
 from pumpjack.plans.model import Model
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.settings import Settings
+from pumpjack.sources.feed import Feed
 
 
 def evaluate(spark: SparkSession, source_dir: str, view: Model, **settings: Any) -> DataFrame:
@@ -33,10 +35,15 @@ def evaluate_tested(spark: SparkSession, source_dir: str, view: Model, **setting
 
 
 def store(
-    spark: SparkSession, source_dir: str, output_dir: str | None, tables: Sequence[Model], **settings: Any
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None,
+    tables: Sequence[Model],
+    staged_feeds: Sequence[Feed] = (),
+    **settings: Any,
 ) -> Warehouse:
-    """Write, test and publish tables, and return the warehouse that reads them."""
-    warehouse = Warehouse(spark, source_dir, output_dir, Settings(**settings))
+    """Write, test and publish tables, after any staged feeds, and return the warehouse that reads them."""
+    warehouse = Warehouse(spark, source_dir, output_dir, Settings(**settings), staged_feeds)
     Build(warehouse, tables).run()
     return warehouse
 
@@ -54,20 +61,20 @@ def catch_up(
     output_dir: str | None,
     table: Model,
     with_parents: bool = False,
+    cutoffs: Sequence[date] | None = None,
     **settings: Any,
 ) -> DataFrame:
     """Bring an incremental table up to date load by load, and return its published rows.
 
-    The settled history is one load and each of the last two months another, so a long backfill is
-    safely published before the recent arrivals are touched. Loads that the table has had are passed over.
+    Each load but the last ends before one of the `cutoffs`. By default the settled history is one load and each
+    of the two months before the as-of date another, so a long backfill is safely published before the recent
+    arrivals are touched. Loads that the table has had are passed over.
     `with_parents` lets the facts' parents in the same feed arrive load by load too.
     """
-    warehouse = Warehouse(spark, source_dir, output_dir, Settings(**settings))
-    last_month = _month_before(warehouse.settings.as_of)
-    loads = [Load(_month_before(last_month), with_parents), Load(last_month, with_parents), Load()]
+    warehouse = Warehouse(spark, source_dir, output_dir, Settings(**settings), [table.incremental.facts.feed])
+    if cutoffs is None:
+        last_month = month_before(warehouse.settings.as_of)
+        cutoffs = [month_before(last_month), last_month]
+    loads = [*(Load(cutoff, with_parents) for cutoff in cutoffs), Load()]
     Build(warehouse, [table], loads).run()
     return warehouse.frame(table)
-
-
-def _month_before(day: date) -> date:
-    return (day - timedelta(days=1)).replace(day=1)

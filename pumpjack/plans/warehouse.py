@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpjack.plans.model import Model, Node, inputs_of, lineage
+from pumpjack.plans.staging import STAGED_TABLES, FromRaw
 from pumpjack.settings import Settings
 from pumpjack.sources.feed import Feed, Staged
-from pumpjack.storage.files import Location
-from pumpjack.storage.layout import grain_for
 from pumpjack.storage.scratch import new_folder
 from pumpjack.storage.table import StoredTable
 
 
 class Warehouse:
-    """One run's view of the data. Each raw table is listed once, so all models see the same files."""
+    """One run's view of the data. Each raw table is listed once, so all models see the same files.
+
+    The live records of `staged_feeds` are read from stored tables, which a build brings up to date first.
+    """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings | None = None
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        output_dir: str | None = None,
+        settings: Settings | None = None,
+        staged_feeds: Collection[Feed] = (),
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.settings = settings or Settings()
+        self.staging = {feed: STAGED_TABLES[feed] for feed in staged_feeds}
         self._output_dir = output_dir
         self._frames: dict[Node, DataFrame] = {}
-        self._sizes: dict[Feed, int] = {}
 
     @cached_property
     def output_dir(self) -> str:
@@ -50,28 +57,30 @@ class Warehouse:
 
     def replacing(self, source: Node, rows: DataFrame) -> Warehouse:
         """The same warehouse, except that `rows` stand in for a source in all that is computed from it."""
-        other = Warehouse(self.spark, self.source_dir, self.output_dir, self.settings)
+        other = Warehouse(self.spark, self.source_dir, self.output_dir, self.settings, self.staging.keys() - {source})
         other._frames = {node: known for node, known in self._frames.copy().items() if source not in lineage([node])}
         other.provide(source, rows)
         return other
 
+    def is_stored(self, node: Node) -> bool:
+        """Whether a node is the live records of a staged feed."""
+        return isinstance(node, Staged) and not isinstance(node, FromRaw) and node.feed in self.staging
+
+    def inputs_of(self, node: Node) -> Sequence[Node]:
+        """What a node is computed from in this run."""
+        return [self.staging[node.feed]] if self.is_stored(node) else inputs_of(node)
+
     def compute(self, node: Node) -> DataFrame:
         """A lazy plan for a node over its inputs' rows."""
-        inputs = [self.frame(parent) for parent in inputs_of(node)]
         if isinstance(node, Feed):
             return node.read(self.spark, self.source_dir)
+        if self.is_stored(node):
+            return node.history(self.table(self.staging[node.feed]).read(partitions=node.kinds or None))
+        inputs = [self.frame(parent) for parent in inputs_of(node)]
         if isinstance(node, Staged):
             return node.stage(node.history(*inputs))
         return node(*inputs, **{name: getattr(self.settings, name) for name in node.setting_names})
 
     def table(self, model: Model) -> StoredTable:
         """The place where a model is stored."""
-        largest_source = max(self.source_bytes(node) for node in lineage([model]) if isinstance(node, Feed))
-        path = f"{self.output_dir}/{model.name}"
-        return StoredTable(self.spark, path, model.key, model.layout, grain_for(largest_source))
-
-    def source_bytes(self, feed: Feed) -> int:
-        """A raw table's size on disk."""
-        if feed not in self._sizes:
-            self._sizes[feed] = Location(self.spark, feed.path(self.source_dir)).size()
-        return self._sizes[feed]
+        return StoredTable(self.spark, f"{self.output_dir}/{model.name}", model.key, model.layout)

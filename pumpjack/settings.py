@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 DEFAULT_AS_OF = date(2025, 7, 1)
+DEFAULT_ACQUISITION_DATE = date(2023, 1, 1)
 DEFAULT_SCENARIOS = ("Mid Year Reserves", "Year End Reserves")
 DEFAULT_CONTACT_MASKS = {
     "first_name": "name",
@@ -33,6 +34,9 @@ class Settings:
         approved_scenarios: Planning runs that count as corporate reserves.
         reserves_case: The planning run whose daily forecast is published.
         company_alias_file: CSV of hand-kept company aliases; without it they come from company names.
+        status_alias_file: CSV of spellings of completion statuses; without it the packaged list applies.
+        acquisition_date: Jobs that began before this day were inherited with the wells.
+        legacy_job_categories: Kinds of job that only the previous operator used.
         contact_masks: The masking policy for each personal column of the shared contact list.
         lookback_hours: How far behind its high-water mark an incremental load starts reading, for
             feeds whose rows can become visible some time after their arrival stamp.
@@ -50,6 +54,9 @@ class Settings:
     approved_scenarios: Sequence[str] = DEFAULT_SCENARIOS
     reserves_case: str = "Mid Year Reserves"
     company_alias_file: str | None = None
+    status_alias_file: str | None = None
+    acquisition_date: date = DEFAULT_ACQUISITION_DATE
+    legacy_job_categories: Sequence[str] = ()
     contact_masks: Mapping[str, str] = field(default_factory=DEFAULT_CONTACT_MASKS.copy)
     lookback_hours: float = 0
 

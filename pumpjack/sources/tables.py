@@ -29,6 +29,10 @@ LEDGER_MASTERS = Feed(
     """,
 )
 
+MASTER_CHANGES = Feed(
+    "master_changes", id="master_id", marker=None, schema=f"{LEDGER_MASTERS.schema}, is_deleted boolean"
+)
+
 STATEMENT_SHEET = Feed(
     "statement_sheet",
     id="sheet_row",

@@ -56,14 +56,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_json(self, name: str, content: Any) -> None:
-        """Add a JSON file to this folder. It appears whole or not at all, and never replaces a file."""
-        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
-        stream = self.file_system.create(draft.hadoop_path, False)
+    def create(self, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
+        stream = self.file_system.create(self.hadoop_path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_json(self, name: str, content: Any) -> None:
+        """Add a JSON file to this folder. It appears whole or not at all, and never replaces a file."""
+        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
+        draft.create(json.dumps(content, indent=1).encode())
         if target.exists() or not self.file_system.rename(draft.hadoop_path, target.hadoop_path):
             raise ConcurrentWriteError(f"{target.path} was written by another run")
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.dates import day_of
@@ -15,13 +16,8 @@ WHOLE_TABLE = "all"
 # What Spark names the folder of null and empty values.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# Source sizes from which periods are cut finer. Each step keeps typical files above a few megabytes,
-# and keeps down the share of the table that one load has to rewrite.
-MONTHLY_FROM_BYTES = 2**31
-DAILY_FROM_BYTES = 2**39
-
-# Into how many slices a partition is cut for writing. Adaptive execution joins small ones and splits large ones.
-SALTS = {"year": 64, "month": 8, "day": 2}
+# For each length of period, the parts of a date that are 1 on its first day.
+GRAINS = {"year": {"month": 1, "day": 1}, "month": {"day": 1}, "day": {}}
 
 # Small row groups let statistics skip more of a sorted file, and let several tasks share one.
 ROWS_PER_ROW_GROUP = 2**17
@@ -29,51 +25,52 @@ ROWS_PER_ROW_GROUP = 2**17
 
 @dataclass(frozen=True)
 class Layout:
-    """The arrangement that suits a table's readers.
+    """The arrangement that suits a table's readers. A table keeps its layout until it is written anew.
 
     Attributes:
         period_of: Date column; each of its periods is a partition with a folder of its own.
+        grain: The length of those periods.
         partition_by: Alternatively, a text column each of whose values is a partition.
-        cluster_by: Columns by which files are sorted, so that their statistics let readers skip data.
+        cluster_by: Columns of which each file holds a narrow, sorted range, so that readers can skip the rest.
         point_lookups: Columns that get Parquet bloom filters.
+        plain_files: Keep the folders exact at every load, for outside readers. That rewrites what a load touches.
     """
 
     period_of: str | None = None
+    grain: str = "year"
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
     point_lookups: Sequence[str] = ()
+    plain_files: bool = False
 
-    @property
-    def is_partitioned(self) -> bool:
-        """Whether the table has more than one folder."""
-        return bool(self.period_of or self.partition_by)
+    def __post_init__(self) -> None:
+        if self.grain not in GRAINS:
+            raise ValueError(f"grain must be one of {list(GRAINS)}, not {self.grain!r}")
 
-    def labelled(self, rows: DataFrame, grain: str) -> DataFrame:
-        """Add the label of each row's partition. A period is labelled by its first day."""
-        if self.period_of:
-            day = day_of(self.period_of)
-            return rows.withColumn(PARTITION, day if grain == "day" else F.trunc(day, grain))
-        return rows.withColumn(PARTITION, F.col(self.partition_by) if self.partition_by else F.lit(WHOLE_TABLE))
-
-    def partition_sizes(self, rows: DataFrame, grain: str) -> dict[str, int]:
-        """How many of the rows fall in each partition. Only these counts are collected."""
-        counts = self.labelled(rows, grain).groupBy(PARTITION).count()
-        return {label or NO_VALUE: size for label, size in counts.selectExpr(f"string({PARTITION})", "count").collect()}
-
-    def distributed(self, rows: DataFrame, grain: str, key: Sequence[str]) -> DataFrame:
-        """Label rows and bring those of one file to one task. The key spreads a hot partition or well."""
-        labelled = self.labelled(rows, grain)
-        if self.is_partitioned:
-            salted = labelled.withColumn("_salt", F.pmod(F.xxhash64(*key), F.lit(SALTS[grain])))
-            return salted.hint("rebalance", PARTITION, "_salt").drop("_salt")
-        if self.cluster_by:
-            return labelled.repartitionByRange(*dict.fromkeys([*self.cluster_by, *key]))
-        return labelled
-
-    def in_file_order(self, labelled: DataFrame) -> DataFrame:
-        """Sort each task's rows as its files should have them."""
-        order = [PARTITION, *self.cluster_by] if self.is_partitioned else self.cluster_by
-        return labelled.sortWithinPartitions(*order) if order else labelled
+    @property
+    def partition_column(self) -> str | None:
+        """The column that decides a row's folder, if the table has more than one."""
+        return self.period_of or self.partition_by
+
+    def label(self) -> Column:
+        """The name of each row's partition. A period is named by its first day."""
+        return F.coalesce(F.nullif(self._partition().cast("string"), F.lit("")), F.lit(NO_VALUE))
+
+    def labels_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that some rows fall in. Only their names are collected."""
+        return {label for (label,) in rows.select(self.label()).distinct().collect()}
+
+    def periods(self, first: date, last: date) -> set[str]:
+        """The labels of the periods that hold the days from `first` to `last`."""
+        days = (first + timedelta(days=step) for step in range((last - first).days + 1))
+        return {day.replace(**GRAINS[self.grain]).isoformat() for day in days}
+
+    def arranged(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Rows in the ranges and order of their files. The key comes last, and spreads a hot partition or well."""
+        order = list(self.cluster_by)
+        if self.partition_column:
+            rows, order = rows.withColumn(PARTITION, self._partition()), [PARTITION, *order]
+        return rows.repartitionByRange(*dict.fromkeys([*order, *key])).sortWithinPartitions(*order) if order else rows
 
     def parquet_options(self) -> dict[str, bool | int]:
         """The writer's options for these files."""
@@ -83,9 +80,8 @@ class Layout:
             **{f"parquet.bloom.filter.enabled#{name}": True for name in self.point_lookups},
         }
 
-
-def grain_for(source_bytes: int) -> str:
-    """The length of period that suits a table built from a source of this size."""
-    if source_bytes >= DAILY_FROM_BYTES:
-        return "day"
-    return "month" if source_bytes >= MONTHLY_FROM_BYTES else "year"
+    def _partition(self) -> Column:
+        if self.period_of:
+            day = day_of(self.period_of)
+            return day if self.grain == "day" else F.trunc(day, self.grain)
+        return F.col(self.partition_by) if self.partition_by else F.lit(WHOLE_TABLE)

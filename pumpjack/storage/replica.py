@@ -2,44 +2,32 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.functions.nulls import holds, present
-from pumpjack.operators.changes import NEWEST_FIRST, SYNCED_AT, align_schema, same_columns
+from pumpjack.functions.nulls import holds
+from pumpjack.operators.changes import NEWEST_FIRST, SYNCED_AT, columns_change
 from pumpjack.operators.ranking import best_per_key
-from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable
 
 IS_DELETED = "is_deleted"
 
 
 def apply_changes(table: StoredTable, changes: DataFrame, on_schema_change: str = "sync") -> None:
-    """Merge change rows into a table, so that each key holds its newest version.
+    """Add change rows to a table without reading it. Readers and compaction pick each key's newest version.
 
     Deletes are stored like any other version, marked by `is_deleted`. Were they forgotten, an older
-    version that arrives late would bring the record back.
+    version that arrives late would bring the record back. A replay of the last batch writes nothing.
     """
     newest = best_per_key(changes, table.key, NEWEST_FIRST)
+    [digest] = changes.agg(F.sum(F.xxhash64(*table.key, SYNCED_AT).cast("decimal(28,0)")).cast("string")).first()
     base = table.current()
     if base is None:
-        table.publish(table.write(newest))
-        return
-
-    stored = table.read_around(base, changes.select(*table.key))
-    aligned = align_schema(stored, changes, on_schema_change)
-    # With its period in the address of an outdated row, the merge need not search the whole table again.
-    address = list(dict.fromkeys(filter(None, [*table.key, table.layout.period_of])))
-    known = aligned.join(newest.select(*table.key), table.key, "left_semi").select(
-        *table.key, F.col(SYNCED_AT).alias("_stored_at"), F.struct(*address).alias("_address")
-    )
-    winners = newest.join(known, table.key, "left").where(~holds(F.col("_stored_at") >= F.col(SYNCED_AT)))
-    with Scratch(table.spark) as scratch:
-        winners = scratch.keep(winners)
-        if same_columns(stored, changes) and winners.isEmpty():
-            return
-        outdated = winners.where(present("_address")).select("_address.*")
-        table.publish(table.merge(base, winners.select(changes.columns), outdated, on_schema_change))
+        table.publish(replace(table.write(newest), newest_by=SYNCED_AT).noting(batch=digest))
+    elif columns_change(base.columns, changes.schema, on_schema_change) or digest not in (None, base.notes["batch"]):
+        table.publish(table.merge(base, newest, on_schema_change=on_schema_change).noting(batch=digest))
 
 
 def without_deletes(stored: DataFrame) -> DataFrame:

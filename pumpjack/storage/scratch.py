@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,12 @@ class Scratch:
         """An unused path inside the folder."""
         return f"{self._folder.path}/{uuid.uuid4().hex}"
 
+    def share(self, file: Path) -> str:
+        """Copy a small file of this machine to where executors can read it."""
+        copy = Location(self._folder.spark, self.new_path())
+        copy.create(file.read_bytes())
+        return copy.path
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back, which cuts their lineage and gives Spark their true size."""
         path = self.new_path()

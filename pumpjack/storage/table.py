@@ -1,8 +1,10 @@
 """A keyed Parquet table that readers never see half-written.
 
 Every write goes to a new folder and yields a draft `Version`, which can be read and tested. Publishing
-it adds one small file that lists the table's folders. Nothing is overwritten, so a run can stop at any
-point, and a merge keeps the folders of the partitions that lose no rows.
+it adds one small file that lists the table's folders. Nothing is overwritten, so a run can stop at any point.
+
+A merge writes one folder of changes: its new rows, and a marker for each key that leaves. Readers take the
+newest change of a key in place of its older row. Compaction moves the changes into the partitions.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from itertools import islice
 from typing import Any
 from urllib.parse import quote, unquote
@@ -19,40 +22,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pumpjack.operators.changes import align_schema, same_columns, upsert
+from pumpjack.functions.dates import date_literal, day_of
+from pumpjack.functions.nulls import holds
+from pumpjack.operators.changes import align_schema, columns_change, upsert
 from pumpjack.operators.joins import drop_matching, keep_matching
+from pumpjack.operators.ranking import tied_for_first
+from pumpjack.operators.reshape import union_all
 from pumpjack.storage.files import Location, NumberedFiles
 from pumpjack.storage.layout import PARTITION, WHOLE_TABLE, Layout
 
 PARTITION_PREFIX = f"{PARTITION}="
-
-# Keys are ids and dates, so this many take some tens of megabytes.
-MAX_BROADCAST_KEYS = 500_000
-MAX_FOLDERS_PER_PARTITION = 16
+# The two further columns of a change: the version that made it, and whether it removes its key.
+CHANGED_IN, IS_GONE = "_changed_in", "_is_gone"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table.
+    """One state of a table. Folders are relative to the table.
 
     Attributes:
-        grain: The length of its periods.
-        folders: Each partition's folders, relative to the table.
+        folders: Each partition's folder.
+        compacted_at: The latest version that wrote partitions. All changes since are still there.
+        changes: The folders of those changes.
+        newest_by: The column that tells which row of a key counts; by default the one written last does.
         notes: What its writer wants to remember.
         side_folder: Where its writer keeps what is too large for a note.
     """
 
     number: int
     schema: dict[str, Any]
-    grain: str
-    folders: dict[str, list[str]]
+    key: list[str]
+    layout: Layout
+    folders: dict[str, str]
+    compacted_at: int
+    changes: list[str] = field(default_factory=list)
+    newest_by: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
     side_folder: str | None = None
 
-    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders of some partitions, or of all."""
-        labels = self.folders if partitions is None else partitions
-        return [folder for label in labels for folder in self.folders.get(label, [])]
+    @classmethod
+    def from_json(cls, entry: dict[str, Any]) -> Version:
+        """A version as its file has it."""
+        return cls(**entry | {"layout": Layout(**entry["layout"])})
+
+    @property
+    def columns(self) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson(self.schema)
 
     def noting(self, **notes: Any) -> Version:
         """The same version with more notes. They become visible together with the rows."""
@@ -60,75 +76,100 @@ class Version:
 
 
 class StoredTable:
-    """A table at `path`. `grain` is the length of its periods from the next full write on."""
+    """A table at `path`. `key` and `layout` apply from its next full write on."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Layout = Layout(), grain: str = "month"
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Layout = Layout()) -> None:
         self.spark = spark
         self.location = Location(spark, path)
         self.key = list(key)
         self.layout = layout
-        self.grain = grain
         self._versions = NumberedFiles(self.location / "versions")
 
     def current(self) -> Version | None:
         """The published version, or None for a table that has never been published."""
         entry = self._versions.latest()
-        return Version(**entry) if entry else None
+        return Version.from_json(entry) if entry else None
+
+    def published(self) -> Version:
+        """The published version of a table that must have one."""
+        if version := self.current():
+            return version
+        raise FileNotFoundError(f"no table has been published at {self.location.path}")
 
     def read(self, version: Version | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, by default the published one, optionally of some partitions only."""
-        version = version or self.current()
-        if version is None:
-            raise FileNotFoundError(f"no table has been published at {self.location.path}")
-        paths = [f"{self.location.path}/{folder}" for folder in version.folders_of(partitions)]
-        schema = StructType.fromJson(version.schema)
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def read_around(self, version: Version, keys: DataFrame) -> DataFrame:
-        """The partitions that can hold these keys: their own if a key includes its period, else all."""
-        if self.layout.period_of not in keys.columns:
-            return self.read(version)
-        return self.read(version, self.layout.partition_sizes(keys, version.grain))
-
-    def write(self, rows: DataFrame, partitions_of: DataFrame | None = None) -> Version:
+        version = version or self.published()
+        settled = self._read_partitions(version, partitions)
+        if not version.changes:
+            return settled
+        changes, order = self.read_changes(version), f"{CHANGED_IN} desc"
+        keys = changes.select(*version.key)
+        if version.newest_by:
+            rivals = settled if version.layout.partition_column in version.key else self._read_partitions(version)
+            changes = union_all([changes, keep_matching(rivals, keys, version.key, nulls_match=True)])
+            order = f"{version.newest_by} desc, {order}"
+        # Rows of one merge that wrongly share a key all stay, so that the table's key test sees them.
+        newest = tied_for_first(changes, version.key, order).where(~holds(IS_GONE)).drop(CHANGED_IN, IS_GONE)
+        if partitions is not None:
+            newest = newest.where(version.layout.label().isin(list(partitions)))
+        return drop_matching(settled, keys, version.key, nulls_match=True).unionByName(newest)
+
+    def read_changes(self, version: Version, after: int = 0) -> DataFrame:
+        """The changes that a version holds, optionally only those made after some earlier version."""
+        folders = [folder for folder in version.changes if _number_of(folder) > after]
+        return self._scan(folders, version.columns.add(IS_GONE, "boolean").add(CHANGED_IN, "integer"))
+
+    def read_history(self, version: Version) -> DataFrame:
+        """Every row that the table has held since it was last compacted, whether or not it still does."""
+        written = self.read_changes(version).where(~holds(IS_GONE)).drop(CHANGED_IN, IS_GONE)
+        return self._read_partitions(version).unionByName(written)
+
+    def write(self, rows: DataFrame, partitions_of: DataFrame | None = None, layout: Layout | None = None) -> Version:
         """Draft a version that holds exactly these rows, and an empty folder for any other of `partitions_of`."""
-        number = self._next_number()
-        always = () if partitions_of is None else self.layout.partition_sizes(partitions_of, self.grain)
-        folders = self._write_folders(self._distributed(rows, self.grain), always)
-        return Version(number, rows.schema.jsonValue(), self.grain, folders)
-
-    def rewrite(self, base: Version, partitions: Collection[str], rows: DataFrame) -> Version:
-        """Draft a version without some of `base`'s partitions, and with `rows` added."""
-        return self._successor(base, partitions, self._distributed(rows, base.grain))
-
-    def merge(self, base: Version, rows: DataFrame, replaced: DataFrame, on_schema_change: str = "sync") -> Version:
-        """Draft a version without the rows that match `replaced`, and with `rows` added.
-
-        A partition is rewritten if rows leave it, if it has gathered too many folders, or if the columns
-        change. Both frames are read more than once, so pass stored ones if they are costly.
+        number, layout = self._next_number(), layout or self.layout
+        always = () if partitions_of is None else layout.labels_of(partitions_of)
+        folders = self._write_partitions(rows, self.key, layout, always)
+        return Version(number, rows.schema.jsonValue(), self.key, layout, folders, compacted_at=number)
+
+    def merge(
+        self,
+        base: Version,
+        rows: DataFrame,
+        replaced: DataFrame | None = None,
+        update_columns: Sequence[str] | None = None,
+        on_schema_change: str = "fail",
+    ) -> Version:
+        """Draft a version in which `rows` are inserted or replace their keys, and all else in `replaced` is gone.
+
+        `replaced` has all key columns or some. `update_columns` limits what a row overwrites of a stored one.
+        Only the changes are written, unless the table follows a change of columns or keeps plain files.
         """
-
-        def leaving(stored: DataFrame) -> DataFrame:
-            return keep_matching(stored, replaced, replaced.columns, nulls_match=True)
-
-        stored = self.read_around(base, replaced)
-        losses = self.layout.partition_sizes(leaving(align_schema(stored, rows, on_schema_change)), base.grain)
-        fragmented = [label for label, folders in base.folders.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION]
-        rewritten = {*losses, *fragmented} if same_columns(stored, rows) else set(base.folders)
-        affected = align_schema(self.read(base, rewritten), rows, on_schema_change)
-        if sum(losses.values()) > MAX_BROADCAST_KEYS:
-            return self.rewrite(base, rewritten, upsert(affected, rows, self.key, replaced=replaced))
-
-        # So few rows leave that the rest can go from old files to new ones without a shuffle.
-        if losses:
-            gone = F.broadcast(leaving(affected).select(*replaced.columns).distinct())
-            affected = drop_matching(affected, gone, replaced.columns, nulls_match=True)
-        placed = self.layout.labelled(affected, base.grain).unionByName(self._distributed(rows, base.grain))
-        return self._successor(base, rewritten, placed)
+        draft, key = replace(base, number=base.number + 1, schema=rows.schema.jsonValue()), base.key
+        if columns_change(base.columns, rows.schema, on_schema_change):
+            folders = self._write_partitions(align_schema(self.read(base), rows, on_schema_change), key, base.layout)
+            draft = replace(draft, folders=folders, changes=[], compacted_at=draft.number)
+        if update_columns is not None:
+            matched = keep_matching(self.read(draft), rows.select(*key), key, nulls_match=True)
+            rows = upsert(matched, rows, key, update_columns)
+
+        changes = rows.withColumn(IS_GONE, F.lit(False))
+        if replaced is not None:
+            if set(replaced.columns) != set(key):
+                replaced = keep_matching(self.read(draft), replaced, replaced.columns, nulls_match=True)
+            markers = replaced.select(*key).distinct().withColumn(IS_GONE, F.lit(True))
+            changes = tied_for_first(union_all([changes, markers]), key, IS_GONE)
+
+        folder, layout = self.new_folder(), base.layout
+        changes = changes.withColumn(CHANGED_IN, F.lit(draft.number)).sortWithinPartitions(*layout.cluster_by, *key)
+        changes.write.options(**layout.parquet_options()).parquet((self.location / folder).path)
+        draft = replace(draft, changes=[*draft.changes, folder])
+        return self._compacted(draft) if layout.plain_files else draft
+
+    def compact(self, min_changes: int = 1) -> None:
+        """Rewrite the partitions that changes touch, if so many merges have left some. The rows stay the same."""
+        base = self.published()
+        if len(base.changes) >= max(min_changes, 1):
+            self.publish(self._compacted(replace(base, number=base.number + 1)))
 
     def publish(self, draft: Version) -> None:
         """Make a draft the version that readers get. Fails if another was published since it was begun."""
@@ -142,12 +183,12 @@ class StoredTable:
         """What a retention job may remove: all that the latest `keep` versions and a draft in progress do not use."""
         if keep < 1:
             raise ValueError("the published version must be kept")
-        kept = [Version(**entry) for entry in islice(self._versions.newest_first(), keep)]
-        used = {folder for version in kept for folder in [*version.folders_of(), version.side_folder]}
+        kept = [Version.from_json(entry) for entry in islice(self._versions.newest_first(), keep)]
+        used = {folder for old in kept for folder in [*old.folders.values(), *old.changes, old.side_folder]}
         expired = []
         for name in (self.location / "data").names():
             folder = f"data/{name}"
-            if kept and int(name.partition("-")[0]) <= kept[0].number and folder not in used:
+            if kept and _number_of(folder) <= kept[0].number and folder not in used:
                 parts = {f"{folder}/{part}" for part in self._partition_names(folder)}
                 expired += parts - used if parts & used else [folder]
         return sorted(f"{self.location.path}/{folder}" for folder in expired)
@@ -159,34 +200,53 @@ class StoredTable:
     def _partition_names(self, folder: str) -> list[str]:
         return [name for name in (self.location / folder).names() if name.startswith(PARTITION_PREFIX)]
 
-    def _distributed(self, rows: DataFrame, grain: str) -> DataFrame:
-        return self.layout.distributed(rows, grain, self.key)
-
-    def _successor(self, base: Version, dropped: Collection[str], labelled: DataFrame) -> Version:
-        folders = {label: kept for label, kept in base.folders.items() if label not in dropped}
-        for label, written in self._write_folders(labelled).items():
-            folders[label] = [*folders.get(label, []), *written]
-        return replace(
-            base, number=base.number + 1, schema=labelled.drop(PARTITION).schema.jsonValue(), folders=folders
-        )
-
-    def _write_folders(self, labelled: DataFrame, always: Collection[str] = ()) -> dict[str, list[str]]:
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self.spark.read.schema(schema).parquet(*(f"{self.location.path}/{folder}" for folder in folders))
+
+    def _read_partitions(self, version: Version, labels: Collection[str] | None = None) -> DataFrame:
+        folders = [folder for label, folder in version.folders.items() if labels is None or label in labels]
+        return self._scan(folders, version.columns)
+
+    def _compacted(self, draft: Version) -> Version:
+        touched = self.read_changes(draft)
+        if draft.layout.partition_column not in draft.key:
+            touched = keep_matching(self.read_history(draft), touched.select(*draft.key), draft.key, nulls_match=True)
+        labels = draft.layout.labels_of(touched)
+        folders = {label: folder for label, folder in draft.folders.items() if label not in labels}
+        folders |= self._write_partitions(self.read(draft, labels), draft.key, draft.layout)
+        return replace(draft, folders=folders, changes=[], compacted_at=draft.number)
+
+    def _write_partitions(
+        self, rows: DataFrame, key: Sequence[str], layout: Layout, always: Collection[str] = ()
+    ) -> dict[str, str]:
         folder = self.new_folder()
         target = self.location / folder
-        rows = self.layout.in_file_order(labelled)
-        options = self.layout.parquet_options()
-        if not self.layout.is_partitioned:
-            rows.drop(PARTITION).write.options(**options).parquet(target.path)
-            return {WHOLE_TABLE: [folder]}
+        writer = layout.arranged(rows, key).write.options(**layout.parquet_options())
+        if not layout.partition_column:
+            writer.parquet(target.path)
+            return {WHOLE_TABLE: folder}
 
-        rows.write.options(**options).partitionBy(PARTITION).parquet(target.path)
+        writer.partitionBy(PARTITION).parquet(target.path)
         names = {unquote(name.removeprefix(PARTITION_PREFIX)): name for name in self._partition_names(folder)}
         for label in set(always) - names.keys():
             names[label] = PARTITION_PREFIX + quote(label, safe="")
-            rows.drop(PARTITION).limit(0).write.parquet(f"{target.path}/{names[label]}")
-        return {label: [f"{folder}/{name}"] for label, name in names.items()}
+            rows.limit(0).write.parquet(f"{target.path}/{names[label]}")
+        return {label: f"{folder}/{name}" for label, name in names.items()}
+
+
+def read_table(spark: SparkSession, path: str, days: tuple[date, date] | None = None) -> DataFrame:
+    """The published rows of the table at `path`. Given a first and last day, only their periods are opened."""
+    table = StoredTable(spark, path)
+    version = table.published()
+    if days is None:
+        return table.read(version)
+    if not version.layout.period_of:
+        raise ValueError(f"the table at {path} is not laid out by date")
+    in_range = day_of(version.layout.period_of).between(*map(date_literal, days))
+    return table.read(version, version.layout.periods(*days)).where(in_range)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The published rows of the table at `path`."""
-    return StoredTable(spark, path).read()
+def _number_of(folder: str) -> int:
+    return int(folder.removeprefix("data/").partition("-")[0])

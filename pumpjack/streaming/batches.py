@@ -3,21 +3,24 @@
 Their state lives in stored tables and not in Spark's state store. Corrections arrive months late, so no
 watermark could expire that state, and on disk it costs the executors nothing between batches. Each
 batch is applied in a way that makes a replay harmless, which turns the checkpoint's at-least-once
-delivery into exactly-once results.
+delivery into exactly-once results. A batch writes only its changes, and now and then a job compacts its tables.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pumpjack.operators.joins import keep_matching
 from pumpjack.sources.feed import Feed
 from pumpjack.storage.layout import Layout
-from pumpjack.storage.table import StoredTable, Version
+from pumpjack.storage.scratch import Scratch
+from pumpjack.storage.table import StoredTable
 
 
 class StreamingJob(ABC):
@@ -25,10 +28,12 @@ class StreamingJob(ABC):
 
     feed: ClassVar[Feed]
 
-    def __init__(self, spark: SparkSession, output_dir: str, grain: str = "month") -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, grain: str = "month", compact_after: int = 64) -> None:
         self.spark = spark
         self.output_dir = output_dir
         self.grain = grain
+        self.compact_after = compact_after
+        self._tables: dict[str, StoredTable] = {}
 
     @abstractmethod
     def project(self, changes: DataFrame) -> DataFrame:
@@ -50,24 +55,51 @@ class StreamingJob(ABC):
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: every `interval` or, without one, until all that has landed is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.project(changes).writeStream.foreachBatch(lambda batch, _: self.apply(batch)).trigger(**trigger)
+        writer = self.project(changes).writeStream.foreachBatch(self._take).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
     def table(self, name: str, key: Sequence[str], layout: Layout) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", key, layout, self.grain)
-
-
-def refresh_rollup(rollup: StoredTable, detail: StoredTable, summarize: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute a summary for the periods in which its detail table has changed.
-
-    A summary row must lie in the period of its detail rows. The summary notes which of the
-    detail's folders it was computed from, so it also catches up after a stop between the two writes.
+        """One of the job's tables. The job's grain only applies if the table is new."""
+        table = StoredTable(self.spark, f"{self.output_dir}/{name}", key, replace(layout, grain=self.grain))
+        return self._tables.setdefault(name, table)
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch)
+        for table in self._tables.values():
+            table.compact(self.compact_after)
+
+
+def refresh_rollup(
+    rollup: StoredTable,
+    detail: StoredTable,
+    summarize: Callable[[DataFrame], DataFrame],
+    derived_key: Mapping[str, Column] | None = None,
+) -> None:
+    """Recompute the rows of a summary that the changes of its detail table have entered or left.
+
+    The detail rows must have the summary's key columns, or get them from `derived_key`, and lie in the same
+    period as their summary row. The summary notes which version of the detail it has seen, so it also
+    catches up after a stop between the two writes.
     """
-    source = detail.current()
-    base = rollup.current() or Version(number=0, schema={}, grain=source.grain, folders={})
-    seen = base.notes.get("computed_from", {})
-    stale = {period for period in {*seen, *source.folders} if seen.get(period) != source.folders.get(period)}
-    if stale or base.number == 0:
-        draft = rollup.rewrite(base, stale, summarize(detail.read(source, stale)))
-        rollup.publish(draft.noting(computed_from=source.folders))
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict(derived_key or {}))
+
+    source, base = detail.published(), rollup.current()
+    seen = base.notes["detail_version"] if base else 0
+    if seen == source.number:
+        return
+    if base is None or seen + 1 < source.compacted_at:
+        draft = rollup.write(summarize(keyed(detail.read(source))))
+    else:
+        touched = detail.read_changes(source, after=seen)
+        # A record whose key holds its date cannot have left another group.
+        if source.layout.period_of not in source.key:
+            touched = keep_matching(detail.read_history(source), touched.select(*source.key), source.key)
+        with Scratch(rollup.spark) as scratch:
+            touched = scratch.keep(keyed(touched).select(*rollup.key, source.layout.label().alias("period")).distinct())
+            periods = [period for (period,) in touched.select("period").distinct().collect()]
+            groups = touched.drop("period")
+            rows = keep_matching(keyed(detail.read(source, periods)), groups, rollup.key)
+            draft = rollup.merge(base, summarize(rows), replaced=groups)
+    rollup.publish(draft.noting(detail_version=source.number))

@@ -50,7 +50,7 @@ class LoadMonitor(StreamingJob):
     def apply(self, batch: DataFrame) -> None:
         seen = self.table("changes", ["gl_id", SYNCED_AT], Layout(period_of=SYNCED_AT))
         apply_changes(seen, batch)
-        refresh_rollup(self._days(), seen, _daily_counts)
+        refresh_rollup(self._days(), seen, _daily_counts, {"load_date": day_of(SYNCED_AT)})
 
     def read(self) -> DataFrame:
         return self._days().read()
@@ -60,7 +60,7 @@ class LoadMonitor(StreamingJob):
 
 
 def _daily_counts(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(day_of(SYNCED_AT).alias("load_date")).agg(
+    return changes.groupBy("load_date").agg(
         F.count("*").alias("changes"),
         *(F.count_if(F.col("op") == op).alias(name) for name, op in OPERATION_COUNTS.items()),
         F.count_if("is_late").alias("late_changes"),

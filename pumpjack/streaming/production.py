@@ -22,7 +22,7 @@ BY_MONTH = Layout(period_of="production_month", cluster_by=["unit_id"])
 class UnitMonths(StreamingJob):
     """Keeps each unit's monthly oil and gas.
 
-    A touched month is summed afresh from its records' newest versions. Adding and subtracting
+    A unit's touched month is summed afresh from its records' newest versions. Adding and subtracting
     corrections instead would let rounding errors pile up.
     """
 

@@ -28,9 +28,9 @@ from pumpjack.crosscheck import SqlLibrary
 from pumpjack.plans.model import Model
 from pumpjack.plans.run import evaluate
 from pumpjack.sources.feed import Feed
-from pumpjack.sources.tables import CHANGE_FEEDS, LEDGER_MASTERS, STATEMENT_SHEET
+from pumpjack.sources.tables import CHANGE_FEEDS, LEDGER_MASTERS, MASTER_CHANGES, STATEMENT_SHEET
 
-ALL_FEEDS = (*CHANGE_FEEDS, LEDGER_MASTERS, STATEMENT_SHEET)
+ALL_FEEDS = (*CHANGE_FEEDS, LEDGER_MASTERS, MASTER_CHANGES, STATEMENT_SHEET)
 SQL = SqlLibrary()
 
 _MART_MODULES = [
@@ -109,6 +109,11 @@ class SourceFolder:
         return evaluate(self.spark, self.path, model, **settings)
 
 
+def rows_written(folder: str | Path) -> int:
+    """The rows in all Parquet files below a folder, whichever version they belong to."""
+    return sum(pq.ParquetFile(file).metadata.num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
 def run_sql(source_dir: str | Path, name: str) -> pa.Table:
     """The result of the cross-check SQL of that name."""
     with duckdb.connect(config={"threads": 2}) as database:
@@ -119,9 +124,10 @@ def run_sql(source_dir: str | Path, name: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal columns and rows in any order; doubles may differ by rounding in the order of their sums."""
+    """Equal columns, types and rows in any order; doubles may differ by rounding in the order of their sums."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert actual.column_names == expected.column_names
+    assert [(a.name, a.type, b.type) for a, b in zip(actual.schema, expected.schema) if a.type != b.type] == []
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
 
@@ -138,6 +144,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not differences, f"(found, wanted) {differences} in {wanted}"
 
 
+def assert_rows(actual: DataFrame, ddl: str, *rows: tuple) -> None:
+    """The named columns have these types and these rows."""
+    expected = frame(actual.sparkSession, ddl, *rows)
+    assert_same_rows(actual.select(*expected.columns), expected)
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in conf}

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pumpjack.marts.ledger.details import ledger_details
 from pumpjack.marts.marketing.prices import price_curve
 from pumpjack.marts.quality.ledger import ledger_balance_check
 from pumpjack.operators.joins import drop_matching, keep_matching, lookup
 from pumpjack.operators.ranking import best_per_key
+from pumpjack.sources.tables import DECK_RECORDS, LEDGER_LINES, WELL_RECORDS
 from tests.support import configured
 
 # Thresholds scaled down, so that some thousands of rows behave like some billions.
@@ -38,6 +40,26 @@ def test_a_hot_key_is_split_even_between_a_deduplication_and_a_grouping(spark, j
         assert "skew=true" in plan_of(totals)
 
 
+def test_the_ledgers_own_joins_split_a_busy_well_and_missing_references(spark, sources):
+    def land(feed, count, *values):
+        rows = spark.range(0, count, numPartitions=8).selectExpr(*values, "timestamp_ntz'2025-01-01' as synced_at")
+        rows.write.mode("append").parquet(feed.path(sources.path))
+
+    land(WELL_RECORDS, 1000, "string(id) as record_id", "'accounting' as kind", "string(id) as well_code")
+    land(DECK_RECORDS, 1000, "id as node_id", "'revision' as kind", "'c' as op")
+    land(
+        LEDGER_LINES, 90_000, "id as gl_id", "'c' as op",
+        "string(if(id % 3 = 0, 7, id % 1000)) as well_id",
+        "if(id % 3 = 1, null, string(id % 1000)) as location_well_id",
+        "if(id % 3 = 2, null, id % 1000) as deck_revision_id",
+    )
+    with configured(spark, AS_IF_HUGE):
+        details = sources.evaluate(ledger_details)
+        assert details.toArrow().num_rows == 90_000
+    split = "\n".join(re.findall(r"Join\(skew=true\).*", plan_of(details)))
+    assert all(f"({key}#" in split for key in ["well_id", "location_well_id", "deck_revision_id"])
+
+
 def test_staging_thins_out_copies_before_the_shuffle(sources):
     assert re.search(
         r"Exchange hashpartitioning\(gl_id.*\n.*WindowGroupLimit .*Partial",

@@ -1,5 +1,6 @@
 """Stored tables, replicas and scratch folders."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,21 +8,21 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from pumpjack.cli import main
 from pumpjack.operators.changes import SchemaChangeError
-from pumpjack.storage import table as table_module
 from pumpjack.storage.files import ConcurrentWriteError
-from pumpjack.storage.layout import Layout, grain_for
+from pumpjack.storage.layout import Layout
 from pumpjack.storage.replica import apply_changes, without_deletes
 from pumpjack.storage.scratch import Scratch, shared_root
 from pumpjack.storage.table import StoredTable, read_table
-from tests.support import frame, tuples
+from tests.support import configured, frame, rows_written, tuples
 
 SCHEMA = "id int, day date, well string"
 
 
 @pytest.fixture
 def table(spark, output_dir):
-    stored = StoredTable(spark, output_dir, ["id"], Layout(period_of="day", cluster_by=["well"]))
+    stored = StoredTable(spark, output_dir, ["id"], Layout(period_of="day", grain="month", cluster_by=["well"]))
     rows = frame(
         spark,
         SCHEMA,
@@ -46,42 +47,61 @@ def test_the_slower_of_two_writers_fails(spark, table):
         table.publish(second)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_merge_rewrites_only_what_rows_leave(spark, table, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(table_module, "MAX_BROADCAST_KEYS", broadcast_limit)
-    base = table.current()
+def test_a_merge_writes_only_its_changes_and_compaction_only_what_they_touch(spark, table, output_dir):
+    base, before = table.current(), rows_written(output_dir)
     moved = frame(spark, SCHEMA, (1, "2024-03-09", "b"))
-    merged = table.merge(base, moved, replaced=frame(spark, "id int", (1,), (5,)))
-    assert tuples(table.read(merged), "id", "day") == [
-        (1, "2024-03-09"), (2, "2024-02-05"), (3, "2024-03-05"), (4, "2024-03-06")
-    ]
-    assert merged.folders.keys() == {"2024-02-01", "2024-03-01"}
-    assert merged.folders["2024-02-01"] == base.folders["2024-02-01"]
-    assert merged.folders["2024-03-01"][:-1] == base.folders["2024-03-01"]
+    table.publish(table.merge(base, moved, replaced=frame(spark, "id int", (1,), (5,), (5,))))
+    expected = [(1, "2024-03-09"), (2, "2024-02-05"), (3, "2024-03-05"), (4, "2024-03-06")]
+    assert (tuples(table.read(), "id", "day"), rows_written(output_dir) - before) == (expected, 2)
+
+    main(["compact", output_dir, "--min-loads", "2"])
+    assert table.current().folders == base.folders
+    main(["compact", output_dir])
+    compacted = table.current()
+    assert (tuples(table.read(), "id", "day"), compacted.changes) == (expected, [])
+    assert compacted.folders.keys() == {"2024-02-01", "2024-03-01"}
+    assert compacted.folders["2024-02-01"] == base.folders["2024-02-01"]
+
 
+def test_the_latest_merge_of_a_key_counts_and_a_key_merged_twice_shows(spark, table):
+    for rows in ([(1, None, "x")], [], [(1, None, "y"), (1, None, "z")]):
+        table.publish(table.merge(table.current(), frame(spark, SCHEMA, *rows), replaced=frame(spark, "id int", (1,))))
+        assert tuples(table.read().where("id = 1")) == rows
 
-def test_a_partition_that_only_gains_rows_is_compacted_now_and_then(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PARTITION", 2)
-    for new_id, folder_count in [(6, 2), (7, 1)]:
-        rows = frame(spark, SCHEMA, (new_id, "2024-01-09", "b"))
-        table.publish(table.merge(table.current(), rows, rows.select("id")))
-        assert len(table.current().folders["2024-01-01"]) == folder_count
-    assert tuples(table.read(partitions=["2024-01-01"]), "id") == [(1,), (6,), (7,)]
+
+def test_a_merge_can_overwrite_only_some_columns(spark, table):
+    rows = frame(spark, SCHEMA, (1, "2030-01-01", None), (5, "2030-01-01", "x"), (6, "2030-01-01", "x"))
+    merged = table.read(table.merge(table.current(), rows, update_columns=["well"]))
+    assert tuples(merged.where("id in (1, 5, 6)")) == [(1, "2024-01-05", None), (5, None, "x"), (6, "2030-01-01", "x")]
 
 
 def test_replaced_partitions_and_abandoned_drafts_expire_but_a_draft_in_progress_does_not(spark, table, output_dir):
     base, rows = table.current(), frame(spark, SCHEMA, (1, "2024-01-09", "b"))
-    [abandoned] = table.write(rows).folders_of()
-    table.publish(table.merge(base, rows, rows.select("id")))
+    [abandoned] = table.write(rows).folders.values()
+    table.publish(merged := table.merge(base, rows))
+    table.compact()
     table.write(rows)
     assert table.expired_folders(keep=2) == [str(Path(output_dir, abandoned).parent)]
-    assert table.expired_folders(keep=1) == [f"{output_dir}/{base.folders['2024-01-01'][0]}", *table.expired_folders(2)]
+    superseded = [f"{output_dir}/{folder}" for folder in [base.folders["2024-01-01"], *merged.changes]]
+    assert table.expired_folders(keep=1) == sorted([*superseded, *table.expired_folders(2)])
 
 
-def test_partitions_are_sorted_and_can_be_read_alone(table, output_dir):
-    assert tuples(table.read(partitions=["2024-03-01"]), "id") == [(3,), (4,)]
-    [file] = Path(output_dir, *table.current().folders["2024-03-01"]).glob("*.parquet")
-    assert pq.ParquetFile(file).read()["well"].to_pylist() == ["a", "c"]
+def test_a_read_by_date_opens_only_its_period_and_follows_moved_rows(spark, table, output_dir):
+    moves = frame(spark, SCHEMA, (1, "2024-03-05", "b"), (3, "2024-04-05", "c"))
+    table.publish(merged := table.merge(table.current(), moves))
+    day = read_table(spark, output_dir, days=(date(2024, 3, 5), date(2024, 3, 5)))
+    assert tuples(day, "id") == [(1,)]
+    opened = {file.removeprefix(f"file://{output_dir}/").rpartition("/")[0] for file in day.inputFiles()}
+    assert opened == {merged.folders["2024-03-01"], *merged.changes}
+
+
+def test_files_hold_narrow_sorted_ranges_of_wells_and_a_busy_well_is_split(spark, output_dir):
+    stored = StoredTable(spark, output_dir, ["id"], Layout(period_of="day", cluster_by=["well"]))
+    rows = spark.range(30_000).selectExpr("id", "date'2024-05-05' as day", "if(id % 3 = 0, 500, id % 1000) as well")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored.write(rows)
+    files = sorted(pq.ParquetFile(file).read()["well"].to_pylist() for file in Path(output_dir).rglob("*.parquet"))
+    assert sum(files, []) == sorted(sum(files, [])) and max(map(len, files)) < 6000
 
 
 def test_point_lookup_columns_get_bloom_filters(spark, output_dir):
@@ -92,10 +112,6 @@ def test_point_lookup_columns_get_bloom_filters(spark, output_dir):
     assert filtered.fetchall() == [("code",)]
 
 
-def test_periods_shorten_as_sources_grow():
-    assert [grain_for(size) for size in (10**6, 10**11, 10**14)] == ["year", "month", "day"]
-
-
 def test_replica_follows_new_columns_or_refuses_them(spark, output_dir):
     replica = StoredTable(spark, output_dir, ["id"], Layout(period_of="day"))
     common = "id int, day date, is_deleted boolean, synced_at int"

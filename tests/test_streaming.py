@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pumpjack.sources.tables import ALLOCATIONS, LEDGER_LINES
+from pumpjack.storage.table import StoredTable
 from pumpjack.streaming import production
 from pumpjack.streaming.ledger import LiveLedger, LoadMonitor
-from tests.support import tuples
+from tests.support import rows_written, tuples
 
 ONE_BBL = 0.158987294928
 
@@ -15,8 +16,8 @@ ONE_BBL = 0.158987294928
 def drain(spark, sources, output_dir):
     """Start a job anew, let it take all that has landed, and return its table."""
 
-    def run(job_type):
-        job = job_type(spark, output_dir)
+    def run(job_type, **options):
+        job = job_type(spark, output_dir, **options)
         job.start(job.arrivals(job.feed.path(sources.path))).awaitTermination()
         return job.read()
 
@@ -79,3 +80,19 @@ def test_totals_recover_from_a_crash_between_the_two_writes(sources, drain, monk
         patch.setattr(production, "refresh_rollup", crash)
         drain(production.UnitMonths)
     assert tuples(drain(production.UnitMonths)) == [("u", "2024-02-01", 1, 2, 0), ("u", "2024-03-01", 1, 1, 0)]
+
+
+def test_an_edit_in_every_month_writes_only_those_records_and_totals(spark, sources, drain, output_dir):
+    records = [dict(idrec=str(n), idrecunit=f"u{n // 120}", dttm=f"2024-{n % 12 + 1:02}-09") for n in range(1200)]
+    sources.land(ALLOCATIONS, *records)
+    drain(production.UnitMonths)
+    before = rows_written(output_dir)
+    sources.land(ALLOCATIONS, *records[:12], volprodallocoil=ONE_BBL, synced_at="2025-02-01")
+    edited = [("u0", f"2024-{month:02}-01", 10, 1, 0) for month in range(1, 13)]
+    assert tuples(drain(production.UnitMonths).where("oil_bbl > 0")) == edited
+    assert rows_written(output_dir) - before == 2 * 12
+
+    for late in ("2024-12-01", "2025-01-15"):
+        sources.land(ALLOCATIONS, *records[:12], is_deleted=True, synced_at=late)
+        assert tuples(drain(production.UnitMonths, compact_after=2).where("oil_bbl > 0")) == edited
+    assert len(StoredTable(spark, f"{output_dir}/records").current().changes) == 1
