@@ -53,7 +53,7 @@ def plan_items(items: DataFrame) -> DataFrame:
     planned = by_kind("duration", "budget")
     actual = by_kind(days_between("started_at", "ended_at"), "cost")
     return items.select(
-        "idrec", "kind", "job_id",
+        "idrec", "kind", "well_id", "job_id",
         by_kind("category", "name").alias("label"),
         planned.alias("planned"),
         actual.alias("actual"),

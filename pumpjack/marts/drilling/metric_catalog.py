@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from pumpjack.functions.nulls import or_zero
 from pumpjack.functions.units import POUNDS_PER_SHORT_TON
 from pumpjack.marts.drilling.activity import COST_LINES, active_time_logs, job_events, report_days
 from pumpjack.marts.drilling.completions import pumped_treatments
@@ -21,23 +23,55 @@ class Fact:
     """A table that metrics are measured on. All expressions are Spark SQL over its columns.
 
     Attributes:
-        counts: Aggregates that are 0 for a group without rows.
-        measures: Aggregates that are null for such a group.
+        counts: Conditions whose rows are counted. A count is 0 for a group without rows.
+        sums: Values to add up. A sum, like a mean, is null for such a group.
+        means: Values to average.
+        distinct: Values of which the different ones are counted.
         dimensions: What only this fact can be cut by.
         has_job: Whether its rows belong to a job; otherwise they belong to a well only.
     """
 
     rows: Model
     counts: Mapping[str, str]
-    measures: Mapping[str, str]
+    sums: Mapping[str, str] = field(default_factory=dict)
+    means: Mapping[str, str] = field(default_factory=dict)
+    distinct: Mapping[str, str] = field(default_factory=dict)
     dimensions: Mapping[str, str] = field(default_factory=dict)
     has_job: bool = True
 
+    @property
+    def totals(self) -> list[str]:
+        """The names of all that is measured on this fact."""
+        return [*self.counts, *self.sums, *self.means, *self.distinct]
+
+    def subtotals(
+        self, rows: DataFrame, names: Sequence[str], links: Sequence[str], cuts: Mapping[str, Column]
+    ) -> DataFrame:
+        """Reduce the rows to parts of the named totals, per link and cut. Distinct values stay apart."""
+        parts = {name: f"count_if({sql})" for name, sql in self.counts.items() if name in names}
+        parts |= {name: f"sum({sql})" for name, sql in {**self.sums, **self.means}.items() if name in names}
+        parts |= {f"{name}_rows": f"count({sql})" for name, sql in self.means.items() if name in names}
+        groups = {name: F.expr(sql) for name, sql in self.distinct.items() if name in names} | dict(cuts)
+        grouped = rows.groupBy(*links, *(value.alias(name) for name, value in groups.items()))
+        return grouped.agg(F.count("*").alias("rows"), *(F.expr(sql).alias(name) for name, sql in parts.items()))
+
+    def total(self, name: str) -> Column:
+        """The aggregate that makes a total from its subtotals."""
+        if name in self.distinct:
+            return F.count_distinct(name)
+        if name in self.means:
+            return F.try_divide(F.sum(name), F.sum(f"{name}_rows"))
+        return or_zero(F.sum(name)) if name in self.counts else F.sum(name)
+
 
 @model(COST_LINES, report_days, key=["idrec"])
 def job_costs(lines: DataFrame, reports: DataFrame) -> DataFrame:
-    """Cost lines with the job and day of their report."""
-    return lookup(lines.drop("job_id"), reports, {"parent_id": "report_id"}, ["job_id", "report_date"], required=True)
+    """Cost lines with the job and day of their report, if that is known."""
+    return lookup(lines.drop("job_id"), reports, {"parent_id": "report_id"}, ["job_id", "report_date"])
+
+
+def _periods(day: str) -> dict[str, str]:
+    return {"month": f"trunc({day}, 'month')", "year": f"year({day})"}
 
 
 JOB_DIMENSIONS = {
@@ -53,85 +87,89 @@ WELL_DIMENSIONS = {name: name for name in ["eid", "well_name", "state", "county"
 FACTS = [
     Fact(
         job_profiles,
-        counts={"jobs": "count(*)", "active_jobs": "count_if(is_active)"},
-        measures={"drilled_ft": "sum(drilled_ft)", "mean_job_days": "avg(duration_days)"},
+        counts={"jobs": "true", "active_jobs": "is_active"},
+        sums={"drilled_ft": "drilled_ft"},
+        means={"mean_job_days": "duration_days"},
     ),
     Fact(
         plan_items,
-        counts={"phases": "count_if(kind = 'phase')", "budgets": "count_if(kind = 'budget')"},
-        measures={
-            "phases_on_plan": "avg(cast(overrun <= 0 as int)) filter (where kind = 'phase')",
-            "mean_phase_overrun_days": "avg(overrun) filter (where kind = 'phase')",
-            "total_budget": "sum(planned) filter (where kind = 'budget')",
-            "estimated_budget": "sum(planned) filter (where kind = 'budget' and overrun is not null)",
-            "budget_overrun": "sum(overrun) filter (where kind = 'budget')",
-            "over_budget_rate": "avg(cast(overrun > 0 as int)) filter (where kind = 'budget')",
+        counts={"phases": "kind = 'phase'", "budgets": "kind = 'budget'"},
+        sums={
+            "total_budget": "if(kind = 'budget', planned, null)",
+            "estimated_budget": "if(kind = 'budget' and overrun is not null, planned, null)",
+            "budget_overrun": "if(kind = 'budget', overrun, null)",
+        },
+        means={
+            "phases_on_plan": "if(kind = 'phase', int(overrun <= 0), null)",
+            "mean_phase_overrun_days": "if(kind = 'phase', overrun, null)",
+            "over_budget_rate": "if(kind = 'budget', int(overrun > 0), null)",
         },
         dimensions={"plan_item": "label"},
     ),
     Fact(
         job_costs,
-        counts={
-            "cost_lines": "count(*)",
-            "vendor_count": "count(distinct name)",
-            "cost_days": "count(distinct report_date)",
-        },
-        measures={"total_cost": "sum(cost)"},
-        dimensions={"spend_category": "category", "vendor_name": "name", "month": "trunc(report_date, 'month')"},
+        counts={"cost_lines": "true"},
+        sums={"total_cost": "cost"},
+        distinct={"vendor_count": "name", "cost_days": "report_date"},
+        dimensions={"spend_category": "category", "vendor_name": "name", **_periods("report_date")},
     ),
     Fact(
         active_time_logs,
-        counts={"time_logs": "count(*)"},
-        measures={
-            "logged_hours": "sum(hours)",
-            "problem_hours": "sum(problem_hours)",
-            "productive_hours": "sum(hours - coalesce(problem_hours, 0))",
-            "drill_hours": "sum(hours) filter (where activity = 'Drill')",
-            "rig_days": "sum(hours) / 24",
+        counts={"time_logs": "true"},
+        sums={
+            "logged_hours": "hours",
+            "problem_hours": "problem_hours",
+            "productive_hours": "hours - coalesce(problem_hours, 0)",
+            "drill_hours": "if(activity = 'Drill', hours, null)",
+            "rig_days": "hours / 24",
         },
-        dimensions={"activity": "activity", "month": "trunc(cast(started_at as date), 'month')"},
+        dimensions={"activity": "activity", **_periods("date(started_at)")},
     ),
     Fact(
         job_events,
         counts={
-            "npt_events": "count_if(event_type = 'npt')",
-            "countable_npt_events": "count_if(is_countable_npt)",
-            "safety_events": "count_if(event_type != 'npt')",
-            "safety_checks": "count_if(event_type = 'check')",
-            "incidents": "count_if(event_type = 'incident')",
-            "lost_time_incidents": "count_if(event_type = 'incident' and hours > 0)",
+            "npt_events": "event_type = 'npt'",
+            "countable_npt_events": "is_countable_npt",
+            "safety_events": "event_type != 'npt'",
+            "safety_checks": "event_type = 'check'",
+            "incidents": "event_type = 'incident'",
+            "lost_time_incidents": "event_type = 'incident' and hours > 0",
         },
-        measures={
-            "npt_hours": "sum(hours) filter (where event_type = 'npt')",
-            "countable_npt_hours": "sum(hours) filter (where is_countable_npt)",
-            "mean_npt_hours": "avg(hours) filter (where event_type = 'npt')",
-            "npt_cost": "sum(cost) filter (where event_type = 'npt')",
-            "mean_npt_cost": "avg(cost) filter (where event_type = 'npt')",
-            "lost_time_hours": "sum(hours) filter (where event_type = 'incident')",
-            "incident_cost": "sum(cost) filter (where event_type = 'incident')",
+        sums={
+            "npt_hours": "if(event_type = 'npt', hours, null)",
+            "countable_npt_hours": "if(is_countable_npt, hours, null)",
+            "npt_cost": "if(event_type = 'npt', cost, null)",
+            "lost_time_hours": "if(event_type = 'incident', hours, null)",
+            "incident_cost": "if(event_type = 'incident', cost, null)",
         },
-        dimensions={"event_type": "event_type", "event_category": "category", "month": "trunc(event_date, 'month')"},
+        means={
+            "mean_npt_hours": "if(event_type = 'npt', hours, null)",
+            "mean_npt_cost": "if(event_type = 'npt', cost, null)",
+        },
+        dimensions={"event_type": "event_type", "event_category": "category", **_periods("event_date")},
     ),
     Fact(
         pumped_treatments,
-        counts={"treatments": "count(*)"},
-        measures={
-            "stages": "sum(stages)",
-            "stages_per_treatment": "avg(stages)",
-            "proppant_lb": "sum(proppant_lb)",
-            "proppant_tons": f"sum(proppant_lb) / {POUNDS_PER_SHORT_TON}",
-            "proppant_per_stage": "avg(try_divide(proppant_lb, stages))",
-            "proppant_per_ft": "avg(try_divide(proppant_lb, treated_ft))",
-            "fluid_bbl": "sum(fluid_bbl)",
-            "stimulation_cost": "sum(cost)",
-            "cost_per_stage": "avg(try_divide(cost, stages))",
+        counts={"treatments": "true"},
+        sums={
+            "stages": "stages",
+            "proppant_lb": "proppant_lb",
+            "proppant_tons": f"proppant_lb / {POUNDS_PER_SHORT_TON}",
+            "fluid_bbl": "fluid_bbl",
+            "stimulation_cost": "cost",
+        },
+        means={
+            "stages_per_treatment": "stages",
+            "proppant_per_stage": "try_divide(proppant_lb, stages)",
+            "proppant_per_ft": "try_divide(proppant_lb, treated_ft)",
+            "cost_per_stage": "try_divide(cost, stages)",
         },
-        dimensions={"stimulation_type": "stimulation_type", "month": "trunc(start_date, 'month')"},
+        dimensions={"stimulation_type": "stimulation_type", **_periods("start_date")},
     ),
     Fact(
         wellbores,
-        counts={"wellbores": "count(*)"},
-        measures={"mean_wellbore_depth_ft": "avg(depth_ft)"},
+        counts={"wellbores": "true"},
+        means={"mean_wellbore_depth_ft": "depth_ft"},
         dimensions={"profile": "profile"},
         has_job=False,
     ),

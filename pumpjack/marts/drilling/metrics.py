@@ -1,7 +1,7 @@
 """Answers requests for named metrics by any dimensions and filters.
 
-Facts are never joined to each other. Each is aggregated to the requested dimensions on its own and
-only the totals are put side by side, so nothing is counted twice.
+Facts are never joined to each other, so nothing is counted twice. Each is summed per job, well and its own
+dimensions; the subtotals of all facts are stacked, look up their job and well once, and are added up.
 """
 
 from __future__ import annotations
@@ -13,15 +13,14 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.functions.nulls import or_zero
 from pumpjack.marts.drilling.jobs import job_profiles
 from pumpjack.marts.drilling.metric_catalog import FACTS, JOB_DIMENSIONS, RATIOS, WELL_DIMENSIONS, Fact
 from pumpjack.marts.wells.golden import merged_wells
 from pumpjack.operators.joins import lookup
-from pumpjack.operators.reshape import outer_combine
+from pumpjack.operators.reshape import union_all
 from pumpjack.plans.model import Model
 
-FACT_OF = {name: fact for fact in FACTS for name in [*fact.counts, *fact.measures]}
+FACT_OF = {name: fact for fact in FACTS for name in fact.totals}
 
 
 class Between(NamedTuple):
@@ -35,12 +34,14 @@ class Between(NamedTuple):
 class MetricRequest:
     """Metrics, the dimensions to group them by, and for any dimension the values or the range to keep.
 
-    Job facts whose job is unknown are left out, so every request describes the same set of jobs.
+    Every breakdown adds up to its fact: a row without a known job or well has null for their dimensions.
+    With `known_jobs_only`, facts that should belong to a job are left out if that job is unknown.
     """
 
     metrics: Sequence[str]
     by: Sequence[str] = ()
     where: Mapping[str, Between | Sequence[Any]] = field(default_factory=dict)
+    known_jobs_only: bool = False
 
     def __post_init__(self) -> None:
         unknown = [name for name in self.metrics if name not in FACT_OF and name not in RATIOS]
@@ -50,21 +51,25 @@ class MetricRequest:
             available = {*fact.dimensions, *WELL_DIMENSIONS, *(JOB_DIMENSIONS if fact.has_job else ())}
             if foreign := self._dimensions() - available:
                 raise ValueError(f"{totals} cannot be cut by {sorted(foreign)}, only by {sorted(available)}")
+            if self.known_jobs_only and not fact.has_job:
+                raise ValueError(f"{totals} belong to no job")
 
     def as_model(self, name: str, purpose: str = "") -> Model:
         """A model that answers the request and reads only the tables it needs."""
-        facts = self._totals_by_fact()
-        inputs = [fact.rows for fact in facts]
-        inputs += [job_profiles] if any(fact.has_job for fact in facts) else []
+        inputs = [fact.rows for fact in self._totals_by_fact()]
+        inputs += [job_profiles] if self._needs_jobs() else []
         inputs += [merged_wells] if self._dimensions() & WELL_DIMENSIONS.keys() else []
         return Model(name, lambda *frames: self._answer(dict(zip(inputs, frames))), inputs, self.by, purpose)
 
     def _dimensions(self) -> set[str]:
         return {*self.by, *self.where}
 
+    def _needs_jobs(self) -> bool:
+        return self.known_jobs_only or bool(self._dimensions() & JOB_DIMENSIONS.keys())
+
     def _totals_by_fact(self) -> dict[Fact, list[str]]:
         names = [part for metric in self.metrics for part in RATIOS.get(metric, [metric])]
-        if any(FACT_OF[name].has_job for name in names) and self._dimensions() <= {*JOB_DIMENSIONS, *WELL_DIMENSIONS}:
+        if self._needs_jobs() and self._dimensions() <= {*JOB_DIMENSIONS, *WELL_DIMENSIONS}:
             # Counting the jobs too gives a row to each group of them that has none of the requested facts.
             names.append("jobs")
         totals: dict[Fact, list[str]] = {}
@@ -77,35 +82,26 @@ class MetricRequest:
         return {f"_{name}": F.expr(sql) for name, sql in dimensions.items() if name in self._dimensions()}
 
     def _answer(self, frames: Mapping[Model, DataFrame]) -> DataFrame:
-        summaries = [self._summarize(fact, totals, frames) for fact, totals in self._totals_by_fact().items()]
-        return outer_combine(summaries, self.by).select(*self.by, *(_metric(name).alias(name) for name in self.metrics))
-
-    def _summarize(self, fact: Fact, totals: Sequence[str], frames: Mapping[Model, DataFrame]) -> DataFrame:
-        well_cuts, job_cuts = self._cuts(WELL_DIMENSIONS), self._cuts(JOB_DIMENSIONS)
-
-        def with_well(rows: DataFrame) -> DataFrame:
-            return lookup(rows, frames[merged_wells], {"well_id": "drilling_id"}, well_cuts) if well_cuts else rows
-
-        rows = frames[fact.rows].withColumns(self._cuts(fact.dimensions))
-        if fact.has_job:
-            jobs = with_well(frames[job_profiles].withColumns(job_cuts))
-            rows = lookup(rows, jobs, "job_id", [*job_cuts, *well_cuts], required=True)
-        else:
-            rows = with_well(rows)
-        for dimension, wanted in self.where.items():
-            rows = rows.where(_keeps(F.col(f"_{dimension}"), wanted))
-        aggregates = {**fact.counts, **fact.measures}
+        wanted, well_cuts = self._totals_by_fact(), self._cuts(WELL_DIMENSIONS)
+        links = ["job_id"] * self._needs_jobs() + ["well_id"] * bool(well_cuts)
+        rows = union_all(
+            fact.subtotals(frames[fact.rows], names, links, self._cuts(fact.dimensions))
+            for fact, names in wanted.items()
+        )
+        if self._needs_jobs():
+            rows = lookup(rows, frames[job_profiles], "job_id", self._cuts(JOB_DIMENSIONS), self.known_jobs_only)
+        if well_cuts:
+            rows = lookup(rows, frames[merged_wells], {"well_id": "drilling_id"}, well_cuts)
+        for dimension, values in self.where.items():
+            rows = rows.where(_keeps(F.col(f"_{dimension}"), values))
+
         groups = rows.groupBy(*(F.col(f"_{name}").alias(name) for name in self.by))
-        return groups.agg(*(F.expr(aggregates[name]).alias(name) for name in totals))
+        totals = groups.agg(*(fact.total(name).alias(name) for fact, names in wanted.items() for name in names))
+        metrics = [F.try_divide(*RATIOS[name]).alias(name) if name in RATIOS else name for name in self.metrics]
+        return totals.select(*self.by, *metrics)
 
 
 def _keeps(value: Column, wanted: Between | Sequence[Any]) -> Column:
     if isinstance(wanted, Between):
         return value.between(*wanted)
     return value.isin(list(wanted)) | (value.isNull() & F.lit(None in wanted))
-
-
-def _metric(name: str) -> Column:
-    if name in RATIOS:
-        return F.try_divide(*RATIOS[name])
-    return or_zero(name) if name in FACT_OF[name].counts else F.col(name)

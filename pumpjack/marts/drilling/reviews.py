@@ -17,6 +17,7 @@ from pumpjack.plans.model import model
 cost_time_metrics = MetricRequest(
     ["jobs", "drilled_ft", "total_cost", "vendor_count", "cost_per_day", "cost_per_ft", "npt_share", "phases_on_plan"],
     by=["job_category", "rig_name"],
+    known_jobs_only=True,
 ).as_model("cost_time_metrics", "Rigs and kinds of job compared on cost, schedule and lost time.")
 
 completion_safety_metrics = MetricRequest(
@@ -25,12 +26,13 @@ completion_safety_metrics = MetricRequest(
         "safety_events", "incident_rate", "lost_time_rate",
     ],
     by=["job_category", "start_year"],
+    known_jobs_only=True,
 ).as_model("completion_safety_metrics", "Budget overruns, stimulation and incidents by kind of job and year.")
 
 drilling_spend_by_well = MetricRequest(
     ["total_cost", "cost_lines", "vendor_count"],
     by=["eid", "well_name", "spend_category"],
-).as_model("drilling_spend_by_well", "What the money spent on each well's jobs went to.")
+).as_model("drilling_spend_by_well", "What the money spent on each well went to.")
 
 rig_time_by_activity = MetricRequest(
     ["time_logs", "logged_hours", "productive_hours", "npt_share"],
@@ -39,12 +41,12 @@ rig_time_by_activity = MetricRequest(
 
 event_losses_by_category = MetricRequest(
     ["npt_events", "countable_npt_hours", "npt_cost", "safety_checks", "incidents", "lost_time_hours", "incident_cost"],
-    by=["event_category", "start_year"],
-).as_model("event_losses_by_category", "What each kind of problem and incident costs, by the year its job began.")
+    by=["event_category", "year"],
+).as_model("event_losses_by_category", "What each kind of problem and incident costs, year by year.")
 
 stimulation_by_type = MetricRequest(
     ["treatments", "stages_per_treatment", "proppant_per_stage", "proppant_per_ft", "cost_per_stage"],
-    by=["stimulation_type", "start_year"],
+    by=["stimulation_type", "year"],
 ).as_model("stimulation_by_type", "How the design and cost of each type of treatment move over the years.")
 
 STATE_REVIEW = MetricRequest(

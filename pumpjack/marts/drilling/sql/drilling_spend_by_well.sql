@@ -1,5 +1,5 @@
--- uses: drilling_costs, drilling_jobs, golden_wells
-SELECT j.eid, well_name, spend_category, sum(cost) AS total_cost, count(*) AS cost_lines,
+-- uses: drilling_costs, golden_wells
+SELECT eid, well_name, spend_category, sum(cost) AS total_cost, count(*) AS cost_lines,
     count(DISTINCT vendor_name) AS vendor_count
-FROM drilling_costs JOIN drilling_jobs j USING (job_id) LEFT JOIN golden_wells w ON w.eid = j.eid
+FROM drilling_costs LEFT JOIN golden_wells USING (eid)
 GROUP BY ALL

@@ -1,6 +1,6 @@
--- uses: stimulations, drilling_jobs
-SELECT stimulation_type, year(started_at)::INT AS start_year, count(*) AS treatments,
+-- uses: stimulations
+SELECT stimulation_type, year(start_date)::INT AS year, count(*) AS treatments,
     avg(stages) AS stages_per_treatment, avg(proppant_lb / nullif(stages, 0)) AS proppant_per_stage,
     avg(proppant_lb / nullif(treated_ft, 0)) AS proppant_per_ft, avg(cost / nullif(stages, 0)) AS cost_per_stage
-FROM stimulations JOIN drilling_jobs USING (job_id)
+FROM stimulations
 GROUP BY ALL

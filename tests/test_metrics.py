@@ -8,9 +8,10 @@ from pumpjack.cli import main
 from pumpjack.marts.drilling.metric_catalog import RATIOS
 from pumpjack.marts.drilling.metrics import FACT_OF, Between, MetricRequest
 from pumpjack.marts.drilling.queries import metrics_on_request
+from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.tables import DRILLING_RECORDS, WELL_RECORDS
 from pumpjack.storage.table import read_table
-from tests.support import tuples
+from tests.support import MODELS, assert_rows, assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -34,14 +35,55 @@ def ask(spark, sources):
 
 def test_no_fact_multiplies_another(ask):
     [row] = ask([*FACT_OF, *RATIOS], by=["state"]).collect()
-    assert (row.state, row.jobs, row.wellbores, row.total_cost, row.vendor_count) == ("TX", 2, 1, 4000, 1)
-    assert (row.logged_hours, row.npt_share, row.cost_per_ft, row.cost_per_day) == (36, 0.25, 4, 2000)
+    assert (row.state, row.jobs, row.wellbores, row.total_cost, row.vendor_count) == ("TX", 2, 1, 13999, 1)
+    assert (row.logged_hours, row.npt_share, row.cost_per_ft, row.cost_per_day) == (36, 0.25, 13.999, 6999.5)
     assert (row.incidents, row.incident_rate) == (0, None)
 
 
 def test_grand_totals_and_null_groups(ask):
-    assert tuples(ask(["jobs", "total_cost"])) == [(2, 4000)]
-    assert tuples(ask(["cost_lines"], by=["job_category"], where={"job_category": [None]})) == [(None, 0)]
+    assert tuples(ask(["jobs", "total_cost"])) == [(2, 13999)]
+    assert tuples(ask(["total_cost"], by=["job_category"])) == [("Drilling", 4000), (None, 9999)]
+    assert tuples(ask(["cost_lines"], by=["job_category"], where={"job_category": [None]})) == [(None, 1)]
+
+
+def test_facts_without_a_job_are_left_out_only_on_request(ask):
+    assert tuples(ask(["jobs", "total_cost"], known_jobs_only=True)) == [(2, 4000)]
+    assert tuples(ask(["cost_lines"], by=["job_category"], known_jobs_only=True)) == [("Drilling", 2), (None, 0)]
+
+
+def test_standing_breakdowns_keep_facts_without_a_job(ask, sources):
+    sources.land(
+        DRILLING_RECORDS,
+        dict(idrec="s1", kind="stimulation", category="Acid", quantity=2, cost=10.0),
+        dict(idrec="s2", kind="stimulation", category="Acid", quantity=4, cost=60.0, job_id="j1"),
+        dict(idrec="n", kind="npt", category="Weather", duration=0.5),
+        dict(idrec="t", kind="time_log", category="Trip", duration=0.25),
+        started_at="2019-05-05",
+    )
+    columns = "year int, treatments long, stages_per_treatment double, cost_per_stage double"
+    assert_rows(sources.evaluate(MODELS["stimulation_by_type"]), columns, (2019, 2, 3, 10))
+    columns = "event_category string, year int, countable_npt_hours double"
+    assert_rows(sources.evaluate(MODELS["event_losses_by_category"]), columns, ("Weather", 2019, 12))
+    columns = "job_category string, productive_hours double"
+    assert_rows(sources.evaluate(MODELS["rig_time_by_activity"]), columns, ("Drilling", 27), (None, 6))
+    spend = sources.evaluate(MODELS["drilling_spend_by_well"]).where("eid = '100001'")
+    assert_rows(spend, "spend_category string, total_cost double", ("Rig", 1000), ("Fluids", 3000), (None, 9999))
+
+
+def test_each_breakdown_of_the_sample_adds_up_to_its_fact(spark, data_dir):
+    warehouse = Warehouse(spark, str(data_dir / "sf0.1"))
+    for breakdown, count, fact in [
+        ("stimulation_by_type", "treatments", "stimulations"),
+        ("drilling_spend_by_well", "cost_lines", "drilling_costs"),
+        ("rig_time_by_activity", "time_logs", "drilling_time"),
+        ("event_losses_by_category", "npt_events + safety_checks + incidents", "npt_and_safety_events"),
+    ]:
+        [total] = warehouse.frame(MODELS[breakdown]).selectExpr(f"sum({count})").first()
+        assert total == warehouse.frame(MODELS[fact]).count()
+
+    spend = warehouse.frame(MODELS["drilling_spend_by_well"]).groupBy("eid").sum("total_cost").dropna()
+    summary = warehouse.frame(MODELS["drilling_summary"]).select("eid", "drilling_cost")
+    assert_same_rows(*(rows.toDF("eid", "cost").where("cost != 0") for rows in (spend, summary)))
 
 
 def test_a_facts_own_dimensions(ask):
