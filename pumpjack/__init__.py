@@ -1 +1 @@
-"""Analytics marts for an oil and gas producer, built on Spark from replicated source systems."""
+"""Data marts for an oil and gas producer, built on Spark from replicated source systems."""

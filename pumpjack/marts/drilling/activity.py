@@ -11,7 +11,7 @@ from pumpjack.functions.nulls import holds, or_zero, present
 from pumpjack.functions.rules import decode
 from pumpjack.functions.units import to_hours
 from pumpjack.marts.drilling.jobs import JOB_EXISTS, JOBS, drilling_jobs
-from pumpjack.marts.wells.golden import drilling_eids
+from pumpjack.marts.wells.golden import WELL_EXISTS, drilling_eids
 from pumpjack.operators.checks import WARN, in_range, not_null
 from pumpjack.operators.columns import with_change_time
 from pumpjack.operators.joins import Hop, keep_matching, lookup, walk_parents
@@ -58,8 +58,8 @@ def report_jobs(reports: DataFrame, jobs: DataFrame) -> DataFrame:
     report_jobs,
     drilling_eids,
     key=["idrec"],
-    checks=[not_null("idrec"), JOB_EXISTS],
-    layout=Layout(period_of="report_date", cluster_by=["eid", "job_id"]),
+    checks=[not_null("idrec"), JOB_EXISTS, WELL_EXISTS],
+    layout=Layout(cluster_by=["eid", "job_id"]),
     incremental=Incremental(COST_LINES, lookups={report_jobs: ["parent_id"], drilling_eids: ["well_id"]}),
     after=[drilling_jobs],
 )
@@ -90,7 +90,7 @@ def active_time_logs(logs: DataFrame) -> DataFrame:
     report_days,
     drilling_eids,
     key=["idrec"],
-    checks=[not_null("hours", WARN), in_range("hours", low=0, severity=WARN), JOB_EXISTS],
+    checks=[not_null("hours", WARN), in_range("hours", low=0, severity=WARN), JOB_EXISTS, WELL_EXISTS],
     layout=Layout(cluster_by=["job_id", "report_date"]),
 )
 def drilling_time(logs: DataFrame, reports: DataFrame, wells: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def job_events(events: DataFrame) -> DataFrame:
     )
 
 
-@model(job_events, drilling_eids, key=["idrec"], checks=[JOB_EXISTS])
+@model(job_events, drilling_eids, key=["idrec"], checks=[JOB_EXISTS, WELL_EXISTS])
 def npt_and_safety_events(events: DataFrame, wells: DataFrame) -> DataFrame:
     """Problems and safety events with their well."""
     return lookup(events, wells, "well_id").select(
@@ -180,31 +180,20 @@ def daily_drilling(reports: DataFrame, costs: DataFrame, logs: DataFrame, events
     )
 
 
-@model(
-    COST_LINES,
-    report_days,
-    active_time_logs,
-    JOBS,
-    job_events,
-    key=["well_id"],
-    after=[drilling_costs, drilling_time, npt_and_safety_events],
-)
-def drilling_totals(
-    costs: DataFrame, reports: DataFrame, logs: DataFrame, jobs: DataFrame, events: DataFrame
-) -> DataFrame:
-    """Each drilling well's cost, hours on drilling jobs and share of NPT. Facts are summed before any join.
+@model(drilling_costs, drilling_time, drilling_jobs, npt_and_safety_events, key=["eid"], shared=True)
+def drilling_summary(costs: DataFrame, logs: DataFrame, jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """Each golden well's cost, hours on drilling jobs and share of NPT. Facts are summed before any join.
 
     NPT is counted on jobs of all kinds, so it can exceed the drilling hours; the share is then capped and flagged.
     """
-    report_costs = costs.groupBy("well_id", "parent_id").agg(F.sum("cost").alias("drilling_cost"))
-    job_hours = logs.groupBy("well_id", "job_id").agg(F.sum("hours").alias("drilling_hours"))
+    job_hours = logs.groupBy("eid", "job_id").agg(F.sum("hours").alias("drilling_hours"))
     parts = [
-        lookup(report_costs, reports, {"parent_id": "report_id"}, {"costed_job": "job_id"}),
-        keep_matching(job_hours, jobs.where(F.col("category") == "Drilling"), {"job_id": "idrec"}),
-        events.where("is_countable_npt").select("well_id", F.col("hours").alias("npt_hours")),
+        costs.select("eid", F.col("job_id").alias("costed_job"), F.col("cost").alias("drilling_cost")),
+        keep_matching(job_hours, jobs.where(F.col("category") == "Drilling"), "job_id"),
+        events.where("is_countable_npt").select("eid", F.col("hours").alias("npt_hours")),
     ]
     sums = ["drilling_cost", "drilling_hours", "npt_hours"]
-    totals = union_all(parts).groupBy("well_id").agg(
+    totals = union_all(parts).where(present("eid")).groupBy("eid").agg(
         F.count_distinct("costed_job").alias("job_count"), *(or_zero(F.sum(name)).alias(name) for name in sums)
     )
     hours, npt = F.col("drilling_hours"), F.col("npt_hours")
@@ -213,9 +202,3 @@ def drilling_totals(
         F.when(F.abs(hours) > HOURS_TOLERANCE, F.least(F.try_divide(npt, hours), F.lit(1.0))).alias("npt_share"),
         (npt - hours > HOURS_TOLERANCE).alias("is_npt_anomaly"),
     )
-
-
-@model(drilling_eids, drilling_totals, key=["eid"])
-def drilling_summary(wells: DataFrame, totals: DataFrame) -> DataFrame:
-    """The drilling totals of each golden well that has any."""
-    return wells.join(totals, "well_id").drop("well_id")

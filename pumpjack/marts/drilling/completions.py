@@ -10,7 +10,7 @@ from pumpjack.functions.dates import day_of
 from pumpjack.functions.nulls import holds, or_zero, present
 from pumpjack.functions.rules import classify, first_mentioned, mentions
 from pumpjack.marts.drilling.jobs import JOB_EXISTS
-from pumpjack.marts.wells.golden import drilling_eids
+from pumpjack.marts.wells.golden import WELL_EXISTS, drilling_eids
 from pumpjack.operators.columns import convert_units
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.matching import first_present
@@ -53,7 +53,7 @@ def pumped_treatments(treatments: DataFrame) -> DataFrame:
     )
 
 
-@model(pumped_treatments, drilling_eids, key=["idrec"], checks=[JOB_EXISTS])
+@model(pumped_treatments, drilling_eids, key=["idrec"], checks=[JOB_EXISTS, WELL_EXISTS])
 def stimulations(treatments: DataFrame, wells: DataFrame) -> DataFrame:
     """The treatment fact. Old treatments were entered without a job, and are flagged rather than dropped."""
     return lookup(treatments, wells, "well_id").select(
@@ -63,20 +63,14 @@ def stimulations(treatments: DataFrame, wells: DataFrame) -> DataFrame:
     )
 
 
-@model(pumped_treatments, key=["well_id"], after=[stimulations])
-def treatment_totals(treatments: DataFrame) -> DataFrame:
-    """Each drilling well's treatments added up."""
+@model(stimulations, key=["eid"])
+def completion_summary(treatments: DataFrame) -> DataFrame:
+    """Each golden well's treatments added up."""
     sums = [F.sum(name).alias(name) for name in ["stages", *TREATMENT_MEASURES]]
-    totals = treatments.groupBy("well_id").agg(F.count_distinct("job_id").alias("job_count"), *sums)
+    totals = treatments.where(present("eid")).groupBy("eid").agg(F.count_distinct("job_id").alias("job_count"), *sums)
     return totals.withColumn("proppant_per_ft", F.try_divide("proppant_lb", "treated_ft"))
 
 
-@model(drilling_eids, treatment_totals, key=["eid"])
-def completion_summary(wells: DataFrame, totals: DataFrame) -> DataFrame:
-    """The treatment totals of each golden well that has any."""
-    return wells.join(totals, "well_id").drop("well_id")
-
-
 @model(drilling_eids, DRILLING_RECORDS.staged(*STRING_COUNTS.values(), "perforation", "setting"), key=["eid"])
 def well_equipment(wells: DataFrame, records: DataFrame) -> DataFrame:
     """What is in each hole, and its lift: as declared, else from the equipment, else from the stated objective."""

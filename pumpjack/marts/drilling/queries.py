@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpjack.marts.drilling import activity, completions, jobs, reviews, spend_model, wellbores
+from pumpjack.marts.drilling import activity, completions, jobs, open_jobs, reviews, spend_model, wellbores
 from pumpjack.marts.drilling.metrics import MetricRequest
 from pumpjack.plans.run import catch_up, evaluate, publish
-from pumpjack.settings import DEFAULT_AS_OF
+from pumpjack.settings import DEFAULT_ACQUISITION_DATE, DEFAULT_AS_OF
 
 
 def drilling_jobs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,9 +23,11 @@ def job_plan_variance(spark: SparkSession, source_dir: str, output_dir: str | No
     return publish(spark, source_dir, output_dir, jobs.job_plan_variance)
 
 
-def drilling_costs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def drilling_costs(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new cost lines, and reload those whose report, job or well has changed."""
-    return catch_up(spark, source_dir, output_dir, activity.drilling_costs, with_parents=True)
+    return catch_up(spark, source_dir, output_dir, activity.drilling_costs, with_parents=True, as_of=as_of)
 
 
 def drilling_time(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,3 +132,16 @@ def event_losses_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def stimulation_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average size and cost of each type of treatment, per year."""
     return evaluate(spark, source_dir, reviews.stimulation_by_type)
+
+
+def stale_open_jobs(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    acquisition_date: date = DEFAULT_ACQUISITION_DATE,
+    legacy_categories: Sequence[str] = (),
+) -> DataFrame:
+    """Store the jobs that were never closed, with their last activity, and warn about the stale ones."""
+    settings = {"as_of": as_of, "acquisition_date": acquisition_date, "legacy_job_categories": legacy_categories}
+    return publish(spark, source_dir, output_dir, open_jobs.stale_open_jobs, **settings)

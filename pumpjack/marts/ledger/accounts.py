@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.identifiers import account_part
@@ -33,10 +33,25 @@ CATEGORIES = {
     REVENUE: [
         "OIL REVENUE", "GAS REVENUE", "NGL REVENUE", "OIL REVENUE DEDUCTS", "GAS REVENUE DEDUCTS", "NGL REVENUE DEDUCTS"
     ],
+    "Other Income": ["OVERHEAD INCOME", "WELL SERVICING INCOME", "MISC INCOME"],
     TAXES: ["OIL PRODUCTION TAXES", "GAS PRODUCTION TAXES", "NGL PRODUCTION TAXES", "AD VAL TAXES"],
     WORKOVERS: ["WORKOVER EXPENSES"],
-    OPERATING_EXPENSES: ["LEASE MAINTENANCE", "COMPANY LABOR", "RENTAL EQUIPMENT", "FUEL & POWER"],
+    "P & A Expenses": ["P&A"],
+    OPERATING_EXPENSES: [
+        "LEASE MAINTENANCE", "SERVICES & REPAIRS", "SURFACE EQUIPMENT", "RENTAL EQUIPMENT",
+        "WELL SERVICING & DH EQUIP", "COMPANY LABOR", "CONTRACT LABOR & SUPERVISION", "CHEMICALS & TREATING",
+        "3RD PTY WTR & DSPL", "COMPANY WTR & DISPOSAL", "FUEL & POWER", "WEATHER", "COPAS OVERHEAD", "NON-OP LOE",
+        "MIDSTREAM GL INJECTION", "OTHER",
+    ],
     CAPITAL: ["DEV CAPEX", "MIDSTREAM CAPEX"],
+    "Leasehold": ["O&G LEASEHOLD"],
+    "Midstream": ["MIDSTREAM DEAL COSTS"],
+    "Inventory": ["INVENTORY"],
+    "Derivatives": ["HEDGE SETTLEMENTS", "CANCELED HEDGES"],
+    "G&A": [
+        "CMPNY PR & BNFT", "CNSL & CNTR EMP", "HARDWR & SOFTWR", "OFFICE RENT", "CORP FEES", "CORP INSURANCE", "AUDIT",
+        "LEGAL", "REAL PROP TAX", "TRAVEL", "UTIL & INTERNET", "VEHICLES", "SUPPLIES & EQP", "MISCELLANEOUS",
+    ],
 }
 
 # Each type of interest with the patterns of its accounts' names and sub-accounts. An overriding royalty
@@ -54,6 +69,11 @@ CAPITAL_ACCOUNTS = ["301", "310", "328"]
 EXPENSE_SORT_KEYS = {"WORKOVER": ["WORKOVER", "CAP PROD/WKOVR"], "ABANDONMENT": ["P&A"], "DERIVATIVE": ["HEDGES"]}
 
 
+def category_order(category: str) -> Column:
+    """A category's place on the statement, from 1; null for one that the statement does not have."""
+    return decode(category, {name: place for place, name in enumerate(CATEGORIES, start=1)})
+
+
 @model(STATEMENT_SHEET.staged(), key=["sheet_row"])
 def statement_map(sheet: DataFrame) -> DataFrame:
     """The statement's layout sheet as self-contained rows.
@@ -105,8 +125,8 @@ def chart_of_accounts(accounts: DataFrame, layout: DataFrame, *, own_categories:
     )
 
 
-@model(ACCOUNTS, statement_map, key=["account_id"])
-def account_classes(accounts: DataFrame, layout: DataFrame) -> DataFrame:
+@model(ACCOUNTS, statement_map, chart_of_accounts, key=["account_id"])
+def account_classes(accounts: DataFrame, layout: DataFrame, chart: DataFrame) -> DataFrame:
     """What analysts slice accounts by: statement order, type of interest, commodity and class of expense."""
     placements = layout.groupBy("account").agg(
         F.max(F.struct("report_header", "sheet_row", "line_number", "key_sort")).alias("row"),
@@ -123,15 +143,24 @@ def account_classes(accounts: DataFrame, layout: DataFrame) -> DataFrame:
         (type_code == "R", "REVENUE"),
         (type_code == "X", F.when(present("row"), "LOE").otherwise("OPERATING")),
     ]
+    accounts = lookup(accounts, chart, {"master_id": "account_id"}, ["category"])
     return lookup(accounts, placements, {"code": "account"}).select(
         F.col("master_id").alias("account_id"),
         "code",
         "name",
         holds(type_code.isin("R", "X")).alias("is_income_statement_account"),
-        group_of("row.report_header", dict(enumerate(CATEGORIES.values(), start=1))).alias("category_order"),
+        category_order("category").alias("category_order"),
         "row.line_number",
         holds("has_volume_line").alias("has_volume_line"),
         classify([*interest_types, (name.contains("deduct"), "Deductions")], "Base").alias("interest_type"),
         F.coalesce("product", decode("main_account", SALES_ACCOUNTS, "OTHER")).alias("commodity"),
         group_of("row.key_sort", EXPENSE_SORT_KEYS, classify(by_account, "OTHER")).alias("expense_class"),
     )
+
+
+@model(ACCOUNTS, statement_map, key=["account_id"])
+def line_items(accounts: DataFrame, layout: DataFrame) -> DataFrame:
+    """The name and the place under which each statement account is printed."""
+    printed = layout.groupBy("account").agg(F.max("name").alias("line_item"), F.max("sheet_row").alias("sheet_order"))
+    placed = lookup(accounts, printed, {"code": "account"}, required=True)
+    return placed.select(F.col("master_id").alias("account_id"), "line_item", "sheet_order")

@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpjack.marts.ledger import accounts, details, dimensions, lineage, reports, statement
-from pumpjack.plans.run import catch_up, evaluate, publish
+from pumpjack.marts.ledger import accounts, balances, details, dimensions, lineage, reports, statement
+from pumpjack.plans.run import catch_up, evaluate, publish, store
 from pumpjack.settings import DEFAULT_AS_OF
+from pumpjack.sources.tables import LEDGER_LINES
 
 
 def statement_map(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,14 +22,18 @@ def chart_of_accounts(spark: SparkSession, source_dir: str, output_dir: str | No
     return publish(spark, source_dir, output_dir, accounts.chart_of_accounts)
 
 
-def ledger_details(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def ledger_details(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new ledger changes into the fully described general ledger."""
-    return catch_up(spark, source_dir, output_dir, details.ledger_details)
+    return catch_up(spark, source_dir, output_dir, details.ledger_details, as_of=as_of)
 
 
-def operating_statement_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def operating_statement_lines(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new ledger changes into the signed lines of the lease operating statement."""
-    return catch_up(spark, source_dir, output_dir, statement.operating_statement_lines)
+    return catch_up(spark, source_dir, output_dir, statement.operating_statement_lines, as_of=as_of)
 
 
 def operating_statement_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,3 +77,21 @@ def ledger_allocation_roots(spark: SparkSession, source_dir: str) -> DataFrame:
 def account_classes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each account's statement order, type of interest, commodity and class of expense."""
     return publish(spark, source_dir, output_dir, accounts.account_classes)
+
+
+def operating_statement_by_line(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the full operating statement of each company, well and month, with its subtotals."""
+    return publish(spark, source_dir, output_dir, statement.operating_statement_by_line)
+
+
+def trial_balance(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store each account's opening balance, debits, credits and closing balance per company and month."""
+    return publish(spark, source_dir, output_dir, balances.trial_balance, as_of=as_of)
+
+
+def ledger_drilldown(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each account's months by voucher and source module, and the staged ledger that holds their lines."""
+    warehouse = store(spark, source_dir, output_dir, [balances.ledger_drilldown], staged_feeds=[LEDGER_LINES])
+    return warehouse.frame(balances.ledger_drilldown)

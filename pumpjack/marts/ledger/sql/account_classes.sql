@@ -9,8 +9,10 @@ WITH placed AS (
     LEFT JOIN statement_map m ON m.account = a.code
     QUALIFY row_number() OVER (PARTITION BY master_id ORDER BY m.report_header DESC NULLS LAST, sheet_row DESC) = 1)
 SELECT master_id AS account_id, code, name, (type_code IN ('R', 'X')) IS TRUE AS is_income_statement_account,
-    list_position(['Revenue', 'Production & Ad Valorem Taxes', 'Workover Expenses', 'Lease Operating Expenses',
-        'Capital Expenses'], category) AS category_order,
+    list_position([
+        'Revenue', 'Other Income', 'Production & Ad Valorem Taxes', 'Workover Expenses', 'P & A Expenses',
+        'Lease Operating Expenses', 'Capital Expenses', 'Leasehold', 'Midstream', 'Inventory', 'Derivatives', 'G&A'],
+        category) AS category_order,
     line_number, has_volume IS TRUE AS has_volume_line,
     ['Overriding Royalty', 'Working Interest', 'Royalty Interest', 'Hedging', 'Accruals', 'Deductions', 'Base'][
         list_position([

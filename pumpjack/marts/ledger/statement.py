@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.aggregates import sum_where
 from pumpjack.functions.identifiers import eid_of
 from pumpjack.functions.nulls import present
-from pumpjack.marts.ledger.accounts import OPERATING_EXPENSES, REVENUE, TAXES, chart_of_accounts
+from pumpjack.functions.rules import classify
+from pumpjack.marts.ledger.accounts import (
+    OPERATING_EXPENSES,
+    REVENUE,
+    TAXES,
+    category_order,
+    chart_of_accounts,
+    line_items,
+)
 from pumpjack.marts.ledger.details import LOCATION_KEYS, MEASURES, cost_centres, ledger_details
 from pumpjack.marts.ledger.sources import COMPANIES, LEDGER, LEDGER_TOTAL
 from pumpjack.operators.checks import not_null
 from pumpjack.operators.columns import clean_nulls, with_periods
-from pumpjack.operators.joins import Hop, walk_parents
+from pumpjack.operators.joins import Hop, lookup, walk_parents
 from pumpjack.operators.matching import first_present
 from pumpjack.plans.model import Incremental, model
 from pumpjack.storage.layout import Layout
@@ -21,9 +29,20 @@ from pumpjack.storage.layout import Layout
 # The category that each subtotal adds up. Net income is the sum of all lines, whatever their category.
 SUBTOTALS = {"revenue": REVENUE, "operating_expense": OPERATING_EXPENSES, "taxes": TAXES}
 STATEMENT_AMOUNTS = [*SUBTOTALS, "net_income"]
+# The levels of the full statement below its total, each with the column that it adds.
+LEVELS = {"category": "category", "header": "report_header", "line": "line_item"}
+STATEMENT = ["company_code", "eid", "journal_month"]
+
+
+def _signed(measure: str) -> Column:
+    return F.when(F.col("is_subtraction"), -F.col(measure)).otherwise(F.col(measure))
+
+
+def _located_eid() -> Column:
+    return F.when(F.col("location_type") == "Well", eid_of("well_code"))
 
 
-@model(LEDGER, chart_of_accounts, cost_centres, COMPANIES, key=["gl_id"], after=[ledger_details])
+@model(LEDGER, chart_of_accounts, cost_centres, COMPANIES, key=["gl_id"], shared=True, after=[ledger_details])
 def statement_postings(lines: DataFrame, accounts: DataFrame, wells: DataFrame, companies: DataFrame) -> DataFrame:
     """Posted lines on statement accounts, with the ledger's own signs."""
     postings = walk_parents(
@@ -32,29 +51,28 @@ def statement_postings(lines: DataFrame, accounts: DataFrame, wells: DataFrame,
         Hop(wells, {"well_id": "id"}, {"well_code": "code"}),
         Hop(companies, {"company_id": "master_id"}, {"company_code": "code"}),
     )
-    return clean_nulls(with_periods(postings, "journal"), dict.fromkeys(MEASURES, 0))
+    return clean_nulls(with_periods(postings, "journal"), dict.fromkeys(MEASURES, 0)).select(
+        "gl_id", "company_code", "well_code",
+        first_present(LOCATION_KEYS).alias("location_type"),
+        "journal_date", "journal_month", "accrual_date", "account_id", "main_account", "sub_account",
+        "category", "report_header", "is_subtraction", *MEASURES,
+    )
 
 
 @model(
     statement_postings,
     key=["gl_id"],
     checks=[not_null("gl_id")],
-    layout=Layout(period_of="journal_month", cluster_by=["company_code", "journal_month", "category"]),
+    layout=Layout(period_of="journal_month", grain="month", cluster_by=["company_code", "journal_month", "category"]),
     incremental=Incremental(
         LEDGER, lookups={chart_of_accounts: ["account_id"], cost_centres: ["well_id"], COMPANIES: ["company_id"]}
     ),
 )
 def operating_statement_lines(postings: DataFrame) -> DataFrame:
     """Statement lines, with the sign turned on the accounts that the statement subtracts."""
-    signed = [
-        F.when(F.col("is_subtraction"), -F.col(name)).otherwise(F.col(name)).alias(f"signed_{name}")
-        for name in MEASURES
-    ]
     return postings.select(
-        "gl_id", "company_code", "well_code",
-        first_present(LOCATION_KEYS).alias("location_type"),
-        "journal_month", "category", "report_header",
-        *signed,
+        "gl_id", "company_code", "well_code", "location_type", "journal_month", "category", "report_header",
+        *(_signed(name).alias(f"signed_{name}") for name in MEASURES),
     )
 
 
@@ -66,8 +84,42 @@ def operating_statement_monthly(lines: DataFrame) -> DataFrame:
     amounts["net_income"] = F.sum(value)
     totals = [amount.cast(LEDGER_TOTAL).alias(name) for name, amount in amounts.items()]
     return (
-        lines.withColumn("eid", eid_of("well_code"))
-        .where(present("eid") & (F.col("location_type") == "Well"))
+        lines.withColumn("eid", _located_eid())
+        .where(present("eid"))
         .groupBy("eid", "journal_month")
         .agg(*totals, F.count("*").alias("line_count"))
     )
+
+
+@model(
+    statement_postings,
+    line_items,
+    key=[*STATEMENT, "row_level", *LEVELS.values()],
+    layout=Layout(period_of="journal_month", cluster_by=STATEMENT),
+    after=[operating_statement_lines],
+)
+def operating_statement_by_line(postings: DataFrame, items: DataFrame) -> DataFrame:
+    """The full statement of each company, well and month: line items, header and category subtotals, and the total.
+
+    Lines that are not located at a well make up a statement without an eid.
+    """
+    accounts = (
+        postings.withColumn("eid", _located_eid())
+        .groupBy(*STATEMENT, "account_id", "category", "report_header")
+        .agg(F.count("*").alias("line_count"), *(F.sum(_signed(name)).alias(name) for name in MEASURES))
+    )
+    columns = list(LEVELS.values())
+    groupings = [[*STATEMENT, *columns[:depth]] for depth in range(len(columns) + 1)]
+    level = classify(((F.grouping(column) == 0, name) for name, column in reversed(LEVELS.items())), "total")
+    totals = lookup(accounts, items, "account_id").groupingSets(groupings, *groupings[-1]).agg(
+        level.alias("row_level"),
+        F.max("sheet_order").alias("sheet_order"),
+        F.sum("line_count").alias("line_count"),
+        *(F.sum(name).cast(LEDGER_TOTAL).alias(name) for name in MEASURES),
+    )
+    # Above a header, volumes would mix barrels, mcf and gallons.
+    is_detail = F.col("row_level").isin("line", "header")
+    details = {name: F.when(is_detail, F.col(name)) for name in ("sheet_order", "gross_volume", "net_volume")}
+    return totals.withColumns(details | {"category_order": category_order("category")}).select(
+        *STATEMENT, "row_level", *columns, "category_order", "sheet_order", "line_count", *MEASURES
+    )

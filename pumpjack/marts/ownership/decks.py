@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pumpjack.functions.dates import in_force, repair_date
 from pumpjack.functions.nulls import holds, present
 from pumpjack.marts.ledger.sources import OWNERS
+from pumpjack.marts.subledger.references import share_references
 from pumpjack.marts.wells.golden import accounting_eids
 from pumpjack.operators.checks import WARN, in_range, not_null
 from pumpjack.operators.joins import Hop, lookup, walk_parents
@@ -69,6 +70,7 @@ def interests(participants: DataFrame) -> DataFrame:
     key=["participant_id"],
     checks=[not_null("set_id", WARN), in_range("decimal_interest", 0, 1, WARN)],
     layout=Layout(cluster_by=["eid", "owner_id", "deck_type"]),
+    after=[share_references],
 )
 def interest_history(held: DataFrame, revisions: DataFrame, wells: DataFrame, owners: DataFrame) -> DataFrame:
     """Every participant of every revision. Where the tree is broken, all from there up is null."""
@@ -82,11 +84,10 @@ def interest_history(held: DataFrame, revisions: DataFrame, wells: DataFrame, ow
     )
 
 
-@model(interests, revision_headers, key=["well_id", "owner_id", "deck_type", "interest_type"])
-def well_owners(held: DataFrame, revisions: DataFrame) -> DataFrame:
+@model(interest_history, key=["well_id", "owner_id", "deck_type", "interest_type"])
+def well_owners(history: DataFrame) -> DataFrame:
     """Each owner's latest interest in a well. An owner who has left keeps the last one they had."""
-    owned = held.where(present("owner_id") & ~F.col("is_memo"))
-    placed = lookup(owned, revisions.where(present("well_id")), "revision_id", required=True)
+    placed = history.where(present("owner_id", "well_id") & ~F.col("is_memo"))
     key = ["well_id", "owner_id", "deck_type", "interest_type"]
     latest_first = "effective_date desc, revision_number desc, participant_id desc"
     return best_per_key(placed, key, latest_first).select(

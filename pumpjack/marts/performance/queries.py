@@ -36,3 +36,10 @@ def approx_type_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 def decline_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each unit's decline as its own history shows it, to hold against the planned one."""
     return evaluate(spark, source_dir, curves.decline_curve_fit)
+
+
+def well_lifetime_totals(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store each well's lifetime oil, gas, water, operating expense, rig hours and stages."""
+    return publish(spark, source_dir, output_dir, scorecard.well_lifetime_totals, as_of=as_of)

@@ -9,63 +9,77 @@ from pyspark.sql import functions as F
 
 from pumpjack.functions.aggregates import peak_at
 from pumpjack.functions.dates import age_in_days, date_literal, month_of
-from pumpjack.functions.nulls import holds, present
+from pumpjack.functions.nulls import holds, or_zero, present
 from pumpjack.functions.units import boe
-from pumpjack.marts.drilling.activity import drilling_totals
-from pumpjack.marts.drilling.completions import treatment_totals
+from pumpjack.marts.drilling.activity import drilling_summary
+from pumpjack.marts.drilling.completions import completion_summary
 from pumpjack.marts.ledger.sources import LEDGER_TOTAL
 from pumpjack.marts.ledger.statement import operating_statement_monthly
 from pumpjack.marts.production.downtime import downtime_events
 from pumpjack.marts.production.volumes import production_daily, production_monthly
 from pumpjack.marts.wells.golden import golden_wells, merged_wells
-from pumpjack.operators.joins import Hop, walk_parents
+from pumpjack.marts.wells.stewardship import well_classes
 from pumpjack.plans.model import model
 from pumpjack.storage.layout import Layout
 
 RECENT_DAYS = 30
 RECENT_MONTHS = 12
+RATES = ["oil_bbl", "gas_mcf"]
+BY_WELL = Layout(cluster_by=["eid"], point_lookups=["eid"])
 
 
 def _production(days: DataFrame, as_of: date) -> DataFrame:
     """Lifetime and recent production, from one pass over the daily fact by way of its months."""
-    recent_oil = F.when(age_in_days("production_date", as_of) <= RECENT_DAYS, F.col("oil_bbl"))
+    is_recent = age_in_days("production_date", as_of) <= RECENT_DAYS
+    volumes = [*RATES, "water_bbl"]
     months = days.groupBy("eid", month_of("production_date").alias("month")).agg(
-        boe(F.sum("oil_bbl"), F.sum("gas_mcf")).alias("boe"),
-        F.sum(recent_oil).alias("recent_oil"),
-        F.count(recent_oil).alias("recent_days"),
+        *(or_zero(F.sum(name)).alias(name) for name in volumes),
+        *(F.sum(F.when(is_recent, F.col(name))).alias(f"recent_{name}") for name in RATES),
+        *(F.count_if(is_recent & present(name)).alias(f"days_of_{name}") for name in RATES),
         F.max("production_date").alias("last_date"),
     )
-    return months.groupBy("eid").agg(
-        F.sum("boe").alias("cumulative_boe"),
+    return months.withColumn("boe", boe("oil_bbl", "gas_mcf")).groupBy("eid").agg(
+        *(F.sum(name).alias(f"cumulative_{name}") for name in [*volumes, "boe"]),
+        *(F.try_divide(F.sum(f"recent_{name}"), F.sum(f"days_of_{name}")).alias(f"{name}_30d") for name in RATES),
         F.max("boe").alias("peak_boe"),
         peak_at("boe", "month").alias("peak_month"),
         F.count_if(F.col("boe") > 0).alias("producing_months"),
-        F.try_divide(F.sum("recent_oil"), F.sum("recent_days")).alias("oil_bbl_30d"),
-        age_in_days(F.max("last_date"), as_of).alias("days_since_record"),
+        F.min(F.when(F.col("boe") > 0, F.col("month"))).alias("first_production_month"),
+        F.max("month").alias("latest_production_month"),
+        F.max("last_date").alias("last_record_date"),
     )
 
 
 def _financials(statements: DataFrame) -> DataFrame:
-    totals = [F.sum(name).cast(LEDGER_TOTAL).alias(name) for name in ("revenue", "net_income")]
-    return statements.groupBy("eid").agg(*totals)
+    totals = [F.sum(name).cast(LEDGER_TOTAL).alias(name) for name in ("revenue", "operating_expense", "net_income")]
+    return statements.groupBy("eid").agg(*totals, F.count("*").alias("statement_months"))
 
 
 def _downtime(outages: DataFrame, as_of: date) -> DataFrame:
     is_recent = F.col("event_start") >= F.add_months(date_literal(as_of), -RECENT_MONTHS)
     return outages.groupBy("eid").agg(
-        F.sum("event_hours").alias("downtime_hours"), F.count_if(is_recent).alias("events_12m")
+        F.sum("event_hours").alias("downtime_hours"),
+        F.count_if(is_recent).alias("events_12m"),
+        F.count("*").alias("downtime_event_count"),
     )
 
 
+def _side_by_side(wells: DataFrame, *summaries: DataFrame) -> DataFrame:
+    """Every summary has one row per well and is already partitioned by it."""
+    for summary in summaries:
+        wells = wells.join(summary, "eid", "left")
+    return wells
+
+
 @model(
     merged_wells,
     production_daily,
     operating_statement_monthly,
-    drilling_totals,
-    treatment_totals,
+    drilling_summary,
+    completion_summary,
     downtime_events,
     key=["eid"],
-    layout=Layout(cluster_by=["eid"], point_lookups=["eid"]),
+    layout=BY_WELL,
     after=[golden_wells, production_monthly],
 )
 def well_scorecard(
@@ -79,20 +93,60 @@ def well_scorecard(
     as_of: date,
 ) -> DataFrame:
     """Each golden well with a summary of every domain. Each is reduced to one row per well before it is joined."""
-    cards = walk_parents(
-        wells.select("eid", "well_name", "status", "drilling_id"),
-        Hop(drilling, {"drilling_id": "well_id"}, ["drilling_cost", "npt_share"]),
-        Hop(treatments, {"drilling_id": "well_id"}, {"proppant_per_ft": "proppant_per_ft", "is_treated": F.lit(True)}),
+    cards = _side_by_side(
+        wells.select("eid", "well_name", "status"),
+        drilling.drop("job_count"),
+        treatments,
+        _production(days, as_of),
+        _financials(statements),
+        _downtime(outages, as_of),
     )
-    for summary in (_production(days, as_of), _financials(statements), _downtime(outages, as_of)):
-        cards = cards.join(summary, "eid", "left")
     return cards.select(
         "eid", "well_name", "status", "cumulative_boe", "peak_boe", "peak_month", "producing_months",
         "revenue", "net_income", "drilling_cost", "npt_share", "proppant_per_ft", "downtime_hours", "events_12m",
-        "oil_bbl_30d", "days_since_record",
+        "oil_bbl_30d",
+        age_in_days("last_record_date", as_of).alias("days_since_record"),
         holds(F.col("cumulative_boe") > 0).alias("has_production"),
         present("revenue").alias("has_statement"),
         present("drilling_cost").alias("has_drilling"),
-        present("is_treated").alias("has_completion"),
+        present("job_count").alias("has_completion"),
         present("events_12m").alias("has_downtime"),
     )
+
+
+@model(
+    well_classes,
+    production_daily,
+    operating_statement_monthly,
+    drilling_summary,
+    completion_summary,
+    downtime_events,
+    key=["eid"],
+    layout=BY_WELL,
+    after=[golden_wells, production_monthly],
+)
+def well_lifetime_totals(
+    wells: DataFrame,
+    days: DataFrame,
+    statements: DataFrame,
+    drilling: DataFrame,
+    treatments: DataFrame,
+    outages: DataFrame,
+    *,
+    as_of: date,
+) -> DataFrame:
+    """Each golden well's lifetime volumes, operating expense, rig hours and treatments, beside its scorecard."""
+    return _side_by_side(
+        wells.select("eid", "basin"),
+        drilling.withColumnRenamed("job_count", "drilling_job_count"),
+        treatments.withColumnRenamed("job_count", "stimulation_job_count"),
+        _production(days, as_of),
+        _financials(statements),
+        _downtime(outages, as_of),
+    ).select(
+        "eid", "basin", "cumulative_oil_bbl", "cumulative_gas_mcf", "cumulative_water_bbl",
+        "first_production_month", "latest_production_month", "operating_expense", "statement_months",
+        "drilling_job_count", "drilling_hours", "npt_hours",
+        "stimulation_job_count", "stages", "proppant_lb", "fluid_bbl", "treated_ft",
+        "downtime_event_count", "last_record_date", "gas_mcf_30d",
+    )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.functions.dates import date_literal, in_reporting_window
+from pumpjack.functions.dates import date_literal
 from pumpjack.functions.nulls import holds, or_zero, present, total
 from pumpjack.functions.ratios import per, percent_change
 from pumpjack.operators.checks import not_null
@@ -48,6 +48,8 @@ METRIC_CATEGORIES = {
 }
 # Costs that come off both operating income and cash flow.
 COMMON_COSTS = ["gas_expense", "oil_processing", "water_disposal", "ad_valorem_tax", "severance_tax"]
+# What a re-extracted month overwrites where its figures are kept as first loaded.
+RUN_TIMES = ("run_at", "synced_at")
 
 
 def _net(gains: list[str], costs: list[str]) -> Column:
@@ -65,7 +67,7 @@ def run_results(one_liners: DataFrame) -> DataFrame:
 @model(ECON_MONTHS, key=["doc_id"])
 def run_months(documents: DataFrame) -> DataFrame:
     """Each month of a run with its figures as columns."""
-    return documents.select("doc_id", "parent_id", "econ.*").withColumnRenamed("month", "econ_month")
+    return documents.select("doc_id", "parent_id", "synced_at", "econ.*").withColumnRenamed("month", "econ_month")
 
 
 @model(
@@ -109,6 +111,21 @@ def economics_monthly(months: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+@model(
+    run_months,
+    ONE_LINERS,
+    key=["doc_id"],
+    checks=[not_null("doc_id")],
+    layout=Layout(period_of="econ_month", cluster_by=["econ_month", "well_id"]),
+    incremental=Incremental(ECON_MONTHS, lookups={ONE_LINERS: []}, update_columns=RUN_TIMES),
+)
+def economics_as_first_loaded(months: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each month's figures as they were first loaded, with the times of its latest extraction."""
+    return lookup(months, runs, {"parent_id": "doc_id"}, ["well_id", "run_at"]).select(
+        "doc_id", "well_id", "econ_month", "gross_boe", "oil_revenue", "gas_revenue", "capex", *RUN_TIMES
+    )
+
+
 @model(run_results, key=["doc_id"])
 def economics_variance(runs: DataFrame) -> DataFrame:
     """How each run's value, return and capital differ from its baseline's, in percent."""
@@ -139,8 +156,8 @@ def economics_long(months: DataFrame) -> DataFrame:
 
 @model(run_months, ONE_LINERS, key=["project_id", "run_id", "econ_month"])
 def economics_history(months: DataFrame, runs: DataFrame, *, as_of: date) -> DataFrame:
-    """What each run expected, over all its wells, for the months of the reporting window that have begun."""
-    past = months.where(in_reporting_window("econ_month", as_of) & (F.col("econ_month") < date_literal(as_of)))
+    """What each run expected, over all its wells, for the months that have begun."""
+    past = months.where(F.col("econ_month") < date_literal(as_of))
     return (
         lookup(past, runs, {"parent_id": "doc_id"}, ["project_id", "run_id", "run_name", "well_id"], required=True)
         .groupBy("project_id", "run_id", "econ_month")

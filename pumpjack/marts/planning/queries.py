@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpjack.functions.dates import date_literal
 from pumpjack.marts.planning import economics, forecasts, reserves, series
 from pumpjack.plans.run import catch_up, evaluate, publish
 from pumpjack.settings import DEFAULT_AS_OF, DEFAULT_SCENARIOS
 
+# The days on which the planning system was extracted anew.
+EXTRACTIONS = (date(2025, 1, 1), date(2025, 6, 1))
+
 
 def forecast_parameters(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The recovery and opening decline of each forecast, with classes for screening."""
@@ -37,14 +42,18 @@ def forecast_by_phase(spark: SparkSession, source_dir: str, output_dir: str | No
     return publish(spark, source_dir, output_dir, forecasts.forecast_by_phase)
 
 
-def daily_forecast(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_forecast(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new forecast series of the reserves case as daily volumes; changed columns are refused."""
-    return catch_up(spark, source_dir, output_dir, series.daily_forecast)
+    return catch_up(spark, source_dir, output_dir, series.daily_forecast, as_of=as_of)
 
 
-def economics_monthly(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def economics_monthly(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new months of economic runs, and reload those of runs that have changed."""
-    return catch_up(spark, source_dir, output_dir, economics.economics_monthly, with_parents=True)
+    return catch_up(spark, source_dir, output_dir, economics.economics_monthly, with_parents=True, as_of=as_of)
 
 
 def economics_variance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,9 +82,12 @@ def reserves_wells(
     return publish(spark, source_dir, output_dir, *tables, approved_scenarios=approved_scenarios)
 
 
-def economics_history(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """What each run expected of the months that have since begun, for looking back on plans."""
-    return evaluate(spark, source_dir, economics.economics_history, as_of=as_of)
+def economics_history(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF, since: date | None = None
+) -> DataFrame:
+    """What each run expected of the months that have begun, or of those from some day on, for looking back."""
+    history = evaluate(spark, source_dir, economics.economics_history, as_of=as_of)
+    return history.where(history["econ_month"] >= date_literal(since)) if since else history
 
 
 def planning_wells(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,3 +108,16 @@ def reserves_economics(spark: SparkSession, source_dir: str, output_dir: str | N
 def reserves_forecasts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the forecasts of the projects behind the corporate reserves."""
     return publish(spark, source_dir, output_dir, reserves.reserves_forecasts)
+
+
+def partial_update_load(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    update_columns: Sequence[str] = economics.RUN_TIMES,
+    cutoffs: Sequence[date] = EXTRACTIONS,
+) -> DataFrame:
+    """Merge re-extracted months load by load, overwriting only `update_columns` of those that are stored."""
+    table = economics.economics_as_first_loaded
+    table = replace(table, incremental=replace(table.incremental, update_columns=update_columns))
+    return catch_up(spark, source_dir, output_dir, table, with_parents=True, cutoffs=cutoffs)

@@ -11,6 +11,7 @@ from pumpjack.functions.dates import date_literal, day_of
 from pumpjack.functions.units import to_hours
 from pumpjack.marts.production.allocations import DOWNTIME_ENTRIES
 from pumpjack.marts.production.equipment import completions
+from pumpjack.marts.wells.golden import WELL_CHECKS
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.sequences import islands
 from pumpjack.plans.model import model
@@ -51,7 +52,7 @@ def downtime_detail(records: DataFrame) -> DataFrame:
     return records.select("idrec", "completion_id", "first_day", "hours", *totals)
 
 
-@model(downtime_runs, completions, key=["event_id"], after=[downtime_detail])
+@model(downtime_runs, completions, key=["event_id"], checks=WELL_CHECKS, after=[downtime_detail])
 def downtime_events(records: DataFrame, headers: DataFrame, *, as_of: date) -> DataFrame:
     """One row per outage with its well. One that has no end counts as down through yesterday."""
     totals = [aggregate.alias(name) for name, aggregate in _event_totals().items()]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpjack.marts.production import allocations, downtime, readings, volumes
+from pumpjack.functions.dates import month_before
+from pumpjack.marts.production import allocations, downtime, readings, statuses, volumes
 from pumpjack.plans.run import catch_up, evaluate, evaluate_tested, publish, store
 from pumpjack.settings import DEFAULT_AS_OF
 
@@ -38,9 +39,11 @@ def production_day_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     return evaluate(spark, source_dir, allocations.production_day_fill)
 
 
-def production_daily(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def production_daily(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new allocations into the fact of volumes per completion unit and day."""
-    return catch_up(spark, source_dir, output_dir, volumes.production_daily)
+    return catch_up(spark, source_dir, output_dir, volumes.production_daily, as_of=as_of)
 
 
 def production_monthly(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,14 +63,18 @@ def downtime_events(
     return publish(spark, source_dir, output_dir, downtime.downtime_events, as_of=as_of)
 
 
-def meter_readings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def meter_readings(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new readings into the meter fact; each meter type advances at its own pace."""
-    return catch_up(spark, source_dir, output_dir, readings.meter_readings)
+    return catch_up(spark, source_dir, output_dir, readings.meter_readings, as_of=as_of)
 
 
-def distribution_daily(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def distribution_daily(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Load new dispositions into the fact of which outlet took each unit's product."""
-    return catch_up(spark, source_dir, output_dir, readings.distribution_daily)
+    return catch_up(spark, source_dir, output_dir, readings.distribution_daily, as_of=as_of)
 
 
 def production_targets(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,3 +108,11 @@ def completion_status(
 ) -> DataFrame:
     """Store each completion's current status in standard terms."""
     return publish(spark, source_dir, output_dir, readings.completion_status, as_of=as_of)
+
+
+def monthly_status_counts(
+    spark: SparkSession, source_dir: str, alias_file: str | None = None, last_month: date = month_before(DEFAULT_AS_OF)
+) -> DataFrame:
+    """The number of completions in each standard status at every month's end, through `last_month`."""
+    settings = {"status_alias_file": alias_file, "as_of": last_month + timedelta(days=1)}
+    return evaluate(spark, source_dir, statuses.monthly_status_counts, **settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,13 @@ from pumpjack.functions.nulls import holds
 from pumpjack.functions.units import HOURS_PER_DAY, boe, to_fahrenheit, to_unit
 from pumpjack.functions.vocabulary import OwnTerms, standard_status
 from pumpjack.marts.production.equipment import completions, lifts, meters, tanks, targets
-from pumpjack.marts.wells.golden import unit_eids
+from pumpjack.marts.wells.golden import WELL_CHECKS, unit_eids
 from pumpjack.operators.checks import not_null
 from pumpjack.operators.columns import convert_units
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.ranking import best_per_key
 from pumpjack.operators.reshape import union_all
-from pumpjack.plans.model import Incremental, model
+from pumpjack.plans.model import Incremental, Model, model
 from pumpjack.sources.tables import UNIT_ENTRIES
 from pumpjack.storage.layout import Layout
 
@@ -49,7 +50,7 @@ def _in_field_units(entries: DataFrame) -> DataFrame:
     METER_ENTRIES,
     meters,
     key=["idrec"],
-    checks=[not_null("idrec")],
+    checks=[not_null("idrec"), *WELL_CHECKS],
     layout=Layout(period_of="reading_date", cluster_by=["eid", "reading_date"]),
     incremental=Incremental(METER_ENTRIES, lookups={meters: ["idrecparent"]}),
 )
@@ -71,7 +72,7 @@ def meter_readings(entries: DataFrame, headers: DataFrame) -> DataFrame:
     DISPOSITIONS,
     unit_eids,
     key=["idrec"],
-    checks=[not_null("idrec")],
+    checks=[not_null("idrec"), *WELL_CHECKS],
     layout=Layout(period_of="disposition_date", cluster_by=["eid", "disposition_date"]),
     incremental=Incremental(DISPOSITIONS, lookups={unit_eids: ["idrecparent"]}),
 )
@@ -88,7 +89,7 @@ def distribution_daily(entries: DataFrame, wells: DataFrame) -> DataFrame:
     )
 
 
-@model(UNIT_ENTRIES.staged("target_day"), targets, key=["idrec"])
+@model(UNIT_ENTRIES.staged("target_day"), targets, key=["idrec"], checks=WELL_CHECKS)
 def production_targets(entries: DataFrame, plans: DataFrame) -> DataFrame:
     """Daily target rates. Budget targets also get an hourly rate, by which downtime is valued."""
     rate = boe("oil_bbl_per_day", "gas_mcf_per_day")
@@ -101,7 +102,7 @@ def production_targets(entries: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
-@model(UNIT_ENTRIES.staged("tank_day"), tanks, key=["idrec"])
+@model(UNIT_ENTRIES.staged("tank_day"), tanks, key=["idrec"], checks=WELL_CHECKS)
 def tank_inventory(entries: DataFrame, headers: DataFrame) -> DataFrame:
     """Each tank's opening and closing stock per day."""
     return lookup(_in_field_units(entries), headers, {"idrecparent": "tank_id"}).select(
@@ -114,7 +115,7 @@ def tank_inventory(entries: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-@model(UNIT_ENTRIES.staged("plunger", "rod_pump"), lifts, key=["idrec"])
+@model(UNIT_ENTRIES.staged("plunger", "rod_pump"), lifts, key=["idrec"], checks=WELL_CHECKS)
 def lift_readings(entries: DataFrame, headers: DataFrame) -> DataFrame:
     """Real readings of known plunger and rod pump installations."""
     real = _in_field_units(entries).where(~holds(F.lower("remark") == PLACEHOLDER_REMARK))
@@ -138,19 +139,19 @@ def _measurements(entries: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-@model(UNIT_ENTRIES.staged("test"), completions, key=["idrec"])
+@model(UNIT_ENTRIES.staged("test"), completions, key=["idrec"], checks=WELL_CHECKS)
 def well_tests(entries: DataFrame, headers: DataFrame) -> DataFrame:
     """Production tests with their rate."""
     return _measurements(entries, headers)
 
 
-@model(UNIT_ENTRIES.staged("parameter"), completions, key=["idrec"])
+@model(UNIT_ENTRIES.staged("parameter"), completions, key=["idrec"], checks=WELL_CHECKS)
 def completion_parameters(entries: DataFrame, headers: DataFrame) -> DataFrame:
     """Operating pressures and temperatures."""
     return _measurements(entries, headers).drop("boe_per_day")
 
 
-@model(STATUS_ENTRIES, completions, key=["idrec"])
+@model(STATUS_ENTRIES, completions, key=["idrec"], checks=WELL_CHECKS)
 def completion_status_history(entries: DataFrame, headers: DataFrame) -> DataFrame:
     """Every status change of a completion."""
     return _measurements(entries, headers).drop("boe_per_day")
@@ -162,6 +163,11 @@ def completion_measurements(tests: DataFrame, parameters: DataFrame, statuses: D
     return union_all([tests, parameters, statuses])
 
 
+def stored_parts(mart: Model) -> Sequence[Model]:
+    """The tables that hold a mart: itself, except that the completion measurements are kept apart."""
+    return mart.inputs if mart is completion_measurements else [mart]
+
+
 @model(completions, STATUS_ENTRIES, key=["completion_id"])
 def completion_status(headers: DataFrame, entries: DataFrame, *, as_of: date, own_terms: OwnTerms) -> DataFrame:
     """Each completion's status on the as-of date, as typed and in standard terms, and for how long it has held."""

@@ -10,7 +10,7 @@ from pumpjack.functions.nulls import or_zero, present
 from pumpjack.functions.units import boe
 from pumpjack.marts.ledger.statement import STATEMENT_AMOUNTS, operating_statement_monthly
 from pumpjack.marts.production.allocations import LIVE_ALLOCATIONS, allocations_staged
-from pumpjack.marts.wells.golden import resolved_units
+from pumpjack.marts.wells.golden import WELL_CHECKS, resolved_units
 from pumpjack.marts.wells.sources import UNITS
 from pumpjack.operators.checks import not_null
 from pumpjack.operators.joins import keep_matching, lookup
@@ -40,7 +40,7 @@ def completion_days(allocations: DataFrame, units: DataFrame) -> DataFrame:
     allocations_staged,
     resolved_units,
     key=["unit_id", "production_date"],
-    checks=[not_null("unit_id"), not_null("production_date")],
+    checks=[not_null("unit_id"), not_null("production_date"), *WELL_CHECKS],
     layout=Layout(period_of="production_date", cluster_by=["eid", "production_date"]),
     incremental=Incremental(
         LIVE_ALLOCATIONS,
@@ -82,6 +82,7 @@ def well_months(days: DataFrame) -> DataFrame:
     well_months,
     operating_statement_monthly,
     key=["well_key", "production_month"],
+    checks=WELL_CHECKS,
     layout=Layout(cluster_by=["eid", "production_month"]),
 )
 def production_monthly(months: DataFrame, statements: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pumpjack.functions.rules import decode
 from pumpjack.marts.ledger.accounts import chart_of_accounts
 from pumpjack.marts.ledger.sources import AFES, COMPANIES, OWNERS, PURCHASERS
 from pumpjack.marts.subledger.money import money
+from pumpjack.marts.subledger.references import share_references
 from pumpjack.marts.wells.golden import accounting_eids
 from pumpjack.operators.checks import not_null
 from pumpjack.operators.joins import Hop, lookup, walk_parents
@@ -34,6 +35,7 @@ BILLED_ENTITY_TYPES = {0: "Company", 1: "Purchaser", 3: "Owner", 4: "Vendor", 12
     chart_of_accounts,
     key=["line_id"],
     layout=Layout(cluster_by=["eid", "owner_name", "entry_date"]),
+    after=[share_references],
 )
 def partner_billing(
     lines: DataFrame, wells: DataFrame, owners: DataFrame, companies: DataFrame, afes: DataFrame, accounts: DataFrame
@@ -71,6 +73,7 @@ def partner_billing(
             COMPANIES: ["company_id"],
         },
     ),
+    after=[share_references],
 )
 def revenue_distribution(
     lines: DataFrame, wells: DataFrame, owners: DataFrame, purchasers: DataFrame, companies: DataFrame

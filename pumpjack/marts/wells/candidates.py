@@ -47,26 +47,27 @@ SYSTEMS = {
         is_well="record_type = 'company' and eid is not null",
         match_key="eid",
         preference="api_14 is not null, well_name is not null, record_id",
-        fields="api_10, api_14, is_operated, latitude, longitude, lateral_ft",
+        fields="api_10, api_14, is_operated, latitude, longitude, lateral_ft, measured_ft, vertical_ft",
     ),
     "drilling": System(
         is_well=f"length(eid) = {EID_LENGTH}",
         match_key="eid",
         preference="spud_date is not null, api_10 is not null, record_id",
-        fields="api_10, well_code, is_operated, operator_name, latitude, longitude, spud_date, first_production_date",
+        fields="api_10, well_code, is_operated, operator_name, latitude, longitude, spud_date, first_production_date,"
+        " configuration",
     ),
     "production": System(
         is_well="sub_type ilike '%well%' and status != 'INACTIVE' and eid is not null",
         match_key="eid",
         preference="record_id",
-        fields="api_10, well_code, is_operated, operator_name, latitude, longitude",
+        fields="api_10, well_code, is_operated, operator_name, latitude, longitude, lift_method",
     ),
     "third_party": System(
         is_well="api_14 is not null and quality_score >= 50",
         match_key="left(api_14, 10)",
         preference="quality_score, completion_date, record_id",
         fields="match_key as api_10, api_14, operator_name, latitude, longitude, lateral_ft, stages, spud_date,"
-        " first_production_date",
+        " first_production_date, configuration, lift_method, measured_ft, vertical_ft",
     ),
 }
 

@@ -6,16 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.identifiers import EID_LENGTH, api_14_of, county_without_state
-from pumpjack.functions.nulls import to_column
-from pumpjack.functions.rules import mentions
-from pumpjack.functions.vocabulary import OwnTerms, standard_state, standard_status
+from pumpjack.functions.nulls import present, to_column
+from pumpjack.functions.rules import classify, mentions
+from pumpjack.functions.vocabulary import (
+    OwnTerms,
+    standard_configuration,
+    standard_lift_method,
+    standard_state,
+    standard_status,
+)
 from pumpjack.marts.production.allocations import first_production
 from pumpjack.marts.wells.candidates import internal_candidates, third_party_candidates, well_spine, winning_ids
 from pumpjack.marts.wells.sources import ACCOUNTING_WELLS, DRILLING_WELLS, UNITS
 from pumpjack.operators.checks import WARN, expression, not_null
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.matching import first_present, resolve_entity
-from pumpjack.plans.model import model
+from pumpjack.plans.model import ForeignKey, model
 from pumpjack.storage.layout import Layout
 
 RECORD_IDS = {
@@ -41,6 +47,19 @@ PRIORITIES = {
     "longitude": ["drilling", "production", "planning", "third_party"],
     "lateral_ft": ["planning", "third_party"],
     "spud_date": ["drilling", "third_party"],
+    "configuration": ["drilling", "third_party"],
+    "lift_method": ["production", "third_party"],
+    "measured_ft": ["planning", "third_party"],
+    "vertical_ft": ["planning", "third_party"],
+}
+# The columns that name a field's source, each with its field.
+SOURCE_COLUMNS = {
+    "name_source": "well_name",
+    "api_source": "api_10",
+    "status_source": "status",
+    "coordinates_source": "latitude",
+    "spud_source": "spud_date",
+    "lateral_source": "lateral_ft",
 }
 
 
@@ -99,6 +118,29 @@ def golden_wells(wells: DataFrame, first_days: DataFrame) -> DataFrame:
     )
 
 
+# The tests of a fact's well. They only warn, as a fact is worth keeping without one.
+WELL_EXISTS = ForeignKey("eid", golden_wells, if_stored=True)
+WELL_CHECKS = [not_null("eid", WARN), WELL_EXISTS]
+
+
+@model(merged_wells, first_production, key=["eid"], after=[golden_wells])
+def golden_well_lineage(wells: DataFrame, first_days: DataFrame, *, own_terms: OwnTerms) -> DataFrame:
+    """Each well's configuration, lift method, operator and depths, and the system that gave each golden field."""
+    first_dates = {"production": F.col("first_producing_date")}
+    first_dates |= {system: offered(system, "first_production_date") for system in ("drilling", "third_party")}
+    earliest = classify((day == F.least(*first_dates.values()), system) for system, day in first_dates.items())
+    inferred = F.when(present("operator_name"), "inferred_from_operator")
+    return lookup(wells, first_days, "unit_id", ["first_producing_date"]).select(
+        "eid",
+        standard_configuration("configuration", own_terms).alias("configuration"),
+        standard_lift_method("lift_method", own_terms).alias("lift_method"),
+        "operator_name", "measured_ft", "vertical_ft",
+        *(source_of(field).alias(name) for name, field in SOURCE_COLUMNS.items()),
+        F.coalesce(source_of("is_operated"), inferred).alias("operated_source"),
+        earliest.alias("first_production_source"),
+    )
+
+
 @model(ACCOUNTING_WELLS, key=["well_id"], shared=True, after=[golden_wells])
 def accounting_eids(wells: DataFrame) -> DataFrame:
     """The eid of each accounting record that is part of a golden record."""

@@ -71,3 +71,8 @@ def well_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def finance_wells(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the well dimension of the finance marts, keyed by accounting's id."""
     return publish(spark, source_dir, output_dir, finance.finance_wells)
+
+
+def golden_well_lineage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store which system gave each golden field, with each well's configuration, lift method, operator and depths."""
+    return publish(spark, source_dir, output_dir, golden.golden_well_lineage)

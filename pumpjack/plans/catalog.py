@@ -2,16 +2,16 @@
 
 from pumpjack.marts.benchmarks import peers
 from pumpjack.marts.crm import owners
-from pumpjack.marts.drilling import activity, completions, jobs, reviews, spend_model, wellbores
+from pumpjack.marts.drilling import activity, completions, jobs, open_jobs, reviews, spend_model, wellbores
 from pumpjack.marts.field import operations
-from pumpjack.marts.ledger import accounts, details, dimensions, lineage, reports, statement
+from pumpjack.marts.ledger import accounts, balances, details, dimensions, lineage, reports, statement
 from pumpjack.marts.marketing import gas, prices
 from pumpjack.marts.ownership import audit, company, decks
 from pumpjack.marts.performance import comparisons, curves, scorecard
 from pumpjack.marts.planning import economics, forecasts, reserves, series
-from pumpjack.marts.production import allocations, downtime, readings, volumes
+from pumpjack.marts.production import allocations, downtime, readings, statuses, volumes
 from pumpjack.marts.quality import feeds, ledger
-from pumpjack.marts.subledger import partners, payables, receivables
+from pumpjack.marts.subledger import partners, payables, receivables, references
 from pumpjack.marts.wells import candidates, finance, golden, headers, identity, stewardship
 from pumpjack.plans.extracts import EXTRACTS
 
@@ -85,8 +85,14 @@ JOBS = {
     "owner_relations": [owners.crm_owner_directory],
     "applications": [series.daily_forecast, *EXTRACTS.values()],
     "well_facts": [
+        golden.golden_wells,
+        volumes.production_daily,
+        volumes.production_monthly,
+        downtime.downtime_events,
         readings.meter_readings,
         readings.distribution_daily,
+        readings.production_targets,
+        readings.tank_inventory,
         readings.lift_readings,
         readings.well_tests,
         readings.completion_parameters,
@@ -94,6 +100,7 @@ JOBS = {
         readings.facility_monthly,
     ],
     "partners": [
+        references.share_references,
         payables.payable_activity,
         partners.partner_billing,
         partners.revenue_distribution,
@@ -101,19 +108,24 @@ JOBS = {
         decks.interest_history,
         decks.well_owners,
     ],
+    "month_end": [balances.trial_balance, balances.ledger_drilldown, statement.operating_statement_by_line],
     "reserves": [
         reserves.planning_wells,
         reserves.planning_runs,
         reserves.reserves_economics,
         reserves.reserves_forecasts,
+        economics.economics_as_first_loaded,
     ],
     "reporting": [
         finance.finance_wells,
+        golden.golden_well_lineage,
+        scorecard.well_lifetime_totals,
         headers.company_labels,
         accounts.account_classes,
         reports.ledger_operations_labelled,
         receivables.receivable_register,
         readings.completion_status,
+        statuses.monthly_status_counts,
         gas.gas_contracts,
         owners.masked_contacts,
     ],
@@ -146,6 +158,7 @@ JOBS = {
         feeds.source_freshness,
         feeds.orphan_references,
         feeds.duplicate_unit_days,
+        open_jobs.stale_open_jobs,
         ledger.ledger_rule_checks(),
         ledger.ledger_balance_check,
         ledger.ledger_daily_anomalies,

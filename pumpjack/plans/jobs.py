@@ -7,26 +7,56 @@ its row count and its duplicate keys, both measured on the stored files.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pumpjack.functions.rules import decode
-from pumpjack.operators.reshape import row_counts
+from pumpjack.functions.nulls import or_zero
+from pumpjack.marts.production.readings import completion_measurements, stored_parts
+from pumpjack.marts.subledger.references import share_references
+from pumpjack.operators.reshape import union_tagged
 from pumpjack.plans.audit import key_check
 from pumpjack.plans.build import Build
 from pumpjack.plans.catalog import JOBS
+from pumpjack.plans.model import Model
+from pumpjack.plans.staging import change_feeds_of
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.settings import DEFAULT_AS_OF, Settings
 
+# The column by which accountants tie each partner mart to its source.
+CONTROL_COLUMNS = {
+    "partner_billing": "amount",
+    "revenue_distribution": "amount",
+    "owner_statements": "net",
+    "payable_activity": "remaining",
+}
+
+
+def build_mart(
+    job: str,
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None,
+    as_of: date,
+    listed: Sequence[Model] | None = None,
+    figures: Callable[[Model, DataFrame], list[Column]] = lambda mart, rows: [],
+) -> DataFrame:
+    """Store exactly one job's tables. What they need from other jobs is computed on the way.
 
-def build_mart(job: str, spark: SparkSession, source_dir: str, output_dir: str | None, as_of: date) -> DataFrame:
-    """Store exactly one job's tables. What they need from other jobs is computed on the way."""
-    warehouse = Warehouse(spark, source_dir, output_dir, Settings(as_of=as_of))
+    The summary has the `listed` marts, by default those tables, with any further aggregates that `figures` gives.
+    """
+    warehouse = Warehouse(spark, source_dir, output_dir, Settings(as_of=as_of), change_feeds_of(JOBS[job]))
     outcomes = Build(warehouse, JOBS[job]).run()
-    duplicates = {table.name: key_check(outcomes[table.name].checks).failures for table in JOBS[job]}
-    counts = row_counts({table.name: warehouse.frame(table) for table in JOBS[job]})
-    return counts.withColumn("duplicate_keys", decode("table_name", duplicates).cast("bigint"))
+
+    def summary(mart: Model) -> DataFrame:
+        rows = warehouse.frame(mart)
+        duplicates = sum(key_check(outcomes[table.name].checks).failures for table in stored_parts(mart))
+        counts = F.count("*").alias("row_count"), F.lit(duplicates).cast("bigint").alias("duplicate_keys")
+        return rows.agg(*counts, *figures(mart, rows))
+
+    return union_tagged({mart.name: summary(mart) for mart in listed or JOBS[job]}, "table_name")
 
 
 def well_master_build(
@@ -69,3 +99,29 @@ def drilling_marts_build(
 ) -> DataFrame:
     """The drilling star schema, tied to the golden wells."""
     return build_mart("drilling", spark, source_dir, output_dir, as_of)
+
+
+def well_facts_build(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The production system's facts around the golden wells, each with its wells and its rows that have none."""
+
+    def coverage(mart: Model, rows: DataFrame) -> list[Column]:
+        counts = [F.count_distinct("eid").alias("wells"), F.count_if(F.isnull("eid")).alias("unresolved_rows")]
+        return counts if "eid" in rows.columns else []
+
+    whole = [table for table in JOBS["well_facts"] if table not in stored_parts(completion_measurements)]
+    return build_mart("well_facts", spark, source_dir, output_dir, as_of, [*whole, completion_measurements], coverage)
+
+
+def subledger_marts_build(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Ownership, partner billing, revenue and payables with their control totals, after a warning about orphans."""
+
+    def control_total(mart: Model, rows: DataFrame) -> list[Column]:
+        total = or_zero(F.sum(CONTROL_COLUMNS[mart.name])) if mart.name in CONTROL_COLUMNS else F.lit(None)
+        return [total.cast("decimal(38,2)").alias("control_total")]
+
+    marts = [table for table in JOBS["partners"] if table is not share_references]
+    return build_mart("partners", spark, source_dir, output_dir, as_of, marts, control_total)

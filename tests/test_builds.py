@@ -7,14 +7,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpjack.cli import main
+from pumpjack.marts.drilling.queries import drilling_jobs
 from pumpjack.operators.checks import WARN, not_null
-from pumpjack.plans import extracts, jobs, validation
+from pumpjack.plans import extracts, jobs, relationships, validation
 from pumpjack.plans.build import Build, BuildError
 from pumpjack.plans.catalog import JOBS, NIGHTLY_JOBS
 from pumpjack.plans.model import ForeignKey, Incremental, Model, lineage, model
 from pumpjack.plans.nightly import nightly_build, tables_of
 from pumpjack.plans.warehouse import Warehouse
-from pumpjack.sources.tables import LEDGER_LINES, LEDGER_MASTERS, UNIT_ENTRIES
+from pumpjack.sources.feed import Staged
+from pumpjack.sources.tables import (
+    CHANGE_FEEDS,
+    DRILLING_RECORDS,
+    LEDGER_LINES,
+    LEDGER_MASTERS,
+    STATEMENT_SHEET,
+    UNIT_ENTRIES,
+    WELL_RECORDS,
+)
+from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable, read_table
 from tests.support import assert_same_rows, run_selected_cases, run_sql, tuples
 
@@ -30,6 +41,8 @@ ENTRY_POINTS = {
         jobs.planning_marts_build,
         jobs.field_marts_build,
         jobs.well_master_build,
+        jobs.well_facts_build,
+        jobs.subledger_marts_build,
         extracts.app_extracts_publish,
     ]
 }
@@ -68,10 +81,12 @@ def test_job_summary_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-def test_nightly_build_stores_every_table_right(spark, data_dir, output_dir):
-    source_dir = str(data_dir / "sf0.001")
+def test_nightly_build_stages_each_feed_once_and_stores_every_table_right(spark, data_dir, output_dir, monkeypatch):
+    source_dir, staged, stage = str(data_dir / "sf0.001"), [], Staged.stage
+    monkeypatch.setattr(Staged, "stage", lambda node, history: staged.append(node.feed) or stage(node, history))
     summary = {row.table_name: row for row in nightly_build(spark, source_dir, output_dir).collect()}
     assert len(summary) == 53
+    assert [staged.count(feed) for feed in CHANGE_FEEDS] == [1] * len(CHANGE_FEEDS)
 
     def check(table):
         stored = read_table(spark, f"{output_dir}/{table.name}").toArrow()
@@ -143,6 +158,41 @@ def test_a_shared_input_is_computed_once(spark, sources, output_dir):
     assert tuples(warehouse.frame(first)) == tuples(warehouse.frame(second))
 
 
+def test_a_finance_build_without_arrivals_copies_no_ledger_line(spark, sources, output_dir, monkeypatch):
+    sources.land(LEDGER_MASTERS, dict(master_id=1, kind="account", code="701 / 1"))
+    sources.land(STATEMENT_SHEET, dict(sheet_row=1, account="701 / 1", report_header="OIL REVENUE"))
+    sources.land(LEDGER_LINES, *(dict(gl_id=n, account_id=1, is_posted=True, voucher_id=7) for n in range(50)))
+    jobs.finance_marts_build(spark, sources.path, output_dir)
+    assert tuples(read_table(spark, f"{output_dir}/staged/ledger_lines"), "voucher_id") == [(7,)] * 50
+
+    copied, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: copied.extend(rows.columns) or keep(scratch, rows))
+    jobs.finance_marts_build(spark, sources.path, output_dir)
+    merged = ["staged/ledger_lines", "ledger_details", "operating_statement_lines"]
+    assert "gl_id" not in copied and [version_of(spark, output_dir, name) for name in merged] == [1, 1, 1]
+
+
+def test_relationships_are_tested_on_the_marts_as_stored(spark, sources, output_dir):
+    well = dict(record_id="w", kind="drilling", eid="100001")
+    sources.land(WELL_RECORDS, well)
+    sources.land(
+        DRILLING_RECORDS,
+        dict(idrec="j", kind="job", well_id="w"),
+        *(dict(idrec=f"n{n}", kind="npt", job_id=job) for n, job in enumerate(["j", "lost", "lost", None])),
+    )
+    drilling_jobs(spark, sources.path, output_dir)
+    sources.land(WELL_RECORDS, well, is_deleted=True, synced_at="2025-02-01")
+
+    results = relationships.mart_relationship_tests(spark, sources.path, output_dir)
+    assert results.count() == 26
+    assert tuples(results.where("status != 'pass'")) == [
+        ("drilling_jobs", "eid", "golden_wells", 0, 1, 1, 1, "error", "error"),
+        ("npt_and_safety_events", "job_id", "drilling_jobs", 1, 3, 2, 1, "warn", "warn"),
+    ]
+    failures = read_table(spark, f"{output_dir}/relationship_failures")
+    assert tuples(failures, "row_key") == [('{"idrec":"n1"}',), ('{"idrec":"n2"}',), ('{"job_id":"j"}',)]
+
+
 def test_validation_catches_a_model_that_cannot_be_loaded_in_steps(spark, sources, output_dir):
     @model(LEDGER, key=["gl_id"], incremental=Incremental(LEDGER))
     def numbered(lines):

@@ -1,7 +1,7 @@
 """An incrementally loaded table must equal a full rebuild, whatever changed in between."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -9,13 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from pumpjack.marts.drilling.activity import drilling_costs
+from pumpjack.marts.ledger.queries import ledger_details
 from pumpjack.marts.planning.series import daily_forecast
 from pumpjack.marts.production.readings import meter_readings
 from pumpjack.marts.production.volumes import production_daily
 from pumpjack.plans import incremental
-from pumpjack.plans.build import BuildError
+from pumpjack.plans.build import Build, BuildError
 from pumpjack.plans.model import Incremental, model
 from pumpjack.plans.run import catch_up, publish, store
+from pumpjack.plans.staging import change_feeds_of
+from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.tables import (
     ALLOCATIONS,
     DRILLING_RECORDS,
@@ -25,9 +28,9 @@ from pumpjack.sources.tables import (
     UNIT_ENTRIES,
     WELL_RECORDS,
 )
-from pumpjack.storage import layout
+from pumpjack.storage.layout import Layout
 from pumpjack.storage.table import StoredTable
-from tests.support import ALL_FEEDS, MODELS, arrow_table, assert_same_rows, run_sql, tuples
+from tests.support import ALL_FEEDS, MODELS, arrow_table, assert_same_rows, rows_written, run_sql, tuples
 
 LEDGER = LEDGER_LINES.staged()
 
@@ -41,18 +44,25 @@ def descriptions(lines):
     return lines.select("gl_id", "description")
 
 
-def test_all_incremental_tables_follow_all_their_feeds(spark, data_dir, sources, output_dir):
+@pytest.mark.parametrize("is_staged", [False, True])
+def test_all_incremental_tables_follow_all_their_feeds(spark, data_dir, sources, output_dir, is_staged):
     """Every feed arrives in two steps, so wells, headers and parents change under the loaded facts."""
-    tables = [table for table in MODELS.values() if table.incremental]
+    tables = [table for table in MODELS.values() if table.incremental and table.incremental.update_columns is None]
+
+    def load():
+        warehouse = Warehouse(spark, sources.path, output_dir, staged_feeds=change_feeds_of(tables * is_staged))
+        Build(warehouse, tables).run()
+        return warehouse
+
     samples = {feed: pq.read_table(feed.path(str(data_dir / "sf0.01"))) for feed in ALL_FEEDS}
     is_early = pc.field("synced_at") < datetime(2024, 6, 1)
     for feed, rows in samples.items():
         sources.land_table(feed, rows.filter(is_early) if feed.marker else rows)
-    store(spark, sources.path, output_dir, tables)
+    load()
     for feed, rows in samples.items():
         if feed.marker:
             sources.land_table(feed, rows.filter(~is_early))
-    warehouse = store(spark, sources.path, output_dir, tables)
+    warehouse = load()
 
     for table in tables:
         assert warehouse.table(table).current().number == 2
@@ -96,16 +106,74 @@ def test_a_feed_landed_by_day_is_read_from_its_mark_only(spark, tmp_path, output
     assert publish(spark, str(tmp_path), output_dir, descriptions).count() == 3
 
 
-def test_a_table_that_outgrows_its_periods_is_rebuilt(spark, sources, output_dir, monkeypatch):
-    dated = replace(descriptions, transform=lambda lines: lines, layout=layout.Layout(period_of="journal_date"))
+def test_a_table_keeps_its_periods_until_a_full_refresh(spark, sources, output_dir):
+    yearly = replace(descriptions, transform=lambda lines: lines, layout=Layout(period_of="journal_date"))
+    monthly = replace(yearly, layout=Layout(period_of="journal_date", grain="month"))
     sources.land(LEDGER_LINES, dict(gl_id=1, journal_date="2024-03-09"))
-    table = store(spark, sources.path, output_dir, [dated]).table(dated)
-    assert list(table.current().folders) == ["2024-01-01"]
-    monkeypatch.setattr(layout, "MONTHLY_FROM_BYTES", 1)
-    store(spark, sources.path, output_dir, [dated])
+    table = store(spark, sources.path, output_dir, [yearly]).table(yearly)
+    store(spark, sources.path, output_dir, [replace(monthly, incremental=Incremental(LEDGER, revision=2))])
+    assert (table.current().number, list(table.current().folders)) == (2, ["2024-01-01"])
+    Build(Warehouse(spark, sources.path, output_dir), [monthly], full_refresh=True).run()
     assert list(table.current().folders) == ["2024-03-01"]
 
 
+def test_an_edit_in_every_period_writes_only_the_edited_rows(spark, sources, output_dir):
+    lines = [dict(gl_id=n, journal_date=date(2023 + n // 12 % 2, n % 12 + 1, 9)) for n in range(2400)]
+    sources.land(LEDGER_LINES, *lines, dict(gl_id=-1, synced_at=datetime(2025, 6, 9)))
+    ledger_details(spark, sources.path, output_dir)
+    before = rows_written(output_dir)
+    sources.land(LEDGER_LINES, *lines[:24], description="edited", synced_at=datetime(2025, 6, 10))
+    loaded = ledger_details(spark, sources.path, output_dir)
+    assert tuples(loaded.groupBy("description").count()) == [("No Description", 2377), ("edited", 24)]
+    # The edits and the line at the mark, once in the staged ledger and once in its details.
+    assert rows_written(output_dir) - before == 2 * 25
+
+
+def test_the_loads_of_a_backfill_follow_the_as_of_date(spark, sources, output_dir):
+    sources.land(LEDGER_LINES, *(dict(gl_id=month, synced_at=datetime(2026, month, 9)) for month in (1, 2, 3)))
+    ledger_details(spark, sources.path, output_dir, as_of=date(2026, 4, 1))
+    assert len(StoredTable(spark, f"{output_dir}/ledger_details").current().changes) == 2
+
+
+def test_a_changed_model_is_backfilled(spark, sources, output_dir):
+    def commented(lines):
+        """The same statements."""
+        return lines.select("gl_id", "description")
+
+    def shouted(lines):
+        return lines.selectExpr("gl_id", "upper(description) as description")
+
+    def wider(lines):
+        return lines.selectExpr("gl_id", "description", "length(description) as size")
+
+    sources.land(LEDGER_LINES, dict(gl_id=1, description="old"), dict(gl_id=2, synced_at=day(2)))
+    table = store(spark, sources.path, output_dir, [descriptions]).table(descriptions)
+    for transform, version, first in [(commented, 1, (1, "old")), (shouted, 2, (1, "OLD")), (wider, 3, (1, "old", 3))]:
+        rows = publish(spark, sources.path, output_dir, replace(descriptions, transform=transform))
+        assert (table.current().number, tuples(rows)[0]) == (version, first)
+
+
+def test_changed_wells_and_moved_days_need_no_raw_history(spark, sources, output_dir):
+    unit = dict(record_id="u", kind="production", record_type="pvunitcomp", sub_type="Oil Well", status="ACTIVE")
+    sources.land(WELL_RECORDS, unit)
+    sources.land(
+        ALLOCATIONS,
+        dict(idrec="second", dttm=day(1), synced_at=day(2)),
+        dict(idrec="moved", dttm=day(1), synced_at=day(3)),
+        dict(idrec="latest", dttm=day(2), synced_at=datetime(2025, 6, 9)),
+        idrecunit="u",
+    )
+    catch_up(spark, sources.path, output_dir, production_daily)
+    for retired in Path(ALLOCATIONS.path(sources.path)).iterdir():
+        pq.write_table(arrow_table(ALLOCATIONS.schema, []), retired)
+
+    sources.land(ALLOCATIONS, dict(idrec="moved", idrecunit="u", dttm=day(3), synced_at=datetime(2025, 6, 10)))
+    days = [("2025-01-01", "second"), ("2025-01-02", "latest"), ("2025-01-03", "moved")]
+    assert tuples(catch_up(spark, sources.path, output_dir, production_daily), "production_date", "idrec") == days
+    sources.land(WELL_RECORDS, unit, eid="100001", synced_at=day(9))
+    assert tuples(catch_up(spark, sources.path, output_dir, production_daily), "eid") == [("100001",)] * 3
+
+
 def test_each_meter_type_has_its_own_mark(spark, sources, output_dir):
     sources.land(UNIT_ENTRIES, dict(idrec="m", kind="meter"))
     sources.land(
@@ -167,22 +235,43 @@ def test_cost_lines_follow_their_report_and_job(spark, sources, output_dir):
     ]
 
 
-def test_daily_forecast_refuses_new_columns_and_rebuilds_for_new_settings(spark, sources, output_dir):
-    body = '[{"phase": "oil", "series": [{"startDate": "2025-01-01", "volumes": [1, 2]}]}]'
-    document = dict(kind="series", project_id="p", run_id="r", body=body)
-    sources.land(PLANNING_DOCS, dict(doc_id="a", well_id="w1", run_name="Mid Year Reserves"), **document)
-    publish(spark, sources.path, output_dir, daily_forecast)
-    sources.land(PLANNING_DOCS, dict(doc_id="b", well_id="w2", run_name="Budget"), **document)
+FORECAST = dict(
+    kind="series",
+    project_id="p",
+    run_name="Mid Year Reserves",
+    body='[{"phase": "oil", "series": [{"startDate": "2025-01-01", "volumes": [1, 2]}]}]',
+)
 
+
+@pytest.mark.parametrize(
+    ("loaded", "arriving", "case"),
+    [(1, 2000, "Mid Year Reserves"), (1, 0, "Mid Year Reserves"), (1, 1, "Budget"), (0, 1, "Mid Year Reserves")],
+    ids=["growth", "no arrivals", "other settings", "empty table"],
+)
+def test_daily_forecast_always_refuses_other_columns(spark, sources, output_dir, loaded, arriving, case):
     def without_boe(documents, *, reserves_case):
         return daily_forecast(documents, reserves_case=reserves_case).drop("boe")
 
-    narrower = replace(daily_forecast, transform=without_boe)
+    documents = [dict(doc_id=f"d{n}", well_id=f"w{n}", run_id="r") for n in range(loaded + arriving)]
+    sources.land(PLANNING_DOCS, *documents[:loaded], **FORECAST)
+    table = store(spark, sources.path, output_dir, [daily_forecast]).table(daily_forecast)
+    sources.land(PLANNING_DOCS, *documents[loaded:], **FORECAST)
     with pytest.raises(BuildError, match="columns differ"):
-        publish(spark, sources.path, output_dir, narrower)
-    assert tuples(
-        publish(spark, sources.path, output_dir, daily_forecast, reserves_case="Budget"), "well_id"
-    ) == [("w2",)] * 2
+        publish(spark, sources.path, output_dir, replace(daily_forecast, transform=without_boe), reserves_case=case)
+    assert table.current().number == 1
+
+
+def test_daily_forecast_keeps_plain_files_and_rebuilds_for_new_settings(spark, sources, output_dir):
+    sources.land(PLANNING_DOCS, dict(doc_id="a", run_id="old", well_id="w"), **FORECAST)
+    sources.land(PLANNING_DOCS, dict(doc_id="b", run_id="new", well_id="w", synced_at=day(2)), **FORECAST)
+    table = store(spark, sources.path, output_dir, [daily_forecast]).table(daily_forecast)
+    before = table.current()
+    sources.land(PLANNING_DOCS, dict(doc_id="b", run_id="new", well_id="moved", synced_at=day(3)), **FORECAST)
+    store(spark, sources.path, output_dir, [daily_forecast])
+    after = table.current()
+    assert (after.changes, after.folders["old"]) == ([], before.folders["old"])
+    assert pq.read_table(f"{table.location.path}/{after.folders['new']}")["well_id"].to_pylist() == ["moved"] * 2
+    assert publish(spark, sources.path, output_dir, daily_forecast, reserves_case="Budget").count() == 0
 
 
 def test_an_incremental_model_must_follow_all_its_inputs():
