@@ -17,7 +17,8 @@ from pumpjack.operators.joins import lookup
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-MAX_BROADCAST_KEYS = 1_000_000
+# Hashes, numbers and short names, so this many take some tens of megabytes.
+MAX_BROADCAST_VALUES = 1_000_000
 
 # From a chunk of texts to one column of values (Arrow, numpy or a list) per output field.
 TextFunction = Callable[[pa.Array], Sequence[Any]]
@@ -59,9 +60,9 @@ def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count a stored table of 64-bit keys and mark it for broadcast if it is small. A larger one is shuffled."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Count a stored table without texts and mark it for broadcast if it is small. A larger one is shuffled."""
+    return F.broadcast(table) if table.count() * len(table.columns) <= MAX_BROADCAST_VALUES else table
 
 
 def range_bucket(rows: DataFrame, value: Column, width: float) -> Column:

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.llm.frames import WORD, range_bucket, total_before, with_total_before
+from pumpjack.llm.frames import WORD, broadcast_if_few, range_bucket, total_before, with_total_before
 from pumpjack.operators.joins import lookup
 from pumpjack.storage.scratch import Scratch
 
@@ -116,7 +116,7 @@ def mix_sources(
     sources = sizes.groupBy("source").agg(
         F.sum("n_tokens").alias("source_tokens"), F.ceil(F.sum(F.col("n_tokens") + 1) / block_tokens).alias("n_blocks")
     )
-    plan = scratch.keep(source_budgets(sources, target).where(F.col("budget") > 0))
+    plan = broadcast_if_few(scratch.keep(source_budgets(sources, target).where(F.col("budget") > 0)))
 
     def in_blocks(frame: DataFrame, *planned: str) -> DataFrame:
         found = lookup(frame, plan, "source", ["n_blocks", *planned], required=True, nulls_match=True)

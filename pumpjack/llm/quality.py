@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pumpjack.llm.binomial import chance_of_at_most, trials_needed, upper_bound
 from pumpjack.llm.buffers import chunks, row_numbers, row_sums, starts_character, text_bytes
-from pumpjack.llm.frames import whole_text
+from pumpjack.llm.frames import broadcast_if_few, whole_text
 from pumpjack.llm.words import Words, hash_spans, in_word, is_capital, occurrences_in_row, salted
 from pumpjack.operators.joins import keep_matching, lookup
 from pumpjack.storage.scratch import Scratch
@@ -132,9 +132,9 @@ def _measured(docs: DataFrame, policy: QualityPolicy) -> DataFrame:
 
 
 def _judged(measured: DataFrame, calibration: DataFrame, policy: QualityPolicy) -> DataFrame:
-    placed = lookup(measured, calibration, "stratum", ["rung", "risk_bound", "pooled"], nulls_match=True)
-    placed = placed.fillna({"rung": 0, "risk_bound": 0.0, "pooled": False})
-    judged = placed.withColumn("broken_rules", policy.broken_rules(F.col("rung")))
+    uncalibrated = {"rung": 0, "risk_bound": 0.0, "pooled": False}
+    placed = lookup(measured, broadcast_if_few(calibration), "stratum", list(uncalibrated), nulls_match=True)
+    judged = placed.fillna(uncalibrated).withColumn("broken_rules", policy.broken_rules(F.col("rung")))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
 
