@@ -54,9 +54,10 @@ def containment(part: Column, whole: Column) -> Column:
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
-def as_text(hashes: Column) -> Column:
-    """A sketch as comma-separated hexadecimal hashes."""
-    return F.lower(F.array_join(F.transform(hashes, lambda value: F.hex(value)), ","))
+def as_text(hashes: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """A sketch as `scale:shingle_words:` and its hashes in hexadecimal, separated by commas."""
+    listed = F.lower(F.array_join(F.transform(hashes, lambda value: F.hex(value)), ","))
+    return F.concat(F.lit(f"{scale}:{shingle_words}:"), listed)
 
 
 def with_sketch(docs: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -39,6 +39,6 @@ def test_sketches_merge_into_that_of_the_whole(spark):
     assert joined == expected
 
     rows = frame(spark, "source string, text string", (None, first), (None, second), (None, second), ("other", None))
-    hashes = [(None, int(value, 16)) for value in expected.split(",")]
+    hashes = [(None, int(value, 16)) for value in expected.removeprefix("8:3:").split(",")]
     assert tuples(merge_groups(with_sketch(rows), ["source"])) == hashes
     assert with_sketch(documents(spark, [])).collect() == []
