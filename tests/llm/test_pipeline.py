@@ -30,7 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         105: clean[2] + " changed",
         None: prose(chance, 20_000),
     }
-    rows = [(i, text, "en", "small" if i < 10 else None) for i, text in [*enumerate(clean), *planted.items()]]
+    rows = [(i, text, "en", "small" if i in range(10) else None) for i, text in [*enumerate(clean), *planted.items()]]
     docs = land(spark, tmp_path, [*rows, rows[3]])
 
     results, columns = {}, docs.columns
