@@ -48,6 +48,7 @@ def score_documents(
 
     A null text, or one without words, scores 0 and has a null perplexity; a long one is scored whole.
     Repeated rows count as other documents for each other. Null ids pass through, and other columns are ignored.
+    An empty table gives no rows.
     """
     if order < 1 or not 0 < backoff <= 1 or max_fan_out < 2:
         raise ValueError("order must be positive, backoff in (0, 1] and max_fan_out at least 2")

@@ -48,6 +48,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
 
     A null role or text is empty. Null turns come last, ties go by role and text, and repeated rows all stay.
     Null conversation ids form one conversation. Texts are never cut, and other columns are ignored.
+    An empty table gives no rows.
     """
     rows = turns.select(
         "conv_id",

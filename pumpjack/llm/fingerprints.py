@@ -61,7 +61,11 @@ def as_text(hashes: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WOR
 
 
 def with_sketch(docs: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Add the `sketch` of each row's text, replacing a column of that name. All rows stay, also repeated ones."""
+    """Add the `sketch` of each row's text, without a shuffle. Equal texts have equal sketches.
+
+    A null or empty text has an empty sketch, and a long one is sketched whole. Null ids, repeated rows and
+    other columns all stay, except that a column named `sketch` is replaced. An empty table gives no rows.
+    """
     return docs.withColumn("sketch", sketch(whole_text(), scale, shingle_words))
 
 

@@ -95,7 +95,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     A text is ambiguous if its score is below `min_score`; at 0.5, if the second language has less than twice
     the loss of the first. A tie goes to the language that sorts first, with score 0. A text that is null or has
     no letter is `und` with score 0, as is every text for a model without languages. Null ids and repeated rows
-    pass through, and other columns are ignored.
+    pass through, and other columns are ignored. An empty table gives no rows.
     """
     texts = docs.select("doc_id", whole_text())
     predicted = map_texts(texts, lambda: partial(_predict, model), "lang_pred string, score double")

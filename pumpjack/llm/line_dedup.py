@@ -32,6 +32,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     A null text stays null, and a text that loses all its lines is empty. Long texts are read whole. Null ids
     come last and equal ids go by a hash of the text. Rows equal in id and text are one document, and each gets
     its result. Other columns stay as they are, except that those of the added names are replaced.
+    An empty table gives no rows.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("digest"))
     with Scratch(docs.sparkSession) as scratch:

@@ -103,6 +103,7 @@ def mix_sources(
     Null is a source like any other. A null, empty or negative size counts as 0; such rows go with their
     block, and a source that has only those is left out. A document is never cut. Null ids and repeated rows are
     documents like all others, and equal sources get equal weights. Input columns of the added names are replaced.
+    An empty table gives no rows.
     """
     size = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
     rows = docs.select(

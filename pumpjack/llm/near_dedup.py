@@ -61,7 +61,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     A text with fewer words than a shingle is one shingle. A null text, or one without words, has none and is
     linked with nothing. Long texts are compared whole, and a similarity equal to the threshold links.
     Repeated rows each get the same result. A null id links others but names no group and is not kept.
-    Other columns are ignored.
+    Other columns are ignored. An empty table gives no rows.
     """
     grouped = _grouped(docs, likeness)
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -42,6 +42,7 @@ def encode(docs: DataFrame, model_path: str | None = None, n_best: int = 4) -> D
 
     A null or empty text has no pieces. A long text is encoded whole. Equal scores come in an order that
     depends on the text alone. Null ids and repeated rows pass through, and other columns are ignored.
+    An empty table gives no rows.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

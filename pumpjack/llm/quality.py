@@ -90,7 +90,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = Qu
 
     A null text is empty and fails the base rules; a long one is measured whole. A signal equal to its cutoff
     passes. Null is a stratum like any other, and one without labels is held to the base rules alone.
-    Null ids and repeated rows are judged like all others, and other columns are ignored.
+    Null ids and repeated rows are judged like all others, and other columns are ignored. An empty table gives no rows.
     """
     measured = Scratch(docs.sparkSession).keep(_measured(docs, policy).drop("row"))
     judged = _judged(measured, _calibrated(measured, labels, policy), policy)

@@ -74,7 +74,7 @@ def find_secrets(
     span, and has at most `max_chars_per_token` characters per token.
 
     A null or empty text has no secrets, and a long one is read whole. Null ids and repeated rows pass
-    through, and other columns are ignored.
+    through, and other columns are ignored. An empty table gives no rows.
     """
     vocabulary = read_vocabulary(vocabulary_path, DEFAULT_VOCABULARY)
     run = f"[A-Za-z0-9+/_-]{{{min_length},}}"
