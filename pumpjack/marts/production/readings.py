@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from pumpjack.operators.columns import convert_units
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.ranking import best_per_key
 from pumpjack.operators.reshape import union_all
-from pumpjack.plans.model import Incremental, Model, model
+from pumpjack.plans.model import Incremental, model
 from pumpjack.sources.tables import UNIT_ENTRIES
 from pumpjack.storage.layout import Layout
 
@@ -157,17 +156,12 @@ def completion_status_history(entries: DataFrame, headers: DataFrame) -> DataFra
     return _measurements(entries, headers).drop("boe_per_day")
 
 
-@model(well_tests, completion_parameters, completion_status_history, key=["idrec"])
+@model(well_tests, completion_parameters, completion_status_history, key=["idrec"], stored_apart=True)
 def completion_measurements(tests: DataFrame, parameters: DataFrame, statuses: DataFrame) -> DataFrame:
     """Tests, parameters and status changes on one time line."""
     return union_all([tests, parameters, statuses])
 
 
-def stored_parts(mart: Model) -> Sequence[Model]:
-    """The tables that hold a mart: itself, except that the completion measurements are kept apart."""
-    return mart.inputs if mart is completion_measurements else [mart]
-
-
 @model(completions, STATUS_ENTRIES, key=["completion_id"])
 def completion_status(headers: DataFrame, entries: DataFrame, *, as_of: date, own_terms: OwnTerms) -> DataFrame:
     """Each completion's status on the as-of date, as typed and in standard terms, and for how long it has held."""

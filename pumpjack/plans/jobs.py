@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpjack.functions.nulls import or_zero
-from pumpjack.marts.production.readings import completion_measurements, stored_parts
+from pumpjack.marts.production.readings import completion_measurements
 from pumpjack.marts.subledger.references import share_references
 from pumpjack.operators.reshape import union_tagged
 from pumpjack.plans.audit import key_check
@@ -52,7 +52,7 @@ def build_mart(
 
     def summary(mart: Model) -> DataFrame:
         rows = warehouse.frame(mart)
-        duplicates = sum(key_check(outcomes[table.name].checks).failures for table in stored_parts(mart))
+        duplicates = sum(key_check(outcomes[table.name].checks).failures for table in mart.stored_parts)
         counts = F.count("*").alias("row_count"), F.lit(duplicates).cast("bigint").alias("duplicate_keys")
         return rows.agg(*counts, *figures(mart, rows))
 
@@ -110,7 +110,7 @@ def well_facts_build(
         counts = [F.count_distinct("eid").alias("wells"), F.count_if(F.isnull("eid")).alias("unresolved_rows")]
         return counts if "eid" in rows.columns else []
 
-    whole = [table for table in JOBS["well_facts"] if table not in stored_parts(completion_measurements)]
+    whole = [table for table in JOBS["well_facts"] if table not in completion_measurements.stored_parts]
     return build_mart("well_facts", spark, source_dir, output_dir, as_of, [*whole, completion_measurements], coverage)
 
 

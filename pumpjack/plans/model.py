@@ -67,6 +67,7 @@ class Model:
         checks: Further tests of the stored table.
         partitions_of: A raw table each of whose partitions gets a folder, even if no row of it is left.
         shared: Whether a build that needs this view more than once should compute it only once.
+        stored_apart: Whether this view only stacks its inputs, each of which is a table of its own.
         after: Tables that must pass their tests first, when they are part of the same build.
     """
 
@@ -80,6 +81,7 @@ class Model:
     incremental: Incremental | None = None
     partitions_of: Feed | None = None
     shared: bool = False
+    stored_apart: bool = False
     after: Sequence[Model] = ()
 
     def __post_init__(self) -> None:
@@ -99,6 +101,11 @@ class Model:
         """The settings that the transformation takes."""
         return inspect.getfullargspec(self.transform).kwonlyargs
 
+    @property
+    def stored_parts(self) -> Sequence[Model]:
+        """The tables that hold its rows."""
+        return self.inputs if self.stored_apart else [self]
+
     @property
     def logic(self) -> str:
         """The transformation's statements without comments or layout; its name if it has no source of its own."""

@@ -112,7 +112,7 @@ def mart_relationship_tests(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Test the marts as they are stored, building only missing ones, and store the results and the failing rows."""
-    tables = [table for mart in MARTS for table in readings.stored_parts(mart)]
+    tables = [table for mart in MARTS for table in mart.stored_parts]
     warehouse = Warehouse(spark, source_dir, output_dir, Settings(as_of=as_of), change_feeds_of(tables))
     Build(warehouse, [*tables, relationship_failures, relationship_results], only_if_missing=tables).run()
     return warehouse.frame(relationship_results)

@@ -1,7 +1,7 @@
 """The ways of running a single model, which the marts' entry points use.
 
 Keyword arguments override `Settings`. Without an `output_dir`, tables go to a new folder under
-`spark.checkpoint.dir`.
+`spark.checkpoint.dir`, which is removed when the application ends.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from pumpjack.plans.model import Model, Node, inputs_of, lineage
 from pumpjack.plans.staging import STAGED_TABLES, FromRaw
 from pumpjack.settings import Settings
 from pumpjack.sources.feed import Feed, Staged
-from pumpjack.storage.scratch import new_folder
+from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable
 
 
@@ -38,8 +38,8 @@ class Warehouse:
 
     @cached_property
     def output_dir(self) -> str:
-        """Where tables are stored. Unless given, it is a new folder under `spark.checkpoint.dir`."""
-        return self._output_dir or new_folder(self.spark, "tables")
+        """Where tables are stored. Unless given, it is a scratch folder that lasts as long as the application."""
+        return self._output_dir or Scratch(self.spark).new_path()
 
     def frame(self, node: Node) -> DataFrame:
         """A node's rows: those stored or provided in this run, or else a lazy plan over its inputs."""
