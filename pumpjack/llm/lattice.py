@@ -12,6 +12,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from pumpjack.llm.buffers import offsets_of, ranges, row_numbers, row_sums, starts_character
+from pumpjack.llm.merges import MergeRules
 
 SPACE_MARK = "▁"
 # A byte that UTF-8 never uses, so no piece reaches across it.
@@ -19,6 +20,8 @@ STOP = 0xFF
 # Scores are multiples of this, so that their sums are exact and ties do not depend on the order of adding.
 SCORE_STEP = 2.0**-16
 BYTE_PENALTY = 10.0
+# As much as ten of the rarest pieces, which is more than another way of cutting a word can gain.
+UNMERGED_PENALTY = 128.0
 
 # The (start node, piece, score, best score up to the start) of the edges that end in each node.
 Incoming = dict[int, list[tuple[int, int, float, float]]]
@@ -28,7 +31,7 @@ class PieceModel:
     """The pieces of a lossless model, one with byte fallback that does not normalise text, in a byte trie.
 
     A unigram model's scores are used as they are. A BPE model holds merge ranks instead of
-    probabilities, so its pieces are given the log probabilities of Zipf's law by their order.
+    probabilities. Its pieces get the log probabilities of Zipf's law by their order, and the ranks become `merges`.
     """
 
     def __init__(self, serialized: bytes) -> None:
@@ -49,10 +52,13 @@ class PieceModel:
         surfaces[self.unknown] = "�".encode()
         self.surfaces = pa.array([surfaces.get(i, b"") for i in ids], pa.large_binary())
         self.sizes = np.int32([len(surfaces.get(i, b"")) for i in ids])
-        self.is_character = np.array([len(spellings.get(i, b"").decode()) == 1 for i in ids])
+        texts = [spellings.get(i, b"").decode() for i in ids]
+        self.is_character = np.array([len(text) == 1 for text in texts])
 
         scores = np.float64([model.get_score(i) for i in ordinary])
+        self.merges = None
         if (scores == scores.round()).all():
+            self.merges = MergeRules(texts, {texts[i]: model.get_score(i) for i in ordinary})
             zipf = 1 / np.arange(1, len(ordinary) + 1)
             scores = np.log(zipf / zipf.sum())
         self.scores = np.full(len(ids), scores.min() - BYTE_PENALTY)
@@ -109,7 +115,8 @@ class Lattice:
     """Nodes are the byte positions of non-empty segments, and edges the pieces between them.
 
     `forward` is the Viterbi score of each node: the best score of any path from its segment's start.
-    Among paths of equal score, the one with the longest last piece is the best.
+    Among paths of equal score, the one with the longest last piece is the best. With a BPE model, an edge
+    loses UNMERGED_PENALTY unless merging the text up to its end would end in its piece.
     """
 
     def __init__(self, model: PieceModel, data: np.ndarray, offsets: np.ndarray) -> None:
@@ -123,7 +130,7 @@ class Lattice:
         self._end, self._score = self._start + model.sizes[self._piece], model.scores[self._piece]
 
         self.forward = np.where(depth == 0, 0.0, -np.inf)
-        best_edge = self._relax(offsets_of(np.bincount(depths)))
+        best_edge = self._relax(model, offsets_of(np.bincount(depths)))
         on_path = np.zeros(len(depth), bool)
         reached = self._last
         while len(reached):
@@ -138,11 +145,16 @@ class Lattice:
         is_detour[best_edge[on_path]] = False
         self.regrets = self._least_losses(np.flatnonzero(is_detour))
 
-    def _relax(self, edges_by_depth: np.ndarray) -> np.ndarray:
+    def _relax(self, model: PieceModel, edges_by_depth: np.ndarray) -> np.ndarray:
         """Fill `forward` for all segments at once, as edges that start equally deep never share an end."""
-        best_edge = np.zeros(len(self.forward), np.intp)
+        best_edge, last_merged = np.zeros(len(self.forward), np.intp), np.full(len(self.forward), model.unknown)
         for low, high in pairwise(edges_by_depth.tolist()):
-            scores, ends = self.forward[self._start[low:high]] + self._score[low:high], self._end[low:high]
+            starts, ends, pieces = self._start[low:high], self._end[low:high], self._piece[low:high]
+            if model.merges:
+                is_merged = model.merges.allow(last_merged[starts], pieces)
+                last_merged[ends[is_merged]] = pieces[is_merged]
+                self._score[low:high] -= UNMERGED_PENALTY * ~is_merged
+            scores = self.forward[starts] + self._score[low:high]
             (better,) = (scores > self.forward[ends]).nonzero()
             self.forward[ends[better]], best_edge[ends[better]] = scores[better], better + low
         return best_edge

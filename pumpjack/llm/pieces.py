@@ -4,8 +4,8 @@ No piece reaches across a cut, so a text's lattice is a chain of small segments,
 runs once for each distinct segment of a chunk. The N best paths can differ from the best one only in
 the N - 1 segments whose own second-best path loses least, so the backward search visits just those.
 
-The best path maximises the sum of piece scores. For a unigram model that is SentencePiece's own encoding.
-For a BPE model it can differ from the result of merging, but any decoder of the model reads it back.
+The best path is SentencePiece's own encoding, for unigram and for BPE models. The one exception is a literal `▁`,
+which is spelled in bytes so that it does not come back as a space.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ ENCODED = """
 def encode(docs: DataFrame, model_path: str | None = None, n_best: int = 4) -> DataFrame:
     """One row per document, without a shuffle: doc_id, ids, n_pieces, score, alternatives, round_trip.
 
-    `ids` is the best segmentation and `score` its log probability. `alternatives` are the next
+    `ids` is the best segmentation and `score` the sum over its pieces. `alternatives` are the next
     `n_best` - 1, or as many as exist, best first. Each is stored as the few edits that make it from `ids`;
     `segmentation` spells it out. `round_trip` says that decoding `ids` gave the text back.
 

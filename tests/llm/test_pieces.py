@@ -3,11 +3,12 @@
 import random
 import struct
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pumpjack.llm.lattice import PieceModel
+from pumpjack.llm.lattice import UNMERGED_PENALTY, PieceModel
 from pumpjack.llm.pieces import DEFAULT_MODEL, decode, encode, segmentation
 from pumpjack.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
@@ -44,20 +45,33 @@ def unigram_model(scores, byte_fallback=True):
 
 
 def test_the_best_paths_are_those_of_full_enumeration(spark, serialized):
-    model = PieceModel(serialized)
+    model, stock = PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
     pieces = {text: i for i, text in enumerate(model.surfaces.to_pylist()) if i > model.byte_pieces.max()}
 
     def spellings(rest):
         heads = [size for size in range(1, len(rest) + 1) if rest[:size] in pieces]
         return [[pieces[rest[:size]], *tail] for size in heads for tail in spellings(rest[size:])] if rest else [[]]
 
+    def score_of(ids):
+        merged = [stock.encode(stock.decode(ids[:end])) or ids[:1] for end in range(1, len(ids) + 1)]
+        return model.scores[ids].sum() - UNMERGED_PENALTY * sum(own[-1] != i for own, i in zip(merged, ids))
+
     texts = ["a", "then in on", "the the the", "éa  b", "lattice", "1 2", "7"]
-    for text, found in zip(texts, ranked(spark, texts, 6)):
-        scores = {tuple(ids): model.scores[ids].sum() for ids in spellings(f" {text}".encode())}
-        assert [score for score, _ in found] == sorted(scores.values(), reverse=True)[:6]
+    for text, found in zip(texts, ranked(spark, texts, 40)):
+        scores = {tuple(ids): score_of(ids) for ids in spellings(f" {text}".encode())}
+        assert [score for score, _ in found] == sorted(scores.values(), reverse=True)[:40]
         assert [scores.pop(tuple(ids)) for _, ids in found] == [score for score, _ in found]
 
 
+def test_the_best_path_of_a_bpe_model_is_what_merging_gives(spark, serialized, data_dir):
+    stock, chance = SentencePieceProcessor(model_proto=serialized), random.Random(0)
+    pieces = [stock.id_to_piece(i).replace("▁", " ") for i in range(stock.get_piece_size())]
+    texts = pq.read_table(data_dir / "sf0.01" / "documents.parquet")["text"].to_pylist()
+    texts += ["".join(chance.choices(pieces[: chance.choice([600, 3000, None])], k=100)) for _ in range(2000)]
+    texts += [piece * chance.randint(2, 70) for piece in [*pieces[:3000], *" -=.🙂" * 30]]
+    assert [row["ids"] for row in by_id(encode(documents(spark, texts), n_best=1))] == stock.encode(texts)
+
+
 def test_a_unigram_model_gives_what_sentencepiece_gives(spark, tmp_path):
     chance = random.Random(1)
     pieces = ["▁", "a", "b", "c", "ab", "bc", "ca", "abc", "▁a", "▁ab", "c▁", "c▁a", "bb"]
