@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from pumpjack.llm.buffers import binary_array, chunks, list_array, offsets_of, ranges, row_sums, text_bytes
 from pumpjack.llm.frames import whole_text
 
+PART_TURNS = 1024
 PART_KEY = ["conv_id", "block", "part"]
 FORMATTED = "text string, loss_spans array<struct<start long, end long>>"
 
@@ -39,7 +40,7 @@ class ChatTemplate:
             raise ValueError("turns need two different markers of the form <|name|>")
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024) -> DataFrame:
+def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS) -> DataFrame:
     """From (conv_id, turn, role, text) to (conv_id, block, part, text, loss_spans), in one shuffle.
 
     `loss_spans` are the code point ranges of `text` that hold the trained roles' content, without markers.
