@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from pumpjack.llm.buffers import CHUNK_BYTES, chunks
-from pumpjack.operators.joins import lookup
+from pumpjack.operators.reshape import union_all
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -77,13 +77,14 @@ def with_total_before(
     """Add the sum of `value` over the rows of the same keys that come earlier by `bucket` and then `order`.
 
     Buckets are summed on their own and only their totals meet, so a hot key is spread over many tasks.
+    Each bucket then gets an opening row with all that came before it, which spares a join.
     """
     rows = rows.withColumn("_bucket", bucket)
     totals = rows.groupBy(*keys, "_bucket").agg(F.sum(value).alias(value))
-    starts = totals.withColumn("_start", total_before(value, keys, ["_bucket"]))
-    inside = rows.withColumn(name, total_before(value, [*keys, "_bucket"], order))
-    placed = lookup(inside, starts, [*keys, "_bucket"], ["_start"], required=True, nulls_match=True)
-    return placed.withColumn(name, F.col(name) + F.col("_start")).drop("_bucket", "_start")
+    openings = totals.withColumn(value, total_before(value, keys, ["_bucket"]))
+    stacked = union_all([rows.withColumn("_is_row", F.lit(True)), openings])
+    summed = stacked.withColumn(name, total_before(value, [*keys, "_bucket"], ["_is_row", *order]))
+    return summed.where("_is_row").drop("_bucket", "_is_row")
 
 
 def total_before(value: str, keys: Sequence[str], order: Sequence[str]) -> Column:

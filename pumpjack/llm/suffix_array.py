@@ -7,7 +7,7 @@ Each pass is written to the shared scratch folder, so a lost executor costs at m
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.llm.frames import range_bucket, with_total_before
@@ -15,6 +15,8 @@ from pumpjack.operators.joins import lookup
 from pumpjack.operators.reshape import union_all
 from pumpjack.storage.scratch import Scratch
 
+IN_ORDER = "over (partition by sequence order by at)"
+
 
 def with_suffix_array(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     """Add `rank`, `previous` and `lcp` to a stored table of symbols.
@@ -28,32 +30,31 @@ def with_suffix_array(symbols: DataFrame, scratch: Scratch) -> DataFrame:
 
     # If two neighbours both follow neighbours with the same first symbol, their prefix ends where that one does.
     # The other prefixes have a total length of O(n log n) (Karkkainen, Manzini and Puglisi, 2009).
-    in_order = Window.partitionBy("sequence").orderBy("at")
-    follows = (F.lag("previous").over(in_order) == F.col("previous") - 1) & (F.lag("shared").over(in_order) > 0)
+    follows = F.expr(f"lag(previous) {IN_ORDER} = previous - 1 and lag(shared) {IN_ORDER} > 0")
     linked = scratch.keep(linked.withColumn("follows", F.coalesce(follows, F.lit(False))))
     measured = lookup(linked, _first_differences(linked.where("not follows and shared > 1"), symbols), "at")
-    end = F.max(F.col("at") + F.coalesce("difference", "shared")).over(in_order)
+    end = F.expr(f"max(at + coalesce(difference, shared)) {IN_ORDER}")
     return scratch.keep(measured.withColumn("lcp", end - F.col("at")).drop("shared", "follows", "difference"))
 
 
 def _sort_suffixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
-    """Prefix doubling (Manber and Myers, 1993). Suffixes that have found their place take no further part.
+    """Prefix doubling (Manber and Myers, 1993), in which each pass works on fewer rows than the one before.
 
-    A suffix has at least `shared` symbols in common with the one before it, and fewer than twice as many.
+    A suffix that has found its place is carried along, with null for `tied`, only while a tied one stands before it.
+    It has at least `shared` symbols in common with the suffix ranked above it, and fewer than twice as many.
     """
     size = symbols.count()
-    start = symbols.selectExpr("at", "0L as rank", "0 as shared", "xxhash64(symbol) as next")
-    ranked = scratch.keep(_split_ties(start, 0, range_bucket(start, F.col("next"), 2.0**64)))
-    placed: list[DataFrame] = []
+    start = symbols.selectExpr("at", "sequence", "0L as rank", "0 as shared", "xxhash64(symbol) as next")
+    passes = [scratch.keep(_split_ties(start, 0, range_bucket(start, F.col("next"), 2.0**64)))]
     span = 1
-    while not (tied := ranked.where("tied")).isEmpty():
-        known = union_all([*placed, ranked])
-        placed.append(ranked.where("not tied"))
-        ahead = tied.withColumn("ahead", F.col("at") + span)
-        paired = lookup(ahead, known, {"ahead": "at"}, {"next": "rank"}, required=True)
-        ranked = scratch.keep(_split_ties(paired, span, range_bucket(paired, F.col("next"), size)))
+    while not passes[-1].where("tied").isEmpty():
+        ahead = f"lead(rank, {span}) {IN_ORDER} as next", f"bool_or(tied) {IN_ORDER} as is_needed"
+        paired = passes[-1].selectExpr("*", *ahead)
+        split = _split_ties(paired.where("tied"), span, range_bucket(paired, F.col("next"), size))
+        carried = paired.where("is_needed and tied is not true").select("at", "sequence", "rank", "shared")
+        passes.append(scratch.keep(union_all([split, carried])))
         span *= 2
-    return union_all([*placed, ranked])
+    return union_all(passes).where("not tied")
 
 
 def _split_ties(suffixes: DataFrame, span: int, bucket: Column) -> DataFrame:
@@ -61,10 +62,11 @@ def _split_ties(suffixes: DataFrame, span: int, bucket: Column) -> DataFrame:
 
     Only one row per pair of ranks is sorted, so a million copies of a text cost no more there than one.
     """
-    pairs = suffixes.groupBy("rank", "next").count()
+    pairs = suffixes.groupBy("rank", "shared", "next").count()
     moves = with_total_before(pairs, "move", "count", ["rank"], bucket, ["next"])
-    return lookup(suffixes, moves, ["rank", "next"], required=True).select(
+    return lookup(suffixes, moves, ["rank", "next"], ["move", "count"], required=True).select(
         "at",
+        "sequence",
         (F.col("rank") + F.col("move")).alias("rank"),
         F.when(F.col("move") > 0, span).otherwise(F.col("shared")).alias("shared"),
         (F.col("count") > 1).alias("tied"),
