@@ -56,8 +56,8 @@ def score_documents(
     texts = docs.select("doc_id", is_counted.alias("counted"), whole_text()).withColumn("size", F.octet_length("text"))
     total = texts.agg(F.sum(F.col("size") + ROW_BYTES)).first()[0] or 1
     hash_ranges = HashRanges.at_least(math.ceil(total / block_bytes), max_fan_out)
-    dealt = texts.withColumn("block", F.pmod(row_key(), hash_ranges.size))
-    blocks = map_texts(dealt, lambda: _compress, "packed binary").groupBy("block")
+    numbered = texts.withColumn("block", F.pmod(row_key(), hash_ranges.size).cast("int"))
+    blocks = hash_ranges.dealt(map_texts(numbered, lambda: _compress, "packed binary"), "block")
 
     def count_block(block: pa.Table) -> pa.Table:
         return hash_ranges.cut(block["block"][0].as_py(), 0, *_count_table(list(_explode(block, order))))
@@ -70,7 +70,7 @@ def score_documents(
 
     answers = join_counts(blocks.applyInArrow(count_block, SLICES), hash_ranges)
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(SCORES)])
-    scored = blocks.cogroup(answers.groupBy("target")).applyInArrow(score_block, schema)
+    scored = blocks.cogroup(hash_ranges.dealt(answers, "target")).applyInArrow(score_block, schema)
     return scored.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 

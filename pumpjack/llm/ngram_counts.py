@@ -16,12 +16,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from pumpjack.llm.buffers import offsets_of
 
-SLICES = "target long, origin long, keys binary, counts binary"
-ANSWERS = "target long, origin long, counts binary"
+SLICES = "target int, origin int, keys binary, counts binary"
+ANSWERS = "target int, origin int, counts binary"
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,10 @@ class HashRanges:
         """The number of blocks, and of partitions at each level."""
         return self.fan_out**self.levels
 
+    def dealt(self, rows: DataFrame, number: str) -> GroupedData:
+        """Rows grouped by the number of their block or partition, each of which gets a task of its own."""
+        return rows.repartitionById(self.size, number).groupBy(number)
+
     def cut(self, origin: int, level: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """The SLICES of the table of a block (level 0) or of a partition of some level."""
         first = origin % self.fan_out**level * self.fan_out
@@ -54,8 +58,8 @@ class HashRanges:
         filled = {(origin * self.fan_out + part) % self.size: slice(*span) for part, span in spans if span[0] < span[1]}
         return pa.table(
             {
-                "target": list(filled),
-                "origin": [origin] * len(filled),
+                "target": np.int32(list(filled)),
+                "origin": np.full(len(filled), origin, np.int32),
                 "keys": [_pack(np.diff(keys[span], prepend=np.uint64(0))) for span in filled.values()],
                 "counts": [_pack(counts[span]) for span in filled.values()],
             }
@@ -64,7 +68,7 @@ class HashRanges:
 
 def join_counts(slices: DataFrame, ranges: HashRanges, level: int = 1) -> DataFrame:
     """For each slice a row of ANSWERS, addressed to its origin, with the corpus-wide count of each of its keys."""
-    partitions = slices.groupBy("target")
+    partitions = ranges.dealt(slices, "target")
     if level == ranges.levels:
         return partitions.applyInArrow(lambda own: _Partition(own).answers(), ANSWERS)
 
@@ -72,7 +76,7 @@ def join_counts(slices: DataFrame, ranges: HashRanges, level: int = 1) -> DataFr
         partition = _Partition(own)
         return ranges.cut(partition.number, level, partition.keys, partition.counts)
 
-    totals = join_counts(partitions.applyInArrow(cut_finer, SLICES), ranges, level + 1).groupBy("target")
+    totals = ranges.dealt(join_counts(partitions.applyInArrow(cut_finer, SLICES), ranges, level + 1), "target")
     return partitions.cogroup(totals).applyInArrow(lambda own, got: _Partition(own).answers(read_counts(got)), ANSWERS)
 
 
@@ -96,7 +100,8 @@ class _Partition:
         """Join each slice to this table's own counts, or to the totals that a later level found for it."""
         totals = self.counts if totals is None else totals
         counts = [_pack(totals[self._rows[start:end]]) for start, end in pairwise(self._offsets)]
-        return pa.table({"target": self._origins, "origin": [self.number] * len(counts), "counts": counts})
+        origins = np.full(len(counts), self.number, np.int32)
+        return pa.table({"target": self._origins, "origin": origins, "counts": counts})
 
 
 def _pack(values: np.ndarray) -> bytes:
