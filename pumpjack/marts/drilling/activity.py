@@ -35,7 +35,7 @@ MAX_LOG_DAYS = 1
 HOURS_TOLERANCE = 0.000001
 
 
-@model(REPORTS, key=["report_id"])
+@model(REPORTS, key=["report_id"], shared=True)
 def report_days(reports: DataFrame) -> DataFrame:
     """Each daily report's job, number and day."""
     return reports.select(
@@ -180,7 +180,7 @@ def daily_drilling(reports: DataFrame, costs: DataFrame, logs: DataFrame, events
     )
 
 
-@model(drilling_costs, drilling_time, drilling_jobs, npt_and_safety_events, key=["eid"], shared=True)
+@model(drilling_costs, drilling_time, JOBS, npt_and_safety_events, key=["eid"], shared=True)
 def drilling_summary(costs: DataFrame, logs: DataFrame, jobs: DataFrame, events: DataFrame) -> DataFrame:
     """Each golden well's cost, hours on drilling jobs and share of NPT. Facts are summed before any join.
 
@@ -189,7 +189,7 @@ def drilling_summary(costs: DataFrame, logs: DataFrame, jobs: DataFrame, events:
     job_hours = logs.groupBy("eid", "job_id").agg(F.sum("hours").alias("drilling_hours"))
     parts = [
         costs.select("eid", F.col("job_id").alias("costed_job"), F.col("cost").alias("drilling_cost")),
-        keep_matching(job_hours, jobs.where(F.col("category") == "Drilling"), "job_id"),
+        keep_matching(job_hours, jobs.where(F.col("category") == "Drilling"), {"job_id": "idrec"}),
         events.where("is_countable_npt").select("eid", F.col("hours").alias("npt_hours")),
     ]
     sums = ["drilling_cost", "drilling_hours", "npt_hours"]
