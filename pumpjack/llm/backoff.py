@@ -36,7 +36,7 @@ def score_documents(
     backoff: float = 0.4,
     counted: Column | None = None,
     block_bytes: int = 8 << 20,
-    max_fan_out: int = 1024,
+    max_fan_out: int = 8192,
 ) -> DataFrame:
     """One row per document: doc_id, n_words, log10_score, matches, perplexity.
 
