@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pumpjack.llm.buffers import ROW_BYTES, chunks, list_array, ranges, row_sums, text_bytes
-from pumpjack.llm.frames import map_texts, row_key, whole_text
+from pumpjack.llm.frames import broadcast_if_few, map_texts, row_key, whole_text
 from pumpjack.llm.ngram_counts import SLICES, HashRanges, join_counts, read_counts
 from pumpjack.llm.words import Words, fold_case, occurrences_in_row
+from pumpjack.operators.joins import drop_matching, keep_matching
+from pumpjack.storage.scratch import Scratch
 
 SCORES = "n_words long, log10_score double, matches array<long>"
 # The n-gram of no words, which occurs once for each word and so counts the corpus.
@@ -54,9 +56,9 @@ def score_documents(
         raise ValueError("order must be positive, backoff in (0, 1] and max_fan_out at least 2")
     is_counted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
     texts = docs.select("doc_id", is_counted.alias("counted"), whole_text()).withColumn("size", F.octet_length("text"))
-    total = texts.agg(F.sum(F.col("size") + ROW_BYTES)).first()[0] or 1
+    texts, total = _with_distinct_keys(texts)
     hash_ranges = HashRanges.at_least(math.ceil(total / block_bytes), max_fan_out)
-    numbered = texts.withColumn("block", F.pmod(row_key(), hash_ranges.size).cast("int"))
+    numbered = texts.withColumn("block", F.pmod("key", hash_ranges.size).cast("int")).drop("key")
     blocks = hash_ranges.dealt(map_texts(numbered, lambda: _compress, "packed binary"), "block")
 
     def count_block(block: pa.Table) -> pa.Table:
@@ -74,6 +76,21 @@ def score_documents(
     return scored.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
+def _with_distinct_keys(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a `key` that is the same on every read, and their total size.
+
+    Repeated rows would share a key and so a block. They are numbered instead, and stored so that the numbers last.
+    """
+    keyed, scratch = texts.withColumn("key", row_key()), Scratch(texts.sparkSession)
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("rows"), F.sum(F.col("size") + ROW_BYTES).alias("bytes"))
+    total, most_rows = sizes.agg(F.sum("bytes"), F.max("rows")).first()
+    if total and most_rows > 1:
+        repeated = broadcast_if_few(scratch.keep(sizes.where("rows > 1").select("key")))
+        numbered = keep_matching(keyed, repeated, "key").withColumn("key", F.xxhash64(F.monotonically_increasing_id()))
+        keyed = drop_matching(keyed, repeated, "key").unionByName(scratch.keep(numbered))
+    return keyed, total or 1
+
+
 class _Grams:
     """The n-grams of a chunk of documents: for each length, the one that ends at each word."""
 

@@ -54,6 +54,16 @@ def test_a_model_of_some_documents_scores_all_also_a_long_one(spark):
     assert found == list(brute_force(texts, 3, lambda i: i < 2))
 
 
+def test_a_row_that_makes_up_half_of_the_table_is_spread_over_the_blocks(spark):
+    others = [(i, prose(random.Random(i), 4, "ab")) for i in range(1, 301)]
+    rows = [(0, "aa ab aa ab")] * 300 + others
+    scored = score_documents(frame(spark, "doc_id long, text string", *rows), block_bytes=20_000)
+    found = by_id(scored.withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row["task"] for row in found).values()) < 120
+    expected = brute_force([text for _, text in rows], 3, lambda i: True)
+    assert [(row["n_words"], row["log10_score"], row["matches"]) for row in found] == list(expected)
+
+
 def test_null_ids_repeats_and_empty_tables(spark):
     rows = frame(spark, "doc_id long, text string", (None, None), (1, "a"), (1, "a"))
     assert tuples(score_documents(rows), "doc_id", "perplexity") == [(1, 1.0), (1, 1.0), (None, None)]
