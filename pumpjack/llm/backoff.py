@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from pumpjack.llm.buffers import ROW_BYTES, chunks, list_array, ranges, row_sums, text_bytes
 from pumpjack.llm.frames import broadcast_if_few, map_texts, row_key, whole_text
-from pumpjack.llm.ngram_counts import SLICES, HashRanges, join_counts, read_counts
+from pumpjack.llm.ngram_counts import SLICES, HashRanges, join_counts, read_counts, tally
 from pumpjack.llm.words import Words, fold_case, occurrences_in_row
 from pumpjack.operators.joins import drop_matching, keep_matching
 from pumpjack.storage.scratch import Scratch
@@ -145,12 +145,9 @@ def _explode(block: pa.Table, order: int) -> Iterator[_Grams]:
 
 def _count_table(exploded: list[_Grams]) -> tuple[np.ndarray, np.ndarray]:
     """A block's distinct n-grams in order, EMPTY_GRAM first, and how often its counted documents hold each."""
-    keys, counts = _tally([keys for grams in exploded for keys in grams.keys()])
-    uncounted, surplus = _tally([keys for grams in exploded for keys in grams.keys(~grams.counted)])
-    counts[np.searchsorted(keys, uncounted)] -= surplus
+    keys, counts = tally(np.concatenate([EMPTY_GRAM, *(keys for grams in exploded for keys in grams.keys())]))
+    for grams in exploded:
+        uncounted, surplus = tally(np.concatenate(grams.keys(~grams.counted)))
+        counts[np.searchsorted(keys, uncounted)] -= surplus
     counts[0] = sum(grams.counted.sum() for grams in exploded)
     return keys, counts
-
-
-def _tally(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([EMPTY_GRAM, *keys]), return_counts=True)

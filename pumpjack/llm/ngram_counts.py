@@ -18,8 +18,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
-from pumpjack.llm.buffers import offsets_of
-
 SLICES = "target int, origin int, keys binary, counts binary"
 ANSWERS = "target int, origin int, counts binary"
 
@@ -85,22 +83,31 @@ def read_counts(answers: pa.Table) -> np.ndarray:
     return np.concatenate([_unpack(packed) for packed in answers.sort_by("origin")["counts"]]).astype(np.int64)
 
 
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and how often each occurs. To spare a copy, `keys` is sorted in place."""
+    keys.sort()
+    is_border = np.ones(len(keys) + 1, bool)
+    is_border[1:-1] = keys[1:] != keys[:-1]
+    keys = keys[is_border[:-1]]
+    return keys, np.diff(np.flatnonzero(is_border))
+
+
 class _Partition:
     """The sum of the slices of one hash range."""
 
     def __init__(self, slices: pa.Table) -> None:
         self.number, self._origins = slices["target"][0].as_py(), slices["origin"]
-        keys = [np.cumsum(_unpack(packed)) for packed in slices["keys"]]
-        self._offsets = offsets_of(np.array([len(part) for part in keys]))
-        self.keys, self._rows = np.unique(np.concatenate(keys), return_inverse=True)
+        parts = [np.cumsum(_unpack(packed)) for packed in slices["keys"]]
+        self.keys = tally(np.concatenate(parts))[0]
+        self._rows = [np.searchsorted(self.keys, keys).astype(np.int32) for keys in parts]
         self.counts = np.zeros(len(self.keys), np.uint64)
-        np.add.at(self.counts, self._rows, np.concatenate([_unpack(packed) for packed in slices["counts"]]))
+        for rows, packed in zip(self._rows, slices["counts"]):
+            self.counts[rows] += _unpack(packed)
 
     def answers(self, totals: np.ndarray | None = None) -> pa.Table:
         """Join each slice to this table's own counts, or to the totals that a later level found for it."""
         totals = self.counts if totals is None else totals
-        counts = [_pack(totals[self._rows[start:end]]) for start, end in pairwise(self._offsets)]
-        origins = np.full(len(counts), self.number, np.int32)
+        counts, origins = [_pack(totals[rows]) for rows in self._rows], np.full(len(self._rows), self.number, np.int32)
         return pa.table({"target": self._origins, "origin": origins, "counts": counts})
 
 
