@@ -1,13 +1,16 @@
 """Threshold-scaled sketches (FracMinHash; Irber and others, 2022), in built-in Spark functions only.
 
 A sketch holds every shingle hash that lies in the lowest 1/scale of the hash range. All texts keep the
-same part of that range, so a sketch grows with its text, the sketch of a union is the union of the
-sketches, and a paragraph can be compared with a book. Only sketches of equal parameters are comparable.
+same part of that range, so a sketch grows with its text, the sketch of a union follows from the
+sketches of its parts, and a paragraph can be compared with a book. Only sketches of equal parameters are comparable.
+
+A short text may have no hash in that part, and all such texts would look alike. So a sketch is filled up
+to MIN_HASHES with the next lowest hashes, and two sketches are compared on the range that both hold in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,42 +19,54 @@ from pumpjack.llm.frames import WORD, whole_text
 
 SCALE = 8
 SHINGLE_WORDS = 3
+MIN_HASHES = 16
 HIGHEST_HASH = 2**63 - 1
 
 
 def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sorted, distinct, retained hashes of a whole text's lower-cased word shingles.
 
-    A text with fewer words than a shingle is one shingle. A null text, or one without words, has an empty
-    sketch; so, often, has a text of fewer than `scale` shingles.
+    A text with fewer words than a shingle is one shingle. Only a null text, or one without words, has an empty sketch.
     """
 
     def shingles(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
         hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, shingle_words)).bitwiseAND(HIGHEST_HASH))
-        return F.when(F.size(words) > 0, rescaled(hashes, scale)).otherwise(F.array())
+        return F.when(F.size(words) > 0, hashes).otherwise(F.array())
 
-    # Passing the words through a lambda splits the text once, not once for every shingle.
-    words = F.array(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
-    return F.sort_array(F.array_distinct(F.transform(words, shingles)[0]))
+    return rescaled(_once(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), shingles), scale)
 
 
 def rescaled(hashes: Column, scale: int) -> Column:
-    """The sketch that the same text has at a coarser scale."""
-    if scale < 1:
-        raise ValueError("scale must be at least 1")
-    return F.filter(hashes, lambda value: value <= HIGHEST_HASH // scale)
+    """The sketch of some hashes. Given a finer sketch, it is the one that the same text has at this scale."""
+    threshold = _threshold(scale)
+
+    def retained(every: Column) -> Column:
+        lowest = F.slice(F.sort_array(F.array_distinct(every)), 1, MIN_HASHES)
+        below = F.sort_array(F.array_distinct(F.filter(every, lambda value: value <= threshold)))
+        return _once(below, lambda found: F.when(F.size(found) >= MIN_HASHES, found).otherwise(lowest))
 
+    return _once(hashes, retained)
 
-def merged(first: Column, second: Column) -> Column:
+
+def merged(first: Column, second: Column, scale: int = SCALE) -> Column:
     """The sketch of the shingles of both texts."""
-    return F.sort_array(F.array_union(first, second))
+    return rescaled(F.concat(first, second), scale)
+
 
+def containment(part: Column, whole: Column, scale: int = SCALE) -> Column:
+    """The estimated share of one text's shingles that another holds; exact if both have fewer than MIN_HASHES.
+
+    It is 0 if the part has no hash in the range that the whole covers. An empty sketch is only in another empty one.
+    """
 
-def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that another holds. An empty sketch is only in another empty one."""
-    share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    def within(others: Column) -> Column:
+        filled_up_to = F.coalesce(F.get(others, MIN_HASHES - 1), F.lit(HIGHEST_HASH))
+        comparable = F.filter(part, lambda value: value <= F.greatest(filled_up_to, F.lit(_threshold(scale))))
+        share = _once(comparable, lambda own: F.try_divide(F.size(F.array_intersect(own, others)), F.size(own)))
+        return F.coalesce(share, (F.size(others) == 0).cast("double"))
+
+    return _once(whole, within)
 
 
 def as_text(hashes: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -69,9 +84,21 @@ def with_sketch(docs: DataFrame, scale: int = SCALE, shingle_words: int = SHINGL
     return docs.withColumn("sketch", sketch(whole_text(), scale, shingle_words))
 
 
-def merge_groups(sketched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's sketch as rows of (keys, hash), since that of a large source fits no single array.
+def merge_groups(sketched: DataFrame, keys: Sequence[str], scale: int = SCALE) -> DataFrame:
+    """Each group's hashes below the threshold as rows of (keys, hash), since those of a large source fit no array.
 
     Null keys form a group.
     """
-    return sketched.select(*keys, F.explode("sketch").alias("hash")).distinct()
+    hashes = sketched.select(*keys, F.explode_outer("sketch").alias("hash"))
+    return hashes.where(F.col("hash") <= _threshold(scale)).distinct()
+
+
+def _threshold(scale: int) -> int:
+    if scale < 1:
+        raise ValueError("scale must be at least 1")
+    return HIGHEST_HASH // scale
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply a function to a value that is computed once, however often the function refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -5,20 +5,60 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pumpjack.llm.fingerprints import as_text, containment, merge_groups, merged, rescaled, sketch, with_sketch
+from pumpjack.llm.fingerprints import (
+    MIN_HASHES,
+    as_text,
+    containment,
+    merge_groups,
+    merged,
+    rescaled,
+    sketch,
+    with_sketch,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, runs_python, windows, words_of
 from tests.support import frame, tuples
 
 
 def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
-    texts = [*ODD_TEXTS, "a b c a b c a", prose(random.Random(0), 100_000)]
+    texts = [*ODD_TEXTS, "a b c a b c a", *(prose(random.Random(0), n) for n in (17, 18, 19, 60, 130, 100_000))]
     sketched = with_sketch(documents(spark, texts)).withColumn("all", sketch(F.col("text"), scale=1))
     sketched = sketched.withColumn("thinned", rescaled(F.col("all"), 8))
     assert not runs_python(sketched)
     for text, row in zip(texts, by_id(sketched), strict=True):
         words = words_of(text, lower=True)
         assert len(row["all"]) == (len(set(windows(words, min(len(words), 3)))) if words else 0)
-        assert row["sketch"] == row["thinned"] == sorted(value for value in row["all"] if value < 2**63 / 8)
+        below = {value for value in row["all"] if value < 2**63 / 8}
+        assert row["sketch"] == row["thinned"] == sorted(below.union(sorted(row["all"])[:MIN_HASHES]))
+
+
+def test_short_texts_are_told_apart_and_compared_exactly(spark):
+    chance = random.Random(3)
+    texts = [prose(chance, n_words).split() for n_words in range(1, 14) for _ in range(10)]
+    pairs = [(own, own[:cut] + prose(chance, 4).split()) for own in texts for cut in (0, len(own) // 2, len(own))]
+    rows = [(i, " ".join(part), " ".join(whole)) for i, (part, whole) in enumerate(pairs)]
+    part, whole = sketch(F.col("part")), sketch(F.col("whole"))
+    compared = frame(spark, "doc_id int, part string, whole string", *rows)
+    _, prints, shares = zip(*tuples(compared.select("doc_id", as_text(part), containment(part, whole))))
+
+    def shingles(words):
+        return set(windows(words, min(len(words), 3)))
+
+    assert len(set(prints)) == len(texts)
+    assert list(shares) == [len(shingles(own) & shingles(other)) / len(shingles(own)) for own, other in pairs]
+
+
+def test_a_filled_up_sketch_is_found_whole_in_longer_ones(spark):
+    words = prose(random.Random(4), 5000).split()
+    rows = frame(spark, "whole string", *((" ".join(words[:n_words]),) for n_words in (60, 90, 140, 5000)))
+    shares = rows.select(containment(sketch(F.lit(" ".join(words[:60]))), sketch(F.col("whole"))))
+    assert tuples(shares) == [(1.0,)] * 4
+
+
+@pytest.mark.parametrize("n_words", [8, 30, 150])
+def test_filled_up_sketches_merge_too(spark, n_words):
+    words = prose(random.Random(5), n_words).split()
+    first, second, whole = (sketch(F.lit(" ".join(part))) for part in (words[:6], words[4:], words))
+    assert spark.range(1).select(merged(first, second) == whole).first()[0]
 
 
 def test_containment_works_between_very_unequal_texts(spark):
