@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.llm.frames import WORD, broadcast_if_few, range_bucket, total_before, with_total_before
-from pumpjack.operators.joins import lookup
+from pumpjack.operators.joins import drop_matching, keep_matching, lookup
 from pumpjack.storage.scratch import Scratch
 
 ADDED = ["n_tokens", "weight", "epoch", "position"]
@@ -98,12 +98,12 @@ def mix_sources(
     `tokens` gives a row's size, by default its number of words. Each source fills its budget to within half a
     document. `position` runs from 0 to 1 through each source's budget, so that in its order every stretch of the
     mix has the target weights. The result depends on the rows and the seed, not on their order or partitioning.
-    Texts are shuffled once, by block, so a large source is spread over many tasks.
+    Texts are shuffled by block, so a large source, or a row that is repeated very often, is spread over many tasks.
 
     Null is a source like any other. A null, empty or negative size counts as 0; such rows go with their
     block, and a source that has only those is left out. A document is never cut. Null ids and repeated rows are
-    documents like all others, and equal sources get equal weights. Input columns of the added names are replaced.
-    An empty table gives no rows.
+    documents like all others, though rows that differ only in other columns may swap places. Equal sources get
+    equal weights. Input columns of the added names are replaced. An empty table gives no rows.
     """
     size = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
     rows = docs.select(
@@ -113,7 +113,7 @@ def mix_sources(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
     scratch = Scratch(docs.sparkSession)
-    sizes = scratch.keep(rows.drop("row"))
+    rows, sizes = _with_own_draws(rows, scratch)
     sources = sizes.groupBy("source").agg(
         F.sum("n_tokens").alias("source_tokens"), F.ceil(F.sum(F.col("n_tokens") + 1) / block_tokens).alias("n_blocks")
     )
@@ -130,6 +130,29 @@ def mix_sources(
     return used.select(F.col("row").dropFields(*ADDED).alias("row"), *ADDED).select("row.*", *ADDED)
 
 
+def _with_own_draws(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows with a draw for each, and the same without their content, from stored tables.
+
+    Repeated rows would share a draw, and so fill one block that is taken or left as a whole. They are numbered
+    from 0 and draw again by that number. The lots that order them are stored first, so that they outlast an executor.
+    """
+    sizes = scratch.keep(rows.drop("row"))
+    shared = scratch.keep(sizes.groupBy("draw").count().where("count > 1").select("draw"))
+    if shared.isEmpty():
+        return rows, sizes
+    shared = broadcast_if_few(shared)
+    lots = {"lot": F.xxhash64(F.monotonically_increasing_id()), "one": F.lit(1)}
+    copies = scratch.keep(keep_matching(rows, shared, "draw").withColumns(lots))
+    bucket = range_bucket(copies, F.col("lot"), 2.0**64)
+    numbered = with_total_before(copies, "copy", "one", ["source", "n_tokens", "draw"], bucket, ["lot"])
+    redrawn = scratch.keep(numbered.withColumn("draw", F.xxhash64("draw", "copy")))
+
+    def replaced(frame: DataFrame) -> DataFrame:
+        return drop_matching(frame, shared, "draw").unionByName(redrawn.select(*frame.columns))
+
+    return replaced(rows), replaced(sizes)
+
+
 def _read_blocks(sizes: DataFrame, seed: int) -> DataFrame:
     """Each reading of a block that begins within its source's budget, with the number of tokens read before it."""
     blocks = sizes.groupBy("source", "source_tokens", "weight", "budget", "block").agg(F.sum("n_tokens").alias("size"))

@@ -66,6 +66,19 @@ def test_odd_rows_and_clashing_columns(spark):
     assert mix_sources(frame(spark, SCHEMA)).collect() == []
 
 
+def test_a_row_that_makes_up_a_third_is_spread_and_thinned_like_the_rest(spark):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, null, id) as doc_id", "'a b' as text", "'x' as source")
+
+    def places(rows):
+        mixed = mix_sources(rows, MixTarget(token_budget=3000), block_tokens=60)
+        return [position for (position,) in tuples(mixed.where("doc_id is null"), "position")]
+
+    found = places(docs)
+    assert np.histogram(found, bins=5, range=(0, 1))[0].tolist() == [pytest.approx(100, abs=30)] * 5
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert places(docs.repartition(5)) == found
+
+
 def test_sizes_can_come_from_a_tokenizer(corpus):
     mixed = mix_sources(corpus, MixTarget(evenness=1, token_budget=30), tokens=F.lit(1))
     assert tuples(mixed.groupBy("source").count()) == [("big", 10), ("small", 10), (None, 10)]
