@@ -117,9 +117,8 @@ def rows_written(folder: str | Path) -> int:
 def run_sql(source_dir: str | Path, name: str) -> pa.Table:
     """The result of the cross-check SQL of that name."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for feed in ALL_FEEDS:
-            path = feed.path(str(source_dir))
-            database.execute(f"CREATE VIEW {feed.name} AS FROM '{path}{'/*.parquet' if Path(path).is_dir() else ''}'")
+        for path in Path(source_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(database.sql(SQL.statement(name)))
 
 
