@@ -42,7 +42,7 @@ class Version:
 
     Attributes:
         folders: Each partition's folder.
-        compacted_at: The latest version that wrote partitions. All changes since are still there.
+        compacted_at: The version whose rows those folders hold. All changes since are still there.
         changes: The folders of those changes.
         newest_by: The column that tells which row of a key counts; by default the one written last does.
         notes: What its writer wants to remember.
@@ -147,7 +147,7 @@ class StoredTable:
         draft, key = replace(base, number=base.number + 1, schema=rows.schema.jsonValue()), base.key
         if columns_change(base.columns, rows.schema, on_schema_change):
             folders = self._write_partitions(align_schema(self.read(base), rows, on_schema_change), key, base.layout)
-            draft = replace(draft, folders=folders, changes=[], compacted_at=draft.number)
+            draft = replace(draft, folders=folders, changes=[], compacted_at=base.number)
         if update_columns is not None:
             matched = keep_matching(self.read(draft), rows.select(*key), key, nulls_match=True)
             rows = upsert(matched, rows, key, update_columns)
@@ -169,7 +169,7 @@ class StoredTable:
         """Rewrite the partitions that changes touch, if so many merges have left some. The rows stay the same."""
         base = self.published()
         if len(base.changes) >= max(min_changes, 1):
-            self.publish(self._compacted(replace(base, number=base.number + 1)))
+            self.publish(replace(self._compacted(base), number=base.number + 1))
 
     def publish(self, draft: Version) -> None:
         """Make a draft the version that readers get. Fails if another was published since it was begun."""

@@ -89,7 +89,7 @@ def refresh_rollup(
     seen = base.notes["detail_version"] if base else 0
     if seen == source.number:
         return
-    if base is None or seen + 1 < source.compacted_at:
+    if base is None or seen < source.compacted_at:
         draft = rollup.write(summarize(keyed(detail.read(source))))
     else:
         touched = detail.read_changes(source, after=seen)

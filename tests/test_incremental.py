@@ -153,7 +153,8 @@ def test_a_changed_model_is_backfilled(spark, sources, output_dir):
         assert (table.current().number, tuples(rows)[0]) == (version, first)
 
 
-def test_changed_wells_and_moved_days_need_no_raw_history(spark, sources, output_dir):
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_changed_wells_and_moved_days_need_no_raw_history(spark, sources, output_dir, is_compacted):
     unit = dict(record_id="u", kind="production", record_type="pvunitcomp", sub_type="Oil Well", status="ACTIVE")
     sources.land(WELL_RECORDS, unit)
     sources.land(
@@ -164,6 +165,11 @@ def test_changed_wells_and_moved_days_need_no_raw_history(spark, sources, output
         idrecunit="u",
     )
     catch_up(spark, sources.path, output_dir, production_daily)
+    if is_compacted:
+        staged = StoredTable(spark, f"{output_dir}/staged/allocations")
+        catch_up(spark, sources.path, output_dir, production_daily, lookback_hours=1)
+        staged.compact()
+        assert (staged.current().number, staged.current().changes) == (3, [])
     for retired in Path(ALLOCATIONS.path(sources.path)).iterdir():
         pq.write_table(arrow_table(ALLOCATIONS.schema, []), retired)
 
