@@ -82,6 +82,7 @@ class IncrementalLoad:
         """The version that follows `base`, or None if the load brings nothing new.
 
         A table that is empty, or whose columns, logic or settings have changed, is backfilled in its own layout.
+        So is one with a `scope` if other runs have both loaded and compacted its staged feed since its last load.
         """
         if base is None:
             return self._rebuild(base)
@@ -121,6 +122,8 @@ class IncrementalLoad:
         key = self.facts.key
         replaced = arrived.select(*key)
         if self.spec.scope:
+            if self._missed_staged_changes(base):
+                return self._rebuild(base)
             ids = replaced if outdated is None else replaced.union(outdated)
             replaced, rows = self._recompute_groups(base, _key_set(ids, scratch), scratch)
         elif outdated is not None:
@@ -147,13 +150,17 @@ class IncrementalLoad:
         found = keep_matching(self.searched, ids, self.facts.key)
         return found if self.staged_table else self.facts.stage(found)
 
+    def _missed_staged_changes(self, base: Version) -> bool:
+        """Whether the staged table has settled changes since the last load, and so forgotten the groups they left."""
+        return bool(self.staged_table) and 0 < base.notes["staged_version"] < self.staged_table.published().compacted_at
+
     def _recompute_groups(self, base: Version, ids: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The groups that the changed records belong or belonged to, and those groups' new rows."""
         key, scope = self.facts.key, list(self.spec.scope)
         membership = [*key, *(F.expr(sql).alias(name) for name, sql in self.spec.scope.items())]
         versions = self.history
-        if self.staged_table and (staged := self.staged_table.published()).compacted_at <= base.notes["staged_version"]:
-            versions = self.facts.history(self.staged_table.read_history(staged))
+        if self.staged_table and base.notes["staged_version"]:
+            versions = self.facts.history(self.staged_table.read_history(self.staged_table.published()))
         groups = _key_set(keep_matching(versions.select(*membership), ids, key).select(*scope), scratch)
         members = keep_matching(self.searched.select(*membership), groups, scope, nulls_match=True)
         rows = self._rows(self._live(_key_set(members.select(*key), scratch)))

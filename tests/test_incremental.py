@@ -17,7 +17,7 @@ from pumpjack.plans import incremental
 from pumpjack.plans.build import Build, BuildError
 from pumpjack.plans.model import Incremental, model
 from pumpjack.plans.run import catch_up, publish, store
-from pumpjack.plans.staging import change_feeds_of
+from pumpjack.plans.staging import STAGED_TABLES, change_feeds_of
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.tables import (
     ALLOCATIONS,
@@ -180,6 +180,20 @@ def test_changed_wells_and_moved_days_need_no_raw_history(spark, sources, output
     assert tuples(catch_up(spark, sources.path, output_dir, production_daily), "eid") == [("100001",)] * 3
 
 
+def test_a_move_that_another_run_has_staged_and_compacted_leaves_no_row_behind(spark, sources, output_dir):
+    sources.land(WELL_RECORDS, dict(record_id="u", kind="production", record_type="pvunitcomp"))
+    sources.land(ALLOCATIONS, dict(idrec="moved", idrecunit="u", dttm=day(1)))
+    store(spark, sources.path, output_dir, [production_daily], [ALLOCATIONS])
+    for retired in Path(ALLOCATIONS.path(sources.path)).iterdir():
+        pq.write_table(arrow_table(ALLOCATIONS.schema, []), retired)
+
+    sources.land(ALLOCATIONS, dict(idrec="moved", idrecunit="u", dttm=day(3), synced_at=day(9)))
+    staged = STAGED_TABLES[ALLOCATIONS]
+    store(spark, sources.path, output_dir, [staged]).table(staged).compact()
+    loaded = store(spark, sources.path, output_dir, [production_daily], [ALLOCATIONS]).frame(production_daily)
+    assert tuples(loaded, "production_date", "idrec") == [("2025-01-03", "moved")]
+
+
 def test_each_meter_type_has_its_own_mark(spark, sources, output_dir):
     sources.land(UNIT_ENTRIES, dict(idrec="m", kind="meter"))
     sources.land(
