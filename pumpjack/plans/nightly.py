@@ -50,7 +50,8 @@ def nightly_build(
 
     A table that fails stops only its dependants; the rest is built, the test results are stored, and
     then `BuildError` is raised. If the previous run did not succeed and neither the sources nor the
-    arguments have changed since, this one takes over the tables that it finished.
+    arguments have changed since, this one takes over the tables that it finished. A run that succeeds ends
+    by compacting the tables that have gathered many changes, so that reading them does not get slower every night.
     """
     tables, settings = tables_of(jobs), replace(settings, as_of=as_of or settings.as_of)
     warehouse = Warehouse(spark, source_dir, output_dir, settings, change_feeds_of(tables))
@@ -63,6 +64,9 @@ def nightly_build(
     succeeded = not any(outcome.error for outcome in outcomes.values())
     runs.add(run | {"number": run["number"] + 1, "succeeded": succeeded, "tables": statuses})
     raise_for_failures(outcomes)
+    for table in [*warehouse.staging.values(), *tables]:
+        if table.incremental and table.name in outcomes:
+            warehouse.table(table).compact(settings.compact_after_loads)
 
     marts = [table for table in tables if table not in EXTRACTS.values()]
     positions = {table.name: position for position, table in enumerate(marts, start=1)}

@@ -40,6 +40,7 @@ class Settings:
         contact_masks: The masking policy for each personal column of the shared contact list.
         lookback_hours: How far behind its high-water mark an incremental load starts reading, for
             feeds whose rows can become visible some time after their arrival stamp.
+        compact_after_loads: The scheduled build compacts a table once so many loads have left changes in it.
     """
 
     as_of: date = DEFAULT_AS_OF
@@ -59,6 +60,7 @@ class Settings:
     legacy_job_categories: Sequence[str] = ()
     contact_masks: Mapping[str, str] = field(default_factory=DEFAULT_CONTACT_MASKS.copy)
     lookback_hours: float = 0
+    compact_after_loads: int = 14
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:

@@ -10,6 +10,9 @@ import pytest
 
 from pumpjack.cli import main
 from pumpjack.operators.changes import SchemaChangeError
+from pumpjack.plans.nightly import nightly_build
+from pumpjack.settings import Settings
+from pumpjack.sources.tables import LEDGER_LINES
 from pumpjack.storage.files import ConcurrentWriteError
 from pumpjack.storage.layout import Layout
 from pumpjack.storage.replica import apply_changes, without_deletes
@@ -63,6 +66,18 @@ def test_a_merge_writes_only_its_changes_and_compaction_only_what_they_touch(spa
     assert compacted.folders["2024-02-01"] == base.folders["2024-02-01"]
 
 
+def test_the_scheduled_build_compacts_tables_that_have_had_enough_loads(spark, sources, output_dir):
+    tables = [StoredTable(spark, f"{output_dir}/{name}") for name in ("ledger_details", "staged/ledger_lines")]
+    settings = Settings(compact_after_loads=2)
+    for night, n_changes in enumerate([0, 1, 0], start=1):
+        lines = dict(gl_id=0), dict(gl_id=night)
+        sources.land(LEDGER_LINES, *lines, description=f"night {night}", synced_at=f"2025-01-0{night}")
+        nightly_build(spark, sources.path, output_dir, ["ledger_details"], settings=settings)
+        assert [len(stored.current().changes) for stored in tables] == [n_changes] * 2
+    expected = [(0, "night 3"), (1, "night 1"), (2, "night 2"), (3, "night 3")]
+    assert [tuples(stored.read(), "gl_id", "description") for stored in tables] == [expected] * 2
+
+
 def test_the_latest_merge_of_a_key_counts_and_a_key_merged_twice_shows(spark, table):
     for rows in ([(1, None, "x")], [], [(1, None, "y"), (1, None, "z")]):
         table.publish(table.merge(table.current(), frame(spark, SCHEMA, *rows), replaced=frame(spark, "id int", (1,))))
