@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpjack.llm.frames import range_bucket, total_before, with_total_before
+from pumpjack.llm.frames import WORD, range_bucket, total_before, with_total_before
 from pumpjack.llm.suffix_array import with_suffix_array
 from pumpjack.operators.joins import keep_matching, lookup
 from pumpjack.storage.scratch import Scratch
@@ -20,12 +20,13 @@ DOCUMENT = ["doc_id", "digest"]
 ADDED = ["removed_runs", "n_removed_lines", "longest_repeat"]
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_blank_chars: int = 50) -> DataFrame:
     """Every row with its later copies deleted from `text`, then removed_runs, n_removed_lines and longest_repeat.
 
-    A line is deleted if it lies in a run of whole lines that has at least `min_chars` characters, counting one
-    for each line's end, and that also starts earlier: further up, or in a document with a lower id. So the first
-    occurrence of every line stays, and so does a short line that recurs by chance. `removed_runs` are the
+    A line is deleted if it lies in a run of whole lines that contains a word, however short, and that also starts
+    earlier: further up, or in a document with a lower id. So a line with a word stays only where it first occurs.
+    A repeated run of nothing but ASCII white space goes if it has at least `min_blank_chars` characters, counting
+    one for each line's end, which leaves the breaks between a document's own paragraphs. `removed_runs` are the
     maximal ranges (start, end) of deleted line numbers, from 0 and without the end. `longest_repeat` is the
     number of lines in the document's longest run that also occurs anywhere else.
 
@@ -36,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("digest"))
     with Scratch(docs.sparkSession) as scratch:
-        symbols = scratch.keep(_recurring_stretches(scratch.keep(_lines(rows)), min_chars))
+        symbols = scratch.keep(_recurring_stretches(scratch.keep(_lines(rows, min_blank_chars)), min_blank_chars))
         suffixes = with_suffix_array(symbols, scratch)
         runs = _merged_runs(_later_copies(suffixes, scratch))
         findings = Scratch(docs.sparkSession).keep(lookup(_longest_repeats(suffixes), runs, DOCUMENT, nulls_match=True))
@@ -52,18 +53,22 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     ).select("row.*", *ADDED)
 
 
-def _lines(rows: DataFrame) -> DataFrame:
-    """Line ids are odd, which leaves the even numbers to mark the ends of stretches."""
+def _lines(rows: DataFrame, min_size: int) -> DataFrame:
+    """Line ids are odd, which leaves the even numbers to mark the ends of stretches.
+
+    A line's size counts its characters and its end. A word adds `min_size`, so that its line is enough on its own.
+    """
 
     def identify(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).bitwiseOR(1).alias("symbol"), (F.length(line) + 1).alias("size"))
+        size = F.length(line) + 1 + F.when(line.rlike(WORD), min_size).otherwise(0)
+        return F.struct(F.xxhash64(line).bitwiseOR(1).alias("symbol"), size.alias("size"))
 
     identified = rows.select(*DOCUMENT, F.transform(F.split("row.text", "\n"), identify).alias("lines"))
     lines = identified.dropDuplicates(DOCUMENT).select(*DOCUMENT, F.posexplode("lines").alias("line", "content"))
     return lines.select(*DOCUMENT, "line", "content.*")
 
 
-def _recurring_stretches(lines: DataFrame, min_chars: int) -> DataFrame:
+def _recurring_stretches(lines: DataFrame, min_size: int) -> DataFrame:
     """The input of the suffix array, with the lengths of the runs that have to be looked up from each line.
 
     A long repeat is covered by its shorter parts. What must be looked up are the runs that would be too short
@@ -75,8 +80,8 @@ def _recurring_stretches(lines: DataFrame, min_chars: int) -> DataFrame:
     kept = kept.withColumn("offset", total_before("size", [*DOCUMENT, "stretch"], ["line"]))
 
     in_order = Window.partitionBy(*DOCUMENT, "stretch").orderBy("offset")
-    reach = in_order.rangeBetween(0, max(min_chars, 1) - 1)
-    reached = kept.withColumns({"fewest": F.count("*").over(reach), "enough": F.sum("size").over(reach) >= min_chars})
+    reach = in_order.rangeBetween(0, max(min_size, 1) - 1)
+    reached = kept.withColumns({"fewest": F.count("*").over(reach), "enough": F.sum("size").over(reach) >= min_size})
     next_fewest = F.lead(F.col("fewest") + (~F.col("enough")).cast("int")).over(in_order)
     marked = reached.withColumns({"next_fewest": next_fewest, "place": F.row_number().over(in_order)})
 

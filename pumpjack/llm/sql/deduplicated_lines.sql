@@ -1,12 +1,14 @@
 -- uses: document_lines
 -- Pairs every two equal lines, so it suits samples only. Pairs that follow one another form a repeat.
 WITH pairs AS (
-    SELECT own.doc_id, own.place, length(line) + 1 AS size, other.doc_id AS other_id, other.place - own.place AS shift
+    SELECT own.doc_id, own.place, length(line) + 1 AS size, other.doc_id AS other_id, other.place - own.place AS shift,
+           regexp_matches(line, '[^\x20\x09-\x0D]') AS has_word
     FROM document_lines own JOIN document_lines other USING (line)
     WHERE own.doc_id <> other.doc_id OR own.place <> other.place
 ), repeats AS (
     SELECT doc_id, min(place) AS first_line, count(*) AS n_lines,
-           sum(size) >= 50 AND (other_id < doc_id OR other_id = doc_id AND shift < 0) AS is_later_copy
+           (bool_or(has_word) OR sum(size) >= 50)
+               AND (other_id < doc_id OR other_id = doc_id AND shift < 0) AS is_later_copy
     FROM (SELECT *, place - row_number() OVER (PARTITION BY doc_id, other_id, shift ORDER BY place) AS run FROM pairs)
     GROUP BY doc_id, other_id, shift, run
 ), deleted AS (

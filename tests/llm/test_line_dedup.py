@@ -6,14 +6,16 @@ from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import deduplicate_lines
 from pumpjack.llm.line_dedup import ADDED, remove_repeated_lines
+from pumpjack.llm.queries import deduplicated_lines
 from pumpjack.llm.suffix_array import with_suffix_array
 from pumpjack.storage.scratch import Scratch
-from tests.llm.support import ODD_TEXTS, by_id, documents, runs_python, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, runs_python, with_clashes, words_of
 from tests.support import frame, tuples
 
 
-def brute_force(texts, min_chars):
+def brute_force(texts, min_blank_chars):
     """Each text as it should be left, and its longest repeat, from a list of every run of lines."""
     split = [[] if text is None else text.split("\n") for text in texts]
     places = defaultdict(list)
@@ -25,7 +27,7 @@ def brute_force(texts, min_chars):
     for run, found in places.items():
         for doc, _ in found * (len(found) > 1):
             longest[doc] = max(longest[doc], len(run))
-        if sum(len(line) + 1 for line in run) >= min_chars:
+        if any(map(words_of, run)) or sum(len(line) + 1 for line in run) >= min_blank_chars:
             deleted |= {(doc, start + step) for doc, start in found[1:] for step in range(len(run))}
     for doc, lines in enumerate(split):
         left = [line for number, line in enumerate(lines) if (doc, number) not in deleted]
@@ -56,11 +58,22 @@ def test_deletions_equal_brute_force(spark):
 
     texts = [*ODD_TEXTS, *("\n".join(line() for _ in range(chance.randint(1, 14))) for _ in range(120)), "x\n" * 12]
     texts += [texts[20], texts[21] + "\nnew ending"]
-    cleaned = by_id(remove_repeated_lines(documents(spark, texts), min_chars=9))
+    texts += ["\n".join(chance.choices(["", "", " ", "\t  ", " " * 8, line()], k=12)) for _ in range(60)]
+    cleaned = by_id(remove_repeated_lines(documents(spark, texts), min_blank_chars=9))
     found = [(row["text"], row["n_removed_lines"], row["longest_repeat"]) for row in cleaned]
     assert found == list(brute_force(texts, 9))
 
 
+def test_a_short_footer_stays_only_in_the_first_document(spark, tmp_path):
+    # The footer and the texts are made up for the test.
+    texts = [f"top {i}\n\nbody {i}\nAll rights reserved.\nend {i}" for i in range(30)] + ["a\nok\nb", "c\nok\nd"]
+    expected = [texts[0], *(f"top {i}\n\nbody {i}\nend {i}" for i in range(1, 30)), "a\nok\nb", "c\nd"]
+    docs = documents(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for cleaned in deduplicated_lines(spark, str(tmp_path)), deduplicate_lines(spark, docs, str(tmp_path)):
+        assert [(row["text"], row["n_chars"]) for row in by_id(cleaned)] == [(text, len(text)) for text in expected]
+
+
 def test_odd_ids_long_texts_and_clashing_columns(spark):
     footer, long = "f" * 49, "\n".join(map(str, range(100_000)))
     rows = [
@@ -71,7 +84,7 @@ def test_odd_ids_long_texts_and_clashing_columns(spark):
     cleaned = remove_repeated_lines(docs.withColumn("Longest_Repeat", F.lit("old")))
     assert cleaned.columns == [*docs.columns, *ADDED] and not runs_python(cleaned)
     assert tuples(cleaned, "doc_id", "text", "removed_runs") == [
-        (1, rows[1][1], []), (1, rows[1][1], []), (2, long, [(0, 1), (100_001, 100_003)]), (2, "ok\nother", []),
+        (1, rows[1][1], []), (1, rows[1][1], []), (2, long, [(0, 1), (100_001, 100_003)]), (2, "other", [(0, 1)]),
         (3, "", [(0, 1)]), (None, "mine", [(0, 1)]),
     ]
 
