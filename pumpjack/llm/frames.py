@@ -56,6 +56,20 @@ def map_texts(
     return rows.mapInArrow(apply, schema)
 
 
+def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence[Any]], fields: str) -> DataFrame:
+    """Any number of rows of `fields` for each bounded chunk of rows with a non-null `text`."""
+    schema = StructType.fromDDL(fields)
+    types = [to_arrow_type(field.dataType) for field in schema]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(pc.binary_length(batch["text"]).to_numpy()):
+                computed = zip(compute(batch[chunk]), types, strict=True)
+                yield pa.record_batch([_as_arrow(values, kind) for values, kind in computed], schema.names)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 

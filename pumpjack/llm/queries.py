@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpjack.llm import backoff, language, line_dedup, mixing, near_dedup, pieces, quality, secret_scan
+from pumpjack.llm.substring_dedup import remove_repeated_spans
 
 
 def read_corpus_table(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
@@ -75,3 +76,10 @@ def secret_spans(spark: SparkSession, source_dir: str, vocabulary_path: str | No
         listed(F.col("secrets")).alias("spans"),
         count(secret_scan.RANDOM),
     )
+
+
+def deduplicated_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words that each document loses to repeated runs of 35 or more, and a digest of those that it keeps."""
+    cleaned = remove_repeated_spans(read_corpus_table(spark, source_dir).select("doc_id", "text"))
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))

@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, run_selected_cases, run_sql
 CASES = {
     "near_duplicates": queries.near_duplicates,
     "deduplicated_lines": queries.deduplicated_lines,
+    "deduplicated_spans": queries.deduplicated_spans,
     "backoff_scores": queries.backoff_scores,
     "quality_counts": queries.quality_verdicts,
     "secret_counts": queries.secret_spans,
