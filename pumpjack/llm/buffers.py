@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 # What a row costs besides its content, so that a chunk of tiny rows is bounded too.
@@ -66,3 +67,21 @@ def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     starts = offsets_of(sizes + ROW_BYTES)[:-1] // limit
     cuts = np.flatnonzero(np.diff(starts, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*cuts, len(sizes)]))
+
+
+def group_offsets(*keys: pa.Array) -> np.ndarray:
+    """The offsets that cut some rows into runs of equal keys. There must be a row, and no key may be null."""
+    changes = [pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys]
+    return np.concatenate([[0], np.flatnonzero(np.any(changes, axis=0)) + 1, [len(keys[0])]])
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew so that no run of equal keys is split. The runs must be of bounded size."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        joined = pa.concat_batches([*held, batch])
+        last_run = group_offsets(joined[key])[-2]
+        if last_run:
+            yield joined[:last_run]
+        held = [joined[last_run:]]
+    yield from held

@@ -45,3 +45,59 @@ def prose(chance: random.Random, n_words: int, letters: str = string.ascii_lower
 
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+def one_edit_apart(first: str, second: str) -> bool:
+    if len(first) == len(second):
+        return sum(a != b for a, b in zip(first, second)) == 1
+    short, long = sorted([first, second], key=len)
+    return len(long) == len(short) + 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+def variants_by_brute_force(counts: dict[str, int], min_ratio: int) -> list[tuple]:
+    """(word, form, root, n, n_near, form_n) from a comparison of all pairs."""
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: other for word, other in best.items() if counts[other] >= min_ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted((w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items())
+
+
+def conversations_of(rows: Iterable[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """The (role, text) of each conversation's turns in order, from rows of (conv_id, turn, role, text)."""
+    conversations: dict[int, list[tuple[str, str]]] = {}
+    in_order = sorted((conv_id, n is not None, n or 0, role or "", text or "") for conv_id, n, role, text in rows)
+    for conv_id, *_, role, text in in_order:
+        conversations.setdefault(conv_id, []).append((role, text))
+    return conversations
+
+
+def trie_by_brute_force(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """(conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved bytes, ids that end there) of each node."""
+    nodes: list[dict] = []
+
+    def new_node(parent: dict | None, size: int) -> dict:
+        depth = parent["depth"] + 1 if parent else 0
+        nodes.append(dict(parent=parent, size=size, depth=depth, members=[], ends=[], children={}))
+        return nodes[-1]
+
+    for conv_id, turns in sorted(conversations.items()):
+        node = nodes[0] if nodes else new_node(None, 0)
+        node["members"].append(conv_id)
+        for turn in turns:
+            if turn not in node["children"]:
+                node["children"][turn] = new_node(node, len(turn[1].encode()))
+            node = node["children"][turn]
+            node["members"].append(conv_id)
+        node["ends"].append(conv_id)
+    rows = []
+    for node in reversed(nodes):
+        members, children = node["members"], node["children"].values()
+        node["leaves"] = sum(child["leaves"] for child in children) or 1
+        node["saved"] = sum(child["saved"] for child in children) + (len(members) - 1) * node["size"]
+        figures = len(members), len(children), node["leaves"], node["saved"], node["ends"]
+        rows.append((members[0], node["depth"], node["parent"] and node["parent"]["members"][0], *figures))
+    return sorted(rows)
