@@ -56,14 +56,14 @@ class QualityPolicy:
     """With probability `confidence`, no stratum loses more than `max_false_rejection` of its good documents.
 
     Good documents are those that deserve quality 1 and pass the base rules. The labelled ones must be a
-    random sample of them. Strata whose labels are too few to prove anything alone are calibrated as one
-    pool if `pool_sparse` is set; the guarantee then holds for that pool.
+    random sample of them. A stratum whose labels are too few to prove anything is held to the base rules alone.
+    `pool_sparse` gives that up: such strata are then calibrated together, and the guarantee holds only for their pool.
     """
 
     max_false_rejection: float = 0.05
     confidence: float = 0.95
     stratum: str = "lang"
-    pool_sparse: bool = True
+    pool_sparse: bool = False
     rules: tuple[Rule, ...] = RULES
     rungs: int = 20
 
@@ -89,7 +89,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = Qu
     window that occurs twice. The base rules reject fewer than 50 words, and more than half repeated.
 
     A null text is empty and fails the base rules; a long one is measured whole. A signal equal to its cutoff
-    passes. Null is a stratum like any other, and one without labels is held to the base rules alone.
+    passes. Null is a stratum like any other, and one with too few labels is held to the base rules alone.
+    `risk_bound` is what the stratum's own labels prove of its share of false rejections, also if it is `pooled`.
     Null ids and repeated rows are judged like all others, and other columns are ignored. An empty table gives no rows.
     """
     measured = Scratch(docs.sparkSession).keep(_measured(docs, policy).drop("row"))
@@ -159,21 +160,26 @@ def _calibrated(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) -
     strata = strata.withColumn("pooled", F.lit(policy.pool_sparse) & (F.col("n_good") < trials_needed(rate, error)))
     strata = strata.withColumn("own", F.when(~F.col("pooled"), F.col("stratum")))
 
-    @F.arrow_udf("rung int, risk_bound double")
+    @F.arrow_udf("int")
     def climb(totals: pa.Array, lost: pa.Array) -> pa.Array:
-        results = [_climb(*holdout, rate, error) for holdout in zip(totals.to_pylist(), lost.to_pylist())]
-        return pa.array(results, pa.struct({"rung": pa.int32(), "risk_bound": pa.float64()}))
+        holdouts = zip(totals.to_pylist(), lost.to_pylist())
+        return pa.array([_highest_safe_rung(*holdout, rate, error) for holdout in holdouts], pa.int32())
+
+    @F.arrow_udf("double")
+    def bound(totals: pa.Array, lost: pa.Array) -> pa.Array:
+        holdouts = zip(totals.to_pylist(), lost.to_pylist())
+        return pa.array([0.0 if k is None else upper_bound(k, n, error) for n, k in holdouts], pa.float64())
 
     pools = strata.groupBy("pooled", "own").agg(F.sum("n_good").alias("n"), F.array(*map(F.sum, losses)).alias("lost"))
-    tested = lookup(strata, pools, ["pooled", "own"], {"result": climb("n", "lost")}, nulls_match=True)
-    cutoffs = F.struct(*[policy.cutoff(rule, F.col("result.rung")).alias(rule.name) for rule in policy.rules])
-    return scratch.keep(tested.select("stratum", "n_good", "pooled", "result.*", cutoffs.alias("cutoffs")))
+    tested = lookup(strata, pools, ["pooled", "own"], {"rung": climb("n", "lost")}, nulls_match=True)
+    risk_bound = bound("n_good", F.get(F.array(*losses), F.col("rung") - 1)).alias("risk_bound")
+    cutoffs = F.struct(*[policy.cutoff(rule, F.col("rung")).alias(rule.name) for rule in policy.rules])
+    return scratch.keep(tested.select("stratum", "n_good", "pooled", "rung", risk_bound, cutoffs.alias("cutoffs")))
 
 
-def _climb(n_good: int, lost_by_rung: list[int], rate: float, error: float) -> tuple[int, float]:
-    """The highest rung that is proven safe with all below it, and the bound on its false rejections."""
-    safe = list(takewhile(lambda lost: chance_of_at_most(lost, n_good, rate) <= error, lost_by_rung))
-    return len(safe), upper_bound(safe[-1], n_good, error) if safe else 0.0
+def _highest_safe_rung(n_good: int, lost_by_rung: list[int], rate: float, error: float) -> int:
+    """The highest rung that is proven safe together with all below it."""
+    return len(list(takewhile(lambda lost: chance_of_at_most(lost, n_good, rate) <= error, lost_by_rung)))
 
 
 def _counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:

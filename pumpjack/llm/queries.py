@@ -34,7 +34,7 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     judged = quality.judge_quality(read_corpus_table(spark, source_dir), read_corpus_table(spark, source_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     reasons = F.array_join("broken_rules", ",").alias("broken_rules")
-    return judged.select("doc_id", *counts, "base_failed", "kept", reasons, "rung", "risk_bound")
+    return judged.select("doc_id", *counts, "base_failed", "kept", reasons, "rung", "risk_bound", "pooled")
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

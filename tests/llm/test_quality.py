@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pumpjack.llm.binomial import chance_of_at_most, trials_needed, upper_bound
 from pumpjack.llm.quality import QualityPolicy, calibrate, drop_low_quality, judge_quality
-from pumpjack.llm.queries import quality_verdicts, read_corpus_table
+from pumpjack.llm.queries import read_corpus_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, windows, with_clashes, words_of
 from tests.support import frame, tuples
 
@@ -68,15 +68,46 @@ def test_each_stratum_gets_the_strictest_cutoffs_that_its_labels_prove_safe(spar
     assert sum(not row["kept"] for row in judged[-1200:]) <= 0.05 * 1200
 
 
-def test_sparse_strata_are_pooled_and_copies_prove_nothing(spark):
+def test_the_rung_is_the_one_that_plain_binomial_tests_choose(spark):
+    chance = random.Random(4)
+    strata = {"few": (70, 5), "clean": (95, 5), "noisy": (400, 18), "wild": (300, 70)}
+    symbols = {name: [int(chance.expovariate(1 / mean)) for _ in range(n)] for name, (n, mean) in strata.items()}
+    rows = [(prose(chance, 100) + "#" * count, name) for name, counts in symbols.items() for count in counts]
+    docs = frame(spark, SCHEMA, *((doc_id, *row) for doc_id, row in enumerate(rows)))
+
+    def is_safe(counts, rung):
+        n, lost = len(counts), sum(count / 100 > 1.0 + (0.1 - 1.0) * (rung - 1) / 19 for count in counts)
+        return sum(math.comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(lost + 1)) <= 0.05 / len(strata)
+
+    expected = {name: [*(is_safe(own, r) for r in range(1, 21)), False].index(False) for name, own in symbols.items()}
+    assert len(set(expected.values())) == 3
+    assert dict(tuples(calibrate(docs, docs.selectExpr("doc_id", "1 as quality")), "stratum", "rung")) == expected
+
+
+def test_a_language_with_few_labels_keeps_its_good_documents(spark):
+    chance = random.Random(5)
+    rows = [(i, prose(chance, 60), "ab"[i % 2]) for i in range(140)]
+    rows += [(1000 + i, " ".join(word * 4 for word in prose(chance, 60).split()), "long") for i in range(200)]
+    docs, labels = frame(spark, SCHEMA, *rows), frame(spark, LABELS, *((row[0], 1) for row in rows[:145]))
+
+    def verdicts(policy):
+        judged = judge_quality(docs, labels, policy).where("doc_id >= 1000")
+        return set(tuples(judged, "kept", "pooled", "risk_bound"))
+
+    assert verdicts(QualityPolicy()) == {(True, False, 0.0)}
+    (kept, pooled, own_bound), *_ = sorted(verdicts(QualityPolicy(pool_sparse=True)))
+    assert pooled and not kept and own_bound > 0.5
+
+
+def test_sparse_strata_are_pooled_only_on_request_and_copies_prove_nothing(spark):
     chance = random.Random(2)
     texts = [prose(chance, 60) for _ in range(90)]
     rows = [(i, texts[min(i, 89)], "a" if i < 45 else None) for i in range(400)]
     docs, labels = frame(spark, SCHEMA, *rows), frame(spark, LABELS, *((i % 400, 1) for i in range(800)), (0, 0))
     columns = "stratum", "n_good", "pooled", "rung"
-    assert tuples(calibrate(docs, labels), *columns) == [("a", 45, True, 20), (None, 45, True, 20)]
-    alone = calibrate(docs, labels, QualityPolicy(pool_sparse=False))
-    assert tuples(alone, *columns) == [("a", 45, False, 0), (None, 45, False, 0)]
+    pooled = calibrate(docs, labels, QualityPolicy(pool_sparse=True))
+    assert tuples(pooled, *columns) == [("a", 45, True, 20), (None, 45, True, 20)]
+    assert tuples(calibrate(docs, labels), *columns) == [("a", 45, False, 0), (None, 45, False, 0)]
 
 
 def test_filtering_keeps_columns_null_ids_and_repeats(spark):
@@ -88,8 +119,9 @@ def test_filtering_keeps_columns_null_ids_and_repeats(spark):
     assert drop_low_quality(frame(spark, SCHEMA), labels).collect() == []
 
 
-def test_verdicts_agree_with_the_sample_labels(spark, data_dir):
-    source_dir = str(data_dir / "sf0.01")
-    judged = quality_verdicts(spark, source_dir).join(read_corpus_table(spark, source_dir, "labels"), "doc_id")
+@pytest.mark.parametrize(("scale", "pool_sparse"), [("sf0.1", False), ("sf0.01", True)])
+def test_verdicts_agree_with_the_sample_labels_once_those_suffice(spark, data_dir, scale, pool_sparse):
+    docs, labels = (read_corpus_table(spark, str(data_dir / scale), name) for name in ("documents", "labels"))
+    judged = judge_quality(docs, labels, QualityPolicy(pool_sparse=pool_sparse)).join(labels, "doc_id")
     kept = dict(tuples(judged.where("not base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] >= 0.99 and kept[0] <= 0.05
