@@ -61,6 +61,8 @@ DIGEST_LABEL = re.compile(r"""(md5|sha-?\d+|h1|checksum|digest|etag)["']?[ :=]+[
 LABEL_REACH = 16
 # What stands between the separators of a name or path: words in one case or in camel case, and a number.
 NAME_PART = re.compile(r"([a-z]*+([A-Z]{1,5}[a-z]{2,}+|Id|To|By|Of|In|On|At|Is)*+|[A-Z][a-z]|[A-Z]++)\d*+")
+# So many letters in one case are no abbreviation and seldom a word, so they are left to the token test.
+UNBROKEN = re.compile("[a-z]{20}|[A-Z]{20}")
 
 
 def find_secrets(
@@ -71,7 +73,8 @@ def find_secrets(
     Positions count code points and the end is exclusive. Spans are ordered by start and then as in KINDS,
     and spans of different kinds may overlap. The kinds of SHAPES are always reported. The kind `random` is a
     run of at least `min_length` base64 characters that is no digest or identifier, lies inside no other
-    span, and has at most `max_chars_per_token` characters per token.
+    span, and has at most `max_chars_per_token` characters per token. Fewer than 20 letters in one case
+    count as a word or an identifier.
 
     A null or empty text has no secrets, and a long one is read whole. Null ids and repeated rows pass
     through, and other columns are ignored. An empty table gives no rows.
@@ -103,10 +106,11 @@ def _is_known(match: re.Match) -> bool:
     """Whether a run is a digest, or a name or path made of words, numbers and digests."""
     if DIGEST.fullmatch(match[0]) or DIGEST_LABEL.search(match.string, match.start() - LABEL_REACH, match.start()):
         return True
-    return all(
-        DIGEST.fullmatch(step) or all(map(NAME_PART.fullmatch, re.split("[+_-]", step)))
-        for step in match[0].rstrip("=").split("/")
-    )
+    return all(DIGEST.fullmatch(step) or _is_name(step) for step in match[0].rstrip("=").split("/"))
+
+
+def _is_name(step: str) -> bool:
+    return not UNBROKEN.search(step) and all(map(NAME_PART.fullmatch, re.split("[+_-]", step)))
 
 
 def _scan(tokenizer: tiktoken.Encoding, candidate: Shape, max_chars_per_token: float, texts: pa.Array) -> list:

@@ -1,12 +1,17 @@
 """Secret scans. Every credential here is made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
 import string
+from itertools import pairwise
+
+import pytest
 
 from pumpjack.llm.queries import secret_spans
-from pumpjack.llm.secret_scan import find_secrets
+from pumpjack.llm.secret_scan import DEFAULT_VOCABULARY, find_secrets
+from pumpjack.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, tuples
 
@@ -43,6 +48,30 @@ def test_random_strings_are_found(spark):
     assert sum(spans == [("random", key)] for key, spans in zip(keys, found)) >= 0.98 * len(keys)
 
 
+@pytest.mark.parametrize("digits", ["", string.digits])
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters])
+def test_random_strings_of_each_alphabet_are_found(spark, letters, digits):
+    chance = random.Random(3)
+    keys = ["".join(chance.choices(letters + digits, k=size)) for size in [20, 32, 40, 64] * 50]
+    found = secrets_in(spark, [f"use {key} here" for key in keys])
+    assert sum(spans == [("random", key)] for key, spans in zip(keys, found)) >= 0.9 * len(keys)
+
+
+def test_the_token_test_equals_plain_byte_pair_merging(spark):
+    lines = map(bytes.split, read_vocabulary(None, DEFAULT_VOCABULARY).splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+
+    def n_tokens(parts):
+        merges = [(ranks[pair], at) for at, pair in enumerate(map(b"".join, pairwise(parts))) if pair in ranks]
+        at = min(merges)[1] if merges else None
+        return len(parts) if at is None else n_tokens([*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]])
+
+    chance = random.Random(4)
+    runs = ["".join(chance.choices([*"ghjkqvwxyz", "tion", "ing"], k=16)) for _ in range(300)]
+    expected = [len(run) <= 1.9 * n_tokens([letter.encode() for letter in run]) for run in runs]
+    assert [bool(spans) for spans in secrets_in(spark, runs)] == expected and 50 < sum(expected) < 250
+
+
 def test_digests_identifiers_and_words_are_not_random(spark):
     digest = hashlib.sha256(b"made up").hexdigest()
     harmless = [
