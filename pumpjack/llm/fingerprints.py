@@ -4,8 +4,8 @@ A sketch holds every shingle hash that lies in the lowest 1/scale of the hash ra
 same part of that range, so a sketch grows with its text, the sketch of a union follows from the
 sketches of its parts, and a paragraph can be compared with a book. Only sketches of equal parameters are comparable.
 
-A short text may have no hash in that part, and all such texts would look alike. So a sketch is filled up
-to MIN_HASHES with the next lowest hashes, and two sketches are compared on the range that both hold in full.
+A short text may have no hash in that part. Its sketch is then no evidence of anything, and only the hash of
+all its words tells it from other texts.
 """
 
 from __future__ import annotations
@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 
 from pumpjack.llm.frames import WORD, whole_text
 
-SCALE = 8
+SCALE = 4
 SHINGLE_WORDS = 3
-MIN_HASHES = 16
 HIGHEST_HASH = 2**63 - 1
 
 
 def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sorted, distinct, retained hashes of a whole text's lower-cased word shingles.
 
-    A text with fewer words than a shingle is one shingle. Only a null text, or one without words, has an empty sketch.
+    A text with fewer words than a shingle is one shingle. A null text, or one without words, has none.
     """
 
     def shingles(words: Column) -> Column:
@@ -34,19 +33,12 @@ def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS)
         hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, shingle_words)).bitwiseAND(HIGHEST_HASH))
         return F.when(F.size(words) > 0, hashes).otherwise(F.array())
 
-    return rescaled(_once(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), shingles), scale)
+    return rescaled(_once(_words(text), shingles), scale)
 
 
 def rescaled(hashes: Column, scale: int) -> Column:
     """The sketch of some hashes. Given a finer sketch, it is the one that the same text has at this scale."""
-    threshold = _threshold(scale)
-
-    def retained(every: Column) -> Column:
-        lowest = F.slice(F.sort_array(F.array_distinct(every)), 1, MIN_HASHES)
-        below = F.sort_array(F.array_distinct(F.filter(every, lambda value: value <= threshold)))
-        return _once(below, lambda found: F.when(F.size(found) >= MIN_HASHES, found).otherwise(lowest))
-
-    return _once(hashes, retained)
+    return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= _threshold(scale))))
 
 
 def merged(first: Column, second: Column, scale: int = SCALE) -> Column:
@@ -54,19 +46,14 @@ def merged(first: Column, second: Column, scale: int = SCALE) -> Column:
     return rescaled(F.concat(first, second), scale)
 
 
-def containment(part: Column, whole: Column, scale: int = SCALE) -> Column:
-    """The estimated share of one text's shingles that another holds; exact if both have fewer than MIN_HASHES.
-
-    It is 0 if the part has no hash in the range that the whole covers. An empty sketch is only in another empty one.
-    """
+def containment(part: Column, whole: Column) -> Column:
+    """The estimated share of one text's shingles that another holds; null if the part's sketch is empty."""
+    return _once(part, lambda own: F.try_divide(F.size(F.array_intersect(own, whole)), F.size(own)))
 
-    def within(others: Column) -> Column:
-        filled_up_to = F.coalesce(F.get(others, MIN_HASHES - 1), F.lit(HIGHEST_HASH))
-        comparable = F.filter(part, lambda value: value <= F.greatest(filled_up_to, F.lit(_threshold(scale))))
-        share = _once(comparable, lambda own: F.try_divide(F.size(F.array_intersect(own, others)), F.size(own)))
-        return F.coalesce(share, (F.size(others) == 0).cast("double"))
 
-    return _once(whole, within)
+def words_hash(text: Column) -> Column:
+    """One hash of all of a text's lower-cased words, which tells equal texts from unequal ones at any length."""
+    return F.xxhash64(_words(text))
 
 
 def as_text(hashes: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -76,12 +63,13 @@ def as_text(hashes: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WOR
 
 
 def with_sketch(docs: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Add the `sketch` of each row's text, without a shuffle. Equal texts have equal sketches.
+    """Add the `sketch` and the `words_hash` of each row's text, without a shuffle. Equal texts have equal sketches.
 
     A null or empty text has an empty sketch, and a long one is sketched whole. Null ids, repeated rows and
-    other columns all stay, except that a column named `sketch` is replaced. An empty table gives no rows.
+    other columns all stay, except that columns of those two names are replaced. An empty table gives no rows.
     """
-    return docs.withColumn("sketch", sketch(whole_text(), scale, shingle_words))
+    text = whole_text()
+    return docs.withColumns({"sketch": sketch(text, scale, shingle_words), "words_hash": words_hash(text)})
 
 
 def merge_groups(sketched: DataFrame, keys: Sequence[str], scale: int = SCALE) -> DataFrame:
@@ -93,6 +81,10 @@ def merge_groups(sketched: DataFrame, keys: Sequence[str], scale: int = SCALE) -
     return hashes.where(F.col("hash") <= _threshold(scale)).distinct()
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+
+
 def _threshold(scale: int) -> int:
     if scale < 1:
         raise ValueError("scale must be at least 1")

@@ -1,20 +1,12 @@
 """Scaled sketches against the shingle sets that they stand for."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from pumpjack.llm.fingerprints import (
-    MIN_HASHES,
-    as_text,
-    containment,
-    merge_groups,
-    merged,
-    rescaled,
-    sketch,
-    with_sketch,
-)
+from pumpjack.llm.fingerprints import SCALE, as_text, containment, merge_groups, merged, rescaled, sketch, with_sketch
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, runs_python, windows, words_of
 from tests.support import frame, tuples
 
@@ -22,40 +14,32 @@ from tests.support import frame, tuples
 def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
     texts = [*ODD_TEXTS, "a b c a b c a", *(prose(random.Random(0), n) for n in (17, 18, 19, 60, 130, 100_000))]
     sketched = with_sketch(documents(spark, texts)).withColumn("all", sketch(F.col("text"), scale=1))
-    sketched = sketched.withColumn("thinned", rescaled(F.col("all"), 8))
+    sketched = sketched.withColumn("thinned", rescaled(F.col("all"), SCALE))
     assert not runs_python(sketched)
     for text, row in zip(texts, by_id(sketched), strict=True):
         words = words_of(text, lower=True)
         assert len(row["all"]) == (len(set(windows(words, min(len(words), 3)))) if words else 0)
-        below = {value for value in row["all"] if value < 2**63 / 8}
-        assert row["sketch"] == row["thinned"] == sorted(below.union(sorted(row["all"])[:MIN_HASHES]))
+        assert row["sketch"] == row["thinned"] == [value for value in row["all"] if value < 2**63 / SCALE]
 
 
-def test_short_texts_are_told_apart_and_compared_exactly(spark):
+def test_short_texts_are_told_apart_by_the_hash_of_their_words(spark):
     chance = random.Random(3)
-    texts = [prose(chance, n_words).split() for n_words in range(1, 14) for _ in range(10)]
-    pairs = [(own, own[:cut] + prose(chance, 4).split()) for own in texts for cut in (0, len(own) // 2, len(own))]
-    rows = [(i, " ".join(part), " ".join(whole)) for i, (part, whole) in enumerate(pairs)]
-    part, whole = sketch(F.col("part")), sketch(F.col("whole"))
-    compared = frame(spark, "doc_id int, part string, whole string", *rows)
-    _, prints, shares = zip(*tuples(compared.select("doc_id", as_text(part), containment(part, whole))))
+    texts = [prose(chance, n_words) for n_words in range(1, 14) for _ in range(10)]
+    rows = by_id(with_sketch(documents(spark, [*texts, *(f" {text.upper()}\n" for text in texts)])))
+    hashes = [row["words_hash"] for row in rows]
+    assert len(set(hashes)) == len(texts) and hashes[: len(texts)] == hashes[len(texts) :]
 
-    def shingles(words):
-        return set(windows(words, min(len(words), 3)))
 
-    assert len(set(prints)) == len(texts)
-    assert list(shares) == [len(shingles(own) & shingles(other)) / len(shingles(own)) for own, other in pairs]
-
-
-def test_a_filled_up_sketch_is_found_whole_in_longer_ones(spark):
-    words = prose(random.Random(4), 5000).split()
-    rows = frame(spark, "whole string", *((" ".join(words[:n_words]),) for n_words in (60, 90, 140, 5000)))
-    shares = rows.select(containment(sketch(F.lit(" ".join(words[:60]))), sketch(F.col("whole"))))
-    assert tuples(shares) == [(1.0,)] * 4
+def test_a_short_quote_is_found_whole_or_gives_no_evidence(spark):
+    words = prose(random.Random(4), 3000).split()
+    quotes = frame(spark, "quote string", *((" ".join(words[at : at + 10]),) for at in range(0, 3000, 10)))
+    shares = Counter(tuples(quotes.select(containment(sketch(F.col("quote")), sketch(F.lit(" ".join(words)))))))
+    assert shares.keys() == {(1.0,), (None,)}
+    assert shares[(None,)] / 300 == pytest.approx((1 - 1 / SCALE) ** 8, abs=0.05)
 
 
 @pytest.mark.parametrize("n_words", [8, 30, 150])
-def test_filled_up_sketches_merge_too(spark, n_words):
+def test_short_sketches_merge_too(spark, n_words):
     words = prose(random.Random(5), n_words).split()
     first, second, whole = (sketch(F.lit(" ".join(part))) for part in (words[:6], words[4:], words))
     assert spark.range(1).select(merged(first, second) == whole).first()[0]
@@ -68,7 +52,8 @@ def test_containment_works_between_very_unequal_texts(spark):
     pairs = [(quoted.upper(), book), (f"{quoted} {own}", book), (own, book), (book, quoted), (None, ""), ("", book)]
     rows = frame(spark, "doc_id int, part string, whole string", *((i, *pair) for i, pair in enumerate(pairs)))
     shares = tuples(rows.select("doc_id", containment(sketch(F.col("part")), sketch(F.col("whole")))))
-    assert [share for _, share in shares] == [1, pytest.approx(0.5, abs=0.1), 0, pytest.approx(0.01, abs=0.003), 1, 0]
+    half, hundredth = pytest.approx(0.5, abs=0.1), pytest.approx(0.01, abs=0.003)
+    assert [share for _, share in shares] == [1, half, 0, hundredth, None, None]
 
 
 def test_sketches_merge_into_that_of_the_whole(spark):
@@ -79,6 +64,6 @@ def test_sketches_merge_into_that_of_the_whole(spark):
     assert joined == expected
 
     rows = frame(spark, "source string, text string", (None, first), (None, second), (None, second), ("other", None))
-    hashes = [(None, int(value, 16)) for value in expected.removeprefix("8:3:").split(",")]
+    hashes = [(None, int(value, 16)) for value in expected.removeprefix(f"{SCALE}:3:").split(",")]
     assert tuples(merge_groups(with_sketch(rows), ["source"])) == hashes
     assert with_sketch(documents(spark, [])).collect() == []
