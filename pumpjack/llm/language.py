@@ -8,28 +8,33 @@ much as it proved right on that language. A few wrong bits therefore do not chan
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.llm.buffers import chunks, list_array, offsets_of, row_sums, text_bytes
-from pumpjack.llm.frames import map_texts, whole_text
+from pumpjack.llm.frames import broadcast_if_few, map_texts, whole_text
+from pumpjack.operators.joins import lookup
+from pumpjack.storage.scratch import Scratch
 
 UNDETERMINED = "und"
 NGRAM_BYTES = (2, 3, 4)
 FEATURE_BITS = 16
 # The prime next to 2**32 divided by the golden ratio, for multiplicative hashing.
 HASH_MULTIPLIER = np.uint32(2654435761)
-# With the number of features this bounds the model, however large the corpus is.
-MAX_LANGUAGES = 256
-MAX_EXHAUSTIVE_CODE = 5
+# Any two codewords differ in at least this many bits.
+LEAST_DISTANCE = 10
+# A task hands on its counts whenever it holds those of this many languages.
+LANGUAGES_IN_MEMORY = 64
 # The share of each side's n-gram distribution that is spread evenly over all features.
 SMOOTHING = 0.01
 # A typical text has at least this margin, and margins shrink as if each text had these many neutral bytes.
@@ -56,37 +61,48 @@ class LanguageModel:
 
 
 def codewords(n_languages: int) -> np.ndarray:
-    """A row of bits per language: every split of a few languages, or a Hadamard code for more."""
-    rows = np.arange(n_languages)[:, None]
-    if n_languages <= MAX_EXHAUSTIVE_CODE:
-        bits = np.arange(1, 2 ** max(n_languages - 1, 0)) >> rows
-    else:
-        bits = np.bitwise_count(np.arange(1, 2 ** (n_languages - 1).bit_length()) & rows)
-    return np.where(bits & 1, 1, -1)
+    """A row of +1 and -1 per language, drawn at random and kept if it is LEAST_DISTANCE from all before it.
+
+    The code is just so long that every other draw must succeed (the Gilbert-Varshamov argument), which makes it
+    grow by the logarithm of the languages. A bit on which all languages agree is left out.
+    """
+
+    def has_room(length: int) -> bool:
+        return 2 * n_languages * sum(math.comb(length, wrong) for wrong in range(LEAST_DISTANCE)) <= 2**length
+
+    chance = np.random.RandomState(0)
+    code = np.zeros((min(n_languages, 1), next(filter(has_room, count()))), bool)
+    while len(code) < n_languages:
+        drawn = chance.random_sample(code.shape[1]) < 0.5
+        if (code != drawn).sum(axis=1).min() >= LEAST_DISTANCE:
+            code = np.vstack([code, drawn])
+    return np.where(code[:, code.any(axis=0)], 1, -1)
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn from the `text` and `lang` of all rows that have a language and a letter, in two scans.
 
-    Only sums per language leave the executors. Repeated rows count each time, and every language weighs
-    the same however many rows it has. Without any such row the model knows no language.
+    There may be any number of languages. Their profiles stay in Spark, and only the classifiers and a few numbers per
+    language are fetched. Repeated rows count each time, and every language weighs the same however many rows it has.
+    Without any such row the model knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text())
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    if docs.agg(F.count_distinct("lang")).first()[0] > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    partial_counts = labelled.mapInArrow(_count_features, "lang string, feature long, n long")
-    counted = partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
-    languages = sorted(counted["lang"].unique().to_pylist())
-    code = codewords(len(languages))
-    if len(languages) < 2:
-        return LanguageModel(languages, code, np.zeros((0, 1 << FEATURE_BITS)), np.zeros(code.shape))
-
-    counts = np.zeros((len(languages), 1 << FEATURE_BITS))
-    counts[pc.index_in(counted["lang"], pa.array(languages)).to_numpy(), counted["feature"].to_numpy()] = counted["n"]
-    profiles = counts / counts.sum(axis=1, keepdims=True)
-    classifiers = np.array([_fit_bit(profiles, bit > 0) for bit in code.T])
-    return LanguageModel(languages, code, classifiers, _measure_trust(labelled, languages, code, classifiers))
+    with Scratch(docs.sparkSession) as scratch:
+        partial_counts = labelled.mapInArrow(_count_features, "lang string, feature long, n long")
+        counted = scratch.keep(partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
+        totals = dict(sorted(counted.groupBy("lang").sum("n").collect()))
+        languages = list(totals)
+        if len(languages) < 2:
+            no_bits = np.zeros((len(languages), 0))
+            return LanguageModel(languages, no_bits, np.zeros((0, 1 << FEATURE_BITS)), no_bits)
+        # Bits that split the languages alike share one classifier, which counts for all of them.
+        code, repeats = np.unique(codewords(len(languages)), axis=1, return_counts=True)
+        coded = pa.table({"lang": languages, "total": list(totals.values()), "bits": (code > 0).tolist()})
+        profiles = lookup(counted, broadcast_if_few(docs.sparkSession.createDataFrame(coded)), "lang")
+        classifiers = _fit_bits(profiles.withColumn("share", F.col("n") / F.col("total")), code > 0, scratch)
+    trust = repeats * _right_votes(labelled, languages, code, classifiers)
+    return LanguageModel(languages, code, classifiers, trust / trust.sum(axis=1, keepdims=True))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -121,27 +137,51 @@ def _features(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(1 << FEATURE_BITS, np.int64))
+
+    def handed_on() -> Iterator[pa.RecordBatch]:
+        while totals:
+            language, counts = totals.popitem()
+            seen = np.flatnonzero(counts)
+            yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "n": counts[seen]})
+
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for chunk in chunks(pc.binary_length(texts).to_numpy()):
                 for features in _features(texts[chunk])[0]:
                     totals[language.as_py()] += np.bincount(features, minlength=1 << FEATURE_BITS)
-    for language, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "n": counts[seen]})
+            if len(totals) >= LANGUAGES_IN_MEMORY:
+                yield from handed_on()
+    yield from handed_on()
+
+
+def _fit_bits(profiles: DataFrame, is_set: np.ndarray, scratch: Scratch) -> np.ndarray:
+    """For each bit, every feature's log odds between the mean profiles of the languages on its two sides."""
+    bits, floor = range(is_set.shape[1]), SMOOTHING / (1 << FEATURE_BITS)
+
+    def log_mean(bit: int, side: bool) -> Column:
+        summed = F.expr(f"sum(if(bits[{bit}] = {side}, share, 0))")
+        return F.log(summed / int((is_set[:, bit] == side).sum()) + floor)
+
+    odds = [(log_mean(bit, True) - log_mean(bit, False)).alias(f"odds_{bit}") for bit in bits]
+    odds = scratch.keep(profiles.groupBy("feature").agg(*odds))
+    means = F.array(*(F.expr(f"sum(share * odds_{bit})") for bit in bits))
+    typical = lookup(profiles, broadcast_if_few(odds), "feature").groupBy("lang").agg(means)
+    typical, seen = np.array([own for _, own in sorted(typical.collect())]), odds.toArrow()
+
+    classifiers = np.zeros((len(bits), 1 << FEATURE_BITS))
+    for bit in bits:
+        weights = _centred(seen[f"odds_{bit}"].to_numpy(), typical[:, bit], is_set[:, bit])
+        classifiers[bit, seen["feature"].to_numpy()] = weights
+    return classifiers
 
 
-def _fit_bit(profiles: np.ndarray, is_set: np.ndarray) -> np.ndarray:
-    """Log odds per feature, shifted and scaled so that the closest languages of the sides lie equally far from 0."""
-    floor = SMOOTHING / profiles.shape[1]
-    odds = np.log(profiles[is_set].mean(axis=0) + floor) - np.log(profiles[~is_set].mean(axis=0) + floor)
-    typical = profiles @ odds
+def _centred(odds: np.ndarray, typical: np.ndarray, is_set: np.ndarray) -> np.ndarray:
+    """Log odds shifted and scaled so that the closest languages of the two sides lie equally far from 0."""
     upper, lower = typical[is_set].min(), typical[~is_set].max()
     # Sides that overlap are scaled by their average distance, so that their classifier stays timid.
     gap = max(upper - lower, (typical[is_set].mean() - typical[~is_set].mean()) / 2, np.finfo(float).eps)
-    seen = profiles.any(axis=0)
-    return (odds - (upper + lower) / 2) * seen * (2 * TYPICAL_MARGIN / gap)
+    return (odds - (upper + lower) / 2) * (2 * TYPICAL_MARGIN / gap)
 
 
 def _margins(classifiers: np.ndarray, texts: pa.Array) -> np.ndarray:
@@ -155,8 +195,8 @@ def _margins(classifiers: np.ndarray, texts: pa.Array) -> np.ndarray:
     return margins.clip(-TYPICAL_MARGIN, TYPICAL_MARGIN)
 
 
-def _measure_trust(labelled: DataFrame, languages: list[str], code: np.ndarray, classifiers: np.ndarray) -> np.ndarray:
-    """How often each classifier gives each language's texts the right bit, scaled to a sum of 1 per language."""
+def _right_votes(labelled: DataFrame, languages: list[str], code: np.ndarray, classifiers: np.ndarray) -> np.ndarray:
+    """How often each classifier gives each language's texts the right bit, counted from 1."""
 
     def votes(texts: pa.Array) -> list[pa.Array]:
         signs = np.sign(_margins(classifiers, texts)).astype(np.int8)
@@ -164,11 +204,10 @@ def _measure_trust(labelled: DataFrame, languages: list[str], code: np.ndarray,
 
     voted = map_texts(labelled, lambda: votes, "votes array<byte>")
     tallies = voted.select("lang", F.posexplode("votes").alias("bit", "vote")).groupBy("lang", "bit", "vote").count()
-    right = np.ones(code.shape)
-    for language, bit, vote, count in tallies.collect():
-        row = languages.index(language)
-        right[row, bit] += count * (vote == code[row, bit])
-    return right / right.sum(axis=1, keepdims=True)
+    right, rows = np.ones(code.shape), {language: row for row, language in enumerate(languages)}
+    for language, bit, vote, n_texts in tallies.collect():
+        right[rows[language], bit] += n_texts * (vote == code[rows[language], bit])
+    return right
 
 
 def _predict(model: LanguageModel, texts: pa.Array) -> list:

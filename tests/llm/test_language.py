@@ -1,13 +1,15 @@
 """Language identification on made-up languages and on the held-out sample documents."""
 
+import math
 import random
 import zlib
 from dataclasses import replace
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from pumpjack.llm.language import codewords, fit_languages, identify_languages
+from pumpjack.llm.language import LEAST_DISTANCE, codewords, fit_languages, identify_languages
 from pumpjack.llm.queries import languages, read_corpus_table
 from tests.llm.support import by_id, documents, prose, with_clashes
 from tests.support import frame, tuples
@@ -27,11 +29,33 @@ def predictions(spark, model, texts):
     return [(row["lang_pred"], row["ambiguous"]) for row in by_id(identify_languages(documents(spark, texts), model))]
 
 
-@pytest.mark.parametrize("n_languages, distance", [(2, 1), (3, 2), (4, 4), (5, 8), (6, 4), (9, 8), (100, 64)])
-def test_codewords_lie_far_apart_and_every_bit_splits_the_languages(n_languages, distance):
+@pytest.mark.parametrize("n_languages", [2, 3, 4, 5, 6, 9, 100, 700])
+def test_codewords_lie_far_apart_and_every_bit_splits_the_languages(n_languages):
     code = codewords(n_languages)
-    assert min((first != second).sum() for first, second in combinations(code, 2)) == distance
-    assert (abs(code.sum(axis=0)) < n_languages).all()
+    assert min((first != second).sum() for first, second in combinations(code, 2)) >= LEAST_DISTANCE
+    assert (abs(code.sum(axis=0)) < n_languages).all() and code.shape[1] < 50
+
+
+def test_three_hundred_languages_fit(spark):
+    chance = random.Random(1)
+    vocabularies = {f"l{n}": prose(chance, 25).split() for n in range(300)}
+
+    def texts():
+        return [" ".join(chance.choices(words, k=150)) for words in vocabularies.values()]
+
+    model = fit_languages(frame(spark, SCHEMA, *zip(texts(), vocabularies)).coalesce(1))
+    assert [lang for lang, _ in predictions(spark, model, texts())] == list(vocabularies)
+
+
+def test_decoding_picks_the_codeword_with_the_least_weighted_loss(model):
+    margins = np.random.default_rng(0).uniform(-2, 2, (200, len(model.classifiers)))
+    for own, nearest, score in zip(margins, *model.decode(margins)):
+        losses = [
+            sum(weight * math.exp(-bit * margin) for weight, bit, margin in zip(trust, codeword, own))
+            for trust, codeword in zip(model.trust, model.codewords)
+        ]
+        least, second, *_ = sorted(losses)
+        assert (nearest, score) == (losses.index(least), pytest.approx(1 - least / second))
 
 
 def test_new_texts_are_recognised_even_if_two_classifiers_are_wrong(spark, model):
