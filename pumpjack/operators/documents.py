@@ -1,4 +1,7 @@
-"""JSON documents read with a declared schema. Nothing that a document holds can fail a job."""
+"""JSON documents, parsed once into VARIANT values and then read with any declared schema.
+
+Nothing that a document holds can fail a job.
+"""
 
 from __future__ import annotations
 
@@ -7,37 +10,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from pumpjack.functions.dates import parse_iso_date
 from pumpjack.functions.nulls import ColumnOrName, clean_text, present
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
 # A bare cast would also take `NaN`, `Infinity` and `30d`.
 PLAIN_NUMBER = r"^ *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *\z"
 
 SERIES_SCHEMA = "array<struct<phase string, series array<struct<startDate string, volumes array<string>>>>>"
 
 
+def as_variant(text: str) -> Column:
+    """A column of JSON text in parsed form; null for a malformed document.
+
+    A key that occurs twice in an object counts as malformed, unless `spark.sql.variant.allowDuplicateKeys` is set.
+    """
+    # The parser stops after the first value. So the text is followed by its own hash, which it cannot contain,
+    # and which is only found in second place if the document ends where the text does.
+    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    opened = f"if(try_variant_get(pair, '$[1]', 'long') = xxhash64({text}), try_variant_get(pair, '$[0]'), null)"
+    return F.expr(f"transform(array({sealed}), pair -> {opened})[0]")
+
+
 def parse_json(rows: DataFrame, column: str, schema: str) -> DataFrame:
-    """Replace a column of JSON text by its parsed value.
+    """Replace a column of documents by their typed values. Staged feeds have them parsed; text is parsed here.
 
     A malformed document becomes null. In a well-formed one, a value that does not fit its declared
     type becomes null and leaves its neighbours intact.
     """
-    # The closing field is only reached if the document ends where it should.
-    envelope = F.concat(F.lit('{"_document":'), column, F.lit(',"_complete":true}'))
-    parsed = F.from_json(envelope, f"_document {schema}, _complete boolean, _misfit string", STRICT_JSON)
-    # The slower variant parser sees only the documents that the streaming one stumbled over.
-    salvaged = F.try_variant_get(F.try_parse_json("_misfit"), "$._document", schema)
-    document = F.when(present("_misfit"), salvaged).when(F.col("_complete"), F.col("_document"))
-    # Trailing text may pass for more of that object, or for more of an array, but never for both.
-    ends_with_text = F.json_array_length(F.concat(F.lit("["), column, F.lit("]"))) == 1
-    # As a generator the parse runs once; as a projection it would be copied into every later filter.
-    return (
-        rows.select("*", F.inline_outer(F.array(F.when(ends_with_text, parsed))))
-        .withColumn(column, document)
-        .drop("_document", "_complete", "_misfit")
-    )
+    document = F.col(column) if isinstance(rows.schema[column].dataType, VariantType) else as_variant(column)
+    # As a generator the value is made once; as a projection it would be copied into every later filter.
+    return rows.withColumn(column, F.explode_outer(F.array(F.try_variant_get(document, "$", schema))))
 
 
 def json_number(text: ColumnOrName) -> Column:

@@ -11,6 +11,8 @@ RECOMMENDED_CONF = {
     # Lookups leave it to adaptive execution to broadcast small sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Of a key that a JSON object has twice, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A build generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes wide plans slow to build.

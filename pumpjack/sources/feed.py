@@ -1,7 +1,8 @@
-"""Reading a raw table and staging it: newest version of each record, no deletes, tidy text."""
+"""Reading a raw table and staging it: newest version of each record, no deletes, tidy text, parsed JSON."""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from pumpjack.operators.changes import NEWEST_FIRST, SYNCED_ON
 from pumpjack.operators.columns import tidy_text
+from pumpjack.operators.documents import as_variant
 from pumpjack.operators.ranking import best_per_key
 
 
@@ -21,12 +23,19 @@ class Feed:
         id: The column that identifies a record across its versions.
         marker: The column that marks deletes, `op` or `is_deleted`. A snapshot has neither.
         schema: The declared columns. Others that the source adds are ignored until declared.
+        documents: The columns of JSON text, which staging turns into VARIANT values.
     """
 
     name: str
     id: str
     marker: str | None
     schema: str = field(repr=False)
+    documents: tuple[str, ...] = field(default=(), repr=False)
+
+    @property
+    def has_kinds(self) -> bool:
+        """Whether the table stacks several kinds of record."""
+        return bool(re.search(r"\bkind string", self.schema))
 
     def path(self, source_dir: str) -> str:
         """Where the table lies."""
@@ -62,14 +71,13 @@ class Staged:
         """The columns that identify a staged row."""
         return [self.feed.id]
 
-    def history(self, raw: DataFrame) -> DataFrame:
-        """The raw rows of these kinds. A record keeps its kind, so this filter can reach the scan.
+    def of_kinds(self, raw: DataFrame) -> DataFrame:
+        """The raw rows of these kinds. A record keeps its kind, so this filter can reach the scan."""
+        return raw.where(f"kind in ({', '.join(map(repr, self.kinds))})") if self.kinds else raw
 
-        A kind that keeps its fields in a struct of its own name has them lifted to columns.
-        """
-        if not self.kinds:
-            return raw
-        rows = raw.where(f"kind in ({', '.join(map(repr, self.kinds))})")
+    def history(self, raw: DataFrame) -> DataFrame:
+        """Those rows as models know them: a kind that keeps its fields in a struct of its name has them as columns."""
+        rows = self.of_kinds(raw)
         structs = {column.name for column in raw.schema if isinstance(column.dataType, StructType)}
         lifted = [f"{kind}.*" for kind in self.kinds if kind in structs]
         return rows.selectExpr("*", *lifted).drop(*structs) if lifted else rows
@@ -79,7 +87,8 @@ class Staged:
         if self.feed.marker:
             newest = best_per_key(history, self.key, NEWEST_FIRST)
             history = newest.where(~self.feed.is_delete()).drop(self.feed.marker, SYNCED_ON)
-        return tidy_text(history, verbatim=is_identifier)
+        parsed = history.withColumns({name: as_variant(name) for name in self.feed.documents})
+        return tidy_text(parsed, verbatim=is_identifier)
 
 
 def is_identifier(name: str) -> bool:

@@ -139,6 +139,7 @@ PLANNING_DOCS = Feed(
     "planning_docs",
     id="doc_id",
     marker="is_deleted",
+    documents=("body",),
     schema="""
         doc_id string, kind string, well_id string, project_id string, run_id string, run_name string,
         run_at timestamp_ntz, phase string, forecast_type string, status string, frequency string,
@@ -158,6 +159,7 @@ OUTSIDE_RECORDS = Feed(
     "outside_records",
     id="record_id",
     marker="is_deleted",
+    documents=("properties",),
     schema="""
         record_id string, kind string,
         gas_contract struct<business_unit string, start_date date, end_date date>,

@@ -1,11 +1,22 @@
 """JSON parsing. The broken documents here are made up for the test."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from pumpjack.marts.planning.forecasts import forecast_parameters, forecast_segments
 from pumpjack.operators.documents import explode_series, json_number, parse_json
+from pumpjack.plans.run import store
+from pumpjack.sources.tables import PLANNING_DOCS
 from tests.support import applied, frame, tuples
 
 
+def parses_in(rows):
+    """How often a plan runs any of Spark's JSON parsers on each row."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return len(re.findall("parseJson|from_json|lengthOfJsonArray|get_json_object", plan))
+
+
 def test_malformed_documents_are_null_and_misfits_spare_their_neighbours(spark):
     cases = {
         '{"A": 1, "L": [{"B": "x"}]}': ("1", ["x"]),
@@ -37,7 +48,17 @@ def test_a_document_is_parsed_once_however_often_it_is_used(spark):
     used = parse_json(documents, "body", "struct<A string, B string>").where("body.A > body.B").select(
         "body.A", "body.B"
     )
-    assert used._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert parses_in(used) == 1
+
+
+def test_readers_of_a_staged_table_parse_nothing(spark, sources, output_dir):
+    bodies = ['{"EUR": "12.5", "SEGMENTS": [{"B": 1}]}', '{"EUR": [7]}', '{"EUR": 3} junk', None]
+    documents = [dict(doc_id=str(n), body=body) for n, body in enumerate(bodies)]
+    sources.land(PLANNING_DOCS, *documents, kind="forecast", forecast_type="rate")
+    warehouse = store(spark, sources.path, output_dir, [forecast_segments], [PLANNING_DOCS])
+    from_raw, from_staged = sources.evaluate(forecast_parameters), warehouse.frame(forecast_parameters)
+    assert (parses_in(from_raw), parses_in(from_staged)) == (1, 0)
+    assert tuples(from_staged) == tuples(from_raw) and tuples(from_raw, "eur")[0] == (12.5,)
 
 
 def test_numbers_may_be_text(spark):
