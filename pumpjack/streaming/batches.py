@@ -1,27 +1,39 @@
 """What the streaming jobs share.
 
-Their state lives in stored tables and not in Spark's state store. Corrections arrive months late, so no
-watermark could expire that state, and on disk it costs the executors nothing between batches. Each
-batch is applied in a way that makes a replay harmless, which turns the checkpoint's at-least-once
+Corrections arrive months late, so no watermark could expire what a job remembers of a record. A job that has to
+know a record's earlier versions keeps them in Spark's state store, on RocksDB, which a batch consults only for its
+own keys. Each batch is applied in a way that makes a replay harmless, which turns the checkpoint's at-least-once
 delivery into exactly-once results. A batch writes only its changes, and now and then a job compacts its tables.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pumpjack.operators.joins import keep_matching
+from pumpjack.operators.changes import SYNCED_AT
 from pumpjack.sources.feed import Feed
+from pumpjack.storage.keys import KeySet
 from pumpjack.storage.layout import Layout
+from pumpjack.storage.replica import without_deletes
 from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable
 
+# State on the executors' disks rather than in their heap, of which a batch uploads only what it has changed.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """Keeps tables under `output_dir` up to date with a stream of one feed's raw rows."""
@@ -37,7 +49,7 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def project(self, changes: DataFrame) -> DataFrame:
-        """The columns that the job needs. Spark cannot prune a scan from inside a batch, so this runs before."""
+        """What the job needs of the stream. Spark can neither prune a scan nor keep state from inside a batch."""
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -55,8 +67,9 @@ class StreamingJob(ABC):
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: every `interval` or, without one, until all that has landed is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.project(changes).writeStream.foreachBatch(self._take).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
+        writer = self.project(changes).writeStream.outputMode("update").foreachBatch(self._take).trigger(**trigger)
+        with _defaults(self.spark, STATE_CONF):
+            return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
     def table(self, name: str, key: Sequence[str], layout: Layout) -> StoredTable:
         """One of the job's tables. The job's grain only applies if the table is new."""
@@ -69,6 +82,30 @@ class StreamingJob(ABC):
             table.compact(self.compact_after)
 
 
+def newest_versions(changes: DataFrame, record_id: str, place: Sequence[str]) -> DataFrame:
+    """For each record that a batch of the stream names: its `newest` version so far, and all `places` it ever had.
+
+    Deletes are remembered like any other version, so an older one that arrives late cannot bring a record back.
+    """
+    version = F.struct(*(name for name in changes.columns if name != record_id))
+    return changes.groupBy(record_id).agg(
+        F.max_by(version, SYNCED_AT).alias("newest"), F.collect_set(F.struct(*place)).alias("places")
+    )
+
+
+def move_records(table: StoredTable, batch: DataFrame) -> None:
+    """Put a batch of `newest_versions` into a table whose key is place and id, without reading that table.
+
+    A record leaves all its other places. One that is deleted, or whose place is incomplete, is in none.
+    """
+    with Scratch(table.spark) as scratch:
+        batch = scratch.keep(batch)
+        rows = without_deletes(batch.select("*", "newest.*").drop("newest", "places")).dropna(subset=table.key)
+        left = batch.select("*", F.inline("places")).select(*table.key).dropna()
+        base = table.current()
+        table.publish(table.merge(base, rows, replaced=left) if base else table.write(rows))
+
+
 def refresh_rollup(
     rollup: StoredTable,
     detail: StoredTable,
@@ -77,9 +114,9 @@ def refresh_rollup(
 ) -> None:
     """Recompute the rows of a summary that the changes of its detail table have entered or left.
 
-    The detail rows must have the summary's key columns, or get them from `derived_key`, and lie in the same
-    period as their summary row. The summary notes which version of the detail it has seen, so it also
-    catches up after a stop between the two writes.
+    The detail's key must have the summary's key columns, or yield them by `derived_key`, and its rows must lie in the
+    same period as their summary row. Only those periods are opened. The summary notes which version of the detail it
+    has seen, so it also catches up after a stop between the two writes.
     """
 
     def keyed(rows: DataFrame) -> DataFrame:
@@ -92,14 +129,24 @@ def refresh_rollup(
     if base is None or seen < source.compacted_at:
         draft = rollup.write(summarize(keyed(detail.read(source))))
     else:
-        touched = detail.read_changes(source, after=seen)
-        # A record whose key holds its date cannot have left another group.
-        if source.layout.period_of not in source.key:
-            touched = keep_matching(detail.read_history(source), touched.select(*source.key), source.key)
         with Scratch(rollup.spark) as scratch:
-            touched = scratch.keep(keyed(touched).select(*rollup.key, source.layout.label().alias("period")).distinct())
-            periods = [period for (period,) in touched.select("period").distinct().collect()]
-            groups = touched.drop("period")
-            rows = keep_matching(keyed(detail.read(source, periods)), groups, rollup.key)
-            draft = rollup.merge(base, summarize(rows), replaced=groups)
+            touched = keyed(detail.read_changes(source, after=seen))
+            touched = scratch.keep(touched.select(*rollup.key, source.layout.label().alias("period")).distinct())
+            sizes = dict(touched.groupBy("period").count().collect())
+            groups = KeySet(touched.drop("period"), sum(sizes.values()))
+            rows = groups.matching(keyed(detail.read(source, sizes.keys())))
+            draft = rollup.merge(base, summarize(rows), replaced=touched)
     rollup.publish(draft.noting(detail_version=source.number))
+
+
+@contextmanager
+def _defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Set what the session leaves unset, for as long as it takes a starting query to copy it."""
+    unset = [name for name in conf if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, conf[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

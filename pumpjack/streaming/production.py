@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.dates import month_of
-from pumpjack.functions.nulls import or_zero, present
+from pumpjack.functions.nulls import or_zero
 from pumpjack.functions.units import to_unit
 from pumpjack.operators.changes import SYNCED_AT
 from pumpjack.sources.tables import ALLOCATIONS
 from pumpjack.storage.layout import Layout
-from pumpjack.storage.replica import IS_DELETED, apply_changes, without_deletes
+from pumpjack.storage.replica import IS_DELETED
 from pumpjack.storage.table import StoredTable
-from pumpjack.streaming.batches import StreamingJob, refresh_rollup
+from pumpjack.streaming.batches import StreamingJob, move_records, newest_versions, refresh_rollup
 
 UNIT_MONTH = ["unit_id", "production_month"]
 BY_MONTH = Layout(period_of="production_month", cluster_by=["unit_id"])
@@ -22,14 +22,14 @@ BY_MONTH = Layout(period_of="production_month", cluster_by=["unit_id"])
 class UnitMonths(StreamingJob):
     """Keeps each unit's monthly oil and gas.
 
-    A unit's touched month is summed afresh from its records' newest versions. Adding and subtracting
-    corrections instead would let rounding errors pile up.
+    The stream's state tells which months a record has entered and left. Those are summed afresh from their
+    records' newest versions. Adding and subtracting corrections instead would let rounding errors pile up.
     """
 
     feed = ALLOCATIONS
 
     def project(self, changes: DataFrame) -> DataFrame:
-        return changes.select(
+        versions = changes.select(
             "idrec",
             F.col("idrecunit").alias("unit_id"),
             month_of("dttm").alias("production_month"),
@@ -38,11 +38,12 @@ class UnitMonths(StreamingJob):
             self.feed.is_delete().alias(IS_DELETED),
             SYNCED_AT,
         )
+        return newest_versions(versions, "idrec", UNIT_MONTH)
 
     def apply(self, batch: DataFrame) -> None:
-        newest = self.table("records", ["idrec"], BY_MONTH)
-        apply_changes(newest, batch)
-        refresh_rollup(self._totals(), newest, _monthly_totals)
+        records = self.table("records", [*UNIT_MONTH, "idrec"], BY_MONTH)
+        move_records(records, batch)
+        refresh_rollup(self._totals(), records, _monthly_totals)
 
     def read(self) -> DataFrame:
         return self._totals().read()
@@ -52,9 +53,5 @@ class UnitMonths(StreamingJob):
 
 
 def _monthly_totals(records: DataFrame) -> DataFrame:
-    return (
-        without_deletes(records)
-        .where(present(*UNIT_MONTH))
-        .groupBy(*UNIT_MONTH)
-        .agg(F.count("*").alias("record_count"), F.sum("oil_bbl").alias("oil_bbl"), F.sum("gas_mcf").alias("gas_mcf"))
-    )
+    sums = [F.sum(volume).alias(volume) for volume in ("oil_bbl", "gas_mcf")]
+    return records.groupBy(*UNIT_MONTH).agg(F.count("*").alias("record_count"), *sums)

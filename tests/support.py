@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import json
 import math
+import os
 import pkgutil
+import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -161,6 +165,48 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its tasks have `read` from files and `shuffled`, from an event log of its own."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        target = spark._jvm.java.net.URI(Path(folder).as_uri())
+        listener = getattr(spark._jvm, "org.apache.spark.scheduler.EventLoggingListener")
+        log = listener("log", context.applicationAttemptId(), target, conf)
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield moved
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "log").read_text().splitlines()):
+            if task := event.get("Task Metrics"):
+                moved["read"] += task["Input Metrics"]["Records Read"]
+                moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
+@contextmanager
+def unreadable(files: Sequence[Path]) -> Iterator[None]:
+    """Damage some files for a while, so that any scan of them fails. Their sizes and times stay as they are."""
+    assert files
+    originals = {file: (file.read_bytes(), file.stat()) for file in files}
+
+    def fill(content: Callable[[bytes], bytes]) -> None:
+        for file, (original, status) in originals.items():
+            file.write_bytes(content(original))
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    fill(lambda original: bytes(len(original)))
+    try:
+        yield
+    finally:
+        fill(bytes)
+
+
 def run_selected_cases(
     request: pytest.FixtureRequest, parameter: str, check: Callable[[str], Any]
 ) -> dict[str, Future]:

@@ -1,5 +1,7 @@
 """Streaming jobs under late, repeated and deleting changes, restarts and crashes."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +9,7 @@ from pumpjack.sources.tables import ALLOCATIONS, LEDGER_LINES
 from pumpjack.storage.table import StoredTable
 from pumpjack.streaming import production
 from pumpjack.streaming.ledger import LiveLedger, LoadMonitor
-from tests.support import rows_written, tuples
+from tests.support import rows_written, tuples, unreadable
 
 ONE_BBL = 0.158987294928
 
@@ -96,3 +98,22 @@ def test_an_edit_in_every_month_writes_only_those_records_and_totals(spark, sour
         sources.land(ALLOCATIONS, *records[:12], is_deleted=True, synced_at=late)
         assert tuples(drain(production.UnitMonths, compact_after=2).where("oil_bbl > 0")) == edited
     assert len(StoredTable(spark, f"{output_dir}/records").current().changes) == 1
+
+
+def test_a_batch_opens_only_the_months_that_its_records_enter_or_leave(spark, sources, drain, output_dir):
+    records = [dict(idrec=str(month), dttm=f"2024-{month:02}-09") for month in range(1, 13)]
+    sources.land(ALLOCATIONS, *records, idrecunit="u")
+    drain(production.UnitMonths)
+    sources.land(
+        ALLOCATIONS,
+        dict(idrec="1", idrecunit="u", dttm="2024-02-01"),
+        dict(idrec="3", is_deleted=True),
+        synced_at="2025-02-01",
+    )
+    files = Path(output_dir).glob("*/data/*/part=*/*.parquet")
+    with unreadable([file for file in files if file.parent.name > "part=2024-03-01"]):
+        totals = drain(production.UnitMonths, compact_after=1)
+    expected = [("2024-02-01", 2), *((f"2024-{month:02}-01", 1) for month in range(4, 13))]
+    assert tuples(totals, "production_month", "record_count") == expected
+    assert any(Path(output_dir, "checkpoint/state").rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
