@@ -18,7 +18,7 @@ from pumpjack.operators.joins import Hop, keep_matching, lookup, walk_parents
 from pumpjack.operators.matching import Tier, attach_by_tiers
 from pumpjack.operators.ranking import best_per_key
 from pumpjack.operators.reshape import union_all
-from pumpjack.plans.model import Incremental, model
+from pumpjack.plans.model import Incremental, Origin, model
 from pumpjack.sources.tables import DRILLING_RECORDS
 from pumpjack.storage.layout import Layout
 
@@ -47,7 +47,7 @@ def report_days(reports: DataFrame) -> DataFrame:
     )
 
 
-@model(report_days, JOBS, key=["report_id"], shared=True)
+@model(report_days, JOBS, key=["report_id"], origin=Origin(REPORTS, {"job_id": JOBS}), shared=True)
 def report_jobs(reports: DataFrame, jobs: DataFrame) -> DataFrame:
     """All that a cost line inherits from its report and that report's job."""
     return lookup(reports, jobs, {"job_id": "idrec"}, {"job_category": "category", "job_synced_at": "synced_at"})

@@ -14,7 +14,7 @@ from pumpjack.operators.checks import not_null
 from pumpjack.operators.columns import clean_nulls, with_periods
 from pumpjack.operators.joins import Hop, lookup, walk_parents
 from pumpjack.operators.matching import resolve_polymorphic
-from pumpjack.plans.model import Incremental, model
+from pumpjack.plans.model import Incremental, Origin, model
 from pumpjack.storage.layout import Layout
 
 MEASURES = ["gross_value", "net_value", "gross_volume", "net_volume"]
@@ -35,7 +35,7 @@ ENTITY_KEYS = {
 }
 
 
-@model(ACCOUNTING_WELLS, key=["id"], shared=True)
+@model(ACCOUNTING_WELLS, key=["id"], origin=Origin(ACCOUNTING_WELLS), shared=True)
 def cost_centres(wells: DataFrame) -> DataFrame:
     """Accounting's wells as (id, code, name), like the other places that a ledger line can name."""
     return wells.select(
@@ -43,7 +43,7 @@ def cost_centres(wells: DataFrame) -> DataFrame:
     )
 
 
-@model(REVISIONS, DECKS, key=["deck_revision_id"], shared=True)
+@model(REVISIONS, DECKS, key=["deck_revision_id"], origin=Origin(REVISIONS, {"parent_id": DECKS}), shared=True)
 def deck_dates(revisions: DataFrame, decks: DataFrame) -> DataFrame:
     """The date from which each deck revision applies."""
     dated = lookup(revisions, decks, {"parent_id": "node_id"}, {"deck_effective_date": "effective_date"})

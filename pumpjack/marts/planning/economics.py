@@ -14,7 +14,7 @@ from pumpjack.operators.checks import not_null
 from pumpjack.operators.documents import json_number, parse_json
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.reshape import unpivot_metrics
-from pumpjack.plans.model import Incremental, model
+from pumpjack.plans.model import Incremental, Origin, model
 from pumpjack.sources.tables import PLANNING_DOCS
 from pumpjack.storage.layout import Layout
 
@@ -57,7 +57,7 @@ def _net(gains: list[str], costs: list[str]) -> Column:
     return sum(map(F.col, gains)) - sum(map(F.col, costs))
 
 
-@model(ONE_LINERS, key=["doc_id"], shared=True)
+@model(ONE_LINERS, key=["doc_id"], origin=Origin(ONE_LINERS), shared=True)
 def run_results(one_liners: DataFrame) -> DataFrame:
     """Each well's economic run with its headline results and its baseline's."""
     figures = [json_number(F.col("body")[key]).alias(name) for name, key in BODY_KEYS.items()]

@@ -41,11 +41,14 @@ def completion_days(allocations: DataFrame, units: DataFrame) -> DataFrame:
     resolved_units,
     key=["unit_id", "production_date"],
     checks=[not_null("unit_id"), not_null("production_date"), *WELL_CHECKS],
-    layout=Layout(period_of="production_date", cluster_by=["eid", "production_date"]),
+    layout=Layout(
+        period_of="production_date", bucket_by=["unit_id", "production_date"], cluster_by=["eid", "production_date"]
+    ),
     incremental=Incremental(
         LIVE_ALLOCATIONS,
         lookups={resolved_units: ["idrecunit"]},
         scope={"unit_id": "idrecunit", "production_date": "cast(dttm as date)"},
+        scope_day="production_date",
     ),
     shared=True,
 )

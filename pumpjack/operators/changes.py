@@ -65,6 +65,11 @@ def upsert(
     return drop_matching(target, replaced, replaced.columns, nulls_match=True).unionByName(changes)
 
 
+def net_counts(rows: DataFrame) -> DataFrame:
+    """Sum the signed counts `n` of otherwise equal rows, and keep those that do not cancel."""
+    return rows.groupBy(*(name for name in rows.columns if name != "n")).agg(F.sum("n").alias("n")).where("n != 0")
+
+
 def columns_change(stored: StructType, load: StructType, on_change: str) -> bool:
     """Whether a load's column names or types differ from a table's. With `fail` rather than `sync`, that raises."""
     if on_change not in ("sync", "fail"):

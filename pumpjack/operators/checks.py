@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, StructField
 
 from pumpjack.functions.aggregates import sum_where
 from pumpjack.functions.nulls import holds, or_zero, present
+from pumpjack.operators.changes import net_counts
 from pumpjack.operators.reshape import labelled_rows, union_tagged
 
 ERROR = "error"
@@ -67,20 +68,22 @@ def check_rows(rows: DataFrame, rules: Sequence[Rule], row_id: str) -> DataFrame
     return rows.select(labelled_rows("rule", findings)).withColumn("passed", F.col("failing_rows") == 0)
 
 
-def check_table(rows: DataFrame, key: Sequence[str], rules: Sequence[Rule] = ()) -> DataFrame:
+def check_table(rows: DataFrame, key: Sequence[str], rules: Sequence[Rule] = (), sign: str = "1") -> DataFrame:
     """Test the key and all rules in one scan: (rule, severity, checked_rows, failures).
 
-    The failures of `unique_key` are the key values that occur more than once.
+    The failures of `unique_key` are the key values that occur more than once. With a `sign` of 1 for rows that
+    enter a table and -1 for all that it had with the same keys, the result is how the table's findings change.
     """
-    counts = [F.count_if(rule.fails()).alias(f"_fails_{index}") for index, rule in enumerate(rules)]
-    per_key = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *counts)
-    failures = {UNIQUE_KEY: (ERROR, F.count_if(F.col("_rows") > 1))}
+    counts = [sum_where(rule.fails(), F.expr(sign)).alias(f"_fails_{index}") for index, rule in enumerate(rules)]
+    sides = F.count_if(F.expr(f"{sign} > 0")).alias("_entering"), F.count_if(F.expr(f"{sign} < 0")).alias("_leaving")
+    failures = {UNIQUE_KEY: (ERROR, F.expr("count_if(_entering > 1) - count_if(_leaving > 1)"))}
     failures |= {rule.name: (rule.severity, or_zero(F.sum(f"_fails_{index}"))) for index, rule in enumerate(rules)}
+    checked = or_zero(F.expr("sum(_entering - _leaving)"))
     findings = {
-        name: {"severity": F.lit(severity), "checked_rows": or_zero(F.sum("_rows")), "failures": count}
+        name: {"severity": F.lit(severity), "checked_rows": checked, "failures": count}
         for name, (severity, count) in failures.items()
     }
-    return per_key.select(labelled_rows("rule", findings))
+    return rows.groupBy(*key).agg(*sides, *counts).select(labelled_rows("rule", findings))
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
@@ -94,21 +97,30 @@ def check_references(children: DataFrame, parents: Mapping[str, DataFrame]) -> D
     `parents` maps each column to a one-column table of its distinct valid values. References are
     counted per value before they are joined.
     """
-    columns = {column: {"value": F.col(column).cast("string")} for column in parents}
-    used = children.select(labelled_rows("reference", columns)).where(present("value"))
+    return check_counted(count_references(children, list(parents)), parents)
+
+
+def count_references(children: DataFrame, columns: Sequence[str], sign: str = "1") -> DataFrame:
+    """How many rows have each value in each column: (reference, value, n). Rows may count against it by a `sign`."""
+    values = {column: {"value": F.col(column).cast("string"), "n": F.expr(sign)} for column in columns}
+    return net_counts(children.select(labelled_rows("reference", values)).where(present("value")))
+
+
+def check_counted(counts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of `check_references` from that of `count_references`."""
     valid = {
         column: keys.select(keys[0].cast("string").alias("value"), F.lit(True).alias("found"))
         for column, keys in parents.items()
     }
-    per_value = used.groupBy("reference", "value").count()
-    joined = per_value.join(union_tagged(valid, "reference"), ["reference", "value"], "left")
+    tested = counts.where(F.col("reference").isin(*parents))
+    joined = tested.join(union_tagged(valid, "reference"), ["reference", "value"], "left")
 
     def findings(column: str) -> dict[str, Column]:
         checked = F.col("reference") == column
         orphaned = checked & F.col("found").isNull()
         return {
-            "checked_rows": sum_where(checked, "count"),
-            "orphan_rows": sum_where(orphaned, "count"),
+            "checked_rows": sum_where(checked, "n"),
+            "orphan_rows": sum_where(orphaned, "n"),
             "orphan_keys": F.count_if(orphaned),
         }
 

@@ -1,19 +1,32 @@
-"""Testing a table's written files before they are published."""
+"""Testing a table's written files before they are published.
+
+A rebuilt or compacted table is tested in full. A merge is tested on what it changes: its own rows count for it,
+the stored rows of the same keys count against it, and the totals of the version before are carried forward.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pumpjack.operators.checks import ERROR, UNIQUE_KEY, Rule, check_references, check_table
-from pumpjack.plans.model import Model
+from pumpjack.operators.changes import net_counts
+from pumpjack.operators.checks import ERROR, UNIQUE_KEY, Rule, check_counted, check_table, count_references
+from pumpjack.plans.model import ForeignKey, Model
 from pumpjack.plans.warehouse import Warehouse
+from pumpjack.storage.keys import KeySet
+from pumpjack.storage.table import StoredTable, written_rows
+from pumpjack.storage.version import Version
 
 log = logging.getLogger(__name__)
 
+# The tally of how many rows name each value of a foreign key. Parents can leave without any row changing.
+REFERENCES = "references"
+
 
 class CheckResult(NamedTuple):
     """What one test found."""
@@ -35,23 +48,80 @@ class DataTestError(RuntimeError):
 
 def audit(warehouse: Warehouse, model: Model, rows: DataFrame, stored: Collection[Model] = ()) -> list[CheckResult]:
     """Run a model's tests on its rows. Failed warnings are logged; a failed error raises `DataTestError`."""
-    rules = [check for check in model.checks if isinstance(check, Rule)]
-    results = [CheckResult(*row) for row in check_table(rows, model.key, rules).collect()]
+    return _judged(model, [*_row_results(model, rows), *_reference_results(warehouse, model, stored, rows)])
+
+
+def tested(
+    warehouse: Warehouse, model: Model, table: StoredTable, draft: Version, stored: Collection[Model] = ()
+) -> Version:
+    """A draft with the results of its tests noted, which are always those of `audit` on all its rows."""
+    columns = [key.column for key in model.checks if isinstance(key, ForeignKey) and not key.child]
+    tests = [*(f"{rule.name} {rule.severity} {rule.fails()}" for rule in _rules(model)), *columns]
+    base = table.current()
+    is_merge = base and (base.compacted_at, base.paths()) == (draft.compacted_at, draft.paths())
+    if is_merge and base.notes.get("tests") == tests:
+        rows, tally = _differences(table, base, draft), base.tallies.get(REFERENCES)
+        found = _row_results(model, rows, "_sign")
+        results = [
+            new._replace(checked_rows=old.checked_rows + new.checked_rows, failures=old.failures + new.failures)
+            for old, new in zip(results_of(base), found)
+        ]
+    else:
+        rows, tally = table.read(draft).withColumn("_sign", F.lit(1)), None
+        results = _row_results(model, rows)
+
+    counts = None
+    if model.incremental and columns:
+        tally = table.extend_tally(tally, count_references(rows, columns, "_sign"))
+        draft, counts = replace(draft, tallies=draft.tallies | {REFERENCES: tally}), net_counts(table.read_tally(tally))
+    results = _judged(model, [*results, *_reference_results(warehouse, model, stored, rows, counts)])
+    checks = [result._asdict() for result in results]
+    return draft.noting(tests=tests, checks=checks, row_count=key_check(results).checked_rows)
+
+
+def results_of(version: Version) -> list[CheckResult]:
+    """The results with which a version was published."""
+    return [CheckResult(**check) for check in version.notes["checks"]]
+
+
+def key_check(results: Sequence[CheckResult]) -> CheckResult:
+    """The test of the key, whose `checked_rows` is the table's row count."""
+    return next(result for result in results if result.rule == UNIQUE_KEY)
+
+
+def _rules(model: Model) -> list[Rule]:
+    return [check for check in model.checks if isinstance(check, Rule)]
+
+
+def _differences(table: StoredTable, base: Version, draft: Version) -> DataFrame:
+    """The rows that a merge brings, with a `_sign` of 1, and those that it replaces or removes, with -1."""
+    changes = table.read_changes(draft, after=base.number)
+    replaced = table.read(base, keys=KeySet.counted(changes.select(*draft.key)))
+    return written_rows(changes).withColumn("_sign", F.lit(1)).unionByName(replaced.withColumn("_sign", F.lit(-1)))
 
+
+def _row_results(model: Model, rows: DataFrame, sign: str = "1") -> list[CheckResult]:
+    return [CheckResult(*row) for row in check_table(rows, model.key, _rules(model), sign).collect()]
+
+
+def _reference_results(
+    warehouse: Warehouse, model: Model, stored: Collection[Model], rows: DataFrame, counts: DataFrame | None = None
+) -> list[CheckResult]:
+    """Test the foreign keys on the rows, or on the `counts` of their references if those are known."""
+    results = []
     for check in model.references(stored):
-        children = warehouse.frame(check.child) if check.child else rows
-        parents = warehouse.frame(check.parent).select(*check.parent.key)
-        [found] = check_references(children, {check.column: parents}).collect()
+        used = counts
+        if check.child or counts is None:
+            used = count_references(warehouse.frame(check.child) if check.child else rows, [check.column])
+        [found] = check_counted(used, {check.column: warehouse.frame(check.parent).select(*check.parent.key)}).collect()
         results.append(CheckResult(f"{check.column}_exists", check.severity, found.checked_rows, found.orphan_rows))
+    return results
+
 
+def _judged(model: Model, results: list[CheckResult]) -> list[CheckResult]:
     failed = [result for result in results if result.failures]
     if any(result.severity == ERROR for result in failed):
         raise DataTestError(model.name, results)
     for result in failed:
         log.warning("%s: %s fails on %d of %d rows", model.name, result.rule, result.failures, result.checked_rows)
     return results
-
-
-def key_check(results: Sequence[CheckResult]) -> CheckResult:
-    """The test of the key, whose `checked_rows` is the table's row count."""
-    return next(result for result in results if result.rule == UNIQUE_KEY)

@@ -11,26 +11,30 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 
-from pumpjack.plans.audit import CheckResult, DataTestError, audit, key_check
+from pumpjack.plans.audit import CheckResult, DataTestError, results_of, tested
 from pumpjack.plans.incremental import IncrementalLoad, Load
 from pumpjack.plans.model import Model, Node, lineage
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.feed import Staged
 from pumpjack.storage.scratch import Scratch
-from pumpjack.storage.table import StoredTable, Version
+from pumpjack.storage.table import StoredTable
+from pumpjack.storage.version import Version
 
 log = logging.getLogger(__name__)
 
 BUILT, RESUMED, FAILED, SKIPPED = "built", "resumed", "failed", "skipped"
+# Stands among a build's loads where the incremental tables are to be compacted, however few changes they have.
+COMPACTION = None
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """How one step of a build ended."""
+    """How one step of a build ended, with an incremental table's published `versions` after each of its loads."""
 
     status: str
     checks: Sequence[CheckResult] = ()
     error: Exception | None = None
+    versions: Sequence[Version] = ()
 
 
 class BuildError(RuntimeError):
@@ -55,7 +59,7 @@ class Build:
     """Stores `tables` in a warehouse. Models above them that are not listed are computed as views.
 
     Attributes:
-        loads: The loads that each incremental table takes in turn.
+        loads: The loads that each incremental table takes in turn. It is compacted if they leave many changes.
         full_refresh: Rebuild incremental tables instead of merging into them.
         run_id: Names the run. Tables that a run of this name has finished are not built again.
         only_if_missing: Those of the tables that are left as they are if they have ever been published.
@@ -64,7 +68,7 @@ class Build:
 
     warehouse: Warehouse
     tables: Sequence[Model]
-    loads: Sequence[Load] = (Load(),)
+    loads: Sequence[Load | None] = (Load(),)
     full_refresh: bool = False
     run_id: str | None = None
     only_if_missing: Sequence[Model] = ()
@@ -82,6 +86,9 @@ class Build:
         finished = {model for model, table in stored.items() if self._is_finished(model, table)}
         steps = self._steps(stored, finished)
         slots = threading.Semaphore(self.parallelism)
+        for model in (stored.keys() & steps) - finished:
+            for records in model.incremental.followed if model.incremental else ():
+                self.warehouse.list_files(records.feed)
 
         def run_step(node: Node, parents: list[Future[Outcome]]) -> Outcome:
             if any(parent.result().status in (FAILED, SKIPPED) for parent in parents):
@@ -91,9 +98,10 @@ class Build:
                     if node not in stored:
                         self.warehouse.provide(node, scratch.keep(self.warehouse.compute(node)))
                         return Outcome(BUILT)
-                    if node not in finished:
-                        self._store(node, stored[node])
-                    return Outcome(RESUMED if node in finished else BUILT, self._adopt(node, stored[node]))
+                    if node in finished:
+                        return Outcome(RESUMED, self._adopt(node, stored[node]))
+                    versions = self._store(node, stored[node])
+                    return Outcome(BUILT, self._adopt(node, stored[node]), versions=versions)
             except Exception as error:
                 log.error("%s failed: %s", node.name, error)
                 return Outcome(FAILED, error.results if isinstance(error, DataTestError) else (), error)
@@ -108,20 +116,20 @@ class Build:
 
     def _steps(self, stored: Mapping[Model, StoredTable], finished: set[Model]) -> dict[Node, list[Node]]:
         """The tables and the inputs worth computing once, each with the steps that it has to wait for."""
-        in_parts = {
-            model
-            for model, table in stored.items()
-            if model.incremental and (self.loads[0].until or (not self.full_refresh and table.current()))
-        }
+        loaded = {model for model in stored if model.incremental and not self.full_refresh and stored[model].current()}
+        first_load = self.loads[0]
 
         def tested_against(node: Node) -> list[Node]:
             return [check.parent for check in node.references(self.tables)] if node in stored else []
 
         def reads_whole(node: Node) -> list[Node]:
-            """A load reads its lookups a second time, to notice changes, but may need only some of its facts."""
-            lookups = list(node.incremental.lookups) if node in stored and node.incremental else []
-            inputs = lookups if node in in_parts else self.warehouse.inputs_of(node)
-            return [] if node in finished else [*inputs, *lookups, *tested_against(node)]
+            """A load reads the lookups that it compares twice, but only a part of the others and of its facts."""
+            inputs = self.warehouse.inputs_of(node)
+            if node in stored and (spec := node.incremental):
+                is_backfill = node not in loaded and first_load.until
+                lookups = list(spec.lookups) if is_backfill and not first_load.with_parents else spec.compared
+                inputs = [*(lookups if is_backfill or node in loaded else inputs), *lookups]
+            return [] if node in finished else [*inputs, *tested_against(node)]
 
         def waits_for(node: Node) -> list[Node]:
             after = [table for table in node.after if table in stored] if isinstance(node, Model) else []
@@ -143,26 +151,35 @@ class Build:
         version = table.current() if self.run_id else None
         return version is not None and version.notes["run_id"] == self.run_id
 
-    def _store(self, model: Model, table: StoredTable) -> None:
+    def _store(self, model: Model, table: StoredTable) -> list[Version]:
         if not model.incremental:
             partitions_of = self.warehouse.frame(model.partitions_of) if model.partitions_of else None
             self._publish(model, table, table.write(self.warehouse.compute(model), partitions_of), self.run_id)
-            return
-        digest_folder, loads = None, self.loads if model in self.tables else [Load()]
+            return []
+        versions, is_compared, loads = [], False, self.loads if model in self.tables else [Load()]
         for number, load in enumerate(loads, start=1):
-            step = IncrementalLoad(self.warehouse, model, table, load, None if load.with_parents else digest_folder)
-            if draft := step.draft(None if self.full_refresh and number == 1 else table.current()):
-                self._publish(model, table, draft, self.run_id if number == len(loads) else None)
-            digest_folder = None if load.with_parents else step.digest_folder
+            if load is not COMPACTION:
+                step = IncrementalLoad(self.warehouse, model, table, load, is_compared)
+                if draft := step.draft(None if self.full_refresh and number == 1 else table.current()):
+                    self._publish(model, table, draft, self.run_id if number == len(loads) else None)
+                is_compared = step.is_compared
+            self._compact(model, table, 1 if load is COMPACTION else self.warehouse.settings.compact_after_loads)
+            versions.append(table.published())
+        return versions
+
+    def _compact(self, model: Model, table: StoredTable, min_merges: int) -> None:
+        base = table.published()
+        if base.loose_merges >= max(min_merges, 1):
+            draft = table.compacted(base, self.warehouse.buckets_for(model.incremental.facts.feed))
+            self._publish(model, table, draft, base.notes["run_id"])
 
     def _publish(self, model: Model, table: StoredTable, draft: Version, run_id: str | None) -> None:
-        checks = audit(self.warehouse, model, table.read(draft), self.tables)
-        row_count = key_check(checks).checked_rows
-        table.publish(draft.noting(run_id=run_id, row_count=row_count, checks=[c._asdict() for c in checks]))
-        log.info("published %s version %d with %d rows", model.name, draft.number, row_count)
+        draft = tested(self.warehouse, model, table, draft, self.tables)
+        table.publish(draft.noting(run_id=run_id))
+        log.info("published %s version %d with %d rows", model.name, draft.number, draft.notes["row_count"])
 
     def _adopt(self, model: Model, table: StoredTable) -> list[CheckResult]:
         """Let dependants read the published table, and return the results of its tests."""
         version = table.current()
         self.warehouse.provide(model, table.read(version))
-        return [CheckResult(**check) for check in version.notes["checks"]]
+        return results_of(version)

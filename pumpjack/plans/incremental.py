@@ -3,37 +3,39 @@
 A load's progress is noted in the table version that it produces. Rows and progress therefore become
 visible together, and a load that is stopped or repeated can neither lose nor double a change.
 
-Progress has two parts: a high-water mark for the facts, and a digest of the lookups (a hash of each of
-their rows), by which the next load finds the facts whose well, account or parent has changed. Those facts
-are looked for in the feed's staged table. Only a backfill, or a run without one, reads the raw history for them.
+Progress is what `Arrivals` notes, and up to three tallies: the digest and the index of the `lookups`, and the groups
+that each fact has been in. Facts that have to be loaded again are fetched from the feed's staged table by their id
+or their group. Only a backfill, or a run without that table, reads the raw history for them.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.dates import timestamp_literal
-from pumpjack.functions.nulls import present
-from pumpjack.operators.changes import NEWEST_FIRST, SYNCED_AT, changed_since, columns_change, high_water_marks
-from pumpjack.operators.joins import drop_matching, keep_matching
+from pumpjack.operators.changes import NEWEST_FIRST, SYNCED_AT, columns_change, net_counts
+from pumpjack.operators.joins import drop_matching
 from pumpjack.operators.ranking import best_per_key
 from pumpjack.operators.reshape import union_all
+from pumpjack.plans import lookups
+from pumpjack.plans.arrivals import Arrivals
 from pumpjack.plans.model import Model, lineage
 from pumpjack.plans.warehouse import Warehouse
+from pumpjack.storage.keys import KeySet
 from pumpjack.storage.scratch import Scratch
-from pumpjack.storage.table import StoredTable, Version
+from pumpjack.storage.table import StoredTable
+from pumpjack.storage.version import Tally, Version
 
-DIGEST_SCHEMA = "key_hash bigint, row_hash bigint"
-# Keys are ids and dates, so this many take some tens of megabytes.
-MAX_BROADCAST_KEYS = 500_000
-
-# For each kind of fact: its latest arrival time, and the number of raw rows that carry it.
-Marks = dict[str, dict[str, str | int]]
+DIGEST, INDEX, GROUPS = "lookup_digest", "lookup_index", "groups"
 
 
 @dataclass(frozen=True)
@@ -54,187 +56,168 @@ class Load:
 class IncrementalLoad:
     """One load of one table.
 
-    `digest_folder` holds the digest of the lookups as this load sees them, once that is known. Handing
-    it from load to load saves comparing lookups that cannot have changed within a run.
+    `is_compared` tells whether the table's digest is known to match the lookups of this run. Handing it from
+    load to load saves comparing lookups that cannot have changed in between.
     """
 
     def __init__(
-        self, warehouse: Warehouse, model: Model, table: StoredTable, load: Load, digest_folder: str | None = None
+        self, warehouse: Warehouse, model: Model, table: StoredTable, load: Load, is_compared: bool = False
     ) -> None:
         self.model = model
         self.table = table
         self.load = load
-        self.digest_folder = digest_folder
         self.spec = model.incremental
         self.facts = model.incremental.facts
 
-        raw = warehouse.frame(self.facts.feed)
+        self.fact_source = warehouse
         if load.until:
-            raw = raw.where(F.col(SYNCED_AT) < timestamp_literal(load.until))
-        self.history = self.facts.history(raw)
-        self.warehouse = warehouse.replacing(self.facts.feed, raw) if load.with_parents else warehouse
-        self.lookups = {node: self.warehouse.frame(node) for node, referring in self.spec.lookups.items() if referring}
-        uses_staged = warehouse.is_stored(self.facts) and not load.until
-        self.staged_table = warehouse.table(warehouse.staging[self.facts.feed]) if uses_staged else None
-        self.searched = warehouse.frame(self.facts) if uses_staged else self.history
+            raw = warehouse.frame(self.facts.feed).where(F.col(SYNCED_AT) < timestamp_literal(load.until))
+            self.fact_source = warehouse.replacing(self.facts.feed, raw)
+        self.warehouse = self.fact_source if load.with_parents else warehouse
+        self.sources = dict.fromkeys(self.spec.followed, self.warehouse) | {self.facts: self.fact_source}
+        self.is_compared = is_compared and not (load.with_parents and self.facts.feed in lineage(self.spec.compared))
 
     def draft(self, base: Version | None) -> Version | None:
         """The version that follows `base`, or None if the load brings nothing new.
 
         A table that is empty, or whose columns, logic or settings have changed, is backfilled in its own layout.
-        So is one with a `scope` if other runs have both loaded and compacted its staged feed since its last load.
         """
         if base is None:
             return self._rebuild(base)
         if self.load.until and self.load.until.isoformat() <= base.notes["loaded_until"]:
             return None
-        arrived = self._arrivals(base)
-        rows = self._rows(self.facts.stage(arrived))
-        is_altered = columns_change(base.columns, rows.schema, self.spec.on_schema_change)
+        is_altered = columns_change(base.columns, self.warehouse.columns(self.model), self.spec.on_schema_change)
         is_altered |= base.notes["definition"] != self._definition()
         if is_altered and self.spec.update_columns is not None:
             raise ValueError(f"{self.model.name} has changed, and only a full refresh may drop what it first loaded")
         if is_altered or base.notes["row_count"] == 0:
             return self._rebuild(base)
         with Scratch(self.warehouse.spark) as scratch:
-            return self._merge_changes(base, arrived, rows, scratch)
+            return self._merge_changes(base, scratch)
 
     def _rebuild(self, base: Version | None) -> Version:
-        rows = self._rows(self.facts.stage(self.history)) if self.load.until else self.warehouse.compute(self.model)
-        return self._with_progress(self.table.write(rows, layout=base and base.layout), self._marks(self.history))
-
-    def _arrivals(self, base: Version) -> DataFrame:
+        layout = base.layout if base else self.model.layout
+        if not layout.bucket_by and list(self.model.key) == self.facts.key:
+            layout = replace(layout, bucket_by=self.facts.key)
+        layout = replace(layout, buckets=max(layout.buckets, self.warehouse.buckets_for(self.facts.feed)))
+        inputs = self.warehouse
+        if self.load.until:
+            inputs = inputs.replacing(self.facts, self.fact_source.frame(self.facts))
+        rows = inputs.compute(self.model)
+        entries = self._entries(self.fact_source.versions(self.facts))
+        if self.spec.compared:
+            entries[DIGEST] = lookups.digest(self.spec, self.warehouse)
+        return self._with_progress(lambda: self.table.write(rows, layout=layout), Arrivals(self.sources), {}, entries)
+
+    def _merge_changes(self, base: Version, scratch: Scratch) -> Version | None:
         lookback = timedelta(hours=self.warehouse.settings.lookback_hours)
-        again_from = datetime.combine(self.load.since or date.max, time.min)
-        starts = {kind: min(_time_of(mark) - lookback, again_from) for kind, mark in base.notes["marks"].items()}
-        return changed_since(self.history, self._stream(), dict.fromkeys(self.facts.kinds) | starts)
-
-    def _merge_changes(self, base: Version, arrived: DataFrame, rows: DataFrame, scratch: Scratch) -> Version | None:
-        """`rows` are those of the arrivals alone, which hold the newest version of every record that has changed."""
-        marks = base.notes["marks"] | self._marks(arrived)
-        outdated = self._ids_with_changed_lookups(base)
-        takes_again = self.warehouse.settings.lookback_hours or self.load.since
-        if marks == base.notes["marks"] and not takes_again:
-            if outdated is None:
-                return None
-            arrived = arrived.limit(0)
-
+        arrivals = Arrivals(self.sources, base.notes["progress"], lookback, self.load.since)
+        arrived = arrivals.of(self.facts)
+        entries = {} if arrived is None else self._entries(arrived)
+        changed = list(lookups.traced_changes(self.spec, self.warehouse, arrivals, scratch))
+        if (differences := self._digest_differences(base, scratch)) is not None:
+            entries[DIGEST] = differences
+            changed.append(differences.select("key_hash"))
+
+        if arrived is None and not changed:
+            progress = arrivals.progress()
+            is_same = progress == base.notes["progress"]
+            return None if is_same else self._noted(replace(base, number=base.number + 1), progress)
+        if arrived is None:
+            arrived = self.facts.history(self.fact_source.frame(self.facts.feed)).limit(0)
+        outdated = None
+        if changed:
+            keys = KeySet.computed(union_all(changed), scratch)
+            outdated = keys.matching(self.table.read_tally(base.tallies[INDEX])).select(*self.facts.key)
+        merge = partial(self._merge, base, arrived, outdated, scratch)
+        return self._with_progress(merge, arrivals, base.tallies, entries)
+
+    def _merge(self, base: Version, arrived: DataFrame, outdated: DataFrame | None, scratch: Scratch) -> Version:
+        """Merge the rows of the facts that have `arrived`, and of those whose lookups have left them `outdated`."""
         key = self.facts.key
         replaced = arrived.select(*key)
         if self.spec.scope:
-            if self._missed_staged_changes(base):
-                return self._rebuild(base)
-            ids = replaced if outdated is None else replaced.union(outdated)
-            replaced, rows = self._recompute_groups(base, _key_set(ids, scratch), scratch)
-        elif outdated is not None:
-            outdated = _key_set(drop_matching(outdated, replaced, key), scratch)
-            rows = self._rows(self.facts.stage(arrived).unionByName(self._live(outdated)))
-            replaced = replaced.union(outdated)
+            ids = KeySet.computed(replaced if outdated is None else replaced.union(outdated), scratch)
+            earlier = ids.matching(self.table.read_tally(base.tallies[GROUPS]))
+            groups = KeySet.computed(earlier.unionByName(self._groups(arrived)).select(*self.spec.scope), scratch)
+            facts = self._members(groups, scratch)
+            replaced = groups.rows if set(groups.columns) == set(base.key) else self.table.read(base, keys=groups)
         elif self.spec.update_columns is not None:
             # A version that is read again must not overwrite anything a second time.
-            unseen = drop_matching(best_per_key(arrived, key, NEWEST_FIRST), self.table.read(base), [*key, SYNCED_AT])
-            unseen = scratch.keep(unseen)
-            replaced, rows = unseen.select(*key), self._rows(self.facts.stage(unseen))
-        return self._with_progress(self.table.merge(base, rows, replaced, self.spec.update_columns), marks)
-
-    def _with_progress(self, draft: Version, marks: Marks) -> Version:
-        return replace(draft, side_folder=self._save_digest()).noting(
-            marks=marks,
-            loaded_until=(self.load.until or date.max).isoformat(),
-            definition=self._definition(),
-            staged_version=self.staged_table.published().number if self.staged_table else 0,
-        )
-
-    def _live(self, ids: DataFrame) -> DataFrame:
-        """The staged facts with some ids."""
-        found = keep_matching(self.searched, ids, self.facts.key)
-        return found if self.staged_table else self.facts.stage(found)
-
-    def _missed_staged_changes(self, base: Version) -> bool:
-        """Whether the staged table has settled changes since the last load, and so forgotten the groups they left."""
-        return bool(self.staged_table) and 0 < base.notes["staged_version"] < self.staged_table.published().compacted_at
-
-    def _recompute_groups(self, base: Version, ids: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """The groups that the changed records belong or belonged to, and those groups' new rows."""
-        key, scope = self.facts.key, list(self.spec.scope)
-        membership = [*key, *(F.expr(sql).alias(name) for name, sql in self.spec.scope.items())]
-        versions = self.history
-        if self.staged_table and base.notes["staged_version"]:
-            versions = self.facts.history(self.staged_table.read_history(self.staged_table.published()))
-        groups = _key_set(keep_matching(versions.select(*membership), ids, key).select(*scope), scratch)
-        members = keep_matching(self.searched.select(*membership), groups, scope, nulls_match=True)
-        rows = self._rows(self._live(_key_set(members.select(*key), scratch)))
-        return groups, keep_matching(rows, groups, scope, nulls_match=True)
-
-    def _ids_with_changed_lookups(self, base: Version) -> DataFrame | None:
-        """Facts that refer to a lookup row which is not what it was at the last load; None if no row differs."""
-        if base.side_folder == self.digest_folder:
+            stored = self.table.read(base, keys=KeySet.computed(replaced, scratch))
+            replaced = scratch.keep(drop_matching(best_per_key(arrived, key, NEWEST_FIRST), stored, [*key, SYNCED_AT]))
+            facts = self.facts.stage(replaced)
+        else:
+            facts = self.facts.stage(arrived)
+        if outdated is not None and not self.spec.scope:
+            ids = KeySet.computed(drop_matching(outdated, replaced, key), scratch)
+            facts, replaced = facts.unionByName(self.fact_source.live(self.facts, ids)), union_all([replaced, ids.rows])
+        rows = lookups.narrowed(self.spec, self.warehouse, facts, scratch).compute(self.model)
+        return self.table.merge(base, rows, replaced, self.spec.update_columns)
+
+    def _members(self, groups: KeySet, scratch: Scratch) -> DataFrame:
+        """The live facts of some groups. Of a staged table laid out by their day, only those periods are read."""
+
+        def in_groups(facts: DataFrame) -> DataFrame:
+            scope = {name: F.expr(sql) for name, sql in self.spec.scope.items()}
+            return groups.matching(facts.withColumns(scope)).selectExpr(*facts.columns)
+
+        source = self.fact_source
+        if not source.is_stored(self.facts):
+            ids = KeySet.computed(in_groups(source.versions(self.facts)).select(*self.facts.key), scratch)
+            return in_groups(source.live(self.facts, ids))
+        if not self.spec.scope_day:
+            return in_groups(source.frame(self.facts))
+        staged = source.table(source.staging[self.facts.feed])
+        periods = replace(staged.published().layout, period_of=self.spec.scope_day).labels_of(groups.rows)
+        return in_groups(self.facts.history(staged.read(partitions=periods)))
+
+    def _groups(self, versions: DataFrame) -> DataFrame:
+        scope = [f"{sql} as {name}" for name, sql in self.spec.scope.items()]
+        return versions.selectExpr(*self.facts.key, *scope, "1L as n")
+
+    def _entries(self, versions: DataFrame) -> dict[str, DataFrame]:
+        """What some versions of facts add to the tallies."""
+        entries = {GROUPS: self._groups(versions)} if self.spec.scope else {}
+        if any(self.spec.lookups.values()):
+            entries[INDEX] = lookups.index_entries(self.spec, versions)
+        return entries
+
+    def _digest_differences(self, base: Version, scratch: Scratch) -> DataFrame | None:
+        if self.is_compared or not self.spec.compared:
             return None
-        before = self._read_digest(base.side_folder)
-        if _changed_keys(before, self._digest()).isEmpty():
-            self.digest_folder = base.side_folder
-            return None
-        references = [
-            _key_hash(node.name, [columns] if isinstance(columns, str) else list(columns))
-            for node, referring in self.spec.lookups.items()
-            for columns in referring
-        ]
-        used = self.searched.select(*self.facts.key, F.explode(F.array(*references)).alias("key_hash"))
-        changed = _changed_keys(before, self._read_digest(self._save_digest()))
-        return keep_matching(used, changed, "key_hash").select(*self.facts.key)
-
-    def _digest(self) -> DataFrame:
-        """Sixteen bytes for each lookup row, enough to tell later whether it has changed."""
-        row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
-        return union_all(
-            rows.select(_key_hash(node.name, list(node.key)).alias("key_hash"), row_hash.alias("row_hash"))
-            for node, rows in self.lookups.items()
-        )
-
-    def _save_digest(self) -> str | None:
-        if self.lookups and self.digest_folder is None:
-            folder = self.table.new_folder()
-            self._digest().write.parquet(f"{self.table.location.path}/{folder}")
-            self.digest_folder = folder
-        return self.digest_folder
-
-    def _read_digest(self, folder: str) -> DataFrame:
-        return self.warehouse.spark.read.schema(DIGEST_SCHEMA).parquet(f"{self.table.location.path}/{folder}")
-
-    def _rows(self, staged: DataFrame) -> DataFrame:
-        return self.warehouse.replacing(self.facts, staged).compute(self.model)
-
-    def _stream(self) -> Column:
-        """Each kind is replicated on its own and may run behind the others, so each has its own mark."""
-        return F.col("kind") if "kind" in self.history.columns else F.lit(self.facts.name)
-
-    def _marks(self, rows: DataFrame) -> Marks:
-        marks = high_water_marks(rows, self._stream()).withColumn("mark", F.col("mark").cast("string"))
-        return {row["stream"]: {"at": row["mark"], "rows": row["rows"]} for row in marks.collect()}
+        self.is_compared = True
+        before = self.table.read_tally(base.tallies[DIGEST]).withColumn("n", -F.col("n"))
+        differences = scratch.keep(net_counts(before.union(lookups.digest(self.spec, self.warehouse))))
+        return None if differences.isEmpty() else differences
+
+    def _with_progress(
+        self,
+        write: Callable[[], Version],
+        arrivals: Arrivals,
+        tallies: Mapping[str, Tally],
+        entries: Mapping[str, DataFrame],
+    ) -> Version:
+        """Write the rows and the tallies' new entries side by side."""
+        in_this_job_group = inheritable_thread_target(self.warehouse.spark)
+        extend = in_this_job_group(self.table.extend_tally)
+        with ThreadPoolExecutor() as threads:
+            extended = {name: threads.submit(extend, tallies.get(name), rows) for name, rows in entries.items()}
+            progress = threads.submit(in_this_job_group(arrivals.progress))
+            draft = write()
+        self.is_compared = True
+        tallies = {**tallies, **{name: tally.result() for name, tally in extended.items()}}
+        return self._noted(replace(draft, tallies=tallies), progress.result())
+
+    def _noted(self, draft: Version, progress: Mapping[str, object]) -> Version:
+        until = self.load.until or date.max
+        return draft.noting(progress=progress, loaded_until=until.isoformat(), definition=self._definition())
 
     def _definition(self) -> str:
-        """A digest of what turns a fact into its rows. A change in what makes the lookups shows in their rows."""
-        path = [node for node in lineage([self.model]) if isinstance(node, Model) and self.facts in lineage([node])]
+        """A digest of what turns records into rows. A change in what makes the other lookups shows in their digest."""
+        models = [node for node in lineage([self.model]) if isinstance(node, Model)]
+        path = [node for node in models if self.facts in lineage([node]) or node in lineage(self.spec.origins)]
         settings = [getattr(self.warehouse.settings, name) for node in path for name in node.setting_names]
-        parts = self.spec.revision, [node.logic for node in path], settings, sorted(node.name for node in self.lookups)
+        references = [(node.name, list(named), node in self.spec.origins) for node, named in self.spec.lookups.items()]
+        parts = self.spec.revision, [node.logic for node in path], settings, sorted(references), self.spec.scope
         return hashlib.sha256(repr(parts).encode()).hexdigest()
-
-
-def _key_set(keys: DataFrame, scratch: Scratch) -> DataFrame:
-    """The distinct keys, stored and counted. Few are broadcast and spare the facts a shuffle; none spare the scan."""
-    keys = scratch.keep(keys.distinct())
-    if not (count := keys.count()):
-        return keys.limit(0)
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
-
-
-def _time_of(mark: dict[str, str | int]) -> datetime:
-    return datetime.fromisoformat(mark["at"])
-
-
-def _key_hash(lookup_name: str, columns: list[str]) -> Column:
-    return F.when(present(*columns), F.xxhash64(F.lit(lookup_name), *(F.col(name).cast("string") for name in columns)))
-
-
-def _changed_keys(before: DataFrame, now: DataFrame) -> DataFrame:
-    return before.union(now).groupBy("key_hash", "row_hash").count().where(F.col("count") == 1).select("key_hash")

@@ -31,6 +31,24 @@ class ForeignKey:
     if_stored: bool = False
 
 
+@dataclass(frozen=True)
+class Origin:
+    """Where each row of a lookup comes from, so that loads need neither compute nor compare all of them.
+
+    Attributes:
+        records: The row is made from the one of these whose id is its key.
+        parents: Columns of that record, each with the records that it names and that the row also draws on.
+    """
+
+    records: Staged
+    parents: Mapping[str, Staged] = field(default_factory=dict)
+
+    @property
+    def inputs(self) -> list[Staged]:
+        """The records and their parents."""
+        return [self.records, *self.parents.values()]
+
+
 @dataclass(frozen=True)
 class Incremental:
     """How a stored table follows its feed, so that it always equals a full rebuild.
@@ -42,6 +60,7 @@ class Incremental:
             an input without such columns never causes that.
         scope: For a table whose rows each draw on several facts: the table's columns that name such a
             group, with the SQL that gives them for a raw fact. Touched groups are recomputed whole.
+        scope_day: The one of those columns that is the day by which the feed's staged table is laid out, if any is.
         on_schema_change: `sync` backfills the table when the model's columns change, and `fail` refuses the load.
         revision: Raise it to backfill after changing a helper or constant. Edits of the models themselves are noticed.
         update_columns: For a table that keeps rows as they were first loaded, and so is no rebuild's equal: the
@@ -51,10 +70,27 @@ class Incremental:
     facts: Staged
     lookups: Mapping[Staged | Model, Sequence[str | tuple[str, ...]]] = field(default_factory=dict)
     scope: Mapping[str, str] | None = None
+    scope_day: str | None = None
     on_schema_change: str = "sync"
     revision: int = 1
     update_columns: Sequence[str] | None = None
 
+    @property
+    def origins(self) -> dict[Model, Origin]:
+        """The lookups that pass on the changes of their own records."""
+        models = [node for node, referring in self.lookups.items() if referring and isinstance(node, Model)]
+        return {node: node.origin for node in models if node.origin}
+
+    @property
+    def compared(self) -> list[Staged | Model]:
+        """The lookups whose changes are found by comparing all their rows."""
+        return [node for node, referring in self.lookups.items() if referring and node not in self.origins]
+
+    @property
+    def followed(self) -> list[Staged]:
+        """All records whose arrivals a load takes."""
+        return [self.facts, *(records for origin in self.origins.values() for records in origin.inputs)]
+
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Model:
@@ -65,6 +101,7 @@ class Model:
         key: The columns that identify a row. Their uniqueness is tested whenever the model is stored.
         purpose: What the result is, in a sentence.
         checks: Further tests of the stored table.
+        origin: For a lookup that grows with its facts: the records that each of its rows is made from.
         partitions_of: A raw table each of whose partitions gets a folder, even if no row of it is left.
         shared: Whether a build that needs this view more than once should compute it only once.
         stored_apart: Whether this view only stacks its inputs, each of which is a table of its own.
@@ -79,16 +116,21 @@ class Model:
     layout: Layout = Layout()
     checks: Sequence[Rule | ForeignKey] = ()
     incremental: Incremental | None = None
+    origin: Origin | None = None
     partitions_of: Feed | None = None
     shared: bool = False
     stored_apart: bool = False
     after: Sequence[Model] = ()
 
     def __post_init__(self) -> None:
+        unfollowed = set()
         if self.incremental:
-            unfollowed = set(_side_inputs(self, self.incremental.facts)) - self.incremental.lookups.keys()
-            if unfollowed:
-                raise ValueError(f"{self.name} would miss changes of {sorted(node.name for node in unfollowed)}")
+            unfollowed |= set(_side_inputs(self, self.incremental.facts)) - self.incremental.lookups.keys()
+        if self.origin:
+            traceable = {records for records in self.origin.inputs if records.feed.marker}
+            unfollowed |= {node for node in lineage(self.inputs) if isinstance(node, Staged)} - traceable
+        if unfollowed:
+            raise ValueError(f"{self.name} would miss changes of {sorted(node.name for node in unfollowed)}")
 
     def __call__(self, *frames: DataFrame, **settings: Any) -> DataFrame:
         return self.transform(*frames, **settings)

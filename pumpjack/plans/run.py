@@ -17,6 +17,7 @@ from pumpjack.plans.audit import audit
 from pumpjack.plans.build import Build
 from pumpjack.plans.incremental import Load
 from pumpjack.plans.model import Model
+from pumpjack.plans.staging import change_feeds_of
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.settings import Settings
 from pumpjack.sources.feed import Feed
@@ -71,7 +72,8 @@ def catch_up(
     arrivals are touched. Loads that the table has had are passed over.
     `with_parents` lets the facts' parents in the same feed arrive load by load too.
     """
-    warehouse = Warehouse(spark, source_dir, output_dir, Settings(**settings), [table.incremental.facts.feed])
+    staged = [records for records in change_feeds_of([table]) if records.feed == table.incremental.facts.feed]
+    warehouse = Warehouse(spark, source_dir, output_dir, Settings(**settings), staged)
     if cutoffs is None:
         last_month = month_before(warehouse.settings.as_of)
         cutoffs = [month_before(last_month), last_month]

@@ -3,44 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame
 
-from pumpjack.plans.model import Incremental, Model, lineage
+from pumpjack.plans.model import Incremental, Model, Node, inputs_of, lineage
 from pumpjack.sources.feed import Feed, Staged
-from pumpjack.sources.tables import ALLOCATIONS, CHANGE_FEEDS, LEDGER_LINES
+from pumpjack.sources.tables import ALLOCATIONS, LEDGER_LINES
 from pumpjack.storage.layout import Layout
 
 # The other feeds hold several kinds of record, and their readers want only a few.
 LAYOUTS = {
     LEDGER_LINES: Layout(period_of="journal_date", cluster_by=["company_id", "account_id", "journal_date"]),
-    ALLOCATIONS: Layout(period_of="dttm", cluster_by=["idrecunit", "dttm"]),
+    ALLOCATIONS: Layout(period_of="dttm", grain="month", cluster_by=["idrecunit", "dttm"]),
 }
-BY_KIND = Layout(partition_by="kind")
 
 
 class FromRaw(Staged):
-    """Live records that are staged from the raw feed even where a stored table has them."""
+    """Live records with all columns of their feed, staged from the raw feed even where a stored table has them."""
+
+    def history(self, raw: DataFrame) -> DataFrame:
+        return self.of_kinds(raw)
 
 
 def _as_staged(records: DataFrame) -> DataFrame:
     return records
 
 
-STAGED_TABLES = {
-    feed: Model(
+@cache
+def staged_table(records: Staged) -> Model:
+    """The table of a feed's live records, as a run loads it that needs these kinds.
+
+    It is the same table for all runs. Each kind has its own progress, and is caught up by the next run that needs it.
+    """
+    feed, source = records.feed, FromRaw(records.feed, records.kinds)
+    return Model(
         f"staged/{feed.name}",
         _as_staged,
-        [FromRaw(feed)],
+        [source],
         key=[feed.id],
         purpose=f"The live records of {feed.name} with all their columns.",
-        layout=LAYOUTS.get(feed, BY_KIND),
-        incremental=Incremental(FromRaw(feed)),
+        layout=LAYOUTS.get(feed, Layout(partition_by="kind", cluster_by=[feed.id])),
+        incremental=Incremental(source),
     )
-    for feed in CHANGE_FEEDS
-}
 
 
-def change_feeds_of(tables: Iterable[Model]) -> list[Feed]:
-    """The change feeds that some tables are made from."""
-    return [node for node in lineage(tables) if node in STAGED_TABLES]
+def change_feeds_of(tables: Iterable[Model]) -> list[Staged]:
+    """For each change feed, the records that some tables are made from or tested against."""
+
+    def parents(node: Node) -> list[Node]:
+        return [*inputs_of(node), *(key.parent for key in (node.references() if isinstance(node, Model) else ()))]
+
+    used: dict[Feed, list[tuple[str, ...]]] = {}
+    for node in lineage(tables, parents):
+        if isinstance(node, Staged) and node.feed.marker:
+            used.setdefault(node.feed, []).append(node.kinds)
+    return [feed.staged(*sorted(set().union(*kinds)) if all(kinds) else ()) for feed, kinds in used.items()]

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pumpjack.plans.model import Model, Node, inputs_of, lineage
-from pumpjack.plans.staging import STAGED_TABLES, FromRaw
+from pumpjack.plans.staging import FromRaw, staged_table
 from pumpjack.settings import Settings
 from pumpjack.sources.feed import Feed, Staged
+from pumpjack.sources.listing import FeedListing
+from pumpjack.storage.files import Location
+from pumpjack.storage.keys import KeySet
 from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable
 
@@ -18,7 +23,8 @@ from pumpjack.storage.table import StoredTable
 class Warehouse:
     """One run's view of the data. Each raw table is listed once, so all models see the same files.
 
-    The live records of `staged_feeds` are read from stored tables, which a build brings up to date first.
+    The live records of `staged_feeds`, each a whole feed or some of its kinds, are read from stored tables,
+    which a build brings up to date first.
     """
 
     def __init__(
@@ -27,14 +33,18 @@ class Warehouse:
         source_dir: str,
         output_dir: str | None = None,
         settings: Settings | None = None,
-        staged_feeds: Collection[Feed] = (),
+        staged_feeds: Collection[Feed | Staged] = (),
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.settings = settings or Settings()
-        self.staging = {feed: STAGED_TABLES[feed] for feed in staged_feeds}
+        self._staged = [node.staged() if isinstance(node, Feed) else node for node in staged_feeds]
+        self.staging = {records.feed: staged_table(records) for records in self._staged}
+        self.listings: dict[Feed, FeedListing] = {}
         self._output_dir = output_dir
         self._frames: dict[Node, DataFrame] = {}
+        self._provided: set[Node] = set()
+        self._columns: dict[Model, StructType] = {}
 
     @cached_property
     def output_dir(self) -> str:
@@ -47,24 +57,62 @@ class Warehouse:
             self._frames.setdefault(node, self.compute(node))
         return self._frames[node]
 
+    def columns(self, model: Model) -> StructType:
+        """A model's columns, which are the same whichever rows it is given."""
+        return self._columns.get(model) or self.compute(model).schema
+
+    def list_files(self, feed: Feed) -> None:
+        """Note a feed's files in `listings`, unless it has been read already or other rows stand in for it."""
+        if feed not in self._frames:
+            self.listings[feed] = FeedListing(self.spark, feed.path(self.source_dir))
+            self.frame(feed)
+
     def provide(self, node: Node, rows: DataFrame) -> None:
         """Make everything that is computed from now on read these rows for the node."""
         self._frames[node] = rows
+        self._provided.add(node)
+        self.listings.pop(node, None)
+
+    def is_provided(self, node: Node) -> bool:
+        """Whether a node's rows are at hand, rather than a plan that computes them."""
+        return node in self._provided
 
     def forget_views(self, keep: Collection[Node]) -> None:
         """Forget all rows but those of raw tables and of `keep`, as they may lean on expired scratch data."""
         self._frames = {node: rows for node, rows in self._frames.items() if isinstance(node, Feed) or node in keep}
+        self._provided.intersection_update(self._frames)
 
     def replacing(self, source: Node, rows: DataFrame) -> Warehouse:
         """The same warehouse, except that `rows` stand in for a source in all that is computed from it."""
-        other = Warehouse(self.spark, self.source_dir, self.output_dir, self.settings, self.staging.keys() - {source})
+        staged = [records for records in self._staged if records.feed != source]
+        other = Warehouse(self.spark, self.source_dir, self.output_dir, self.settings, staged)
         other._frames = {node: known for node, known in self._frames.copy().items() if source not in lineage([node])}
+        other._provided = self._provided.copy().intersection(other._frames)
+        other.listings, other._columns = dict(self.listings), self._columns
         other.provide(source, rows)
         return other
 
     def is_stored(self, node: Node) -> bool:
-        """Whether a node is the live records of a staged feed."""
-        return isinstance(node, Staged) and not isinstance(node, FromRaw) and node.feed in self.staging
+        """Whether a node is live records that this run keeps in a staged table."""
+        if not isinstance(node, Staged) or isinstance(node, FromRaw) or node.feed not in self.staging:
+            return False
+        kinds = self.staging[node.feed].incremental.facts.kinds
+        return not kinds or set() < set(node.kinds) <= set(kinds)
+
+    def versions(self, records: Staged) -> DataFrame:
+        """Rows that can be scanned without a shuffle, and among which is the live version of each record."""
+        return self.frame(records) if self.is_stored(records) else records.history(self.frame(records.feed))
+
+    def live(self, records: Staged, ids: KeySet | None = None) -> DataFrame:
+        """The live records, or only those with some ids."""
+        if self.is_stored(records):
+            return records.history(self.table(self.staging[records.feed]).read(None, records.kinds or None, ids))
+        return records.stage(ids.matching(self.versions(records)) if ids else self.versions(records))
+
+    def buckets_for(self, feed: Feed) -> int:
+        """How many buckets a table of a feed's records needs; a power of two, so that it seldom grows."""
+        size = Location(self.spark, feed.path(self.source_dir)).size()
+        return 2 ** math.ceil(math.log2(max(size / self.settings.bucket_bytes, 1)))
 
     def inputs_of(self, node: Node) -> Sequence[Node]:
         """What a node is computed from in this run."""
@@ -74,12 +122,13 @@ class Warehouse:
         """A lazy plan for a node over its inputs' rows."""
         if isinstance(node, Feed):
             return node.read(self.spark, self.source_dir)
-        if self.is_stored(node):
-            return node.history(self.table(self.staging[node.feed]).read(partitions=node.kinds or None))
-        inputs = [self.frame(parent) for parent in inputs_of(node)]
         if isinstance(node, Staged):
-            return node.stage(node.history(*inputs))
-        return node(*inputs, **{name: getattr(self.settings, name) for name in node.setting_names})
+            return self.live(node)
+        settings = {name: getattr(self.settings, name) for name in node.setting_names}
+        rows = node(*map(self.frame, node.inputs), **settings)
+        if node.incremental and node not in self._columns:
+            self._columns[node] = rows.schema
+        return rows
 
     def table(self, model: Model) -> StoredTable:
         """The place where a model is stored."""

@@ -40,7 +40,9 @@ class Settings:
         contact_masks: The masking policy for each personal column of the shared contact list.
         lookback_hours: How far behind its high-water mark an incremental load starts reading, for
             feeds whose rows can become visible some time after their arrival stamp.
-        compact_after_loads: The scheduled build compacts a table once so many loads have left changes in it.
+        compact_after_loads: A build compacts a table once so many loads have left changes in it.
+        bucket_bytes: An incremental table gets a hash bucket for this much of its raw feed when it is written or
+            compacted, unless it declares more.
     """
 
     as_of: date = DEFAULT_AS_OF
@@ -61,6 +63,7 @@ class Settings:
     contact_masks: Mapping[str, str] = field(default_factory=DEFAULT_CONTACT_MASKS.copy)
     lookback_hours: float = 0
     compact_after_loads: int = 14
+    bucket_bytes: int = 2**30
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:

@@ -26,6 +26,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def absolute(self) -> Location:
+        """The same place by a path that does not depend on the working folder."""
+        if self.hadoop_path.isAbsolute():
+            return self
+        return Location(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self.file_system.exists(self.hadoop_path)

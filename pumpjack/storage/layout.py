@@ -21,6 +21,10 @@ GRAINS = {"year": {"month": 1, "day": 1}, "month": {"day": 1}, "day": {}}
 
 # Small row groups let statistics skip more of a sorted file, and let several tasks share one.
 ROWS_PER_ROW_GROUP = 2**17
+# A lookup in the column by which a file is sorted reads one page of it.
+ROWS_PER_PAGE = 2**10
+# What a changed row costs a table of plain files at most.
+ROWS_PER_PLAIN_FILE = 2**20
 
 
 @dataclass(frozen=True)
@@ -30,15 +34,20 @@ class Layout:
     Attributes:
         period_of: Date column; each of its periods is a partition with a folder of its own.
         grain: The length of those periods.
-        partition_by: Alternatively, a text column each of whose values is a partition.
+        partition_by: Alternatively, a text column with few values, each of which is a partition.
+        bucket_by: Key columns without nulls, by whose hash each partition's rows are dealt into files. If they are the
+            whole key, changes are matched with the stored rows without shuffling those.
+        buckets: How many such buckets there are.
         cluster_by: Columns of which each file holds a narrow, sorted range, so that readers can skip the rest.
         point_lookups: Columns that get Parquet bloom filters.
-        plain_files: Keep the folders exact at every load, for outside readers. That rewrites what a load touches.
+        plain_files: List exact files in every version, for outside readers. A load replaces those that it touches.
     """
 
     period_of: str | None = None
     grain: str = "year"
     partition_by: str | None = None
+    bucket_by: Sequence[str] = ()
+    buckets: int = 1
     cluster_by: Sequence[str] = ()
     point_lookups: Sequence[str] = ()
     plain_files: bool = False
@@ -60,6 +69,10 @@ class Layout:
         """The partitions that some rows fall in. Only their names are collected."""
         return {label for (label,) in rows.select(self.label()).distinct().collect()}
 
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that some rows fall in."""
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
     def periods(self, first: date, last: date) -> set[str]:
         """The labels of the periods that hold the days from `first` to `last`."""
         days = (first + timedelta(days=step) for step in range((last - first).days + 1))
@@ -67,18 +80,28 @@ class Layout:
 
     def arranged(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Rows in the ranges and order of their files. The key comes last, and spreads a hot partition or well."""
-        order = list(self.cluster_by)
-        if self.partition_column:
-            rows, order = rows.withColumn(PARTITION, self._partition()), [PARTITION, *order]
-        return rows.repartitionByRange(*dict.fromkeys([*order, *key])).sortWithinPartitions(*order) if order else rows
+        folders = [PARTITION] * bool(self.partition_column)
+        if folders:
+            rows = rows.withColumn(PARTITION, self._partition())
+        spread = dict.fromkeys([*self.cluster_by, *key])
+        if self.bucket_by:
+            return rows.repartitionByRange(*folders, self._bucket(), *spread)
+        order = [*folders, *self.cluster_by]
+        return rows.repartitionByRange(*folders, *spread).sortWithinPartitions(*order) if order else rows
 
     def parquet_options(self) -> dict[str, bool | int]:
         """The writer's options for these files."""
-        return {
-            "parquet.block.row.count.limit": ROWS_PER_ROW_GROUP,
-            "parquet.bloom.filter.adaptive.enabled": True,
-            **{f"parquet.bloom.filter.enabled#{name}": True for name in self.point_lookups},
-        }
+        looked_up = [*self.point_lookups, *self.bucket_by[:1]]
+        options = {"parquet.block.row.count.limit": ROWS_PER_ROW_GROUP}
+        if self.plain_files:
+            options["maxRecordsPerFile"] = ROWS_PER_PLAIN_FILE
+        if looked_up:
+            options |= {"parquet.page.row.count.limit": ROWS_PER_PAGE, "parquet.bloom.filter.adaptive.enabled": True}
+        return options | {f"parquet.bloom.filter.enabled#{name}": True for name in looked_up}
+
+    def _bucket(self) -> Column:
+        """The bucket in which Spark's writer puts each row."""
+        return F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets))
 
     def _partition(self) -> Column:
         if self.period_of:

@@ -4,85 +4,47 @@ Every write goes to a new folder and yields a draft `Version`, which can be read
 it adds one small file that lists the table's folders. Nothing is overwritten, so a run can stop at any point.
 
 A merge writes one folder of changes: its new rows, and a marker for each key that leaves. Readers take the
-newest change of a key in place of its older row. Compaction moves the changes into the partitions.
+newest change of a key in place of its older row. Compaction moves the changes into the partitions. A table of
+plain files is never published with changes: the files that they touch are replaced first.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, replace
 from datetime import date
 from itertools import islice
-from typing import Any
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from pumpjack.functions.dates import date_literal, day_of
 from pumpjack.functions.nulls import holds
-from pumpjack.operators.changes import align_schema, columns_change, upsert
+from pumpjack.operators.changes import align_schema, columns_change, net_counts, upsert
 from pumpjack.operators.joins import drop_matching, keep_matching
 from pumpjack.operators.ranking import tied_for_first
 from pumpjack.operators.reshape import union_all
 from pumpjack.storage.files import Location, NumberedFiles
-from pumpjack.storage.layout import PARTITION, WHOLE_TABLE, Layout
+from pumpjack.storage.keys import KeySet
+from pumpjack.storage.layout import Layout
+from pumpjack.storage.parquet import TableFiles, bucket_of
+from pumpjack.storage.version import Tally, Version, folder_of, number_of
 
-PARTITION_PREFIX = f"{PARTITION}="
 # The two further columns of a change: the version that made it, and whether it removes its key.
 CHANGED_IN, IS_GONE = "_changed_in", "_is_gone"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Folders are relative to the table.
-
-    Attributes:
-        folders: Each partition's folder.
-        compacted_at: The version whose rows those folders hold. All changes since are still there.
-        changes: The folders of those changes.
-        newest_by: The column that tells which row of a key counts; by default the one written last does.
-        notes: What its writer wants to remember.
-        side_folder: Where its writer keeps what is too large for a note.
-    """
-
-    number: int
-    schema: dict[str, Any]
-    key: list[str]
-    layout: Layout
-    folders: dict[str, str]
-    compacted_at: int
-    changes: list[str] = field(default_factory=list)
-    newest_by: str | None = None
-    notes: dict[str, Any] = field(default_factory=dict)
-    side_folder: str | None = None
-
-    @classmethod
-    def from_json(cls, entry: dict[str, Any]) -> Version:
-        """A version as its file has it."""
-        return cls(**entry | {"layout": Layout(**entry["layout"])})
-
-    @property
-    def columns(self) -> StructType:
-        """The table's columns."""
-        return StructType.fromJson(self.schema)
-
-    def noting(self, **notes: Any) -> Version:
-        """The same version with more notes. They become visible together with the rows."""
-        return replace(self, notes={**self.notes, **json.loads(json.dumps(notes))})
-
-
 class StoredTable:
     """A table at `path`. `key` and `layout` apply from its next full write on."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Layout = Layout()) -> None:
         self.spark = spark
-        self.location = Location(spark, path)
+        self.location = Location(spark, path).absolute()
         self.key = list(key)
         self.layout = layout
+        self.files = TableFiles(self.location)
         self._versions = NumberedFiles(self.location / "versions")
 
     def current(self) -> Version | None:
@@ -96,40 +58,46 @@ class StoredTable:
             return version
         raise FileNotFoundError(f"no table has been published at {self.location.path}")
 
-    def read(self, version: Version | None = None, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, by default the published one, optionally of some partitions only."""
+    def read(
+        self, version: Version | None = None, partitions: Collection[str] | None = None, keys: KeySet | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the published one, optionally of some partitions only.
+
+        Given `keys`, in all key columns or some, only their rows are looked for.
+        """
         version = version or self.published()
-        settled = self._read_partitions(version, partitions)
+        settled = self._settled(version, partitions, keys)
         if not version.changes:
             return settled
         changes, order = self.read_changes(version), f"{CHANGED_IN} desc"
-        keys = changes.select(*version.key)
+        is_wanted = F.lit(True) if partitions is None else version.layout.label().isin(list(partitions))
+        can_move = version.layout.partition_column not in version.key
+        changes = changes if can_move else changes.where(is_wanted)
+        changes = keys.matching(changes) if keys else changes
+        changed = changes.select(*version.key)
         if version.newest_by:
-            rivals = settled if version.layout.partition_column in version.key else self._read_partitions(version)
-            changes = union_all([changes, keep_matching(rivals, keys, version.key, nulls_match=True)])
+            rivals = self._settled(version, keys=keys) if can_move and partitions is not None else settled
+            changes = union_all([changes, _join_on_key(version, rivals, changed, "semi")])
             order = f"{version.newest_by} desc, {order}"
         # Rows of one merge that wrongly share a key all stay, so that the table's key test sees them.
-        newest = tied_for_first(changes, version.key, order).where(~holds(IS_GONE)).drop(CHANGED_IN, IS_GONE)
-        if partitions is not None:
-            newest = newest.where(version.layout.label().isin(list(partitions)))
-        return drop_matching(settled, keys, version.key, nulls_match=True).unionByName(newest)
+        newest = written_rows(tied_for_first(changes, version.key, order)).where(is_wanted)
+        return _join_on_key(version, settled, changed, "anti").unionByName(newest)
 
     def read_changes(self, version: Version, after: int = 0) -> DataFrame:
         """The changes that a version holds, optionally only those made after some earlier version."""
-        folders = [folder for folder in version.changes if _number_of(folder) > after]
-        return self._scan(folders, version.columns.add(IS_GONE, "boolean").add(CHANGED_IN, "integer"))
-
-    def read_history(self, version: Version) -> DataFrame:
-        """Every row that the table has held since it was last compacted, whether or not it still does."""
-        written = self.read_changes(version).where(~holds(IS_GONE)).drop(CHANGED_IN, IS_GONE)
-        return self._read_partitions(version).unionByName(written)
+        folders = [folder for folder in version.changes if number_of(folder) > after]
+        return self._scan(version, folders, version.columns.add(IS_GONE, "boolean").add(CHANGED_IN, "integer"))
 
     def write(self, rows: DataFrame, partitions_of: DataFrame | None = None, layout: Layout | None = None) -> Version:
         """Draft a version that holds exactly these rows, and an empty folder for any other of `partitions_of`."""
         number, layout = self._next_number(), layout or self.layout
-        always = () if partitions_of is None else layout.labels_of(partitions_of)
-        folders = self._write_partitions(rows, self.key, layout, always)
-        return Version(number, rows.schema.jsonValue(), self.key, layout, folders, compacted_at=number)
+        draft = self._with_rows(Version(number, rows.schema.jsonValue(), self.key, layout, compacted_at=number), rows)
+        if partitions_of is None:
+            return draft
+        folder = next(map(folder_of, draft.paths()), self.new_folder())
+        empty = layout.labels_of(partitions_of) - draft.folders.keys()
+        folders = {label: self.files.write_empty(folder, label, rows) for label in empty}
+        return replace(draft, folders=draft.folders | folders)
 
     def merge(
         self,
@@ -139,42 +107,70 @@ class StoredTable:
         update_columns: Sequence[str] | None = None,
         on_schema_change: str = "fail",
     ) -> Version:
-        """Draft a version in which `rows` are inserted or replace their keys, and all else in `replaced` is gone.
+        """Draft a version in which `rows` are inserted or replace their keys, and other keys of `replaced` are gone.
 
-        `replaced` has all key columns or some. `update_columns` limits what a row overwrites of a stored one.
-        Only the changes are written, unless the table follows a change of columns or keeps plain files.
+        `update_columns` limits what a row overwrites of a stored one. Only the changes are written, also if
+        columns come or go. The table is rewritten if a column changes its type, or if it has plain files that do.
         """
-        draft, key = replace(base, number=base.number + 1, schema=rows.schema.jsonValue()), base.key
+        draft, key = replace(base, number=base.number + 1), base.key
         if columns_change(base.columns, rows.schema, on_schema_change):
-            folders = self._write_partitions(align_schema(self.read(base), rows, on_schema_change), key, base.layout)
-            draft = replace(draft, folders=folders, changes=[], compacted_at=base.number)
+            draft = self._with_columns_of(draft, rows)
         if update_columns is not None:
-            matched = keep_matching(self.read(draft), rows.select(*key), key, nulls_match=True)
+            matched = self.read(draft, keys=KeySet.counted(rows.select(*key)))
             rows = upsert(matched, rows, key, update_columns)
 
         changes = rows.withColumn(IS_GONE, F.lit(False))
         if replaced is not None:
-            if set(replaced.columns) != set(key):
-                replaced = keep_matching(self.read(draft), replaced, replaced.columns, nulls_match=True)
             markers = replaced.select(*key).distinct().withColumn(IS_GONE, F.lit(True))
             changes = tied_for_first(union_all([changes, markers]), key, IS_GONE)
+        changes = changes.withColumn(CHANGED_IN, F.lit(draft.number)).withColumnsRenamed(draft.stored_names)
+        return replace(draft, changes=[*draft.changes, self._write_sorted(changes, key)])
+
+    def compacted(self, base: Version, min_buckets: int = 1) -> Version:
+        """Draft a version with the same rows, layout and notes, but with no changes and its tallies summed.
 
-        folder, layout = self.new_folder(), base.layout
-        changes = changes.withColumn(CHANGED_IN, F.lit(draft.number)).sortWithinPartitions(*layout.cluster_by, *key)
-        changes.write.options(**layout.parquet_options()).parquet((self.location / folder).path)
-        draft = replace(draft, changes=[*draft.changes, folder])
-        return self._compacted(draft) if layout.plain_files else draft
+        Only the partitions that merges have touched are rewritten, unless the table needs more buckets.
+        """
+        draft, layout = replace(base, number=base.number + 1, changes=[], compacted_at=base.number), base.layout
+        if layout.bucket_by and layout.buckets < min_buckets:
+            draft, labels = replace(draft, layout=replace(layout, buckets=min_buckets)), {*base.folders, *base.files}
+        elif layout.plain_files:
+            labels = {label for label, files in base.files.items() if len(set(map(folder_of, files))) > 1}
+        else:
+            touched = self.read_changes(base)
+            if layout.partition_column not in base.key:
+                left = _join_on_key(base, self._settled(base), touched.select(*base.key), "semi")
+                touched = left.unionByName(written_rows(touched))
+            labels = layout.labels_of(touched)
+
+        def summed(tally: Tally) -> Tally:
+            rows = net_counts(self.read_tally(tally))
+            return self.extend_tally(None, rows.repartitionByRange(*rows.columns)) if tally.folders[1:] else tally
+
+        draft = replace(draft, tallies={name: summed(tally) for name, tally in base.tallies.items()})
+        return self._with_rows(_without(draft, draft.paths(labels)), self.read(base, labels))
 
     def compact(self, min_changes: int = 1) -> None:
-        """Rewrite the partitions that changes touch, if so many merges have left some. The rows stay the same."""
+        """Compact and publish the table, if so many merges have left something to compact. The rows stay the same."""
         base = self.published()
-        if len(base.changes) >= max(min_changes, 1):
-            self.publish(replace(self._compacted(base), number=base.number + 1))
+        if base.loose_merges >= max(min_changes, 1):
+            self.publish(self.compacted(base))
 
     def publish(self, draft: Version) -> None:
         """Make a draft the version that readers get. Fails if another was published since it was begun."""
+        if draft.layout.plain_files and draft.changes:
+            draft = self._with_files_replaced(draft)
         self._versions.add(asdict(draft))
 
+    def extend_tally(self, tally: Tally | None, rows: DataFrame) -> Tally:
+        """A tally with further rows, which can be looked up by their first column. A version has to name it."""
+        earlier = tally.folders if tally else []
+        return Tally(rows.schema.jsonValue(), [*earlier, self._write_sorted(rows, rows.columns)])
+
+    def read_tally(self, tally: Tally) -> DataFrame:
+        """All rows that have been added to a tally, not yet summed."""
+        return self.files.scan(tally.folders, StructType.fromJson(tally.schema))
+
     def new_folder(self) -> str:
         """An unused folder for the next version's files, relative to the table."""
         return f"data/{self._next_number():010d}-{uuid.uuid4().hex}"
@@ -184,56 +180,68 @@ class StoredTable:
         if keep < 1:
             raise ValueError("the published version must be kept")
         kept = [Version.from_json(entry) for entry in islice(self._versions.newest_first(), keep)]
-        used = {folder for old in kept for folder in [*old.folders.values(), *old.changes, old.side_folder]}
-        expired = []
-        for name in (self.location / "data").names():
-            folder = f"data/{name}"
-            if kept and _number_of(folder) <= kept[0].number and folder not in used:
-                parts = {f"{folder}/{part}" for part in self._partition_names(folder)}
-                expired += parts - used if parts & used else [folder]
-        return sorted(f"{self.location.path}/{folder}" for folder in expired)
+        used = {path for old in kept for path in [*old.paths(), *old.changes]}
+        used |= {folder for old in kept for tally in old.tallies.values() for folder in tally.folders}
+        written = [folder for folder in self.files.entries("data") if kept and number_of(folder) <= kept[0].number]
+        return sorted(f"{self.location.path}/{path}" for path in self.files.unused(written, used))
 
     def _next_number(self) -> int:
         current = self.current()
         return current.number + 1 if current else 1
 
-    def _partition_names(self, folder: str) -> list[str]:
-        return [name for name in (self.location / folder).names() if name.startswith(PARTITION_PREFIX)]
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.location.path}/{folder}" for folder in folders))
-
-    def _read_partitions(self, version: Version, labels: Collection[str] | None = None) -> DataFrame:
-        folders = [folder for label, folder in version.folders.items() if labels is None or label in labels]
-        return self._scan(folders, version.columns)
-
-    def _compacted(self, draft: Version) -> Version:
-        touched = self.read_changes(draft)
-        if draft.layout.partition_column not in draft.key:
-            touched = keep_matching(self.read_history(draft), touched.select(*draft.key), draft.key, nulls_match=True)
-        labels = draft.layout.labels_of(touched)
-        folders = {label: folder for label, folder in draft.folders.items() if label not in labels}
-        folders |= self._write_partitions(self.read(draft, labels), draft.key, draft.layout)
-        return replace(draft, folders=folders, changes=[], compacted_at=draft.number)
-
-    def _write_partitions(
-        self, rows: DataFrame, key: Sequence[str], layout: Layout, always: Collection[str] = ()
-    ) -> dict[str, str]:
-        folder = self.new_folder()
-        target = self.location / folder
-        writer = layout.arranged(rows, key).write.options(**layout.parquet_options())
-        if not layout.partition_column:
-            writer.parquet(target.path)
-            return {WHOLE_TABLE: folder}
-
-        writer.partitionBy(PARTITION).parquet(target.path)
-        names = {unquote(name.removeprefix(PARTITION_PREFIX)): name for name in self._partition_names(folder)}
-        for label in set(always) - names.keys():
-            names[label] = PARTITION_PREFIX + quote(label, safe="")
-            rows.limit(0).write.parquet(f"{target.path}/{names[label]}")
-        return {label: f"{folder}/{name}" for label, name in names.items()}
+    def _scan(
+        self, version: Version, paths: Sequence[str], columns: StructType, buckets: Layout | None = None
+    ) -> DataFrame:
+        names = version.stored_names
+        stored = StructType([StructField(names.get(field.name, field.name), field.dataType) for field in columns])
+        rows = self.files.scan(paths, stored, buckets)
+        return rows.toDF(*columns.names) if names else rows
+
+    def _settled(
+        self, version: Version, labels: Collection[str] | None = None, keys: KeySet | None = None
+    ) -> DataFrame:
+        """The rows in the partitions, as they were before any changes."""
+        paths, layout = version.paths(labels), version.layout
+        if keys and layout.plain_files and layout.bucket_by and set(layout.bucket_by) <= set(keys.columns):
+            buckets = layout.buckets_of(keys.rows)
+            paths = [file for file in paths if bucket_of(file) in buckets]
+        is_joined = layout.bucket_by and not layout.plain_files and (keys or version.changes)
+        rows = self._scan(version, paths, version.columns, layout if is_joined else None)
+        if keys:
+            rows = rows.where(keys.filter)
+        return _join_on_key(version, rows, keys.rows, "semi") if keys and keys.needs_join else rows
+
+    def _with_rows(self, draft: Version, rows: DataFrame) -> Version:
+        """The draft with further partitions, or for a table of plain files with further files."""
+        rows = rows.withColumnsRenamed(draft.stored_names)
+        written = self.files.write(self.new_folder(), rows, draft.key, draft.layout)
+        if not draft.layout.plain_files:
+            return replace(draft, folders=draft.folders | written)
+        files = {label: [*draft.files.get(label, ()), *self.files.entries(path)] for label, path in written.items()}
+        return replace(draft, files=draft.files | files)
+
+    def _with_columns_of(self, draft: Version, rows: DataFrame) -> Version:
+        types = {field.name: field.dataType.simpleString() for field in draft.columns}
+        if not draft.layout.plain_files and all(types.get(name, kind) == kind for name, kind in rows.dtypes):
+            return draft.with_columns(rows.schema)
+        emptied = replace(_without(draft, draft.paths()), changes=[], compacted_at=draft.number - 1)
+        return self._with_rows(emptied.with_columns(rows.schema), align_schema(self.read(draft), rows, "sync"))
+
+    def _with_files_replaced(self, draft: Version) -> Version:
+        """Write the files that hold a changed key anew, together with the new rows. All others stay as they are."""
+        changed, layout = self.read_changes(draft).select(*draft.key), draft.layout
+        buckets = layout.buckets_of(changed) if layout.bucket_by else None
+        touched = [file for file in draft.paths() if buckets is None or bucket_of(file) in buckets]
+        if touched:
+            placed = self.files.scan(touched, changed.schema).select(*draft.key, "_metadata.file_path")
+            touched = self.files.holding(KeySet.counted(changed).matching(placed), "file_path")
+        rows = self.read(_without(draft, set(draft.paths()).difference(touched)))
+        return self._with_rows(replace(_without(draft, touched), changes=[], compacted_at=draft.number), rows)
+
+    def _write_sorted(self, rows: DataFrame, order: Sequence[str]) -> str:
+        folder, options = self.new_folder(), Layout(point_lookups=order[:1]).parquet_options()
+        rows.sortWithinPartitions(*order).write.options(**options).parquet(f"{self.location.path}/{folder}")
+        return folder
 
 
 def read_table(spark: SparkSession, path: str, days: tuple[date, date] | None = None) -> DataFrame:
@@ -248,5 +256,20 @@ def read_table(spark: SparkSession, path: str, days: tuple[date, date] | None =
     return table.read(version, version.layout.periods(*days)).where(in_range)
 
 
-def _number_of(folder: str) -> int:
-    return int(folder.removeprefix("data/").partition("-")[0])
+def written_rows(changes: DataFrame) -> DataFrame:
+    """The rows that some changes put into their table, without the markers of keys that leave."""
+    return changes.where(~holds(IS_GONE)).drop(CHANGED_IN, IS_GONE)
+
+
+def _join_on_key(version: Version, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join. Only plain equality on all bucket columns lets the stored side stay where it is."""
+    if set(keys.columns) == set(version.layout.bucket_by):
+        return stored.join(keys, list(version.layout.bucket_by), how).selectExpr(*stored.columns)
+    return {"semi": keep_matching, "anti": drop_matching}[how](stored, keys, keys.columns, nulls_match=True)
+
+
+def _without(draft: Version, paths: Collection[str]) -> Version:
+    gone = set(paths)
+    folders = {label: folder for label, folder in draft.folders.items() if folder not in gone}
+    files = {label: [file for file in own if file not in gone] for label, own in draft.files.items()}
+    return replace(draft, folders=folders, files={label: own for label, own in files.items() if own})

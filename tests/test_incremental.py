@@ -13,11 +13,10 @@ from pumpjack.marts.ledger.queries import ledger_details
 from pumpjack.marts.planning.series import daily_forecast
 from pumpjack.marts.production.readings import meter_readings
 from pumpjack.marts.production.volumes import production_daily
-from pumpjack.plans import incremental
 from pumpjack.plans.build import Build, BuildError
-from pumpjack.plans.model import Incremental, model
+from pumpjack.plans.model import Incremental, Origin, model
 from pumpjack.plans.run import catch_up, publish, store
-from pumpjack.plans.staging import STAGED_TABLES, change_feeds_of
+from pumpjack.plans.staging import change_feeds_of, staged_table
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.tables import (
     ALLOCATIONS,
@@ -28,6 +27,7 @@ from pumpjack.sources.tables import (
     UNIT_ENTRIES,
     WELL_RECORDS,
 )
+from pumpjack.storage import keys
 from pumpjack.storage.layout import Layout
 from pumpjack.storage.table import StoredTable
 from tests.support import ALL_FEEDS, MODELS, arrow_table, assert_same_rows, rows_written, run_sql, tuples
@@ -125,8 +125,8 @@ def test_an_edit_in_every_period_writes_only_the_edited_rows(spark, sources, out
     sources.land(LEDGER_LINES, *lines[:24], description="edited", synced_at=datetime(2025, 6, 10))
     loaded = ledger_details(spark, sources.path, output_dir)
     assert tuples(loaded.groupBy("description").count()) == [("No Description", 2377), ("edited", 24)]
-    # The edits and the line at the mark, once in the staged ledger and once in its details.
-    assert rows_written(output_dir) - before == 2 * 25
+    # The edits, once in the staged ledger and once in its details.
+    assert rows_written(output_dir) - before == 2 * 24
 
 
 def test_the_loads_of_a_backfill_follow_the_as_of_date(spark, sources, output_dir):
@@ -188,7 +188,7 @@ def test_a_move_that_another_run_has_staged_and_compacted_leaves_no_row_behind(s
         pq.write_table(arrow_table(ALLOCATIONS.schema, []), retired)
 
     sources.land(ALLOCATIONS, dict(idrec="moved", idrecunit="u", dttm=day(3), synced_at=day(9)))
-    staged = STAGED_TABLES[ALLOCATIONS]
+    staged = staged_table(ALLOCATIONS.staged())
     store(spark, sources.path, output_dir, [staged]).table(staged).compact()
     loaded = store(spark, sources.path, output_dir, [production_daily], [ALLOCATIONS]).frame(production_daily)
     assert tuples(loaded, "production_date", "idrec") == [("2025-01-03", "moved")]
@@ -210,7 +210,8 @@ def test_each_meter_type_has_its_own_mark(spark, sources, output_dir):
 
 
 def test_the_runner_up_takes_over_a_deleted_or_moved_day(spark, sources, output_dir, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 0)
     sources.land(WELL_RECORDS, dict(record_id="u", kind="production", record_type="pvunitcomp"))
     sources.land(
         ALLOCATIONS,
@@ -281,19 +282,40 @@ def test_daily_forecast_always_refuses_other_columns(spark, sources, output_dir,
     assert table.current().number == 1
 
 
-def test_daily_forecast_keeps_plain_files_and_rebuilds_for_new_settings(spark, sources, output_dir):
-    sources.land(PLANNING_DOCS, dict(doc_id="a", run_id="old", well_id="w"), **FORECAST)
-    sources.land(PLANNING_DOCS, dict(doc_id="b", run_id="new", well_id="w", synced_at=day(2)), **FORECAST)
+def test_daily_forecast_replaces_only_the_files_of_a_changed_document(spark, sources, output_dir):
+    def land(runs, **common):
+        documents = [dict(doc_id=f"{n}/{run}", well_id=f"w{n}", run_id=str(run)) for n in range(200) for run in runs]
+        sources.land(PLANNING_DOCS, *documents, **FORECAST, **common)
+
+    def outside_view(version):
+        """What a reader gets that knows only the version file and Parquet."""
+        files = [f"{table.location.path}/{file}" for own in version.files.values() for file in own]
+        return pq.read_table(files, partitioning=None)
+
+    land([0])
     table = store(spark, sources.path, output_dir, [daily_forecast]).table(daily_forecast)
-    before = table.current()
-    sources.land(PLANNING_DOCS, dict(doc_id="b", run_id="new", well_id="moved", synced_at=day(3)), **FORECAST)
+    few_runs = table.current()
+    land(range(1, 10), synced_at=day(2))
+    store(spark, sources.path, output_dir, [daily_forecast], compact_after_loads=1)
+    before, written = table.current(), rows_written(output_dir)
+    assert [{label: len(own) for label, own in v.files.items()} for v in (few_runs, before)] == [{"2025-01-01": 16}] * 2
+
+    sources.land(PLANNING_DOCS, dict(doc_id="7/3", well_id="w7", run_id="moved", synced_at=day(3)), **FORECAST)
     store(spark, sources.path, output_dir, [daily_forecast])
     after = table.current()
-    assert (after.changes, after.folders["old"]) == ([], before.folders["old"])
-    assert pq.read_table(f"{table.location.path}/{after.folders['new']}")["well_id"].to_pylist() == ["moved"] * 2
+    [replaced] = set(before.paths()) - set(after.paths())
+    assert (after.changes, len(after.paths())) == ([], 16)
+    assert rows_written(output_dir) - written < 4000 / 8
+    assert f"{table.location.path}/{replaced}" in table.expired_folders(keep=1)
+    assert not {f"{table.location.path}/{file}" for file in after.paths()} & set(table.expired_folders(keep=1))
+    assert_same_rows(outside_view(after), run_sql(sources.path, "daily_forecast"))
+    assert outside_view(before)["run_id"].unique().sort().to_pylist() == list("0123456789")
+
     assert publish(spark, sources.path, output_dir, daily_forecast, reserves_case="Budget").count() == 0
 
 
 def test_an_incremental_model_must_follow_all_its_inputs():
     with pytest.raises(ValueError, match="would miss changes of .*ledger_masters"):
         model(LEDGER, LEDGER_MASTERS.staged(), incremental=Incremental(LEDGER))(lambda lines, masters: lines)
+    with pytest.raises(ValueError, match="would miss changes of .*ledger_masters"):
+        model(LEDGER, LEDGER_MASTERS.staged(), origin=Origin(LEDGER))(lambda lines, masters: lines)

@@ -18,7 +18,7 @@ from pumpjack.storage.layout import Layout
 from pumpjack.storage.replica import apply_changes, without_deletes
 from pumpjack.storage.scratch import Scratch, shared_root
 from pumpjack.storage.table import StoredTable, read_table
-from tests.support import configured, frame, rows_written, tuples
+from tests.support import configured, frame, rows_moved, rows_written, tuples
 
 SCHEMA = "id int, day date, well string"
 
@@ -142,12 +142,37 @@ def test_replica_follows_new_columns_or_refuses_them(spark, output_dir):
 
     apply_changes(replica, load)
     merged = replica.current()
+    assert (merged.folders, rows_written(output_dir)) == (before.folders, 3)
     apply_changes(replica, load)
     assert replica.current() == merged
     assert tuples(without_deletes(replica.read()), "id", "new") == [(1, None), (2, 8)]
     # A dropped column that comes back does not bring its old values with it.
     apply_changes(replica, frame(spark, f"{common}, old int", (2, "2024-02-01", False, 3, 9)))
     assert tuples(without_deletes(replica.read()), "id", "old") == [(1, None), (2, 9)]
+    assert (tuples(replica.read().where("old is null"), "id"), rows_written(output_dir)) == ([(1,)], 4)
+    replica.compact()
+    assert tuples(replica.read(), "id", "old") == [(1, None), (2, 9)]
+    apply_changes(replica, frame(spark, f"{common}, old string", (3, None, False, 4, "ten")))
+    assert tuples(replica.read(), "id", "old") == [(1, None), (2, "9"), (3, "ten")]
+
+
+@pytest.mark.parametrize("key", [["id"], ["id", "day"]])
+def test_changes_meet_a_bucketed_table_without_shuffling_it(spark, tmp_path, key):
+    layout = Layout(partition_by="well", bucket_by=key, buckets=4)
+    stored = StoredTable(spark, str(tmp_path / "it's 100%"), key, layout)
+    rows = spark.range(30_000).selectExpr("id", "date'2024-05-05' as day", "concat('a,b:', id % 3) as well")
+    stored.publish(stored.write(rows))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for n_rows in (29_990, 29_980):
+            gone = rows.where(f"id % 3 = 0 and id < {3 * (30_000 - n_rows)}")
+            stored.publish(stored.merge(stored.current(), rows.where("id = 300"), replaced=gone))
+            with rows_moved(spark) as moved:
+                assert stored.read().toArrow().num_rows == n_rows
+            assert moved["shuffled"] < 100
+            stored.compact()
+    stored.publish(stored.compacted(stored.current(), min_buckets=8))
+    assert stored.read(stored.merge(stored.current(), rows.limit(0), rows.where("id >= 100"))).count() == 80
+    assert (stored.current().layout.buckets, spark.catalog.listTables()) == (8, [])
 
 
 def test_scratch_lives_in_the_shared_folder_and_cleans_up(spark):
