@@ -54,14 +54,14 @@ CATEGORIES = {
     ],
 }
 
-# Each type of interest with the patterns of its accounts' names and sub-accounts. An overriding royalty
-# is a royalty too, so it is tried first.
+# Each type of interest in order of precedence, with the texts in its accounts' names and the codes that mean it.
 INTEREST_TYPES = {
-    "Overriding Royalty": (r"\borri\b|overriding", "3"),
-    "Working Interest": (r"\bwi\b|working", "1"),
-    "Royalty Interest": (r"\bri\b|royalty", "2"),
-    "Hedging": ("hedge", "2.+"),
-    "Accruals": ("accrued", "5"),
+    "Working Interest": ("wi|working", "sub_account = '1'"),
+    "Overriding Royalty": ("orri|overriding", "sub_account = '3'"),
+    "Royalty Interest": ("ri|royalty", "sub_account = '2'"),
+    "Hedging": ("hedge", "sub_account like '2_%'"),
+    "Accruals": ("accrued", "sub_account = '5'"),
+    "Deductions": ("deduct", "main_account in ('84', '85', '86', '87')"),
 }
 SALES_ACCOUNTS = {"701": "OIL", "702": "GAS", "703": "NGL"}
 CAPITAL_ACCOUNTS = ["301", "310", "328"]
@@ -129,19 +129,18 @@ def chart_of_accounts(accounts: DataFrame, layout: DataFrame, *, own_categories:
 def account_classes(accounts: DataFrame, layout: DataFrame, chart: DataFrame) -> DataFrame:
     """What analysts slice accounts by: statement order, type of interest, commodity and class of expense."""
     placements = layout.groupBy("account").agg(
-        F.max(F.struct("report_header", "sheet_row", "line_number", "key_sort")).alias("row"),
-        F.max(F.nullif("product", F.lit("OTHER"))).alias("product"),
+        F.max(F.struct("report_header", "sheet_row", "line_number")).alias("row"),
+        F.max("key_sort").alias("key_sort"),
+        F.max("product").alias("product"),
         F.bool_or(F.col("value_type") == "NET QTY AMT").alias("has_volume_line"),
     )
     name, type_code = F.lower("name"), F.col("type_code")
-    interest_types = [
-        (name.rlike(words) | F.col("sub_account").rlike(f"^{sub_accounts}$"), label)
-        for label, (words, sub_accounts) in INTEREST_TYPES.items()
-    ]
+    interest_types = [(name.rlike(texts) | F.expr(codes), label) for label, (texts, codes) in INTEREST_TYPES.items()]
     by_account = [
+        (present("key_sort") & type_code.isin("R", "X"), decode(type_code, {"R": "REVENUE", "X": "LOE"})),
         (F.col("main_account").isin(CAPITAL_ACCOUNTS), "CAPITAL"),
         (type_code == "R", "REVENUE"),
-        (type_code == "X", F.when(present("row"), "LOE").otherwise("OPERATING")),
+        (type_code == "X", "OPERATING"),
     ]
     accounts = lookup(accounts, chart, {"master_id": "account_id"}, ["category"])
     return lookup(accounts, placements, {"code": "account"}).select(
@@ -152,9 +151,9 @@ def account_classes(accounts: DataFrame, layout: DataFrame, chart: DataFrame) ->
         category_order("category").alias("category_order"),
         "row.line_number",
         holds("has_volume_line").alias("has_volume_line"),
-        classify([*interest_types, (name.contains("deduct"), "Deductions")], "Base").alias("interest_type"),
+        classify(interest_types, "Base").alias("interest_type"),
         F.coalesce("product", decode("main_account", SALES_ACCOUNTS, "OTHER")).alias("commodity"),
-        group_of("row.key_sort", EXPENSE_SORT_KEYS, classify(by_account, "OTHER")).alias("expense_class"),
+        group_of("key_sort", EXPENSE_SORT_KEYS, classify(by_account, "OTHER")).alias("expense_class"),
     )
 
 

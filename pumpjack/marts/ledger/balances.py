@@ -1,4 +1,4 @@
-"""The monthly trial balance, and the vouchers behind each of its figures."""
+"""The monthly trial balance, its totals by class of account, and the vouchers behind each of its figures."""
 
 from __future__ import annotations
 
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pumpjack.functions.aggregates import sum_where
 from pumpjack.functions.dates import date_literal, month_before, month_of, month_range
 from pumpjack.functions.nulls import holds, or_zero, present
-from pumpjack.marts.ledger.accounts import chart_of_accounts
+from pumpjack.marts.ledger.accounts import account_classes, chart_of_accounts
 from pumpjack.marts.ledger.sources import ACCOUNTS, COMPANIES, LEDGER, LEDGER_TOTAL
-from pumpjack.operators.joins import Hop, keep_matching, walk_parents
+from pumpjack.operators.joins import Hop, keep_matching, lookup, walk_parents
 from pumpjack.plans.model import model
 from pumpjack.storage.layout import Layout
 
 ACCOUNT_MONTH = ["company_id", "account_id", "journal_month"]
 VOUCHER_PART = [*ACCOUNT_MONTH, "voucher_id", "source_module"]
+CLASS_MONTH = ["company_id", "journal_month", "interest_type", "commodity_type", "expense_class"]
 
 
 def _amount_where(condition: Column) -> Column:
@@ -91,3 +92,15 @@ def lines_behind(lines: DataFrame, figures: DataFrame) -> DataFrame:
     """The lines of the stored staged ledger behind some rows of `ledger_drilldown`."""
     dated = lines.withColumn("journal_month", month_of("journal_date"))
     return keep_matching(dated, figures, VOUCHER_PART, nulls_match=True)
+
+
+@model(trial_balance, account_classes, key=CLASS_MONTH, layout=Layout(cluster_by=["company_id", "journal_month"]))
+def ledger_by_account_class(balances: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each company's posted amounts by month, type of interest, commodity and class of expense.
+
+    They add up to the trial balance, so the lines of unknown accounts stay, with null classes.
+    """
+    classed = lookup(balances.where("line_count > 0"), classes, "account_id")
+    totals = [F.sum(name).alias(name) for name in ("line_count", "debits", "credits")]
+    net_value = F.sum(F.col("debits") - F.col("credits")).cast(LEDGER_TOTAL).alias("net_value")
+    return classed.withColumnRenamed("commodity", "commodity_type").groupBy(*CLASS_MONTH).agg(*totals, net_value)

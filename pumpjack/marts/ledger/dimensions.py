@@ -42,15 +42,17 @@ CALENDAR_START = date(2000, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
 
 
-@model(AFES, LEDGER, chart_of_accounts, key=["afe_id"])
-def afe_spend(afes: DataFrame, lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every approved budget with its classes, its status and the statement lines posted against it."""
+@model(LEDGER, chart_of_accounts, key=["gl_id"])
+def afe_charges(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The posted statement lines that name an approved budget."""
     charged = lines.where(F.col("is_posted") & present("afe_id"))
-    spend = (
-        keep_matching(charged, accounts.where("is_statement_account"), "account_id")
-        .groupBy("afe_id")
-        .agg(F.count("*").alias("line_count"), F.sum("net_value").alias("net_spend"))
-    )
+    return keep_matching(charged, accounts.where("is_statement_account"), "account_id")
+
+
+@model(AFES, afe_charges, key=["afe_id"])
+def afe_spend(afes: DataFrame, charges: DataFrame) -> DataFrame:
+    """Every approved budget with its classes, its status and the statement lines posted against it."""
+    spend = charges.groupBy("afe_id").agg(F.count("*").alias("line_count"), F.sum("net_value").alias("net_spend"))
     return lookup(afes, spend, {"master_id": "afe_id"}).select(
         F.col("master_id").alias("afe_id"),
         F.col("code").alias("afe_code"),

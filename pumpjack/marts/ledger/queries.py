@@ -95,3 +95,8 @@ def ledger_drilldown(spark: SparkSession, source_dir: str, output_dir: str | Non
     """Store each account's months by voucher and source module, and the staged ledger that holds their lines."""
     warehouse = store(spark, source_dir, output_dir, [balances.ledger_drilldown], staged_feeds=[LEDGER_LINES])
     return warehouse.frame(balances.ledger_drilldown)
+
+
+def ledger_by_account_class(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each company's posted amounts by month, type of interest, commodity and class of expense."""
+    return publish(spark, source_dir, output_dir, balances.ledger_by_account_class)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpjack.marts.ownership import audit, company, decks
+from pumpjack.marts.ownership import audit, company, decks, transfers
 from pumpjack.plans.run import evaluate, publish
 from pumpjack.settings import DEFAULT_AS_OF
 
@@ -39,3 +39,8 @@ def lease_nri(spark: SparkSession, source_dir: str, output_dir: str | None = Non
 def revenue_interest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each revenue line, whether it used the interest that the deck then in force gives the owner."""
     return evaluate(spark, source_dir, audit.revenue_interest_audit)
+
+
+def ownership_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store who joined, left, gained or lost interest from each of a well's decks to the next."""
+    return publish(spark, source_dir, output_dir, transfers.ownership_changes)

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpjack.functions.dates import month_of
 from pumpjack.functions.identifiers import eid_of
-from pumpjack.functions.nulls import or_zero, present
+from pumpjack.functions.nulls import holds, or_zero, present
 from pumpjack.functions.ratios import per
 from pumpjack.functions.rules import classify
 from pumpjack.marts.drilling.activity import drilling_costs
 from pumpjack.marts.ledger.accounts import CAPITAL, chart_of_accounts
 from pumpjack.marts.ledger.details import cost_centres
-from pumpjack.marts.ledger.sources import LEDGER, LEDGER_TOTAL
+from pumpjack.marts.ledger.dimensions import afe_charges
+from pumpjack.marts.ledger.sources import AFES, LEDGER, LEDGER_TOTAL
 from pumpjack.marts.planning.series import FORECAST_SET, daily_forecast
 from pumpjack.marts.production.volumes import production_daily
 from pumpjack.marts.wells.sources import PLANNING_WELLS
 from pumpjack.operators.joins import keep_matching, lookup
 from pumpjack.operators.reshape import union_all
 from pumpjack.plans.model import model
+from pumpjack.sources.tables import DRILLING_RECORDS
+
+# Budgets are floating-point numbers, so an overrun begins at half a cent.
+OVERRUN_TOLERANCE = 0.005
 
 
 @model(drilling_costs, LEDGER, chart_of_accounts, cost_centres, key=["eid", "cost_month"])
@@ -64,3 +69,30 @@ def forecast_versus_actual(forecast: DataFrame, wells: DataFrame, produced: Data
         )
         .withColumn("attainment", per("actual_boe", "forecast_boe"))
     )
+
+
+@model(afe_charges, AFES, DRILLING_RECORDS.staged("budget"), key=["afe_code", "journal_month"])
+def cost_versus_budget(charges: DataFrame, afes: DataFrame, budgets: DataFrame) -> DataFrame:
+    """What the ledger has booked on each approved budget, month by month, beside what its jobs budgeted.
+
+    The two systems share only the budget's code, so masters with the same code count as one. Undated lines come
+    last, under a null month. So does the single row of a code on which nothing is booked.
+    """
+    month = month_of("journal_date").alias("journal_month")
+    per_master = charges.groupBy("afe_id", month).agg(F.sum("gross_value").alias("booked"))
+    coded = lookup(per_master, afes, {"afe_id": "master_id"}, {"afe_code": "code"}).where(present("afe_code"))
+    booked = coded.groupBy("afe_code", "journal_month").agg(F.sum("booked").alias("booked"))
+    planned = budgets.where(present("name")).groupBy(F.col("name").alias("afe_code")).agg(
+        F.count_distinct("job_id").alias("jobs"), F.sum("budget").alias("budget"), F.sum("cost").alias("field_estimate")
+    )
+
+    so_far = Window.partitionBy("afe_code").orderBy(F.asc_nulls_last("journal_month"))
+    months = booked.join(planned, "afe_code", "full").withColumn("booked", or_zero("booked").cast(LEDGER_TOTAL))
+    spent = F.col("booked_to_date").cast("double")
+    return months.withColumn("booked_to_date", F.sum("booked").over(so_far)).select(
+        "afe_code", "journal_month", "booked", "booked_to_date",
+        or_zero("jobs").alias("jobs"),
+        "budget", "field_estimate",
+        per(spent, "budget").alias("spent_share"),
+        holds(spent - F.col("budget") > OVERRUN_TOLERANCE).alias("is_over_budget"),
+    )

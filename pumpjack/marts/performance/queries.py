@@ -43,3 +43,8 @@ def well_lifetime_totals(
 ) -> DataFrame:
     """Store each well's lifetime oil, gas, water, operating expense, rig hours and stages."""
     return publish(spark, source_dir, output_dir, scorecard.well_lifetime_totals, as_of=as_of)
+
+
+def cost_versus_budget(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each approved budget's booked costs by month, against the budgets of its drilling jobs."""
+    return publish(spark, source_dir, output_dir, comparisons.cost_versus_budget)

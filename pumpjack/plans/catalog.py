@@ -6,7 +6,7 @@ from pumpjack.marts.drilling import activity, completions, jobs, open_jobs, revi
 from pumpjack.marts.field import operations
 from pumpjack.marts.ledger import accounts, balances, details, dimensions, lineage, reports, statement
 from pumpjack.marts.marketing import gas, prices
-from pumpjack.marts.ownership import audit, company, decks
+from pumpjack.marts.ownership import audit, company, decks, transfers
 from pumpjack.marts.performance import comparisons, curves, scorecard
 from pumpjack.marts.planning import economics, forecasts, reserves, series
 from pumpjack.marts.production import allocations, downtime, readings, statuses, volumes
@@ -108,7 +108,13 @@ JOBS = {
         decks.interest_history,
         decks.well_owners,
     ],
-    "month_end": [balances.trial_balance, balances.ledger_drilldown, statement.operating_statement_by_line],
+    "month_end": [
+        balances.trial_balance,
+        balances.ledger_by_account_class,
+        balances.ledger_drilldown,
+        statement.operating_statement_by_line,
+        comparisons.cost_versus_budget,
+    ],
     "reserves": [
         reserves.planning_wells,
         reserves.planning_runs,
@@ -150,6 +156,7 @@ JOBS = {
         curves.approx_type_curve,
         curves.decline_curve_fit,
         audit.revenue_interest_audit,
+        transfers.ownership_changes,
         identity.well_identity_clusters,
         lineage.ledger_allocation_roots,
         spend_model.spend_category_model,

@@ -4,11 +4,13 @@ import pytest
 
 from pumpjack.marts.ledger import accounts, balances, details, statement
 from pumpjack.marts.ledger.queries import ledger_drilldown
+from pumpjack.marts.performance.comparisons import cost_versus_budget
 from pumpjack.plans.lookup_loads import load_and_report, with_master_changes
 from pumpjack.plans.run import store
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.tables import (
     DECK_RECORDS,
+    DRILLING_RECORDS,
     LEDGER_LINES,
     LEDGER_MASTERS,
     MASTER_CHANGES,
@@ -38,6 +40,7 @@ def ledger(sources):
         dict(sheet_row=1, report_header="OIL REVENUE", account="701 / 1", name="Oil sales", logic="SUBTRACT"),
         dict(sheet_row=2, account="701 / 1", name="Oil barrels"),
         dict(sheet_row=3, report_header="COMPANY LABOR", account="900 / 2", name="Pumpers", logic="SUBTRACT"),
+        key_sort="FIELD",
     )
     sources.land(WELL_RECORDS, dict(record_id="w", kind="accounting", well_code="410100001", well_name="First"))
     sources.land(
@@ -140,6 +143,66 @@ def test_account_classes_follow_a_companys_own_categories(sources):
     )
 
 
+def test_amounts_by_class_add_up_to_the_trial_balance(sources):
+    sources.land(
+        LEDGER_MASTERS,
+        dict(master_id=20, name="Gathering", main_account="85"),
+        dict(master_id=21, name="Fees", main_account="85"),
+        dict(master_id=22, name="Swaps", main_account="310", sub_account="21"),
+        kind="account",
+        type_code="X",
+    )
+    lines = [dict(gl_id=n, account_id=n, net_value=n) for n in (20, 21, 22, 23)]
+    sources.land(LEDGER_LINES, *lines, dict(gl_id=24, net_value=-3), is_posted=True)
+    rows = sources.evaluate(balances.ledger_by_account_class)
+    assert_rows(
+        rows,
+        "journal_month date, interest_type string, commodity_type string, expense_class string, line_count long,"
+        f" debits {MONEY}, credits {MONEY}, net_value {MONEY}",
+        ("2025-03-01", "Working Interest", "OIL", "REVENUE", 1, 0, 80, -80),
+        ("2025-05-01", "Working Interest", "OIL", "REVENUE", 1, 5, 0, 5),
+        ("2025-03-01", "Base", "OTHER", "LOE", 1, 24, 0, 24),
+        ("2025-09-01", "Base", "OTHER", "OTHER", 1, 0, 0, 0),
+        (None, "Base", "OTHER", "OTHER", 1, 9, 0, 9),
+        (None, "Royalty Interest", "OTHER", "OPERATING", 1, 20, 0, 20),
+        (None, "Deductions", "OTHER", "OPERATING", 1, 21, 0, 21),
+        (None, "Hedging", "OTHER", "CAPITAL", 1, 22, 0, 22),
+        (None, None, None, None, 2, 23, 3, 20),
+    )
+    totals = ["sum(line_count)", "sum(debits)", "sum(credits)"]
+    assert rows.selectExpr(*totals).first() == sources.evaluate(balances.trial_balance).selectExpr(*totals).first()
+
+
+def test_booked_costs_run_up_against_the_jobs_budgets(sources):
+    sources.land(LEDGER_MASTERS, dict(master_id=4, code="AFE-3"), dict(master_id=5, code=" "), kind="afe")
+    sources.land(
+        LEDGER_LINES,
+        dict(gl_id=7, afe_id=4, gross_value=20, journal_date="2025-04-01"),
+        dict(gl_id=8, afe_id=3, gross_value="0.01"),
+        dict(gl_id=9, afe_id=5, gross_value=1),
+        dict(gl_id=10, afe_id=3, gross_value=1, account_id=CASH),
+        account_id=LABOR,
+        is_posted=True,
+    )
+    sources.land(
+        DRILLING_RECORDS,
+        dict(idrec="a", name="AFE-3", job_id="j", budget=45.0, cost=7.0),
+        dict(idrec="b", name="AFE-3", job_id="j", budget=5.0),
+        dict(idrec="c", name="AFE-9", budget=0.0),
+        dict(idrec="d", budget=1.0),
+        kind="budget",
+    )
+    assert_rows(
+        sources.evaluate(cost_versus_budget),
+        f"afe_code string, journal_month date, booked {MONEY}, booked_to_date {MONEY}, jobs long, budget double,"
+        " field_estimate double, spent_share double, is_over_budget boolean",
+        ("AFE-3", "2025-03-01", 30, 30, 1, 50.0, 7.0, 0.6, False),
+        ("AFE-3", "2025-04-01", 20, 50, 1, 50.0, 7.0, 1.0, False),
+        ("AFE-3", None, "0.01", "50.01", 1, 50.0, 7.0, 1.0002, True),
+        ("AFE-9", None, 0, 0, 0, 0.0, None, None, False),
+    )
+
+
 def test_master_changes_reload_only_the_lines_that_name_them(spark, sources, output_dir):
     table = store(spark, sources.path, output_dir, [details.ledger_details]).table(details.ledger_details)
     sources.land(

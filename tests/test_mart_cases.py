@@ -319,3 +319,39 @@ def test_gas_contracts_and_consumables(sources, well, mart):
     assert_rows(mart("gas_contracts"), columns, (30, True, 1, 70), (29, False, 0, None))
     columns = "purpose string, line_items long, lb_per_ft double"
     assert_rows(mart("benchmark_consumables"), columns, ("Proppant", 2, 3.5))
+
+
+def test_ownership_changes_from_deck_to_deck(sources, mart):
+    sources.land(DECK_RECORDS, dict(node_id=1, kind="set", well_id="w"))
+    decks = {10: "2024-01-01", 11: "2024-06-01", 12: "2024-06-01", 13: "2024-06-01", 14: "2025-01-01", 15: None}
+    dated = [dict(node_id=n, effective_date=on) for n, on in decks.items()]
+    sources.land(DECK_RECORDS, *dated, kind="deck", parent_id=1)
+    revisions = {20: (10, 1), 21: (11, 9), 22: (12, 2), 23: (12, None), 24: (14, 1), 25: (15, 1)}
+    shares = {
+        20: [(1, 0.1), (1, 0.2), (2, 0.3), (3, 0.3), (4, 0.1), (None, None)],
+        22: [(1, 0.3), (2, 0.4), (3, 0.1), (5, 0.2), (None, 0.0)],
+        **dict.fromkeys([21, 23, 25], [(9, 1.0)]),
+    }
+    sources.land(
+        DECK_RECORDS,
+        *(dict(node_id=n, kind="revision", parent_id=deck, revision_number=r) for n, (deck, r) in revisions.items()),
+        *(
+            dict(node_id=10 * revision + n, parent_id=revision, owner_id=owner, decimal_interest=share)
+            for revision, held in shares.items()
+            for n, (owner, share) in enumerate(held)
+        ),
+        dict(node_id=99, parent_id=24, owner_id=1, decimal_interest=1.0, is_memo=True),
+        kind="participant",
+    )
+    opening, last = {1: 0.3, 2: 0.3, 3: 0.3, 4: 0.1, None: 0.0}, dict(shares[22])
+    assert_rows(
+        mart("ownership_changes"),
+        "effective_date date, owner_id long, prior_interest double, new_interest double, change_type string,"
+        " deck_total double",
+        *(("2024-01-01", owner, None, share, "opening", 1.0) for owner, share in opening.items()),
+        ("2024-06-01", 2, 0.3, 0.4, "increased", 1.0),
+        ("2024-06-01", 3, 0.3, 0.1, "decreased", 1.0),
+        ("2024-06-01", 4, 0.1, None, "left", 1.0),
+        ("2024-06-01", 5, None, 0.2, "joined", 1.0),
+        *(("2025-01-01", owner, share, None, "left", 0.0) for owner, share in last.items()),
+    )
