@@ -3,13 +3,16 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pumpjack.cli import main
 from pumpjack.marts.drilling.queries import drilling_jobs
 from pumpjack.operators.checks import WARN, not_null
-from pumpjack.plans import extracts, jobs, relationships, validation
+from pumpjack.plans import compaction, extracts, jobs, relationships, validation, value_tests
 from pumpjack.plans.build import Build, BuildError
 from pumpjack.plans.catalog import JOBS, NIGHTLY_JOBS
 from pumpjack.plans.model import ForeignKey, Incremental, Model, lineage, model
@@ -27,7 +30,7 @@ from pumpjack.sources.tables import (
 )
 from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable, read_table
-from tests.support import assert_same_rows, run_selected_cases, run_sql, tuples
+from tests.support import ALL_FEEDS, assert_same_rows, run_selected_cases, run_sql, tuples
 
 LEDGER = LEDGER_LINES.staged()
 
@@ -44,6 +47,7 @@ ENTRY_POINTS = {
         jobs.well_facts_build,
         jobs.subledger_marts_build,
         extracts.app_extracts_publish,
+        value_tests.mart_value_tests,
     ]
 }
 
@@ -193,6 +197,52 @@ def test_relationships_are_tested_on_the_marts_as_stored(spark, sources, output_
     assert tuples(failures, "row_key") == [('{"idrec":"n1"}',), ('{"idrec":"n2"}',), ('{"job_id":"j"}',)]
 
 
+def test_value_tests_all_report_on_the_marts_as_stored(spark, sources, output_dir):
+    sources.land(LEDGER_LINES, dict(gl_id=1, company_id=-1, description="a"), dict(gl_id=2, company_id=-1))
+    Build(Warehouse(spark, sources.path, output_dir), [notes]).run()
+    sources.land(LEDGER_LINES, dict(gl_id=1), dict(gl_id=2), op="d", synced_at="2025-02-01")
+    tests = [
+        value_tests.not_null(notes, "description"),
+        value_tests.accepted_values(notes, "description", ["A"], WARN),
+        value_tests.not_negative(notes, "company_id", among="gl_id = 2"),
+        value_tests.not_null(vouchers, "voucher_id"),
+    ]
+    results = value_tests.mart_value_tests(spark, sources.path, output_dir, tests)
+    assert tuples(results) == tuples(read_table(spark, f"{output_dir}/value_test_results")) == [
+        ("notes", "company_id", "not_negative", 1, 1, "error", "error"),
+        ("notes", "description", "accepted_values", 2, 1, "warn", "warn"),
+        ("notes", "description", "not_null", 2, 1, "error", "error"),
+        ("vouchers", "voucher_id", "not_null", 0, 0, "error", "pass"),
+    ]
+
+
+def test_each_step_of_a_compaction_run_is_the_difference_of_two_full_builds(spark, data_dir, tmp_path_factory):
+    source_dir, output_dir, folders = str(data_dir / "sf0.01"), str(tmp_path_factory.mktemp("tables")), []
+    for cutoff in compaction.CUTOFFS:
+        folders.append(str(tmp_path_factory.mktemp("step")))
+        for feed in ALL_FEEDS:
+            is_loaded = any(table.incremental.facts.feed == feed for table in compaction.CONTROLLED_TABLES)
+            early = pc.field("synced_at").cast(pa.date32()) < cutoff if is_loaded else None
+            pq.write_table(pq.read_table(feed.path(source_dir), filters=early), feed.path(folders[-1]))
+    expected = []
+    for table, control in compaction.CONTROLLED_TABLES.items():
+        old = {}
+        for step, folder in enumerate([*folders, folders[-1], source_dir], start=1):
+            new = {tuple(map(row.get, table.key)): row for row in run_sql(folder, table.name).to_pylist()}
+            updated = sum(old[key] != new[key] for key in old.keys() & new)
+            total = pytest.approx(float(sum(abs(row[control] or 0) for row in new.values())), rel=1e-9)
+            expected.append((table.name, step, len(new), len(new.keys() - old), updated, len(old.keys() - new), total))
+            old = new
+
+    report = compaction.table_compaction(spark, source_dir, output_dir).collect()
+    assert sorted(row[:7] for row in report) == sorted(expected)
+    assert all(row.rows_written >= row.inserted_rows + row.updated_rows for row in report)
+    assert {row.step_number for row in report if row.superseded_rows} == {2, 3, 5}
+    again = compaction.table_compaction(spark, source_dir, output_dir).collect()
+    assert not any(row.inserted_rows or row.updated_rows or row.deleted_rows for row in again)
+    assert {row.step_number for row in again if row.rows_written} == {4}
+
+
 def test_validation_catches_a_model_that_cannot_be_loaded_in_steps(spark, sources, output_dir):
     @model(LEDGER, key=["gl_id"], incremental=Incremental(LEDGER))
     def numbered(lines):
