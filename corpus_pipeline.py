@@ -22,25 +22,38 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines and count characters anew. A document that loses its last word goes."""
-    cleaned = line_dedup.remove_repeated_lines(_boxed(docs, "doc_id", "text", "n_chars"))
-    left = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
-    return _unboxed(left.withColumn("n_chars", F.length("text").cast("long")), docs, "doc_id", "text", "n_chars")
+    """Delete later copies of runs of lines and count characters anew.
+
+    A document that this takes below the words which the quality rules ask for goes, as it is only the remnant of a
+    copy. So does one that loses its last word. Null and empty texts stay, and repeated rows are treated alike.
+    """
+    is_long = F.col("text").rlike(rf"^(?:\s*+{WORD}+){{{quality.MIN_WORDS}}}")
+    used = ["doc_id", "text", "n_chars"]
+    cleaned = line_dedup.remove_repeated_lines(_boxed(docs, *used).withColumn("was_long", is_long))
+    has_enough = F.when(F.col("was_long"), is_long).otherwise(F.col("text").rlike(WORD))
+    left = cleaned.where((F.col("n_removed_lines") == 0) | has_enough)
+    return _unboxed(left.withColumn("n_chars", F.length("text").cast("long")), docs, *used)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent of its five-word shingles."""
+    """Keep one document of each group that shares 80 percent of its five-word shingles.
+
+    The lowest id stays, and repeated rows become one. Null and empty texts are like no other, so they all stay.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones. A document has one row for each time that it is used."""
+    """Thin out large sources and repeat small ones. A document has one row for each time that it is used.
+
+    Null is a source like any other. Null and empty texts cost no tokens, and repeated rows are separate documents.
+    """
     used = ["doc_id", "text", "source"]
     return _unboxed(mixing.mix_sources(_boxed(docs, *used)), docs, *used)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row and check that its ids decode to its text."""
+    """Encode every row and check that its ids decode to its text. A null or empty text has no ids."""
     return pieces.encode(docs)
 
 
