@@ -82,3 +82,28 @@ def test_a_row_that_makes_up_a_third_is_spread_and_thinned_like_the_rest(spark):
 def test_sizes_can_come_from_a_tokenizer(corpus):
     mixed = mix_sources(corpus, MixTarget(evenness=1, token_budget=30), tokens=F.lit(1))
     assert tuples(mixed.groupBy("source").count()) == [("big", 10), ("small", 10), (None, 10)]
+
+
+@pytest.mark.parametrize("max_epochs", [1.5, 50])
+def test_weights_and_budgets_equal_a_plain_search_over_exponents(spark, max_epochs):
+    chance = random.Random(7)
+    rows = [(i, "w " * chance.randint(0, 30), chance.choices("abcde", [60, 25, 9, 4, 2])[0]) for i in range(1500)]
+    sizes = {source: sum(len(text.split()) for _, text, own in rows if own == source) for source in "abcde"}
+    total = sum(sizes.values())
+
+    def weights(exponent):
+        return {source: size**exponent / sum(n**exponent for n in sizes.values()) for source, size in sizes.items()}
+
+    def entropy(exponent):
+        return -sum(weight * math.log2(weight) for weight in weights(exponent).values())
+
+    def is_allowed(exponent):
+        epochs = max(total * weight / sizes[source] for source, weight in weights(exponent).items())
+        return entropy(exponent) <= 0.25 * entropy(1) + 0.75 * entropy(0) and epochs <= max_epochs
+
+    expected = weights(next(filter(is_allowed, (step / 20_000 for step in range(20_001)))))
+    mixed = mix_sources(frame(spark, SCHEMA, *rows), MixTarget(max_epochs=max_epochs), block_tokens=300)
+    assert tuples(mixed.groupBy("source", "weight").sum("n_tokens")) == [
+        (source, pytest.approx(weight, abs=5e-5), pytest.approx(total * weight, abs=30 / 2 + 2))
+        for source, weight in expected.items()
+    ]

@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
+
 from corpus_pipeline import STAGES, run
 from pumpjack.storage.scratch import Scratch
-from tests.llm.support import prose, with_clashes
+from tests.llm.support import ODD_TEXTS, prose, with_clashes
 from tests.support import frame, tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, epoch string, removed_runs string"
@@ -28,6 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         103: clean[0],
         104: f"{clean[1]}\n{own_line}",
         105: clean[2] + " changed",
+        106: f"{clean[4]}\n{prose(chance, 49)}\n{clean[5]}",
         None: prose(chance, 20_000),
     }
     rows = [(i, text, "en", "small" if i in range(10) else None) for i, text in [*enumerate(clean), *planted.items()]]
@@ -42,7 +45,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     ids = {name: result["doc_id"] for name, result in results.items()}
     with_repeat = sorted([*range(100), 3])
-    assert ids["quality_rules"] == [*with_repeat, 103, 104, 105, None]
+    assert ids["quality_rules"] == [*with_repeat, 103, 104, 105, 106, None]
     assert ids["line_dedup"] == [*with_repeat, 104, 105, None]
     assert ids["near_dedup"] == [*range(100), 104, None]
     assert results["near_dedup"]["text"] == [*clean, own_line, planted[None]]
@@ -52,6 +55,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["piece_encoding"] == ids["source_mixing"] and all(results["piece_encoding"]["round_trip"])
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", [8, 8, None]),
+        ("line_dedup", [0, 1, 2, 3, 4, 5, 6, 8, 8, None]),
+        ("near_dedup", [0, 1, 2, 3, 4, 5, 6, 8, None]),
+        ("source_mixing", [*range(9), 8, None]),
+        ("piece_encoding", [*range(9), 8, None]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, expected):
+    chance = random.Random(1)
+    rows = [*enumerate(ODD_TEXTS), *[(8, prose(chance, 60))] * 2, (None, prose(chance, 20_000))]
+    docs = land(spark, tmp_path, [(*row, None, None) for row in rows])
+    assert [doc_id for (doc_id,) in tuples(dict(STAGES)[name](spark, docs, str(tmp_path)), "doc_id")] == expected
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     land(spark, tmp_path, [])
     assert tuples(run(spark, str(tmp_path)), "doc_id", "ids") == []
