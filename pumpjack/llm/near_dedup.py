@@ -3,13 +3,15 @@
 1. Documents with equal sets become one node, so copies cost nothing more.
 2. Nodes that share a band of registers share a bucket. Each member is compared with the bucket's most
    central one: first by the sketches' estimate, then exactly. That joins most groups in linear time.
-3. Buckets that still hold several components are searched through, in tiles of bounded size. Pairs inside
-   a component are skipped and only links that join two come out, so no bucket is capped and no list of
-   pairs is made. This takes time by the product of a bucket's members and those outside its main component.
+3. Buckets that still hold several components are searched through, in tiles of bounded size. Tiles get only sketches,
+   which rule out most pairs, and full sets follow only for members that still have a candidate. Pairs inside
+   a component are skipped and only links that join two come out, so no bucket is capped and no list of pairs
+   is made. Screening takes time by the product of a bucket's members and those outside its main component.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -20,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.llm.buffers import binary_array, list_array, offsets_of, ranges, row_sums, text_bytes
+from pumpjack.llm.buffers import binary_array, list_array, offsets_of, ranges, row_numbers, row_sums, text_bytes
 from pumpjack.llm.frames import broadcast_if_few, map_texts, row_key, whole_text
 from pumpjack.llm.hyperminhash import BUCKETS, band_keys, band_width, may_reach, registers_of
 from pumpjack.llm.words import Words, fold_case
@@ -29,7 +31,10 @@ from pumpjack.operators.joins import drop_matching, keep_matching, lookup
 from pumpjack.storage.scratch import Scratch
 
 # A sketch takes as much memory as these many shingles.
-SKETCH_SHINGLES = BUCKETS // 4
+SKETCH_SHINGLES = BUCKETS // 2
+# Each shingle flips one of these bits. Two sets differ in at least as many shingles as their bits do.
+PARITY_BITS = 16 * BUCKETS
+TILE = ["bucket", "lower", "upper"]
 
 
 @dataclass(frozen=True)
@@ -99,7 +104,7 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
         sets = scratch.keep(_full_sets(texts, scratch.keep(members.select("node").distinct()), likeness))
         stars = connected_components(_links_to_centres(members, sets, likeness), scratch)
         others = scratch.keep(_regrouped(members.where("node != centre").withColumn("component", F.col("node")), stars))
-        bridges = connected_components(_links_across_components(others, sets, likeness), scratch)
+        bridges = connected_components(_links_across_components(others, sets, likeness, scratch), scratch)
 
         placed = _regrouped(_regrouped(nodes.selectExpr("digest", "node as component"), stars), bridges)
         found = lookup(sketched, placed, "digest").withColumn("component", F.coalesce("component", "row_key"))
@@ -132,10 +137,11 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataF
 
     def shingle(chunk: pa.Array) -> list:
         hashes, offsets = _shingle_sets(likeness, chunk)
-        return [np.diff(offsets), _packed(registers_of(hashes, offsets)), list_array(hashes.view(np.int64), offsets)]
+        sketches = registers_of(hashes, offsets), _parities(hashes, offsets)
+        return [np.diff(offsets), *map(_packed, sketches), list_array(hashes.view(np.int64), offsets)]
 
     chosen = keep_matching(texts.selectExpr("row_key as node", "text"), broadcast_if_few(wanted), "node")
-    sets = map_texts(chosen, lambda: shingle, "size long, registers binary, shingles array<long>")
+    sets = map_texts(chosen, lambda: shingle, "size long, registers binary, parities binary, shingles array<long>")
     return sets.dropDuplicates(["node"])
 
 
@@ -158,7 +164,7 @@ def _links_to_centres(members: DataFrame, sets: DataFrame, likeness: Likeness) -
     return compared.where(linked).select("a", "b")
 
 
-def _links_across_components(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _links_across_components(members: DataFrame, sets: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
     """Deal each bucket into blocks, those outside its main component first, and pair these with all later ones."""
     parts = members.groupBy("bucket", "component").agg(F.sum(F.col("n_shingles") + SKETCH_SHINGLES).alias("weight"))
     layouts = parts.groupBy("bucket").agg(
@@ -181,29 +187,61 @@ def _links_across_components(members: DataFrame, sets: DataFrame, likeness: Like
         "block < partner as probes",
         "partner = n_outer as probes_own_block",
     )
-    loaded = lookup(tiles, sets, "node", required=True).groupBy("bucket", "lower", "upper")
-    return loaded.applyInArrow(lambda tile: _search_tile(likeness, tile), "a long, b long")
+    sketched = lookup(tiles, sets, "node", ["size", "registers", "parities"], required=True)
+    suspects = scratch.keep(sketched.groupBy(*TILE).applyInArrow(lambda tile: _screen(likeness, tile), sketched.schema))
+    wanted = keep_matching(sets, broadcast_if_few(suspects.select("node")), "node")
+    loaded = lookup(suspects, wanted, "node", ["shingles"], required=True)
+    return loaded.groupBy(*TILE).applyInArrow(lambda tile: _search_tile(likeness, tile), "a long, b long")
 
 
-def _search_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
-    """Links that join the components of a tile. A pair is only looked at in the first band that it shares."""
-    (tile,) = tile.sort_by([("probes", "descending"), ("node", "ascending")]).combine_chunks().to_batches()
-    n_probes, sizes, registers = tile["probes"].true_count, tile["size"].to_numpy(), _matrix(tile["registers"])
+def _probes_first(tile: pa.Table) -> pa.RecordBatch:
+    return tile.sort_by([("probes", "descending"), ("node", "ascending")]).combine_chunks().to_batches()[0]
+
+
+def _candidates(likeness: Likeness, tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
+    """For a probe, those of some members that it may be linked with. A pair counts in the first band that it shares."""
+    sizes, registers = tile["size"].to_numpy(), _matrix(tile["registers"])
+    parities = _matrix(tile["parities"]).view(np.uint64)
     earlier_bands = likeness.bands(registers)[:, : tile["band"][0].as_py()]
+    n_probes, own_block = tile["probes"].true_count, tile["probes_own_block"][0].as_py()
+
+    def candidates(probe: int, is_open: np.ndarray) -> np.ndarray:
+        others = np.arange(probe + 1 if own_block else n_probes, len(sizes))
+        others = others[is_open[others]]
+        others = others[(earlier_bands[others] != earlier_bands[probe]).all(axis=1)]
+        flipped = np.bitwise_count(parities[others] ^ parities[probe]).sum(axis=1, dtype=np.int64)
+        apart, total = np.maximum(flipped, abs(sizes[others] - sizes[probe])), sizes[others] + sizes[probe]
+        others = others[100 * (total - apart) >= likeness.percent * (total + apart)]
+        if not len(others):
+            return others
+        similarity = likeness.percent / 100
+        return others[may_reach(similarity, registers[probe], registers[others], sizes[probe], sizes[others])]
+
+    return candidates
+
+
+def _screen(likeness: Likeness, members: pa.Table) -> pa.Table:
+    """The members of a tile that have a candidate in another component."""
+    tile = _probes_first(members)
+    candidates, components = _candidates(likeness, tile), tile["component"].to_numpy()
+    is_suspect = np.zeros(len(tile), bool)
+    for probe in range(tile["probes"].true_count):
+        if len(others := candidates(probe, components != components[probe])):
+            is_suspect[probe] = is_suspect[others] = True
+    return pa.table(tile.filter(is_suspect))
+
+
+def _search_tile(likeness: Likeness, members: pa.Table) -> pa.Table:
+    """Links that join the components of a tile, confirmed on its members' full sets."""
+    tile = _probes_first(members)
+    candidates, sizes = _candidates(likeness, tile), tile["size"].to_numpy()
     coded = tile["shingles"].flatten().dictionary_encode()
     shingles, offsets = coded.indices.to_numpy(), offsets_of(sizes)
     holder = np.full(len(coded.dictionary), -1, np.int32)
     components, links = tile["component"].to_numpy().copy(), []
-    own_block = tile["probes_own_block"][0].as_py()
 
-    for probe in range(n_probes):
-        others = np.arange(probe + 1 if own_block else n_probes, len(sizes))
-        others = others[components[others] != components[probe]]
-        others = others[(earlier_bands[others] != earlier_bands[probe]).all(axis=1)]
-        if not len(others):
-            continue
-        likely = may_reach(likeness.percent / 100, registers[probe], registers[others], sizes[probe], sizes[others])
-        others = others[likely]
+    for probe in range(tile["probes"].true_count):
+        others = candidates(probe, components != components[probe])
         holder[shingles[offsets[probe] : offsets[probe + 1]]] = probe
         is_common = holder.take(shingles[ranges(offsets[others], sizes[others])]) == probe
         common = row_sums(is_common, offsets_of(sizes[others]))
@@ -214,6 +252,14 @@ def _search_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
     return pa.table(list(np.int64(links).reshape(-1, 2).T), names=["a", "b"])
 
 
+def _parities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """PARITY_BITS for each set, in as many words as it has registers."""
+    words, bits = np.divmod((hashes % PARITY_BITS).astype(np.uint16), 16)
+    parities = np.zeros((len(offsets) - 1) * BUCKETS, np.uint16)
+    np.bitwise_xor.at(parities, row_numbers(offsets) * BUCKETS + words, 1 << bits)
+    return parities.reshape(-1, BUCKETS)
+
+
 def _shingle_sets(likeness: Likeness, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text in ascending order, and their offsets."""
     data, offsets = text_bytes(texts)

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from pumpjack.llm import near_dedup
 from pumpjack.llm.hyperminhash import band_keys, band_width, estimate_jaccard, expected_collisions, registers_of
 from pumpjack.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
 from pumpjack.llm.queries import near_duplicates, read_corpus_table
@@ -95,3 +96,14 @@ def test_odd_ids_long_texts_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_similar_but_unlinked_pages_are_ruled_out_without_their_shingles(spark, monkeypatch):
+    def refuse(likeness, tile):
+        raise AssertionError(f"{len(tile)} shingle sets were sent to a tile")
+
+    chance = random.Random(6)
+    template = prose(chance, 300)
+    monkeypatch.setattr(near_dedup, "_search_tile", refuse)
+    pages = documents(spark, [f"{template} {prose(chance, 40)}" for _ in range(400)])
+    assert near_duplicate_groups(pages, Likeness(85)).where("kept").count() == 400
