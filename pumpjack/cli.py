@@ -87,6 +87,15 @@ def _expired(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(folder)
 
 
+def _files(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    table = StoredTable(spark, arguments.table)
+    version = table.published()
+    if version.changes:
+        raise SystemExit("these files would not be the table's rows; compact it first")
+    for path in version.paths():
+        print(f"{table.location.path}/{path}")
+
+
 def _show(summary: DataFrame) -> None:
     summary.orderBy("table_name").show(sum(map(len, JOBS.values())), truncate=False)
 
@@ -127,7 +136,11 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--min-loads", type=int, default=1, help="leave tables that have had fewer loads since")
     compact.set_defaults(run=_compact)
 
-    expired = commands.add_parser("expired", help="list a table's folders that only old versions use")
+    files = commands.add_parser("files", help="list the Parquet files or folders that hold a table, for other readers")
+    files.add_argument("table", help="folder of the table")
+    files.set_defaults(run=_files)
+
+    expired = commands.add_parser("expired", help="list a table's folders and files that only old versions use")
     expired.add_argument("table", help="folder of the table")
     expired.add_argument("--keep", type=int, default=3, help="how many of the latest versions stay readable")
     expired.set_defaults(run=_expired)

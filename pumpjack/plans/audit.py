@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,14 +19,16 @@ from pumpjack.operators.changes import net_counts
 from pumpjack.operators.checks import ERROR, UNIQUE_KEY, Rule, check_counted, check_table, count_references
 from pumpjack.plans.model import ForeignKey, Model
 from pumpjack.plans.warehouse import Warehouse
+from pumpjack.session import side_by_side
 from pumpjack.storage.keys import KeySet
 from pumpjack.storage.table import StoredTable, written_rows
-from pumpjack.storage.version import Version
+from pumpjack.storage.version import Tally, Version
 
 log = logging.getLogger(__name__)
 
 # The tally of how many rows name each value of a foreign key. Parents can leave without any row changing.
 REFERENCES = "references"
+SIGN = "_sign"
 
 
 class CheckResult(NamedTuple):
@@ -60,21 +63,20 @@ def tested(
     base = table.current()
     is_merge = base and (base.compacted_at, base.paths()) == (draft.compacted_at, draft.paths())
     if is_merge and base.notes.get("tests") == tests:
-        rows, tally = _differences(table, base, draft), base.tallies.get(REFERENCES)
-        found = _row_results(model, rows, "_sign")
-        results = [
-            new._replace(checked_rows=old.checked_rows + new.checked_rows, failures=old.failures + new.failures)
-            for old, new in zip(results_of(base), found)
-        ]
+        rows, before, tally = _differences(table, base, draft), results_of(base), base.tallies.get(REFERENCES)
     else:
-        rows, tally = table.read(draft).withColumn("_sign", F.lit(1)), None
-        results = _row_results(model, rows)
-
-    counts = None
-    if model.incremental and columns:
-        tally = table.extend_tally(tally, count_references(rows, columns, "_sign"))
-        draft, counts = replace(draft, tallies=draft.tallies | {REFERENCES: tally}), net_counts(table.read_tally(tally))
-    results = _judged(model, [*results, *_reference_results(warehouse, model, stored, rows, counts)])
+        rows, before, tally = table.read(draft).withColumn(SIGN, F.lit(1)), [], None
+
+    def test_references() -> tuple[dict[str, Tally], list[CheckResult]]:
+        if not (model.incremental and columns):
+            return {}, _reference_results(warehouse, model, stored, rows)
+        extended = table.extend_tally(tally, count_references(rows, columns, SIGN))
+        counts = net_counts(table.read_tally(extended))
+        return {REFERENCES: extended}, _reference_results(warehouse, model, stored, rows, counts)
+
+    test_rows = partial(_row_results, model, rows, SIGN, before)
+    of_rows, (tallies, of_references) = side_by_side(warehouse.spark, test_rows, test_references)
+    draft, results = replace(draft, tallies=draft.tallies | tallies), _judged(model, [*of_rows, *of_references])
     checks = [result._asdict() for result in results]
     return draft.noting(tests=tests, checks=checks, row_count=key_check(results).checked_rows)
 
@@ -94,14 +96,22 @@ def _rules(model: Model) -> list[Rule]:
 
 
 def _differences(table: StoredTable, base: Version, draft: Version) -> DataFrame:
-    """The rows that a merge brings, with a `_sign` of 1, and those that it replaces or removes, with -1."""
+    """The rows that a merge brings, with a SIGN of 1, and those that it replaces or removes, with -1."""
     changes = table.read_changes(draft, after=base.number)
     replaced = table.read(base, keys=KeySet.counted(changes.select(*draft.key)))
-    return written_rows(changes).withColumn("_sign", F.lit(1)).unionByName(replaced.withColumn("_sign", F.lit(-1)))
+    return written_rows(changes).withColumn(SIGN, F.lit(1)).unionByName(replaced.withColumn(SIGN, F.lit(-1)))
 
 
-def _row_results(model: Model, rows: DataFrame, sign: str = "1") -> list[CheckResult]:
-    return [CheckResult(*row) for row in check_table(rows, model.key, _rules(model), sign).collect()]
+def _row_results(
+    model: Model, rows: DataFrame, sign: str = "1", before: Sequence[CheckResult] = ()
+) -> list[CheckResult]:
+    """Test the key and the rules, and add the counts to those from `before`."""
+    results = [CheckResult(*row) for row in check_table(rows, model.key, _rules(model), sign).collect()]
+    summed = [
+        new._replace(checked_rows=old.checked_rows + new.checked_rows, failures=old.failures + new.failures)
+        for old, new in zip(before, results)
+    ]
+    return summed if before else results
 
 
 def _reference_results(

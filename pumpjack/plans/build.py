@@ -14,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pumpjack.plans.audit import CheckResult, DataTestError, results_of, tested
 from pumpjack.plans.incremental import IncrementalLoad, Load
 from pumpjack.plans.model import Model, Node, lineage
+from pumpjack.plans.staging import FromRaw
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.feed import Staged
 from pumpjack.storage.scratch import Scratch
@@ -117,7 +118,7 @@ class Build:
     def _steps(self, stored: Mapping[Model, StoredTable], finished: set[Model]) -> dict[Node, list[Node]]:
         """The tables and the inputs worth computing once, each with the steps that it has to wait for."""
         loaded = {model for model in stored if model.incremental and not self.full_refresh and stored[model].current()}
-        first_load = self.loads[0]
+        first_load = self.loads[0] or Load()
 
         def tested_against(node: Node) -> list[Node]:
             return [check.parent for check in node.references(self.tables)] if node in stored else []
@@ -156,7 +157,8 @@ class Build:
             partitions_of = self.warehouse.frame(model.partitions_of) if model.partitions_of else None
             self._publish(model, table, table.write(self.warehouse.compute(model), partitions_of), self.run_id)
             return []
-        versions, is_compared, loads = [], False, self.loads if model in self.tables else [Load()]
+        versions, is_compared = [], False
+        loads = [Load()] if isinstance(model.incremental.facts, FromRaw) else self.loads
         for number, load in enumerate(loads, start=1):
             if load is not COMPACTION:
                 step = IncrementalLoad(self.warehouse, model, table, load, is_compared)
@@ -168,10 +170,8 @@ class Build:
         return versions
 
     def _compact(self, model: Model, table: StoredTable, min_merges: int) -> None:
-        base = table.published()
-        if base.loose_merges >= max(min_merges, 1):
-            draft = table.compacted(base, self.warehouse.buckets_for(model.incremental.facts.feed))
-            self._publish(model, table, draft, base.notes["run_id"])
+        if draft := table.compacted(min_merges, self.warehouse.settings.bucket_bytes):
+            self._publish(model, table, draft, draft.notes["run_id"])
 
     def _publish(self, model: Model, table: StoredTable, draft: Version, run_id: str | None) -> None:
         draft = tested(self.warehouse, model, table, draft, self.tables)

@@ -12,12 +12,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +28,7 @@ from pumpjack.plans import lookups
 from pumpjack.plans.arrivals import Arrivals
 from pumpjack.plans.model import Model, lineage
 from pumpjack.plans.warehouse import Warehouse
+from pumpjack.session import side_by_side
 from pumpjack.storage.keys import KeySet
 from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable
@@ -99,11 +98,8 @@ class IncrementalLoad:
         layout = base.layout if base else self.model.layout
         if not layout.bucket_by and list(self.model.key) == self.facts.key:
             layout = replace(layout, bucket_by=self.facts.key)
-        layout = replace(layout, buckets=max(layout.buckets, self.warehouse.buckets_for(self.facts.feed)))
-        inputs = self.warehouse
-        if self.load.until:
-            inputs = inputs.replacing(self.facts, self.fact_source.frame(self.facts))
-        rows = inputs.compute(self.model)
+        layout = layout.sized_for(self.warehouse.size_of(self.facts.feed), self.warehouse.settings.bucket_bytes)
+        rows = self._rows(self.fact_source.frame(self.facts)) if self.load.until else self.warehouse.compute(self.model)
         entries = self._entries(self.fact_source.versions(self.facts))
         if self.spec.compared:
             entries[DIGEST] = lookups.digest(self.spec, self.warehouse)
@@ -152,9 +148,16 @@ class IncrementalLoad:
         if outdated is not None and not self.spec.scope:
             ids = KeySet.computed(drop_matching(outdated, replaced, key), scratch)
             facts, replaced = facts.unionByName(self.fact_source.live(self.facts, ids)), union_all([replaced, ids.rows])
-        rows = lookups.narrowed(self.spec, self.warehouse, facts, scratch).compute(self.model)
+        if self.load.until:
+            rows = self._rows(facts)
+        else:
+            rows = lookups.narrowed(self.spec, self.warehouse, facts, scratch).compute(self.model)
         return self.table.merge(base, rows, replaced, self.spec.update_columns)
 
+    def _rows(self, facts: DataFrame) -> DataFrame:
+        """The rows of a backfill's step, which reads the lookups whole as it does the raw history."""
+        return self.warehouse.replacing(self.facts, facts).compute(self.model)
+
     def _members(self, groups: KeySet, scratch: Scratch) -> DataFrame:
         """The live facts of some groups. Of a staged table laid out by their day, only those periods are read."""
 
@@ -199,15 +202,10 @@ class IncrementalLoad:
         entries: Mapping[str, DataFrame],
     ) -> Version:
         """Write the rows and the tallies' new entries side by side."""
-        in_this_job_group = inheritable_thread_target(self.warehouse.spark)
-        extend = in_this_job_group(self.table.extend_tally)
-        with ThreadPoolExecutor() as threads:
-            extended = {name: threads.submit(extend, tallies.get(name), rows) for name, rows in entries.items()}
-            progress = threads.submit(in_this_job_group(arrivals.progress))
-            draft = write()
+        extensions = [partial(self.table.extend_tally, tallies.get(name), rows) for name, rows in entries.items()]
+        draft, progress, *extended = side_by_side(self.warehouse.spark, write, arrivals.progress, *extensions)
         self.is_compared = True
-        tallies = {**tallies, **{name: tally.result() for name, tally in extended.items()}}
-        return self._noted(replace(draft, tallies=tallies), progress.result())
+        return self._noted(replace(draft, tallies={**tallies, **dict(zip(entries, extended))}), progress)
 
     def _noted(self, draft: Version, progress: Mapping[str, object]) -> Version:
         until = self.load.until or date.max

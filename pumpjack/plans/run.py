@@ -17,7 +17,7 @@ from pumpjack.plans.audit import audit
 from pumpjack.plans.build import Build
 from pumpjack.plans.incremental import Load
 from pumpjack.plans.model import Model
-from pumpjack.plans.staging import change_feeds_of
+from pumpjack.plans.staging import change_feeds_of, staged_table
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.settings import Settings
 from pumpjack.sources.feed import Feed
@@ -71,12 +71,17 @@ def catch_up(
     of the two months before the as-of date another, so a long backfill is safely published before the recent
     arrivals are touched. Loads that the table has had are passed over.
     `with_parents` lets the facts' parents in the same feed arrive load by load too.
+
+    The kinds of that feed which the table needs are kept in its staged table. A backfill reads the raw history,
+    and builds that table on the side for the loads to come.
     """
     staged = [records for records in change_feeds_of([table]) if records.feed == table.incremental.facts.feed]
-    warehouse = Warehouse(spark, source_dir, output_dir, Settings(**settings), staged)
+    warehouse = Warehouse(spark, source_dir, output_dir, Settings(**settings))
+    if warehouse.table(table).current():
+        warehouse = Warehouse(spark, source_dir, output_dir, warehouse.settings, staged)
     if cutoffs is None:
         last_month = month_before(warehouse.settings.as_of)
         cutoffs = [month_before(last_month), last_month]
     loads = [*(Load(cutoff, with_parents) for cutoff in cutoffs), Load()]
-    Build(warehouse, [table], loads).run()
+    Build(warehouse, [table, *map(staged_table, staged)], loads).run()
     return warehouse.frame(table)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
@@ -109,10 +108,9 @@ class Warehouse:
             return records.history(self.table(self.staging[records.feed]).read(None, records.kinds or None, ids))
         return records.stage(ids.matching(self.versions(records)) if ids else self.versions(records))
 
-    def buckets_for(self, feed: Feed) -> int:
-        """How many buckets a table of a feed's records needs; a power of two, so that it seldom grows."""
-        size = Location(self.spark, feed.path(self.source_dir)).size()
-        return 2 ** math.ceil(math.log2(max(size / self.settings.bucket_bytes, 1)))
+    def size_of(self, feed: Feed) -> int:
+        """The bytes in a feed's files."""
+        return Location(self.spark, feed.path(self.source_dir)).size()
 
     def inputs_of(self, node: Node) -> Sequence[Node]:
         """What a node is computed from in this run."""

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
+from pumpjack.storage.layout import BUCKET_BYTES
+
 DEFAULT_AS_OF = date(2025, 7, 1)
 DEFAULT_ACQUISITION_DATE = date(2023, 1, 1)
 DEFAULT_SCENARIOS = ("Mid Year Reserves", "Year End Reserves")
@@ -41,8 +43,7 @@ class Settings:
         lookback_hours: How far behind its high-water mark an incremental load starts reading, for
             feeds whose rows can become visible some time after their arrival stamp.
         compact_after_loads: A build compacts a table once so many loads have left changes in it.
-        bucket_bytes: An incremental table gets a hash bucket for this much of its raw feed when it is written or
-            compacted, unless it declares more.
+        bucket_bytes: An incremental table has a hash bucket for this much of its data, unless it declares more.
     """
 
     as_of: date = DEFAULT_AS_OF
@@ -63,7 +64,7 @@ class Settings:
     contact_masks: Mapping[str, str] = field(default_factory=DEFAULT_CONTACT_MASKS.copy)
     lookback_hours: float = 0
     compact_after_loads: int = 14
-    bucket_bytes: int = 2**30
+    bucket_bytes: int = BUCKET_BYTES
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:

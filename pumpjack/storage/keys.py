@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType
 
 from pumpjack.operators.joins import keep_matching
 from pumpjack.storage.scratch import Scratch
@@ -15,26 +15,35 @@ from pumpjack.storage.scratch import Scratch
 MAX_LISTED_KEYS = 2000
 # Keys are ids and dates, so this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
+FILTERED_TYPES = ("string", "int", "bigint", "date")
 
 
 class KeySet:
-    """Keys of which there are known to be `at_most` so many. Nulls match each other.
+    """Keys of which there are known to be `at_most` so many, and which meet any SQL `bounds`. Nulls match each other.
 
     A few spare the searched table most of its scan, and more spare it a shuffle by being broadcast.
     Beyond that they are joined like any table.
     """
 
-    def __init__(self, keys: DataFrame, at_most: int) -> None:
+    def __init__(self, keys: DataFrame, at_most: int, bounds: Sequence[str] = ()) -> None:
         self.columns = keys.columns
         self.at_most = at_most
         self._keys = keys
-        can_list = all(isinstance(field.dataType, (DateType, IntegralType, StringType)) for field in keys.schema)
-        self._is_listed = can_list and at_most <= MAX_LISTED_KEYS
+        self._bounds = bounds
+        self._is_listed = at_most <= MAX_LISTED_KEYS and all(kind in FILTERED_TYPES for _, kind in keys.dtypes)
 
     @classmethod
     def counted(cls, stored: DataFrame) -> KeySet:
-        """The keys of rows that are cheap to read again."""
-        return cls(stored, stored.count())
+        """The keys of rows that are cheap to read again. Their range lets recent ids and dates skip old files."""
+        kinds = {name: kind for name, kind in stored.dtypes if kind in FILTERED_TYPES}
+        summaries = [F.struct(F.count(name), _spelled(F.min(name)), _spelled(F.max(name))) for name in kinds]
+        count, *ranges = stored.agg(F.count("*"), *summaries).first()
+        bounds = [
+            f"{name} >= {_constant(least, kind)} and {name} <= {_constant(greatest, kind)}"
+            for (name, kind), (n_values, least, greatest) in zip(kinds.items(), ranges)
+            if 0 < count == n_values
+        ]
+        return cls(stored, count, bounds)
 
     @classmethod
     def computed(cls, keys: DataFrame, scratch: Scratch) -> KeySet:
@@ -55,13 +64,11 @@ class KeySet:
     def filter(self) -> Column:
         """A condition that holds for all rows with these keys, and that Spark hands down to Parquet."""
         if not self._is_listed:
-            return F.lit(True)
-        # Each value is spelled in hexadecimal, which needs no quoting, and is folded back into a constant.
-        listed = self._keys.select(*(F.hex(F.col(name).cast("string")) for name in self.columns)).collect()
-        conditions = []
+            return F.expr(" and ".join(self._bounds) or "true")
+        listed, conditions = self._keys.select(*(_spelled(F.col(name)) for name in self.columns)).collect(), []
         for place, (name, kind) in enumerate(self._keys.dtypes):
             values = {row[place] for row in listed}
-            constants = ", ".join(f"cast(string(x'{value}') as {kind})" for value in sorted(values - {None}))
+            constants = ", ".join(_constant(value, kind) for value in sorted(values - {None}))
             choices = [f"{name} in ({constants})"] * bool(constants) + [f"{name} is null"] * (None in values)
             conditions.append(f"({' or '.join(choices) or 'false'})")
         return F.expr(" and ".join(conditions))
@@ -70,3 +77,12 @@ class KeySet:
         """The rows that have one of the keys."""
         rows = rows.where(self.filter)
         return keep_matching(rows, self.rows, self.columns, nulls_match=True) if self.needs_join else rows
+
+
+def _spelled(value: Column) -> Column:
+    """A value's text in hexadecimal, which needs no quoting whatever it holds."""
+    return F.hex(value.cast("string"))
+
+
+def _constant(spelled: str, kind: str) -> str:
+    return f"cast(cast(x'{spelled}' as string) as {kind})"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ ROWS_PER_ROW_GROUP = 2**17
 ROWS_PER_PAGE = 2**10
 # What a changed row costs a table of plain files at most.
 ROWS_PER_PLAIN_FILE = 2**20
+# What one task reads of a table that is joined bucket by bucket.
+BUCKET_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class Layout:
         partition_by: Alternatively, a text column with few values, each of which is a partition.
         bucket_by: Key columns without nulls, by whose hash each partition's rows are dealt into files. If they are the
             whole key, changes are matched with the stored rows without shuffling those.
-        buckets: How many such buckets there are.
+        buckets: How many such buckets there are. A table that outgrows them gets more when it is compacted.
         cluster_by: Columns of which each file holds a narrow, sorted range, so that readers can skip the rest.
         point_lookups: Columns that get Parquet bloom filters.
         plain_files: List exact files in every version, for outside readers. A load replaces those that it touches.
@@ -61,6 +64,11 @@ class Layout:
         """The column that decides a row's folder, if the table has more than one."""
         return self.period_of or self.partition_by
 
+    def sized_for(self, n_bytes: int, bucket_bytes: int = BUCKET_BYTES) -> Layout:
+        """The layout with its buckets doubled as often as a table of that size needs."""
+        doublings = math.ceil(math.log2(max(n_bytes / bucket_bytes / self.buckets, 1))) if self.bucket_by else 0
+        return replace(self, buckets=self.buckets << doublings)
+
     def label(self) -> Column:
         """The name of each row's partition. A period is named by its first day."""
         return F.coalesce(F.nullif(self._partition().cast("string"), F.lit("")), F.lit(NO_VALUE))
@@ -92,11 +100,11 @@ class Layout:
     def parquet_options(self) -> dict[str, bool | int]:
         """The writer's options for these files."""
         looked_up = [*self.point_lookups, *self.bucket_by[:1]]
-        options = {"parquet.block.row.count.limit": ROWS_PER_ROW_GROUP}
+        options = {"parquet.block.row.count.limit": ROWS_PER_ROW_GROUP, "parquet.bloom.filter.adaptive.enabled": True}
         if self.plain_files:
             options["maxRecordsPerFile"] = ROWS_PER_PLAIN_FILE
-        if looked_up:
-            options |= {"parquet.page.row.count.limit": ROWS_PER_PAGE, "parquet.bloom.filter.adaptive.enabled": True}
+        if looked_up and set(self.cluster_by[:1]) <= set(looked_up):
+            options["parquet.page.row.count.limit"] = ROWS_PER_PAGE
         return options | {f"parquet.bloom.filter.enabled#{name}": True for name in looked_up}
 
     def _bucket(self) -> Column:

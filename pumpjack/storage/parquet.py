@@ -30,6 +30,7 @@ class TableFiles:
     def __init__(self, location: Location) -> None:
         self.spark = location.spark
         self.location = location
+        self._last_bucketed_scan: dict[str, DataFrame] = {}
 
     def scan(self, paths: Sequence[str], schema: StructType, buckets: Layout | None = None) -> DataFrame:
         """The rows of some folders or files. Told of their `buckets`, Spark can join them without a shuffle."""
@@ -42,12 +43,15 @@ class TableFiles:
 
         choices = ",".join(path.replace(",", r"\,") for path in paths)
         pattern = re.sub(r"['\\]", r"\\\g<0>", f"{self.location.path}/{{{choices}}}")
-        with self._catalog_entry() as name:
-            self.spark.sql(
-                f"create table {name} ({schema.toNullable().toDDL()}) using parquet options (recursiveFileLookup true)"
-                f" clustered by ({', '.join(buckets.bucket_by)}) into {buckets.buckets} buckets location '{pattern}'"
-            )
-            return self.spark.table(name)
+        definition = (
+            f"({schema.toNullable().toDDL()}) using parquet options (recursiveFileLookup true)"
+            f" clustered by ({', '.join(buckets.bucket_by)}) into {buckets.buckets} buckets location '{pattern}'"
+        )
+        if definition not in self._last_bucketed_scan:
+            with self._catalog_entry() as name:
+                self.spark.sql(f"create table {name} {definition}")
+                self._last_bucketed_scan = {definition: self.spark.table(name)}
+        return self._last_bucketed_scan[definition]
 
     def write(self, folder: str, rows: DataFrame, key: Sequence[str], layout: Layout) -> dict[str, str]:
         """Lay rows out in a new folder, and return the folder of each partition that has any."""
@@ -75,6 +79,10 @@ class TableFiles:
         """The partitions or files in a folder."""
         return [f"{folder}/{name}" for name in sorted((self.location / folder).names()) if name[0] not in "._"]
 
+    def size(self, paths: Sequence[str]) -> int:
+        """The bytes in some folders or files."""
+        return sum((self.location / path).size() for path in self._whole_folders(paths))
+
     def holding(self, rows: DataFrame, column: str) -> set[str]:
         """The files whose `_metadata.file_path` a column has. They are no more than a version lists."""
         found = rows.select(column).distinct().collect()

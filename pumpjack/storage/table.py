@@ -28,7 +28,7 @@ from pumpjack.operators.ranking import tied_for_first
 from pumpjack.operators.reshape import union_all
 from pumpjack.storage.files import Location, NumberedFiles
 from pumpjack.storage.keys import KeySet
-from pumpjack.storage.layout import Layout
+from pumpjack.storage.layout import BUCKET_BYTES, Layout
 from pumpjack.storage.parquet import TableFiles, bucket_of
 from pumpjack.storage.version import Tally, Version, folder_of, number_of
 
@@ -126,35 +126,31 @@ class StoredTable:
         changes = changes.withColumn(CHANGED_IN, F.lit(draft.number)).withColumnsRenamed(draft.stored_names)
         return replace(draft, changes=[*draft.changes, self._write_sorted(changes, key)])
 
-    def compacted(self, base: Version, min_buckets: int = 1) -> Version:
-        """Draft a version with the same rows, layout and notes, but with no changes and its tallies summed.
+    def compacted(self, min_merges: int = 1, bucket_bytes: int = BUCKET_BYTES) -> Version | None:
+        """Draft a version with the same rows and notes but no changes, if so many merges have left something loose.
 
-        Only the partitions that merges have touched are rewritten, unless the table needs more buckets.
+        Only the partitions that those have touched are rewritten. A table that has outgrown its buckets is due
+        in any case, and is rewritten whole with more of them.
         """
-        draft, layout = replace(base, number=base.number + 1, changes=[], compacted_at=base.number), base.layout
-        if layout.bucket_by and layout.buckets < min_buckets:
-            draft, labels = replace(draft, layout=replace(layout, buckets=min_buckets)), {*base.folders, *base.files}
-        elif layout.plain_files:
-            labels = {label for label, files in base.files.items() if len(set(map(folder_of, files))) > 1}
+        base = self.published()
+        layout = base.layout
+        if layout.bucket_by:
+            layout = layout.sized_for(self.files.size([*base.paths(), *base.changes]), bucket_bytes)
+        if layout != base.layout:
+            labels, rows = None, self.read(replace(base, layout=replace(layout, bucket_by=())))
+        elif base.loose_merges >= max(min_merges, 1):
+            labels = self._touched_partitions(base)
+            rows = self.read(base, labels)
         else:
-            touched = self.read_changes(base)
-            if layout.partition_column not in base.key:
-                left = _join_on_key(base, self._settled(base), touched.select(*base.key), "semi")
-                touched = left.unionByName(written_rows(touched))
-            labels = layout.labels_of(touched)
-
-        def summed(tally: Tally) -> Tally:
-            rows = net_counts(self.read_tally(tally))
-            return self.extend_tally(None, rows.repartitionByRange(*rows.columns)) if tally.folders[1:] else tally
+            return None
+        tallies = {name: self._summed(tally) for name, tally in base.tallies.items()}
+        draft = replace(base, number=base.number + 1, layout=layout, compacted_at=base.number, tallies=tallies)
+        return self._with_rows(replace(_without(draft, base.paths(labels)), changes=[]), rows)
 
-        draft = replace(draft, tallies={name: summed(tally) for name, tally in base.tallies.items()})
-        return self._with_rows(_without(draft, draft.paths(labels)), self.read(base, labels))
-
-    def compact(self, min_changes: int = 1) -> None:
-        """Compact and publish the table, if so many merges have left something to compact. The rows stay the same."""
-        base = self.published()
-        if base.loose_merges >= max(min_changes, 1):
-            self.publish(self.compacted(base))
+    def compact(self, min_merges: int = 1) -> None:
+        """Publish the table compacted, if it is due."""
+        if draft := self.compacted(min_merges):
+            self.publish(draft)
 
     def publish(self, draft: Version) -> None:
         """Make a draft the version that readers get. Fails if another was published since it was begun."""
@@ -211,6 +207,19 @@ class StoredTable:
             rows = rows.where(keys.filter)
         return _join_on_key(version, rows, keys.rows, "semi") if keys and keys.needs_join else rows
 
+    def _touched_partitions(self, base: Version) -> set[str]:
+        if base.layout.plain_files:
+            return {label for label, files in base.files.items() if len(set(map(folder_of, files))) > 1}
+        touched = self.read_changes(base)
+        if base.layout.partition_column not in base.key:
+            left = _join_on_key(base, self._settled(base), touched.select(*base.key), "semi")
+            touched = left.unionByName(written_rows(touched))
+        return base.layout.labels_of(touched)
+
+    def _summed(self, tally: Tally) -> Tally:
+        rows = net_counts(self.read_tally(tally))
+        return self.extend_tally(None, rows.repartitionByRange(*rows.columns)) if len(tally.folders) > 1 else tally
+
     def _with_rows(self, draft: Version, rows: DataFrame) -> Version:
         """The draft with further partitions, or for a table of plain files with further files."""
         rows = rows.withColumnsRenamed(draft.stored_names)

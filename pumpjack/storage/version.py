@@ -63,8 +63,10 @@ class Version:
 
     @property
     def loose_merges(self) -> int:
-        """How many merges have left something for compaction: changes, or files of their own."""
-        return len({folder_of(file) for file in self.paths()}) - 1 if self.files else len(self.changes)
+        """How many merges have left something for compaction: changes, or files or tally entries of their own."""
+        writes = [tally.folders for tally in self.tallies.values()]
+        writes.append({folder_of(file) for files in self.files.values() for file in files})
+        return max(len(self.changes), max(map(len, writes)) - 1)
 
     def paths(self, labels: Collection[str] | None = None) -> list[str]:
         """The folders or files of all partitions or of some, without the changes."""

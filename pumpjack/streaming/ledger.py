@@ -35,7 +35,7 @@ class LiveLedger(StreamingJob):
         return without_deletes(self._lines().read())
 
     def _lines(self) -> StoredTable:
-        return self.table("lines", ["gl_id"], Layout(period_of="journal_date", cluster_by=["gl_id"]))
+        return self.table("lines", ["gl_id"], Layout(period_of="journal_date", bucket_by=["gl_id"]))
 
 
 class LoadMonitor(StreamingJob):

@@ -13,6 +13,7 @@ from pumpjack.operators.changes import SchemaChangeError
 from pumpjack.plans.nightly import nightly_build
 from pumpjack.settings import Settings
 from pumpjack.sources.tables import LEDGER_LINES
+from pumpjack.storage import keys
 from pumpjack.storage.files import ConcurrentWriteError
 from pumpjack.storage.layout import Layout
 from pumpjack.storage.replica import apply_changes, without_deletes
@@ -119,6 +120,35 @@ def test_files_hold_narrow_sorted_ranges_of_wells_and_a_busy_well_is_split(spark
     assert sum(files, []) == sorted(sum(files, [])) and max(map(len, files)) < 6000
 
 
+@pytest.mark.parametrize(("max_listed", "max_broadcast"), [(100, 100), (0, 100), (0, 0)])
+def test_a_key_set_finds_the_same_rows_whatever_its_size(spark, monkeypatch, max_listed, max_broadcast):
+    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", max_listed)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", max_broadcast)
+    wanted = [(-7, "0001-01-01", ""), (3, "2024-02-29", "it's ${x} \\ é🙂"), (5, None, None)]
+    rows = frame(spark, SCHEMA, *wanted, (4, "2024-02-29", ""), (9, "9999-12-31", "z"))
+
+    def found(*columns, among=wanted):
+        chosen = keys.KeySet.counted(frame(spark, SCHEMA, *among).select(*columns))
+        return [row_id for (row_id,) in tuples(chosen.matching(rows), "id")]
+
+    assert (found("id"), found("day", "well"), found("well")) == ([-7, 3, 5], [-7, 3, 5], [-7, 3, 4, 5])
+    assert found("id", among=[]) == []
+
+
+def test_plain_files_follow_deletes_and_are_listed_for_other_readers(spark, table, tmp_path, capsys):
+    plain = StoredTable(spark, str(tmp_path / "a b"), ["id"], Layout(partition_by="well", plain_files=True))
+    plain.publish(plain.write(frame(spark, SCHEMA, (1, None, "50%/x"), (2, None, "y"), (3, None, None))))
+    moved, gone = frame(spark, SCHEMA, (1, None, "y")), frame(spark, "id int", (3,))
+    plain.publish(plain.merge(plain.current(), moved, replaced=gone))
+    main(["files", plain.location.path])
+    files = capsys.readouterr().out.splitlines()
+    assert [pq.ParquetFile(file).read()["id"].to_pylist() for file in files] == [[2], [1]]
+
+    table.publish(table.merge(table.current(), moved))
+    with pytest.raises(SystemExit, match="compact"):
+        main(["files", table.location.path])
+
+
 def test_point_lookup_columns_get_bloom_filters(spark, output_dir):
     stored = StoredTable(spark, output_dir, ["id"], Layout(cluster_by=["id"], point_lookups=["code"]))
     stored.publish(stored.write(spark.range(5000).selectExpr("id", "md5(string(id)) as code")))
@@ -170,7 +200,7 @@ def test_changes_meet_a_bucketed_table_without_shuffling_it(spark, tmp_path, key
                 assert stored.read().toArrow().num_rows == n_rows
             assert moved["shuffled"] < 100
             stored.compact()
-    stored.publish(stored.compacted(stored.current(), min_buckets=8))
+    stored.publish(stored.compacted(bucket_bytes=stored.files.size(stored.current().paths()) // 7))
     assert stored.read(stored.merge(stored.current(), rows.limit(0), rows.where("id >= 100"))).count() == 80
     assert (stored.current().layout.buckets, spark.catalog.listTables()) == (8, [])
 
