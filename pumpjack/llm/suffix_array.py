@@ -7,10 +7,10 @@ Each pass is written to the shared scratch folder, so a lost executor costs at m
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.llm.frames import range_bucket, with_total_before
+from pumpjack.llm.frames import with_total_before
 from pumpjack.operators.joins import lookup
 from pumpjack.operators.reshape import union_all
 from pumpjack.storage.scratch import Scratch
@@ -43,27 +43,28 @@ def _sort_suffixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     A suffix that has found its place is carried along, with null for `tied`, only while a tied one stands before it.
     It has at least `shared` symbols in common with the suffix ranked above it, and fewer than twice as many.
     """
-    size = symbols.count()
     start = symbols.selectExpr("at", "sequence", "0L as rank", "0 as shared", "xxhash64(symbol) as next")
-    passes = [scratch.keep(_split_ties(start, 0, range_bucket(start, F.col("next"), 2.0**64)))]
+    passes = [scratch.keep(_split_ties(start, 0, scratch))]
     span = 1
     while not passes[-1].where("tied").isEmpty():
         ahead = f"lead(rank, {span}) {IN_ORDER} as next", f"bool_or(tied) {IN_ORDER} as is_needed"
         paired = passes[-1].selectExpr("*", *ahead)
-        split = _split_ties(paired.where("tied"), span, range_bucket(paired, F.col("next"), size))
+        split = _split_ties(paired.where("tied"), span, scratch)
         carried = paired.where("is_needed and tied is not true").select("at", "sequence", "rank", "shared")
         passes.append(scratch.keep(union_all([split, carried])))
         span *= 2
     return union_all(passes).where("not tied")
 
 
-def _split_ties(suffixes: DataFrame, span: int, bucket: Column) -> DataFrame:
+def _split_ties(suffixes: DataFrame, span: int, scratch: Scratch) -> DataFrame:
     """Order the suffixes of each rank by `next`. Those that still tie share the first of their places.
 
     Only one row per pair of ranks is sorted, so a million copies of a text cost no more there than one.
     """
-    pairs = suffixes.groupBy("rank", "shared", "next").count()
-    moves = with_total_before(pairs, "move", "count", ["rank"], bucket, ["next"])
+    pairs = suffixes.groupBy("rank", "shared", "next").count().repartitionByRange("rank", "next")
+    # The ranges come from a sample, so they are written down before their totals are taken.
+    ranged = scratch.keep(pairs.withColumn("range", F.spark_partition_id()))
+    moves = with_total_before(ranged, "move", "count", ["rank"], F.col("range"), ["next"])
     return lookup(suffixes, moves, ["rank", "next"], ["move", "count"], required=True).select(
         "at",
         "sequence",
