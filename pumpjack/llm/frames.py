@@ -7,7 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,6 +19,8 @@ from pumpjack.operators.reshape import union_all
 WORD = r"[^\x20\x09-\x0D]+"
 # Hashes, numbers and short names, so this many take some tens of megabytes.
 MAX_BROADCAST_VALUES = 1_000_000
+# Python works longer on a byte than the JVM, so its stages get more tasks than the session has shuffle partitions.
+TASKS_PER_PARTITION = 4
 
 # From a chunk of texts to one column of values (Arrow, numpy or a list) per output field.
 TextFunction = Callable[[pa.Array], Sequence[Any]]
@@ -79,6 +81,12 @@ def broadcast_if_few(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() * len(table.columns) <= MAX_BROADCAST_VALUES else table
 
 
+def dealt_evenly(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Rows in groups numbered from 0. However many there are, a bounded number of tasks takes them in turn."""
+    tasks = TASKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(tasks, n_groups), number).groupBy(number)
+
+
 def range_bucket(rows: DataFrame, value: Column, width: float) -> Column:
     """Cut values that span `width` into as many ordered ranges as the session has shuffle partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -18,6 +18,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
+from pumpjack.llm.frames import dealt_evenly
+
 SLICES = "target int, origin int, keys binary, counts binary"
 ANSWERS = "target int, origin int, counts binary"
 
@@ -45,8 +47,8 @@ class HashRanges:
         return self.fan_out**self.levels
 
     def dealt(self, rows: DataFrame, number: str) -> GroupedData:
-        """Rows grouped by the number of their block or partition, each of which gets a task of its own."""
-        return rows.repartitionById(self.size, number).groupBy(number)
+        """Rows grouped by the number of their block or partition."""
+        return dealt_evenly(rows, number, self.size)
 
     def cut(self, origin: int, level: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """The SLICES of the table of a block (level 0) or of a partition of some level."""

@@ -69,3 +69,8 @@ def test_null_ids_repeats_and_empty_tables(spark):
     assert tuples(score_documents(rows), "doc_id", "perplexity") == [(1, 1.0), (1, 1.0), (None, None)]
     assert scores(documents(spark, [""])) == [(0, 0, [0, 0, 0, 0])]
     assert scores(documents(spark, [])) == []
+
+
+def test_the_number_of_tasks_does_not_grow_with_the_number_of_blocks(spark):
+    docs = documents(spark, [prose(random.Random(i), 20) for i in range(300)])
+    assert {score_documents(docs, block_bytes=size).rdd.getNumPartitions() for size in (1000, 3000)} == {32}
