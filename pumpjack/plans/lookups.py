@@ -17,6 +17,7 @@ from pumpjack.operators.reshape import union_all
 from pumpjack.plans.arrivals import Arrivals
 from pumpjack.plans.model import Incremental, Node
 from pumpjack.plans.warehouse import Warehouse
+from pumpjack.sources.feed import Staged
 from pumpjack.storage.keys import KeySet
 from pumpjack.storage.scratch import Scratch
 
@@ -63,17 +64,19 @@ def narrowed(spec: Incremental, warehouse: Warehouse, facts: DataFrame, scratch:
         n_facts = facts.count()
     result = warehouse.replacing(spec.facts, facts)
     for node, origin in origins.items():
-        named = facts.select(F.explode(F.array(*spec.lookups[node])).alias(origin.records.feed.id))
-        ids = KeySet(named.dropna(), n_facts * len(spec.lookups[node]))
-        records = warehouse.live(origin.records, ids)
+        at_most = n_facts * len(spec.lookups[node])
+        records = _named(warehouse, origin.records, facts.select(F.explode(F.array(*spec.lookups[node]))), at_most)
         inputs = warehouse.replacing(origin.records, records)
         for column, parents in origin.parents.items():
-            parent_ids = KeySet(records.select(F.col(column).alias(parents.feed.id)).dropna(), ids.at_most)
-            inputs = inputs.replacing(parents, warehouse.live(parents, parent_ids))
+            inputs = inputs.replacing(parents, _named(warehouse, parents, records.select(column), at_most))
         result = result.replacing(node, inputs.frame(node))
     return result
 
 
+def _named(warehouse: Warehouse, records: Staged, references: DataFrame, at_most: int) -> DataFrame:
+    return warehouse.live(records, KeySet(references.toDF(*records.key).dropna().distinct(), at_most))
+
+
 def _key_hash(lookup: Node, columns: Sequence[str]) -> Column:
     values = ", ".join(f"string({name})" for name in columns)
     return F.when(present(*columns), F.expr(f"xxhash64('{lookup.name}', {values})")).alias("key_hash")

@@ -201,7 +201,9 @@ def test_changes_meet_a_bucketed_table_without_shuffling_it(spark, tmp_path, key
             assert moved["shuffled"] < 100
             stored.compact()
     stored.publish(stored.compacted(bucket_bytes=stored.files.size(stored.current().paths()) // 7))
-    assert stored.read(stored.merge(stored.current(), rows.limit(0), rows.where("id >= 100"))).count() == 80
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        left = stored.read(stored.merge(stored.current(), rows.where("id in (0, 1)"), rows.where("id >= 100")))
+        assert tuples(left.join(rows, key).groupBy(*key).count(), "count") == [(1,)] * 81
     assert (stored.current().layout.buckets, spark.catalog.listTables()) == (8, [])
 
 
