@@ -39,6 +39,11 @@ class CheckResult(NamedTuple):
     checked_rows: int
     failures: int
 
+    def plus(self, other: CheckResult) -> CheckResult:
+        """The counts of two sets of rows together."""
+        checked_rows, failures = self.checked_rows + other.checked_rows, self.failures + other.failures
+        return CheckResult(self.rule, self.severity, checked_rows, failures)
+
 
 class DataTestError(RuntimeError):
     """A table failed a test of error severity."""
@@ -51,7 +56,8 @@ class DataTestError(RuntimeError):
 
 def audit(warehouse: Warehouse, model: Model, rows: DataFrame, stored: Collection[Model] = ()) -> list[CheckResult]:
     """Run a model's tests on its rows. Failed warnings are logged; a failed error raises `DataTestError`."""
-    return _judged(model, [*_row_results(model, rows), *_reference_results(warehouse, model, stored, rows)])
+    of_references = [_reference_result(warehouse, check, rows) for check in model.references(stored)]
+    return _judged(model, [*_row_results(model, rows), *of_references])
 
 
 def tested(
@@ -68,11 +74,19 @@ def tested(
         rows, before, tally = table.read(draft).withColumn(SIGN, F.lit(1)), [], None
 
     def test_references() -> tuple[dict[str, Tally], list[CheckResult]]:
-        if not (model.incremental and columns):
-            return {}, _reference_results(warehouse, model, stored, rows)
-        extended = table.extend_tally(tally, count_references(rows, columns, SIGN))
-        counts = net_counts(table.read_tally(extended))
-        return {REFERENCES: extended}, _reference_results(warehouse, model, stored, rows, counts)
+        extended, results = None, []
+        if model.incremental and columns:
+            extended = table.extend_tally(tally, count_references(rows, columns, SIGN))
+        for check in model.references(stored):
+            earlier = [result for result in before if result.rule == check.rule]
+            if check.child or not extended:
+                results.append(_reference_result(warehouse, check, rows))
+            elif earlier and check.parent.name in draft.notes.get("unchanged", ()):
+                added = table.read_tally(extended._replace(folders=extended.folders[-1:]))
+                results.append(_added_references(warehouse, check, added).plus(*earlier))
+            else:
+                results.append(_orphans(check, net_counts(table.read_tally(extended)), warehouse.frame(check.parent)))
+        return {REFERENCES: extended} if extended else {}, results
 
     test_rows = partial(_row_results, model, rows, SIGN, before)
     of_rows, (tallies, of_references) = side_by_side(warehouse.spark, test_rows, test_references)
@@ -107,25 +121,24 @@ def _row_results(
 ) -> list[CheckResult]:
     """Test the key and the rules, and add the counts to those from `before`."""
     results = [CheckResult(*row) for row in check_table(rows, model.key, _rules(model), sign).collect()]
-    summed = [
-        new._replace(checked_rows=old.checked_rows + new.checked_rows, failures=old.failures + new.failures)
-        for old, new in zip(before, results)
-    ]
-    return summed if before else results
+    return list(map(CheckResult.plus, results, before)) if before else results
 
 
-def _reference_results(
-    warehouse: Warehouse, model: Model, stored: Collection[Model], rows: DataFrame, counts: DataFrame | None = None
-) -> list[CheckResult]:
-    """Test the foreign keys on the rows, or on the `counts` of their references if those are known."""
-    results = []
-    for check in model.references(stored):
-        used = counts
-        if check.child or counts is None:
-            used = count_references(warehouse.frame(check.child) if check.child else rows, [check.column])
-        [found] = check_counted(used, {check.column: warehouse.frame(check.parent).select(*check.parent.key)}).collect()
-        results.append(CheckResult(f"{check.column}_exists", check.severity, found.checked_rows, found.orphan_rows))
-    return results
+def _reference_result(warehouse: Warehouse, check: ForeignKey, rows: DataFrame) -> CheckResult:
+    children = warehouse.frame(check.child) if check.child else rows
+    return _orphans(check, count_references(children, [check.column]), warehouse.frame(check.parent))
+
+
+def _added_references(warehouse: Warehouse, check: ForeignKey, added: DataFrame) -> CheckResult:
+    """How a load changes the test of a foreign key whose parents are as they were. Only those it names are read."""
+    [key] = warehouse.frame(check.parent).select(*check.parent.key).schema
+    named = added.where(F.col("reference") == check.column).select(F.col("value").cast(key.dataType).alias(key.name))
+    return _orphans(check, added, warehouse.live(check.parent, KeySet.counted(named)))
+
+
+def _orphans(check: ForeignKey, counts: DataFrame, parents: DataFrame) -> CheckResult:
+    [found] = check_counted(counts, {check.column: parents.select(*check.parent.key)}).collect()
+    return CheckResult(check.rule, check.severity, found.checked_rows, found.orphan_rows)
 
 
 def _judged(model: Model, results: list[CheckResult]) -> list[CheckResult]:

@@ -16,7 +16,7 @@ from pumpjack.plans.incremental import IncrementalLoad, Load
 from pumpjack.plans.model import Model, Node, lineage
 from pumpjack.plans.staging import FromRaw
 from pumpjack.plans.warehouse import Warehouse
-from pumpjack.sources.feed import Staged
+from pumpjack.sources.feed import Feed, Staged
 from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable
 from pumpjack.storage.version import Version
@@ -87,9 +87,10 @@ class Build:
         finished = {model for model, table in stored.items() if self._is_finished(model, table)}
         steps = self._steps(stored, finished)
         slots = threading.Semaphore(self.parallelism)
-        for model in (stored.keys() & steps) - finished:
-            for records in model.incremental.followed if model.incremental else ():
-                self.warehouse.list_files(records.feed)
+        self.warehouse.outdated.update(finished.intersection(self.only_if_missing))
+        for node in lineage(model for model in (stored.keys() & steps) - finished if model.incremental):
+            if isinstance(node, Feed):
+                self.warehouse.list_files(node)
 
         def run_step(node: Node, parents: list[Future[Outcome]]) -> Outcome:
             if any(parent.result().status in (FAILED, SKIPPED) for parent in parents):
@@ -124,12 +125,11 @@ class Build:
             return [check.parent for check in node.references(self.tables)] if node in stored else []
 
         def reads_whole(node: Node) -> list[Node]:
-            """A load reads the lookups that it compares twice, but only a part of the others and of its facts."""
-            inputs = self.warehouse.inputs_of(node)
-            if node in stored and (spec := node.incremental):
-                is_backfill = node not in loaded and first_load.until
-                lookups = list(spec.lookups) if is_backfill and not first_load.with_parents else spec.compared
-                inputs = [*(lookups if is_backfill or node in loaded else inputs), *lookups]
+            """A first load reads some lookups a second time, for their snapshot. Later ones read only parts."""
+            inputs = [] if node in loaded else self.warehouse.inputs_of(node)
+            if inputs and node in stored and (spec := node.incremental):
+                lookups = list(spec.lookups) if first_load.until and not first_load.with_parents else spec.compared
+                inputs = [*(lookups if first_load.until else inputs), *lookups]
             return [] if node in finished else [*inputs, *tested_against(node)]
 
         def waits_for(node: Node) -> list[Node]:

@@ -3,7 +3,7 @@
 A load's progress is noted in the table version that it produces. Rows and progress therefore become
 visible together, and a load that is stopped or repeated can neither lose nor double a change.
 
-Progress is what `Arrivals` notes, and up to three tallies: the digest and the index of the `lookups`, and the groups
+Progress is what `Arrivals` notes, and up to three tallies: the snapshot and the index of the `lookups`, and the groups
 that each fact has been in. Facts that have to be loaded again are fetched from the feed's staged table by their id
 or their group. Only a backfill, or a run without that table, reads the raw history for them.
 """
@@ -34,7 +34,7 @@ from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable
 from pumpjack.storage.version import Tally, Version
 
-DIGEST, INDEX, GROUPS = "lookup_digest", "lookup_index", "groups"
+SNAPSHOT, INDEX, GROUPS = "lookup_snapshot", "lookup_index", "groups"
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class Load:
 class IncrementalLoad:
     """One load of one table.
 
-    `is_compared` tells whether the table's digest is known to match the lookups of this run. Handing it from
+    `is_compared` tells whether the table's snapshot is known to match the lookups of this run. Handing it from
     load to load saves comparing lookups that cannot have changed in between.
     """
 
@@ -102,7 +102,7 @@ class IncrementalLoad:
         rows = self._rows(self.fact_source.frame(self.facts)) if self.load.until else self.warehouse.compute(self.model)
         entries = self._entries(self.fact_source.versions(self.facts))
         if self.spec.compared:
-            entries[DIGEST] = lookups.digest(self.spec, self.warehouse)
+            entries[SNAPSHOT] = lookups.snapshot(self.spec, self.warehouse)
         return self._with_progress(lambda: self.table.write(rows, layout=layout), Arrivals(self.sources), {}, entries)
 
     def _merge_changes(self, base: Version, scratch: Scratch) -> Version | None:
@@ -111,25 +111,37 @@ class IncrementalLoad:
         arrived = arrivals.of(self.facts)
         entries = {} if arrived is None else self._entries(arrived)
         changed = list(lookups.traced_changes(self.spec, self.warehouse, arrivals, scratch))
-        if (differences := self._digest_differences(base, scratch)) is not None:
-            entries[DIGEST] = differences
+        if (differences := self._snapshot_differences(base, scratch)) is not None:
+            entries[SNAPSHOT] = differences
             changed.append(differences.select("key_hash"))
 
+        unchanged = [own.name for own in self.spec.followed if not self.load.until and arrivals.of(own) is None]
         if arrived is None and not changed:
-            progress = arrivals.progress()
-            is_same = progress == base.notes["progress"]
-            return None if is_same else self._noted(replace(base, number=base.number + 1), progress)
+            if (progress := self._progress(arrivals)) == base.notes["progress"]:
+                return None
+            return self._noted(replace(base, number=base.number + 1), progress).noting(unchanged=unchanged)
         if arrived is None:
             arrived = self.facts.history(self.fact_source.frame(self.facts.feed)).limit(0)
         outdated = None
         if changed:
             keys = KeySet.computed(union_all(changed), scratch)
             outdated = keys.matching(self.table.read_tally(base.tallies[INDEX])).select(*self.facts.key)
-        merge = partial(self._merge, base, arrived, outdated, scratch)
-        return self._with_progress(merge, arrivals, base.tallies, entries)
 
-    def _merge(self, base: Version, arrived: DataFrame, outdated: DataFrame | None, scratch: Scratch) -> Version:
-        """Merge the rows of the facts that have `arrived`, and of those whose lookups have left them `outdated`."""
+        def merge() -> Version:
+            facts, replaced = self._to_reload(base, arrived, outdated, scratch)
+            if self.load.until:
+                return self.table.merge(base, self._rows(facts), replaced, self.spec.update_columns)
+            snapshot = self.table.read_tally(base.tallies[SNAPSHOT]) if self.spec.compared else None
+            snapshot = snapshot if differences is None else snapshot.union(differences)
+            rows = lookups.narrowed(self.spec, self.warehouse, facts, snapshot, scratch).compute(self.model)
+            return self.table.merge(base, rows, replaced, self.spec.update_columns)
+
+        return self._with_progress(merge, arrivals, base.tallies, entries).noting(unchanged=unchanged)
+
+    def _to_reload(
+        self, base: Version, arrived: DataFrame, outdated: DataFrame | None, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
+        """The live facts to load for those that have `arrived` or are `outdated`, and the keys that they replace."""
         key = self.facts.key
         replaced = arrived.select(*key)
         if self.spec.scope:
@@ -148,11 +160,7 @@ class IncrementalLoad:
         if outdated is not None and not self.spec.scope:
             ids = KeySet.computed(drop_matching(outdated, replaced, key), scratch)
             facts, replaced = facts.unionByName(self.fact_source.live(self.facts, ids)), union_all([replaced, ids.rows])
-        if self.load.until:
-            rows = self._rows(facts)
-        else:
-            rows = lookups.narrowed(self.spec, self.warehouse, facts, scratch).compute(self.model)
-        return self.table.merge(base, rows, replaced, self.spec.update_columns)
+        return facts, replaced
 
     def _rows(self, facts: DataFrame) -> DataFrame:
         """The rows of a backfill's step, which reads the lookups whole as it does the raw history."""
@@ -186,14 +194,20 @@ class IncrementalLoad:
             entries[INDEX] = lookups.index_entries(self.spec, versions)
         return entries
 
-    def _digest_differences(self, base: Version, scratch: Scratch) -> DataFrame | None:
+    def _snapshot_differences(self, base: Version, scratch: Scratch) -> DataFrame | None:
         if self.is_compared or not self.spec.compared:
             return None
         self.is_compared = True
-        before = self.table.read_tally(base.tallies[DIGEST]).withColumn("n", -F.col("n"))
-        differences = scratch.keep(net_counts(before.union(lookups.digest(self.spec, self.warehouse))))
+        sources = lookups.snapshot_sources(self.spec, self.warehouse)
+        if sources and sources == base.notes["progress"]["snapshot_sources"]:
+            return None
+        before = self.table.read_tally(base.tallies[SNAPSHOT]).withColumn("n", -F.col("n"))
+        differences = scratch.keep(net_counts(before.union(lookups.snapshot(self.spec, self.warehouse))))
         return None if differences.isEmpty() else differences
 
+    def _progress(self, arrivals: Arrivals) -> dict[str, object]:
+        return arrivals.progress() | {"snapshot_sources": lookups.snapshot_sources(self.spec, self.warehouse)}
+
     def _with_progress(
         self,
         write: Callable[[], Version],
@@ -203,7 +217,8 @@ class IncrementalLoad:
     ) -> Version:
         """Write the rows and the tallies' new entries side by side."""
         extensions = [partial(self.table.extend_tally, tallies.get(name), rows) for name, rows in entries.items()]
-        draft, progress, *extended = side_by_side(self.warehouse.spark, write, arrivals.progress, *extensions)
+        steps = write, partial(self._progress, arrivals), *extensions
+        draft, progress, *extended = side_by_side(self.warehouse.spark, *steps)
         self.is_compared = True
         return self._noted(replace(draft, tallies={**tallies, **dict(zip(entries, extended))}), progress)
 
@@ -212,10 +227,9 @@ class IncrementalLoad:
         return draft.noting(progress=progress, loaded_until=until.isoformat(), definition=self._definition())
 
     def _definition(self) -> str:
-        """A digest of what turns records into rows. A change in what makes the other lookups shows in their digest."""
+        """A digest of what turns records into rows. A change of the other lookups shows in their snapshot."""
         models = [node for node in lineage([self.model]) if isinstance(node, Model)]
         path = [node for node in models if self.facts in lineage([node]) or node in lineage(self.spec.origins)]
-        settings = [getattr(self.warehouse.settings, name) for node in path for name in node.setting_names]
         references = [(node.name, list(named), node in self.spec.origins) for node, named in self.spec.lookups.items()]
-        parts = self.spec.revision, [node.logic for node in path], settings, sorted(references), self.spec.scope
+        parts = self.spec.revision, list(map(self.warehouse.recipe, path)), sorted(references), self.spec.scope
         return hashlib.sha256(repr(parts).encode()).hexdigest()

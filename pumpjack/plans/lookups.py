@@ -1,45 +1,50 @@
 """Finding the facts whose well, account or parent has changed, without reading the others.
 
-A lookup with an `Origin` passes on the changes of its own records. Any other lookup is compared with a digest,
-which has a hash of each of its rows. Either way the changed keys are looked up in an index from each key to the
-facts that have ever named it. A load adds only its own differences to the digest and the index.
+A lookup with an `Origin` passes on the changes of its own records. Any other lookup is compared with a snapshot of
+its rows, unless the files that it is made from are still the same. Either way the changed keys are looked up in an
+index from each key to the facts that have ever named it. A load adds only its differences to snapshot and index.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.functions.nulls import present
+from pumpjack.operators.changes import net_counts
 from pumpjack.operators.reshape import union_all
 from pumpjack.plans.arrivals import Arrivals
-from pumpjack.plans.model import Incremental, Node
+from pumpjack.plans.model import Incremental, Model, Node, lineage
 from pumpjack.plans.warehouse import Warehouse
-from pumpjack.sources.feed import Staged
+from pumpjack.sources.feed import Feed, Staged
 from pumpjack.storage.keys import KeySet
 from pumpjack.storage.scratch import Scratch
 
+EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
 
 def index_entries(spec: Incremental, facts: DataFrame) -> DataFrame:
     """(key_hash, id, n) for every reference of some versions of facts. An outdated entry only costs a reload."""
-    references = [
-        _key_hash(node, [columns] if isinstance(columns, str) else columns)
-        for node, referring in spec.lookups.items()
-        for columns in referring
-    ]
-    entries = facts.select(F.explode(F.array(*references)).alias("key_hash"), *spec.facts.key, _one())
-    return entries.where(present("key_hash"))
+    return facts.select(_references(spec, *spec.lookups), *spec.facts.key, _one()).where(present("key_hash"))
+
+
+def snapshot(spec: Incremental, warehouse: Warehouse) -> DataFrame:
+    """(key_hash, row, n) for each row of the lookups that have no origin. As JSON, they all fit into one table."""
+    row = F.to_json(F.struct("*"), EXACT_JSON).alias("row")
+    return union_all(warehouse.frame(node).select(_key_hash(node, node.key), row, _one()) for node in spec.compared)
 
 
-def digest(spec: Incremental, warehouse: Warehouse) -> DataFrame:
-    """(key_hash, row_hash, n) for each row of the lookups that have no origin."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
-    return union_all(
-        warehouse.frame(node).select(_key_hash(node, node.key), row_hash.alias("row_hash"), _one())
-        for node in spec.compared
-    )
+def snapshot_sources(spec: Incremental, warehouse: Warehouse) -> str | None:
+    """A digest of the files, statements and settings that the snapshot is made from; None if those do not tell."""
+    nodes = lineage(spec.compared)
+    feeds, models = ([node for node in nodes if isinstance(node, kind)] for kind in (Feed, Model))
+    if any(feed not in warehouse.listings for feed in feeds) or warehouse.outdated.intersection(models):
+        return None
+    parts = [warehouse.listings[feed].checksum for feed in feeds], [warehouse.recipe(model) for model in models]
+    return hashlib.sha256(repr(parts).encode()).hexdigest()
 
 
 def traced_changes(
@@ -56,23 +61,38 @@ def traced_changes(
                 yield ids.matching(warehouse.versions(origin.records)).select(changed)
 
 
-def narrowed(spec: Incremental, warehouse: Warehouse, facts: DataFrame, scratch: Scratch) -> Warehouse:
-    """A warehouse with only these facts, in which a lookup with an origin has only the rows that they name."""
-    origins = {node: origin for node, origin in spec.origins.items() if not warehouse.is_provided(node)}
-    if origins:
-        facts = scratch.keep(facts)
-        n_facts = facts.count()
-    result = warehouse.replacing(spec.facts, facts)
-    for node, origin in origins.items():
+def narrowed(
+    spec: Incremental, warehouse: Warehouse, facts: DataFrame, snapshot_rows: DataFrame | None, scratch: Scratch
+) -> Warehouse:
+    """A warehouse with only these facts, in which each lookup that is not at hand has only the rows that they name."""
+    nodes = [node for node in [*spec.origins, *spec.compared] if not warehouse.is_provided(node)]
+    if not nodes:
+        return warehouse.replacing(spec.facts, facts)
+    facts = scratch.keep(facts)
+    n_facts, result = facts.count(), warehouse.replacing(spec.facts, facts)
+    # Parents come first, as replacing one makes the warehouse forget what is made from it.
+    for node in (node for node in lineage(nodes) if node in nodes):
         at_most = n_facts * len(spec.lookups[node])
-        records = _named(warehouse, origin.records, facts.select(F.explode(F.array(*spec.lookups[node]))), at_most)
-        inputs = warehouse.replacing(origin.records, records)
-        for column, parents in origin.parents.items():
-            inputs = inputs.replacing(parents, _named(warehouse, parents, records.select(column), at_most))
-        result = result.replacing(node, inputs.frame(node))
+        if origin := spec.origins.get(node):
+            records = _named(warehouse, origin.records, facts.select(F.explode(F.array(*spec.lookups[node]))), at_most)
+            inputs = warehouse.replacing(origin.records, records)
+            for column, parents in origin.parents.items():
+                inputs = inputs.replacing(parents, _named(warehouse, parents, records.select(column), at_most))
+            rows = inputs.frame(node)
+        else:
+            named = KeySet(facts.select(_references(spec, node)).dropna().distinct(), at_most).matching(snapshot_rows)
+            row = F.from_json("row", warehouse.frame(node).schema, EXACT_JSON)
+            rows = net_counts(named).select(F.inline(F.array(row)))
+        result = result.replacing(node, rows)
     return result
 
 
+def _references(spec: Incremental, *nodes: Node) -> Column:
+    """A generator of the `key_hash` that a fact names in each of its references to some lookups."""
+    keys = [_key_hash(node, [own] if isinstance(own, str) else own) for node in nodes for own in spec.lookups[node]]
+    return F.explode(F.array(*keys)).alias("key_hash")
+
+
 def _named(warehouse: Warehouse, records: Staged, references: DataFrame, at_most: int) -> DataFrame:
     return warehouse.live(records, KeySet(references.toDF(*records.key).dropna().distinct(), at_most))
 

@@ -30,6 +30,11 @@ class ForeignKey:
     child: Model | None = None
     if_stored: bool = False
 
+    @property
+    def rule(self) -> str:
+        """The name under which the test is reported."""
+        return f"{self.column}_exists"
+
 
 @dataclass(frozen=True)
 class Origin:

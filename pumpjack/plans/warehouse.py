@@ -40,6 +40,8 @@ class Warehouse:
         self._staged = [node.staged() if isinstance(node, Feed) else node for node in staged_feeds]
         self.staging = {records.feed: staged_table(records) for records in self._staged}
         self.listings: dict[Feed, FeedListing] = {}
+        # Stored tables that this run reads as they are, although their sources may have moved on.
+        self.outdated: set[Model] = set()
         self._output_dir = output_dir
         self._frames: dict[Node, DataFrame] = {}
         self._provided: set[Node] = set()
@@ -60,6 +62,10 @@ class Warehouse:
         """A model's columns, which are the same whichever rows it is given."""
         return self._columns.get(model) or self.compute(model).schema
 
+    def recipe(self, model: Model) -> tuple[str, list[object]]:
+        """A model's statements, and the settings that it is given."""
+        return model.logic, [getattr(self.settings, name) for name in model.setting_names]
+
     def list_files(self, feed: Feed) -> None:
         """Note a feed's files in `listings`, unless it has been read already or other rows stand in for it."""
         if feed not in self._frames:
@@ -87,7 +93,7 @@ class Warehouse:
         other = Warehouse(self.spark, self.source_dir, self.output_dir, self.settings, staged)
         other._frames = {node: known for node, known in self._frames.copy().items() if source not in lineage([node])}
         other._provided = self._provided.copy().intersection(other._frames)
-        other.listings, other._columns = dict(self.listings), self._columns
+        other.listings, other.outdated, other._columns = dict(self.listings), self.outdated, self._columns
         other.provide(source, rows)
         return other
 

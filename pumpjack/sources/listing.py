@@ -26,6 +26,11 @@ class FeedListing:
         files = spark.read.format("binaryFile").load(path)
         self._files = files.selectExpr("unix_millis(modificationTime) as at", "xxhash64(path, length, at) as checksum")
 
+    @property
+    def checksum(self) -> int:
+        """Changes whenever a file is added, replaced or removed."""
+        return sum(checksum for _, checksum in self._days.values())
+
     def unread(self, consumed: Consumed, again_from: datetime = datetime.max) -> Column:
         """A filter that keeps a scan from opening consumed files, unless they may hold rows from `again_from` on."""
         last = max((at for at, *_ in consumed.values()), default=-1)

@@ -63,7 +63,9 @@ def test_a_new_report_or_an_edited_job_costs_in_proportion_to_its_lines(spark, s
     def land(count, kind, *values):
         land_many(spark, sources, DRILLING_RECORDS, count, f"concat('{kind}', id) idrec", f"'{kind}' kind", *values)
 
-    land(N_LINES, "cost", "concat('report', id % 20000) as parent_id")
+    land(N_LINES, "cost", "concat('report', id % 20000) as parent_id", "string(id % 20000) as well_id")
+    wells = ["string(id) as record_id", "'drilling' as kind", "string(100000 + id) as eid"]
+    land_many(spark, sources, WELL_RECORDS, 90_000, *wells)
     land(19_999, "report", "concat('job', id % 200) as job_id")
     land(200, "job")
     land(50, "station")
@@ -74,15 +76,18 @@ def test_a_new_report_or_an_edited_job_costs_in_proportion_to_its_lines(spark, s
 
     new_report = dict(idrec="report19999", kind="report", job_id="job3", synced_at=day(2))
     edited_job = dict(idrec="job7", kind="job", category="Workover", synced_at=day(3))
-    for arrival, n_lines in [(new_report, 10), (edited_job, 1000)]:
+    orphaned_report = dict(idrec="report5", kind="report", job_id="unknown", synced_at=day(4))
+    for arrival, n_lines in [(new_report, 10), (edited_job, 1000), (orphaned_report, 10)]:
         before = rows_written(output_dir)
         sources.land(DRILLING_RECORDS, arrival)
         with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), rows_moved(spark) as moved:
             load()
-        assert n_lines < rows_written(output_dir) - before <= n_lines + 2
+        assert n_lines < rows_written(output_dir) - before <= n_lines + 3
         assert moved["shuffled"] < 1000 + 10 * n_lines
         assert moved["read"] < 5000 * n_lines
     assert differing_rows(sources.evaluate(drilling_costs), load(), ["idrec"]).isEmpty()
+    version = StoredTable(spark, f"{output_dir}/drilling_costs").current()
+    assert results_of(version)[-1] == ("job_id_exists", WARN, N_LINES, 10)
 
 
 def test_a_one_row_load_reads_a_few_row_groups_and_shuffles_no_other_key(spark, sources, output_dir, small_row_groups):
