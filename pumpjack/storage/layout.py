@@ -26,6 +26,8 @@ ROWS_PER_ROW_GROUP = 2**17
 ROWS_PER_PAGE = 2**10
 # What a changed row costs a table of plain files at most.
 ROWS_PER_PLAIN_FILE = 2**20
+# Plain files from this size on are worth opening, so compaction leaves them alone.
+SMALL_FILE_BYTES = 2**22
 # What one task reads of a table that is joined bucket by bucket.
 BUCKET_BYTES = 2**30
 

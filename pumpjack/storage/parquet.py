@@ -83,6 +83,14 @@ class TableFiles:
         """The bytes in some folders or files."""
         return sum((self.location / path).size() for path in self._whole_folders(paths))
 
+    def smaller_than(self, files: Sequence[str], n_bytes: int) -> set[str]:
+        """Those of some files that are below a size. Spark lists them, and opens none."""
+        if not files:
+            return set()
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = reader.load([f"{self.location.path}/{path}" for path in self._whole_folders(files)])
+        return self.holding(listed.where(F.col("length") < n_bytes).select("_metadata.file_path"), "file_path")
+
     def holding(self, rows: DataFrame, column: str) -> set[str]:
         """The files whose `_metadata.file_path` a column has. They are no more than a version lists."""
         found = rows.select(column).distinct().collect()

@@ -11,6 +11,7 @@ plain files is never published with changes: the files that they touch are repla
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, replace
 from datetime import date
@@ -28,12 +29,14 @@ from pumpjack.operators.ranking import tied_for_first
 from pumpjack.operators.reshape import union_all
 from pumpjack.storage.files import Location, NumberedFiles
 from pumpjack.storage.keys import KeySet
-from pumpjack.storage.layout import BUCKET_BYTES, Layout
+from pumpjack.storage.layout import BUCKET_BYTES, SMALL_FILE_BYTES, Layout
 from pumpjack.storage.parquet import TableFiles, bucket_of
 from pumpjack.storage.version import Tally, Version, folder_of, number_of
 
 # The two further columns of a change: the version that made it, and whether it removes its key.
 CHANGED_IN, IS_GONE = "_changed_in", "_is_gone"
+# Compaction leaves a tally's folder alone while it is this many times as large as all later ones together.
+TIER_RATIO = 2
 
 
 class StoredTable:
@@ -91,7 +94,8 @@ class StoredTable:
     def write(self, rows: DataFrame, partitions_of: DataFrame | None = None, layout: Layout | None = None) -> Version:
         """Draft a version that holds exactly these rows, and an empty folder for any other of `partitions_of`."""
         number, layout = self._next_number(), layout or self.layout
-        draft = self._with_rows(Version(number, rows.schema.jsonValue(), self.key, layout, compacted_at=number), rows)
+        draft = Version(number, rows.schema.jsonValue(), self.key, layout, compacted_at=number, tidied_in=number)
+        draft = self._with_rows(draft, rows)
         if partitions_of is None:
             return draft
         folder = next(map(folder_of, draft.paths()), self.new_folder())
@@ -129,23 +133,27 @@ class StoredTable:
     def compacted(self, min_merges: int = 1, bucket_bytes: int = BUCKET_BYTES) -> Version | None:
         """Draft a version with the same rows and notes but no changes, if so many merges have left something loose.
 
-        Only the partitions that those have touched are rewritten. A table that has outgrown its buckets is due
-        in any case, and is rewritten whole with more of them.
+        Only the partitions that those have touched are rewritten, and of plain files only the small ones that can be
+        joined. A table that has outgrown its buckets is due in any case, and is rewritten whole with more of them.
         """
         base = self.published()
         layout = base.layout
         if layout.bucket_by:
             layout = layout.sized_for(self.files.size([*base.paths(), *base.changes]), bucket_bytes)
         if layout != base.layout:
-            labels, rows = None, self.read(replace(base, layout=replace(layout, bucket_by=())))
-        elif base.loose_merges >= max(min_merges, 1):
-            labels = self._touched_partitions(base)
-            rows = self.read(base, labels)
-        else:
+            paths, rows = base.paths(), self.read(replace(base, layout=replace(layout, bucket_by=())))
+        elif base.loose_merges < max(min_merges, 1):
             return None
+        elif layout.plain_files:
+            small = self.files.smaller_than(_scattered(base, base.paths()), SMALL_FILE_BYTES)
+            paths = _scattered(base, small)
+            rows = self._scan(base, paths, base.columns)
+        else:
+            labels = self._touched_partitions(base)
+            paths, rows = base.paths(labels), self.read(base, labels)
         tallies = {name: self._summed(tally) for name, tally in base.tallies.items()}
         draft = replace(base, number=base.number + 1, layout=layout, compacted_at=base.number, tallies=tallies)
-        return self._with_rows(replace(_without(draft, base.paths(labels)), changes=[]), rows)
+        return self._with_rows(replace(draft.without(paths), changes=[], tidied_in=draft.number), rows)
 
     def compact(self, min_merges: int = 1) -> None:
         """Publish the table compacted, if it is due."""
@@ -208,8 +216,6 @@ class StoredTable:
         return _join_on_key(version, rows, keys.rows, "semi") if keys and keys.needs_join else rows
 
     def _touched_partitions(self, base: Version) -> set[str]:
-        if base.layout.plain_files:
-            return {label for label, files in base.files.items() if len(set(map(folder_of, files))) > 1}
         touched = self.read_changes(base)
         if base.layout.partition_column not in base.key:
             left = _join_on_key(base, self._settled(base), touched.select(*base.key), "semi")
@@ -217,8 +223,14 @@ class StoredTable:
         return base.layout.labels_of(touched)
 
     def _summed(self, tally: Tally) -> Tally:
-        rows = net_counts(self.read_tally(tally))
-        return self.extend_tally(None, rows.repartitionByRange(*rows.columns)) if len(tally.folders) > 1 else tally
+        """Sum a tally's later folders into one. Those that stay shrink geometrically, so there are always few."""
+        sizes = [self.files.size([folder]) for folder in tally.folders]
+        for first, size in enumerate(sizes[:-1]):
+            if size <= TIER_RATIO * sum(sizes[first + 1 :]):
+                rows = net_counts(self.read_tally(tally._replace(folders=tally.folders[first:])))
+                earlier = tally._replace(folders=tally.folders[:first])
+                return self.extend_tally(earlier, rows.repartitionByRange(*rows.columns))
+        return tally
 
     def _with_rows(self, draft: Version, rows: DataFrame) -> Version:
         """The draft with further partitions, or for a table of plain files with further files."""
@@ -233,7 +245,7 @@ class StoredTable:
         types = {field.name: field.dataType.simpleString() for field in draft.columns}
         if not draft.layout.plain_files and all(types.get(name, kind) == kind for name, kind in rows.dtypes):
             return draft.with_columns(rows.schema)
-        emptied = replace(_without(draft, draft.paths()), changes=[], compacted_at=draft.number - 1)
+        emptied = replace(draft.without(draft.paths()), changes=[], compacted_at=draft.number - 1)
         return self._with_rows(emptied.with_columns(rows.schema), align_schema(self.read(draft), rows, "sync"))
 
     def _with_files_replaced(self, draft: Version) -> Version:
@@ -244,8 +256,8 @@ class StoredTable:
         if touched:
             placed = self.files.scan(touched, changed.schema).select(*draft.key, "_metadata.file_path")
             touched = self.files.holding(KeySet.counted(changed).matching(placed), "file_path")
-        rows = self.read(_without(draft, set(draft.paths()).difference(touched)))
-        return self._with_rows(replace(_without(draft, touched), changes=[], compacted_at=draft.number), rows)
+        rows = self.read(draft.without(set(draft.paths()).difference(touched)))
+        return self._with_rows(replace(draft.without(touched), changes=[], compacted_at=draft.number), rows)
 
     def _write_sorted(self, rows: DataFrame, order: Sequence[str]) -> str:
         folder, options = self.new_folder(), Layout(point_lookups=order[:1]).parquet_options()
@@ -277,8 +289,10 @@ def _join_on_key(version: Version, stored: DataFrame, keys: DataFrame, how: str)
     return {"semi": keep_matching, "anti": drop_matching}[how](stored, keys, keys.columns, nulls_match=True)
 
 
-def _without(draft: Version, paths: Collection[str]) -> Version:
-    gone = set(paths)
-    folders = {label: folder for label, folder in draft.folders.items() if folder not in gone}
-    files = {label: [file for file in own if file not in gone] for label, own in draft.files.items()}
-    return replace(draft, folders=folders, files={label: own for label, own in files.items() if own})
+def _scattered(version: Version, files: Collection[str]) -> list[str]:
+    """Those of some plain files that share their partition and bucket with one of them from another write."""
+    places, wanted = defaultdict(list), set(files)
+    for label, own in version.files.items():
+        for file in wanted.intersection(own):
+            places[label, bucket_of(file) if version.layout.bucket_by else None].append(file)
+    return sorted(file for own in places.values() if len(set(map(folder_of, own))) > 1 for file in own)

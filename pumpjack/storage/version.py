@@ -28,6 +28,7 @@ class Version:
         files: Instead, each partition's single files, if the table keeps plain files.
         compacted_at: The version whose rows those hold. All changes since are still there.
         changes: The folders of those changes.
+        tidied_in: The last version that was written whole or by compaction. What later ones have written is loose.
         newest_by: The column that tells which row of a key counts; by default the one written last does.
         dropped_names: The columns that older files may still hold, although the table has lost them.
         stored_names: What the files call a column whose name a dropped one had before it.
@@ -43,6 +44,7 @@ class Version:
     folders: dict[str, str] = field(default_factory=dict)
     files: dict[str, list[str]] = field(default_factory=dict)
     changes: list[str] = field(default_factory=list)
+    tidied_in: int = 0
     newest_by: str | None = None
     dropped_names: list[str] = field(default_factory=list)
     stored_names: dict[str, str] = field(default_factory=dict)
@@ -66,13 +68,21 @@ class Version:
         """How many merges have left something for compaction: changes, or files or tally entries of their own."""
         writes = [tally.folders for tally in self.tallies.values()]
         writes.append({folder_of(file) for files in self.files.values() for file in files})
-        return max(len(self.changes), max(map(len, writes)) - 1)
+        loose = [sum(number_of(folder) > self.tidied_in for folder in folders) for folders in writes]
+        return max(len(self.changes), *loose)
 
     def paths(self, labels: Collection[str] | None = None) -> list[str]:
         """The folders or files of all partitions or of some, without the changes."""
         parts = {label: [folder] for label, folder in self.folders.items()} | self.files
         return [path for label, paths in parts.items() if labels is None or label in labels for path in paths]
 
+    def without(self, paths: Collection[str]) -> Version:
+        """The same version less some of its partitions' folders or files."""
+        gone = set(paths)
+        folders = {label: folder for label, folder in self.folders.items() if folder not in gone}
+        files = {label: [file for file in own if file not in gone] for label, own in self.files.items()}
+        return replace(self, folders=folders, files={label: own for label, own in files.items() if own})
+
     def noting(self, **notes: Any) -> Version:
         """The same version with more notes. They become visible together with the rows."""
         return replace(self, notes={**self.notes, **json.loads(json.dumps(notes))})

@@ -1,5 +1,6 @@
 """Stored tables, replicas and scratch folders."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pumpjack.cli import main
-from pumpjack.operators.changes import SchemaChangeError
+from pumpjack.operators.changes import SchemaChangeError, net_counts
 from pumpjack.plans.nightly import nightly_build
 from pumpjack.settings import Settings
 from pumpjack.sources.tables import LEDGER_LINES
@@ -19,7 +20,7 @@ from pumpjack.storage.layout import Layout
 from pumpjack.storage.replica import apply_changes, without_deletes
 from pumpjack.storage.scratch import Scratch, shared_root
 from pumpjack.storage.table import StoredTable, read_table
-from tests.support import configured, frame, rows_moved, rows_written, tuples
+from tests.support import configured, frame, rows_moved, rows_written, tuples, unreadable
 
 SCHEMA = "id int, day date, well string"
 
@@ -149,6 +150,49 @@ def test_plain_files_follow_deletes_and_are_listed_for_other_readers(spark, tabl
         main(["files", table.location.path])
 
 
+def test_compaction_joins_the_small_plain_files_of_a_bucket_and_opens_no_other(spark, tmp_path, monkeypatch):
+    def wells(first, last):
+        return spark.range(first, last + 1).selectExpr("id", "date'2024-05-05' as day", "md5(string(id)) as well")
+
+    monkeypatch.setattr("pumpjack.storage.table.SMALL_FILE_BYTES", 150_000)
+    layout = Layout(period_of="day", bucket_by=["id"], buckets=2, plain_files=True)
+    plain = StoredTable(spark, str(tmp_path / "a b"), ["id"], layout)
+    plain.publish(first := plain.write(wells(100, 20_099)))
+    for start in (0, 10, 20):
+        plain.publish(plain.merge(plain.current(), wells(start, start + 9)))
+    assert (len(plain.current().paths()) - len(first.paths()), plain.current().loose_merges) == (6, 3)
+
+    before = rows_written(plain.location.path)
+    with unreadable([Path(plain.location.path, file) for file in first.paths()]):
+        plain.compact(min_merges=3)
+    assert (len(set(plain.current().paths()) ^ set(first.paths())), plain.compacted()) == (2, None)
+    assert rows_written(plain.location.path) - before == 30
+    assert tuples(plain.read()) == tuples(wells(0, 29).union(wells(100, 20_099)))
+
+
+def test_compaction_rewrites_a_large_tally_only_when_loads_have_added_as_much_again(spark, table, output_dir):
+    def add(first, last, n):
+        base, entries = table.current(), spark.range(first, last + 1).selectExpr("xxhash64(id) as key", f"{n}L as n")
+        tally = table.extend_tally(base.tallies.get("index"), entries.coalesce(1))
+        table.publish(replace(base, number=base.number + 1, tallies={"index": tally}))
+
+    def compact():
+        """The rows that compaction writes, and the folders and the rows that the tally then has."""
+        before = rows_written(output_dir)
+        table.compact()
+        tally = table.current().tallies["index"]
+        return rows_written(output_dir) - before, len(tally.folders), net_counts(table.read_tally(tally)).count()
+
+    add(1, 50_000, 1)
+    add(1, 10, -1)
+    add(6, 10, 1)
+    assert (compact(), table.compacted()) == ((5, 2, 49_995), None)
+    add(50_001, 50_010, 1)
+    assert compact() == (15, 2, 50_005)
+    add(60_001, 110_000, 1)
+    assert compact() == (100_005, 1, 100_005)
+
+
 def test_point_lookup_columns_get_bloom_filters(spark, output_dir):
     stored = StoredTable(spark, output_dir, ["id"], Layout(cluster_by=["id"], point_lookups=["code"]))
     stored.publish(stored.write(spark.range(5000).selectExpr("id", "md5(string(id)) as code")))
