@@ -15,13 +15,21 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from pumpjack.storage.files import Location
 from pumpjack.storage.layout import PARTITION, WHOLE_TABLE, Layout
 from pumpjack.storage.version import folder_of
 
 PARTITION_PREFIX = f"{PARTITION}="
+# The types as which Spark can read a stored one without changing a value.
+WIDER_TYPES = {
+    "tinyint": {"smallint", "int", "bigint", "double"},
+    "smallint": {"int", "bigint", "double"},
+    "int": {"bigint", "double"},
+    "float": {"double"},
+    "date": {"timestamp_ntz"},
+}
 
 
 class TableFiles:
@@ -123,6 +131,13 @@ class TableFiles:
             self.spark.sql(f"drop table if exists {name}")
 
 
+def is_widening(stored: DataType, wanted: DataType) -> bool:
+    """Whether files that hold one type can be read as another, which has room for all its values."""
+    if isinstance(stored, DecimalType) and isinstance(wanted, DecimalType):
+        return wanted.precision - stored.precision >= wanted.scale - stored.scale >= 0
+    return wanted.simpleString() in WIDER_TYPES.get(stored.simpleString(), ())
+
+
 def bucket_of(file: str) -> int:
     """The bucket that Spark has put in a file's name."""
     return int(re.search(r"_(\d+)\.[^/]*\Z", file)[1])

@@ -30,7 +30,7 @@ from pumpjack.operators.reshape import union_all
 from pumpjack.storage.files import Location, NumberedFiles
 from pumpjack.storage.keys import KeySet
 from pumpjack.storage.layout import BUCKET_BYTES, SMALL_FILE_BYTES, Layout
-from pumpjack.storage.parquet import TableFiles, bucket_of
+from pumpjack.storage.parquet import TableFiles, bucket_of, is_widening
 from pumpjack.storage.version import Tally, Version, folder_of, number_of
 
 # The two further columns of a change: the version that made it, and whether it removes its key.
@@ -114,7 +114,8 @@ class StoredTable:
         """Draft a version in which `rows` are inserted or replace their keys, and other keys of `replaced` are gone.
 
         `update_columns` limits what a row overwrites of a stored one. Only the changes are written, also if
-        columns come or go. The table is rewritten if a column changes its type, or if it has plain files that do.
+        columns come, go or get a wider type. The table is rewritten for any other change of type, for one in its key,
+        and for any change of the columns of plain files.
         """
         draft, key = replace(base, number=base.number + 1), base.key
         if columns_change(base.columns, rows.schema, on_schema_change):
@@ -199,7 +200,10 @@ class StoredTable:
         names = version.stored_names
         stored = StructType([StructField(names.get(field.name, field.name), field.dataType) for field in columns])
         rows = self.files.scan(paths, stored, buckets)
-        return rows.toDF(*columns.names) if names else rows
+        rows = rows.toDF(*columns.names) if names else rows
+        # Spark cuts a filter's constants down to a file's own type, which loses rows. This keeps such filters from it.
+        shielded = {name: F.greatest(name, name) for name in version.widened if name in columns.names}
+        return rows.withColumns(shielded) if shielded else rows
 
     def _settled(
         self, version: Version, labels: Collection[str] | None = None, keys: KeySet | None = None
@@ -242,10 +246,12 @@ class StoredTable:
         return replace(draft, files=draft.files | files)
 
     def _with_columns_of(self, draft: Version, rows: DataFrame) -> Version:
-        types = {field.name: field.dataType.simpleString() for field in draft.columns}
-        if not draft.layout.plain_files and all(types.get(name, kind) == kind for name, kind in rows.dtypes):
-            return draft.with_columns(rows.schema)
-        emptied = replace(draft.without(draft.paths()), changes=[], compacted_at=draft.number - 1)
+        types = {field.name: field.dataType for field in draft.columns}
+        retyped = {name for name, kind in rows.dtypes if name in types and types[name].simpleString() != kind}
+        is_readable = all(is_widening(types[name], rows.schema[name].dataType) for name in retyped)
+        if is_readable and retyped.isdisjoint(draft.key) and not draft.layout.plain_files:
+            return replace(draft.with_columns(rows.schema), widened=sorted(retyped.union(draft.widened)))
+        emptied = replace(draft.without(draft.paths()), changes=[], widened=[], compacted_at=draft.number - 1)
         return self._with_rows(emptied.with_columns(rows.schema), align_schema(self.read(draft), rows, "sync"))
 
     def _with_files_replaced(self, draft: Version) -> Version:

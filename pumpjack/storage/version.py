@@ -32,6 +32,7 @@ class Version:
         newest_by: The column that tells which row of a key counts; by default the one written last does.
         dropped_names: The columns that older files may still hold, although the table has lost them.
         stored_names: What the files call a column whose name a dropped one had before it.
+        widened: The columns that older files may hold in a narrower type.
         notes: What its writer wants to remember.
         tallies: What its writer keeps beside the rows that is too large for a note.
     """
@@ -48,6 +49,7 @@ class Version:
     newest_by: str | None = None
     dropped_names: list[str] = field(default_factory=list)
     stored_names: dict[str, str] = field(default_factory=dict)
+    widened: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
     tallies: dict[str, Tally] = field(default_factory=dict)
 

@@ -230,6 +230,44 @@ def test_replica_follows_new_columns_or_refuses_them(spark, output_dir):
     assert tuples(replica.read(), "id", "old") == [(1, None), (2, "9"), (3, "ten")]
 
 
+# A stored type, a wider one, a stored value, and a condition that holds for it but does not fit the stored type.
+WIDENINGS = [
+    ("int", "bigint", "7", "not in (1, 4294967303)"),
+    ("smallint", "int", "7", "< 70000"),
+    ("tinyint", "double", "7", "< 7.5"),
+    ("float", "double", "1.5", "< 1e300"),
+    ("date", "timestamp_ntz", "2024-01-05", "< timestamp_ntz'2024-01-05 01:00:00'"),
+    ("decimal(9,2)", "decimal(18,2)", "7.25", "< 42949672.97"),
+    ("decimal(18,2)", "decimal(20,4)", "7.25", "< 7.2501"),
+    ("decimal(19,4)", "decimal(38,4)", "7.25", f"< {10**30}"),
+]
+
+
+def test_wider_types_rewrite_nothing_and_filters_still_find_the_older_rows(spark, output_dir):
+    def row(row_id, is_wide):
+        values = [f"cast('{case[2]}' as {case[is_wide]}) as v{n}" for n, case in enumerate(WIDENINGS)]
+        return spark.range(row_id, row_id + 1).selectExpr("id", *values)
+
+    stored = StoredTable(spark, output_dir, ["id"], Layout(bucket_by=["id"], buckets=2))
+    stored.publish(stored.write(row(1, is_wide=False)))
+    stored.publish(stored.merge(stored.current(), row(2, is_wide=True), on_schema_change="sync"))
+    conditions = " and ".join(f"v{n} {case[3]}" for n, case in enumerate(WIDENINGS))
+    expected = row(1, is_wide=True).union(row(2, is_wide=True))
+    assert (stored.read().dtypes, rows_written(output_dir)) == (expected.dtypes, 2)
+    assert tuples(stored.read().where(conditions)) == tuples(expected)
+    stored.compact()
+    assert tuples(stored.read().where(conditions)) == tuples(expected)
+
+
+@pytest.mark.parametrize("columns", ["id bigint, amount decimal(9,2)", "id int, amount decimal(9,3)"])
+def test_a_wider_key_or_a_decimal_with_fewer_whole_digits_rewrites_the_table(spark, output_dir, columns):
+    stored = StoredTable(spark, output_dir, ["id"], Layout(bucket_by=["id"], buckets=4))
+    stored.publish(base := stored.write(frame(spark, "id int, amount decimal(9,2)", *((n, 1) for n in range(20)))))
+    merged = stored.merge(base, frame(spark, columns, *((n, 2) for n in range(10))), on_schema_change="sync")
+    assert set(merged.paths()).isdisjoint(base.paths())
+    assert tuples(stored.read(merged).selectExpr("id", "int(amount)")) == [(n, 2 - n // 10) for n in range(20)]
+
+
 @pytest.mark.parametrize("key", [["id"], ["id", "day"]])
 def test_changes_meet_a_bucketed_table_without_shuffling_it(spark, tmp_path, key):
     layout = Layout(partition_by="well", bucket_by=key, buckets=4)
