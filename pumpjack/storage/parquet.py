@@ -55,11 +55,13 @@ class TableFiles:
             f"({schema.toNullable().toDDL()}) using parquet options (recursiveFileLookup true)"
             f" clustered by ({', '.join(buckets.bucket_by)}) into {buckets.buckets} buckets location '{pattern}'"
         )
-        if definition not in self._last_bucketed_scan:
+        # Another thread may replace the remembered scan at any time, so it is looked at only once.
+        if (rows := self._last_bucketed_scan.get(definition)) is None:
             with self._catalog_entry() as name:
                 self.spark.sql(f"create table {name} {definition}")
-                self._last_bucketed_scan = {definition: self.spark.table(name)}
-        return self._last_bucketed_scan[definition]
+                rows = self.spark.table(name)
+            self._last_bucketed_scan = {definition: rows}
+        return rows
 
     def write(self, folder: str, rows: DataFrame, key: Sequence[str], layout: Layout) -> dict[str, str]:
         """Lay rows out in a new folder, and return the folder of each partition that has any."""
