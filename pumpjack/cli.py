@@ -16,6 +16,7 @@ from pumpjack.plans.nightly import nightly_build
 from pumpjack.plans.validation import refresh_validation
 from pumpjack.session import start_session
 from pumpjack.settings import Settings
+from pumpjack.storage.history import changes_between
 from pumpjack.storage.layout import GRAINS
 from pumpjack.storage.table import StoredTable
 from pumpjack.streaming.ledger import LiveLedger, LoadMonitor
@@ -96,6 +97,15 @@ def _files(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"{table.location.path}/{path}")
 
 
+def _changes(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    table, feed = StoredTable(spark, arguments.table), StoredTable(spark, arguments.output)
+    new, old = table.published(), next((past for past in table.history() if past.number == arguments.since), None)
+    if old is None:
+        raise SystemExit(f"there is no version {arguments.since}; the latest is {new.number}")
+    feed.publish(feed.write(changes_between(table, old, new)).noting(since=old.number, until=new.number))
+    print(new.number)
+
+
 def _show(summary: DataFrame) -> None:
     summary.orderBy("table_name").show(sum(map(len, JOBS.values())), truncate=False)
 
@@ -140,6 +150,12 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("table", help="folder of the table")
     files.set_defaults(run=_files)
 
+    changes = commands.add_parser("changes", help="store a table's changed rows, and print the version that they reach")
+    changes.add_argument("table", help="folder of the table")
+    changes.add_argument("--since", type=int, required=True, help="the version that the consumer has")
+    changes.add_argument("--output", required=True, help="folder for the changed rows")
+    changes.set_defaults(run=_changes)
+
     expired = commands.add_parser("expired", help="list a table's folders and files that only old versions use")
     expired.add_argument("table", help="folder of the table")
     expired.add_argument("--keep", type=int, default=3, help="how many of the latest versions stay readable")

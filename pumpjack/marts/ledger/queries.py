@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpjack.marts.ledger import accounts, balances, details, dimensions, lineage, reports, statement
-from pumpjack.plans.run import catch_up, evaluate, publish, store
+from pumpjack.marts.ledger.restatements import restatements
+from pumpjack.plans.run import catch_up, changes_since, evaluate, publish, store
 from pumpjack.settings import DEFAULT_AS_OF
 from pumpjack.sources.tables import LEDGER_LINES
 
@@ -100,3 +101,14 @@ def ledger_drilldown(spark: SparkSession, source_dir: str, output_dir: str | Non
 def ledger_by_account_class(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each company's posted amounts by month, type of interest, commodity and class of expense."""
     return publish(spark, source_dir, output_dir, balances.ledger_by_account_class)
+
+
+def ledger_restatements(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    closed_on: date = date(DEFAULT_AS_OF.year, 1, 1),
+) -> DataFrame:
+    """Load the ledger, and report by how much the arrivals since a close have moved the figures of closed months."""
+    [changes] = changes_since(spark, source_dir, output_dir, [details.ledger_details], closed_on).values()
+    return restatements(changes, closed_on)

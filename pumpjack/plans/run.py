@@ -21,6 +21,7 @@ from pumpjack.plans.staging import change_feeds_of, staged_table
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.settings import Settings
 from pumpjack.sources.feed import Feed
+from pumpjack.storage.history import changes_between
 
 
 def evaluate(spark: SparkSession, source_dir: str, view: Model, **settings: Any) -> DataFrame:
@@ -85,3 +86,24 @@ def catch_up(
     loads = [*(Load(cutoff, with_parents) for cutoff in cutoffs), Load()]
     Build(warehouse, [table, *map(staged_table, staged)], loads).run()
     return warehouse.frame(table)
+
+
+def changes_since(
+    spark: SparkSession, source_dir: str, output_dir: str | None, tables: Sequence[Model], day: date, **settings: Any
+) -> dict[Model, DataFrame]:
+    """Load incremental tables until before a day and then up to date, and return the `row_changes` in between.
+
+    A table that is already past that day must have had a load that ended there.
+    """
+    warehouse = Warehouse(spark, source_dir, output_dir, Settings(**settings))
+    outcomes = Build(warehouse, tables, [Load(until=day), Load()]).run()
+
+    def changes_of(model: Model) -> DataFrame:
+        table, (old, new) = warehouse.table(model), outcomes[model.name].versions
+        if old.notes["loaded_until"] > day.isoformat():
+            old = next((past for past in table.history() if past.notes["loaded_until"] == day.isoformat()), None)
+        if old is None:
+            raise ValueError(f"{model.name} is past {day}, and none of its loads ended there")
+        return changes_between(table, old, new)
+
+    return {model: changes_of(model) for model in tables}

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, replace
 from datetime import date
 from itertools import islice
@@ -61,6 +61,10 @@ class StoredTable:
             return version
         raise FileNotFoundError(f"no table has been published at {self.location.path}")
 
+    def history(self) -> Iterator[Version]:
+        """All versions that have been published, from the newest on."""
+        return map(Version.from_json, self._versions.newest_first())
+
     def read(
         self, version: Version | None = None, partitions: Collection[str] | None = None, keys: KeySet | None = None
     ) -> DataFrame:
@@ -184,7 +188,7 @@ class StoredTable:
         """What a retention job may remove: all that the latest `keep` versions and a draft in progress do not use."""
         if keep < 1:
             raise ValueError("the published version must be kept")
-        kept = [Version.from_json(entry) for entry in islice(self._versions.newest_first(), keep)]
+        kept = list(islice(self.history(), keep))
         used = {path for old in kept for path in [*old.paths(), *old.changes]}
         used |= {folder for old in kept for tally in old.tallies.values() for folder in tally.folders}
         written = [folder for folder in self.files.entries("data") if kept and number_of(folder) <= kept[0].number]
