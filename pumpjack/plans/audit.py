@@ -2,14 +2,15 @@
 
 A rebuilt or compacted table is tested in full. A merge is tested on what it changes: its own rows count for it,
 the stored rows of the same keys count against it, and the totals of the version before are carried forward.
+A foreign key whose parents the load follows is tested again only for the values that it names or that have arrived.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,10 +18,14 @@ from pyspark.sql import functions as F
 
 from pumpjack.operators.changes import net_counts
 from pumpjack.operators.checks import ERROR, UNIQUE_KEY, Rule, check_counted, check_table, count_references
+from pumpjack.operators.joins import lookup
+from pumpjack.operators.reshape import union_all
 from pumpjack.plans.model import ForeignKey, Model
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.session import side_by_side
+from pumpjack.sources.feed import Staged
 from pumpjack.storage.keys import KeySet
+from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable, written_rows
 from pumpjack.storage.version import Tally, Version
 
@@ -30,6 +35,9 @@ log = logging.getLogger(__name__)
 REFERENCES = "references"
 SIGN = "_sign"
 
+# Records whose changes since the last version are all known, with their new versions if they have any.
+Arrived = Mapping[Staged, DataFrame | None]
+
 
 class CheckResult(NamedTuple):
     """What one test found."""
@@ -61,11 +69,14 @@ def audit(warehouse: Warehouse, model: Model, rows: DataFrame, stored: Collectio
 
 
 def tested(
-    warehouse: Warehouse, model: Model, table: StoredTable, draft: Version, stored: Collection[Model] = ()
+    warehouse: Warehouse, model: Model, table: StoredTable, draft: Version, stored: Collection[Model], arrived: Arrived
 ) -> Version:
     """A draft with the results of its tests noted, which are always those of `audit` on all its rows."""
-    columns = [key.column for key in model.checks if isinstance(key, ForeignKey) and not key.child]
+    keys = [key for key in model.checks if isinstance(key, ForeignKey) and not key.child]
+    columns = [key.column for key in keys]
+    followed = [key for key in keys if model.incremental and key.parent in model.incremental.followed]
     tests = [*(f"{rule.name} {rule.severity} {rule.fails()}" for rule in _rules(model)), *columns]
+    tests += [f"{key.column} follows {key.parent.name}" for key in followed]
     base = table.current()
     is_merge = base and (base.compacted_at, base.paths()) == (draft.compacted_at, draft.paths())
     if is_merge and base.notes.get("tests") == tests:
@@ -76,14 +87,14 @@ def tested(
     def test_references() -> tuple[dict[str, Tally], list[CheckResult]]:
         extended, results = None, []
         if model.incremental and columns:
-            extended = table.extend_tally(tally, count_references(rows, columns, SIGN))
+            counts = count_references(rows, columns, SIGN)
+            extended = _extend_references(warehouse, table, tally, counts, followed, arrived)
         for check in model.references(stored):
-            earlier = [result for result in before if result.rule == check.rule]
             if check.child or not extended:
                 results.append(_reference_result(warehouse, check, rows))
-            elif earlier and check.parent.name in draft.notes.get("unchanged", ()):
-                added = table.read_tally(extended._replace(folders=extended.folders[-1:]))
-                results.append(_added_references(warehouse, check, added).plus(*earlier))
+            elif check in followed:
+                added = _marked_orphans(check, table.read_tally(extended._replace(folders=extended.folders[-1:])))
+                results.append(reduce(CheckResult.plus, (old for old in before if old.rule == check.rule), added))
             else:
                 results.append(_orphans(check, net_counts(table.read_tally(extended)), warehouse.frame(check.parent)))
         return {REFERENCES: extended} if extended else {}, results
@@ -129,11 +140,44 @@ def _reference_result(warehouse: Warehouse, check: ForeignKey, rows: DataFrame)
     return _orphans(check, count_references(children, [check.column]), warehouse.frame(check.parent))
 
 
-def _added_references(warehouse: Warehouse, check: ForeignKey, added: DataFrame) -> CheckResult:
-    """How a load changes the test of a foreign key whose parents are as they were. Only those it names are read."""
-    [key] = warehouse.frame(check.parent).select(*check.parent.key).schema
-    named = added.where(F.col("reference") == check.column).select(F.col("value").cast(key.dataType).alias(key.name))
-    return _orphans(check, added, warehouse.live(check.parent, KeySet.counted(named)))
+def _extend_references(
+    warehouse: Warehouse,
+    table: StoredTable,
+    tally: Tally | None,
+    counts: DataFrame,
+    followed: Sequence[ForeignKey],
+    arrived: Arrived,
+) -> Tally:
+    """Add a draft's `counts` to the tally. The values of `followed` keys are marked with `has_parent`."""
+    with Scratch(warehouse.spark) as scratch:
+        earlier = [table.read_tally(tally)] if tally else []
+        counts = scratch.keep(counts) if earlier and followed and arrived else counts
+        unmarked = counts.where(~F.col("reference").isin([check.column for check in followed]))
+        marked = [_marked(warehouse, check, counts, earlier, arrived) for check in followed]
+        return table.extend_tally(tally, union_all([unmarked, *marked]))
+
+
+def _marked(
+    warehouse: Warehouse, check: ForeignKey, counts: DataFrame, earlier: Sequence[DataFrame], arrived: Arrived
+) -> DataFrame:
+    """One key's new entries: the `counts`, and a change of mark for `earlier` ones whose parent came or went."""
+    parents = warehouse.frame(check.parent)
+    [key] = parents.select(*check.parent.key).schema
+    value, is_own = F.col("value").cast(key.dataType), F.col("reference") == check.column
+    counts, *earlier = (rows.where(is_own).withColumn(key.name, value) for rows in (counts, *earlier))
+    if earlier and check.parent in arrived:
+        ids = [rows.select(key.name) for rows in (counts, arrived[check.parent]) if rows is not None]
+        in_doubt = KeySet.counted(union_all(ids))
+        parents, earlier = warehouse.live(check.parent, in_doubt), list(map(in_doubt.matching, earlier))
+    anew = lookup(union_all([counts, *earlier]).drop("has_parent"), parents, key.name, {"has_parent": F.lit(True)})
+    taken_back = [rows.withColumn("n", -F.col("n")) for rows in earlier]
+    return net_counts(union_all([anew, *taken_back]).drop(key.name))
+
+
+def _marked_orphans(check: ForeignKey, entries: DataFrame) -> CheckResult:
+    own = entries.where(F.col("reference") == check.column)
+    checked_rows, failures = own.selectExpr("sum(n)", "sum(n) filter (where has_parent is null)").first()
+    return CheckResult(check.rule, check.severity, checked_rows or 0, failures or 0)
 
 
 def _orphans(check: ForeignKey, counts: DataFrame, parents: DataFrame) -> CheckResult:

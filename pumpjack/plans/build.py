@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 
-from pumpjack.plans.audit import CheckResult, DataTestError, results_of, tested
+from pumpjack.plans.audit import Arrived, CheckResult, DataTestError, results_of, tested
 from pumpjack.plans.incremental import IncrementalLoad, Load
 from pumpjack.plans.model import Model, Node, lineage
 from pumpjack.plans.staging import FromRaw
@@ -163,7 +163,7 @@ class Build:
             if load is not COMPACTION:
                 step = IncrementalLoad(self.warehouse, model, table, load, is_compared)
                 if draft := step.draft(None if self.full_refresh and number == 1 else table.current()):
-                    self._publish(model, table, draft, self.run_id if number == len(loads) else None)
+                    self._publish(model, table, draft, self.run_id if number == len(loads) else None, step.arrived)
                 is_compared = step.is_compared
             self._compact(model, table, 1 if load is COMPACTION else self.warehouse.settings.compact_after_loads)
             versions.append(table.published())
@@ -173,8 +173,10 @@ class Build:
         if draft := table.compacted(min_merges, self.warehouse.settings.bucket_bytes):
             self._publish(model, table, draft, draft.notes["run_id"])
 
-    def _publish(self, model: Model, table: StoredTable, draft: Version, run_id: str | None) -> None:
-        draft = tested(self.warehouse, model, table, draft, self.tables)
+    def _publish(
+        self, model: Model, table: StoredTable, draft: Version, run_id: str | None, arrived: Arrived | None = None
+    ) -> None:
+        draft = tested(self.warehouse, model, table, draft, self.tables, arrived or {})
         table.publish(draft.noting(run_id=run_id))
         log.info("published %s version %d with %d rows", model.name, draft.number, draft.notes["row_count"])
 

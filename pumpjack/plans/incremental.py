@@ -29,6 +29,7 @@ from pumpjack.plans.arrivals import Arrivals
 from pumpjack.plans.model import Model, lineage
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.session import side_by_side
+from pumpjack.sources.feed import Staged
 from pumpjack.storage.keys import KeySet
 from pumpjack.storage.scratch import Scratch
 from pumpjack.storage.table import StoredTable
@@ -56,7 +57,8 @@ class IncrementalLoad:
     """One load of one table.
 
     `is_compared` tells whether the table's snapshot is known to match the lookups of this run. Handing it from
-    load to load saves comparing lookups that cannot have changed in between.
+    load to load saves comparing lookups that cannot have changed in between. After a merge that took all there was,
+    `arrived` has the new versions of each of the followed records, or None where there were none.
     """
 
     def __init__(
@@ -75,6 +77,7 @@ class IncrementalLoad:
         self.warehouse = self.fact_source if load.with_parents else warehouse
         self.sources = dict.fromkeys(self.spec.followed, self.warehouse) | {self.facts: self.fact_source}
         self.is_compared = is_compared and not (load.with_parents and self.facts.feed in lineage(self.spec.compared))
+        self.arrived: dict[Staged, DataFrame | None] = {}
 
     def draft(self, base: Version | None) -> Version | None:
         """The version that follows `base`, or None if the load brings nothing new.
@@ -115,11 +118,12 @@ class IncrementalLoad:
             entries[SNAPSHOT] = differences
             changed.append(differences.select("key_hash"))
 
-        unchanged = [own.name for own in self.spec.followed if not self.load.until and arrivals.of(own) is None]
+        if not self.load.until:
+            self.arrived = {records: arrivals.of(records) for records in self.spec.followed}
         if arrived is None and not changed:
             if (progress := self._progress(arrivals)) == base.notes["progress"]:
                 return None
-            return self._noted(replace(base, number=base.number + 1), progress).noting(unchanged=unchanged)
+            return self._noted(replace(base, number=base.number + 1), progress)
         if arrived is None:
             arrived = self.facts.history(self.fact_source.frame(self.facts.feed)).limit(0)
         outdated = None
@@ -136,7 +140,7 @@ class IncrementalLoad:
             rows = lookups.narrowed(self.spec, self.warehouse, facts, snapshot, scratch).compute(self.model)
             return self.table.merge(base, rows, replaced, self.spec.update_columns)
 
-        return self._with_progress(merge, arrivals, base.tallies, entries).noting(unchanged=unchanged)
+        return self._with_progress(merge, arrivals, base.tallies, entries)
 
     def _to_reload(
         self, base: Version, arrived: DataFrame, outdated: DataFrame | None, scratch: Scratch

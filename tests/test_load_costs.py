@@ -90,6 +90,31 @@ def test_a_new_report_or_an_edited_job_costs_in_proportion_to_its_lines(spark, s
     assert results_of(version)[-1] == ("job_id_exists", WARN, N_LINES, 10)
 
 
+def test_jobs_that_come_and_go_change_the_count_of_orphans_without_a_test_of_all_jobs(spark, sources, output_dir):
+    def load():
+        return store(spark, sources.path, output_dir, [drilling_costs], [DRILLING_RECORDS])
+
+    def land(count, kind, *values):
+        land_many(spark, sources, DRILLING_RECORDS, count, f"concat('{kind}', id) idrec", f"'{kind}' kind", *values)
+
+    land(10_000, "cost", "concat('report', id % 5000) as parent_id")
+    land(5000, "report", "concat('job', id) as job_id")
+    land(4997, "job")
+    table = load().table(drilling_costs)
+    assert results_of(table.current())[-1] == ("job_id_exists", WARN, 10_000, 6)
+
+    late_job, deleted_orphan = dict(idrec="job4999"), dict(idrec="cost4998", kind="cost", is_deleted=True)
+    deleted_jobs = [dict(idrec=f"job{n}", is_deleted=True) for n in (7, 4997, 4999)]
+    nights = [([late_job, deleted_orphan], 3), ([*deleted_jobs, dict(idrec="job8", category="Workover")], 7)]
+    for night, (arrivals, n_orphans) in enumerate(nights, start=2):
+        sources.land(DRILLING_RECORDS, *arrivals, kind="job", synced_at=day(night))
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), rows_moved(spark) as moved:
+            warehouse = load()
+        assert moved["shuffled"] < 500
+        assert results_of(table.current())[-1] == ("job_id_exists", WARN, 9999, n_orphans)
+    assert results_of(table.current()) == audit(warehouse, drilling_costs, sources.evaluate(drilling_costs))
+
+
 def test_a_one_row_load_reads_a_few_row_groups_and_shuffles_no_other_key(spark, sources, output_dir, small_row_groups):
     land_many(spark, sources, LEDGER_LINES, N_LINES, "id as gl_id", "'c' as op", "'text' as description")
     store(spark, sources.path, output_dir, [remarks], [LEDGER_LINES], bucket_bytes=2**18)
