@@ -170,7 +170,7 @@ def test_compaction_joins_the_small_plain_files_of_a_bucket_and_opens_no_other(s
     assert tuples(plain.read()) == tuples(wells(0, 29).union(wells(100, 20_099)))
 
 
-def test_compaction_rewrites_a_large_tally_only_when_loads_have_added_as_much_again(spark, table, output_dir):
+def test_compaction_rewrites_a_large_tally_only_when_loads_have_added_much_to_it(spark, table, output_dir):
     def add(first, last, n):
         base, entries = table.current(), spark.range(first, last + 1).selectExpr("xxhash64(id) as key", f"{n}L as n")
         tally = table.extend_tally(base.tallies.get("index"), entries.coalesce(1))
