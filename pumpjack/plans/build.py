@@ -87,7 +87,7 @@ class Build:
         finished = {model for model, table in stored.items() if self._is_finished(model, table)}
         steps = self._steps(stored, finished)
         slots = threading.Semaphore(self.parallelism)
-        self.warehouse.outdated.update(finished.intersection(self.only_if_missing))
+        self.warehouse.outdated.update(finished)
         for node in lineage(model for model in (stored.keys() & steps) - finished if model.incremental):
             if isinstance(node, Feed):
                 self.warehouse.list_files(node)

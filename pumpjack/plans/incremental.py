@@ -202,15 +202,14 @@ class IncrementalLoad:
         if self.is_compared or not self.spec.compared:
             return None
         self.is_compared = True
-        sources = lookups.snapshot_sources(self.spec, self.warehouse)
-        if sources and sources == base.notes["progress"]["snapshot_sources"]:
+        if lookups.is_snapshot_current(self.spec, self.warehouse, base.notes["progress"].get(SNAPSHOT)):
             return None
         before = self.table.read_tally(base.tallies[SNAPSHOT]).withColumn("n", -F.col("n"))
         differences = scratch.keep(net_counts(before.union(lookups.snapshot(self.spec, self.warehouse))))
         return None if differences.isEmpty() else differences
 
     def _progress(self, arrivals: Arrivals) -> dict[str, object]:
-        return arrivals.progress() | {"snapshot_sources": lookups.snapshot_sources(self.spec, self.warehouse)}
+        return arrivals.progress() | {SNAPSHOT: lookups.snapshot_sources(self.spec, self.warehouse)}
 
     def _with_progress(
         self,

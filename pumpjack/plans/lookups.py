@@ -1,14 +1,15 @@
 """Finding the facts whose well, account or parent has changed, without reading the others.
 
 A lookup with an `Origin` passes on the changes of its own records. Any other lookup is compared with a snapshot of
-its rows, unless the files that it is made from are still the same. Either way the changed keys are looked up in an
+its rows, unless no record that it is made from has come or gone. Either way the changed keys are looked up in an
 index from each key to the facts that have ever named it. A load adds only its differences to snapshot and index.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pumpjack.functions.nulls import present
 from pumpjack.operators.changes import net_counts
 from pumpjack.operators.reshape import union_all
 from pumpjack.plans.arrivals import Arrivals
-from pumpjack.plans.model import Incremental, Model, Node, lineage
+from pumpjack.plans.model import Incremental, Model, Node, inputs_of, lineage
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.feed import Feed, Staged
 from pumpjack.storage.keys import KeySet
@@ -37,14 +38,36 @@ def snapshot(spec: Incremental, warehouse: Warehouse) -> DataFrame:
     return union_all(warehouse.frame(node).select(_key_hash(node, node.key), row, _one()) for node in spec.compared)
 
 
-def snapshot_sources(spec: Incremental, warehouse: Warehouse) -> str | None:
-    """A digest of the files, statements and settings that the snapshot is made from; None if those do not tell."""
+def snapshot_sources(spec: Incremental, warehouse: Warehouse) -> dict[str, Any] | None:
+    """A note of the files, statements and settings that the snapshot is made from; None if those do not tell."""
     nodes = lineage(spec.compared)
     feeds, models = ([node for node in nodes if isinstance(node, kind)] for kind in (Feed, Model))
-    if any(feed not in warehouse.listings for feed in feeds) or warehouse.outdated.intersection(models):
+    lags_behind = warehouse.outdated.intersection(lineage(spec.compared, warehouse.inputs_of))
+    if lags_behind or any(feed not in warehouse.listings for feed in feeds):
         return None
-    parts = [warehouse.listings[feed].checksum for feed in feeds], [warehouse.recipe(model) for model in models]
-    return hashlib.sha256(repr(parts).encode()).hexdigest()
+    recipe = [node.name for node in nodes], list(map(warehouse.recipe, models)), warehouse.settings.lookback_hours
+    files = {feed.name: warehouse.listings[feed].days for feed in feeds}
+    return {"recipe": hashlib.sha256(repr(recipe).encode()).hexdigest(), "files": files}
+
+
+def is_snapshot_current(spec: Incremental, warehouse: Warehouse, noted: Mapping[str, Any] | None) -> bool:
+    """Whether the `noted` sources have at most gained files, and those hold only kinds of record that no lookup uses.
+
+    Meters and assets share their feed with their readings, so its files change with every load.
+    """
+    sources, nodes = snapshot_sources(spec, warehouse), lineage(spec.compared)
+    if not (noted and sources and noted["recipe"] == sources["recipe"]):
+        return False
+
+    def brings_nothing(feed: Feed) -> bool:
+        if noted["files"][feed.name] == sources["files"][feed.name]:
+            return True
+        is_added = warehouse.listings[feed].added_to(noted["files"][feed.name])
+        readers = [node for node in nodes if feed in inputs_of(node)]
+        used = feed.covering([node.kinds if isinstance(node, Staged) else () for node in readers])
+        return is_added is not None and used.of_kinds(warehouse.frame(feed).where(is_added)).isEmpty()
+
+    return all(brings_nothing(node) for node in nodes if isinstance(node, Feed))
 
 
 def traced_changes(

@@ -58,4 +58,4 @@ def change_feeds_of(tables: Iterable[Model]) -> list[Staged]:
     for node in lineage(tables, parents):
         if isinstance(node, Staged) and node.feed.marker:
             used.setdefault(node.feed, []).append(node.kinds)
-    return [feed.staged(*sorted(set().union(*kinds)) if all(kinds) else ()) for feed, kinds in used.items()]
+    return [feed.covering(kinds) for feed, kinds in used.items()]

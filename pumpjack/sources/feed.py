@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,10 @@ class Feed:
         """The live records of some kinds, or of all, as an input for models."""
         return Staged(self, kinds)
 
+    def covering(self, choices: Collection[tuple[str, ...]]) -> Staged:
+        """The live records that several choices of kinds take together. An empty choice takes all kinds."""
+        return self.staged(*sorted(set().union(*choices)) if all(choices) else ())
+
 
 @dataclass(frozen=True)
 class Staged:

@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MILLISECONDS_PER_DAY = 86_400_000
+WRITTEN_AT = "unix_millis(_metadata.file_modification_time)"
 
-# For each day since 1970: its last file's time, its files' checksum, and a bound on their rows' arrival times.
+# For each day since 1970: its last file's time and its files' checksum.
+Days = dict[str, list[int]]
+# The same, and then a bound on the arrival times of the day's rows.
 Consumed = dict[str, list[Any]]
 
 
@@ -26,34 +29,41 @@ class FeedListing:
         files = spark.read.format("binaryFile").load(path)
         self._files = files.selectExpr("unix_millis(modificationTime) as at", "xxhash64(path, length, at) as checksum")
 
-    @property
-    def checksum(self) -> int:
-        """Changes whenever a file is added, replaced or removed."""
-        return sum(checksum for _, checksum in self._days.values())
+    @cached_property
+    def days(self) -> Days:
+        """A summary that changes whenever a file is added, replaced or removed."""
+        return _by_day(self._files)
+
+    def added_to(self, earlier: Days) -> Column | None:
+        """A filter for the files that came after an earlier listing; None if the older ones are no longer the same."""
+        last = _last_time(earlier)
+        return F.expr(f"{WRITTEN_AT} > {last}") if self._days_until(last) == earlier else None
 
     def unread(self, consumed: Consumed, again_from: datetime = datetime.max) -> Column:
         """A filter that keeps a scan from opening consumed files, unless they may hold rows from `again_from` on."""
-        last = max((at for at, *_ in consumed.values()), default=-1)
-        days, last_day = self._days, str(last // MILLISECONDS_PER_DAY)
-        if last_day in days and days[last_day][0] > last:
-            days = _by_day(self._files.where(F.col("at") <= last))
+        last = _last_time(consumed)
         done = {day: state for day, (*state, bound) in consumed.items() if datetime.fromisoformat(bound) < again_from}
-        reopened = [day for day, state in days.items() if state[0] <= last and state != done.get(day)]
-        at = "unix_millis(_metadata.file_modification_time)"
-        return F.expr(f"{at} > {last} or {at} div {MILLISECONDS_PER_DAY} in ({', '.join(reopened) or 'null'})")
+        reopened = ", ".join(day for day, state in self._days_until(last).items() if state != done.get(day))
+        return F.expr(f"{WRITTEN_AT} > {last} or {WRITTEN_AT} div {MILLISECONDS_PER_DAY} in ({reopened or 'null'})")
 
     def consumed(self, before: Consumed, latest_arrival: datetime) -> Consumed:
         """The note after a load that has read all that was unread, and has seen nothing later than some time."""
         return {
             day: before[day] if before.get(day, [])[:2] == state else [*state, latest_arrival.isoformat()]
-            for day, state in self._days.items()
+            for day, state in self.days.items()
         }
 
-    @cached_property
-    def _days(self) -> dict[str, list[int]]:
-        return _by_day(self._files)
+    def _days_until(self, last: int) -> Days:
+        last_day = str(last // MILLISECONDS_PER_DAY)
+        if last_day in self.days and self.days[last_day][0] > last:
+            return _by_day(self._files.where(F.col("at") <= last))
+        return {day: state for day, state in self.days.items() if state[0] <= last}
+
+
+def _last_time(days: Days | Consumed) -> int:
+    return max((at for at, *_ in days.values()), default=-1)
 
 
-def _by_day(files: DataFrame) -> dict[str, list[int]]:
+def _by_day(files: DataFrame) -> Days:
     days = files.groupBy(F.expr(f"at div {MILLISECONDS_PER_DAY}")).agg(F.max("at"), F.bit_xor("checksum"))
     return {str(day): state for day, *state in days.collect()}

@@ -10,14 +10,16 @@ from pathlib import Path
 import pytest
 
 from pumpjack.marts.drilling.activity import drilling_costs
+from pumpjack.marts.production.readings import meter_readings
 from pumpjack.marts.production.volumes import production_daily
 from pumpjack.operators.checks import WARN, differing_rows, in_range, not_null
 from pumpjack.plans.audit import audit, results_of
-from pumpjack.plans.build import BuildError
+from pumpjack.plans.build import Build, BuildError
 from pumpjack.plans.model import ForeignKey, Incremental, Model, model
 from pumpjack.plans.run import catch_up, publish, store
 from pumpjack.plans.staging import staged_table
-from pumpjack.sources.tables import ALLOCATIONS, DRILLING_RECORDS, LEDGER_LINES, WELL_RECORDS
+from pumpjack.plans.warehouse import Warehouse
+from pumpjack.sources.tables import ALLOCATIONS, DRILLING_RECORDS, LEDGER_LINES, UNIT_ENTRIES, WELL_RECORDS
 from pumpjack.storage import layout
 from pumpjack.storage.table import StoredTable, read_table
 from tests.support import assert_same_rows, configured, rows_moved, rows_written, run_sql, tuples, unreadable
@@ -115,6 +117,40 @@ def test_jobs_that_come_and_go_change_the_count_of_orphans_without_a_test_of_all
     assert results_of(table.current()) == audit(warehouse, drilling_costs, sources.evaluate(drilling_costs))
 
 
+def test_new_readings_leave_the_meters_of_their_own_feed_alone(spark, sources, output_dir):
+    def names():
+        return tuples(publish(spark, sources.path, output_dir, meter_readings), "idrec", "meter_name")
+
+    land_many(spark, sources, UNIT_ENTRIES, 20_000, "concat('m', id) as idrec", "'meter' as kind", "'old' as name")
+    sources.land(UNIT_ENTRIES, dict(idrec="a", kind="gas", idrecparent="m1"))
+    names()
+    sources.land(UNIT_ENTRIES, dict(idrec="b", kind="gas", idrecparent="m2"), dict(idrec="t", kind="tank"))
+    with rows_moved(spark) as moved:
+        assert names() == [("a", "old"), ("b", "old")]
+    assert moved["shuffled"] < 100
+
+    earlier = files_of(UNIT_ENTRIES, sources)
+    sources.land(UNIT_ENTRIES, dict(idrec="m1", kind="meter", name="new", synced_at=day(2)))
+    assert names() == [("a", "new"), ("b", "old")]
+    # No row tells of a file that is withdrawn.
+    [withdrawn] = set(files_of(UNIT_ENTRIES, sources)) - set(earlier)
+    withdrawn.unlink()
+    assert names() == [("a", "old"), ("b", "old")]
+
+
+def test_a_header_that_lands_before_a_build_resumes_reaches_its_facts_in_the_next(spark, sources, output_dir):
+    def build(run_id, table):
+        warehouse = Warehouse(spark, sources.path, output_dir, staged_feeds=[UNIT_ENTRIES])
+        Build(warehouse, [table], run_id=run_id).run()
+        return warehouse.frame(table)
+
+    sources.land(UNIT_ENTRIES, dict(idrec="m", kind="meter", name="old"), dict(idrec="a", kind="gas", idrecparent="m"))
+    build("stopped", staged_table(UNIT_ENTRIES.staged()))
+    sources.land(UNIT_ENTRIES, dict(idrec="m", kind="meter", name="new", synced_at=day(2)))
+    assert tuples(build("stopped", meter_readings), "meter_name") == [("old",)]
+    assert tuples(build("next", meter_readings), "meter_name") == [("new",)]
+
+
 def test_a_one_row_load_reads_a_few_row_groups_and_shuffles_no_other_key(spark, sources, output_dir, small_row_groups):
     land_many(spark, sources, LEDGER_LINES, N_LINES, "id as gl_id", "'c' as op", "'text' as description")
     store(spark, sources.path, output_dir, [remarks], [LEDGER_LINES], bucket_bytes=2**18)
