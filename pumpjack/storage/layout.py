@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -75,6 +75,13 @@ class Layout:
         """The name of each row's partition. A period is named by its first day."""
         return F.coalesce(F.nullif(self._partition().cast("string"), F.lit("")), F.lit(NO_VALUE))
 
+    def in_periods(self, labels: Collection[str]) -> Column:
+        """Whether a date lies in one of some periods, as plain comparisons by which Parquet skips all other pages."""
+        day = self.period_of
+        dated = f"{day} >= date'{{0}}' and {day} < date'{{0}}' + interval 1 {self.grain}"
+        choices = [f"{day} is null" if label == NO_VALUE else dated.format(label) for label in sorted(labels)]
+        return F.expr(" or ".join(choices) or "false")
+
     def labels_of(self, rows: DataFrame) -> set[str]:
         """The partitions that some rows fall in. Only their names are collected."""
         return {label for (label,) in rows.select(self.label()).distinct().collect()}

@@ -77,8 +77,7 @@ class StoredTable:
         if not version.changes:
             return settled
         changes, order = self.read_changes(version), f"{CHANGED_IN} desc"
-        is_wanted = F.lit(True) if partitions is None else version.layout.label().isin(list(partitions))
-        can_move = version.layout.partition_column not in version.key
+        is_wanted, can_move = version.in_partitions(partitions), version.rows_can_move
         changes = changes if can_move else changes.where(is_wanted)
         changes = keys.matching(changes) if keys else changes
         changed = changes.select(*version.key)
@@ -133,7 +132,9 @@ class StoredTable:
             markers = replaced.select(*key).distinct().withColumn(IS_GONE, F.lit(True))
             changes = tied_for_first(union_all([changes, markers]), key, IS_GONE)
         changes = changes.withColumn(CHANGED_IN, F.lit(draft.number)).withColumnsRenamed(draft.stored_names)
-        return replace(draft, changes=[*draft.changes, self._write_sorted(changes, key)])
+        # Where rows stay in their partition, a reader of some partitions can pass over the changes of all others.
+        order = key if draft.rows_can_move else list(dict.fromkeys([draft.layout.partition_column, *key]))
+        return replace(draft, changes=[*draft.changes, self._write_sorted(changes, order, key[:1])])
 
     def compacted(self, min_merges: int = 1, bucket_bytes: int = BUCKET_BYTES) -> Version | None:
         """Draft a version with the same rows and notes but no changes, if so many merges have left something loose.
@@ -174,7 +175,7 @@ class StoredTable:
     def extend_tally(self, tally: Tally | None, rows: DataFrame) -> Tally:
         """A tally with further rows, which can be looked up by their first column. A version has to name it."""
         earlier = tally.folders if tally else []
-        return Tally(rows.schema.jsonValue(), [*earlier, self._write_sorted(rows, rows.columns)])
+        return Tally(rows.schema.jsonValue(), [*earlier, self._write_sorted(rows, rows.columns, rows.columns[:1])])
 
     def read_tally(self, tally: Tally) -> DataFrame:
         """All rows that have been added to a tally, not yet summed."""
@@ -225,7 +226,7 @@ class StoredTable:
 
     def _touched_partitions(self, base: Version) -> set[str]:
         touched = self.read_changes(base)
-        if base.layout.partition_column not in base.key:
+        if base.rows_can_move:
             left = _join_on_key(base, self._settled(base), touched.select(*base.key), "semi")
             touched = left.unionByName(written_rows(touched))
         return base.layout.labels_of(touched)
@@ -269,8 +270,8 @@ class StoredTable:
         rows = self.read(draft.without(set(draft.paths()).difference(touched)))
         return self._with_rows(replace(draft.without(touched), changes=[], compacted_at=draft.number), rows)
 
-    def _write_sorted(self, rows: DataFrame, order: Sequence[str]) -> str:
-        folder, options = self.new_folder(), Layout(point_lookups=order[:1]).parquet_options()
+    def _write_sorted(self, rows: DataFrame, order: Sequence[str], looked_up: Sequence[str]) -> str:
+        folder, options = self.new_folder(), Layout(point_lookups=looked_up).parquet_options()
         rows.sortWithinPartitions(*order).write.options(**options).parquet(f"{self.location.path}/{folder}")
         return folder
 

@@ -7,7 +7,9 @@ from collections.abc import Collection
 from dataclasses import dataclass, field, fields, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql.types import StructType
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from pumpjack.storage.layout import Layout
 
@@ -65,6 +67,11 @@ class Version:
         """The table's columns."""
         return StructType.fromJson(self.schema)
 
+    @property
+    def rows_can_move(self) -> bool:
+        """Whether a change can take a key from one partition to another."""
+        return self.layout.partition_column not in self.key
+
     @property
     def loose_merges(self) -> int:
         """How many merges have left something for compaction: changes, or files or tally entries of their own."""
@@ -78,6 +85,14 @@ class Version:
         parts = {label: [folder] for label, folder in self.folders.items()} | self.files
         return [path for label, paths in parts.items() if labels is None or label in labels for path in paths]
 
+    def in_partitions(self, labels: Collection[str] | None) -> Column:
+        """Whether a row belongs to one of some partitions. Without `labels`, all do."""
+        if labels is None:
+            return F.lit(True)
+        if self.layout.period_of and isinstance(self.columns[self.layout.period_of].dataType, DateType):
+            return self.layout.in_periods(labels)
+        return self.layout.label().isin(list(labels))
+
     def without(self, paths: Collection[str]) -> Version:
         """The same version less some of its partitions' folders or files."""
         gone = set(paths)

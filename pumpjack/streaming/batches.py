@@ -134,7 +134,10 @@ def refresh_rollup(
             touched = scratch.keep(touched.select(*rollup.key, source.layout.label().alias("period")).distinct())
             sizes = dict(touched.groupBy("period").count().collect())
             groups = KeySet(touched.drop("period"), sum(sizes.values()))
-            rows = groups.matching(keyed(detail.read(source, sizes.keys())))
+            if derived_key:
+                rows = groups.matching(keyed(detail.read(source, sizes.keys())))
+            else:
+                rows = detail.read(source, sizes.keys(), groups)
             draft = rollup.merge(base, summarize(rows), replaced=touched)
     rollup.publish(draft.noting(detail_version=source.number))
 

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pumpjack.sources.tables import ALLOCATIONS, LEDGER_LINES
+from pumpjack.storage import keys
 from pumpjack.storage.table import StoredTable
 from pumpjack.streaming import production
 from pumpjack.streaming.ledger import LiveLedger, LoadMonitor
-from tests.support import rows_written, tuples, unreadable
+from tests.support import configured, rows_moved, rows_written, tuples, unreadable
 
 ONE_BBL = 0.158987294928
 
@@ -117,3 +118,17 @@ def test_a_batch_opens_only_the_months_that_its_records_enter_or_leave(spark, so
     assert tuples(totals, "production_month", "record_count") == expected
     assert any(Path(output_dir, "checkpoint/state").rglob("*.changelog"))
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_large_batch_skips_changes_of_other_months_and_shuffles_no_other_unit(spark, sources, drain, monkeypatch):
+    records = [dict(idrec=str(n), idrecunit=f"u{n // 120}", dttm=f"2024-{n % 12 + 1:02}-09") for n in range(120_000)]
+    for synced_at in ("2025-01-01", "2025-01-02"):
+        sources.land(ALLOCATIONS, *records, synced_at=synced_at)
+        drain(production.UnitMonths)
+    sources.land(ALLOCATIONS, records[2], records[-2], volprodallocoil=ONE_BBL, synced_at="2025-01-03")
+    # Lets two unit-months take the way of many thousands.
+    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), rows_moved(spark) as moved:
+        totals = drain(production.UnitMonths)
+    assert tuples(totals.where("oil_bbl > 0")) == [("u0", "2024-03-01", 10, 1, 0), ("u999", "2024-11-01", 10, 1, 0)]
+    assert moved["shuffled"] < 200 and moved["read"] < len(records)
