@@ -38,8 +38,13 @@ def changed_since(rows: DataFrame, stream: Column, marks: Mapping[str, datetime
     earliest = min((mark or datetime.min for mark in marks.values()), default=datetime.min)
     if SYNCED_ON in rows.columns:
         rows = rows.where(F.col(SYNCED_ON) >= date_literal(earliest.date()))
+    return rows.where(~is_behind(stream, marks))
+
+
+def is_behind(stream: Column, marks: Mapping[str, datetime | None]) -> Column:
+    """Whether a row's arrival time lies before its stream's mark, if that has one."""
     starts = {name: timestamp_literal(mark) for name, mark in marks.items() if mark}
-    return rows.where(F.col(SYNCED_AT) >= decode(stream, starts, timestamp_literal(datetime.min)))
+    return F.col(SYNCED_AT) < decode(stream, starts, timestamp_literal(datetime.min))
 
 
 def upsert(

@@ -1,11 +1,13 @@
 """What change feeds have delivered since a table's last load.
 
 Each kind of record is replicated on its own and may run behind the others, so each has its own high-water mark.
-The marks decide which rows are taken. The note of consumed files only spares opening those that cannot have any.
+Rows from their mark on are newer than all that was loaded. The note of consumed files spares opening those that cannot
+have any, and it reveals late rows: those that a file delivered out of order brings from behind the mark.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import date, datetime, time, timedelta
 from functools import cached_property
@@ -14,10 +16,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpjack.operators.changes import SYNCED_AT, changed_since, high_water_marks
+from pumpjack.operators.changes import SYNCED_AT, changed_since, high_water_marks, is_behind
 from pumpjack.operators.reshape import union_all
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.feed import Staged
+from pumpjack.sources.listing import written_after
+
+log = logging.getLogger(__name__)
 
 
 class Arrivals:
@@ -35,17 +40,25 @@ class Arrivals:
     ) -> None:
         self._sources = sources
         self._old_marks, self._old_files = (progress["marks"], progress["files"]) if progress else ({}, {})
+        self._altered_before = progress.get("altered", []) if progress else []
         self._lookback = lookback
         self._since = datetime.combine(since or date.max, time.min)
         self._takes_again = bool(lookback or since)
 
     def of(self, records: Staged) -> DataFrame | None:
-        """The rows to take, among them the newest version of every record that has changed; None if there are none."""
+        """The rows to take, or None. They include the newest version of each of their records that is not `late`."""
         streams = _streams_among(self._new_marks, records)
         # Where consumed files are opened again, the rows at a stream's mark are no news unless there are more of them.
         if not (self._takes_again or self._skips_files(records)):
             streams = [stream for stream in streams if self._new_marks[stream] != self._old_marks.get(stream)]
-        return self._pending[records].where(_stream(records).isin(streams)) if streams else None
+        parts = [self._pending[records].where(_stream(records).isin(streams))] if streams else []
+        if records in self._late:
+            parts.append(self._late[records])
+        return union_all(parts) if parts else None
+
+    def late(self, records: Staged) -> DataFrame | None:
+        """The ids of the records that have late rows, or None. Their newest version has to be looked up."""
+        return self._late[records].select(*records.key) if records in self._late else None
 
     def progress(self) -> dict[str, Any]:
         """What to note once these rows are loaded."""
@@ -54,18 +67,61 @@ class Arrivals:
             latest = max((_time_of(marks[stream]) for stream in _streams_among(marks, records)), default=datetime.min)
             listing = warehouse.listings.get(records.feed)
             files[records.name] = listing.consumed(files.get(records.name, {}), latest) if listing else {}
-        return {"marks": marks, "files": files}
+        return {"marks": marks, "files": files, "altered": sorted(self._altered)}
 
     def _skips_files(self, records: Staged) -> bool:
         return bool(self._old_files.get(records.name)) and records.feed in self._sources[records].listings
 
+    def _starts(self, records: Staged) -> dict[str, datetime]:
+        marks = {stream: _time_of(self._old_marks[stream]) for stream in _streams_among(self._old_marks, records)}
+        return {stream: min(mark - self._lookback, self._since) for stream, mark in marks.items()}
+
+    @cached_property
+    def _keeps_files(self) -> dict[Staged, bool]:
+        """For records with a note of consumed files, whether those are all still the same."""
+        return {
+            records: warehouse.listings[records.feed].extends(self._old_files[records.name])
+            for records, warehouse in self._sources.items()
+            if self._skips_files(records)
+        }
+
+    @cached_property
+    def _altered(self) -> set[str]:
+        """The feeds of which a consumed file has ever been replaced or retired, so that versions may be missing."""
+        return {*self._altered_before, *(records.feed.name for records, kept in self._keeps_files.items() if not kept)}
+
+    @cached_property
+    def _late(self) -> dict[Staged, DataFrame]:
+        """The late rows of the records that have any, where a staged table or a whole history can judge them."""
+        late = {}
+        for records in filter(self._keeps_files.get, self._sources):
+            warehouse = self._sources[records]
+            if not warehouse.listings[records.feed].is_ahead_of(self._old_files[records.name]):
+                continue
+            rows = records.history(self._unseen(records)).where(is_behind(_stream(records), self._starts(records)))
+            if rows.isEmpty():
+                continue
+            if warehouse.is_stored(records) or records.feed.name not in self._altered:
+                late[records] = rows
+            else:
+                log.warning("%s has new rows behind its mark, which only lookback_hours can load", records.name)
+        return late
+
+    def _unseen(self, records: Staged) -> DataFrame:
+        """The raw rows of new files. Loads for another choice of kinds may have taken their share of those."""
+        rows = self._sources[records].frame(records.feed).where(written_after(self._old_files[records.name]))
+        for name, consumed in self._old_files.items():
+            feed, *kinds = name.split(".")
+            if feed == records.feed.name and name != records.name:
+                is_other_kind = ~F.col("kind").isin(kinds) if kinds else F.lit(False)
+                rows = rows.where(written_after(consumed) | is_other_kind)
+        return rows
+
     @cached_property
     def _pending(self) -> dict[Staged, DataFrame]:
         pending = {}
         for records, warehouse in self._sources.items():
-            marks = {stream: _time_of(self._old_marks[stream]) for stream in _streams_among(self._old_marks, records)}
-            starts = {stream: min(mark - self._lookback, self._since) for stream, mark in marks.items()}
-            raw = warehouse.frame(records.feed)
+            raw, starts = warehouse.frame(records.feed), self._starts(records)
             if self._skips_files(records):
                 again_from = min(starts.values(), default=datetime.max) if self._takes_again else datetime.max
                 raw = raw.where(warehouse.listings[records.feed].unread(self._old_files[records.name], again_from))

@@ -4,8 +4,8 @@ A load's progress is noted in the table version that it produces. Rows and progr
 visible together, and a load that is stopped or repeated can neither lose nor double a change.
 
 Progress is what `Arrivals` notes, and up to three tallies: the snapshot and the index of the `lookups`, and the groups
-that each fact has been in. Facts that have to be loaded again are fetched from the feed's staged table by their id
-or their group. Only a backfill, or a run without that table, reads the raw history for them.
+that each fact has been in. Facts that are late or have to be loaded again are fetched from the feed's staged table by
+their id or their group. Only a backfill, or a run without that table, reads the raw history for them.
 """
 
 from __future__ import annotations
@@ -130,6 +130,10 @@ class IncrementalLoad:
         if changed:
             keys = KeySet.computed(union_all(changed), scratch)
             outdated = keys.matching(self.table.read_tally(base.tallies[INDEX])).select(*self.facts.key)
+        if (late := arrivals.late(self.facts)) is not None:
+            outdated = late if outdated is None else outdated.union(late)
+            # Groups are recomputed from their live facts in any case, and need the late rows to be found.
+            arrived = arrived if self.spec.scope else drop_matching(arrived, late, self.facts.key)
 
         def merge() -> Version:
             facts, replaced = self._to_reload(base, arrived, outdated, scratch)

@@ -21,6 +21,7 @@ from pumpjack.plans.arrivals import Arrivals
 from pumpjack.plans.model import Incremental, Model, Node, inputs_of, lineage
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.sources.feed import Feed, Staged
+from pumpjack.sources.listing import written_after
 from pumpjack.storage.keys import KeySet
 from pumpjack.storage.scratch import Scratch
 
@@ -60,12 +61,12 @@ def is_snapshot_current(spec: Incremental, warehouse: Warehouse, noted: Mapping[
         return False
 
     def brings_nothing(feed: Feed) -> bool:
-        if noted["files"][feed.name] == sources["files"][feed.name]:
+        listing, earlier = warehouse.listings[feed], noted["files"][feed.name]
+        if listing.days == earlier:
             return True
-        is_added = warehouse.listings[feed].added_to(noted["files"][feed.name])
         readers = [node for node in nodes if feed in inputs_of(node)]
         used = feed.covering([node.kinds if isinstance(node, Staged) else () for node in readers])
-        return is_added is not None and used.of_kinds(warehouse.frame(feed).where(is_added)).isEmpty()
+        return listing.extends(earlier) and used.of_kinds(warehouse.frame(feed).where(written_after(earlier))).isEmpty()
 
     return all(brings_nothing(node) for node in nodes if isinstance(node, Feed))
 

@@ -28,23 +28,27 @@ class FeedListing:
     def __init__(self, spark: SparkSession, path: str) -> None:
         files = spark.read.format("binaryFile").load(path)
         self._files = files.selectExpr("unix_millis(modificationTime) as at", "xxhash64(path, length, at) as checksum")
+        self._earlier_days: dict[int, Days] = {}
 
     @cached_property
     def days(self) -> Days:
         """A summary that changes whenever a file is added, replaced or removed."""
         return _by_day(self._files)
 
-    def added_to(self, earlier: Days) -> Column | None:
-        """A filter for the files that came after an earlier listing; None if the older ones are no longer the same."""
-        last = _last_time(earlier)
-        return F.expr(f"{WRITTEN_AT} > {last}") if self._days_until(last) == earlier else None
+    def extends(self, earlier: Days | Consumed) -> bool:
+        """Whether the files of an earlier listing are all still the same, and any others were `written_after` them."""
+        return self._days_until(_last_time(earlier)) == {day: state[:2] for day, state in earlier.items()}
+
+    def is_ahead_of(self, earlier: Days | Consumed) -> bool:
+        """Whether any file was `written_after` those of an earlier listing."""
+        return _last_time(self.days) > _last_time(earlier)
 
     def unread(self, consumed: Consumed, again_from: datetime = datetime.max) -> Column:
         """A filter that keeps a scan from opening consumed files, unless they may hold rows from `again_from` on."""
         last = _last_time(consumed)
         done = {day: state for day, (*state, bound) in consumed.items() if datetime.fromisoformat(bound) < again_from}
         reopened = ", ".join(day for day, state in self._days_until(last).items() if state != done.get(day))
-        return F.expr(f"{WRITTEN_AT} > {last} or {WRITTEN_AT} div {MILLISECONDS_PER_DAY} in ({reopened or 'null'})")
+        return written_after(consumed) | F.expr(f"{WRITTEN_AT} div {MILLISECONDS_PER_DAY} in ({reopened or 'null'})")
 
     def consumed(self, before: Consumed, latest_arrival: datetime) -> Consumed:
         """The note after a load that has read all that was unread, and has seen nothing later than some time."""
@@ -55,9 +59,16 @@ class FeedListing:
 
     def _days_until(self, last: int) -> Days:
         last_day = str(last // MILLISECONDS_PER_DAY)
-        if last_day in self.days and self.days[last_day][0] > last:
-            return _by_day(self._files.where(F.col("at") <= last))
-        return {day: state for day, state in self.days.items() if state[0] <= last}
+        if last_day not in self.days or self.days[last_day][0] <= last:
+            return {day: state for day, state in self.days.items() if state[0] <= last}
+        if last not in self._earlier_days:
+            self._earlier_days[last] = _by_day(self._files.where(F.col("at") <= last))
+        return self._earlier_days[last]
+
+
+def written_after(earlier: Days | Consumed) -> Column:
+    """A filter that lets a scan open only the files that are newer than all of an earlier listing."""
+    return F.expr(f"{WRITTEN_AT} > {_last_time(earlier)}")
 
 
 def _last_time(days: Days | Consumed) -> int:

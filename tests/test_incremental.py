@@ -1,5 +1,6 @@
 """An incrementally loaded table must equal a full rebuild, whatever changed in between."""
 
+import random
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -13,6 +14,7 @@ from pumpjack.marts.ledger.queries import ledger_details
 from pumpjack.marts.planning.series import daily_forecast
 from pumpjack.marts.production.readings import meter_readings
 from pumpjack.marts.production.volumes import production_daily
+from pumpjack.plans.audit import audit, results_of
 from pumpjack.plans.build import Build, BuildError
 from pumpjack.plans.model import Incremental, Origin, model
 from pumpjack.plans.run import catch_up, publish, store
@@ -81,14 +83,49 @@ def test_a_repeated_load_publishes_nothing_but_a_latecomer_at_the_mark_is_taken(
     assert catch_up(spark, sources.path, output_dir, descriptions).count() == 3
 
 
-def test_rows_behind_the_mark_need_a_lookback(spark, sources, output_dir):
+def test_a_late_file_is_loaded_but_overrules_no_newer_version_or_delete(spark, sources, output_dir):
+    def load():
+        return tuples(publish(spark, sources.path, output_dir, descriptions))
+
+    sources.land(LEDGER_LINES, dict(gl_id=1, description="new"), dict(gl_id=2, op="d"), synced_at=day(9))
+    sources.land(LEDGER_LINES, dict(gl_id=3), dict(gl_id=4), description="old")
+    load()
+    late = [dict(gl_id=gl_id, op="d" if gl_id == 4 else "u") for gl_id in range(1, 6)]
+    sources.land(LEDGER_LINES, *late, description="late", synced_at=day(8))
+    assert load() == load() == [(1, "new"), (3, "late"), (5, "late")]
+    assert StoredTable(spark, f"{output_dir}/descriptions").current().number == 2
+
+
+def test_rows_behind_the_mark_need_a_lookback_once_a_file_has_been_retired(spark, sources, output_dir, caplog):
+    def load(**settings):
+        return tuples(publish(spark, sources.path, output_dir, descriptions, **settings))
+
+    [retired] = Path(LEDGER_LINES.path(sources.path)).iterdir()
     sources.land(LEDGER_LINES, dict(gl_id=1, synced_at=day(9), description="new"))
-    publish(spark, sources.path, output_dir, descriptions)
+    load()
+    retired.unlink()
+    load()
     sources.land(LEDGER_LINES, dict(gl_id=1, description="old"), dict(gl_id=2, description="late"), synced_at=day(8))
-    assert tuples(publish(spark, sources.path, output_dir, descriptions)) == [(1, "new")]
-    assert tuples(publish(spark, sources.path, output_dir, descriptions, lookback_hours=24)) == [
-        (1, "new"), (2, "late")
-    ]
+    assert load() == [(1, "new")] and "behind its mark" in caplog.text
+    assert load(lookback_hours=24) == [(1, "new"), (2, "late")]
+
+
+def test_files_in_any_order_give_the_tables_and_tests_of_a_rebuild(spark, data_dir, sources, output_dir):
+    """Rows are dealt into two files at random, so facts, reports, jobs, meters and wells all come late."""
+    tables, chance = [drilling_costs, production_daily, meter_readings], random.Random(0)
+    staged = change_feeds_of(tables)
+    samples = {records.feed: pq.read_table(records.feed.path(str(data_dir / "sf0.001"))) for records in staged}
+    deliveries = {feed: chance.choices(range(2), k=rows.num_rows) for feed, rows in samples.items()}
+    for delivery in range(2):
+        for feed, rows in samples.items():
+            sources.land_table(feed, rows.filter([own == delivery for own in deliveries[feed]]))
+        warehouse = store(spark, sources.path, output_dir, tables, staged)
+
+    for table in tables:
+        assert warehouse.table(table).current().changes
+        assert_same_rows(warehouse.frame(table), run_sql(data_dir / "sf0.001", table.name))
+    carried = results_of(warehouse.table(drilling_costs).current())
+    assert carried == audit(warehouse, drilling_costs, warehouse.frame(drilling_costs))
 
 
 def test_a_feed_landed_by_day_is_read_from_its_mark_only(spark, tmp_path, output_dir):

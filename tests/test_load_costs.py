@@ -221,6 +221,19 @@ def test_a_staged_table_catches_up_on_kinds_when_they_are_first_needed(spark, so
     assert (ids_of("job"), ids_of("rig"), ids_of()) == (["j1"], ["r1", "r2"], ["j1", "r1", "r2", "z1"])
 
 
+def test_rows_that_a_job_for_more_kinds_has_staged_are_not_taken_for_late(spark, sources, output_dir):
+    def stage(*kinds):
+        store(spark, sources.path, output_dir, [staged_table(DRILLING_RECORDS.staged(*kinds))])
+        return rows_written(output_dir)
+
+    sources.land(DRILLING_RECORDS, dict(idrec="j1", kind="job"))
+    stage("job")
+    sources.land(DRILLING_RECORDS, *(dict(idrec=f"j{n}", synced_at=day(n)) for n in range(2, 9)), kind="job")
+    before = stage("job", "rig")
+    # Only the row right at the mark is taken again.
+    assert stage("job") - before == 1
+
+
 def test_daily_production_opens_only_the_staged_months_that_a_load_touches(spark, sources, output_dir):
     sources.land(WELL_RECORDS, dict(record_id="u", kind="production", record_type="pvunitcomp"))
     days = [dict(idrec=f"{month}{issue}", dttm=datetime(2024, month, 9)) for month in range(1, 13) for issue in "ab"]
