@@ -29,7 +29,7 @@ RANDOM = "random"
 
 
 class Shape(NamedTuple):
-    """A kind of secret: the `group` of a pattern's leftmost, non-overlapping matches, if it is long enough."""
+    """A kind of secret: those of a pattern's leftmost, non-overlapping matches whose `group` is long enough."""
 
     pattern: str
     group: int
@@ -62,7 +62,7 @@ LABEL_REACH = 16
 # What stands between the separators of a name or path: words in one case or in camel case, and a number.
 NAME_PART = re.compile(r"([a-z]*+([A-Z]{1,5}[a-z]{2,}+|Id|To|By|Of|In|On|At|Is)*+|[A-Z][a-z]|[A-Z]++)\d*+")
 # So many letters in one case are no abbreviation and seldom a word, so they are left to the token test.
-UNBROKEN = re.compile("[a-z]{20}|[A-Z]{20}")
+UNBROKEN = re.compile("[a-z]{16}|[A-Z]{16}")
 
 
 def find_secrets(
@@ -71,10 +71,10 @@ def find_secrets(
     """One row per document, without a shuffle: doc_id and `secrets`, an array of (kind, start, end).
 
     Positions count code points and the end is exclusive. Spans are ordered by start and then as in KINDS,
-    and spans of different kinds may overlap. The kinds of SHAPES are always reported. The kind `random` is a
-    run of at least `min_length` base64 characters that is no digest or identifier, lies inside no other
-    span, and has at most `max_chars_per_token` characters per token. Fewer than 20 letters in one case
-    count as a word or an identifier.
+    and spans of different kinds may overlap. The kinds of SHAPES are always reported, each as its whole match,
+    so an `assign` span runs from the keyword to the end of the value. The kind `random` is a run of at least
+    `min_length` base64 characters that is no digest or identifier, lies inside no other span, and has at most
+    `max_chars_per_token` characters per token. Fewer than 16 letters in one case count as a word or an identifier.
 
     A null or empty text has no secrets, and a long one is read whole. Null ids and repeated rows pass
     through, and other columns are ignored. An empty table gives no rows.
@@ -117,7 +117,7 @@ def _scan(tokenizer: tiktoken.Encoding, candidate: Shape, max_chars_per_token: f
     found: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
     for kind, shape in SHAPES.items():
         for row, match in _matches(shape, texts):
-            found[row].append((kind, *match.span(shape.group)))
+            found[row].append((kind, *match.span()))
     for row, match in _matches(candidate, texts):
         if not _is_known(match) and len(match[0]) <= max_chars_per_token * _token_count(tokenizer, match[0]):
             found[row].append((RANDOM, *match.span()))

@@ -32,14 +32,21 @@ def test_spans_count_code_points_and_reach_the_end_of_long_texts(spark):
     digest, access = "0123456789abcdef" * 2, "AKIA" + "Q7" * 8
     texts = [f"🙂é Token = '{digest}' {access}", f"{prose(random.Random(0), 200_000)} é {RANDOM_KEY}.", "secret: short"]
     assert secrets_in(spark, [*texts, f"passwd={RANDOM_KEY}", *ODD_TEXTS]) == [
-        [("assign", digest), ("hex", digest), ("access", access)],
+        [("assign", f"Token = '{digest}"), ("hex", digest), ("access", access)],
         [("random", RANDOM_KEY)],
         [],
-        [("assign", RANDOM_KEY)],
+        [("assign", f"passwd={RANDOM_KEY}")],
         *[[]] * len(ODD_TEXTS),
     ]
 
 
+def test_an_assignment_spans_its_keyword_and_only_its_value_must_be_long(spark, tmp_path):
+    documents(spark, ["🙂 my_api_key: 'abcdef' password = abcde"]).write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = by_id(secret_spans(spark, str(tmp_path)))
+    assert (row["n_assign"], row["spans"]) == (1, "assign:5:21")
+    assert row["base_sha256"] == hashlib.sha256(b"assign:5:21").hexdigest()
+
+
 def test_random_strings_are_found(spark):
     chance = random.Random(1)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "_-")]
@@ -89,7 +96,7 @@ def test_shapes_equal_plain_regular_expressions(spark, tmp_path):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     for text, row in zip(texts, by_id(secret_spans(spark, str(tmp_path))), strict=True):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, length) in PLAIN_RULES.items()
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= length
