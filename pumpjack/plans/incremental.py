@@ -36,6 +36,8 @@ from pumpjack.storage.table import StoredTable
 from pumpjack.storage.version import Tally, Version
 
 SNAPSHOT, INDEX, GROUPS = "lookup_snapshot", "lookup_index", "groups"
+# A new table gets buckets for this many times its feed's size, so that wider rows do not outgrow them at once.
+HEADROOM = 2
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,8 @@ class IncrementalLoad:
         layout = base.layout if base else self.model.layout
         if not layout.bucket_by and list(self.model.key) == self.facts.key:
             layout = replace(layout, bucket_by=self.facts.key)
-        layout = layout.sized_for(self.warehouse.size_of(self.facts.feed), self.warehouse.settings.bucket_bytes)
+        expected_bytes = HEADROOM * self.warehouse.size_of(self.facts.feed)
+        layout = layout.sized_for(expected_bytes, self.warehouse.settings.bucket_bytes)
         rows = self._rows(self.fact_source.frame(self.facts)) if self.load.until else self.warehouse.compute(self.model)
         entries = self._entries(self.fact_source.versions(self.facts))
         if self.spec.compared:

@@ -167,7 +167,10 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the rows that its tasks have `read` from files and `shuffled`, from an event log of its own."""
+    """After the block, the rows that its tasks have `read` from files and `shuffled`, from an event log of its own.
+
+    `most_in_a_task` are the rows that the busiest task has taken from files and shuffles together.
+    """
     context, moved = spark.sparkContext._jsc.sc(), Counter()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -187,6 +190,8 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
             if task := event.get("Task Metrics"):
                 moved["read"] += task["Input Metrics"]["Records Read"]
                 moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                taken = task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+                moved["most_in_a_task"] = max(moved["most_in_a_task"], taken)
 
 
 @contextmanager
