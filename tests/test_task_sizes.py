@@ -5,9 +5,12 @@ from contextlib import contextmanager
 import pytest
 
 from pumpjack.marts.ledger.details import ledger_details
+from pumpjack.plans import compaction
 from pumpjack.plans.run import store
 from pumpjack.plans.warehouse import Warehouse
-from tests.support import configured, rows_moved
+from pumpjack.storage.layout import Layout
+from pumpjack.storage.table import StoredTable
+from tests.support import configured, rows_moved, tuples
 
 N_ROWS = 24_000
 # Small tables are dealt out the way large ones are.
@@ -43,3 +46,23 @@ def amounts(spark, amount="id"):
 
 def test_a_large_ledger_is_stored_in_buckets_that_one_task_can_sort(spark, sources, output_dir, large_feeds):
     assert store(spark, sources.path, output_dir, [ledger_details]).table(ledger_details).current().layout.buckets == 8
+
+
+@pytest.fixture
+def outgrown(spark, output_dir, monkeypatch):
+    """A table that is too large for its one bucket, and its versions before and after a third of its rows change."""
+    monkeypatch.setattr("pumpjack.storage.table.BUCKET_BYTES", 2**12)
+    monkeypatch.setattr("pumpjack.storage.keys.MAX_BROADCAST_KEYS", 100)
+    stored = StoredTable(spark, output_dir, ["id"], Layout(bucket_by=["id"]))
+    stored.publish(old := stored.write(amounts(spark)))
+    stored.publish(new := stored.merge(old, amounts(spark, "id + 1").where("id % 3 = 0")))
+    return stored, old, new
+
+
+def test_a_step_report_takes_as_many_tasks_as_its_versions_need(spark, outgrown, monkeypatch):
+    stored, old, new = outgrown
+    monkeypatch.setattr(compaction, "COMPARED_BYTES", stored.files.size(old.paths()) // 16, raising=False)
+    with no_task_takes(spark, N_ROWS // 5):
+        report = compaction.step_report(stored, [None, old, new], "amount")
+        found = tuples(report, "step_number", "row_count", "inserted_rows", "updated_rows", "deleted_rows")
+    assert found == [(1, N_ROWS, N_ROWS, 0, 0), (2, N_ROWS, 0, N_ROWS // 3, 0)]
