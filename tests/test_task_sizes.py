@@ -3,12 +3,14 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from pumpjack.marts.ledger.details import ledger_details
 from pumpjack.plans import compaction
 from pumpjack.plans.run import store
 from pumpjack.plans.warehouse import Warehouse
 from pumpjack.storage.layout import Layout
+from pumpjack.storage.replica import apply_changes
 from pumpjack.storage.table import StoredTable
 from tests.support import configured, rows_moved, tuples
 
@@ -66,3 +68,12 @@ def test_a_step_report_takes_as_many_tasks_as_its_versions_need(spark, outgrown,
         report = compaction.step_report(stored, [None, old, new], "amount")
         found = tuples(report, "step_number", "row_count", "inserted_rows", "updated_rows", "deleted_rows")
     assert found == [(1, N_ROWS, N_ROWS, 0, 0), (2, N_ROWS, 0, N_ROWS // 3, 0)]
+
+
+def test_a_replica_that_began_with_one_bucket_is_read_by_many_tasks(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("pumpjack.storage.table.BUCKET_BYTES", 2**12)
+    stored = StoredTable(spark, output_dir, ["id"], Layout(bucket_by=["id"]))
+    for amount in ("1", "2 * (id % 2)"):
+        apply_changes(stored, amounts(spark, amount).withColumn("synced_at", F.col("amount").cast("long")))
+    with no_task_takes(spark, N_ROWS // 2):
+        assert tuples(stored.read().groupBy("synced_at").count()) == [(1, N_ROWS // 2), (2, N_ROWS // 2)]
