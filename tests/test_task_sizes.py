@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpjack.marts.ledger.details import ledger_details
+from pumpjack.operators.checks import differing_rows
 from pumpjack.plans import compaction
 from pumpjack.plans.run import store
 from pumpjack.plans.warehouse import Warehouse
@@ -77,3 +78,9 @@ def test_a_replica_that_began_with_one_bucket_is_read_by_many_tasks(spark, outpu
         apply_changes(stored, amounts(spark, amount).withColumn("synced_at", F.col("amount").cast("long")))
     with no_task_takes(spark, N_ROWS // 2):
         assert tuples(stored.read().groupBy("synced_at").count()) == [(1, N_ROWS // 2), (2, N_ROWS // 2)]
+
+
+def test_a_loaded_table_is_compared_with_its_rebuild_by_many_tasks(spark, outgrown):
+    stored, _, _ = outgrown
+    with no_task_takes(spark, N_ROWS // 2):
+        assert differing_rows(amounts(spark, "id + int(id % 3 = 0)"), stored.read(), ["id"]).count() == 0
