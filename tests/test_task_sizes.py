@@ -10,6 +10,7 @@ from pumpjack.operators.checks import differing_rows
 from pumpjack.plans import compaction
 from pumpjack.plans.run import store
 from pumpjack.plans.warehouse import Warehouse
+from pumpjack.storage.history import changes_between
 from pumpjack.storage.layout import Layout
 from pumpjack.storage.replica import apply_changes
 from pumpjack.storage.table import StoredTable
@@ -84,3 +85,8 @@ def test_a_loaded_table_is_compared_with_its_rebuild_by_many_tasks(spark, outgro
     stored, _, _ = outgrown
     with no_task_takes(spark, N_ROWS // 2):
         assert differing_rows(amounts(spark, "id + int(id % 3 = 0)"), stored.read(), ["id"]).count() == 0
+
+
+def test_the_changes_of_a_large_load_are_found_by_many_tasks(spark, outgrown):
+    with no_task_takes(spark, N_ROWS // 2):
+        assert tuples(changes_between(*outgrown).groupBy("change_type").count()) == [("updated", N_ROWS // 3)]
