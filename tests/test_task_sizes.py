@@ -90,3 +90,11 @@ def test_a_loaded_table_is_compared_with_its_rebuild_by_many_tasks(spark, outgro
 def test_the_changes_of_a_large_load_are_found_by_many_tasks(spark, outgrown):
     with no_task_takes(spark, N_ROWS // 2):
         assert tuples(changes_between(*outgrown).groupBy("change_type").count()) == [("updated", N_ROWS // 3)]
+
+
+def test_a_tally_is_sorted_by_its_first_column_alone(spark, output_dir):
+    stored = StoredTable(spark, output_dir)
+    # Spark cannot order maps, so it is never asked to compare these.
+    entries = spark.range(0, 9, numPartitions=1).selectExpr("-id % 3 as key_hash", "map(id, id) as named", "1L as n")
+    written = stored.read_tally(stored.extend_tally(None, entries))
+    assert [row.key_hash for row in written.collect()] == [-2] * 3 + [-1] * 3 + [0] * 3
