@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpjack.marts.ledger.details import ledger_details
+from pumpjack.marts.production.volumes import production_daily
 from pumpjack.operators.checks import differing_rows
 from pumpjack.plans import compaction
 from pumpjack.plans.run import store
@@ -98,3 +99,13 @@ def test_a_tally_is_sorted_by_its_first_column_alone(spark, output_dir):
     entries = spark.range(0, 9, numPartitions=1).selectExpr("-id % 3 as key_hash", "map(id, id) as named", "1L as n")
     written = stored.read_tally(stored.extend_tally(None, entries))
     assert [row.key_hash for row in written.collect()] == [-2] * 3 + [-1] * 3 + [0] * 3
+
+
+def test_many_production_days_meet_their_changes_in_many_tasks(spark, sources, output_dir, large_feeds):
+    stored = store(spark, sources.path, output_dir, [production_daily]).table(production_daily)
+    days = amounts(spark).selectExpr(
+        "string(id div 100) as unit_id", "date'2024-01-01' + int(id % 100) as production_date", "'well' as eid"
+    )
+    base = stored.write(days, layout=stored.current().layout)
+    with no_task_takes(spark, N_ROWS // 2):
+        assert stored.read(stored.merge(base, days.where("unit_id = '7'"))).count() == N_ROWS
