@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,15 @@ def test_many_production_days_meet_their_changes_in_many_tasks(spark, sources, o
     base = stored.write(days, layout=stored.current().layout)
     with no_task_takes(spark, N_ROWS // 2):
         assert stored.read(stored.merge(base, days.where("unit_id = '7'"))).count() == N_ROWS
+
+
+def test_rows_in_periods_and_buckets_are_computed_once_and_sorted_into_one_file_each(spark, tmp_path):
+    amounts(spark).write.parquet(str(tmp_path / "raw"))
+    rows = spark.read.parquet(str(tmp_path / "raw")).withColumn("day", F.expr("date'2023-12-01' + int(id % 62)"))
+    layout = Layout(period_of="day", bucket_by=["id"], buckets=2, cluster_by=["amount"])
+    stored = StoredTable(spark, str(tmp_path / "stored"), ["id"], layout)
+    with rows_moved(spark) as moved:
+        version = stored.write(rows)
+    files = [pq.read_table(file)["amount"].to_pylist() for file in (tmp_path / "stored").rglob("*.parquet")]
+    assert (moved["read"], len(version.folders), len(files), sum(map(len, files))) == (N_ROWS, 2, 4, N_ROWS)
+    assert all(values == sorted(values) for values in files)
