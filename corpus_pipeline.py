@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the source folder. All but the last return the
 columns of the documents. Null, empty, long and repeated rows are treated as each stage's operator describes,
-and no documents in gives no rows out.
+and no documents in gives no rows out. Stages that run Python limit the session's Arrow batches, unless it has a limit.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpjack.llm import line_dedup, mixing, near_dedup, pieces, quality
-from pumpjack.llm.frames import WORD
+from pumpjack.llm.frames import WORD, use_small_batches
 from pumpjack.llm.queries import read_corpus_table
 from pumpjack.storage.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them."""
+    use_small_batches(spark)
     return quality.drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
@@ -40,6 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The lowest id stays, and repeated rows become one. Null and empty texts are like no other, so they all stay.
     """
+    use_small_batches(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -54,6 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row and check that its ids decode to its text. A null or empty text has no ids."""
+    use_small_batches(spark)
     return pieces.encode(docs)
 
 

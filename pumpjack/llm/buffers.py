@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -69,6 +70,14 @@ def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(sizes)]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and each would keep the most it ever used."""
+    gc.collect()
+    # The system pool is the C allocator, from which numpy and Python take their memory.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def group_offsets(*keys: pa.Array) -> np.ndarray:
     """The offsets that cut some rows into runs of equal keys. There must be a row, and no key may be null."""
     changes = [pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys]

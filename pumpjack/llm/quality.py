@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpjack.llm.binomial import chance_of_at_most, trials_needed, upper_bound
-from pumpjack.llm.buffers import chunks, row_numbers, row_sums, starts_character, text_bytes
+from pumpjack.llm.buffers import chunks, release_memory, row_numbers, row_sums, starts_character, text_bytes
 from pumpjack.llm.frames import broadcast_if_few, whole_text
 from pumpjack.llm.words import Words, hash_spans, in_word, is_capital, occurrences_in_row, salted
 from pumpjack.operators.joins import keep_matching, lookup
@@ -119,13 +119,15 @@ def _measured(docs: DataFrame, policy: QualityPolicy) -> DataFrame:
         for texts in batches:
             for chunk in chunks(pc.binary_length(texts).to_numpy()):
                 yield pa.StructArray.from_arrays(_counts(*text_bytes(texts[chunk])), COUNTS)
+        release_memory()
 
+    # Spark would copy a deterministic function into later filters, and each copy takes a Python worker of its own.
     counted = docs.select(
         F.struct("*").alias("row"),
         "doc_id",
         F.col(policy.stratum).alias("stratum"),
         F.xxhash64("text").alias("digest"),
-        count(whole_text()).alias("counts"),
+        count.asNondeterministic()(whole_text()).alias("counts"),
     )
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
@@ -144,7 +146,6 @@ def _calibrated(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) -
     good_ids = labels.where(F.col("quality") == 1).select("doc_id").distinct()
     ladder = F.sequence(F.lit(1), F.lit(policy.rungs))
     passed = F.size(F.filter(ladder, lambda rung: F.size(policy.broken_rules(rung)) == 0))
-    # Filtering on the counts before the aggregation would make Spark compute them twice.
     holdout = (
         keep_matching(measured, good_ids, "doc_id")
         .groupBy("stratum", "digest")
