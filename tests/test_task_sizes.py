@@ -122,3 +122,12 @@ def test_rows_in_periods_and_buckets_are_computed_once_and_sorted_into_one_file_
     files = [pq.read_table(file)["amount"].to_pylist() for file in (tmp_path / "stored").rglob("*.parquet")]
     assert (moved["read"], len(version.folders), len(files), sum(map(len, files))) == (N_ROWS, 2, 4, N_ROWS)
     assert all(values == sorted(values) for values in files)
+
+
+def test_a_replica_whose_changes_fill_its_bucket_is_read_by_many_tasks(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("pumpjack.storage.table.HELD_BYTES", 2**12, raising=False)
+    stored = StoredTable(spark, output_dir, ["id"], Layout(bucket_by=["id"]))
+    for amount in ("1", "2 * (id % 2)"):
+        apply_changes(stored, amounts(spark, amount).withColumn("synced_at", F.col("amount").cast("long")))
+    with no_task_takes(spark, N_ROWS // 2):
+        assert tuples(stored.read().groupBy("synced_at").count()) == [(1, N_ROWS // 2), (2, N_ROWS // 2)]
