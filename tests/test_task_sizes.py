@@ -131,3 +131,26 @@ def test_a_replica_whose_changes_fill_its_bucket_is_read_by_many_tasks(spark, ou
         apply_changes(stored, amounts(spark, amount).withColumn("synced_at", F.col("amount").cast("long")))
     with no_task_takes(spark, N_ROWS // 2):
         assert tuples(stored.read().groupBy("synced_at").count()) == [(1, N_ROWS // 2), (2, N_ROWS // 2)]
+
+
+@pytest.fixture
+def too_large_to_sort(spark, output_dir, monkeypatch):
+    """A table with one large bucket, and its versions before and after one row in a hundred changes."""
+    monkeypatch.setattr("pumpjack.storage.keys.MAX_BROADCAST_KEYS", 100)
+    monkeypatch.setattr("pumpjack.storage.keys.MAX_LISTED_KEYS", 10)
+    stored = StoredTable(spark, output_dir, ["id"], Layout(bucket_by=["id"]))
+    stored.publish(old := stored.write(amounts(spark)))
+    stored.publish(new := stored.merge(old, amounts(spark, "id + 1").where("id % 100 = 0").coalesce(1)))
+    monkeypatch.setattr("pumpjack.storage.table.HELD_BYTES", stored.files.size(old.paths()) // 2, raising=False)
+    return stored, old, new
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_bucket_meets_its_changes_without_being_sorted_or_shuffled(spark, too_large_to_sort):
+    rows = too_large_to_sort[0].read()
+    with rows_moved(spark) as moved:
+        assert tuples(rows.groupBy(F.expr("amount - id")).count()) == [(0, N_ROWS - N_ROWS // 100), (1, N_ROWS // 100)]
+    assert moved["shuffled"] < N_ROWS // 10 and "SortMergeJoin" not in plan_of(rows)
