@@ -154,3 +154,10 @@ def test_a_large_bucket_meets_its_changes_without_being_sorted_or_shuffled(spark
     with rows_moved(spark) as moved:
         assert tuples(rows.groupBy(F.expr("amount - id")).count()) == [(0, N_ROWS - N_ROWS // 100), (1, N_ROWS // 100)]
     assert moved["shuffled"] < N_ROWS // 10 and "SortMergeJoin" not in plan_of(rows)
+
+
+def test_the_changes_of_a_load_are_found_in_a_large_bucket_without_sorting_it(spark, too_large_to_sort):
+    changes = changes_between(*too_large_to_sort)
+    with rows_moved(spark) as moved:
+        assert tuples(changes.groupBy("change_type").count()) == [("updated", N_ROWS // 100)]
+    assert moved["shuffled"] < N_ROWS // 5 and "SortMergeJoin [id#" not in plan_of(changes)
