@@ -13,7 +13,7 @@ from datetime import date, datetime, time, timedelta
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pumpjack.operators.changes import SYNCED_AT, changed_since, high_water_marks, is_behind
@@ -60,6 +60,10 @@ class Arrivals:
         """The ids of the records that have late rows, or None. Their newest version has to be looked up."""
         return self._late[records].select(*records.key) if records in self._late else None
 
+    def count(self, records: Staged) -> int:
+        """How many rows there are from the marks on."""
+        return sum(self._summaries[stream]["total"] for stream in _streams_among(self._summaries, records))
+
     def progress(self) -> dict[str, Any]:
         """What to note once these rows are loaded."""
         marks, files = self._old_marks | self._new_marks, dict(self._old_files)
@@ -131,11 +135,15 @@ class Arrivals:
         return pending
 
     @cached_property
-    def _new_marks(self) -> dict[str, dict[str, str | int]]:
-        """For each stream with pending rows: their latest arrival time, and how many of them carry it."""
+    def _summaries(self) -> dict[str, Row]:
         times = [rows.select(_stream(records).alias("stream"), SYNCED_AT) for records, rows in self._pending.items()]
         marks = high_water_marks(union_all(times), F.col("stream")).withColumn("mark", F.col("mark").cast("string"))
-        return {row["stream"]: {"at": row["mark"], "rows": row["rows"]} for row in marks.collect()}
+        return {row["stream"]: row for row in marks.collect()}
+
+    @cached_property
+    def _new_marks(self) -> dict[str, dict[str, str | int]]:
+        """For each stream with pending rows: their latest arrival time, and how many of them carry it."""
+        return {stream: {"at": row["mark"], "rows": row["rows"]} for stream, row in self._summaries.items()}
 
 
 def _stream(records: Staged) -> Column:

@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 # The tally of how many rows name each value of a foreign key. Parents can leave without any row changing.
 REFERENCES = "references"
-SIGN = "_sign"
+SIGN, FAILS = "_sign", "_fails_rule_"
 
 # Records whose changes since the last version are all known, with their new versions if they have any.
 Arrived = Mapping[Staged, DataFrame | None]
@@ -65,7 +65,7 @@ class DataTestError(RuntimeError):
 def audit(warehouse: Warehouse, model: Model, rows: DataFrame, stored: Collection[Model] = ()) -> list[CheckResult]:
     """Run a model's tests on its rows. Failed warnings are logged; a failed error raises `DataTestError`."""
     of_references = [_reference_result(warehouse, check, rows) for check in model.references(stored)]
-    return _judged(model, [*_row_results(model, rows), *of_references])
+    return _judged(model, [*_row_results(model, _signed(model, rows, [], 1)), *of_references])
 
 
 def tested(
@@ -79,10 +79,8 @@ def tested(
     tests += [f"{key.column} follows {key.parent.name}" for key in followed]
     base = table.current()
     is_merge = base and (base.compacted_at, base.paths()) == (draft.compacted_at, draft.paths())
-    if is_merge and base.notes.get("tests") == tests:
-        rows, before, tally = _differences(table, base, draft), results_of(base), base.tallies.get(REFERENCES)
-    else:
-        rows, before, tally = table.read(draft).withColumn(SIGN, F.lit(1)), [], None
+    is_carried = is_merge and base.notes.get("tests") == tests
+    before, tally = (results_of(base), base.tallies.get(REFERENCES)) if is_carried else ([], None)
 
     def test_references() -> tuple[dict[str, Tally], list[CheckResult]]:
         extended, results = None, []
@@ -99,8 +97,13 @@ def tested(
                 results.append(_orphans(check, net_counts(table.read_tally(extended)), warehouse.frame(check.parent)))
         return {REFERENCES: extended} if extended else {}, results
 
-    test_rows = partial(_row_results, model, rows, SIGN, before)
-    of_rows, (tallies, of_references) = side_by_side(warehouse.spark, test_rows, test_references)
+    with Scratch(warehouse.spark) as scratch:
+        if is_carried:
+            rows = _differences(model, table, base, draft, columns, scratch)
+        else:
+            rows = _signed(model, table.read(draft), columns, 1)
+        test_rows = partial(_row_results, model, rows, before)
+        of_rows, (tallies, of_references) = side_by_side(warehouse.spark, test_rows, test_references)
     draft, results = replace(draft, tallies=draft.tallies | tallies), _judged(model, [*of_rows, *of_references])
     checks = [result._asdict() for result in results]
     return draft.noting(tests=tests, checks=checks, row_count=key_check(results).checked_rows)
@@ -120,18 +123,29 @@ def _rules(model: Model) -> list[Rule]:
     return [check for check in model.checks if isinstance(check, Rule)]
 
 
-def _differences(table: StoredTable, base: Version, draft: Version) -> DataFrame:
+def _signed(model: Model, rows: DataFrame, references: Sequence[str], sign: int) -> DataFrame:
+    """All that the tests need of some rows: their key, their references, the rules that they fail, and a SIGN."""
+    failed = [rule.fails().alias(f"{FAILS}{place}") for place, rule in enumerate(_rules(model))]
+    return rows.select(*dict.fromkeys([*model.key, *references]), *failed, F.lit(sign).alias(SIGN))
+
+
+def _differences(
+    model: Model, table: StoredTable, base: Version, draft: Version, references: Sequence[str], scratch: Scratch
+) -> DataFrame:
     """The rows that a merge brings, with a SIGN of 1, and those that it replaces or removes, with -1."""
     changes = table.read_changes(draft, after=base.number)
-    replaced = table.read(base, keys=KeySet.counted(changes.select(*draft.key)))
-    return written_rows(changes).withColumn(SIGN, F.lit(1)).unionByName(replaced.withColumn(SIGN, F.lit(-1)))
+    keys = KeySet.counted(changes.select(*draft.key))
+    replaced = _signed(model, table.read(base, keys=keys), references, -1)
+    # Finding so many rows takes shuffles, which the test of the references would repeat.
+    if references and not keys.is_broadcast:
+        replaced = scratch.keep(replaced)
+    return _signed(model, written_rows(changes), references, 1).unionByName(replaced)
 
 
-def _row_results(
-    model: Model, rows: DataFrame, sign: str = "1", before: Sequence[CheckResult] = ()
-) -> list[CheckResult]:
+def _row_results(model: Model, signed: DataFrame, before: Sequence[CheckResult] = ()) -> list[CheckResult]:
     """Test the key and the rules, and add the counts to those from `before`."""
-    results = [CheckResult(*row) for row in check_table(rows, model.key, _rules(model), sign).collect()]
+    rules = [replace(rule, fails=partial(F.col, f"{FAILS}{place}")) for place, rule in enumerate(_rules(model))]
+    results = [CheckResult(*row) for row in check_table(signed, model.key, rules, SIGN).collect()]
     return list(map(CheckResult.plus, results, before)) if before else results
 
 

@@ -140,7 +140,8 @@ class IncrementalLoad:
 
         def merge() -> Version:
             facts, replaced = self._to_reload(base, arrived, outdated, scratch)
-            if self.load.until:
+            n_facts = arrivals.count(self.facts)
+            if self.load.until or not lookups.is_worth_narrowing(self.spec, self.warehouse, n_facts):
                 return self.table.merge(base, self._rows(facts), replaced, self.spec.update_columns)
             snapshot = self.table.read_tally(base.tallies[SNAPSHOT]) if self.spec.compared else None
             snapshot = snapshot if differences is None else snapshot.union(differences)
@@ -174,7 +175,7 @@ class IncrementalLoad:
         return facts, replaced
 
     def _rows(self, facts: DataFrame) -> DataFrame:
-        """The rows of a backfill's step, which reads the lookups whole as it does the raw history."""
+        """The rows of a backfill's step or of a large load, which read the lookups whole."""
         return self.warehouse.replacing(self.facts, facts).compute(self.model)
 
     def _members(self, groups: KeySet, scratch: Scratch) -> DataFrame:

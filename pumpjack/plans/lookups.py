@@ -26,6 +26,8 @@ from pumpjack.storage.keys import KeySet
 from pumpjack.storage.scratch import Scratch
 
 EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+# Narrowing lookups writes each fact once more, which costs about as much as reading so many bytes of their sources.
+FACT_BYTES = 16
 
 
 def index_entries(spec: Incremental, facts: DataFrame) -> DataFrame:
@@ -85,13 +87,17 @@ def traced_changes(
                 yield ids.matching(warehouse.versions(origin.records)).select(changed)
 
 
+def is_worth_narrowing(spec: Incremental, warehouse: Warehouse, n_facts: int) -> bool:
+    """Whether the lookups that are not at hand come from more data than a load of so many facts brings."""
+    feeds = [node for node in lineage(_not_at_hand(spec, warehouse)) if isinstance(node, Feed)]
+    return sum(map(warehouse.size_of, feeds)) > n_facts * FACT_BYTES
+
+
 def narrowed(
     spec: Incremental, warehouse: Warehouse, facts: DataFrame, snapshot_rows: DataFrame | None, scratch: Scratch
 ) -> Warehouse:
     """A warehouse with only these facts, in which each lookup that is not at hand has only the rows that they name."""
-    nodes = [node for node in [*spec.origins, *spec.compared] if not warehouse.is_provided(node)]
-    if not nodes:
-        return warehouse.replacing(spec.facts, facts)
+    nodes = _not_at_hand(spec, warehouse)
     facts = scratch.keep(facts)
     n_facts, result = facts.count(), warehouse.replacing(spec.facts, facts)
     # Parents come first, as replacing one makes the warehouse forget what is made from it.
@@ -111,6 +117,10 @@ def narrowed(
     return result
 
 
+def _not_at_hand(spec: Incremental, warehouse: Warehouse) -> list[Staged | Model]:
+    return [node for node in [*spec.origins, *spec.compared] if not warehouse.is_provided(node)]
+
+
 def _references(spec: Incremental, *nodes: Node) -> Column:
     """A generator of the `key_hash` that a fact names in each of its references to some lookups."""
     keys = [_key_hash(node, [own] if isinstance(own, str) else own) for node in nodes for own in spec.lookups[node]]

@@ -19,17 +19,20 @@ from pumpjack.plans.build import Build
 from pumpjack.plans.incremental import Load
 from pumpjack.plans.model import Model
 from pumpjack.plans.warehouse import Warehouse
+from pumpjack.storage.layout import Layout
 from pumpjack.storage.scratch import new_folder
 
 VALIDATED_TABLES = (operating_statement_lines, production_daily, meter_readings, revenue_distribution, drilling_costs)
 CUTOFFS = (date(2024, 1, 1), date(2025, 1, 1))
+# The full builds and the differing rows are never searched or merged into.
+UNSORTED = Layout(read_whole=True)
 
 
 def _differences(full: Model, stepwise: Model) -> Model:
     def compare(expected: DataFrame, actual: DataFrame) -> DataFrame:
         return differing_rows(expected, actual, stepwise.key)
 
-    return Model(f"differences/{stepwise.name}", compare, [full, stepwise], key=stepwise.key)
+    return Model(f"differences/{stepwise.name}", compare, [full, stepwise], key=stepwise.key, layout=UNSORTED)
 
 
 def refresh_validation(
@@ -45,7 +48,7 @@ def refresh_validation(
     folder under `output_dir`, so live tables are never touched.
     """
     warehouse = Warehouse(spark, source_dir, new_folder(spark, "validation", under=output_dir))
-    full = {table: replace(table, name=f"full/{table.name}", incremental=None) for table in tables}
+    full = {table: replace(table, name=f"full/{table.name}", layout=UNSORTED, incremental=None) for table in tables}
     differences = {table: _differences(full[table], table) for table in tables}
     loads = [*(Load(until=cutoff) for cutoff in cutoffs), Load(), Load(since=cutoffs[-1])]
     Build(warehouse, [*tables, *full.values(), *differences.values()], loads).run()
